@@ -28,8 +28,7 @@ LON_LAT_BOUNDS = ("min_lon", "min_lat", "max_lon", "max_lat")
 
 def make_geometry(polygons: ColumnOrName, srid: Column | int = WGS84) -> Column:
     """A geometry from its polygons; null where they are null."""
-    polygons = as_column(polygons)
-    return F.when(polygons.isNotNull(), F.struct(F.lit(srid).alias("srid"), polygons.alias("polygons")))
+    return F.when(F.isnotnull(polygons), F.struct(F.lit(srid), polygons).cast(GEOMETRY))
 
 
 def polygons_of(geometry: ColumnOrName) -> Column:
@@ -129,4 +128,4 @@ def to_wgs84(geometry: ColumnOrName) -> Column:
         .when(srid == WEB_MERCATOR, map_points(polygons, from_mercator))
         .otherwise(F.raise_error(F.format_string("Cannot reproject from EPSG:%s", srid)))
     )
-    return F.when(geometry.isNotNull(), F.struct(F.lit(WGS84).alias("srid"), converted.alias("polygons")))
+    return F.when(geometry.isNotNull(), F.struct(F.lit(WGS84), converted).cast(GEOMETRY))

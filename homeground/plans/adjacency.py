@@ -120,3 +120,6 @@ def contiguous_market_regions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("hpa_2012_2024").alias("region_mean_hpa"),
     )
     return members.join(regions, "region_id").select("place_2020_id", "avm_2023", "hpa_2012_2024", *regions.columns)
+
+
+JOBS = (border_value_gaps, exclusionary_clusters, steps_to_inclusive_place, contiguous_market_regions)

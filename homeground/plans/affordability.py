@@ -32,3 +32,6 @@ def place_affordability(spark: SparkSession, data_dir: str, output_dir: str | No
         lambda: output.publish("release_checks", release_report(layer)),
     )
     return read_parquet(written, CLASSIFIED_SCHEMA)
+
+
+JOBS = (place_ratios_raw, place_affordability)

@@ -191,3 +191,15 @@ def simplify_shared_borders(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = places.withColumn("fault", _fault()).where("fault IS NULL")
     before = places.select("place_2020_id", point_count("geometry").alias("points_before"))
     return _thinning_report(thin_shared_borders(valid, "place_2020_id", THINNING_TOLERANCE).join(before, "place_2020_id"))
+
+
+JOBS = (
+    place_land_boundaries,
+    metro_boundaries,
+    stage_state_water,
+    erase_state_water,
+    validate_shapes,
+    repair_shapes,
+    simplify_places,
+    simplify_shared_borders,
+)

@@ -108,3 +108,14 @@ def read_geojson_features(spark: SparkSession, data_dir: str, output_dir: str |
             shapes.region_area(polygons_of("geometry")).alias("area"),
         )
     )
+
+
+JOBS = (
+    read_block_archives,
+    read_crosswalk_files,
+    place_home_values_from_files,
+    place_home_values_from_folder,
+    read_survey_cells,
+    read_shapefile_archives,
+    read_geojson_features,
+)

@@ -113,3 +113,6 @@ def data_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None =
         for name, text in DESCRIPTIONS.items()
     )
     return classified.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+
+JOBS = (export_geojson, export_shapefile_zip, data_dictionary)

@@ -117,3 +117,6 @@ def place_home_values(spark: SparkSession, data_dir: str, output_dir: str | None
 def tract_home_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute and store the median home value and appreciation of every tract."""
     return write_tract_values(Output.at(spark, output_dir), read_table(spark, data_dir, "block_values"))
+
+
+JOBS = (clean_crosswalk, place_home_values, tract_home_values)

@@ -186,3 +186,15 @@ def ratio_margins(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({name: category(rounded(F.greatest(end, F.lit(LOWEST_RATIO)))) for name, end in ends.items()})
         .selectExpr("*", "low_category = high_category AS class_certain")
     )
+
+
+JOBS = (
+    metro_affordability,
+    tract_affordability,
+    affordable_block_share,
+    class_shares_by_state,
+    least_affordable_places,
+    national_ratio_ranks,
+    class_agreement,
+    ratio_margins,
+)

@@ -120,3 +120,14 @@ def map_vector_tiles(spark: SparkSession, data_dir: str, output_dir: str | None
     tiles = cut_vector_tiles(checkpoint(made_valid(layer)), "place_2020_id", "places", ZOOMS)
     stored = Output.at(spark, output_dir).table("vector_tiles", tiles.withColumn("bytes", F.length("tile")))
     return stored.drop("tile")
+
+
+JOBS = (
+    map_layer,
+    map_legend,
+    map_extent,
+    metro_outline_layer,
+    metro_class_footprints,
+    map_tile_index,
+    map_vector_tiles,
+)

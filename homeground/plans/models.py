@@ -150,3 +150,6 @@ def tract_market_segments(spark: SparkSession, data_dir: str, output_dir: str |
     )
     Output.at(spark, output_dir).publish("market_segments", profiles)
     return tracts
+
+
+JOBS = (predict_place_values, impute_block_values, tract_market_segments)

@@ -131,3 +131,16 @@ def connected_water_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_distinct("hydroid").alias("body_features"), F.count_distinct("statefp").alias("body_states"))
     )
     return features.join(bodies, "body_id").select("hydroid", "body_id", "body_features", "body_states")
+
+
+JOBS = (
+    place_metro_overlaps,
+    place_metro_assignment,
+    metros_meeting_places,
+    place_neighbours,
+    nearest_metro,
+    locate_blocks,
+    dissolve_state_water,
+    dissolve_places,
+    connected_water_bodies,
+)

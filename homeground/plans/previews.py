@@ -74,3 +74,6 @@ def approx_water_share(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("area_before") > NEGLIGIBLE)
         .selectExpr("place_2020_id", "state", "if(met, greatest(0, 1 - area / area_before), 0) AS water_share")
     )
+
+
+JOBS = (approx_place_medians, approx_value_quantiles, approx_distinct_coverage, approx_water_share)

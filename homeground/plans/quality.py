@@ -255,3 +255,14 @@ def crosswalk_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("places > 1")
         .selectExpr("*", "kept_place <=> largest_place AS agrees")
     )
+
+
+JOBS = (
+    rollup_checks,
+    boundary_checks,
+    release_checks,
+    dropped_places,
+    validate_block_values,
+    crosswalk_coverage,
+    crosswalk_conflicts,
+)

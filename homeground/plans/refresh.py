@@ -126,3 +126,6 @@ def full_refresh(
         side_by_side(spark, partial(once, refresh.publish), partial(once, refresh.check))
     run.write(PUBLISHED)
     return refresh.classified().withColumn("wkt", to_wkt("geometry")).drop("geometry")
+
+
+JOBS = (full_refresh,)

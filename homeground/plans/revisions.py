@@ -191,3 +191,13 @@ def merge_place_revisions(spark: SparkSession, data_dir: str, output_dir: str |
         point_count("geometry").alias("points"),
         shapes.region_area(polygons_of("geometry")).alias("area"),
     )
+
+
+JOBS = (
+    merge_block_revisions,
+    refresh_changed_places,
+    block_value_history,
+    decode_wkb_boundaries,
+    reproject_boundaries,
+    merge_place_revisions,
+)

@@ -83,3 +83,6 @@ def place_survey_values(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store the survey's latest estimate of median home value for every place."""
     responses = read_table(spark, data_dir, "survey_responses")
     return write_survey_table(Output.at(spark, output_dir), responses, HOME_VALUES)
+
+
+JOBS = (metro_incomes, place_survey_values)

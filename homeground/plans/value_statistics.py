@@ -128,3 +128,14 @@ def tract_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.isnull("old")).alias("added_blocks"),
         F.count_if(F.isnull("new")).alias("removed_blocks"),
     )
+
+
+JOBS = (
+    value_medians_all_levels,
+    weighted_place_values,
+    place_value_spread,
+    block_value_outliers,
+    tract_place_allocation,
+    appreciation_by_value_decile,
+    tract_release_changes,
+)

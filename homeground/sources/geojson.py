@@ -21,13 +21,14 @@ def parse_geojson(files: DataFrame, properties: str) -> DataFrame:
     """
     feature = f"type string, properties struct<{properties}>, geometry struct<type: string, coordinates: string>"
     kind, coordinates = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
-    nested = F.when(kind == "MultiPolygon", coordinates).when(kind == "Polygon", F.format_string("[%s]", coordinates))
+    as_one_polygon = F.when(coordinates.rlike(r"\A\[\s*\]"), "[]").otherwise(F.concat(F.lit("["), coordinates, F.lit("]")))
+    nested = F.when(kind == "MultiPolygon", coordinates).when(kind == "Polygon", as_one_polygon)
     not_a_feature = F.when(~F.col("feature.type").eqNullSafe("Feature"), "not a complete Feature")
     return (
         _feature_texts(files)
         .hint("rebalance")
         .withColumn("feature", F.when(is_complete_json("text"), F.from_json("text", feature, STRICT_JSON)))
-        .withColumn("polygons", F.from_json(F.replace(nested, F.lit("[[]]"), F.lit("[]")), POLYGONS, STRICT_JSON))
+        .withColumn("polygons", F.from_json(nested, POLYGONS, STRICT_JSON))
         .withColumn("polygons", _flat_points(F.col("polygons")))
         .select(
             "file_path",
@@ -47,17 +48,11 @@ def _feature_texts(files: DataFrame) -> DataFrame:
     return (
         files.where(by_line | F.col("file_path").endswith(".geojson"))
         .select("file_path", F.ltrim(F.col("content").cast("string"), F.lit(BYTE_ORDER_MARK)).alias("text"))
-        .select(
-            "file_path",
-            F.posexplode_outer(F.when(by_line, lines_of("text")).when(is_complete_json("text"), collection)),
-        )
+        .withColumn("texts", F.when(by_line, lines_of("text")).when(is_complete_json("text"), collection))
+        .withColumn("reason", F.when(F.isnull("texts"), "not a complete FeatureCollection"))
+        .select("file_path", "reason", F.posexplode(F.coalesce("texts", F.array(F.lit(None)))))
         .where("trim(col) IS DISTINCT FROM ''")
-        .selectExpr(
-            "file_path",
-            "pos + 1 AS feature_no",
-            "col AS text",
-            "if(pos IS NULL, 'not a complete FeatureCollection with features', NULL) AS reason",
-        )
+        .selectExpr("file_path", "if(reason IS NULL, pos + 1, NULL) AS feature_no", "col AS text", "reason")
     )
 
 

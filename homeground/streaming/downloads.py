@@ -68,3 +68,6 @@ def stream_survey_estimates(spark: SparkSession, data_dir: str, output_dir: str
 
     catch_up(stream_table(spark, data_dir, "survey_responses").writeStream.foreachBatch(update), output, estimates.name)
     return estimates.read().drop("fetched_at", "record_index")
+
+
+JOBS = (stream_archive_ingest, stream_survey_estimates)

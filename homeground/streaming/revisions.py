@@ -136,3 +136,6 @@ def stream_metro_assignment(spark: SparkSession, data_dir: str, output_dir: str
 
     catch_up(stream_table(spark, data_dir, "place_revisions").writeStream.foreachBatch(reassign), output, assignments.name)
     return assignments.read().drop("revised_at")
+
+
+JOBS = (stream_tract_values, stream_revision_activity, stream_value_alerts, stream_metro_assignment)

@@ -9,8 +9,9 @@ from __future__ import annotations
 import json
 import math
 import re
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 
 def box(x0, y0, x1, y1):
@@ -90,6 +91,10 @@ def area(shape):
     return area_where([shape], bool)
 
 
+def signed_area(closed_ring):
+    return sum(turn(closed_ring[0], a, b) for a, b in pairwise(closed_ring)) / 2
+
+
 def shared_area(one, other):
     return area_where([one, other], lambda covering: len(covering) == 2)
 
@@ -176,8 +181,8 @@ def is_valid(shape):
         if key != other:
             touches |= {(each, point) for each in (key, other) for point in common}
 
-    within = set()
-    for key, other in [pair[::step] for pair in combinations(rings, 2) for step in (1, -1)]:
+    within, extents = set(), {(p, r): extent([[shape[p][r]]]) for p, r in rings}
+    for key, other in (pair for pair in permutations(rings, 2) if extents_meet(*map(extents.get, pair))):
         stops = {point for each, point in touches if each == key and (other, point) in touches}
         sides = {encloses(rings[other], point) for point in _midpoints(rings[key] if stops else rings[key][:1], stops)}
         if len(sides) > 1:
@@ -234,3 +239,19 @@ def is_thinned_from(thinned, original, tolerance):
         if stops != sorted(stops) or max(gaps) > tolerance:
             return False
     return True
+
+
+def assert_thinned_together(thinned, originals, tolerance):
+    """Each shape is thinned validly, common borders stay common, and no new overlaps arise."""
+    assert set(thinned) == set(originals)
+    for key, shape in thinned.items():
+        assert is_valid(shape) and is_thinned_from(shape, originals[key], tolerance)
+    extents = {key: extent(shape) for key, shape in originals.items()}
+    for pair in combinations(originals, 2):
+        if extents_meet(*map(extents.get, pair)):
+            before, after = [originals[key] for key in pair], [thinned[key] for key in pair]
+            common_edges = set.intersection(*(set(map(frozenset, edges_of(shape))) for shape in before))
+            visits = Counter(point for edge in common_edges for point in edge)
+            one, other = (set(points_of(shape)) & set(visits) for shape in after)
+            assert one == other >= {point for point, count in visits.items() if count == 1}
+            assert shared_area(*after) <= 1e-9 or shared_area(*before) > 0
