@@ -10,3 +10,8 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def computed_once(column: Column) -> Column:
+    """Generator with exactly this value. Spark cannot copy it into later filters, as it does with aliases."""
+    return F.explode(F.array(column))

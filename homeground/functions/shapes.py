@@ -78,17 +78,17 @@ def orient(polygons: pa.Array, *, clockwise: bool = False) -> pa.Array:
 
 
 @arrow_function(POLYGONS)
-def thin(polygons: pa.Array, *, tolerance: float) -> pa.Array:
+def thin(polygons: pa.Array, *, tolerance: float, known_valid: bool = False) -> pa.Array:
     """Drop points of a valid shape that lie within `tolerance` degrees of the edge replacing them.
 
-    The shape stays valid and keeps all its polygons and holes. Invalid shapes stay untouched.
+    The shape stays valid and keeps all its polygons and holes. Invalid shapes stay untouched;
+    `known_valid` saves looking for them.
     """
-    valid = ~_is_invalid(polygons) & ~is_null(polygons)
-    shapes = Shapes.from_arrow(polygons.filter(valid))
-    pinned = flags(np.concatenate(shapes.ring_ends()), len(shapes.points))
-    grid = to_grid(shapes.points)
+    chosen = ~is_null(polygons) if known_valid else ~is_null(polygons) & ~_is_invalid(polygons)
+    shapes = Shapes.from_arrow(polygons.filter(chosen))
+    grid, pinned = to_grid(shapes.points), flags(np.concatenate(shapes.ring_ends()), len(shapes.points))
     keep = thinning.thin(grid, shapes.ring_of_point, shapes.row_of_point, pinned, _grid_tolerance(tolerance))
-    return _replace(polygons, valid, shapes.keep_points(keep).to_arrow())
+    return _replace(polygons, chosen, shapes.keep_points(keep).to_arrow())
 
 
 @arrow_function("array<array<double>>")

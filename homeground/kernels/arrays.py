@@ -25,17 +25,35 @@ def ragged(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - offsets(counts)[owner]
 
 
-def run_starts(*keys: np.ndarray) -> np.ndarray:
-    """Mask of the elements that differ from their predecessor in any key."""
-    starts = np.ones(len(keys[0]), bool)
-    starts[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Mask of the elements that differ from their predecessor."""
+    starts = np.ones(len(values), bool)
+    starts[1:] = values[1:] != values[:-1]
     return starts
 
 
+def _sort(first: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorting order and, along it, where new key tuples start. Keys must be exact as doubles.
+
+    Complex numbers sort like pairs. Adding one key at a time to nearly sorted data beats `np.lexsort`.
+    """
+    order = np.argsort(first, kind="stable")
+    starts = run_starts(first[order])
+    for key in others:
+        pairs = np.cumsum(starts) + 1j * key[order]
+        step = np.argsort(pairs, kind="stable")
+        order, starts = order[step], run_starts(pairs[step])
+    return order, starts
+
+
+def sort_order(*keys: np.ndarray) -> np.ndarray:
+    """The indices that sort stably by the first key, then by the second and so on."""
+    return _sort(*keys)[0]
+
+
 def dense_ids(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct key tuples in sorted order; also give the first element of each."""
-    order = np.lexsort(keys[::-1])
-    starts = run_starts(*(key[order] for key in keys))
+    order, starts = _sort(*keys)
     ids = np.empty(len(order), np.int64)
     ids[order] = np.cumsum(starts) - 1
     return ids, order[starts]
@@ -72,6 +90,33 @@ def stabs(
         yield interval + start, order[first[interval + start] + step]
 
 
+def box_pairs(
+    group: np.ndarray, low: np.ndarray, high: np.ndarray, is_probe: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Chunks of index pairs: the boxes of one group that meet, each pair once.
+
+    With `is_probe`, the marked boxes are points and only pairs of an unmarked box and a point are
+    given. Large groups are swept in horizontal strips, so that few pairs are tried in vain.
+    """
+    (x0, y0), (x1, y1), sizes = low.T.copy(), high.T.copy(), np.bincount(group)
+    strips, bottom, height = np.sqrt(sizes).astype(np.int64) // 8 + 1, np.full(len(sizes), 1 << 62), np.ones_like(sizes)
+    np.minimum.at(bottom, group, y0)
+    np.maximum.at(height, group, (y1 - bottom[group]) // strips[group] + 1)
+    first, last = ((y - bottom[group]) // height[group] for y in (y0, y1))
+    box, step = ragged(last - first + 1)
+    strip, (x0, y0, x1, y1) = (offsets(strips)[group] + first)[box] + step, (side[box] for side in (x0, y0, x1, y1))
+
+    hosts, probes = [np.arange(len(box))] * 2 if is_probe is None else map(np.flatnonzero, (~is_probe[box], is_probe[box]))
+    for i, j in stabs(strip[hosts], x0[hosts], x1[hosts], strip[probes], x0[probes]):
+        i, j = hosts[i], probes[j]
+        level = (y0[i] <= y1[j]) & (y0[j] <= y1[i]) & (i != j)
+        i, j = i[level], j[level]
+        once = (step[i] == 0) | (step[j] == 0)
+        if is_probe is None:
+            once &= (x0[i] < x0[j]) | ((x0[i] == x0[j]) & (i < j))
+        yield box[i[once]], box[j[once]]
+
+
 def components(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For nodes 0..size-1 and links between them, the lowest node that each is connected to."""
     label = np.arange(size)

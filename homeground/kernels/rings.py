@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from homeground.kernels.arrays import dense_ids, offsets, ragged, run_starts
+from homeground.kernels.arrays import dense_ids, offsets, ragged, run_starts, sort_order
 from homeground.kernels.batches import UNITS_PER_DEGREE, Edges, Shapes
 from homeground.kernels.segments import areas, passing_below
 
@@ -16,8 +16,8 @@ def successors(edges: Edges, turn: int) -> np.ndarray:
     count = len(edges.group)
     group, (x, y) = np.tile(edges.group, 2), np.concatenate([edges.start, edges.end]).T
     dx, dy = np.concatenate([edges.end - edges.start, edges.start - edges.end]).T
-    rays = np.lexsort((np.arctan2(dy, dx), y, x, group))
-    degree = np.diff(np.flatnonzero(run_starts(group[rays], x[rays], y[rays])), append=len(rays))
+    rays = sort_order(at := dense_ids(group, x, y)[0], np.arctan2(dy, dx))
+    degree = np.bincount(at)
     vertex, position = ragged(degree)
     beside = np.empty_like(rays)
     beside[rays] = rays[offsets(degree)[vertex] + (position + turn) % degree[vertex]]
@@ -66,7 +66,7 @@ def _trace(edges: Edges) -> tuple[Edges, np.ndarray]:
     Hugging the inside separates polygons that meet at a point. Hugging the outside within each
     such loop then separates a hole from the shell or hole that it touches.
     """
-    edges = edges.take(np.lexsort((*edges.end.T[::-1], *edges.start.T[::-1], edges.group)))
+    edges = edges.take(sort_order(edges.group, *edges.start.T, *edges.end.T))
     loop, _ = _cycles(successors(edges, HUG_INSIDE))
     first, steps_to_first = _cycles(successors(edges.regroup(loop), HUG_OUTSIDE))
     firsts, ring, sizes = np.unique(first, return_inverse=True, return_counts=True)

@@ -7,13 +7,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from homeground.kernels.arrays import dense_ids, flags, offsets, owners, ragged, stabs
+from homeground.kernels.arrays import box_pairs, components, dense_ids, flags, owners, ragged, sort_order, stabs
 from homeground.kernels.batches import UNITS_PER_DEGREE, Edges, same_point
 
 # A vertex this many grid units from an edge lies on it; that absorbs the rounding of earlier cuts.
 SNAP = 3
 MAX_NODING_PASSES = 64
-UNION_FAN_IN = 32
+SMALL_GROUP = 2000
+# A pile is more than this many outlines of about the same size on about the same spot.
+PILE_DEPTH = 8
+MERGED_AT_ONCE = 4
 
 
 def cross(origin: np.ndarray, towards: np.ndarray, point: np.ndarray) -> np.ndarray:
@@ -50,16 +53,13 @@ def split(edges: Edges, edge: np.ndarray, points: np.ndarray) -> tuple[Edges, np
     return pieces.take(proper), parent[proper]
 
 
-def _box_pairs(edges: Edges, fresh: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _close_pairs(edges: Edges, fresh: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of edges of one group whose boxes meet and of which at least one is fresh."""
     active = np.flatnonzero(np.isin(edges.group, edges.group[fresh]))
     group, start, end = edges.take(active)
-    (x0, y0), (x1, y1) = np.minimum(start, end).T.copy(), np.maximum(start, end).T.copy()
-    for i, j in stabs(group, x0, x1, group, x0):
-        level = (y0[i] <= y1[j]) & (y0[j] <= y1[i])
-        i, j = i[level], j[level]
-        once = ((x0[i] < x0[j]) | ((x0[i] == x0[j]) & (i < j))) & (fresh[active[i]] | fresh[active[j]])
-        yield active[i[once]], active[j[once]]
+    for i, j in box_pairs(group, np.minimum(start, end), np.maximum(start, end)):
+        i, j = active[i], active[j]
+        yield i[fresh[i] | fresh[j]], j[fresh[i] | fresh[j]]
 
 
 def _touches(edges: Edges, point: np.ndarray, side: np.ndarray) -> np.ndarray:
@@ -73,7 +73,7 @@ def _touches(edges: Edges, point: np.ndarray, side: np.ndarray) -> np.ndarray:
 def meetings(edges: Edges, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where edges are met on their inside: the edge, the point, and whether it is crossed there."""
     found = [(np.empty(0, np.int64), np.empty((0, 2), np.int64), np.empty(0, bool))]
-    for i, j in _box_pairs(edges, fresh):
+    for i, j in _close_pairs(edges, fresh):
         one, other = edges.take(i), edges.take(j)
         crossing = np.ones(len(i), bool)
         for index, line, probe in ((i, one, other), (j, other, one)):
@@ -129,6 +129,19 @@ def passing_below(edges: Edges, probes: Edges) -> Iterator[tuple[np.ndarray, np.
         yield edge[below], probe[below]
 
 
+def _chains(edges: Edges) -> tuple[np.ndarray, np.ndarray]:
+    """Number the unbranched chains and give one edge of each; a chain has the same ground beside it all along.
+
+    In small groups it is faster to treat every edge as a chain of its own.
+    """
+    count = len(edges.group)
+    if np.bincount(edges.group).max(initial=0) <= SMALL_GROUP:
+        return np.arange(count), np.arange(count)
+    vertex, sample = dense_ids(np.tile(edges.group, 2), *np.concatenate([edges.start, edges.end]).T)
+    passing = np.flatnonzero(np.bincount(vertex)[vertex] == 2)
+    return dense_ids(components(passing % count, sample[vertex[passing]] % count, count))
+
+
 class Arrangement(NamedTuple):
     """Edges that meet only at their ends, with each operand's winding number on either side."""
 
@@ -141,11 +154,12 @@ class Arrangement(NamedTuple):
         edges, source = node(Edges(*map(np.concatenate, zip(*operands))))
         operand = owners([len(each.group) for each in operands])[source]
         edges, weights = cancel(edges, (operand == np.arange(len(operands))[:, None]).astype(np.int64))
-        right = np.zeros_like(weights)
-        for edge, probe in passing_below(edges, edges):
-            for winding, weight in zip(right, weights):
-                np.add.at(winding, probe, weight[edge])
-        return cls(edges, right + weights, right)
+        chain, sample = _chains(edges)
+        both_sides = weights[:, sample]
+        for edge, probe in passing_below(edges, edges.take(sample)):
+            for total, weight in zip(both_sides, weights):
+                np.add.at(total, probe, 2 * weight[edge])
+        return cls(edges, (both_sides[:, chain] + weights) // 2, (both_sides[:, chain] - weights) // 2)
 
     @classmethod
     def around(cls, subject: Edges, other: Edges, groups: int) -> Arrangement:
@@ -173,12 +187,20 @@ def union(edges: Edges) -> Edges:
 def gather(edges: Edges, members: np.ndarray) -> Edges:
     """Put runs of `members` outlines into one group each.
 
-    Long runs are merged a few outlines at a time, so a pile never crosses all against all.
+    Outlines that lie in a pile are merged a few at a time first, so they never cross all against all.
     """
-    while members.max(initial=0) > UNION_FAN_IN:
-        run, position = ragged(members)
-        members = -(-members // UNION_FAN_IN)
-        crowded = (members > 1)[run][edges.group]
-        edges = edges.regroup((offsets(members)[run] + position // UNION_FAN_IN)[edges.group])
-        edges = edges.take(~crowded).plus(union(edges.take(crowded)))
-    return edges.regroup(owners(members)[edges.group])
+    run = owners(members)
+    while True:
+        filled = np.flatnonzero(np.bincount(edges.group))
+        low, high = (corner[filled] for corner in edges.bounds(len(run)))
+        scale = np.log2((high - low).max(axis=1)).astype(np.int64)
+        spot, _ = dense_ids(run[filled], scale, *(low.T >> scale))
+        order = sort_order(spot)
+        order = order[np.bincount(spot)[spot[order]] > PILE_DEPTH]
+        if not len(order):
+            return edges.regroup(run[edges.group])
+        piled, (_, position) = filled[order], ragged(np.bincount(spot[order]))
+        merged_into = np.full(len(run), -1)
+        merged_into[piled] = piled[np.arange(len(piled)) - position % MERGED_AT_ONCE]
+        merging = edges.regroup(merged_into[edges.group])
+        edges = edges.take(merging.group < 0).plus(union(merging.take(merging.group >= 0)))

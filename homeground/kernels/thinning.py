@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from homeground.kernels.arrays import dense_ids, flags, offsets, ragged, run_starts, stabs
+from homeground.kernels.arrays import box_pairs, dense_ids, flags, offsets, ragged, run_starts
 from homeground.kernels.batches import Edges, same_point
 from homeground.kernels.segments import SNAP, cross
 
@@ -88,10 +88,13 @@ def _sweeps_a_point(
     """Whether a foreign point lies on or inside the loop of each shortcut and its stretch."""
     swept = np.zeros(len(first), bool)
     start, end, reach = points[first], points[last], gap.astype(np.int64) + CLEARANCE + 1
-    (x0, y0), (x1, y1) = np.minimum(start, end).T - reach, np.maximum(start, end).T + reach
-    x, y = points.T.copy()
-    for span, other in stabs(group[first], x0, x1, group, x):
-        foreign = (y0[span] <= y[other]) & (y[other] <= y1[span]) & ((other < first[span]) | (other > last[span]))
+    others = np.flatnonzero(np.isin(group, group[first]))
+    low = np.concatenate([np.minimum(start, end) - reach[:, None], points[others]])
+    high = np.concatenate([np.maximum(start, end) + reach[:, None], points[others]])
+    source = np.concatenate([first, others])
+    for span, probe in box_pairs(group[source], low, high, is_probe=np.arange(len(source)) >= len(first)):
+        other = source[probe]
+        foreign = (other < first[span]) | (other > last[span])
         span, point = span[foreign], points[other[foreign]]
         near = _distance(start[span], end[span], point) <= reach[span]
         near &= ~same_point(point, start[span]) & ~same_point(point, end[span])

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from homeground.kernels.arrays import components, dense_ids
+from homeground.kernels.arrays import components, dense_ids, run_starts
 from homeground.kernels.batches import Edges, Shapes, same_point
 from homeground.kernels.segments import areas, meetings, passing_below, split
 
@@ -45,8 +45,9 @@ def _broken_rules(shapes: Shapes, sound: np.ndarray) -> Iterator[tuple[str, np.n
     yield "rings share an edge", ring[touch[_repeated(row[ring[touch]], *start.T, *end.T)]]
 
     edges = edges.flip(((areas(edges, count) > 0) != shapes.is_shell)[ring])
-    yield "hole lies outside its shell or inside another hole", _misplaced(edges, polygon)
-    yield "polygons overlap", _misplaced(edges, row)
+    fresh_ground = run_starts(ring) | _repeated(vertex)
+    yield "hole lies outside its shell or inside another hole", _misplaced(edges, fresh_ground, polygon)
+    yield "polygons overlap", _misplaced(edges, fresh_ground, row)
     yield "interior is disconnected", _in_a_loop(ring[touch], dense_ids(polygon[ring[touch]], vertex[touch])[0], count)
 
 
@@ -55,15 +56,16 @@ def _repeated(*keys: np.ndarray) -> np.ndarray:
     return np.bincount(ids)[ids] > 1
 
 
-def _misplaced(edges: Edges, parent: np.ndarray) -> np.ndarray:
-    """Rings that have, among the rings of their parent, anything but empty ground on their right."""
-    edges = edges.take(_repeated(parent)[edges.group])
+def _misplaced(edges: Edges, to_test: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    """Rings that have, among the rings of their parent, anything but empty ground right of a tested edge."""
+    has_siblings = _repeated(parent)[edges.group]
+    edges, probes = edges.take(has_siblings), np.flatnonzero(to_test[has_siblings])
     backward = edges.backward()
     siblings = edges.regroup(parent[edges.group]).flip(backward)
-    below = np.zeros(len(backward), np.int64)
-    for edge, probe in passing_below(siblings, siblings):
+    below = np.zeros(len(probes), np.int64)
+    for edge, probe in passing_below(siblings, siblings.take(probes)):
         np.add.at(below, probe, np.where(backward[edge], -1, 1))
-    return edges.group[below != backward]
+    return edges.group[probes[below != backward[probes]]]
 
 
 def _in_a_loop(ring: np.ndarray, point: np.ndarray, rings: int) -> np.ndarray:

@@ -1,0 +1,22 @@
+"""Prepare a table of exceptions, such as hot keys, for joining to a large table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from homeground.session import checkpoint
+
+MAX_BROADCAST_ROWS = 100_000
+
+
+def as_lookup(narrow_rows: DataFrame) -> DataFrame | None:
+    """Compute the rows once, or give None if there are none.
+
+    They are broadcast only if they prove to be few. Otherwise they are checkpointed, and the join
+    shuffles and leaves hot keys to Spark's skew handling.
+    """
+    rows = narrow_rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(rows) > MAX_BROADCAST_ROWS:
+        return checkpoint(narrow_rows)
+    return F.broadcast(narrow_rows.sparkSession.createDataFrame(rows, narrow_rows.schema)) if len(rows) else None

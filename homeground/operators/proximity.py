@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from homeground.operators.tiles import DEFAULT_TILING, Tiling, labels_of, tile_l
 from homeground.session import checkpoint
 
 BANDS_PER_TILE = 32
+_BAND_HEIGHT = f"_size / {BANDS_PER_TILE}"
 REACH = round(NEGLIGIBLE * UNITS_PER_DEGREE)
 COARSEST_CELL_BITS, CELL_BITS_PER_LEVEL = 46, 4
 
@@ -34,38 +37,44 @@ def locate(points: DataFrame, layer: DataFrame, lon: str, lat: str, tiling: Tili
     more than once per shape, and with null labels besides, so aggregate the result per point.
     """
     (pieces,), sizes = tile_layers(layer, tiling=tiling)
-
-    def cells(low: str, high: str, size: str) -> str:
-        first, last = f"({low} - {REACH + TILE_ORIGIN})", f"({high} + {REACH - TILE_ORIGIN})"
-        return f"explode_outer(sequence(floor({first} / ({size})), floor({last} / ({size}))))"
-
-    labels, band_height = labels_of(layer), f"_size / {BANDS_PER_TILE}"
-    bands = (
-        pieces.selectExpr(*labels, "tile", "tile.size AS _size", "explode(outline) AS e")
-        .selectExpr("*", cells("least(e.y1, e.y2)", "greatest(e.y1, e.y2)", band_height) + " AS band")
-        .groupBy(*labels, "tile", "band")
-        .agg(
-            F.collect_list("e").alias("edges"),
-            F.expr(f"min(least(e.x1, e.x2)) - {REACH} AS west"),
-            F.expr(f"max(greatest(e.x1, e.x2)) + {REACH} AS east"),
-        )
-        .select(*labels, F.struct("tile", "band", "edges", "west", "east").alias("_shape"))
-    )
     on_grid = (F.abs(lon) <= MAX_DEGREES) & (F.abs(lat) <= MAX_DEGREES)
+    x, y = (F.when(on_grid, F.col(degrees) * UNITS_PER_DEGREE) for degrees in (lon, lat))
     probes = (
-        points.withColumns({"_x": F.when(on_grid, F.col(lon) * UNITS_PER_DEGREE)})
-        .withColumns({"_y": F.when(on_grid, F.col(lat) * UNITS_PER_DEGREE), "_size": F.explode(F.lit(sizes))})
-        .selectExpr("*", cells("_x", "_x", "_size") + " AS _column")
-        .selectExpr("*", cells("_y", "_y", band_height) + " AS _band")
+        points.withColumns({"_x": x, "_y": y, "_size": F.explode(F.lit(sizes))})
+        .withColumn("_column", _cells_in_reach("_x", "_x", "_size"))
+        .withColumn("_band", _cells_in_reach("_y", "_y", _BAND_HEIGHT))
     )
-    passes_left = "(e.y1 <= _y) != (e.y2 <= _y) AND e.x1 + (_y - e.y1) * try_divide(e.x2 - e.x1, e.y2 - e.y1) < _x"
-    beside = f"_y BETWEEN least(e.y1, e.y2) - {REACH} AND greatest(e.y1, e.y2) + {REACH}"
+    passes_left = "e.bottom <= _y AND _y < e.top AND e.x1 + (_y - e.y1) * e.slope < _x"
+    beside = f"e.bottom - {REACH} <= _y AND _y <= e.top + {REACH} AND e.west <= _x AND _x <= e.east"
     holds = f"""
         _size = _shape.tile.size AND _column = _shape.tile.x AND _band = _shape.band
-        AND _x >= _shape.west AND _x <= _shape.east
+        AND _shape.west <= _x AND _x <= _shape.east
         AND (size(filter(_shape.edges, e -> {passes_left})) % 2 = 1
              OR exists(_shape.edges, e -> {beside} AND {_distance_to_edge("_x", "_y", "e")} <= {REACH}))"""
-    return probes.join(bands, F.expr(holds), "left").select(*points.columns, *labels)
+    return probes.join(_bands(pieces), F.expr(holds), "left").select(*points.columns, *labels_of(layer))
+
+
+def _cells_in_reach(low: str, high: str, size: str) -> Column:
+    """Generator: the numbers of the grid cells that an interval meets or comes negligibly close to."""
+    first, last = f"({low} - {TILE_ORIGIN + REACH})", f"({high} - {TILE_ORIGIN - REACH})"
+    return F.expr(f"explode_outer(sequence(floor({first} / ({size})), floor({last} / ({size}))))")
+
+
+def _bands(pieces: DataFrame) -> DataFrame:
+    """The labels and, as `_shape`, the edges that a piece has in one band."""
+    labels = labels_of(pieces)
+    edge = f"""struct(
+        x1, y1, x2, y2, try_divide(x2 - x1, y2 - y1) AS slope,
+        double(least(y1, y2)) AS bottom, double(greatest(y1, y2)) AS top,
+        double(least(x1, x2) - {REACH}) AS west, double(greatest(x1, x2) + {REACH}) AS east)"""
+    return (
+        pieces.select(*labels, "tile", F.inline("outline"))
+        .selectExpr(*labels, "tile", "tile.size AS _size", f"{edge} AS e")
+        .withColumn("band", _cells_in_reach("e.bottom", "e.top", _BAND_HEIGHT))
+        .groupBy(*labels, "tile", "band")
+        .agg(F.collect_list("e").alias("edges"), F.min("e.west").alias("west"), F.max("e.east").alias("east"))
+        .select(*labels, F.struct("tile", "band", "edges", "west", "east").alias("_shape"))
+    )
 
 
 def nearest_outside(
@@ -111,22 +120,23 @@ def _gaps_to_near_edges(pieces: DataFrame, region_pieces: DataFrame, key: str, s
 
     def within_reach(candidates: DataFrame) -> DataFrame:
         to_point = F.expr("hypot(point.x1 - e.x1, point.y1 - e.y1)")
-        to_box = F.expr("hypot(greatest(0, west - box.east, box.west - east), "
-                        "greatest(0, south - box.north, box.south - north))")
-        bounded = candidates.withColumn("bound", F.min(to_point).over(Window.partitionBy(key)))
-        return bounded.where(to_box <= F.col("bound") + 2 * REACH)
+        gaps = "greatest(0, west - box.east, box.west - east), greatest(0, south - box.north, box.south - north)"
+        near = f"hypot({gaps}) <= bound + {2 * REACH}"
+        return candidates.where(near).withColumn("bound", F.min(to_point).over(Window.partitionBy(key))).where(near)
 
     # Coordinates are bounded, so there are at most a few thousand of the coarsest cells.
     coarsest = [tuple(row.cell) for row in region_pieces.select(cell(levels[0]).alias("cell")).distinct().collect()]
     start = F.array(*(F.struct(F.lit(x), F.lit(y)) for x, y in coarsest)).cast("array<struct<x: bigint, y: bigint>>")
-    searching = pieces.select(key, "tile", "box", F.col("outline")[0].alias("point"), F.explode(start).alias("cell"))
+    carried = [key, "tile", "box", "point", "bound"]
+    searching = pieces.withColumns({"point": F.col("outline")[0], "bound": F.lit(math.inf)})
+    searching = searching.select(*carried, F.explode(start).alias("cell"))
     for parent_bits, bits in zip([levels[0], *levels], levels):
         cells = region_pieces.groupBy(cell(parent_bits).alias("cell"), cell(bits).alias("child")).agg(
             *(F.min(f"box.{side}").alias(side) for side in ("west", "south")),
             *(F.max(f"box.{side}").alias(side) for side in ("east", "north")),
             F.min(F.col("outline")[0]).alias("e"),
         )
-        searching = within_reach(searching.join(cells, "cell")).selectExpr(key, "tile", "box", "point", "child AS cell")
+        searching = within_reach(searching.join(cells, "cell")).selectExpr(*carried, "child AS cell")
 
     labels = labels_of(region_pieces)
     edges = region_pieces.select(*labels, cell(levels[-1]).alias("cell"), F.explode("outline").alias("e")).selectExpr(
@@ -137,9 +147,10 @@ def _gaps_to_near_edges(pieces: DataFrame, region_pieces: DataFrame, key: str, s
         "greatest(e.y1, e.y2) AS north",
     )
     ends = [("own.x1", "own.y1", "e"), ("e.x1", "e.y1", "own"), ("e.x2", "e.y2", "own")]
-    gap = f"array_min(transform(outline, own -> least({', '.join(_distance_to_edge(*end) for end in ends)})))"
+    gap = F.least(*(F.expr(_distance_to_edge(*end)) for end in ends)) / UNITS_PER_DEGREE
     return (
         within_reach(searching.join(edges, "cell"))
         .join(pieces.select(key, "tile", "outline"), [key, "tile"])
-        .select(key, *labels, (F.expr(gap) / UNITS_PER_DEGREE).alias("gap"))
+        .select(key, *labels, "e", F.explode("outline").alias("own"))
+        .select(key, *labels, gap.alias("gap"))
     )

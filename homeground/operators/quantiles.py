@@ -1,21 +1,24 @@
 """Exact medians and quantiles per group, for groups of any size.
 
 Spark's own `median` holds all of a group's values in one task's memory. Here groups are counted
-first: small ones are sorted in place, and large ones go through `running_totals`.
+first. Small ones are sorted in place. For a large one a sketch narrows down where the quantile
+lies, and only the values in that bracket are ranked, across tasks, by `running_totals`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeground.functions.numbers import nan_to_null
+from homeground.operators.lookup import as_lookup
 from homeground.operators.ranking import running_totals
 
-MAX_GROUP_ROWS = 100_000
-MAX_BROADCAST_KEYS = 500_000
+MAX_GROUP_ROWS = 250_000
+SKETCH_ACCURACY = 1000
 
 Quantiles = Mapping[str, tuple[str, float]]
 
@@ -47,20 +50,16 @@ def exact_quantiles(
     """
     measures = sorted({column for column, _ in quantiles.values()})
     rows = rows.dropna(subset=list(keys)).withColumns({column: nan_to_null(column) for column in measures})
-    large = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows).select(*keys, F.lit(True).alias("_large"))
-    large_groups = large.count()
-    if not large_groups:
+    sizes = rows.groupBy(*keys).agg((F.count("*") > max_group_rows).alias("_large"))
+    if (large := as_lookup(sizes.where("_large"))) is None:
         return _by_sorting(rows.withColumn("_large", F.lit(False)), keys, measures, quantiles, aggregates)
 
-    if large_groups <= MAX_BROADCAST_KEYS:
-        rows = rows.join(F.broadcast(large), list(keys), "left")
-    else:
-        rows = rows.withColumn("_large", F.lit(True))
+    rows = rows.join(large, list(keys), "left")
     ranked = _by_ranking(rows.where("_large"), keys, measures, quantiles)
     return (
         _by_sorting(rows, keys, measures, quantiles, aggregates)
-        .join(ranked.select(*keys, F.struct(*quantiles).alias("_ranked")), list(keys), "left")
-        .withColumns({name: F.coalesce(name, f"_ranked.{name}") for name in quantiles})
+        .join(ranked, list(keys), "left")
+        .withColumns({name: F.coalesce(name, F.col("_ranked")[name]) for name in quantiles})
         .drop("_ranked")
     )
 
@@ -91,14 +90,32 @@ def _by_sorting(
 
 
 def _by_ranking(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], quantiles: Quantiles) -> DataFrame:
-    def quantile(column: str, fraction: float) -> Column:
-        position = f"if(_measure = '{column}', (_rows_total - 1) * {fraction!r}D, NULL)"
-        low, high = (f"max(if(_rows_below <= {side}({position}), _value, NULL))" for side in ("floor", "ceil"))
-        return F.expr(_between(low, high, f"max({position})"))
+    """Per key, `_ranked` as a struct of its quantiles.
+
+    Values outside a bracket are moved to its ends. That changes no rank within it, and lets them
+    add up to two rows before the shuffle. The bracket is wider than the sketch's guaranteed error
+    by at least two ranks, provided that the group has enough values.
+    """
+    margin = 3 / SKETCH_ACCURACY
+    ends = F.lit([min(1.0, max(0.0, fraction + side)) for _, fraction in quantiles.values() for side in (-margin, margin)])
+    brackets = (
+        F.when(F.count(column) > SKETCH_ACCURACY, F.percentile_approx(column, ends, SKETCH_ACCURACY)) for column in measures
+    )
+    bracketed = rows.join(as_lookup(rows.groupBy(*keys).agg(F.array(*brackets).alias("_ends"))), list(keys))
+
+    def clamped(index: int, name: str) -> Column:
+        column, fraction = quantiles[name]
+        low, high = (F.col("_ends")[measures.index(column)][2 * index + side] for side in (0, 1))
+        value = F.when(F.isnotnull(column), F.greatest(low, F.least(high, column)))
+        return F.struct(F.lit(name).alias("_name"), F.lit(float(fraction)).alias("_fraction"), value.alias("_value"))
 
-    values = rows.unpivot(list(keys), list(measures), "_measure", "_value")
+    group, position = [*keys, "_name", "_fraction"], "(_rows_total - 1) * _fraction"
+    low, high = (f"max(if(_rows_below <= {side}({position}), _value, NULL))" for side in ("floor", "ceil"))
+    values = bracketed.select(*keys, F.inline(F.array(*starmap(clamped, enumerate(quantiles)))))
     return (
-        running_totals(values, [*keys, "_measure"], "_value", {"_rows": F.lit(1)})
+        running_totals(values, group, "_value", {"_rows": F.lit(1)})
+        .groupBy(*group)
+        .agg(F.expr(_between(low, high, f"max({position})")).alias("_value"))
         .groupBy(*keys)
-        .agg(*(quantile(*spec).alias(name) for name, spec in quantiles.items()))
+        .agg(F.struct(*(F.max(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in quantiles)).alias("_ranked"))
     )

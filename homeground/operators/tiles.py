@@ -11,17 +11,17 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeground.functions import outlines
 from homeground.functions.geometry import polygons_of, to_wgs84
 from homeground.kernels.seams import SMALLEST_TILE
+from homeground.operators.lookup import as_lookup
 from homeground.session import checkpoint
 
 PIECE_COLUMNS = ("tile", "box", "area", "outline")
 SPLIT_PER_SIDE = 4
-MAX_BROADCAST_TILES = 500_000
 
 
 @dataclass(frozen=True)
@@ -71,10 +71,8 @@ def tile_layers(*layers: DataFrame, mask: DataFrame | None = None, tiling: Tilin
 
     settled, sizes, in_mask = [], [tiling.size], f"_layer = {len(layers)}"
     while (finer := sizes[-1] // SPLIT_PER_SIDE) >= SMALLEST_TILE:
-        crowded = _crowded_tiles(pieces, in_mask, finer, tiling.max_edges)
-        if not (count := crowded.count()):
+        if (crowded := as_lookup(_crowded_tiles(pieces, in_mask, finer, tiling.max_edges))) is None:
             break
-        crowded = F.broadcast(checkpoint(crowded)) if count <= MAX_BROADCAST_TILES else checkpoint(crowded)
         settled.append(pieces.join(crowded, "tile", "left_anti"))
         pieces = pieces.join(crowded, "tile")
         if mask is not None:
@@ -97,7 +95,7 @@ def _union(tables: list[DataFrame]) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
 
 
-def _cut(rows: DataFrame, pieces) -> DataFrame:
+def _cut(rows: DataFrame, pieces: Column) -> DataFrame:
     labels = labels_of(rows)
     return checkpoint(rows.select(*labels, pieces.alias("_pieces")).select(*labels, F.inline("_pieces")))
 

@@ -109,9 +109,7 @@ def contiguous_market_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge adjoining places with similar values and appreciation into contiguous housing markets."""
     study = Study(spark, data_dir)
     columns = "place_2020_id", "avm_2023", f"{GROWTH} AS hpa_2012_2024", "ln(avm_2023) AS log_value"
-    places, pairs = _with_neighbour_pairs(
-        study, lambda: checkpoint(study.place_values.where("avm_2023 > 0").selectExpr(*columns))
-    )
+    places, pairs = _with_neighbour_pairs(study, lambda: study.place_values.where("avm_2023 > 0").selectExpr(*columns))
     members = market_regions(places, _adjoining(pairs))
     regions = members.groupBy("region_id").agg(
         F.count("*").alias("region_places"),

@@ -28,7 +28,6 @@ from homeground.plans.layers import (
     METRO_ATTRIBUTES,
     PLACE_ATTRIBUTES,
     land_of,
-    made_valid,
     read_metros,
     read_places,
     read_water,
@@ -53,8 +52,9 @@ def _region_area() -> Column:
     return shapes.region_area(polygons_of("geometry")).alias("area")
 
 
-def thinned(layer: DataFrame, tolerance: float = THINNING_TOLERANCE) -> DataFrame:
-    return with_polygons(layer, shapes.thin(polygons_of("geometry"), tolerance=tolerance))
+def thinned(layer: DataFrame, known_valid: bool = False) -> DataFrame:
+    polygons = shapes.thin(polygons_of("geometry"), tolerance=THINNING_TOLERANCE, known_valid=known_valid)
+    return with_polygons(layer, polygons)
 
 
 def without_land(land: DataFrame) -> DataFrame:
@@ -63,8 +63,11 @@ def without_land(land: DataFrame) -> DataFrame:
 
 
 def write_land_layer(output: Output, places: DataFrame, water: DataFrame) -> DataFrame:
-    """Store the places' thinned land, once every shape is known to be valid, and list those with none."""
-    land = made_valid(thinned(land_of(places, water).fillna(0.0, ["area_before", "area"])))
+    """Store the places' thinned land and list the places with none.
+
+    Erasing repairs invalid shapes and thinning keeps them valid; that is checked before writing.
+    """
+    land = thinned(land_of(places, water).fillna(0.0, ["area_before", "area"]), known_valid=True)
     land = checkpoint(land.withColumn("fault", _fault()))
     layer = land.where(F.col("area") > NEGLIGIBLE)
     require(run_checks(layer, [no_rows("invalid_land_shapes", F.isnotnull("fault"))]))

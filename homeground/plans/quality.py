@@ -137,7 +137,7 @@ def rollup_checks(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Validate the roll-ups: unique ids, a known place, size, state coverage and a plausible median."""
     study, output = Study(spark, data_dir), Output.at(spark, output_dir)
     places, tracts = side_by_side(
-        spark, lambda: checkpoint(study.place_values), lambda: checkpoint(tract_medians(study.table("block_values")))
+        spark, lambda: study.place_values, lambda: checkpoint(tract_medians(study.table("block_values")))
     )
     per_state = (
         tracts.select(parent_id("tract_2020_id", "state").alias("state_code"), F.lit(True).alias("is_tract"))

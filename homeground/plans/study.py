@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from homeground.plans.home_values import match_blocks, one_line_per_block, place_medians
-from homeground.plans.layers import assign_metros, read_metros, read_places
+from homeground.plans.layers import PLACE_NAMES, assign_metros, read_metros, read_places
 from homeground.plans.ratios import classify, on_the_map, raw_ratios
 from homeground.plans.survey import HOME_VALUES, INCOMES, latest_estimates, screen_responses
 from homeground.session import checkpoint, side_by_side
@@ -25,7 +25,7 @@ class Study:
 
     @cached_property
     def places(self) -> DataFrame:
-        return read_places(self.spark, self.data_dir)
+        return self.table("place_shapes").withColumnsRenamed(PLACE_NAMES)
 
     @cached_property
     def metros(self) -> DataFrame:
@@ -43,7 +43,7 @@ class Study:
 
     @cached_property
     def place_values(self) -> DataFrame:
-        return place_medians(self.matched)
+        return checkpoint(place_medians(self.matched))
 
     @cached_property
     def estimates(self) -> DataFrame:
@@ -59,7 +59,7 @@ class Study:
 
     @cached_property
     def assignment(self) -> DataFrame:
-        return checkpoint(assign_metros(self.places, self.metros))
+        return checkpoint(assign_metros(read_places(self.spark, self.data_dir), self.metros))
 
     @cached_property
     def ratios(self) -> DataFrame:

@@ -11,6 +11,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeground.functions import computed_once
 from homeground.functions.numbers import DECIMAL_TEXT, parse_number
 from homeground.functions.text import csv_fields, csv_value, lines_of
 from homeground.sources.archives import Rows, unpack_archives
@@ -35,7 +36,7 @@ def parse_block_archives(files: DataFrame) -> DataFrame:
         .withColumn("width", F.size("header"))
         .select("*", F.posexplode_outer(lines_of("text")).alias("offset", "line"))
         .where("line IS DISTINCT FROM ''")
-        .withColumn("fields", csv_fields("line"))
+        .withColumn("fields", computed_once(csv_fields("line")))
     )
     reason = F.coalesce(
         "reason",

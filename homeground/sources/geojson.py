@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeground.functions import computed_once
 from homeground.functions.geometry import POLYGONS, make_geometry, map_points
 from homeground.functions.text import STRICT_JSON, is_complete_json, lines_of
 
@@ -27,8 +28,8 @@ def parse_geojson(files: DataFrame, properties: str) -> DataFrame:
     return (
         _feature_texts(files)
         .hint("rebalance")
-        .withColumn("feature", F.when(is_complete_json("text"), F.from_json("text", feature, STRICT_JSON)))
-        .withColumn("polygons", F.from_json(nested, POLYGONS, STRICT_JSON))
+        .withColumn("feature", computed_once(F.when(is_complete_json("text"), F.from_json("text", feature, STRICT_JSON))))
+        .withColumn("polygons", computed_once(F.from_json(nested, POLYGONS, STRICT_JSON)))
         .withColumn("polygons", _flat_points(F.col("polygons")))
         .select(
             "file_path",

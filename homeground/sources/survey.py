@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from homeground.functions import computed_once
 from homeground.functions.numbers import parse_number
 from homeground.functions.text import STRICT_JSON, is_complete_json
 
@@ -23,11 +24,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(F.isnull("rows") | ~all_arrays, "not an array of arrays")
         .when(F.size("rows") == 0, "no header")
     )
-    return responses.withColumn("rows", parsed).select(
+    return responses.withColumn("rows", computed_once(parsed)).select(
         *responses.columns,
         F.transform(F.get("rows", 0), F.lower).alias("header"),
         F.slice("rows", 2, F.array_size("rows")).alias("records"),
-        reason.alias("reason"),
+        computed_once(reason).alias("reason"),
     )
 
 

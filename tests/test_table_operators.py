@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from homeground.operators import checks, quantiles
+from homeground.operators import checks, lookup, quantiles
 from homeground.operators.clustering import k_means
 from homeground.operators.graph import connected_components, steps_to_nearest
 from homeground.operators.ranking import running_totals, top_per_key, with_next
@@ -22,14 +22,14 @@ pytestmark = pytest.mark.usefixtures("many_tasks")
 def skewed_rows():
     """(key, x, y) where one key holds most rows and one value holds a third of that key."""
     draw = random.Random(1)
-    rows = [("hot", draw.choice([7.0, draw.gauss(0, 100), draw.random()]), draw.random()) for _ in range(900)]
+    rows = [("hot", draw.choice([7.0, draw.gauss(0, 100), draw.random()]), draw.random()) for _ in range(2500)]
     rows += [(f"key{draw.randrange(30)}", float(draw.randrange(-3, 9)), draw.choice([None, math.nan, 0.5])) for _ in range(200)]
     return [*rows, *[("blank", None, math.nan)] * 60, ("hot", math.nan, None), (None, 1.0, 1.0)]
 
 
 @pytest.mark.parametrize(("max_group_rows", "max_broadcast_keys"), [(10_000, 100), (8, 100), (8, 1)])
 def test_quantiles_are_exact_on_every_path(spark, monkeypatch, max_group_rows, max_broadcast_keys):
-    monkeypatch.setattr(quantiles, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", max_broadcast_keys)
     wanted = {"low": ("x", 0.1), "middle": ("x", 0.5), "top": ("x", 1.0), "other": ("y", 0.5)}
     groups = defaultdict(lambda: {"x": [], "y": []})
     for key, *values in skewed_rows():
