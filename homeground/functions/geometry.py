@@ -84,6 +84,30 @@ def polygon_area(geometry: ColumnOrName) -> Column:
     return _total(F.flatten(F.transform(polygons_of(geometry), rings_signed)))
 
 
+def largest_polygon(geometry: ColumnOrName) -> Column:
+    """The rings of the polygon with the largest shell."""
+    sized = F.transform(polygons_of(geometry), lambda rings: F.struct(ring_area(rings[0]), rings.alias("rings")))
+    return F.array_max(sized)["rings"]
+
+
+def inner_point(rings: ColumnOrName, y: ColumnOrName) -> Column:
+    """The middle of the widest stretch that a valid polygon has at height `y`, as `[x, y]`.
+
+    Unlike a centroid it never falls into a hole or a bay.
+    """
+    y = as_column(y)
+
+    def crossing(one: Column, two: Column) -> Column:
+        return F.when((one[1] <= y) != (two[1] <= y), one[0] + (y - one[1]) / (two[1] - one[1]) * (two[0] - one[0]))
+
+    def widest_middle(xs: Column) -> Column:
+        stretches = F.transform(xs, lambda x, i: F.when(i % 2 == 1, F.array(x - xs[i - 1], (x + xs[i - 1]) / 2)))
+        return F.array(F.array_max(stretches)[1], y)
+
+    crossings = F.transform(rings, lambda ring: F.zip_with(ring, F.slice(ring, 2, F.size(ring)), crossing))
+    return F.transform(F.array(F.sort_array(F.array_compact(F.flatten(crossings)))), widest_middle)[0]
+
+
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 

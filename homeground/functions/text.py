@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import unicodedata
 from string import Formatter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from homeground.functions import ColumnOrName, as_column
+from homeground.functions import ColumnOrName
 
+LATIN_LETTERS = range(0xC0, 0x250)
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A comma and the field after it. A quote that is never closed runs to the end of the line.
@@ -36,6 +38,14 @@ def fill_template(template: str, missing: str = "NA", **values: Column) -> Colum
     return F.concat(*parts)
 
 
+def search_key(text: ColumnOrName) -> Column:
+    """Lower-case words without accents or punctuation, as a search box would compare them."""
+    accented = [letter for letter in map(chr, LATIN_LETTERS) if len(unicodedata.normalize("NFD", letter)) > 1]
+    plain = (unicodedata.normalize("NFD", letter)[0] for letter in accented)
+    folded = F.translate(F.lower(text), "".join(accented), "".join(plain))
+    return F.trim(F.regexp_replace(F.regexp_replace(folded, r"[\p{M}'.]", ""), r"[^\p{L}\p{N}]+", " "))
+
+
 def lines_of(text: ColumnOrName) -> Column:
     """The lines of a text with LF or CRLF line ends."""
     return F.split(text, r"\r?\n|\r\z")

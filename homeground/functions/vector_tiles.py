@@ -55,7 +55,7 @@ def _value(value: object) -> bytes:
     return _field(6, _zigzag(value)) if isinstance(value, int) else _field(1, str(value).encode())
 
 
-def _zigzag(number):
+def _zigzag(number: int | np.ndarray) -> int | np.ndarray:
     return (number << 1) ^ (number >> 63)
 
 

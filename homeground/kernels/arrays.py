@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 PAIRS_PER_CHUNK = 1 << 18
+BOXES_FOR_TWO_STRIPS = 256
 
 
 def offsets(counts: np.ndarray) -> np.ndarray:
@@ -90,6 +91,17 @@ def stabs(
         yield interval + start, order[first[interval + start] + step]
 
 
+def _strips(group: np.ndarray, bottom: np.ndarray, top: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every strip that a box reaches: the box, the strip, and whether it is the box's lowest."""
+    strips = np.sqrt(np.bincount(group) / BOXES_FOR_TWO_STRIPS).astype(np.int64) + 1
+    base, height = np.full_like(strips, 1 << 62), np.ones_like(strips)
+    np.minimum.at(base, group, bottom)
+    np.maximum.at(height, group, (top - base[group]) // strips[group] + 1)
+    first, last = ((y - base[group]) // height[group] for y in (bottom, top))
+    box, step = ragged(last - first + 1)
+    return box, (offsets(strips)[group] + first)[box] + step, step == 0
+
+
 def box_pairs(
     group: np.ndarray, low: np.ndarray, high: np.ndarray, is_probe: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -98,20 +110,16 @@ def box_pairs(
     With `is_probe`, the marked boxes are points and only pairs of an unmarked box and a point are
     given. Large groups are swept in horizontal strips, so that few pairs are tried in vain.
     """
-    (x0, y0), (x1, y1), sizes = low.T.copy(), high.T.copy(), np.bincount(group)
-    strips, bottom, height = np.sqrt(sizes).astype(np.int64) // 8 + 1, np.full(len(sizes), 1 << 62), np.ones_like(sizes)
-    np.minimum.at(bottom, group, y0)
-    np.maximum.at(height, group, (y1 - bottom[group]) // strips[group] + 1)
-    first, last = ((y - bottom[group]) // height[group] for y in (y0, y1))
-    box, step = ragged(last - first + 1)
-    strip, (x0, y0, x1, y1) = (offsets(strips)[group] + first)[box] + step, (side[box] for side in (x0, y0, x1, y1))
-
-    hosts, probes = [np.arange(len(box))] * 2 if is_probe is None else map(np.flatnonzero, (~is_probe[box], is_probe[box]))
+    box, strip, is_lowest_strip = _strips(group, low[:, 1], high[:, 1])
+    (x0, y0), (x1, y1) = low.T.take(box, axis=1), high.T.take(box, axis=1)
+    hosts = probes = np.arange(len(box))
+    if is_probe is not None:
+        hosts, probes = hosts[~is_probe[box]], probes[is_probe[box]]
     for i, j in stabs(strip[hosts], x0[hosts], x1[hosts], strip[probes], x0[probes]):
         i, j = hosts[i], probes[j]
         level = (y0[i] <= y1[j]) & (y0[j] <= y1[i]) & (i != j)
         i, j = i[level], j[level]
-        once = (step[i] == 0) | (step[j] == 0)
+        once = is_lowest_strip[i] | is_lowest_strip[j]
         if is_probe is None:
             once &= (x0[i] < x0[j]) | ((x0[i] == x0[j]) & (i < j))
         yield box[i[once]], box[j[once]]

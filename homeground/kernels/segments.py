@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -168,7 +168,7 @@ class Arrangement(NamedTuple):
         near = np.maximum(other.start, other.end)[:, 0] >= low[:, 0]
         return cls.of(subject, other.take(near & (np.minimum(other.start, other.end) <= high).all(axis=1)))
 
-    def outline(self, inside) -> Edges:
+    def outline(self, inside: Callable[..., np.ndarray]) -> Edges:
         """Outline of the ground whose winding numbers, one argument per operand, satisfy `inside`."""
         left, right = inside(*self.left), inside(*self.right)
         return self.edges.flip(right).take(left != right)

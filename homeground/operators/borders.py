@@ -6,13 +6,15 @@ thinned once, kept clear of all other vertices nearby, and then handed back to b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeground.functions import shapes
 from homeground.functions.geometry import make_geometry, polygons_of, to_wgs84
+from homeground.operators.joins import join_summary
 from homeground.session import checkpoint
 
+# The side of the grid cells in which obstacles are looked up, in tolerances.
 CELL_TOLERANCES = 8
 
 
@@ -29,7 +31,7 @@ def thin_shared_borders(layer: DataFrame, key: str, tolerance: float) -> DataFra
         .withColumn("points", F.expr("concat(arc, coalesce(obstacles, array()))"))
         .select("arc_id", shapes.thin_line("points", F.size("arc"), "has_twin", tolerance=tolerance).alias("arc"))
     )
-    return _rebuild(uses.drop("arc").join(thinned, "arc_id"), key)
+    return _rebuild(join_summary(uses.drop("arc"), thinned, ["arc_id"]), key)
 
 
 def _rings(layer: DataFrame, key: str) -> DataFrame:
@@ -57,7 +59,7 @@ def _arc_uses(rings: DataFrame, key: str) -> DataFrame:
     )
     junctions = corners.groupBy("x", "y").agg((F.min("passage") != F.max("passage")).alias("forks")).where("forks")
     cuts = (
-        corners.join(junctions, ["x", "y"], "left_semi")
+        join_summary(corners, junctions, ["x", "y"], "left_semi")
         .groupBy(*ring_key)
         .agg(F.sort_array(F.collect_list("position")).alias("cuts"))
     )
@@ -95,9 +97,8 @@ def _obstacles(arcs: DataFrame, tolerance: float) -> DataFrame:
     )
     for index, axis in enumerate("xy"):
         stride = f"(b[{index}] - a[{index}]) / steps"
-        steps = steps.selectExpr(
-            "*", f"a[{index}] + (step - 0.5D) * {stride} AS mid_{axis}", f"abs({stride}) / 2 + {tolerance}D AS reach_{axis}"
-        )
+        middle, reach = f"a[{index}] + (step - 0.5D) * {stride}", f"abs({stride}) / 2 + {tolerance}D"
+        steps = steps.selectExpr("*", f"{middle} AS mid_{axis}", f"{reach} AS reach_{axis}")
         first, last = (f"floor((mid_{axis} {sign} reach_{axis}) / {cell}D)" for sign in "-+")
         steps = steps.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
     return (
@@ -113,7 +114,7 @@ def _obstacles(arcs: DataFrame, tolerance: float) -> DataFrame:
 def _rebuild(uses: DataFrame, key: str) -> DataFrame:
     """Join arcs into closed rings, rings into polygons and polygons into shapes, in one shuffle."""
 
-    def in_order(number: str, item: str):
+    def in_order(number: str, item: str) -> Column:
         return F.sort_array(F.collect_list(F.struct(number, F.expr(item).alias("item"))))["item"]
 
     without_last_point = "slice(if(reversed, reverse(arc), arc), 1, size(arc) - 1)"

@@ -25,8 +25,9 @@ def k_means(rows: DataFrame, features: Sequence[str], clusters: int, name: str)
     Lloyd passes run over the whole table until nearly all rows are nearest to their own cluster's
     mean. There are fewer clusters only if there are fewer distinct rows. Checkpoint the input.
     """
-    cells = [f"greatest(-{CELLS_PER_SIDE}, least({CELLS_PER_SIDE}, rint(asinh({f}) * {CELLS_PER_UNIT})))" for f in features]
-    histogram = np.array(sorted(rows.groupBy(*map(F.expr, cells)).count().collect()), float)
+    steps = (f"rint(asinh({feature}) * {CELLS_PER_UNIT})" for feature in features)
+    cells = (F.expr(f"greatest(-{CELLS_PER_SIDE}, least({CELLS_PER_SIDE}, {step}))") for step in steps)
+    histogram = np.array(sorted(rows.groupBy(*cells).count().collect()), float)
     if not len(histogram):
         return rows.withColumn(name, F.lit(None).cast("int"))
     centres = _best_start(np.sinh(histogram[:, :-1] / CELLS_PER_UNIT), histogram[:, -1], clusters)

@@ -13,6 +13,7 @@ from homeground.functions import outlines
 from homeground.functions.geometry import NEGLIGIBLE, make_geometry
 from homeground.kernels.seams import TILE_ORIGIN
 from homeground.operators.graph import connected_components, with_component
+from homeground.operators.joins import with_group_totals
 from homeground.operators.overlay import piece_contacts
 from homeground.operators.tiles import DEFAULT_TILING, Tiling, labels_of, merge_per_tile, tile_layers
 from homeground.session import checkpoint
@@ -28,14 +29,14 @@ class Dissolved:
     """
 
     def __init__(self, layer: DataFrame, member: str | None = None, tiling: Tiling = DEFAULT_TILING) -> None:
-        mask = layer.drop(member) if member else layer
-        originals = [layer.select(member, "geometry")] if member else []
-        *self._originals, mask_pieces = tile_layers(*originals, mask=mask, tiling=tiling).pieces
+        mask, originals = (layer.drop(member), [layer]) if member else (layer, [])
         self._labels = labels_of(mask)
         if member and self._labels:
             raise ValueError("Members can only be traced in a layer without other labels")
+        *self._originals, mask_pieces = tile_layers(*originals, mask=mask, tiling=tiling).pieces
         faces = _faces(mask_pieces)
-        self._faces = with_component(faces, "face", _links_across_seams(faces, self._labels, tiling), "polygon_id")
+        links = _links_across_seams(faces, self._labels, tiling)
+        self._faces = checkpoint(with_component(faces, "face", links, "polygon_id"))
 
     def polygons(self) -> DataFrame:
         """Labels, `polygon_id`, `area` and `perimeter`."""
@@ -79,11 +80,11 @@ class Dissolved:
         face instead, marked by `whole` being false; those rows cover it exactly.
         """
         edges = F.sum(F.size("shore") + F.size("seams"))
-        sizes = self._faces.groupBy("polygon_id").agg((edges <= max_edges).alias("whole"))
+        outline = F.flatten(F.collect_list(F.concat("shore", "seams")))
         return (
-            self._faces.join(sizes, "polygon_id")
-            .groupBy(*self._labels, "polygon_id", "whole", F.when(~F.col("whole"), F.col("face")).alias("part"))
-            .agg(F.flatten(F.collect_list(F.concat("shore", "seams"))).alias("outline"))
+            with_group_totals(self._faces, ["polygon_id"], (edges <= max_edges).alias("whole"))
+            .groupBy(*self._labels, "whole", F.expr("if(whole, polygon_id, face) AS row_id"))
+            .agg(F.first("polygon_id").alias("polygon_id"), outline.alias("outline"))
             .select(*self._labels, "polygon_id", "whole", outlines.to_polygons("outline").alias("geometry"))
             .withColumn("geometry", make_geometry("geometry"))
         )
@@ -98,10 +99,9 @@ def touching_groups(layer: DataFrame, key: str, name: str, tiling: Tiling = DEFA
     layer = layer.select(key, "geometry")
     pieces, mask_pieces = tile_layers(layer, mask=layer.drop(key), tiling=tiling).pieces
     met = checkpoint(piece_contacts(pieces, _as_pieces(_faces(mask_pieces), "face")).select(key, "face"))
-    anchors = met.groupBy(key).agg(F.min("face").alias("node"))
-    grouped = anchors.join(connected_components(met.join(anchors, key).drop(key)), "node")
-    names = grouped.groupBy("component").agg(F.min(key).alias(name))
-    found = grouped.join(names, "component")
+    links = with_group_totals(met, [key], F.min("face").alias("first_face")).drop(key)
+    grouped = met.groupBy(key).agg(F.min("face").alias("node")).join(connected_components(links), "node")
+    found = with_group_totals(grouped, ["component"], F.min(key).alias(name))
     return layer.select(key).distinct().join(found, key, "left").select(key, F.coalesce(name, key).alias(name))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from homeground.kernels.arrays import components, dense_ids
 from homeground.kernels.batches import chunks
+from homeground.operators.joins import with_group_totals
 from homeground.session import checkpoint, ship_package
 
 LINK_BYTES_PER_STEP = 32 << 20
@@ -45,8 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for merged in reversed(merges):
         groups = merged.join(groups.toDF("group", "later"), "group", "left")
         groups = groups.select("node", F.coalesce("later", "group").alias("group"))
-    names = groups.groupBy("group").agg(F.min("node").alias("component"))
-    return groups.join(names, "group").select("node", "component")
+    return with_group_totals(groups, ["group"], F.min("node").alias("component")).drop("group")
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:

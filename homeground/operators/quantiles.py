@@ -8,13 +8,12 @@ lies, and only the values in that bracket are ranked, across tasks, by `running_
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeground.functions.numbers import nan_to_null
-from homeground.operators.lookup import as_lookup
+from homeground.operators.joins import as_lookup
 from homeground.operators.ranking import running_totals
 
 MAX_GROUP_ROWS = 250_000
@@ -80,7 +79,7 @@ def _by_sorting(
         low, high = (f"get({lists[column]}, int({side}({position})))" for side in ("floor", "ceil"))
         return F.expr(_between(low, high, position))
 
-    gathered = (F.expr(f"sort_array(collect_list(if(_large, NULL, `{column}`))) AS {lists[column]}") for column in lists)
+    gathered = (F.expr(f"sort_array(collect_list(if(_large, NULL, `{name}`)))").alias(lists[name]) for name in lists)
     return (
         rows.groupBy(*keys)
         .agg(*aggregates, *gathered)
@@ -89,33 +88,46 @@ def _by_sorting(
     )
 
 
+def _brackets(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], quantiles: Quantiles) -> DataFrame:
+    """Per key, `_bracket` with two values around each quantile; null if there are too few values.
+
+    A bracket is wider than the sketch's guaranteed error, by at least two ranks on either side.
+    """
+    margin = 3 / SKETCH_ACCURACY
+    fractions = [
+        end for _, middle in quantiles.values() for end in (max(0.0, middle - margin), min(1.0, middle + margin))
+    ]
+
+    def sketched(column: str) -> Column:
+        ends = F.percentile_approx(column, fractions, SKETCH_ACCURACY)
+        return F.when(F.count(column) > SKETCH_ACCURACY, ends).alias(column)
+
+    pairs = (F.slice(quantiles[name][0], 2 * index + 1, 2).alias(name) for index, name in enumerate(quantiles))
+    return rows.groupBy(*keys).agg(*map(sketched, measures)).select(*keys, F.struct(*pairs).alias("_bracket"))
+
+
 def _by_ranking(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], quantiles: Quantiles) -> DataFrame:
     """Per key, `_ranked` as a struct of its quantiles.
 
     Values outside a bracket are moved to its ends. That changes no rank within it, and lets them
-    add up to two rows before the shuffle. The bracket is wider than the sketch's guaranteed error
-    by at least two ranks, provided that the group has enough values.
+    add up to two rows before the shuffle.
     """
-    margin = 3 / SKETCH_ACCURACY
-    ends = F.lit([min(1.0, max(0.0, fraction + side)) for _, fraction in quantiles.values() for side in (-margin, margin)])
-    brackets = (
-        F.when(F.count(column) > SKETCH_ACCURACY, F.percentile_approx(column, ends, SKETCH_ACCURACY)) for column in measures
-    )
-    bracketed = rows.join(as_lookup(rows.groupBy(*keys).agg(F.array(*brackets).alias("_ends"))), list(keys))
 
-    def clamped(index: int, name: str) -> Column:
-        column, fraction = quantiles[name]
-        low, high = (F.col("_ends")[measures.index(column)][2 * index + side] for side in (0, 1))
-        value = F.when(F.isnotnull(column), F.greatest(low, F.least(high, column)))
+    def clamped(name: str) -> Column:
+        (column, fraction), bracket = quantiles[name], F.col("_bracket")[name]
+        value = F.when(F.isnotnull(column), F.greatest(bracket[0], F.least(bracket[1], column)))
         return F.struct(F.lit(name).alias("_name"), F.lit(float(fraction)).alias("_fraction"), value.alias("_value"))
 
+    bracketed = rows.join(as_lookup(_brackets(rows, keys, measures, quantiles)), list(keys))
+    values = bracketed.select(*keys, F.inline(F.array(*map(clamped, quantiles))))
     group, position = [*keys, "_name", "_fraction"], "(_rows_total - 1) * _fraction"
     low, high = (f"max(if(_rows_below <= {side}({position}), _value, NULL))" for side in ("floor", "ceil"))
-    values = bracketed.select(*keys, F.inline(F.array(*starmap(clamped, enumerate(quantiles)))))
     return (
         running_totals(values, group, "_value", {"_rows": F.lit(1)})
         .groupBy(*group)
         .agg(F.expr(_between(low, high, f"max({position})")).alias("_value"))
         .groupBy(*keys)
-        .agg(F.struct(*(F.max(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in quantiles)).alias("_ranked"))
+        .pivot("_name", list(quantiles))
+        .max("_value")
+        .select(*keys, F.struct(*quantiles).alias("_ranked"))
     )

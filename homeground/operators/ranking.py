@@ -27,6 +27,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
+def latest_per_key(rows: DataFrame, keys: Sequence[str], newest: Sequence[str]) -> DataFrame:
+    """One row per key: the one with the greatest values in the `newest` columns."""
+    return first_per_key(rows, keys, [F.desc(column) for column in newest])
+
+
 def running_totals(rows: DataFrame, keys: Sequence[str], value: str, weights: Mapping[str, Column]) -> DataFrame:
     """The distribution of `value` within each key, without sorting any key in one task.
 

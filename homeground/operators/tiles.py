@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from homeground.functions import outlines
 from homeground.functions.geometry import polygons_of, to_wgs84
 from homeground.kernels.seams import SMALLEST_TILE
-from homeground.operators.lookup import as_lookup
+from homeground.operators.joins import as_lookup
 from homeground.session import checkpoint
 
 PIECE_COLUMNS = ("tile", "box", "area", "outline")

@@ -11,6 +11,7 @@ from homeground.functions import outlines, shapes, vector_tiles
 from homeground.functions.geometry import bounds, map_points, polygons_of, to_wgs84
 from homeground.functions.vector_tiles import EXTENT
 from homeground.kernels.batches import UNITS_PER_DEGREE
+from homeground.operators.joins import join_summary
 from homeground.operators.tiles import labels_of
 from homeground.session import checkpoint
 
@@ -34,11 +35,11 @@ def covered_tiles(layer: DataFrame, zooms: range) -> DataFrame:
 
     Polygons are boxed one by one, so a shape on both sides of longitude 180 does not span the globe.
     """
-    labels, tiles = labels_of(layer), F.expr("shiftleft(1, zoom)")
+    labels = labels_of(layer)
 
-    def between(low: str, high: str) -> Column:
-        ends = (F.greatest(F.lit(0), F.least(tiles - 1, F.floor(tiles * F.col(end)))).cast("int") for end in (low, high))
-        return F.explode(F.sequence(*ends))
+    def between(*ends: str) -> Column:
+        first, last = (f"int(greatest(0, least((1 << zoom) - 1, floor((1 << zoom) * {end}))))" for end in ends)
+        return F.expr(f"explode(sequence({first}, {last}))")
 
     return (
         layer.select(*labels, F.explode(polygons_of(to_wgs84("geometry"))).alias("rings"))
@@ -74,7 +75,7 @@ def cut_vector_tiles(
     crowded = features.groupBy(*tile).agg(F.ceil(F.sum("points") / max_points).alias("parts")).where("parts > 1")
     part = F.coalesce(F.pmod(F.xxhash64(f"properties.{key}"), "parts"), F.lit(0)).cast("int")
     return (
-        features.join(crowded, tile, "left")
+        join_summary(features, crowded, tile, "left")
         .groupBy(*tile, part.alias("part"))
         .agg(
             F.count("*").alias("features"),
@@ -90,20 +91,22 @@ def _thin_per_zoom(layer: DataFrame, zooms: range) -> DataFrame:
 
     A pixel is then equally wide at every zoom, and one tolerance serves them all.
     """
-    side = F.col("side")
+
+    def on_square(point: Column) -> Column:
+        return F.array(_across(point[0]), _down(point[1]))
+
+    def shrunk(point: Column) -> Column:
+        return F.array(point[0] * F.col("side"), point[1] * F.col("side"))
+
     return (
-        layer.withColumn("polygons", map_points(polygons_of(to_wgs84("geometry")), _on_square))
+        layer.withColumn("polygons", map_points(polygons_of(to_wgs84("geometry")), on_square))
         .withColumn("zoom", F.explode(F.lit(list(zooms))))
         .withColumn("side", F.pow(2.0, F.col("zoom") - zooms[-1]))
-        .select(*labels_of(layer), "zoom", map_points("polygons", lambda p: F.array(p[0] * side, p[1] * side)).alias("polygons"))
+        .select(*labels_of(layer), "zoom", map_points("polygons", shrunk).alias("polygons"))
         .withColumn("polygons", shapes.thin("polygons", tolerance=THINNING / (EXTENT << zooms[-1])))
     )
 
 
-def _on_square(point: Column) -> Column:
-    return F.array(_across(point[0]), _down(point[1]))
-
-
 def _clip_to_tile(rows: DataFrame, max_zoom: int) -> DataFrame:
     """Clip with one tile coordinate as the grid unit, which gives valid polygons in whole numbers."""
 

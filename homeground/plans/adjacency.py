@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeground.operators.graph import steps_to_nearest, with_component
+from homeground.operators.joins import with_group_totals
 from homeground.plans.home_values import GROWTH
 from homeground.plans.overlays import place_neighbours
 from homeground.plans.ratios import AT_RISK_RANK, is_exclusionary
@@ -19,7 +21,7 @@ NEIGHBOUR_LIMITS = {"log_value": math.log(1.25), "hpa_2012_2024": 0.01}
 MARKET_LIMITS = {"log_value": math.log(1.5), "hpa_2012_2024": 0.02}
 
 
-def _with_neighbour_pairs(study: Study, places) -> tuple[DataFrame, DataFrame]:
+def _with_neighbour_pairs(study: Study, places: Callable[[], DataFrame]) -> list[DataFrame]:
     """The table that `places()` builds and the pairs of neighbours, computed at the same time."""
     return side_by_side(study.spark, places, lambda: checkpoint(place_neighbours(study.spark, study.data_dir)))
 
@@ -32,7 +34,7 @@ def _adjoining(pairs: DataFrame) -> DataFrame:
 def _between(pairs: DataFrame, places: DataFrame) -> DataFrame:
     """The pairs with both ends among the places, whose rows they get as structs `a` and `b`."""
     for end in "ab":
-        pairs = pairs.join(places.select(F.col("place_2020_id").alias(f"place_{end}"), F.struct("*").alias(end)), f"place_{end}")
+        pairs = pairs.join(places.selectExpr(f"place_2020_id AS place_{end}", f"struct(*) AS {end}"), f"place_{end}")
     return pairs
 
 
@@ -49,18 +51,15 @@ def market_regions(places: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     similar = " AND ".join(f"abs(a.{name} - b.{name}) <= {limit}D" for name, limit in NEIGHBOUR_LIMITS.items())
     pairs = _between(pairs, places).where(similar).select("place_a", "place_b")
-    chained = _grouped(places, pairs, "chain")
-    ranges = chained.groupBy("chain").agg(
-        *(F.struct(F.min(name).alias("low"), (F.max(name) - F.min(name)).alias("width")).alias(f"{name}_range") for name in MARKET_LIMITS)
-    )
+    extremes = (F.expr(f"{end}({name}) AS {end}_{name}") for name in MARKET_LIMITS for end in ("min", "max"))
+    chained = with_group_totals(_grouped(places, pairs, "chain"), ["chain"], *extremes)
 
-    def band(name: str, limit: float):
-        width = F.col(f"{name}_range.width")
-        bands = F.ceil(width / limit)
-        return F.least(F.floor(F.try_divide(F.col(name) - F.col(f"{name}_range.low"), width) * bands), bands - 1)
+    def band(name: str) -> Column:
+        width = F.col(f"max_{name}") - F.col(f"min_{name}")
+        bands = F.ceil(width / MARKET_LIMITS[name])
+        return F.least(F.floor(F.try_divide(F.col(name) - F.col(f"min_{name}"), width) * bands), bands - 1)
 
-    bands = F.array(*(band(name, limit) for name, limit in MARKET_LIMITS.items()))
-    banded = chained.join(ranges, "chain").select("place_2020_id", bands.alias("bands"))
+    banded = chained.select("place_2020_id", F.array(*map(band, MARKET_LIMITS)).alias("bands"))
     return _grouped(places, _between(pairs, banded).where("a.bands = b.bands"), "region_id")
 
 
@@ -87,12 +86,13 @@ def exclusionary_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     places, pairs = _with_neighbour_pairs(study, lambda: study.mapped.where(is_exclusionary()))
     places = places.select("place_2020_id", "cbsa_2020_id", "avm_income_ratio")
     members = _grouped(places, _between(pairs, places), "cluster_id")
-    clusters = members.groupBy("cluster_id").agg(
+    return with_group_totals(
+        members,
+        ["cluster_id"],
         F.count("*").alias("cluster_places"),
         F.count_distinct("cbsa_2020_id").alias("cluster_metros"),
         F.max("avm_income_ratio").alias("cluster_max_ratio"),
-    )
-    return members.join(clusters, "cluster_id").select("place_2020_id", *clusters.columns)
+    ).drop("cbsa_2020_id", "avm_income_ratio")
 
 
 def steps_to_inclusive_place(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,14 +110,14 @@ def contiguous_market_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     columns = "place_2020_id", "avm_2023", f"{GROWTH} AS hpa_2012_2024", "ln(avm_2023) AS log_value"
     places, pairs = _with_neighbour_pairs(study, lambda: study.place_values.where("avm_2023 > 0").selectExpr(*columns))
-    members = market_regions(places, _adjoining(pairs))
-    regions = members.groupBy("region_id").agg(
+    return with_group_totals(
+        market_regions(places, _adjoining(pairs)).drop("log_value"),
+        ["region_id"],
         F.count("*").alias("region_places"),
         F.min("avm_2023").alias("region_min_avm"),
         F.max("avm_2023").alias("region_max_avm"),
         F.avg("hpa_2012_2024").alias("region_mean_hpa"),
     )
-    return members.join(regions, "region_id").select("place_2020_id", "avm_2023", "hpa_2012_2024", *regions.columns)
 
 
 JOBS = (border_value_gaps, exclusionary_clusters, steps_to_inclusive_place, contiguous_market_regions)

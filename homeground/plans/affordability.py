@@ -8,9 +8,10 @@ from homeground.plans.quality import release_report
 from homeground.plans.ratios import CLASSIFIED_SCHEMA, RAW_RATIOS_SCHEMA
 from homeground.plans.study import Study
 from homeground.session import side_by_side
-from homeground.sinks.csv import read_csv, write_csv
+from homeground.sinks.csv import write_csv
 from homeground.sinks.geoparquet import write_geoparquet
-from homeground.sinks.output import Output, read_parquet
+from homeground.sinks.output import Output
+from homeground.sources.stored import read_csv, read_parquet
 
 
 def write_raw_ratios(output: Output, ratios: DataFrame) -> DataFrame:

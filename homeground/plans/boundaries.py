@@ -28,14 +28,16 @@ from homeground.plans.layers import (
     METRO_ATTRIBUTES,
     PLACE_ATTRIBUTES,
     land_of,
+    made_valid,
     read_metros,
     read_places,
     read_water,
     with_polygons,
 )
 from homeground.session import checkpoint, side_by_side
-from homeground.sinks.geoparquet import read_geoparquet, write_geoparquet
+from homeground.sinks.geoparquet import write_geoparquet
 from homeground.sinks.output import Output
+from homeground.sources.stored import read_geoparquet
 from homeground.sources.tables import read_table
 
 # In degrees: about a hundred metres.
@@ -62,16 +64,20 @@ def without_land(land: DataFrame) -> DataFrame:
     return land.where(F.col("area") <= NEGLIGIBLE).select("state", "place_2020_id", "area_before")
 
 
+def _proven_valid(layer: DataFrame) -> DataFrame:
+    """Checkpoint a layer that should be valid already. If it is not, repair it and insist that this helped."""
+    broken = F.isnotnull("fault") & F.isnotnull("geometry")
+    layer = checkpoint(layer.withColumn("fault", _fault()))
+    if layer.where(broken).count():
+        layer = checkpoint(made_valid(layer).withColumn("fault", _fault()))
+        require(run_checks(layer, [no_rows("invalid_shapes", broken)]))
+    return layer.drop("fault")
+
+
 def write_land_layer(output: Output, places: DataFrame, water: DataFrame) -> DataFrame:
-    """Store the places' thinned land and list the places with none.
-
-    Erasing repairs invalid shapes and thinning keeps them valid; that is checked before writing.
-    """
-    land = thinned(land_of(places, water).fillna(0.0, ["area_before", "area"]), known_valid=True)
-    land = checkpoint(land.withColumn("fault", _fault()))
-    layer = land.where(F.col("area") > NEGLIGIBLE)
-    require(run_checks(layer, [no_rows("invalid_land_shapes", F.isnotnull("fault"))]))
-    layer = layer.selectExpr("place_2020_id", "place_name", "state", "area AS land_area", "geometry")
+    """Store the places' thinned, valid land and list the places with none."""
+    land = _proven_valid(thinned(land_of(places, water).fillna(0.0, ["area_before", "area"]), known_valid=True))
+    layer = land.where(F.col("area") > NEGLIGIBLE).withColumnRenamed("area", "land_area").drop("area_before", "met")
     written, _ = side_by_side(
         places.sparkSession,
         lambda: output.publish("place_land_boundaries", layer, write_geoparquet, ["place_2020_id"]),
@@ -193,7 +199,8 @@ def simplify_shared_borders(spark: SparkSession, data_dir: str) -> DataFrame:
     places = read_places(spark, data_dir).where(polygon_count("geometry") > 0)
     valid = places.withColumn("fault", _fault()).where("fault IS NULL")
     before = places.select("place_2020_id", point_count("geometry").alias("points_before"))
-    return _thinning_report(thin_shared_borders(valid, "place_2020_id", THINNING_TOLERANCE).join(before, "place_2020_id"))
+    after = thin_shared_borders(valid, "place_2020_id", THINNING_TOLERANCE)
+    return _thinning_report(after.join(before, "place_2020_id"))
 
 
 JOBS = (

@@ -11,11 +11,12 @@ from homeground.plans.home_values import NAME_CONFLICTS_SCHEMA, write_place_valu
 from homeground.plans.quality import rollup_report
 from homeground.plans.survey import rejected_responses
 from homeground.session import side_by_side
-from homeground.sinks.output import Output, read_parquet
+from homeground.sinks.output import Output
 from homeground.sources import block_archives
 from homeground.sources.crosswalk_files import parse_crosswalk_files
 from homeground.sources.geojson import parse_geojson
 from homeground.sources.shapefiles import parse_shapefiles
+from homeground.sources.stored import read_parquet
 from homeground.sources.survey import parse_responses, survey_cells
 from homeground.sources.tables import read_downloads, read_table, spread
 
@@ -33,7 +34,9 @@ def load_crosswalk_lines(output: Output, files: DataFrame) -> DataFrame:
 def roll_up_files(output: Output, files: DataFrame) -> DataFrame:
     """From a download table to stored place and tract medians and their checks; gives the places."""
     spark = files.sparkSession
-    values, lines = side_by_side(spark, lambda: load_block_lines(output, files), lambda: load_crosswalk_lines(output, files))
+    values, lines = side_by_side(
+        spark, lambda: load_block_lines(output, files), lambda: load_crosswalk_lines(output, files)
+    )
     values, lines = values.select(*block_archives.COLUMNS), lines.withColumnRenamed("file_path", "src_file")
     places, tracts = side_by_side(
         spark, lambda: write_place_values(output, values, lines), lambda: write_tract_values(output, values)

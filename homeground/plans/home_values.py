@@ -10,8 +10,9 @@ from homeground.functions.numbers import nan_to_null, round_half_even
 from homeground.operators.quantiles import exact_medians
 from homeground.operators.ranking import first_per_key
 from homeground.session import checkpoint, side_by_side
-from homeground.sinks.csv import read_csv, write_quoted_csv
+from homeground.sinks.csv import write_quoted_csv
 from homeground.sinks.output import Output
+from homeground.sources.stored import read_csv
 from homeground.sources.tables import read_table
 
 VALUE, GROWTH = "p50_avm_202312", "avg_annual_hpa_2012_2024"

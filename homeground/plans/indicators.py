@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homeground.functions.ids import own_state_and_all, parent_id
 from homeground.functions.numbers import round_half_even
+from homeground.operators.joins import with_group_totals
 from homeground.operators.quantiles import exact_medians
 from homeground.operators.ranking import running_totals, top_per_key
 from homeground.plans.home_values import VALUE, tract_medians, valued
@@ -134,7 +135,7 @@ def least_affordable_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def national_ratio_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every place by its value-to-income ratio, highest first, in its state and in the nation."""
     places = _with_true_ratio(Study(spark, data_dir).ratios).select("place_2020_id", "state", "avm_income_ratio")
-    scopes = places.selectExpr("*", "inline(array(struct(true AS national, '' AS scope), struct(false AS national, state AS scope)))")
+    scopes = places.selectExpr("*", "stack(2, true, '', false, state) AS (national, scope)")
     keys = ["national", "scope"]
     ranks = running_totals(scopes, keys, "avm_income_ratio", {"places": F.lit(1)}).selectExpr(
         *keys,
@@ -188,6 +189,34 @@ def ratio_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metro_value_sorting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of the variation in a metro's home values lies between its places, not within them.
+
+    Near 1, city lines sort cheap homes from expensive ones; near 0, every place has a similar mix.
+    """
+    study = Study(spark, data_dir)
+    matched, assignment = side_by_side(spark, lambda: study.matched, lambda: study.assignment)
+    places = (
+        valued(matched)
+        .where(F.col(VALUE) > 0)
+        .groupBy("place_2020_id")
+        .agg(F.count("*").alias("n"), F.avg(F.log(VALUE)).alias("mean"), F.var_pop(F.log(VALUE)).alias("variance"))
+        .join(assignment.select("place_2020_id", "cbsa_2020_id"), "place_2020_id")
+    )
+    return (
+        with_group_totals(checkpoint(places), ["cbsa_2020_id"], F.expr("sum(n * mean) / sum(n) AS metro_mean"))
+        .groupBy("cbsa_2020_id")
+        .agg(
+            F.count("*").alias("places"),
+            F.sum("n").alias("valued_rows"),
+            F.expr("sum(n * variance) / sum(n) AS within_variance"),
+            F.expr("sum(n * pow(mean - metro_mean, 2)) / sum(n) AS between_variance"),
+        )
+        .where("places > 1")
+        .selectExpr("*", "try_divide(between_variance, within_variance + between_variance) AS between_share")
+    )
+
+
 JOBS = (
     metro_affordability,
     tract_affordability,
@@ -197,4 +226,5 @@ JOBS = (
     national_ratio_ranks,
     class_agreement,
     ratio_margins,
+    metro_value_sorting,
 )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeground.functions import shapes
@@ -41,7 +41,7 @@ def land_of(places: DataFrame, water: DataFrame) -> DataFrame:
     return erase(places, water.dropna(subset="state"), by=["state"])
 
 
-def with_polygons(layer: DataFrame, polygons) -> DataFrame:
+def with_polygons(layer: DataFrame, polygons: Column) -> DataFrame:
     """The layer with new polygons in place of its old ones."""
     changed = layer.withColumn("_polygons", polygons)
     return changed.withColumn("geometry", F.col("geometry").withField("polygons", F.col("_polygons"))).drop("_polygons")

@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeground.functions.geometry import LON_LAT_BOUNDS, NEGLIGIBLE, bounds, points_of, to_wkt
-from homeground.functions.text import dollars, fill_template, plain_number
+from homeground.functions.geometry import (
+    LON_LAT_BOUNDS,
+    NEGLIGIBLE,
+    bounds,
+    inner_point,
+    largest_polygon,
+    points_of,
+    to_wkt,
+)
+from homeground.functions.text import dollars, fill_template, plain_number, search_key
 from homeground.operators.overlay import clip_union, erase
 from homeground.operators.quantiles import exact_medians
 from homeground.operators.web_tiles import covered_tiles, cut_vector_tiles
@@ -16,7 +24,8 @@ from homeground.plans.ratios import fill_color, is_exclusionary, on_the_map
 from homeground.plans.study import Study
 from homeground.session import checkpoint
 from homeground.sinks.geoparquet import write_geoparquet
-from homeground.sinks.output import Output, read_parquet
+from homeground.sinks.output import Output
+from homeground.sources.stored import read_parquet
 
 DOLLAR_COLUMNS = ("avm_2023", "cbsa_income_2022", "place_home_value_census_2022")
 # The lines of a place's tooltip, spaces and all.
@@ -122,6 +131,26 @@ def map_vector_tiles(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.drop("tile")
 
 
+def map_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store what the map's search box needs: each named place's search key, a pin and a box to zoom to.
+
+    Pin and box are those of the place's largest polygon, so outlying islands do not pull them away.
+    """
+    study = Study(spark, data_dir)
+    named = study.mapped.dropna(subset="place_name").select("place_2020_id", "place_name", "state")
+    entries = (
+        made_valid(study.with_shapes(named))
+        .select(*named.columns, largest_polygon("geometry").alias("rings"))
+        .select("*", *bounds(F.col("rings")[0]))
+        .withColumn("pin", inner_point("rings", (F.col("min_lat") + F.col("max_lat")) / 2))
+        .withColumn("search_key", search_key(F.concat_ws(" ", "place_name", "state")))
+        .selectExpr("search_key", *named.columns, "pin[0] AS lon", "pin[1] AS lat", *LON_LAT_BOUNDS)
+    )
+    return Output.at(spark, output_dir).table(
+        "map_search_index", checkpoint(entries).orderBy("search_key", "place_2020_id")
+    )
+
+
 JOBS = (
     map_layer,
     map_legend,
@@ -130,4 +159,5 @@ JOBS = (
     metro_class_footprints,
     map_tile_index,
     map_vector_tiles,
+    map_search_index,
 )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from homeground.functions.ids import digit_sum, parent_id
 from homeground.functions.numbers import stable_mean
 from homeground.operators.clustering import k_means
+from homeground.operators.joins import join_summary, with_group_totals
 from homeground.operators.quantiles import exact_medians
 from homeground.plans.home_values import GROWTH, VALUE, tract_medians, valued, with_tract
 from homeground.plans.study import Study
@@ -69,7 +70,7 @@ def predict_from_survey(places: DataFrame) -> DataFrame:
     error = F.expr(f"signum(target - estimate) * least(abs(target - estimate), {ERROR_CLIP})")
     offset = _towards(F.lit(0.0), stable_mean(error), F.count("target"), PLACE_PRIOR_WEIGHT)
     for group in ("band", "state_code"):
-        rows = rows.join(rows.groupBy(group).agg(offset.alias("offset")), group)
+        rows = with_group_totals(rows, [group], offset.alias("offset"))
         rows = rows.withColumn("estimate", F.col("estimate") + F.col("offset")).drop("offset")
     return rows.select(*places.columns, "split", F.exp("estimate").alias("predicted_avm"))
 
@@ -89,7 +90,7 @@ def impute_from_surroundings(blocks: DataFrame) -> DataFrame:
     joined = parts
     for area in ("state", "county", *keys):
         summary = F.struct(stable_mean("median").alias("mean"), F.count("median").alias("parts"))
-        joined = joined.join(parts.groupBy(area).agg(summary.alias(f"of_{area}")), area)
+        joined = join_summary(joined, parts.groupBy(area).agg(summary.alias(f"of_{area}")), [area])
 
     def within(area: str, prior: Column) -> Column:
         return _towards(prior, F.col(f"of_{area}.mean"), F.col(f"of_{area}.parts"), BLOCK_PRIOR_WEIGHT)
@@ -100,7 +101,8 @@ def impute_from_surroundings(blocks: DataFrame) -> DataFrame:
         .withColumn("prior", sum(within(area, F.col("prior")) for area in keys) / len(keys))
         .select(*keys, _towards(F.col("prior"), F.col("median"), F.col("labels"), BLOCK_PRIOR_WEIGHT).alias("estimate"))
     )
-    return rows.join(estimates, keys).select("block_2020", "known_value", "split", F.exp("estimate").alias("predicted_value"))
+    predicted = F.exp("estimate").alias("predicted_value")
+    return join_summary(rows, estimates, keys).select("block_2020", "known_value", "split", predicted)
 
 
 def segment_tracts(tracts: DataFrame, segments: int = MARKET_SEGMENTS) -> DataFrame:
@@ -146,7 +148,9 @@ def tract_market_segments(spark: SparkSession, data_dir: str, output_dir: str |
     """Group tracts into eight kinds of housing market by price level and appreciation."""
     tracts = segment_tracts(tract_medians(read_table(spark, data_dir, "block_values")))
     profiles = tracts.groupBy("segment").agg(
-        F.count("*").alias("tracts"), F.avg("value_score").alias("value_score"), F.avg("growth_score").alias("growth_score")
+        F.count("*").alias("tracts"), F.avg("value_score").alias("value_score"), F.avg(
+            "growth_score"
+        ).alias("growth_score")
     )
     Output.at(spark, output_dir).publish("market_segments", profiles)
     return tracts

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from homeground.functions.geometry import NEGLIGIBLE, to_wkt, zero_if_negligible
 from homeground.functions.ids import NO_PLACE
 from homeground.operators.dissolve import Dissolved, touching_groups
+from homeground.operators.joins import join_summary
 from homeground.operators.overlay import contacts, intersections, neighbours
 from homeground.operators.proximity import locate, nearest_outside
 from homeground.plans.home_values import one_line_per_block
-from homeground.plans.layers import assign_metros, read_metros, read_places, read_water
+from homeground.plans.layers import assign_metros, land_of, read_metros, read_places, read_water
 from homeground.session import checkpoint, side_by_side
 from homeground.sinks.geoparquet import write_geoparquet
 from homeground.sinks.output import Output
@@ -79,7 +80,9 @@ def locate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("holder").cast("int").alias("holders"),
             F.expr("bool_or(holder = listed_place) AS holds_listed"),
         )
-        .selectExpr("block_2020", "listed_place", "located_place", "holders", f"if({decidable}, {agrees}, NULL) AS agrees")
+        .selectExpr(
+            "block_2020", "listed_place", "located_place", "holders", f"if({decidable}, {agrees}, NULL) AS agrees"
+        )
     )
 
 
@@ -97,7 +100,8 @@ def dissolve_state_water(spark: SparkSession, data_dir: str, output_dir: str | N
             F.count_if(F.col("area") > NEGLIGIBLE).alias("polygons"),
         )
     )
-    return water.groupBy("state").agg(F.count_distinct("hydroid").alias("features")).join(totals, "state", "left").fillna(0)
+    features = water.groupBy("state").agg(F.count_distinct("hydroid").alias("features"))
+    return features.join(totals, "state", "left").fillna(0)
 
 
 def dissolve_places(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,7 +113,9 @@ def dissolve_places(spark: SparkSession, data_dir: str, output_dir: str | None =
         merged.holes,
         lambda: Output.at(spark, output_dir).publish("merged_places", merged.shapes(), write_geoparquet),
     )
-    members = members.groupBy("polygon_id").agg(F.min("place_2020_id").alias("first_place"), F.count("*").alias("places"))
+    members = members.groupBy("polygon_id").agg(
+        F.min("place_2020_id").alias("first_place"), F.count("*").alias("places")
+    )
     holes = holes.groupBy("polygon_id").agg(F.count_if(F.col("area") > NEGLIGIBLE).alias("holes"))
     return (
         merged.polygons()
@@ -130,7 +136,23 @@ def connected_water_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("body_id")
         .agg(F.count_distinct("hydroid").alias("body_features"), F.count_distinct("statefp").alias("body_states"))
     )
-    return features.join(bodies, "body_id").select("hydroid", "body_id", "body_features", "body_states")
+    return join_summary(features, bodies, ["body_id"]).select("hydroid", *bodies.columns)
+
+
+def metro_changes_without_water(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the places that get another metro, or none, when only their land counts and not their water."""
+    places, metros = read_places(spark, data_dir).drop("place_name"), read_metros(spark, data_dir).drop("cbsa_name")
+
+    def metro_of(layer: DataFrame, name: str) -> DataFrame:
+        assigned = assign_metros(layer.select("place_2020_id", "geometry"), metros)
+        return checkpoint(assigned.select("place_2020_id", F.col("cbsa_2020_id").alias(name)))
+
+    by_shape, by_land = side_by_side(
+        spark,
+        lambda: metro_of(places, "shape_cbsa_id"),
+        lambda: metro_of(land_of(places, read_water(spark, data_dir)), "land_cbsa_id"),
+    )
+    return by_shape.join(by_land, "place_2020_id", "left").where("shape_cbsa_id IS DISTINCT FROM land_cbsa_id")
 
 
 JOBS = (
@@ -143,4 +165,5 @@ JOBS = (
     dissolve_state_water,
     dissolve_places,
     connected_water_bodies,
+    metro_changes_without_water,
 )

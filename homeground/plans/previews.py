@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from homeground.functions.geometry import NEGLIGIBLE
 from homeground.functions.ids import NO_PLACE, UNKNOWN_STATE, is_block_id, own_state_and_all, parent_id
-from homeground.plans.home_values import VALUE, match_blocks, one_line_per_block, valued, with_ids
+from homeground.plans.home_values import VALUE, match_blocks, valued, with_ids
 from homeground.plans.layers import land_of, read_places, read_water
+from homeground.plans.study import Study
 from homeground.sources.tables import read_table
 
 # Quantiles are off by at most 1 / accuracy in rank. Sketches of 2^14 hashes count to about 0.8%.
@@ -18,23 +19,23 @@ DISTINCT_SKETCH_BITS = 14
 
 def approx_place_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview place medians in one pass, even where one place holds a huge share of the blocks."""
-    crosswalk = one_line_per_block(read_table(spark, data_dir, "block_crosswalk"))
+    study, median = Study(spark, data_dir), F.percentile_approx(VALUE, 0.5, QUANTILE_ACCURACY)
     return (
-        match_blocks(valued(read_table(spark, data_dir, "block_values")), crosswalk)
+        match_blocks(valued(study.table("block_values")), study.crosswalk)
         .groupBy("place_2020_id")
-        .agg(F.count("*").alias("valued_rows"), F.percentile_approx(VALUE, 0.5, QUANTILE_ACCURACY).alias("approx_median"))
+        .agg(F.count("*").alias("valued_rows"), median.alias("approx_median"))
     )
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the percentiles of block values per state and nationally, as break points for map scales."""
-    fractions = F.expr(f"array({', '.join(f'{percent / 100}D' for percent in range(1, 100))})")
+    percentiles = F.percentile_approx(VALUE, [percent / 100 for percent in range(1, 100)], QUANTILE_ACCURACY)
     return (
         valued(read_table(spark, data_dir, "block_values"))
         .where(is_block_id("block_2020"))
         .select(own_state_and_all(parent_id("block_2020", "state")).alias("state_code"), VALUE)
         .groupBy("state_code")
-        .agg(F.count("*").alias("valued_rows"), F.percentile_approx(VALUE, fractions, QUANTILE_ACCURACY).alias("values"))
+        .agg(F.count("*").alias("valued_rows"), percentiles.alias("values"))
         .select("*", F.posexplode("values"))
         .selectExpr("state_code", "pos + 1 AS percentile", "valued_rows", "col AS approx_value")
     )

@@ -14,6 +14,7 @@ from homeground.functions.ids import UNKNOWN_STATE, is_block_id, parent_id
 from homeground.functions.numbers import nan_to_null
 from homeground.operators import checks
 from homeground.operators.checks import Check, run_checks
+from homeground.operators.joins import join_summary
 from homeground.operators.quantiles import exact_medians
 from homeground.plans.exports import DESCRIPTIONS
 from homeground.plans.home_values import (
@@ -28,6 +29,7 @@ from homeground.plans.home_values import (
 from homeground.plans.layers import land_of, read_places, read_water
 from homeground.plans.ratios import CATEGORIES, NO_DATA
 from homeground.plans.study import Study
+from homeground.plans.survey import NEWEST_RECORD, area_records, screen_responses
 from homeground.session import checkpoint, side_by_side
 from homeground.sinks.output import Output
 from homeground.sources.tables import read_table
@@ -52,7 +54,9 @@ class Expectations:
 NATIONAL = Expectations()
 
 
-def rollup_report(places: DataFrame, tracts: DataFrame, conflicts: DataFrame, expect: Expectations = NATIONAL) -> DataFrame:
+def rollup_report(
+    places: DataFrame, tracts: DataFrame, conflicts: DataFrame, expect: Expectations = NATIONAL
+) -> DataFrame:
     """Checks on the place medians, the tract ids and the `name_conflicts`."""
     extra_names = F.coalesce(F.sum(F.col("names") - 1), F.lit(0))
     median = exact_medians(places.withColumn("nation", F.lit(0)), ["nation"], {"median": "avm_2023"})
@@ -126,7 +130,7 @@ def screen_block_values(values: DataFrame) -> DataFrame:
         struct(coalesce(for_all, for_first) AS outcome, if(for_all IS NULL, 1, count) AS copies),
         struct('repeated_row' AS outcome, if(for_all IS NULL, count - 1, 0) AS copies)))"""
     return (
-        distinct.join(conflicts.where("conflicts"), "block_2020", "left")
+        join_summary(distinct, conflicts.where("conflicts"), ["block_2020"], "left")
         .withColumns({"for_all": for_all_copies, "for_first": for_first_copy})
         .selectExpr("block_2020", VALUE, GROWTH, outcomes)
         .where("copies > 0")
@@ -257,6 +261,24 @@ def crosswalk_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def survey_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the areas for which saved survey responses disagree, and which estimate was kept."""
+    records = area_records(screen_responses(read_table(spark, data_dir, "survey_responses")))
+    amount = F.when(F.col("estimate") >= 0, F.col("estimate"))
+    return (
+        records.groupBy("table_code", "area_id")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct(F.struct("estimate")).alias("estimates"),
+            F.max_by("estimate", F.struct(*NEWEST_RECORD)).alias("kept_estimate"),
+            F.min(amount).alias("lowest_amount"),
+            F.max(amount).alias("highest_amount"),
+        )
+        .where("estimates > 1")
+        .selectExpr("*", "coalesce(kept_estimate, -1) < 0 AND highest_amount IS NOT NULL AS amount_lost")
+    )
+
+
 JOBS = (
     rollup_checks,
     boundary_checks,
@@ -265,4 +287,5 @@ JOBS = (
     validate_block_values,
     crosswalk_coverage,
     crosswalk_conflicts,
+    survey_conflicts,
 )

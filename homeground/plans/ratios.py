@@ -62,7 +62,9 @@ def is_exclusionary() -> Column:
     return F.col("class_rank") > AT_RISK_RANK
 
 
-def raw_ratios(assignment: DataFrame, incomes: DataFrame, survey_values: DataFrame, place_values: DataFrame) -> DataFrame:
+def raw_ratios(
+    assignment: DataFrame, incomes: DataFrame, survey_values: DataFrame, place_values: DataFrame
+) -> DataFrame:
     """Both home values of each assigned place, divided by its metro's income.
 
     A place needs a row in both survey tables. It stays without a model value, since the model does

@@ -12,14 +12,21 @@ from homeground.functions.geometry import to_wkt
 from homeground.operators.checks import no_rows, require, run_checks
 from homeground.plans import boundaries, exports, home_values, survey
 from homeground.plans.affordability import write_raw_ratios
-from homeground.plans.layers import METRO_ATTRIBUTES, PLACE_ATTRIBUTES, assign_metros, read_metros, read_places, read_water
+from homeground.plans.layers import (
+    METRO_ATTRIBUTES,
+    PLACE_ATTRIBUTES,
+    assign_metros,
+    read_metros,
+    read_places,
+    read_water,
+)
 from homeground.plans.maps import write_map_layer
 from homeground.plans.quality import NATIONAL, Expectations, release_report, rollup_report
 from homeground.plans.ratios import CLASSIFIED_SCHEMA, classify, raw_ratios
 from homeground.session import side_by_side
-from homeground.sinks.csv import read_csv
-from homeground.sinks.geoparquet import read_geoparquet, write_geoparquet
-from homeground.sinks.output import PUBLISHED, Output, read_parquet
+from homeground.sinks.geoparquet import write_geoparquet
+from homeground.sinks.output import PUBLISHED, Output
+from homeground.sources.stored import read_csv, read_geoparquet, read_parquet
 from homeground.sources.tables import read_table
 
 RUNS = "refresh_runs"

@@ -20,7 +20,7 @@ from homeground.functions.geometry import (
 )
 from homeground.functions.numbers import nan_to_null
 from homeground.functions.wkb import OK, from_wkb
-from homeground.operators.ranking import first_per_key, with_next
+from homeground.operators.ranking import first_per_key, latest_per_key, with_next
 from homeground.plans.home_values import GROWTH, PLACE_VALUES_SCHEMA, VALUE, match_blocks, place_medians
 from homeground.plans.layers import PLACE_ATTRIBUTES, PLACE_NAMES, read_places
 from homeground.plans.study import Study
@@ -54,7 +54,8 @@ def open_block_table(output: Output, values: DataFrame) -> KeyedTable:
 def decode_changes(changes: DataFrame) -> DataFrame:
     """Each boundary change once, with its `status` and its `geometry` in the system it came in."""
     decoded = first_per_key(changes, ["change_id"], ["received_at"]).withColumn("decoded", from_wkb("wkb"))
-    return decoded.select(*changes.columns, "decoded.status", make_geometry("decoded.polygons", F.col("srid")).alias("geometry"))
+    geometry = make_geometry("decoded.polygons", F.col("srid"))
+    return decoded.select(*changes.columns, "decoded.status", geometry.alias("geometry"))
 
 
 def screen_changes(changes: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def refresh_changed_places(spark: SparkSession, data_dir: str, output_dir: str |
     crosswalk, changes = side_by_side(
         spark,
         lambda: study.crosswalk,
-        lambda: checkpoint(first_per_key(revisions, ["block_2020"], list(map(F.desc, NEWEST_REVISION)))),
+        lambda: checkpoint(latest_per_key(revisions, ["block_2020"], NEWEST_REVISION)),
     )
 
     def recompute_touched() -> DataFrame:
@@ -121,9 +122,8 @@ def block_value_history(spark: SparkSession, data_dir: str, output_dir: str | No
     history = (
         with_next(states, ["block_2020"], "revised_at", "valid_to")
         .where(f"NOT {DELETED}")
-        .selectExpr(
-            "revision_id", "block_2020", VALUE, GROWTH, "revised_at AS valid_from", "valid_to", "valid_to IS NULL AS is_current"
-        )
+        .selectExpr("revision_id", "block_2020", VALUE, GROWTH, "revised_at AS valid_from", "valid_to")
+        .withColumn("is_current", F.isnull("valid_to"))
     )
     return Output.at(spark, output_dir).table("block_value_history", history)
 

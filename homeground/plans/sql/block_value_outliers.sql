@@ -1,5 +1,5 @@
 WITH centred AS (
-    SELECT block_2020, price, block_2020[:11] AS tract, median(price) OVER (PARTITION BY block_2020[:11]) AS tract_median
+    SELECT block_2020, price, block_2020[:11] AS tract, median(price) OVER (PARTITION BY tract) AS tract_median
     FROM block_measures
     WHERE block_2020 IS NOT NULL AND price IS NOT NULL
 ), scaled AS (

@@ -1,5 +1,6 @@
 WITH parts AS (
-    SELECT geoid, unnest(geometry.polygons) AS rings, generate_subscripts(geometry.polygons, 1) AS part FROM place_shapes
+    SELECT geoid, unnest(geometry.polygons) AS rings, generate_subscripts(geometry.polygons, 1) AS part
+    FROM place_shapes
 ), corners AS (
     SELECT *, unnest(range(4, 13)) AS zoom FROM (SELECT geoid, part, unnest(flatten(rings)) AS corner FROM parts)
 ), corner_tiles AS (

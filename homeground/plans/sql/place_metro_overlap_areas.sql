@@ -9,7 +9,8 @@ WITH rings AS (
     FROM (SELECT of_place, geoid, unnest(ring) AS a, unnest(ring[2:] || ring[:1]) AS b FROM rings)
     WHERE a[1] <> b[1]
 ), boxes AS (
-    SELECT of_place, geoid, min(x1) AS west, max(x2) AS east, min(least(y1, y2)) AS south, max(greatest(y1, y2)) AS north
+    SELECT
+        of_place, geoid, min(x1) AS west, max(x2) AS east, min(least(y1, y2)) AS south, max(greatest(y1, y2)) AS north
     FROM edges
     GROUP BY ALL
 ), pairs AS (

@@ -76,4 +76,5 @@ class Study:
 
     def with_shapes(self, rows: DataFrame) -> DataFrame:
         """Attach each place's whole shape. That comes last, so that no earlier join has to carry it."""
-        return self.places.select("place_2020_id", "geometry").join(rows, "place_2020_id").select(*rows.columns, "geometry")
+        shapes = self.places.select("place_2020_id", "geometry")
+        return shapes.join(rows, "place_2020_id").select(*rows.columns, "geometry")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeground.functions.ids import METRO_ID_WIDTH, PLACE_ID_WIDTH
-from homeground.operators.ranking import first_per_key
+from homeground.operators.ranking import latest_per_key
 from homeground.session import side_by_side
-from homeground.sinks.csv import read_csv, write_csv
+from homeground.sinks.csv import write_csv
 from homeground.sinks.output import Output
+from homeground.sources.stored import read_csv
 from homeground.sources.survey import estimate_records, find_estimates, parse_responses
 from homeground.sources.tables import read_table
 
@@ -36,7 +37,9 @@ class SurveyTable(NamedTuple):
 
 
 INCOMES = SurveyTable("B19013", "metro_incomes", "cbsa_2020_id", METRO_ID_WIDTH, "cbsa_income_2022")
-HOME_VALUES = SurveyTable("B25077", "place_survey_values", "place_2020_id", PLACE_ID_WIDTH, "place_home_value_census_2022")
+HOME_VALUES = SurveyTable(
+    "B25077", "place_survey_values", "place_2020_id", PLACE_ID_WIDTH, "place_home_value_census_2022"
+)
 SURVEY_TABLES = (INCOMES, HOME_VALUES)
 
 # The survey reports home values above this amount only as "above".
@@ -53,14 +56,19 @@ def rejected_responses(parsed: DataFrame) -> DataFrame:
     return parsed.select("response_id", "table_code", "fetched_at", "payload", "reason")
 
 
+def area_records(screened: DataFrame) -> DataFrame:
+    """Every usable record with its `area_id`, which is the end of its `geo_id`."""
+    widths = F.create_map(*(F.lit(value) for table in SURVEY_TABLES for value in (table.code, table.id_width)))
+    area_id = F.right("geo_id", widths[F.col("table_code")])
+    return estimate_records(screened).withColumn("area_id", area_id).drop("geo_id")
+
+
 def latest_estimates(screened: DataFrame) -> DataFrame:
     """Per `table_code` and `area_id` the most recently fetched record, even if its estimate is null.
 
     Negative missing-value codes pass unchanged; they later end up in the class "No Data".
     """
-    widths = F.create_map(*(F.lit(value) for table in SURVEY_TABLES for value in (table.code, table.id_width)))
-    records = estimate_records(screened).withColumn("area_id", F.right("geo_id", widths[F.col("table_code")]))
-    return first_per_key(records.drop("geo_id"), ["table_code", "area_id"], list(map(F.desc, NEWEST_RECORD)))
+    return latest_per_key(area_records(screened), ["table_code", "area_id"], NEWEST_RECORD)
 
 
 def write_survey_table(output: Output, responses: DataFrame, table: SurveyTable) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeground.functions.ids import is_block_id, parent_id
+from homeground.operators.joins import join_summary, with_group_totals
 from homeground.operators.quantiles import exact_medians, exact_quantiles
 from homeground.operators.ranking import running_totals
 from homeground.plans.home_values import GROWTH, VALUE, median_values, one_line_per_block, valued, with_tract
@@ -32,13 +33,12 @@ def allocate_tracts(crosswalk: DataFrame) -> DataFrame:
         .groupBy("tract_2020_id", "place_2020_id")
         .agg(F.count("*").alias("blocks"), F.expr("coalesce(sum(pop20), 0) AS population"))
     )
-    tracts = parts.groupBy("tract_2020_id").agg(
+    return with_group_totals(
+        parts,
+        ["tract_2020_id"],
         F.sum("population").alias("total"),
         F.expr("min_by(place_2020_id, struct(-population, -blocks, place_2020_id)) AS main_place"),
-    )
-    return parts.join(tracts, "tract_2020_id").selectExpr(
-        *parts.columns, "try_divide(population, total) AS share", "place_2020_id = main_place AS is_main"
-    )
+    ).selectExpr(*parts.columns, "try_divide(population, total) AS share", "place_2020_id = main_place AS is_main")
 
 
 def value_medians_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +57,14 @@ def value_medians_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_place_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight block values by residents, so that nearly empty blocks do not sway a place's median."""
     inhabited = valued(Study(spark, data_dir).matched).where("pop20 > 0")
-    middle = [f"max(if(rows_below <= {position} DIV 2, {VALUE}, NULL))" for position in ("(rows_total - 1)", "rows_total")]
+    low, high = (f"max(if(rows_below <= (rows_total - {n}) DIV 2, {VALUE}, NULL))" for n in (1, 0))
     return (
         running_totals(inhabited, ["place_2020_id"], VALUE, {"residents": F.col("pop20"), "rows": F.lit(1)})
         .groupBy("place_2020_id")
         .agg(
             F.sum("residents").alias("total_weight"),
             F.expr(f"min(if(2 * (residents_below + residents) >= residents_total, {VALUE}, NULL)) AS weighted_median"),
-            F.expr(f"({middle[0]} + {middle[1]}) / 2 AS plain_median"),
+            F.expr(f"({low} + {high}) / 2 AS plain_median"),
         )
     )
 
@@ -81,13 +81,14 @@ def block_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find block values that lie far from the rest of their tract, to look into before a release."""
     tract = ["tract_2020_id"]
     blocks = with_tract(valued(read_table(spark, data_dir, "block_values"))).drop(GROWTH)
-    centred = blocks.join(exact_medians(blocks, tract, {"tract_median": VALUE}), tract)
+    centred = join_summary(blocks, exact_medians(blocks, tract, {"tract_median": VALUE}), tract)
     centred = checkpoint(centred.selectExpr("*", f"abs({VALUE} - tract_median) AS deviation"))
     return (
-        centred.join(exact_medians(centred, tract, {"tract_mad": "deviation"}), tract)
+        join_summary(centred, exact_medians(centred, tract, {"tract_mad": "deviation"}), tract)
         .where(f"tract_mad > 0 AND deviation > {OUTLIER_DEVIATIONS} * tract_mad")
-        .selectExpr("block_2020", VALUE, *tract, "tract_median", "tract_mad", f"({VALUE} - tract_median) / tract_mad AS score")
+        .select("block_2020", VALUE, *tract, "tract_median", "tract_mad")
         .distinct()
+        .selectExpr("*", f"({VALUE} - tract_median) / tract_mad AS score")
     )
 
 
@@ -98,12 +99,13 @@ def tract_place_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appreciation_by_value_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare price appreciation between the cheap and the expensive blocks of each state."""
-    blocks = plausible(read_table(spark, data_dir, "block_values")).withColumn("state_code", parent_id("block_2020", "state"))
+    blocks = plausible(read_table(spark, data_dir, "block_values"))
+    blocks = blocks.select(parent_id("block_2020", "state").alias("state_code"), VALUE, GROWTH)
     deciles = running_totals(blocks, ["state_code"], VALUE, {"rows": F.lit(1)}).selectExpr(
         "state_code", VALUE, "int(10 * rows_below DIV rows_total) + 1 AS decile"
     )
     return exact_medians(
-        checkpoint(blocks.drop("block_2020").join(deciles, ["state_code", VALUE])),
+        checkpoint(blocks.join(deciles, ["state_code", VALUE])),
         ["state_code", "decile"],
         {"median_hpa": GROWTH},
         F.count("*").alias("block_rows"),

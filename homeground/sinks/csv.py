@@ -8,15 +8,15 @@ from pyspark.sql.types import DoubleType, NumericType, StructField
 
 from homeground.folders import Folder
 from homeground.functions.text import plain_number
+from homeground.sources.stored import CSV_DIALECT
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark numbers the rows of each partition in the low 33 bits of `monotonically_increasing_id`.
 _ROWS_PER_PARTITION = 1 << 33
 
 
 def write_csv(rows: DataFrame, folder: Folder) -> None:
     """Quote fields only where needed."""
-    rows.select(*map(_as_text, rows.schema)).write.options(**_DIALECT).csv(folder.path)
+    rows.select(*map(_as_text, rows.schema)).write.options(**CSV_DIALECT).csv(folder.path)
 
 
 def write_quoted_csv(rows: DataFrame, folder: Folder) -> None:
@@ -37,12 +37,6 @@ def write_quoted_csv(rows: DataFrame, folder: Folder) -> None:
     lines.write.option("maxRecordsPerFile", 0).text(folder.path)
 
 
-def read_csv(folder: Folder, schema: str) -> DataFrame:
-    """Read either kind back. A bare empty field is null and a quoted one is empty text."""
-    reader = folder.spark.read.schema(schema).options(**_DIALECT)
-    return reader.options(multiLine=True, nullValue="\0", enforceSchema=False, mode="FAILFAST").csv(folder.path)
-
-
 def _as_text(field: StructField) -> Column:
     """The column as text, with large amounts in plain digits rather than as `1.2E7`."""
     column = F.col(f"`{field.name}`")

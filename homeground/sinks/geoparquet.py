@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from homeground.folders import Folder, arrow_file_system
-from homeground.functions.geometry import WGS84, make_geometry, polygons_of, to_wgs84
-from homeground.functions.wkb import from_wkb, to_wkb
+from homeground.folders import Folder
+from homeground.functions.geometry import WGS84, polygons_of, to_wgs84
+from homeground.functions.wkb import to_wkb
 from homeground.sinks.files import write_files
 
 # EPSG:4326 in PROJJSON, the notation that GeoParquet uses.
@@ -69,28 +68,3 @@ def _partitions(table: pa.Table, column: str | None) -> Iterator[tuple[str, pa.T
     for value in table[column].unique():
         name = quote(str(value.as_py()), safe="") if value.is_valid else _NULL_PARTITION
         yield f"{column}={name}/", table.filter(pc.is_in(table[column], pa.array([value]))).drop_columns(column)
-
-
-def read_geoparquet(folder: Folder, attributes: str, where: str = "true") -> DataFrame:
-    """The attributes of the given schema and the decoded `geometry`, for the rows meeting `where`.
-
-    The condition reaches the scan, so other partitions and row groups are not read.
-    """
-    rows = folder.spark.read.schema(f"{attributes}, geometry binary").parquet(folder.path)
-    status = F.col("geometry.status")
-    polygons = F.when(status.isin("unsupported", "corrupt"), F.raise_error(F.concat(status, F.lit(" geometry"))))
-    return (
-        rows.where(where)
-        .withColumn("geometry", from_wkb("geometry"))
-        .withColumn("geometry", make_geometry(polygons.otherwise(polygons_of("geometry")), _srid(rows.inputFiles())))
-    )
-
-
-def _srid(file_uris: list[str]) -> int:
-    """The EPSG code in the first file's footer; the format's default is longitude and latitude."""
-    if not file_uris:
-        return WGS84
-    files, path = arrow_file_system(unquote(file_uris[0]))
-    geo = json.loads(pq.read_metadata(path, filesystem=files).metadata[b"geo"])
-    code = (geo["columns"]["geometry"].get("crs") or WGS84_DEFINITION)["id"]["code"]
-    return WGS84 if code == "CRS84" else int(code)

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from homeground.operators.ranking import first_per_key
+from homeground.operators.joins import join_summary
+from homeground.operators.ranking import latest_per_key
 from homeground.session import checkpoint
-from homeground.sinks.output import Output, read_parquet
+from homeground.sinks.output import Output
+from homeground.sources.stored import read_parquet
 
 DELETED = "deleted"
 CHANGE_SETS_PER_SUMMARY = 16
@@ -20,7 +22,7 @@ CHANGE_SETS_PER_SUMMARY = 16
 
 def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace all rows of each changed key by its one change, or by nothing if that is `deleted`."""
-    kept = rows.join(changes, list(keys), "left_anti")
+    kept = join_summary(rows, changes.select(*keys), keys, "left_anti")
     return changes.where(f"NOT {DELETED}").drop(DELETED).unionByName(kept, allowMissingColumns=True)
 
 
@@ -78,7 +80,7 @@ class KeyedTable:
             rows = rows.withColumn(DELETED, F.lit(False))
         rows = rows.to(self._changes_schema)
         if self.newest:
-            rows = first_per_key(rows, self.keys, [F.desc(column) for column in self.newest])
+            rows = latest_per_key(rows, self.keys, self.newest)
         if stored_sets := len(self.output.versions(self._changes_name)):
             stored = self.changes()
             rows = checkpoint(self._unseen(rows, stored))
@@ -90,15 +92,15 @@ class KeyedTable:
 
     def _unseen(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         compared = F.struct(*(self.newest or rows.columns))
-        before = F.col("_before")
-        joined = rows.join(stored.select(*self.keys, compared.alias("_before")), list(self.keys), "left")
-        return joined.where(before.isNull() | (compared > before if self.newest else compared != before)).drop("_before")
+        is_news = compared > F.col("_stored") if self.newest else compared != F.col("_stored")
+        joined = rows.join(stored.select(*self.keys, compared.alias("_stored")), list(self.keys), "left")
+        return joined.where(F.isnull("_stored") | is_news).drop("_stored")
 
     def _latest(self, sets: list[DataFrame]) -> DataFrame:
         if len(sets) == 1:
             return sets[0]
         numbered = (rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(sets))
-        return first_per_key(reduce(DataFrame.unionByName, numbered), self.keys, [F.desc("_set")]).drop("_set")
+        return latest_per_key(reduce(DataFrame.unionByName, numbered), self.keys, ["_set"]).drop("_set")
 
     def _nothing(self) -> DataFrame:
         empty = self.output.folder.spark.range(0).limit(0)

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from homeground.folders import Folder
 from homeground.session import scratch_folder
+from homeground.sources.stored import read_parquet
 
 PUBLISHED = "_PUBLISHED"
 
@@ -20,10 +20,6 @@ def write_parquet(rows: DataFrame, folder: Folder, *partition_by: str) -> None:
     rows.write.partitionBy(*partition_by).parquet(folder.path)
 
 
-def read_parquet(folder: Folder, schema: StructType | str) -> DataFrame:
-    return folder.spark.read.schema(schema).parquet(folder.path)
-
-
 @dataclass(frozen=True)
 class Output:
     """Datasets stored as `<folder>/<name>/v000001`, `v000002` and so on.

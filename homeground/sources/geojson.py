@@ -20,15 +20,17 @@ def parse_geojson(files: DataFrame, properties: str) -> DataFrame:
     A broken collection or line gives a row with a `reason`. Features are dealt out evenly before
     their coordinates are parsed, so one large file does not hold up the job.
     """
-    feature = f"type string, properties struct<{properties}>, geometry struct<type: string, coordinates: string>"
+    schema = f"type string, properties struct<{properties}>, geometry struct<type: string, coordinates: string>"
+    feature = F.when(is_complete_json("text"), F.from_json("text", schema, STRICT_JSON))
     kind, coordinates = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
-    as_one_polygon = F.when(coordinates.rlike(r"\A\[\s*\]"), "[]").otherwise(F.concat(F.lit("["), coordinates, F.lit("]")))
-    nested = F.when(kind == "MultiPolygon", coordinates).when(kind == "Polygon", as_one_polygon)
+    is_one_polygon = (kind == "Polygon") & ~coordinates.rlike(r"\A\[\s*\]")
+    nested = F.when(is_one_polygon, F.concat(F.lit("["), coordinates, F.lit("]")))
+    nested = nested.when(kind.isin("Polygon", "MultiPolygon"), coordinates)
     not_a_feature = F.when(~F.col("feature.type").eqNullSafe("Feature"), "not a complete Feature")
     return (
         _feature_texts(files)
         .hint("rebalance")
-        .withColumn("feature", computed_once(F.when(is_complete_json("text"), F.from_json("text", feature, STRICT_JSON))))
+        .withColumn("feature", computed_once(feature))
         .withColumn("polygons", computed_once(F.from_json(nested, POLYGONS, STRICT_JSON)))
         .withColumn("polygons", _flat_points(F.col("polygons")))
         .select(
@@ -62,4 +64,5 @@ def _flat_points(polygons: Column) -> Column:
     points = F.flatten(F.flatten(polygons))
     complete = F.forall(points, lambda point: F.isnotnull(F.get(point, 0) + F.get(point, 1)))
     planar = F.size(F.flatten(points)) == 2 * F.size(points)
-    return F.when(complete, F.when(planar, polygons).otherwise(map_points(polygons, lambda point: F.slice(point, 1, 2))))
+    flattened = map_points(polygons, lambda point: F.slice(point, 1, 2))
+    return F.when(complete, F.when(planar, polygons).otherwise(flattened))

@@ -76,8 +76,7 @@ def estimate_records(found: DataFrame) -> DataFrame:
     return (
         found.where("reason IS NULL")
         .select("*", F.posexplode("records").alias("record_index", "record"))
-        .select(
-            "response_id", "table_code", "fetched_at", "record_index", F.get("record", "id_index").alias("geo_id"), *numbers
-        )
+        .withColumn("geo_id", F.get("record", "id_index"))
+        .select("response_id", "table_code", "fetched_at", "record_index", "geo_id", *numbers)
         .where("geo_id IS NOT NULL")
     )

@@ -45,6 +45,8 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of the files that land in it, however old their timestamps are."""
+    if not Folder(spark, data_dir).has(f"{name}.parquet"):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     return (
         spark.readStream.schema(SCHEMAS[name])
         .options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from homeground.plans.home_values import VALUE
 from homeground.plans.survey import NEWEST_RECORD, latest_estimates, rejected_responses, screen_responses
 from homeground.sinks.keyed_table import KeyedTable
-from homeground.sinks.output import Output, read_parquet
+from homeground.sinks.output import Output
 from homeground.sources.block_archives import parse_block_archives
+from homeground.sources.stored import read_parquet
 from homeground.sources.tables import SCHEMAS, stream_table
 from homeground.streaming.runner import batch_dataset, catch_up, published_batches
 

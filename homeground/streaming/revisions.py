@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeground.functions.ids import UNKNOWN_STATE, parent_id
-from homeground.operators.ranking import first_per_key
+from homeground.operators.joins import join_summary
+from homeground.operators.overlay import largest_overlap
+from homeground.operators.ranking import latest_per_key
 from homeground.plans.home_values import GROWTH, VALUE, tract_medians, valued, with_tract
-from homeground.plans.layers import PLACE_NAMES, assign_metros, read_metros, read_places
+from homeground.plans.layers import PLACE_NAMES, read_metros, read_places
 from homeground.plans.revisions import NEWEST_CHANGE, as_block_changes, open_block_table, screen_changes
 from homeground.session import checkpoint, side_by_side
 from homeground.sinks.keyed_table import DELETED, KeyedTable
-from homeground.sinks.output import Output, read_parquet
+from homeground.sinks.output import Output
+from homeground.sources.stored import read_parquet
 from homeground.sources.tables import read_table, stream_table
 from homeground.streaming.runner import batch_dataset, catch_up
 
 TRACTS_SCHEMA = f"tract_2020_id string, block_rows bigint, avm_2023 double, {GROWTH} double"
-ACTIVITY_SCHEMA = "day date, state_code string, revisions bigint, withdrawals bigint, late bigint, max_delay_seconds bigint"
+ACTIVITY_SCHEMA = """day date, state_code string, revisions bigint, withdrawals bigint, late bigint,
+    max_delay_seconds bigint"""
 REASSIGNMENT_SCHEMA = """place_2020_id string, change_id bigint, old_cbsa_id string, new_cbsa_id string,
     intersection_area double, moved boolean, revised_at timestamp"""
 
@@ -65,6 +69,26 @@ def value_alerts(revisions: DataFrame, tracts: DataFrame) -> DataFrame:
     )
 
 
+def reassignments(changes: DataFrame, places: DataFrame, metros: DataFrame) -> DataFrame:
+    """Add the metro of the old and of the new shape to one change per place, in a single overlay."""
+    place = "place_2020_id"
+
+    def version(shapes: DataFrame, is_new: bool) -> DataFrame:
+        return shapes.select(F.struct(place, F.lit(is_new).alias("is_new")).alias("version"), "geometry")
+
+    versions = version(places.join(changes, place, "left_semi"), False).union(version(changes, True))
+    found = (
+        largest_overlap(versions, metros.drop("cbsa_name"), "version", "cbsa_2020_id")
+        .groupBy(f"version.{place}")
+        .agg(
+            F.expr("max(cbsa_2020_id) FILTER (WHERE NOT version.is_new) AS old_cbsa_id"),
+            F.expr("max(cbsa_2020_id) FILTER (WHERE version.is_new) AS new_cbsa_id"),
+            F.expr("max(overlap_area) FILTER (WHERE version.is_new) AS intersection_area"),
+        )
+    )
+    return changes.join(found, place, "left").selectExpr("*", "old_cbsa_id IS DISTINCT FROM new_cbsa_id AS moved")
+
+
 def stream_tract_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep exact tract medians current; each batch of corrections recomputes only its own tracts."""
     output, values, tract = Output.at(spark, output_dir), read_table(spark, data_dir, "block_values"), "tract_2020_id"
@@ -81,7 +105,7 @@ def stream_tract_values(spark: SparkSession, data_dir: str, output_dir: str | No
         changes = as_block_changes(revisions)
         blocks.upsert(changes)
         touched = with_tract(changes).select(tract).distinct()
-        medians = summarise(checkpoint(with_tract(blocks.read()).join(touched, tract, "left_semi")))
+        medians = summarise(checkpoint(join_summary(with_tract(blocks.read()), touched, [tract], "left_semi")))
         tracts.upsert(medians.join(touched, tract, "right").withColumn(DELETED, F.isnull("block_rows")))
 
     catch_up(stream_table(spark, data_dir, "block_revisions").writeStream.foreachBatch(update), output, tracts.name)
@@ -104,37 +128,25 @@ def stream_value_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
         tracts = tract_medians(read_table(spark, data_dir, "block_values"))
         output.publish("alert_baseline", tracts.selectExpr("tract_2020_id", "avm_2023 AS tract_avm"))
     baseline = read_parquet(output.current("alert_baseline"), "tract_2020_id string, tract_avm double")
-    alerts, folder = value_alerts(stream_table(spark, data_dir, "block_revisions"), baseline), output.folder / "value_alerts"
+    alerts = value_alerts(stream_table(spark, data_dir, "block_revisions"), baseline)
+    folder = output.folder / "value_alerts"
     catch_up(alerts.writeStream.format("parquet").option("path", folder.path), output, "value_alerts")
     return read_parquet(folder, alerts.schema)
 
 
 def stream_metro_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reassign places to metros as redrawn boundaries arrive, and tell which of them moved."""
-    output, place = Output.at(spark, output_dir), "place_2020_id"
-    assignments = KeyedTable(output, "metro_reassignments", REASSIGNMENT_SCHEMA, [place], NEWEST_CHANGE)
-    places, metros = read_places(spark, data_dir), read_metros(spark, data_dir).drop("cbsa_name")
-
-    def version(shapes: DataFrame, is_new: bool) -> DataFrame:
-        return shapes.select(F.struct(place, F.lit(is_new).alias("is_new")).alias(place), "geometry")
+    output = Output.at(spark, output_dir)
+    assignments = KeyedTable(output, "metro_reassignments", REASSIGNMENT_SCHEMA, ["place_2020_id"], NEWEST_CHANGE)
+    places, metros = read_places(spark, data_dir), read_metros(spark, data_dir)
 
-    def reassign(feed: DataFrame, batch_id: int) -> None:
+    def update(feed: DataFrame, batch_id: int) -> None:
         usable = output.screen(batch_dataset("boundary_feed", batch_id), screen_changes(feed))
-        changes = checkpoint(first_per_key(usable.withColumnsRenamed(PLACE_NAMES), [place], list(map(F.desc, NEWEST_CHANGE))))
-        old_and_new = version(places.join(changes, place, "left_semi"), False).union(version(changes, True))
-        found = (
-            assign_metros(old_and_new, metros)
-            .select(f"{place}.*", "cbsa_2020_id", "intersection_area")
-            .groupBy(place)
-            .agg(
-                F.expr("max(cbsa_2020_id) FILTER (WHERE NOT is_new) AS old_cbsa_id"),
-                F.expr("max(cbsa_2020_id) FILTER (WHERE is_new) AS new_cbsa_id"),
-                F.expr("max(intersection_area) FILTER (WHERE is_new) AS intersection_area"),
-            )
-        )
-        assignments.upsert(changes.join(found, place, "left").selectExpr("*", "old_cbsa_id IS DISTINCT FROM new_cbsa_id AS moved"))
+        latest = latest_per_key(usable, ["geoid"], NEWEST_CHANGE)
+        assignments.upsert(reassignments(checkpoint(latest).withColumnsRenamed(PLACE_NAMES), places, metros))
 
-    catch_up(stream_table(spark, data_dir, "place_revisions").writeStream.foreachBatch(reassign), output, assignments.name)
+    changes = stream_table(spark, data_dir, "place_revisions")
+    catch_up(changes.writeStream.foreachBatch(update), output, assignments.name)
     return assignments.read().drop("revised_at")
 
 

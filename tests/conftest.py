@@ -44,7 +44,7 @@ def one_study_per_folder():
 
 
 @pytest.fixture
-def tables(tmp_path):
+def tables(spark, tmp_path):
     """Write hand-made input tables, given as lists of dicts, and give them as a `Sample`."""
     return lambda **rows: write_tables(tmp_path / "data", **rows)
 

@@ -75,7 +75,9 @@ def frame(spark, rows: list[tuple], ddl: str) -> DataFrame:
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     """Rows as dicts, with timestamps as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    fields = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema
+    ]
     return table.cast(pa.schema(fields)).to_pylist()
 
 

@@ -40,20 +40,29 @@ def test_numbers_are_parsed_strictly(apply):
     cells = ["1", "-2.5e+3", ".5", "+7.", "NaN", "NA", "Infinity", " 1", "1d", "1\n", "", None]
     parsed = apply(lambda cell: numbers.parse_number(cell, numbers.DECIMAL_TEXT, "double"), cells, "string")
     assert parsed == [1, -2500, 0.5, 7, *[None] * 8]
-    parsed = apply(lambda cell: numbers.parse_number(cell, numbers.INTEGER_TEXT, "int"), ["007", "1.0", "9" * 12], "string")
+    parsed = apply(
+        lambda cell: numbers.parse_number(cell, numbers.INTEGER_TEXT, "int"), ["007", "1.0", "9" * 12], "string"
+    )
     assert parsed == [7, None, None]
 
 
 def test_dollars_and_plain_numbers(apply):
     assert apply(text.dollars, [1234567, -1234, 0, None], "bigint") == ["$1,234,567", "-$1,234", "$0", None]
     assert apply(text.dollars, [1.2e9], "double") == ["$1,200,000,000"]
-    assert apply(lambda value: text.plain_number(value, 1), [3.0, 3.4, 0.1, 1.5e7], "double") == ["3", "3.4", "0.1", "15000000"]
+    assert apply(lambda value: text.plain_number(value, 1), [3.0, 3.4, 0.1, 1.5e7], "double") == [
+        "3", "3.4", "0.1", "15000000"
+    ]
 
 
 def test_templates_show_missing_values_and_do_not_escape(apply):
     assert apply(lambda _: text.fill_template("<{value}> "), ["A & {b}", None], "string") == ["<A & {b}> ", "<NA> "]
 
 
+def test_search_keys_ignore_case_accents_and_punctuation(apply):
+    names = ['St. Mary\'s "Old" Cañon-Vāle & Co ', "Cafe\N{COMBINING ACUTE ACCENT}", None]
+    assert apply(text.search_key, names, "string") == ["st marys old canon vale co", "cafe", None]
+
+
 def test_csv_fields_match_the_standard_library(apply):
     lines = ['a,"b, c",', ',"",""""', '"say ""hi""",x"y, z ', 'cut,"off, her', '"a"b,c', ","]
     parsed = apply(lambda line: F.transform(text.csv_fields(line), text.csv_value), lines, "string")

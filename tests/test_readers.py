@@ -19,7 +19,7 @@ from homeground.plans import downloads, revisions, survey, value_statistics
 from homeground.sinks.output import Output
 from tests import brute_force as brute
 from tests.brute_force import box, ring
-from tests.support import assert_same_rows, by_key, close, moment, polygons, rows_of
+from tests.support import assert_same_rows, by_key, moment, polygons, rows_of
 
 BLOCK_COLUMNS = ["block_2020", "p50_avm_202312", "avg_annual_hpa_2012_2024"]
 CROSSWALK_TEXT_COLUMNS = ["county", "tract", "block", "state", "place", "stab", "placename"]
@@ -69,7 +69,11 @@ def block_lines(files):
 
 def crosswalk_lines(files):
     for file in files:
-        lines = [next(csv.reader([line])) for line in file["content"].decode("latin-1").split("\n") if "/xwalk2022" in file["file_path"]]
+        lines = [
+            next(csv.reader([line]))
+            for line in file["content"].decode("latin-1").split("\n")
+            if "/xwalk2022" in file["file_path"]
+        ]
         for line_no, line in enumerate(lines[2:], start=3):
             if len(line) == 9:
                 cells = {name: cell or None for name, cell in zip(CROSSWALK_TEXT_COLUMNS, line)}
@@ -82,12 +86,15 @@ def test_block_archives_of_the_sample(spark, sample):
 
 
 def test_crosswalk_files_of_the_sample(spark, sample):
-    assert_same_rows(downloads.read_crosswalk_files(spark, sample.path), list(crosswalk_lines(sample.rows("raw_files"))))
+    assert_same_rows(
+        downloads.read_crosswalk_files(spark, sample.path), list(crosswalk_lines(sample.rows("raw_files")))
+    )
 
 
 def test_odd_block_archives(spark, tables, tmp_path):
     header = ",".join(BLOCK_COLUMNS)
-    odd = '\N{BOM}"avg_annual_hpa_2012_2024",use,block_2020,p50_avm_202312\r\nNA,"a, b",007,1e3\r\n\r\ntotal\r\n.5,,,NaN'
+    odd = '\N{BOM}"avg_annual_hpa_2012_2024",use,block_2020,p50_avm_202312\r\n'
+    odd += 'NA,"a, b",007,1e3\r\n\r\ntotal\r\n.5,,,NaN'
     long = "\n".join([header, *(f"{n:015},{n},0.25" for n in range(60_000)), ""])
     good = {"a.zip": zipped({"datablock_1.csv": odd, "datablock_2.csv": "block_2020\n1\n", "notes.csv": long[:200]})}
     good |= {"long.zip": zipped({"datablock_3.csv": long}), "empty.zip": zipped({}), "other.txt": good["a.zip"]}
@@ -104,7 +111,9 @@ def test_medians_from_a_download_folder(spark, tmp_path):
     values = [f"08043020100{block},{value},0.5" for block, value in [(1000, 100), (1001, 101), (1002, 9e9)]]
     files = {
         "values/block 1.zip": zipped({"datablock_1.csv": "\n".join([",".join(BLOCK_COLUMNS), *values])}),
-        "crosswalk/xwalk2022_b.csv": (heading + "".join(map(line.format, [1000, 1001, 1002])) + "08043,02").encode("latin-1"),
+        "crosswalk/xwalk2022_b.csv": (
+            heading + "".join(map(line.format, [1000, 1001, 1002])) + "08043,02"
+        ).encode("latin-1"),
         "crosswalk/xwalk2022_a.csv": f"{heading}08043,020100,1002,08,99999,CO,,x,\r\n".encode(),
         "crosswalk/XWALK2022_0.csv": f"{heading}08043,020100,1000,08,99999,CO,,1,1\r\n".encode(),
     }
@@ -113,7 +122,9 @@ def test_medians_from_a_download_folder(spark, tmp_path):
         path.write_bytes(content)
     result = downloads.place_home_values_from_folder(spark, str(tmp_path / "down loads"), str(tmp_path / "out"))
     assert result.collect() == [("0811810", 'Cañon "Old" city, CO', "CO", 100, 0.5)]
-    assert quarantined(spark, tmp_path / "out", "crosswalk_lines", "file_path", "line_no") == {("crosswalk/xwalk2022_b.csv", 6)}
+    assert quarantined(spark, tmp_path / "out", "crosswalk_lines", "file_path", "line_no") == {
+        ("crosswalk/xwalk2022_b.csv", 6)
+    }
     assert spark.read.parquet(Output.at(spark, str(tmp_path / "out")).current("rollup_checks").path).count() == 6
 
 
@@ -147,11 +158,14 @@ def test_odd_survey_responses(spark, tables, tmp_path):
     header = '["GEO_ID", "B19013_001E"]'
     usable = [
         f'[{header}, ["US00001", "1"], ["US00002", "2"], ["US00003", "3"], ["US00003", "-666666666"], [null, "9"]]',
-        '[["b19013_001e", "x", "geo_id"], [null, "", "US00001", "extra"], ["5"], ["(X)", "", "US00004"], ["+7", "", "5"]]',
+        '[["b19013_001e", "x", "geo_id"], [null, "", "US00001", "x"], ["5"], ["(X)", "", "US00004"], ["+7", "", "5"]]',
     ]
     unusable = [None, "", "<html>", "{}", "[]", '[["GEO_ID"], ["US00002"]]', f'[{header}, ["US00002", "8"]']
     unusable += [unusable[-1] + ending for ending in ("]]", "] x", ", null]", ', "text"]', ", {}]")]
-    rows = [{"response_id": n, "table_code": "B19013", "fetched_at": moment(1), "payload": p} for n, p in enumerate(usable + unusable)]
+    rows = [
+        {"response_id": n, "table_code": "B19013", "fetched_at": moment(1), "payload": p}
+        for n, p in enumerate(usable + unusable)
+    ]
     result = survey.metro_incomes(spark, tables(survey_responses=rows).path, str(tmp_path))
     assert dict(result.collect()) == {"00001": None, "00002": 2, "00003": -666666666, "00004": None, "5": None}
     rejected = spark.read.parquet(Output.at(spark, str(tmp_path)).current("metro_incomes_quarantine").path)
@@ -167,14 +181,18 @@ def geojson_features(files):
 
     for path, content in ((file["file_path"], file["content"]) for file in files):
         collection = parsed(content).get("features", []) if path.endswith(".geojson") else []
-        for feature_no, feature in enumerate(map(parsed, content.split(b"\n")) if path.endswith(".geojsonl") else collection, 1):
+        for feature_no, feature in enumerate(
+            map(parsed, content.split(b"\n")) if path.endswith(".geojsonl") else collection, 1
+        ):
             kind, coordinates = map((feature.get("geometry") or {}).get, ("type", "coordinates"))
             measures = dict.fromkeys(["geometry_type", "polygons", "holes", "points", "area"])
             if kind in ("Polygon", "MultiPolygon"):
                 shape = [coordinates] if kind == "Polygon" and coordinates else coordinates
                 counts = [len(shape), len(brute.rings_of(shape)) - len(shape), len(brute.points_of(shape))]
                 measures = dict(zip(measures, [kind, *counts, brute.area(shape)]))
-            names = {name.lower(): (feature.get("properties") or {}).get(name) for name in ("GEOID", "NAMELSAD", "STUSPS")}
+            names = {
+                name.lower(): (feature.get("properties") or {}).get(name) for name in ("GEOID", "NAMELSAD", "STUSPS")
+            }
             if feature:
                 yield {"file_path": path, "feature_no": feature_no, **names, **measures}
 
@@ -187,7 +205,9 @@ def test_geojson_of_the_sample_and_odd_features(spark, sample, tables, tmp_path)
         {"type": "Point", "coordinates": [1, 2]},
         None,
     ]
-    features = [{"geometry": each, "properties": {"GEOID": "01", "NAMELSAD": 'é "x"'}, "type": "Feature"} for each in geometries]
+    features = [
+        {"geometry": each, "properties": {"GEOID": "01", "NAMELSAD": 'é "x"'}, "type": "Feature"} for each in geometries
+    ]
     features.append({"type": "Feature", "properties": None})
     collection = json.dumps({"type": "FeatureCollection", "features": features}, indent=1).replace("[]", "[ ]").encode()
     lines = "\r\n".join(['{"type": "Feature", "prop', "", *map(json.dumps, features), '{"type": "Feature"} {']).encode()
@@ -196,7 +216,9 @@ def test_geojson_of_the_sample_and_odd_features(spark, sample, tables, tmp_path)
     result = downloads.read_geojson_features(spark, tables(boundary_files=files).path, str(tmp_path))
     assert_same_rows(result, list(geojson_features(files)))
     rejected = quarantined(spark, tmp_path, "geojson_features", "file_path", "feature_no")
-    assert {row for row in rejected if "/" not in row[0]} == {("cut.geojson", None), ("b.geojsonl", 1), ("b.geojsonl", 9)}
+    assert {row for row in rejected if "/" not in row[0]} == {
+        ("cut.geojson", None), ("b.geojsonl", 1), ("b.geojsonl", 9)
+    }
 
 
 def shapefile(records, encoding):
@@ -216,7 +238,9 @@ def shapefile(records, encoding):
 
 
 def test_odd_shapefiles(spark, tables, tmp_path):
-    outer, lake, island, pond = box(0, 0, 10, 10)[::-1], box(1, 1, 9, 9), box(2, 2, 8, 8)[::-1], ring((2, 5), (4, 4), (4, 6))
+    outer, lake, island, pond = box(0, 0, 10, 10)[::-1], box(1, 1, 9, 9), box(2, 2, 8, 8)[::-1], ring(
+        (2, 5), (4, 4), (4, 6)
+    )
     records = [(True, "gone", [outer]), (False, " Peña", [pond, outer, island, lake]), (False, "", None)]
     latin, utf8 = shapefile(records, "latin-1"), shapefile(records, "utf-8") | {"layer.cpg": "UTF-8\n"}
     broken = {"bare.zip": zipped({"layer.shp": latin["layer.shp"]}), "cut.zip": zipped(latin)[:-9]}
@@ -226,7 +250,9 @@ def test_odd_shapefiles(spark, tables, tmp_path):
     assert set(result) == {(path, record_no) for path in ("latin.zip", "utf8.zip") for record_no in (2, 3)}
     for path in ("latin.zip", "utf8.zip"):
         *described, wkt = list(result[path, 2].values())[2:]
-        assert described == [None, " Peña", None, 2, 2, 19, 70] and brute.parse_wkt(wkt) == [[outer, lake], [island, pond]]
+        assert described == [None, " Peña", None, 2, 2, 19, 70] and brute.parse_wkt(wkt) == [
+            [outer, lake], [island, pond]
+        ]
         assert list(result[path, 3].values())[2:] == [None] * 8
     assert quarantined(spark, tmp_path, "shapefile_records", "file_path") == {(path,) for path in broken}
 
@@ -240,9 +266,13 @@ def test_shapefiles_of_the_sample_keep_every_live_record_and_its_coordinates(spa
             record = members["dbf"][start + index * width :][:width].decode("utf-8" if "cpg" in members else "latin-1")
             if not record.startswith("*"):
                 row = result.pop((path, index + 1))
-                assert sorted(record.replace(" ", "")) == sorted("".join(filter(None, list(row.values())[2:5])).replace(" ", ""))
+                assert sorted(record.replace(" ", "")) == sorted(
+                    "".join(filter(None, list(row.values())[2:5])).replace(" ", "")
+                )
                 offset, words = struct.unpack_from(">ii", members["shx"], 100 + 8 * index)
-                content, rings = members["shp"][2 * offset + 8 :][: 2 * words], brute.rings_of(row["wkt"] and brute.parse_wkt(row["wkt"]))
+                content, rings = members["shp"][2 * offset + 8 :][: 2 * words], brute.rings_of(
+                    row["wkt"] and brute.parse_wkt(row["wkt"])
+                )
                 assert len(content) == (44 + 4 * len(rings) + 16 * row["points"] if rings else 4)
                 assert all(b"".join(struct.pack("<2d", *point) for point in each) in content for each in rings)
                 assert (row["polygons"] or 0) == sum(brute.signed_area(each) < 0 for each in rings)
@@ -261,7 +291,9 @@ def wkb(shape, order="<", multi=True):
 
 def change(change_id, geoid, content, srid=4269, day=1, name=None):
     times = {"revised_at": moment(day), "received_at": moment(20)}
-    return {"change_id": change_id, "geoid": geoid, "namelsad": name, "stusps": "BB", "srid": srid, "wkb": content, **times}
+    return {
+        "change_id": change_id, "geoid": geoid, "namelsad": name, "stusps": "BB", "srid": srid, "wkb": content, **times
+    }
 
 
 def test_wkb_statuses(spark, tables):
@@ -291,7 +323,10 @@ def test_reprojecting_and_merging_boundary_changes(spark, tables, tmp_path):
         change(5, "new", wkb([[box(0, 0, 3, 3)]]), 4326, name="first"),
         change(6, "new", wkb([]), name="second"),
     ]
-    old = [{"geoid": "redrawn", "namelsad": "Old", "stusps": "AA", "geometry": {"srid": 4269, "polygons": []}}, {"geoid": "kept", "stusps": "AA"}]
+    old = [
+        {"geoid": "redrawn", "namelsad": "Old", "stusps": "AA", "geometry": {"srid": 4269, "polygons": []}},
+        {"geoid": "kept", "stusps": "AA"},
+    ]
     data = tables(place_shapes=old, place_revisions=changes * 2)
     converted = by_key(revisions.reproject_boundaries(spark, data.path), "change_id")
     assert set(converted) == {1, 2, 5, 6} and list(converted[1].values())[2:] == pytest.approx([3857, 5, 1, 0, 0, 1, 1])
@@ -310,9 +345,13 @@ def test_reprojecting_and_merging_boundary_changes(spark, tables, tmp_path):
 def test_decoded_sample_shapes_encode_back_to_the_same_bytes(spark, sample, tmp_path):
     result = by_key(revisions.decode_wkb_boundaries(spark, sample.path, str(tmp_path)), "change_id")
     contents = {row["change_id"]: row["wkb"] for row in sample.rows("place_revisions")}
-    stored = spark.read.parquet((Output.at(spark, str(tmp_path)).current("decoded_boundaries") / "quarantined=false").path)
+    stored = spark.read.parquet(
+        (Output.at(spark, str(tmp_path)).current("decoded_boundaries") / "quarantined=false").path
+    )
     decoded = by_key(stored, "change_id")
-    assert set(result) == set(contents) and set(decoded) == {key for key, row in result.items() if row["status"] == "ok"}
+    assert set(result) == set(contents) and set(decoded) == {
+        key for key, row in result.items() if row["status"] == "ok"
+    }
     for key, row in decoded.items():
         forms = [(polygons(row), True), (polygons(row) or [[]], False)]
         assert contents[key] in [wkb(shape, order, multi) for order in "<>" for shape, multi in forms]

@@ -5,8 +5,8 @@ import pytest
 from homeground.operators.checks import ChecksFailed
 from homeground.plans.layers import PLACE_ATTRIBUTES
 from homeground.plans.refresh import Refresh, full_refresh
-from homeground.sinks.geoparquet import read_geoparquet
 from homeground.sinks.output import Output
+from homeground.sources.stored import read_geoparquet
 from tests import brute_force as brute
 from tests.support import assert_same_rows, by_key, polygons
 
@@ -35,5 +35,9 @@ def test_a_stopped_and_a_refused_run_resume_to_the_right_rows(spark, sample, tab
     land = read_geoparquet(output.current("place_land_boundaries"), PLACE_ATTRIBUTES)
     land = by_key(land.toDF("geoid", "namelsad", "stusps", "geometry"), "geoid")
     assert all(brute.parse_wkt(row.pop("wkt")) == polygons(land[key]) for key, row in result.items())
-    unchanged = {name: sample.table(name) for name in ("block_values", "block_crosswalk", "survey_responses", "cbsa_shapes")}
-    assert_same_rows(list(result.values()), tables(place_shapes=list(land.values()), **unchanged).expected("place_affordability"))
+    unchanged = {
+        name: sample.table(name) for name in ("block_values", "block_crosswalk", "survey_responses", "cbsa_shapes")
+    }
+    assert_same_rows(
+        list(result.values()), tables(place_shapes=list(land.values()), **unchanged).expected("place_affordability")
+    )

@@ -17,7 +17,9 @@ def test_the_command_line_runs_a_job_and_publishes_its_result(spark, sample, tmp
 
 
 def test_the_help_lists_every_job_and_its_switches(capsys):
-    for arguments, expected in ((["--help"], cli.find_jobs()), (["full_refresh", "--help"], ["--stop-on-failed-checks"])):
+    for arguments, expected in (
+        (["--help"], cli.find_jobs()), (["full_refresh", "--help"], ["--stop-on-failed-checks"])
+    ):
         with pytest.raises(SystemExit):
             cli.main(arguments)
         text = capsys.readouterr().out

@@ -6,8 +6,8 @@ from itertools import combinations
 import pytest
 
 from homeground.plans import adjacency, boundaries, maps, overlays, previews, quality
-from homeground.sinks.geoparquet import read_geoparquet
 from homeground.sinks.output import Output
+from homeground.sources.stored import read_geoparquet
 from tests import brute_force as brute
 from tests.support import assert_same_rows, by_key, close, polygons, rows_of
 
@@ -27,7 +27,9 @@ def meeting_boxes(ones, others):
     """For each key of the first dict of shapes, the keys of the second whose boxes meet its own."""
     boxes = {key: brute.extent(shape) for key, shape in others.items() if shape}
     extents = {key: shape and brute.extent(shape) for key, shape in ones.items()}
-    return {key: [other for other in boxes if own and brute.extents_meet(own, boxes[other])] for key, own in extents.items()}
+    return {
+        key: [other for other in boxes if own and brute.extents_meet(own, boxes[other])] for key, own in extents.items()
+    }
 
 
 def meeting_pairs(ones, others):
@@ -62,7 +64,10 @@ def water(sample):
 def with_water(places, states, water):
     """For each place its shape, followed by the nearby water of its own state."""
     near = meeting_boxes(places, dict(enumerate(map(polygons, water))))
-    return {key: [places[key], *(polygons(water[n]) for n in near[key] if water[n]["state"] == states[key])] for key in places}
+    return {
+        key: [places[key], *(polygons(water[n]) for n in near[key] if water[n]["state"] == states[key])]
+        for key in places
+    }
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +96,10 @@ def neighbours(regions):
     measures = {"shared_length": brute.shared_length, "overlap_area": brute.shared_area}
     return [
         {"place_a": a, "place_b": b}
-        | {name: size if (size := measure(regions[a], regions[b])) > TINY else 0.0 for name, measure in measures.items()}
+        | {
+            name: size if (size := measure(regions[a], regions[b])) > TINY else 0.0
+            for name, measure in measures.items()
+        }
         for a, b in meeting_pairs(regions, regions)
         if a < b
     ]
@@ -175,7 +183,9 @@ def test_thinning_each_place(spark, sample, places):
         shape = row["wkt"] and brute.parse_wkt(row["wkt"])
         if key in valid:
             assert brute.is_valid(shape) and brute.is_thinned_from(shape, places[key], TOLERANCE)
-            assert [row["points_before"], row["points_after"]] == [len(brute.points_of(s)) for s in (places[key], shape)]
+            assert [row["points_before"], row["points_after"]] == [
+                len(brute.points_of(s)) for s in (places[key], shape)
+            ]
         else:
             assert shape == places[key]
     plain = sum(brute.douglas_peucker_count(shape, TOLERANCE) for shape in valid.values())
@@ -202,7 +212,9 @@ def test_stored_metro_and_water_layers(spark, sample, metros, water):
         assert_described(row, metros[key])
         assert tuple(row.values())[-4:] == (brute.extent(metros[key]) if metros[key] else (None,) * 4)
 
-    first = {(row["state"], row["hydroid"]): row for row in sorted(water, key=lambda row: row["countyfp"], reverse=True)}
+    first = {
+        (row["state"], row["hydroid"]): row for row in sorted(water, key=lambda row: row["countyfp"], reverse=True)
+    }
     result = by_key(boundaries.stage_state_water(spark, sample.path), "state", "hydroid")
     assert set(result) == set(first)
     for key, row in result.items():
@@ -246,7 +258,9 @@ def test_nearest_metro(spark, sample, regions, metros):
 
 
 def test_locating_blocks(spark, sample, regions):
-    lines = sorted(sample.expected("crosswalk_lines"), key=lambda line: (line["src_file"], line["line_no"]), reverse=True)
+    lines = sorted(
+        sample.expected("crosswalk_lines"), key=lambda line: (line["src_file"], line["line_no"]), reverse=True
+    )
     shapes = [(key, brute.extent(shape), brute.edges_of(shape)) for key, shape in sorted(regions.items()) if shape]
     expected = []
     for block, line in {line["block_2020"]: line for line in lines if line["block_2020"] is not None}.items():
@@ -294,7 +308,10 @@ def test_dissolving_places(spark, sample, places, tmp_path):
 def test_water_bodies(spark, sample, tables):
     rows = sample.rows("water_shapes")
     as_places = tables(place_shapes=[{"geoid": str(n), "geometry": row["geometry"]} for n, row in enumerate(rows)])
-    valid = {int(r["place_2020_id"]): brute.parse_wkt(r["wkt"]) for r in rows_of(boundaries.repair_shapes(spark, as_places.path))}
+    valid = {
+        int(r["place_2020_id"]): brute.parse_wkt(r["wkt"])
+        for r in rows_of(boundaries.repair_shapes(spark, as_places.path))
+    }
     links = [(rows[a]["hydroid"], rows[b]["hydroid"]) for a, b in meeting_pairs(valid, valid)]
     body = brute.connected({row["hydroid"] for row in rows}, links)
     features = Counter(body.values())
@@ -332,7 +349,9 @@ def test_class_footprints(spark, sample, places, metros, mapped):
 
 
 def test_border_value_gaps(spark, sample, neighbours):
-    value = {row["place_2020_id"]: row["avm_2023"] for row in sample.expected("place_home_values") if row["avm_2023"] > 0}
+    value = {
+        row["place_2020_id"]: row["avm_2023"] for row in sample.expected("place_home_values") if row["avm_2023"] > 0
+    }
     next_door = defaultdict(list)
     for a, b, length, area in map(dict.values, neighbours):
         if (length or area) and a in value and b in value:
@@ -381,10 +400,49 @@ def test_market_regions_are_contiguous_and_alike(spark, sample, neighbours):
     assert set(result) == {row["place_2020_id"] for row in sample.expected("place_home_values") if row["avm_2023"] > 0}
     region = {key: row["region_id"] for key, row in result.items()}
     adjoining = [(a, b) for a, b, length, area in map(dict.values, neighbours) if length or area]
-    assert brute.connected(region, [(a, b) for a, b in adjoining if a in region and region[a] == region.get(b)]) == region
+    assert brute.connected(
+        region, [(a, b) for a, b in adjoining if a in region and region[a] == region.get(b)]
+    ) == region
     for one, other in combinations(result.values(), 2):
         if one["region_id"] == other["region_id"]:
             assert 1 / 1.5 <= one["avm_2023"] / other["avm_2023"] <= 1.5
             assert abs(one["hpa_2012_2024"] - other["hpa_2012_2024"]) <= 0.02
     sizes = Counter(region.values())
     assert all(row["region_places"] == sizes[row["region_id"]] for row in result.values())
+
+
+def test_search_pins_lie_in_the_largest_polygon(spark, sample, regions, mapped):
+    result = by_key(maps.map_search_index(spark, sample.path), "place_2020_id")
+    assert set(result) == {key for key, row in mapped.items() if row["place_name"] is not None}
+    for key, row in result.items():
+        (chosen,) = (polygon for polygon in regions[key] if brute.extent([polygon]) == tuple(row.values())[-4:])
+        assert close(brute.area([chosen[:1]]), max(brute.area([polygon[:1]]) for polygon in regions[key]))
+        pin, edges = (row["lon"], row["lat"]), brute.edges_of([chosen])
+        assert brute.encloses(edges, pin) or min(brute.distance_to_edge(pin, *edge) for edge in edges) <= TINY
+
+
+def test_release_checks(spark, sample, places):
+    rows = sorted(sample.expected("place_affordability"), key=lambda row: row["place_2020_id"])
+    ids = [row["place_2020_id"] for row in rows]
+    known = [row["cbsa_name"] for row in rows if row["place_name"] == "Grand Ulvermere city"]
+    must_be_zero = {
+        "missing_columns": 0,
+        "bad_categories": 0,
+        "repeated_ids": 0,
+        "ratio_mismatches": sum(row["cbsa_income_2022"] == 0 and row["avm_2023"] is not None for row in rows),
+        "null_ids": 0,
+        "null_place_names": sum(row["place_name"] is None for row in rows),
+        "null_cbsa_names": 0,
+        "invalid_shapes": sum(not brute.is_valid(places[key]) for key in ids),
+    }
+    must_occur = {
+        "state_72": sum(key.startswith("72") for key in ids),
+        "shapes_present": len(ids),
+        "known_metro": int(bool(known) and known[0].startswith("Grand Ulvermere")),
+    }
+    state_codes = len({key[:2] for key in ids})
+    expected = {"place_count": (len(ids), len(ids) > 20_000), "state_codes": (state_codes, state_codes == 52)}
+    expected |= {name: (count, count == 0) for name, count in must_be_zero.items()}
+    expected |= {name: (count, count > 0) for name, count in must_occur.items()}
+    report = quality.release_checks(spark, sample.path).collect()
+    assert {row.check_name: (row.observed, row.passed) for row in report} == expected

@@ -85,7 +85,9 @@ def test_contacts_count_touching_but_not_boxes_holes_or_spikes(spark):
 
 
 def test_largest_overlap_breaks_ties_by_the_lowest_key(spark):
-    places = {"even": [[box(3, 0, 5, 1)]], "mostly b": [[box(3.9, 1, 5, 2)]], "touching": [[box(0, 4, 8, 5)]], "none": None}
+    places = {
+        "even": [[box(3, 0, 5, 1)]], "mostly b": [[box(3.9, 1, 5, 2)]], "touching": [[box(0, 4, 8, 5)]], "none": None
+    }
     metros = layer(spark, "metro", {"b": [[box(4, 0, 8, 4)]], "a": [[box(0, 0, 4, 4)[::-1]]], "empty": []})
     result = overlay.largest_overlap(layer(spark, "id", places), metros, "id", "metro", CROWDED)
     assert sorted(result.select("id", "metro", "candidates").collect()) == [("even", "a", 2), ("mostly b", "b", 2)]
@@ -104,7 +106,9 @@ def test_dissolve_follows_polygons_and_holes_across_tiles(spark):
     union = [polygon for (polygon,) in whole.values()]
     assert brute.is_valid(union) and brute.mismatch(union, list(shapes.values()), bool) < 1e-10
 
-    holes, members, parts = rows_of(merged.holes()), by_key(merged.members(), "id"), rows_of(merged.shapes(max_edges=20))
+    holes, members, parts = rows_of(merged.holes()), by_key(merged.members(), "id"), rows_of(
+        merged.shapes(max_edges=20)
+    )
     assert members["west"]["polygon_id"] == members["east"]["polygon_id"] != members["corner"]["polygon_id"]
     assert set(members) == shapes.keys() - {"missing"} and not all(part["whole"] for part in parts)
     for key, row in by_key(merged.polygons(), "polygon_id").items():
@@ -142,13 +146,17 @@ def test_locate_counts_outlines_but_not_holes_or_spikes(spark):
     for point in ((draw.uniform(-1, 4), draw.uniform(-1, 4)) for _ in range(400)):
         chosen[point] = {key for key, shape in shapes.items() if brute.encloses(brute.edges_of(shape), point)}
     found = {}
-    for row in locate(frame(spark, list(chosen), "x double, y double"), layer(spark, "id", shapes), "x", "y", CROWDED).collect():
+    for row in locate(
+        frame(spark, list(chosen), "x double, y double"), layer(spark, "id", shapes), "x", "y", CROWDED
+    ).collect():
         found.setdefault((row.x, row.y), set()).update({row.id} - {None})
     assert found == chosen
 
 
 def test_nearest_has_no_search_limit_and_breaks_ties_by_the_lowest_key(spark):
-    regions = ponds(60) | {"a": [[box(20, 0, 22, 2)]], "b": [[box(26, 0, 28, 2)]], "ring": [[box(40, 0, 50, 10), box(42, 2, 48, 8)]]}
+    regions = ponds(60) | {
+        "a": [[box(20, 0, 22, 2)]], "b": [[box(26, 0, 28, 2)]], "ring": [[box(40, 0, 50, 10), box(42, 2, 48, 8)]]
+    }
     outside = {
         "between": [[box(23, 0, 25, 1)]],
         "touching": [[box(28, 2, 29, 3)]],
@@ -158,7 +166,9 @@ def test_nearest_has_no_search_limit_and_breaks_ties_by_the_lowest_key(spark):
     }
     shapes = layer(spark, "id", outside | {"inside": [[box(21, 1, 23, 3)]], "empty": []})
     result = by_key(nearest_outside(shapes, layer(spark, "region", regions), "id", "region", CROWDED), "id")
-    expected = {key: min((brute.distance(shape, regions[name]), name) for name in regions) for key, shape in outside.items()}
+    expected = {
+        key: min((brute.distance(shape, regions[name]), name) for name in regions) for key, shape in outside.items()
+    }
     assert {key: (pytest.approx(row["distance"]), row["region"]) for key, row in result.items()} == expected
     assert nearest_outside(shapes, layer(spark, "region", {"empty": []}), "id", "region", Tiling(1 << 46)).isEmpty()
 
@@ -168,7 +178,9 @@ def test_shared_borders_stay_shared_and_clear_of_other_shapes(spark):
         return [(round(x + 0.05 * math.sin(n) + 0.2 * math.sin(n / 7), 6), n / 10) for n in range(41)]
 
     def circle(x, y, radius):
-        return ring(*[(round(x + radius * math.cos(n / 3), 6), round(y + radius * math.sin(n / 3), 6)) for n in range(18)])
+        return ring(
+            *[(round(x + radius * math.cos(n / 3), 6), round(y + radius * math.sin(n / 3), 6)) for n in range(18)]
+        )
 
     shapes = {
         "west": [[ring((-2, 4), (-2, 0), *wavy(0)), circle(-1, 2, 0.3)]],
@@ -179,6 +191,9 @@ def test_shared_borders_stay_shared_and_clear_of_other_shapes(spark):
         "sliver": [[ring((10, 0), (11, -0.01), (12, 0), (11, 0.01))]],
         "below": [[ring((10, 0), (11, -2), (12, 0), (11, -0.01))], [circle(20, 0, 0.01)]],
     }
-    result = {key: polygons(row) for key, row in by_key(thin_shared_borders(layer(spark, "id", shapes), "id", 0.1), "id").items()}
+    result = {
+        key: polygons(row)
+        for key, row in by_key(thin_shared_borders(layer(spark, "id", shapes), "id", 0.1), "id").items()
+    }
     brute.assert_thinned_together(result, shapes, 0.1)
     assert len(brute.points_of(result["west"])) < len(brute.points_of(shapes["west"])) / 2

@@ -37,6 +37,7 @@ JOBS = [
     quality.validate_block_values,
     quality.crosswalk_coverage,
     quality.crosswalk_conflicts,
+    quality.survey_conflicts,
     value_statistics.value_medians_all_levels,
     value_statistics.weighted_place_values,
     value_statistics.place_value_spread,
@@ -51,6 +52,7 @@ JOBS = [
     indicators.national_ratio_ranks,
     indicators.class_agreement,
     indicators.ratio_margins,
+    indicators.metro_value_sorting,
     revisions.merge_block_revisions,
     revisions.refresh_changed_places,
     revisions.block_value_history,

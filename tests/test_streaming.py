@@ -8,7 +8,6 @@ from collections import Counter
 import pytest
 
 from homeground.plans import revisions as batch
-from homeground.sinks.keyed_table import KeyedTable
 from homeground.sinks.output import Output
 from homeground.streaming import downloads, revisions
 from tests.support import assert_same_rows, by_key, rows_of, write_tables
@@ -40,7 +39,11 @@ def deliver(spark, sample, tables, tmp_path):
         (revisions.stream_revision_activity, ["block_revisions"], "revision_activity"),
         (revisions.stream_value_alerts, ["block_revisions", "block_values"], "value_alerts"),
         (batch.merge_block_revisions, ["block_revisions", "block_values"], "merge_block_revisions"),
-        (batch.refresh_changed_places, ["block_revisions", "block_values", "block_crosswalk"], "refresh_changed_places"),
+        (
+            batch.refresh_changed_places,
+            ["block_revisions", "block_values", "block_crosswalk"],
+            "refresh_changed_places",
+        ),
     ],
 )
 def test_final_table_matches_its_sql_definition(sample, settings, deliver, job, inputs, definition):
@@ -60,7 +63,11 @@ def test_each_archive_is_loaded_exactly_once(spark, sample, deliver, tmp_path):
     assert_same_rows(downloads.ingested_blocks(spark, str(tmp_path / "out")), lines)
     loaded = Counter(line["file_path"] for line in lines)
     valued = Counter(line["file_path"] for line in lines if line["p50_avm_202312"] is not None)
-    archives = {row["file_path"]: io.BytesIO(row["content"]) for row in sample.rows("raw_files") if row["file_path"].endswith(".zip")}
+    archives = {
+        row["file_path"]: io.BytesIO(row["content"])
+        for row in sample.rows("raw_files")
+        if row["file_path"].endswith(".zip")
+    }
     assert set(ledger) == set(archives)
     for path, content in archives.items():
         expected = [path, "unreadable", 0, 0, 0]
@@ -74,13 +81,28 @@ def test_each_archive_is_loaded_exactly_once(spark, sample, deliver, tmp_path):
 
 def test_metro_reassignment(spark, sample, deliver, tmp_path):
     feed = spark.read.parquet(f"{sample.path}/place_revisions.parquet")
-    usable = sorted(rows_of(batch.screen_changes(feed).where("reason IS NULL")), key=lambda row: (row["revised_at"], row["change_id"]))
+    usable = sorted(
+        rows_of(batch.screen_changes(feed).where("reason IS NULL")),
+        key=lambda row: (row["revised_at"], row["change_id"]),
+    )
     latest = {row["geoid"]: row for row in usable}
-    redrawn = write_tables(tmp_path / "redrawn", place_shapes=list(latest.values()), cbsa_shapes=sample.table("cbsa_shapes"))
+    redrawn = write_tables(
+        tmp_path / "redrawn", place_shapes=list(latest.values()), cbsa_shapes=sample.table("cbsa_shapes")
+    )
     old, new = (by_key(data.expected("place_metro_assignment"), "place_2020_id") for data in (sample, redrawn))
     expected = []
     for key, change in latest.items():
         before, after = (assigned.get(key, {}).get("cbsa_2020_id") for assigned in (old, new))
         overlap = {"intersection_area": new.get(key, {}).get("intersection_area"), "moved": before != after}
-        expected.append({"place_2020_id": key, "change_id": change["change_id"], "old_cbsa_id": before, "new_cbsa_id": after, **overlap})
-    assert_same_rows(deliver(revisions.stream_metro_assignment, "place_revisions", "place_shapes", "cbsa_shapes"), expected)
+        expected.append(
+            {
+                "place_2020_id": key,
+                "change_id": change["change_id"],
+                "old_cbsa_id": before,
+                "new_cbsa_id": after,
+                **overlap,
+            }
+        )
+    assert_same_rows(
+        deliver(revisions.stream_metro_assignment, "place_revisions", "place_shapes", "cbsa_shapes"), expected
+    )

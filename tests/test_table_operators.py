@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from homeground.operators import checks, lookup, quantiles
+from homeground.operators import checks, joins, quantiles
 from homeground.operators.clustering import k_means
 from homeground.operators.graph import connected_components, steps_to_nearest
 from homeground.operators.ranking import running_totals, top_per_key, with_next
@@ -23,13 +23,16 @@ def skewed_rows():
     """(key, x, y) where one key holds most rows and one value holds a third of that key."""
     draw = random.Random(1)
     rows = [("hot", draw.choice([7.0, draw.gauss(0, 100), draw.random()]), draw.random()) for _ in range(2500)]
-    rows += [(f"key{draw.randrange(30)}", float(draw.randrange(-3, 9)), draw.choice([None, math.nan, 0.5])) for _ in range(200)]
+    rows += [
+        (f"key{draw.randrange(30)}", float(draw.randrange(-3, 9)), draw.choice([None, math.nan, 0.5]))
+        for _ in range(200)
+    ]
     return [*rows, *[("blank", None, math.nan)] * 60, ("hot", math.nan, None), (None, 1.0, 1.0)]
 
 
 @pytest.mark.parametrize(("max_group_rows", "max_broadcast_keys"), [(10_000, 100), (8, 100), (8, 1)])
 def test_quantiles_are_exact_on_every_path(spark, monkeypatch, max_group_rows, max_broadcast_keys):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", max_broadcast_keys)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_keys)
     wanted = {"low": ("x", 0.1), "middle": ("x", 0.5), "top": ("x", 1.0), "other": ("y", 0.5)}
     groups = defaultdict(lambda: {"x": [], "y": []})
     for key, *values in skewed_rows():
@@ -37,12 +40,17 @@ def test_quantiles_are_exact_on_every_path(spark, monkeypatch, max_group_rows, m
             groups[key][name] += [] if value is None or math.isnan(value) else [value]
     expected = [
         {"key": key, "valued": len(values["x"])}
-        | {name: float(np.quantile(values[column], q)) if values[column] else None for name, (column, q) in wanted.items()}
+        | {
+            name: float(np.quantile(values[column], q)) if values[column] else None
+            for name, (column, q) in wanted.items()
+        }
         for key, values in groups.items()
         if key is not None
     ]
     rows = frame(spark, skewed_rows(), "key string, x double, y double")
-    result = quantiles.exact_quantiles(rows, ["key"], wanted, F.count("x").alias("valued"), max_group_rows=max_group_rows)
+    result = quantiles.exact_quantiles(
+        rows, ["key"], wanted, F.count("x").alias("valued"), max_group_rows=max_group_rows
+    )
     assert_same_rows(result, expected)
 
 
@@ -59,7 +67,9 @@ def test_running_totals_carry_across_slices(spark):
 def test_next_value_carries_across_slices(spark):
     rows = [("hot", n) for n in range(500)] + [("other", 3), ("other", 4), ("single", 1)]
     result = by_key(with_next(frame(spark, rows, "key string, n int"), ["key"], "n", "next"), "key", "n")
-    assert {key: row["next"] for key, row in result.items()} == {(k, n): n + 1 if (k, n + 1) in rows else None for k, n in rows}
+    assert {key: row["next"] for key, row in result.items()} == {
+        (k, n): n + 1 if (k, n + 1) in rows else None for k, n in rows
+    }
 
 
 def test_top_rows_per_key(spark):

@@ -9,19 +9,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from homeground.folders import Folder
 from homeground.functions.geometry import GEOMETRY
 from homeground.plans import exports
 from homeground.sinks import keyed_table
-from homeground.sinks.csv import read_csv, write_csv, write_quoted_csv
+from homeground.sinks.csv import write_csv, write_quoted_csv
 from homeground.sinks.files import write_files
-from homeground.sinks.geoparquet import read_geoparquet, write_geoparquet
+from homeground.sinks.geoparquet import write_geoparquet
 from homeground.sinks.keyed_table import KeyedTable
 from homeground.sinks.output import Output
 from homeground.sinks.shapefiles import short_names, write_shapefiles
 from homeground.sources.shapefiles import parse_shapefiles
+from homeground.sources.stored import read_csv, read_geoparquet
 from homeground.sources.tables import read_downloads
 from tests import brute_force as brute
 from tests.brute_force import box
@@ -53,7 +53,9 @@ def test_csv_reads_back_unchanged_from_many_shards(spark, folder, write):
 
 def test_quoted_csv_quotes_text_only(spark, folder):
     write_quoted_csv(frame(spark, AWKWARD_ROWS[::3], AWKWARD_SCHEMA).coalesce(1), folder)
-    lines = ['"id","name","amount","count"', '"007","Cañon ""Old"", CO & more ",12000000,-666666666', f'"010",,,{2**62}']
+    lines = [
+        '"id","name","amount","count"', '"007","Cañon ""Old"", CO & more ",12000000,-666666666', f'"010",,,{2**62}'
+    ]
     assert text_of(folder).splitlines() == lines
 
 
@@ -110,7 +112,9 @@ def test_geojson_export(spark, sample, tmp_path):
     assert by_key([feature["properties"] for feature in features], "place_2020_id") == expected
     for feature in features:
         key, shape = feature["properties"]["place_2020_id"], feature["geometry"]["coordinates"]
-        assert json.loads(result[key]["feature"]) == feature and result[key]["place_name"] == expected[key]["place_name"]
+        assert json.loads(
+            result[key]["feature"]
+        ) == feature and result[key]["place_name"] == expected[key]["place_name"]
         assert brute.is_valid(shape) and brute.mismatch(shape, [shapes[key]], bool) < 1e-11
         assert close(result[key]["area"], sum(map(brute.signed_area, brute.rings_of(shape))))
 
@@ -119,7 +123,9 @@ def test_shapefile_export(spark, sample, tmp_path):
     def as_stored(value):
         return value.rstrip(" ") or None if isinstance(value, str) else value
 
-    expected = [{name: as_stored(value) for name, value in row.items()} for row in sample.expected("place_affordability")]
+    expected = [
+        {name: as_stored(value) for name, value in row.items()} for row in sample.expected("place_affordability")
+    ]
     areas = {row["geoid"]: brute.area(polygons(row)) for row in sample.rows("place_shapes")}
     result = by_key(exports.export_shapefile_zip(spark, sample.path, str(tmp_path)), "place_2020_id")
     assert len(result) == len(expected) and all(close(row["area"], areas[key]) for key, row in result.items())
@@ -158,7 +164,9 @@ def test_keyed_table_keeps_the_newest_change_through_summaries(spark, folder, mo
     monkeypatch.setattr(keyed_table, "CHANGE_SETS_PER_SUMMARY", 2)
     table = KeyedTable(Output(folder), "things", "key string, version int", ["key"], ["version"])
     table.initialise(lambda: frame(spark, [("a",), ("a",), ("b",), ("c",), ("c",), (None,)], "key string"))
-    batches = [[("a", 2, False), ("a", 1, True)], [("b", 5, True)], [("d", 1, False)], [("b", 4, False), ("a", 3, False)]]
+    batches = [
+        [("a", 2, False), ("a", 1, True)], [("b", 5, True)], [("d", 1, False)], [("b", 4, False), ("a", 3, False)]
+    ]
     for batch in [*batches, *batches[:2]]:
         table.upsert(frame(spark, batch, "key string, version int, deleted boolean"))
     assert sorted(table.read().collect(), key=str) == [("a", 3), ("c", None), ("c", None), ("d", 1), (None, None)]
