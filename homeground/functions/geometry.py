@@ -86,7 +86,7 @@ def polygon_area(geometry: ColumnOrName) -> Column:
 
 def largest_polygon(geometry: ColumnOrName) -> Column:
     """The rings of the polygon with the largest shell."""
-    sized = F.transform(polygons_of(geometry), lambda rings: F.struct(ring_area(rings[0]), rings.alias("rings")))
+    sized = F.transform(polygons_of(geometry), lambda rings: F.struct(ring_area(F.get(rings, 0)), rings.alias("rings")))
     return F.array_max(sized)["rings"]
 
 

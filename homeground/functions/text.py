@@ -52,7 +52,7 @@ def lines_of(text: ColumnOrName) -> Column:
 
 
 def csv_fields(line: ColumnOrName) -> Column:
-    """The fields of a CSV line, still quoted. Unlike `from_csv`, this tells how many there are."""
+    """The fields of a CSV line, still quoted. Unlike `from_csv`, this needs no fixed layout."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
 
 

@@ -101,9 +101,10 @@ def _thin_per_zoom(layer: DataFrame, zooms: range) -> DataFrame:
     return (
         layer.withColumn("polygons", map_points(polygons_of(to_wgs84("geometry")), on_square))
         .withColumn("zoom", F.explode(F.lit(list(zooms))))
+        .hint("rebalance")
         .withColumn("side", F.pow(2.0, F.col("zoom") - zooms[-1]))
         .select(*labels_of(layer), "zoom", map_points("polygons", shrunk).alias("polygons"))
-        .withColumn("polygons", shapes.thin("polygons", tolerance=THINNING / (EXTENT << zooms[-1])))
+        .withColumn("polygons", shapes.thin("polygons", tolerance=THINNING / (EXTENT << zooms[-1]), known_valid=True))
     )
 
 

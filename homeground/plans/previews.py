@@ -73,7 +73,8 @@ def approx_water_share(spark: SparkSession, data_dir: str) -> DataFrame:
         land_of(read_places(spark, data_dir).drop("place_name"), read_water(spark, data_dir))
         .select("place_2020_id", "state", "area_before", "area", "met")
         .where(F.col("area_before") > NEGLIGIBLE)
-        .selectExpr("place_2020_id", "state", "if(met, greatest(0, 1 - area / area_before), 0) AS water_share")
+        .withColumn("water_share", F.expr("if(met, greatest(0, least(1, 1 - area / area_before)), 0)"))
+        .select("place_2020_id", "state", "water_share")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeground.functions import shapes
+from homeground.functions import computed_once, shapes
 from homeground.functions.geometry import (
     GEOMETRY,
     KNOWN_SRIDS,
@@ -20,6 +20,7 @@ from homeground.functions.geometry import (
 )
 from homeground.functions.numbers import nan_to_null
 from homeground.functions.wkb import OK, from_wkb
+from homeground.kernels.batches import MAX_DEGREES
 from homeground.operators.ranking import first_per_key, latest_per_key, with_next
 from homeground.plans.home_values import GROWTH, PLACE_VALUES_SCHEMA, VALUE, match_blocks, place_medians
 from homeground.plans.layers import PLACE_ATTRIBUTES, PLACE_NAMES, read_places
@@ -60,13 +61,16 @@ def decode_changes(changes: DataFrame) -> DataFrame:
 
 def screen_changes(changes: DataFrame) -> DataFrame:
     """Each boundary change once: in EPSG:4326 if it is usable, else with a `reason` and its bytes."""
-    reason = F.when(F.col("status") != OK, F.concat("status", F.lit(" shape"))).when(
-        ~F.col("srid").isin(*KNOWN_SRIDS).eqNullSafe(True), "unknown reference system"
+    off_the_globe = F.exists(F.flatten(points_of(to_wgs84("geometry"))), lambda degrees: F.abs(degrees) > MAX_DEGREES)
+    reason = (
+        F.when(F.col("status") != OK, F.concat("status", F.lit(" shape")))
+        .when(F.isnull("srid") | ~F.col("srid").isin(*KNOWN_SRIDS), "unknown reference system")
+        .when(off_the_globe, "coordinates do not fit the reference system")
     )
     usable = F.isnull("reason")
     return (
         decode_changes(changes)
-        .withColumn("reason", reason)
+        .withColumn("reason", computed_once(reason))
         .withColumns({"geometry": F.when(usable, to_wgs84("geometry")), "wkb": F.when(~usable, F.col("wkb"))})
         .drop("status")
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from homeground.functions import computed_once
 from homeground.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, parse_number
-from homeground.functions.text import csv_fields, csv_value, lines_of
+from homeground.functions.text import lines_of
 
 # Layout of a shard: a line of names and a line of labels, then these fields in Latin-1.
 FILE_PREFIX = "xwalk2022"
@@ -20,15 +21,17 @@ def parse_crosswalk_files(files: DataFrame, prefix: str = FILE_PREFIX) -> DataFr
     A rejected line has its `reason` and the `line` as written. Spark's CSV reader cannot number
     lines, and the number decides which of a block's lines counts.
     """
+    schema = ", ".join(f"{name} string" for name in (*COLUMNS, "misfit"))
+    options = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
     lines = (
         files.where(F.substring_index("file_path", "/", -1).startswith(prefix))
         .select("file_path", F.posexplode(lines_of(F.decode("content", "ISO-8859-1"))).alias("index", "line"))
         .where((F.col("index") >= HEADER_LINES) & (F.col("line") != ""))
         .hint("rebalance")
-        .withColumn("fields", csv_fields("line"))
+        .withColumn("fields", computed_once(F.from_csv("line", schema, options)))
     )
-    fits = F.size("fields") == len(COLUMNS)
-    cells = {name: F.when(fits, csv_value(F.get("fields", index))) for index, name in enumerate(COLUMNS)}
+    fits = F.isnull("fields.misfit")
+    cells = {name: F.when(fits, F.col("fields")[name]) for name in COLUMNS}
     cells["pop20"] = parse_number(cells["pop20"], INTEGER_TEXT, "int")
     cells["afact"] = parse_number(cells["afact"], DECIMAL_TEXT, "double")
     return lines.select(

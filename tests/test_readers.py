@@ -44,8 +44,9 @@ def quarantined(spark, output_dir, name, *columns):
 
 
 def number(text, kind=float):
+    """The cell as a finite double or a 32-bit integer, else None."""
     try:
-        return value if math.isfinite(value := kind(text)) else None
+        return value if abs(value := kind(text)) < (2**31 if kind is int else math.inf) else None
     except ValueError:
         return None
 
@@ -91,6 +92,13 @@ def test_crosswalk_files_of_the_sample(spark, sample):
     )
 
 
+def test_odd_crosswalk_lines(spark, tables):
+    lines = ["1,2,3,4,5,6,7,8,9"] * 3 + [",,,,,,,,", '#1, 2 ,"",NA,null,\\N,"a,""b""\\",1.5,1e-2', "", "1,2,3,4,5,6,7,8"]
+    lines += ["1,2,3,4,5,6,7,8,9,", '1,2,3,4,5,6,"cut, off', '1,2,3,4,5,6,a"b,99999999999,NaN\r']
+    files = as_files({"a/xwalk2022": "\n".join(lines).encode(), "a/xwalk2022_empty.csv": b""})
+    assert_same_rows(downloads.read_crosswalk_files(spark, tables(raw_files=files).path), list(crosswalk_lines(files)))
+
+
 def test_odd_block_archives(spark, tables, tmp_path):
     header = ",".join(BLOCK_COLUMNS)
     odd = '\N{BOM}"avg_annual_hpa_2012_2024",use,block_2020,p50_avm_202312\r\n'
@@ -322,6 +330,7 @@ def test_reprojecting_and_merging_boundary_changes(spark, tables, tmp_path):
         change(4, "kept", wkb(metres)[:20], day=9),
         change(5, "new", wkb([[box(0, 0, 3, 3)]]), 4326, name="first"),
         change(6, "new", wkb([]), name="second"),
+        change(7, "kept", wkb(metres), 4326),
     ]
     old = [
         {"geoid": "redrawn", "namelsad": "Old", "stusps": "AA", "geometry": {"srid": 4269, "polygons": []}},
@@ -339,7 +348,7 @@ def test_reprojecting_and_merging_boundary_changes(spark, tables, tmp_path):
             ("redrawn", "Old", "BB", "updated", 1, 5, pytest.approx(1)),
         ]
         assert len(Output.at(spark, str(tmp_path)).attempts("revised_places_changes")) == 1
-    assert quarantined(spark, tmp_path, "boundary_changes", "change_id") == {(3,), (4,)}
+    assert quarantined(spark, tmp_path, "boundary_changes", "change_id") == {(3,), (4,), (7,)}
 
 
 def test_decoded_sample_shapes_encode_back_to_the_same_bytes(spark, sample, tmp_path):
