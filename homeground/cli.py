@@ -1,4 +1,4 @@
-"""Run one job from the command line: `python -m homeground JOB DATA_DIR OUTPUT_DIR`."""
+"""Run jobs from the command line: `python -m homeground JOB DATA_DIR OUTPUT_DIR [--also JOB ...]`."""
 
 from __future__ import annotations
 
@@ -8,14 +8,18 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from homeground import plans, streaming
+from homeground.folders import Folder
+from homeground.plans.study import sharing_first_steps
 from homeground.session import build_session
 from homeground.sinks.output import Output
 
 Job = Callable[..., DataFrame]
 
+ALSO_HELP = "further jobs to run on the same inputs; tables that they have in common are computed once"
+
 
 def find_jobs() -> dict[str, Job]:
     """The jobs by name: what the modules of `plans` and `streaming` list as their `JOBS`."""
@@ -28,23 +32,32 @@ def find_jobs() -> dict[str, Job]:
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="homeground", description="Run one housing analytics job on Spark.")
+    parser = argparse.ArgumentParser(prog="homeground", description="Run housing analytics jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         command.add_argument("data_dir", help="folder of the inputs")
         command.add_argument("output_dir", help="folder for the job's datasets and, under results/, its result")
+        command.add_argument("--also", nargs="+", default=[], choices=jobs, metavar="JOB", help=ALSO_HELP)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.default is False:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", action="store_true")
     return parser
 
 
+def run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str, **switches: bool) -> Folder:
+    """Run a job and publish its result as Parquet under `results/`."""
+    location = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
+    result = job(spark, data_dir, **location, **switches)
+    return Output.at(spark, output_dir).publish(f"results/{job.__name__}", result)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
-    options = vars(_parser(jobs).parse_args(arguments))
-    name, data_dir, output_dir = (options.pop(key) for key in ("job", "data_dir", "output_dir"))
-    if "output_dir" in inspect.signature(jobs[name]).parameters:
-        options["output_dir"] = output_dir
+    switches = vars(_parser(jobs).parse_args(arguments))
+    first, further, data_dir, output_dir = (switches.pop(key) for key in ("job", "also", "data_dir", "output_dir"))
     spark = build_session()
-    print(Output.at(spark, output_dir).publish(f"results/{name}", jobs[name](spark, data_dir, **options)).path)
+    with sharing_first_steps():
+        print(run_job(spark, jobs[first], data_dir, output_dir, **switches).path)
+        for name in further:
+            print(run_job(spark, jobs[name], data_dir, output_dir).path)

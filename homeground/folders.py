@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -20,11 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _locate(self, path: str):
+    def _locate(self, path: str) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
     @cached_property
-    def _files(self):
+    def _files(self) -> JavaObject:
         return self._locate(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @cached_property
@@ -42,6 +43,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(location))
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._locate((self / name).path), self._locate((self / new_name).path)):
+            raise OSError(f"Could not rename {name} in {self.path}")
+
     def write(self, name: str, content: bytes = b"") -> str:
         """Create a small file, failing if it exists, and give its path."""
         path = (self / name).path

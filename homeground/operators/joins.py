@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from homeground.session import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_FILTER_KEYS = 1000
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,6 +28,17 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return join_summary(rows, totals, keys).select(*rows.columns, *totals.columns[len(keys) :])
 
 
+def having_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in `others`.
+
+    A few keys become a filter, with which a Parquet scan skips most of a large table; more are joined.
+    """
+    keys = others.select(key).distinct()
+    if len(found := keys.take(MAX_FILTER_KEYS + 1)) > MAX_FILTER_KEYS:
+        return join_summary(rows, keys, [key], "left_semi")
+    return rows.where(F.col(key).isin([row[key] for row in found]))
+
+
 def as_lookup(narrow_rows: DataFrame) -> DataFrame | None:
     """Compute a table of exceptions, such as hot keys, once for joining; give None if it is empty.
 

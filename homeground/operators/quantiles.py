@@ -7,6 +7,7 @@ lies, and only the values in that bracket are ranked, across tasks, by `running_
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -109,25 +110,35 @@ def _brackets(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], qua
 def _by_ranking(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], quantiles: Quantiles) -> DataFrame:
     """Per key, `_ranked` as a struct of its quantiles.
 
-    Values outside a bracket are moved to its ends. That changes no rank within it, and lets them
-    add up to two rows before the shuffle.
+    Values outside a bracket become infinite. That changes no rank within it, and lets them add up
+    to two rows before the shuffle. A bracket that missed would raise an error, not give a wrong value.
     """
 
-    def clamped(name: str) -> Column:
-        (column, fraction), bracket = quantiles[name], F.col("_bracket")[name]
-        value = F.when(F.isnotnull(column), F.greatest(bracket[0], F.least(bracket[1], column)))
-        return F.struct(F.lit(name).alias("_name"), F.lit(float(fraction)).alias("_fraction"), value.alias("_value"))
-
-    bracketed = rows.join(as_lookup(_brackets(rows, keys, measures, quantiles)), list(keys))
-    values = bracketed.select(*keys, F.inline(F.array(*map(clamped, quantiles))))
-    group, position = [*keys, "_name", "_fraction"], "(_rows_total - 1) * _fraction"
+    def measured(name: str) -> Column:
+        column, fraction = quantiles[name]
+        return F.struct(
+            F.lit(name).alias("_name"),
+            F.lit(float(fraction)).alias("_fraction"),
+            F.coalesce(F.col("_bracket")[name][0], F.lit(-math.inf)).alias("_floor"),
+            F.coalesce(F.col("_bracket")[name][1], F.lit(math.inf)).alias("_ceiling"),
+            F.col(column).cast("double").alias("_value"),
+        )
+
+    value, floor, ceiling = F.col("_value"), F.col("_floor"), F.col("_ceiling")
+    values = (
+        rows.join(as_lookup(_brackets(rows, keys, measures, quantiles)), list(keys))
+        .select(*keys, F.inline(F.array(*map(measured, quantiles))))
+        .withColumn("_value", F.when(value < floor, -math.inf).when(value > ceiling, math.inf).otherwise(value))
+    )
+    group, position = [*keys, "_name", "_fraction", "_floor", "_ceiling"], "(_rows_total - 1) * _fraction"
     low, high = (f"max(if(_rows_below <= {side}({position}), _value, NULL))" for side in ("floor", "ceil"))
+    missed = F.raise_error("A quantile lies outside the bracket that its sketch gave")
     return (
         running_totals(values, group, "_value", {"_rows": F.lit(1)})
         .groupBy(*group)
         .agg(F.expr(_between(low, high, f"max({position})")).alias("_value"))
         .groupBy(*keys)
         .pivot("_name", list(quantiles))
-        .max("_value")
+        .agg(F.max(F.when(value.between(floor, ceiling), value).otherwise(missed)))
         .select(*keys, F.struct(*quantiles).alias("_ranked"))
     )

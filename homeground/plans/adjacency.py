@@ -65,7 +65,7 @@ def market_regions(places: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def border_value_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each place the cheapest place next door, to show where values jump at a city line."""
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     places, pairs = _with_neighbour_pairs(study, lambda: study.place_values.select("place_2020_id", "avm_2023"))
     return (
         _between(_adjoining(pairs), places.where("avm_2023 > 0"))
@@ -82,7 +82,7 @@ def border_value_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclusionary_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find contiguous belts of exclusionary places."""
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     places, pairs = _with_neighbour_pairs(study, lambda: study.mapped.where(is_exclusionary()))
     places = places.select("place_2020_id", "cbsa_2020_id", "avm_income_ratio")
     members = _grouped(places, _between(pairs, places), "cluster_id")
@@ -97,7 +97,7 @@ def exclusionary_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def steps_to_inclusive_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many city lines a household must cross from each place to reach an inclusive one."""
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     targets, pairs = _with_neighbour_pairs(study, lambda: study.mapped.where(F.col("class_rank") < AT_RISK_RANK))
     reached = steps_to_nearest(pairs.select("place_a", "place_b"), targets.select("place_2020_id"))
     return study.places.select("place_2020_id").join(
@@ -107,7 +107,7 @@ def steps_to_inclusive_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contiguous_market_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge adjoining places with similar values and appreciation into contiguous housing markets."""
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     columns = "place_2020_id", "avm_2023", f"{GROWTH} AS hpa_2012_2024", "ln(avm_2023) AS log_value"
     places, pairs = _with_neighbour_pairs(study, lambda: study.place_values.where("avm_2023 > 0").selectExpr(*columns))
     return with_group_totals(

@@ -78,7 +78,7 @@ def write_dictionary(output: Output, classified: DataFrame) -> None:
 
 def export_geojson(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the classified places with their shapes as GeoJSON, and list the features written."""
-    return write_geojson_export(Output.at(spark, output_dir), releasable_places(Study(spark, data_dir))).select(
+    return write_geojson_export(Output.at(spark, output_dir), releasable_places(Study.of(spark, data_dir))).select(
         "place_2020_id",
         "place_name",
         "avm_income_ratio",
@@ -90,7 +90,7 @@ def export_geojson(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def export_shapefile_zip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the classified places as zipped shapefiles, and list the records written."""
-    written = write_shapefile_export(Output.at(spark, output_dir), releasable_places(Study(spark, data_dir)))
+    written = write_shapefile_export(Output.at(spark, output_dir), releasable_places(Study.of(spark, data_dir)))
     return read_shapefile_export(written).select(
         "place_2020_id",
         "place_name",
@@ -106,7 +106,7 @@ def export_shapefile_zip(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def data_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the description of each released column, and count the places that have it filled."""
-    classified = Study(spark, data_dir).classified
+    classified = Study.of(spark, data_dir).classified
     write_dictionary(Output.at(spark, output_dir), classified)
     entries = (
         F.struct(F.lit(name).alias("column_name"), F.lit(text).alias("description"), F.count(name).alias("filled_rows"))

@@ -73,12 +73,10 @@ def tract_medians(values: DataFrame, *aggregates: Column) -> DataFrame:
 def name_conflicts(matched: DataFrame) -> DataFrame:
     """The place ids that come with more than one name or state abbreviation."""
     return (
-        matched.groupBy("place_2020_id")
-        .agg(
-            F.count_distinct("placename", "stab").alias("names"),
-            F.min("placename").alias("first_name"),
-            F.max("placename").alias("last_name"),
-        )
+        matched.select("place_2020_id", "placename", "stab")
+        .distinct()
+        .groupBy("place_2020_id")
+        .agg(F.count("*").alias("names"), F.min("placename").alias("first_name"), F.max("placename").alias("last_name"))
         .where("names > 1")
     )
 

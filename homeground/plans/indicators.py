@@ -28,7 +28,7 @@ def _with_true_ratio(ratios: DataFrame) -> DataFrame:
 
 def metro_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each metro: its own ratio, and how many of its residents live in exclusionary places."""
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     places = study.mapped
     blocks = checkpoint(study.matched.join(places, "place_2020_id").select("cbsa_2020_id", VALUE))
     residents = study.crosswalk.groupBy("place_2020_id").agg(F.expr("coalesce(sum(pop20), 0) AS residents"))
@@ -58,7 +58,7 @@ def metro_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tract_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the ratio and its classes down to tracts, through the metro of each tract's main place."""
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     assignment, incomes, tracts, main_places = side_by_side(
         spark,
         lambda: study.assignment,
@@ -77,7 +77,7 @@ def tract_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def affordable_block_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what share of each place's blocks a household with the metro's median income could afford."""
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     places = study.ratios.where("cbsa_income_2022 > 0")
     rank = F.coalesce(class_rank(rounded(F.col(VALUE) / F.col("cbsa_income_2022"))), F.lit(1))
     return (
@@ -98,7 +98,7 @@ def affordable_block_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_shares_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count places per affordability class in every state and in the nation, empty classes included."""
-    places = Study(spark, data_dir).classified.select(
+    places = Study.of(spark, data_dir).classified.select(
         own_state_and_all(parent_id("place_2020_id", "state")).alias("state_code"),
         F.col("avm_income_ratio_category").alias("category"),
         "hpa_2012_2024",
@@ -117,7 +117,7 @@ def class_shares_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def least_affordable_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five least affordable places of every metro, against the metro's median ratio."""
-    places, metro = _with_true_ratio(Study(spark, data_dir).ratios), ["cbsa_2020_id"]
+    places, metro = _with_true_ratio(Study.of(spark, data_dir).ratios), ["cbsa_2020_id"]
     return (
         top_per_key(places, metro, [F.desc("avm_income_ratio"), "place_2020_id"], PLACES_PER_METRO)
         .join(exact_medians(places, metro, {"metro_median": "avm_income_ratio"}), metro)
@@ -134,7 +134,7 @@ def least_affordable_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_ratio_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every place by its value-to-income ratio, highest first, in its state and in the nation."""
-    places = _with_true_ratio(Study(spark, data_dir).ratios).select("place_2020_id", "state", "avm_income_ratio")
+    places = _with_true_ratio(Study.of(spark, data_dir).ratios).select("place_2020_id", "state", "avm_income_ratio")
     scopes = places.selectExpr("*", "stack(2, true, '', false, state) AS (national, scope)")
     keys = ["national", "scope"]
     ranks = running_totals(scopes, keys, "avm_income_ratio", {"places": F.lit(1)}).selectExpr(
@@ -159,7 +159,7 @@ def class_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     survey_value = F.col("place_home_value_census_2022")
     factor = F.when((F.col("avm_2023") > 0) & survey_value.between(1, TOP_HOME_VALUE), F.col("avm_2023") / survey_value)
     return exact_medians(
-        Study(spark, data_dir).classified.withColumn("factor", factor),
+        Study.of(spark, data_dir).classified.withColumn("factor", factor),
         ["avm_income_ratio_category", "census_income_ratio_category"],
         {"median_model_to_survey": "factor"},
         F.count("*").alias("places"),
@@ -170,7 +170,7 @@ def class_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratio_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the survey's margins of error around each survey-based ratio and flag uncertain classes."""
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     assignment, estimates = side_by_side(spark, lambda: study.assignment, lambda: study.estimates)
     usable = estimates.where("estimate > 0 AND margin >= 0")
     ratio, margin = F.col("census_income_ratio"), F.col("margin")
@@ -194,7 +194,7 @@ def metro_value_sorting(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Near 1, city lines sort cheap homes from expensive ones; near 0, every place has a similar mix.
     """
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     matched, assignment = side_by_side(spark, lambda: study.matched, lambda: study.assignment)
     places = (
         valued(matched)

@@ -69,18 +69,18 @@ def write_map_layer(output: Output, exported: DataFrame) -> DataFrame:
 def map_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the map-ready layer from the GeoJSON export, so that the map shows what was published."""
     output = Output.at(spark, output_dir)
-    return write_map_layer(output, write_geojson_export(output, releasable_places(Study(spark, data_dir))))
+    return write_map_layer(output, write_geojson_export(output, releasable_places(Study.of(spark, data_dir))))
 
 
 def map_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the classes that occur on the map. Colours follow the rank, so legend and map agree."""
     label, color = F.col("avm_income_ratio_category").alias("label"), fill_color("class_rank").alias("fill_color")
-    return Study(spark, data_dir).mapped.groupBy("class_rank", label, color).agg(F.count("*").alias("places"))
+    return Study.of(spark, data_dir).mapped.groupBy("class_rank", label, color).agg(F.count("*").alias("places"))
 
 
 def map_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the bounding box at which the map opens; it does not wrap around longitude 180."""
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     limits = (extreme(name).alias(name) for extreme, name in zip((F.min, F.min, F.max, F.max), LON_LAT_BOUNDS))
     boxes = study.places.select("place_2020_id", *bounds(points_of("geometry")))
     return boxes.join(study.mapped, "place_2020_id", "left_semi").agg(F.count("*").alias("places"), *limits)
@@ -88,7 +88,7 @@ def map_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metro_outline_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the background layer: the metros that meet a mapped place, with all mapped places cut out."""
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     return (
         erase(study.metros, study.with_shapes(study.mapped))
         .where(F.col("met") & (F.col("area") > NEGLIGIBLE))
@@ -99,7 +99,7 @@ def metro_outline_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metro_class_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each metro's places by class into an overview layer, with the share of the metro covered."""
-    study, keys = Study(spark, data_dir), ["cbsa_2020_id", "class_rank"]
+    study, keys = Study.of(spark, data_dir), ["cbsa_2020_id", "class_rank"]
     places = study.with_shapes(study.mapped).select(*keys, "geometry")
     return (
         clip_union(places, study.metros.drop("cbsa_name"), by=["cbsa_2020_id"])
@@ -111,7 +111,7 @@ def metro_class_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_tile_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the mapped places per web map tile, so that a large map can load by area and zoom."""
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     places = study.with_shapes(study.mapped.select("place_2020_id", "class_rank", "avm_income_ratio"))
     return exact_medians(
         checkpoint(covered_tiles(places, ZOOMS)),
@@ -124,7 +124,7 @@ def map_tile_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_vector_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the map layer as a pyramid of clipped, thinned vector tiles, and list the tiles."""
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     layer = style_places(study.with_shapes(study.classified)).drop("avm_income_ratio_category", *DOLLAR_COLUMNS)
     tiles = cut_vector_tiles(checkpoint(made_valid(layer)), "place_2020_id", "places", ZOOMS)
     stored = Output.at(spark, output_dir).table("vector_tiles", tiles.withColumn("bytes", F.length("tile")))
@@ -136,7 +136,7 @@ def map_search_index(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Pin and box are those of the place's largest polygon, so outlying islands do not pull them away.
     """
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     named = study.mapped.dropna(subset="place_name").select("place_2020_id", "place_name", "state")
     entries = (
         made_valid(study.with_shapes(named))

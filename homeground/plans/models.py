@@ -119,7 +119,7 @@ def segment_tracts(tracts: DataFrame, segments: int = MARKET_SEGMENTS) -> DataFr
 
 def predict_place_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn model values from survey values, to estimate them where the valuation model has none."""
-    study, output = Study(spark, data_dir), Output.at(spark, output_dir)
+    study, output = Study.of(spark, data_dir), Output.at(spark, output_dir)
     labels, surveyed = side_by_side(spark, lambda: study.place_values, lambda: study.survey_values)
     places = (
         surveyed.toDF("place_2020_id", "survey_value")
@@ -133,7 +133,7 @@ def predict_place_values(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def impute_block_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate home values for blocks that have none, from the valued blocks around them."""
-    study, output = Study(spark, data_dir), Output.at(spark, output_dir)
+    study, output = Study.of(spark, data_dir), Output.at(spark, output_dir)
     positive = valued(study.table("block_values")).where(F.col(VALUE) > 0)
     crosswalk, labels = side_by_side(
         spark, lambda: study.crosswalk, lambda: exact_medians(positive, ["block_2020"], {"known_value": VALUE})

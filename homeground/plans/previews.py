@@ -19,7 +19,7 @@ DISTINCT_SKETCH_BITS = 14
 
 def approx_place_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview place medians in one pass, even where one place holds a huge share of the blocks."""
-    study, median = Study(spark, data_dir), F.percentile_approx(VALUE, 0.5, QUANTILE_ACCURACY)
+    study, median = Study.of(spark, data_dir), F.percentile_approx(VALUE, 0.5, QUANTILE_ACCURACY)
     return (
         match_blocks(valued(study.table("block_values")), study.crosswalk)
         .groupBy("place_2020_id")

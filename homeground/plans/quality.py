@@ -139,7 +139,7 @@ def screen_block_values(values: DataFrame) -> DataFrame:
 
 def rollup_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the roll-ups: unique ids, a known place, size, state coverage and a plausible median."""
-    study, output = Study(spark, data_dir), Output.at(spark, output_dir)
+    study, output = Study.of(spark, data_dir), Output.at(spark, output_dir)
     places, tracts = side_by_side(
         spark, lambda: study.place_values, lambda: checkpoint(tract_medians(study.table("block_values")))
     )
@@ -187,13 +187,13 @@ def boundary_checks(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def release_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the classified places before release: size, coverage, ids, ratios, names and shapes."""
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     return Output.at(spark, output_dir).table("release_checks", release_report(study.with_shapes(study.classified)))
 
 
 def dropped_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain for every place that is missing from the map at which step it was lost."""
-    study = Study(spark, data_dir)
+    study = Study.of(spark, data_dir)
     classes = study.classified.select("place_2020_id", "avm_income_ratio_category")
     reason = (
         F.when(F.coalesce("polygons", F.lit(0)) == 0, "no_shape")

@@ -22,7 +22,7 @@ from homeground.functions.numbers import nan_to_null
 from homeground.functions.wkb import OK, from_wkb
 from homeground.kernels.batches import MAX_DEGREES
 from homeground.operators.ranking import first_per_key, latest_per_key, with_next
-from homeground.plans.home_values import GROWTH, PLACE_VALUES_SCHEMA, VALUE, match_blocks, place_medians
+from homeground.plans.home_values import GROWTH, PLACE_VALUES_SCHEMA, VALUE, match_blocks, place_medians, with_tract
 from homeground.plans.layers import PLACE_ATTRIBUTES, PLACE_NAMES, read_places
 from homeground.plans.study import Study
 from homeground.session import checkpoint, side_by_side
@@ -34,21 +34,21 @@ NEWEST_REVISION = ("revised_at", "revision_id")
 NEWEST_CHANGE = ("revised_at", "change_id")
 
 
-def _without_nan(blocks: DataFrame) -> DataFrame:
-    return blocks.withColumns({name: nan_to_null(name) for name in (VALUE, GROWTH)})
+def _as_stored(blocks: DataFrame) -> DataFrame:
+    """Block rows with null for NaN, and with their tract, by which they are looked up."""
+    return with_tract(blocks).withColumns({name: nan_to_null(name) for name in (VALUE, GROWTH)})
 
 
 def as_block_changes(revisions: DataFrame) -> DataFrame:
     """The revisions that name a block, as changes to the block table."""
-    changes = _without_nan(revisions.dropna(subset="block_2020"))
-    return changes.select("block_2020", VALUE, GROWTH, "revision_id", "revised_at", F.col("withdrawn").alias(DELETED))
+    return _as_stored(revisions.dropna(subset="block_2020")).withColumnRenamed("withdrawn", DELETED).drop("received_at")
 
 
 def open_block_table(output: Output, values: DataFrame) -> KeyedTable:
     """The stored block table; if there is none yet, it starts from the given values."""
-    schema = f"{SCHEMAS['block_values']}, revision_id bigint, revised_at timestamp"
+    schema = f"{SCHEMAS['block_values']}, revision_id bigint, revised_at timestamp, tract_2020_id string"
     table = KeyedTable(output, "revised_block_values", schema, ["block_2020"], NEWEST_REVISION)
-    table.initialise(lambda: _without_nan(values))
+    table.initialise(lambda: _as_stored(values).sortWithinPartitions("block_2020"))
     return table
 
 
@@ -87,12 +87,12 @@ def merge_block_revisions(spark: SparkSession, data_dir: str, output_dir: str |
         ),
     )
     table.upsert(as_block_changes(revisions))
-    return table.read().drop("revised_at")
+    return table.read().drop("revised_at", "tract_2020_id")
 
 
 def refresh_changed_places(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored medians of the places with corrected blocks, and list those whose value changed."""
-    study, place = Study(spark, data_dir), "place_2020_id"
+    study, place = Study.of(spark, data_dir), "place_2020_id"
     stored = KeyedTable(Output.at(spark, output_dir), "revised_place_values", PLACE_VALUES_SCHEMA, [place])
     revisions = as_block_changes(study.table("block_revisions"))
     crosswalk, changes = side_by_side(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,18 @@ from homeground.plans.survey import HOME_VALUES, INCOMES, latest_estimates, scre
 from homeground.session import checkpoint, side_by_side
 from homeground.sources.tables import read_table
 
+_shared: ContextVar[dict[tuple[SparkSession, str], Study]] = ContextVar("shared_studies")
+
+
+@contextmanager
+def sharing_first_steps() -> Iterator[None]:
+    """Let the jobs run inside compute their common tables only once. The inputs must not change meanwhile."""
+    token = _shared.set({})
+    try:
+        yield
+    finally:
+        _shared.reset(token)
+
 
 class Study:
     """The derived tables of one data folder. Each is computed when first asked for, and only once."""
@@ -20,6 +35,11 @@ class Study:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark, self.data_dir = spark, data_dir
 
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> Study:
+        """A new study, or within `sharing_first_steps` the one that the folder already has."""
+        return _shared.get({}).setdefault((spark, data_dir), cls(spark, data_dir))
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

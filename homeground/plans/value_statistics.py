@@ -56,7 +56,7 @@ def value_medians_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_place_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight block values by residents, so that nearly empty blocks do not sway a place's median."""
-    inhabited = valued(Study(spark, data_dir).matched).where("pop20 > 0")
+    inhabited = valued(Study.of(spark, data_dir).matched).where("pop20 > 0")
     low, high = (f"max(if(rows_below <= (rows_total - {n}) DIV 2, {VALUE}, NULL))" for n in (1, 0))
     return (
         running_totals(inhabited, ["place_2020_id"], VALUE, {"residents": F.col("pop20"), "rows": F.lit(1)})
@@ -72,7 +72,7 @@ def weighted_place_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_value_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the range of block values behind each place's median, from entry level to high end."""
     quantiles = {f"p{percent}": (VALUE, percent / 100) for percent in SPREAD_PERCENTILES}
-    blocks = valued(Study(spark, data_dir).matched)
+    blocks = valued(Study.of(spark, data_dir).matched)
     spread = exact_quantiles(blocks, ["place_2020_id"], quantiles, F.count("*").alias("valued_rows"))
     return spread.selectExpr("*", "if(p10 >= 1, p90 / p10, NULL) AS p90_to_p10")
 

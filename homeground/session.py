@@ -40,7 +40,10 @@ _shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; `master` defaults to that of spark-submit."""
+    """A session with the recommended settings, unless `settings` says otherwise.
+
+    `master` and everything else default to what spark-submit was given.
+    """
     builder = SparkSession.builder.appName("homeground").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import fnmatch
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StructField
@@ -35,6 +37,8 @@ def write_quoted_csv(rows: DataFrame, folder: Folder) -> None:
     opening = F.when(F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0, header).otherwise("")
     lines = rows.select(F.concat(opening, F.concat_ws(",", *map(cell, rows.schema))))
     lines.write.option("maxRecordsPerFile", 0).text(folder.path)
+    for shard in fnmatch.filter(folder.names(), "*.txt"):
+        folder.rename(shard, shard.removesuffix(".txt") + ".csv")
 
 
 def _as_text(field: StructField) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeground.functions.ids import UNKNOWN_STATE, parent_id
-from homeground.operators.joins import join_summary
+from homeground.operators.joins import having_keys
 from homeground.operators.overlay import largest_overlap
 from homeground.operators.ranking import latest_per_key
 from homeground.plans.home_values import GROWTH, VALUE, tract_medians, valued, with_tract
@@ -76,7 +76,7 @@ def reassignments(changes: DataFrame, places: DataFrame, metros: DataFrame) -> D
     def version(shapes: DataFrame, is_new: bool) -> DataFrame:
         return shapes.select(F.struct(place, F.lit(is_new).alias("is_new")).alias("version"), "geometry")
 
-    versions = version(places.join(changes, place, "left_semi"), False).union(version(changes, True))
+    versions = version(having_keys(places, changes, place), False).union(version(changes, True))
     found = (
         largest_overlap(versions, metros.drop("cbsa_name"), "version", "cbsa_2020_id")
         .groupBy(f"version.{place}")
@@ -104,8 +104,8 @@ def stream_tract_values(spark: SparkSession, data_dir: str, output_dir: str | No
     def update(revisions: DataFrame, _batch_id: int) -> None:
         changes = as_block_changes(revisions)
         blocks.upsert(changes)
-        touched = with_tract(changes).select(tract).distinct()
-        medians = summarise(checkpoint(join_summary(with_tract(blocks.read()), touched, [tract], "left_semi")))
+        touched = changes.select(tract).distinct()
+        medians = summarise(checkpoint(having_keys(blocks.read(), changes, tract)))
         tracts.upsert(medians.join(touched, tract, "right").withColumn(DELETED, F.isnull("block_rows")))
 
     catch_up(stream_table(spark, data_dir, "block_revisions").writeStream.foreachBatch(update), output, tracts.name)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from homeground.plans.study import Study
+from homeground.plans.study import sharing_first_steps
 from homeground.session import CHECKPOINT_SETTING, build_session
 from tests.support import Sample, write_tables
 
@@ -32,14 +32,7 @@ def sample(request):
 @pytest.fixture(scope="session", autouse=True)
 def one_study_per_folder():
     """Let all jobs on one data folder share their common first steps, to keep the suite short."""
-    states, construct = {}, Study.__init__
-
-    def share(study, spark, data_dir):
-        study.__dict__ = states.setdefault(data_dir, {})
-        construct(study, spark, data_dir)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Study, "__init__", share)
+    with sharing_first_steps():
         yield
 
 

@@ -93,7 +93,9 @@ def test_crosswalk_files_of_the_sample(spark, sample):
 
 
 def test_odd_crosswalk_lines(spark, tables):
-    lines = ["1,2,3,4,5,6,7,8,9"] * 3 + [",,,,,,,,", '#1, 2 ,"",NA,null,\\N,"a,""b""\\",1.5,1e-2', "", "1,2,3,4,5,6,7,8"]
+    lines = ["1,2,3,4,5,6,7,8,9"] * 3 + [
+        ",,,,,,,,", '#1, 2 ,"",NA,null,\\N,"a,""b""\\",1.5,1e-2', "", "1,2,3,4,5,6,7,8"
+    ]
     lines += ["1,2,3,4,5,6,7,8,9,", '1,2,3,4,5,6,"cut, off', '1,2,3,4,5,6,a"b,99999999999,NaN\r']
     files = as_files({"a/xwalk2022": "\n".join(lines).encode(), "a/xwalk2022_empty.csv": b""})
     assert_same_rows(downloads.read_crosswalk_files(spark, tables(raw_files=files).path), list(crosswalk_lines(files)))

@@ -10,9 +10,11 @@ from homeground.sinks.output import Output
 from tests.support import assert_same_rows
 
 
-def test_the_command_line_runs_a_job_and_publishes_its_result(spark, sample, tmp_path, capsys):
-    cli.main(["tract_home_values", sample.path, str(tmp_path)])
-    assert_same_rows(spark.read.parquet(capsys.readouterr().out.strip()), sample.expected("tract_home_values"))
+def test_the_command_line_runs_jobs_and_publishes_their_results(spark, sample, tmp_path, capsys):
+    names = ["tract_home_values", "crosswalk_conflicts"]
+    cli.main([names[0], sample.path, str(tmp_path), "--also", names[1]])
+    for name, path in zip(names, capsys.readouterr().out.splitlines(), strict=True):
+        assert_same_rows(spark.read.parquet(path), sample.expected(name))
     assert Output.at(spark, str(tmp_path)).has("tract_home_values")
 
 

@@ -42,7 +42,7 @@ def folder(spark, tmp_path):
 
 
 def text_of(folder):
-    return "".join(path.read_text("utf-8") for path in sorted(Path(folder.path).glob("part-*")))
+    return "".join(path.read_text("utf-8") for path in sorted(Path(folder.path).glob("*.csv")))
 
 
 @pytest.mark.parametrize("write", [write_csv, write_quoted_csv])
