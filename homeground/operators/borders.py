@@ -78,36 +78,40 @@ def _arc_uses(rings: DataFrame, key: str) -> DataFrame:
 
 
 def _obstacles(arcs: DataFrame, tolerance: float) -> DataFrame:
-    """For each arc that could be thinned, the other arcs' vertices that a shortcut might pass over.
-
-    Those lie within the tolerance of the arc. Edges are walked in steps of one grid cell, and each
-    step is joined to the vertices in the cells around it.
-    """
+    """For each arc that could be thinned, the other arcs' vertices that a shortcut might pass over."""
     cell = CELL_TOLERANCES * tolerance
     vertices = (
         arcs.selectExpr("arc_id AS owner", "explode(arc) AS vertex")
         .selectExpr("owner", "vertex[0] AS x", "vertex[1] AS y")
-        .selectExpr("*", f"floor(x / {cell}D) AS cell_x", f"floor(y / {cell}D) AS cell_y")
+        .withColumns({f"cell_{axis}": F.floor(F.col(axis) / cell) for axis in "xy"})
+    )
+    return (
+        join_summary(vertices, _surroundings(arcs.where("size(arc) > 2"), tolerance, cell), ["cell_x", "cell_y"])
+        .where("owner != arc_id AND x BETWEEN low_x AND high_x AND y BETWEEN low_y AND high_y")
+        .groupBy("arc_id")
+        .agg(F.collect_set(F.array("x", "y")).alias("obstacles"))
     )
+
+
+def _surroundings(arcs: DataFrame, tolerance: float, cell: float) -> DataFrame:
+    """Per arc and grid cell, a box around the ground that is within the tolerance of the arc there.
+
+    Edges are walked in steps of at most one cell, so a long one only visits the cells along its way.
+    """
     steps = (
-        arcs.where("size(arc) > 2")
-        .selectExpr("arc_id", "inline(transform(slice(arc, 2, size(arc)), (b, i) -> struct(arc[i] AS a, b)))")
-        .selectExpr("*", f"ceil(greatest(abs(b[0] - a[0]), abs(b[1] - a[1])) / {cell}D) AS steps")
-        .selectExpr("*", "explode(sequence(1, steps)) AS step")
+        arcs.selectExpr("arc_id", "inline(transform(slice(arc, 2, size(arc)), (b, i) -> struct(arc[i] AS a, b)))")
+        .withColumn("steps", F.ceil(F.expr("greatest(abs(b[0] - a[0]), abs(b[1] - a[1]))") / cell))
+        .withColumn("step", F.expr("explode(sequence(1, steps))"))
     )
     for index, axis in enumerate("xy"):
-        stride = f"(b[{index}] - a[{index}]) / steps"
-        middle, reach = f"a[{index}] + (step - 0.5D) * {stride}", f"abs({stride}) / 2 + {tolerance}D"
-        steps = steps.selectExpr("*", f"{middle} AS mid_{axis}", f"{reach} AS reach_{axis}")
-        first, last = (f"floor((mid_{axis} {sign} reach_{axis}) / {cell}D)" for sign in "-+")
-        steps = steps.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{axis}")
-    return (
-        steps.join(vertices, ["cell_x", "cell_y"])
-        .where("owner != arc_id AND abs(x - mid_x) <= reach_x AND abs(y - mid_y) <= reach_y")
-        .select("arc_id", "x", "y")
-        .distinct()
-        .groupBy("arc_id")
-        .agg(F.collect_list(F.array("x", "y")).alias("obstacles"))
+        start, stride = F.col("a")[index], F.expr(f"(b[{index}] - a[{index}]) / steps")
+        ends = [start + (F.col("step") - 1) * stride, start + F.col("step") * stride]
+        low, high = F.least(*ends) - tolerance, F.greatest(*ends) + tolerance
+        cells = F.explode(F.sequence(F.floor(low / cell), F.floor(high / cell)))
+        steps = steps.withColumns({f"low_{axis}": low, f"high_{axis}": high, f"cell_{axis}": cells})
+    return steps.groupBy("arc_id", "cell_x", "cell_y").agg(
+        *(F.min(side).alias(side) for side in ("low_x", "low_y")),
+        *(F.max(side).alias(side) for side in ("high_x", "high_y")),
     )
 
 

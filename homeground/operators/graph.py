@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from homeground.kernels.arrays import components, dense_ids
 from homeground.kernels.batches import chunks
-from homeground.operators.joins import with_group_totals
+from homeground.operators.joins import join_summary, with_group_totals
 from homeground.session import checkpoint, ship_package
 
 LINK_BYTES_PER_STEP = 32 << 20
@@ -87,7 +87,7 @@ def steps_to_nearest(links: DataFrame, targets: DataFrame) -> DataFrame:
     schema, passes = reached.drop("improved").schema, 0
     while True:
         offers = (
-            arcs.join(reached.where("improved"), "node", "left")
+            join_summary(arcs, reached.where("improved"), ["node"], "left")
             .repartition("part")
             .sortWithinPartitions("node")
             .select("node", "next", "steps", "target")

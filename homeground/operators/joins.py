@@ -14,7 +14,7 @@ MAX_FILTER_KEYS = 1000
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table that has just been reduced to one row per key.
+    """Join rows to a table that has just been aggregated.
 
     Spark would reuse that table's partitioning, and can then no longer split a hot key over several
     tasks. Dealing the summary out anew brings its skew handling back.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from homeground.session import checkpoint
 
 BANDS_PER_TILE = 32
 _BAND_HEIGHT = f"_size / {BANDS_PER_TILE}"
+# A negligible distance, in grid units.
 REACH = round(NEGLIGIBLE * UNITS_PER_DEGREE)
+# The search pyramid starts at cells of 70 degrees, and each level divides a side by 16.
 COARSEST_CELL_BITS, CELL_BITS_PER_LEVEL = 46, 4
 
 
@@ -109,48 +112,62 @@ def nearest_outside(
 def _gaps_to_near_edges(pieces: DataFrame, region_pieces: DataFrame, key: str, smallest_tile: int) -> DataFrame:
     """The distances from each shape to a set of region edges that includes its nearest ones.
 
-    The regions are summarised in ever finer cells, each with its bounding box and one real point.
-    Going down, a shape keeps only the cells whose box is no farther than the nearest real point.
+    The regions are summarised in ever finer cells, each with its bounding box and one real edge.
+    Going down, a shape keeps only the cells whose box is no farther than the nearest real edge.
     """
-    levels = range(COARSEST_CELL_BITS, smallest_tile.bit_length() - 1 - CELL_BITS_PER_LEVEL, -CELL_BITS_PER_LEVEL)
-    levels = list(levels) or [COARSEST_CELL_BITS]
-
-    def cell(bits: int) -> Column:
-        return F.expr(f"struct(shiftright(box.west, {bits}) AS x, shiftright(box.south, {bits}) AS y)")
-
-    def within_reach(candidates: DataFrame) -> DataFrame:
-        to_point = F.expr("hypot(point.x1 - e.x1, point.y1 - e.y1)")
-        gaps = "greatest(0, west - box.east, box.west - east), greatest(0, south - box.north, box.south - north)"
-        near = f"hypot({gaps}) <= bound + {2 * REACH}"
-        return candidates.where(near).withColumn("bound", F.min(to_point).over(Window.partitionBy(key))).where(near)
-
-    # Coordinates are bounded, so there are at most a few thousand of the coarsest cells.
-    coarsest = [tuple(row.cell) for row in region_pieces.select(cell(levels[0]).alias("cell")).distinct().collect()]
-    start = F.array(*(F.struct(F.lit(x), F.lit(y)) for x, y in coarsest)).cast("array<struct<x: bigint, y: bigint>>")
-    carried = [key, "tile", "box", "point", "bound"]
-    searching = pieces.withColumns({"point": F.col("outline")[0], "bound": F.lit(math.inf)})
-    searching = searching.select(*carried, F.explode(start).alias("cell"))
-    for parent_bits, bits in zip([levels[0], *levels], levels):
-        cells = region_pieces.groupBy(cell(parent_bits).alias("cell"), cell(bits).alias("child")).agg(
-            *(F.min(f"box.{side}").alias(side) for side in ("west", "south")),
-            *(F.max(f"box.{side}").alias(side) for side in ("east", "north")),
-            F.min(F.col("outline")[0]).alias("e"),
-        )
-        searching = within_reach(searching.join(cells, "cell")).selectExpr(*carried, "child AS cell")
-
-    labels = labels_of(region_pieces)
-    edges = region_pieces.select(*labels, cell(levels[-1]).alias("cell"), F.explode("outline").alias("e")).selectExpr(
+    levels = [COARSEST_CELL_BITS]
+    while 1 << levels[-1] > smallest_tile:
+        levels.append(levels[-1] - CELL_BITS_PER_LEVEL)
+
+    carried = [key, "tile", "box", "own", "bound"]
+    searching = pieces.withColumns({"own": F.col("outline")[0], "bound": F.lit(math.inf)})
+    searching = searching.select(*carried, F.explode(_coarsest_cells(region_pieces)).alias("cell"))
+    for parent_bits, bits in pairwise([levels[0], *levels]):
+        children = searching.join(_cell_summaries(region_pieces, parent_bits, bits), "cell")
+        searching = _within_bound(children, key).selectExpr(*carried, "child AS cell")
+
+    ends = [("own.x1", "own.y1", "e"), ("e.x1", "e.y1", "own"), ("e.x2", "e.y2", "own")]
+    gap = F.least(*(F.expr(_distance_to_edge(*end)) for end in ends)) / UNITS_PER_DEGREE
+    return (
+        _within_bound(searching.join(_edges_by_cell(region_pieces, levels[-1]), "cell"), key)
+        .join(pieces.select(key, "tile", "outline"), [key, "tile"])
+        .withColumn("own", F.explode("outline"))
+        .select(key, *labels_of(region_pieces), gap.alias("gap"))
+    )
+
+
+def _cell(bits: int) -> Column:
+    """The cell of side 2^bits that holds a piece's lower-left corner."""
+    return F.expr(f"array(shiftright(box.west, {bits}), shiftright(box.south, {bits}))")
+
+
+def _coarsest_cells(pieces: DataFrame) -> Column:
+    """The occupied top cells as a literal. Coordinates are bounded, and the whole globe has 24."""
+    cells = pieces.select(_cell(COARSEST_CELL_BITS)).distinct().collect()
+    return F.lit([cell for (cell,) in cells]).cast("array<array<bigint>>")
+
+
+def _cell_summaries(pieces: DataFrame, parent_bits: int, bits: int) -> DataFrame:
+    return pieces.groupBy(_cell(parent_bits).alias("cell"), _cell(bits).alias("child")).agg(
+        *(F.min(f"box.{side}").alias(side) for side in ("west", "south")),
+        *(F.max(f"box.{side}").alias(side) for side in ("east", "north")),
+        F.min(F.col("outline")[0]).alias("e"),
+    )
+
+
+def _edges_by_cell(pieces: DataFrame, bits: int) -> DataFrame:
+    return pieces.select(*labels_of(pieces), _cell(bits).alias("cell"), F.explode("outline").alias("e")).selectExpr(
         "*",
         "least(e.x1, e.x2) AS west",
         "least(e.y1, e.y2) AS south",
         "greatest(e.x1, e.x2) AS east",
         "greatest(e.y1, e.y2) AS north",
     )
-    ends = [("own.x1", "own.y1", "e"), ("e.x1", "e.y1", "own"), ("e.x2", "e.y2", "own")]
-    gap = F.least(*(F.expr(_distance_to_edge(*end)) for end in ends)) / UNITS_PER_DEGREE
-    return (
-        within_reach(searching.join(edges, "cell"))
-        .join(pieces.select(key, "tile", "outline"), [key, "tile"])
-        .select(key, *labels, "e", F.explode("outline").alias("own"))
-        .select(key, *labels, gap.alias("gap"))
-    )
+
+
+def _within_bound(candidates: DataFrame, key: str) -> DataFrame:
+    """Tighten each shape's `bound` to its nearest real edge, and drop the boxes beyond it."""
+    gaps = "greatest(0, west - box.east, box.west - east), greatest(0, south - box.north, box.south - north)"
+    near = f"hypot({gaps}) <= bound + {2 * REACH}"
+    bound = F.min(F.expr("hypot(own.x1 - e.x1, own.y1 - e.y1)")).over(Window.partitionBy(key))
+    return candidates.where(near).withColumn("bound", bound).where(near)

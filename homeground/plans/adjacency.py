@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeground.operators.dissolve import touching_groups
 from homeground.operators.graph import steps_to_nearest, with_component
 from homeground.operators.joins import with_group_totals
 from homeground.plans.home_values import GROWTH
@@ -83,11 +84,10 @@ def border_value_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def exclusionary_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find contiguous belts of exclusionary places."""
     study = Study.of(spark, data_dir)
-    places, pairs = _with_neighbour_pairs(study, lambda: study.mapped.where(is_exclusionary()))
-    places = places.select("place_2020_id", "cbsa_2020_id", "avm_income_ratio")
-    members = _grouped(places, _between(pairs, places), "cluster_id")
+    places = study.mapped.where(is_exclusionary()).select("place_2020_id", "cbsa_2020_id", "avm_income_ratio")
+    clusters = touching_groups(study.with_shapes(places), "place_2020_id", "cluster_id")
     return with_group_totals(
-        members,
+        checkpoint(places.join(clusters, "place_2020_id")),
         ["cluster_id"],
         F.count("*").alias("cluster_places"),
         F.count_distinct("cbsa_2020_id").alias("cluster_metros"),

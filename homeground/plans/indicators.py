@@ -85,14 +85,14 @@ def affordable_block_share(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col(VALUE) > 0)
         .join(places, "place_2020_id")
         .withColumn("rank", rank)
-        .groupBy("place_2020_id", "cbsa_2020_id")
+        .groupBy(F.struct("place_2020_id", "cbsa_2020_id").alias("place"))  # Not the join key, so the join can split.
         .agg(
             F.count("*").alias("valued_rows"),
             F.count_if(F.col("rank") < AT_RISK_RANK).alias("inclusive_rows"),
             F.count_if(F.col("rank") == AT_RISK_RANK).alias("at_risk_rows"),
             F.count_if(F.col("rank") > AT_RISK_RANK).alias("exclusionary_rows"),
         )
-        .selectExpr("*", "inclusive_rows / valued_rows AS inclusive_share")
+        .selectExpr("place.*", "* EXCEPT (place)", "inclusive_rows / valued_rows AS inclusive_share")
     )
 
 

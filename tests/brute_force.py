@@ -11,7 +11,7 @@ import math
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations, pairwise, permutations
+from itertools import combinations, pairwise, permutations, starmap
 
 
 def box(x0, y0, x1, y1):
@@ -131,12 +131,13 @@ def distance(one, other):
 
 
 def shared_length(one, other):
-    """Length of the border that two valid shapes have in common."""
+    """Length of the border that two valid shapes have in common; their corners may be rounded crossings."""
     total = 0.0
-    tagged = [(*sorted(edge), n) for n, shape in enumerate((one, other)) for edge in edges_of(shape)]
+    tagged = [(*edge, n) for n, shape in enumerate((one, other)) for edge in edges_of(shape)]
     for (a, b, n), (c, d, m) in close_pairs(tagged):
-        if n != m and turn(a, b, c) == 0 and turn(a, b, d) == 0 and max(a, c) < min(b, d):
-            total += math.dist(max(a, c), min(b, d))
+        on_both = [p for p in (a, b, c, d) if distance_to_edge(p, a, b) + distance_to_edge(p, c, d) < 2e-12]
+        if n != m:
+            total += max(starmap(math.dist, combinations(on_both, 2)), default=0)
     return total
 
 

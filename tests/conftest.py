@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)  # Two attempts per task, so that retries can be tested.
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -25,6 +25,17 @@ batches = st.lists(any_shapes, min_size=1, max_size=4)
 pair_batches = st.lists(st.tuples(any_shapes, any_shapes), min_size=1, max_size=3)
 
 
+@pytest.fixture(scope="module", autouse=True, params=["as small shapes", "as large shapes"])
+def size_thresholds(request):
+    """Run everything again on the paths that are otherwise kept for shapes with very many edges."""
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "as large shapes":
+            patch.setattr(segments, "SMALL_GROUP", 0)
+            patch.setattr(arrays, "BOXES_FOR_TWO_STRIPS", 2)
+            patch.setattr(arrays, "PAIRS_PER_CHUNK", 200)
+        yield
+
+
 def run(function, *arguments, **options):
     """Call the Arrow function behind a column function directly."""
     return function.__wrapped__(*arguments, **options)

@@ -51,6 +51,11 @@ def test_final_table_matches_its_sql_definition(sample, settings, deliver, job,
     assert_same_rows(deliver(job, *inputs), sample.expected(definition))
 
 
+def test_a_missing_feed_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="block_revisions"):
+        revisions.stream_revision_activity(spark, str(tmp_path))
+
+
 def test_refreshing_again_stores_nothing_new(spark, sample, tmp_path):
     first, second = (rows_of(batch.refresh_changed_places(spark, sample.path, str(tmp_path))) for _ in range(2))
     assert_same_rows(second, first)

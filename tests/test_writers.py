@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
+from pyspark import TaskContext
 
 from homeground.folders import Folder
 from homeground.functions.geometry import GEOMETRY
@@ -135,14 +135,15 @@ def test_shapefile_export(spark, sample, tmp_path):
     assert [row["column_name"] for row in listed] == list(expected[0])
 
 
-def test_files_of_a_failed_task_never_come_into_view(spark, folder):
+def test_files_of_a_failed_attempt_never_come_into_view(spark, folder):
     def encode(_table, stem):
-        yield f"{stem}.txt", b"half of the output"
-        raise OSError("the task fails here")
+        attempt = TaskContext.get().attemptNumber()
+        yield f"{stem}-{attempt}.txt", f"attempt {attempt}".encode()
+        if attempt == 0:
+            raise OSError("the executor is lost here")
 
-    with pytest.raises(PySparkException, match="the task fails here"):
-        write_files(spark.range(5, numPartitions=1), folder, encode)
-    assert read_downloads(spark, folder.path).isEmpty()
+    write_files(spark.range(6, numPartitions=3), folder, encode)
+    assert [row.content for row in read_downloads(spark, folder.path).collect()] == [b"attempt 1"] * 3
 
 
 def test_a_stopped_publication_leaves_the_previous_version_current(spark, folder):
