@@ -105,12 +105,13 @@ def difference(outline: pa.Array, others: pa.Array) -> pa.Array:
 @arrow_function("struct<meets: boolean, area: double, length: double>")
 def contact(outline: pa.Array, other: pa.Array) -> pa.Array:
     """Whether two pieces of one tile share a point, and how much area and border they share."""
-    rows = len(outline)
-    both = Arrangement.around(Edges.from_arrow(outline), Edges.from_arrow(other), rows)
+    rows, subject, others = len(outline), Edges.from_arrow(outline), Edges.from_arrow(other)
+    clear, surrounded = segments.clear_cases(subject, others, rows)
+    both = Arrangement.around(subject.take(~clear[subject.group]), others, rows)
     common_border = _in_both(*(both.left != both.right)) & ~seams.is_seam(both.edges)
     return record(
-        meets=_share_a_point(both, rows),
-        area=segments.areas(both.outline(_in_both), rows),
+        meets=surrounded | _share_a_point(both, rows),
+        area=segments.areas(both.outline(_in_both).plus(subject.take(surrounded[subject.group])), rows),
         length=segments.perimeters(both.edges.take(common_border), rows),
     )
 

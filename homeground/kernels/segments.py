@@ -54,12 +54,17 @@ def split(edges: Edges, edge: np.ndarray, points: np.ndarray) -> tuple[Edges, np
 
 
 def _close_pairs(edges: Edges, fresh: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of edges of one group whose boxes meet and of which at least one is fresh."""
+    """Pairs of edges of one group whose boxes meet and of which at least one is fresh.
+
+    An edge is not paired with the next one if that carries on from it without turning back.
+    """
     active = np.flatnonzero(np.isin(edges.group, edges.group[fresh]))
-    group, start, end = edges.take(active)
+    (group, start, end), fresh = edges.take(active), fresh[active]
+    dx, dy = (end - start).T.astype(float)
+    carries_on = same_point(end[:-1], start[1:]) & (dx[:-1] * dx[1:] + dy[:-1] * dy[1:] >= 0)
     for i, j in box_pairs(group, np.minimum(start, end), np.maximum(start, end)):
-        i, j = active[i], active[j]
-        yield i[fresh[i] | fresh[j]], j[fresh[i] | fresh[j]]
+        wanted = (fresh[i] | fresh[j]) & ~((np.abs(i - j) == 1) & carries_on[np.minimum(i, j)])
+        yield active[i[wanted]], active[j[wanted]]
 
 
 def _touches(edges: Edges, point: np.ndarray, side: np.ndarray) -> np.ndarray:
@@ -174,6 +179,18 @@ class Arrangement(NamedTuple):
         return self.edges.flip(right).take(left != right)
 
 
+def clear_cases(subject: Edges, other: Edges, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per group, whether the other outline stays clear of the subject's box, and if so whether it surrounds it."""
+    low, high = subject.bounds(groups)
+    beside = np.maximum(other.start, other.end) < low[other.group]
+    beside |= np.minimum(other.start, other.end) > high[other.group]
+    clear = ~flags(other.group[~beside.any(axis=1)], groups) & flags(subject.group, groups)
+    corners, crossings = Edges(np.arange(groups), low, low).take(clear), np.zeros(groups, np.int64)
+    for _, probe in passing_below(other.flip(other.backward()), corners):
+        np.add.at(crossings, corners.group[probe], 1)
+    return clear, crossings % 2 == 1
+
+
 def even_odd(edges: Edges) -> Edges:
     """Outline of the ground that lies inside an odd number of a group's rings."""
     return Arrangement.of(edges).outline(lambda winding: winding % 2 == 1)

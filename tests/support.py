@@ -98,7 +98,8 @@ def close(one, other) -> bool:
 def assert_same_rows(result: DataFrame | list[dict], expected: list[dict]) -> None:
     def order(row):
         exact = [repr(value) for value in row.values() if not isinstance(value, float)]
-        return exact, [round(value, 8) for value in row.values() if isinstance(value, float)]
+        # The shift keeps tidy values off the rounding boundaries, where noise would reorder rows.
+        return exact, [round(value + math.pi, 8) for value in row.values() if isinstance(value, float)]
 
     rows = result if isinstance(result, list) else rows_of(result)
     assert len(rows) == len(expected)
