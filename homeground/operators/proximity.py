@@ -17,7 +17,6 @@ from homeground.operators.tiles import DEFAULT_TILING, Tiling, labels_of, tile_l
 from homeground.session import checkpoint
 
 BANDS_PER_TILE = 32
-_BAND_HEIGHT = f"_size / {BANDS_PER_TILE}"
 # A negligible distance, in grid units.
 REACH = round(NEGLIGIBLE * UNITS_PER_DEGREE)
 # The search pyramid starts at cells of 70 degrees, and each level divides a side by 16.
@@ -39,22 +38,30 @@ def locate(points: DataFrame, layer: DataFrame, lon: str, lat: str, tiling: Tili
     in its band, and is inside if an odd number of them pass on its left. A point can come back
     more than once per shape, and with null labels besides, so aggregate the result per point.
     """
-    (pieces,), sizes = tile_layers(layer, tiling=tiling)
+    tiled = tile_layers(layer, tiling=tiling)
     on_grid = (F.abs(lon) <= MAX_DEGREES) & (F.abs(lat) <= MAX_DEGREES)
     x, y = (F.when(on_grid, F.col(degrees) * UNITS_PER_DEGREE) for degrees in (lon, lat))
-    probes = (
-        points.withColumns({"_x": x, "_y": y, "_size": F.explode(F.lit(sizes))})
-        .withColumn("_column", _cells_in_reach("_x", "_x", "_size"))
-        .withColumn("_band", _cells_in_reach("_y", "_y", _BAND_HEIGHT))
-    )
+    probes = _with_tile_and_band(points.withColumns({"_x": x, "_y": y}), tiled)
     passes_left = "e.bottom <= _y AND _y < e.top AND e.x1 + (_y - e.y1) * e.slope < _x"
     beside = f"e.bottom - {REACH} <= _y AND _y <= e.top + {REACH} AND e.west <= _x AND _x <= e.east"
     holds = f"""
-        _size = _shape.tile.size AND _column = _shape.tile.x AND _band = _shape.band
-        AND _shape.west <= _x AND _x <= _shape.east
+        _tile = _shape.tile AND _band = _shape.band AND _shape.west <= _x AND _x <= _shape.east
         AND (size(filter(_shape.edges, e -> {passes_left})) % 2 = 1
              OR exists(_shape.edges, e -> {beside} AND {_distance_to_edge("_x", "_y", "e")} <= {REACH}))"""
-    return probes.join(_bands(pieces), F.expr(holds), "left").select(*points.columns, *labels_of(layer))
+    return probes.join(_bands(*tiled.pieces), F.expr(holds), "left").select(*points.columns, *labels_of(layer))
+
+
+def _with_tile_and_band(points: DataFrame, tiled: Tiled) -> DataFrame:
+    """Place each point on the finest grid, then go down from its largest tile for as long as that was split."""
+    finest = tiled.sizes[-1]
+    column, band = (f"floor({number} / (_size DIV {finest}))" for number in ("_column", "_band"))
+    tile = F.expr(f"struct(bigint(_size) AS size, {column} AS x, floor({band} / {BANDS_PER_TILE}) AS y)")
+    points = points.withColumns({"_size": F.lit(tiled.sizes[0]), "_column": _cells_in_reach("_x", "_x", str(finest))})
+    points = points.withColumn("_band", _cells_in_reach("_y", "_y", f"{finest} / {BANDS_PER_TILE}"))
+    for split, finer in zip(tiled.splits, tiled.sizes[1:]):
+        points = points.join(split.toDF("_split"), tile == F.col("_split"), "left")
+        points = points.withColumn("_size", F.expr(f"if(_split IS NULL, _size, {finer})")).drop("_split")
+    return points.withColumns({"_tile": tile, "_band": F.expr(band)})
 
 
 def _cells_in_reach(low: str, high: str, size: str) -> Column:
@@ -72,8 +79,8 @@ def _bands(pieces: DataFrame) -> DataFrame:
         double(least(x1, x2) - {REACH}) AS west, double(greatest(x1, x2) + {REACH}) AS east)"""
     return (
         pieces.select(*labels, "tile", F.inline("outline"))
-        .selectExpr(*labels, "tile", "tile.size AS _size", f"{edge} AS e")
-        .withColumn("band", _cells_in_reach("e.bottom", "e.top", _BAND_HEIGHT))
+        .selectExpr(*labels, "tile", f"{edge} AS e")
+        .withColumn("band", _cells_in_reach("e.bottom", "e.top", f"tile.size / {BANDS_PER_TILE}"))
         .groupBy(*labels, "tile", "band")
         .agg(F.collect_list("e").alias("edges"), F.min("e.west").alias("west"), F.max("e.east").alias("east"))
         .select(*labels, F.struct("tile", "band", "edges", "west", "east").alias("_shape"))

@@ -22,6 +22,7 @@ from homeground.session import checkpoint
 
 PIECE_COLUMNS = ("tile", "box", "area", "outline")
 SPLIT_PER_SIDE = 4
+MAX_GROWTH_BY_SPLITTING = 3
 
 
 @dataclass(frozen=True)
@@ -44,10 +45,11 @@ DEFAULT_TILING = Tiling()
 
 
 class Tiled(NamedTuple):
-    """Each layer's labels and `PIECE_COLUMNS`, and the tile sizes in use."""
+    """Each layer's labels and `PIECE_COLUMNS`, the tile sizes, and for all but the last the tiles split."""
 
     pieces: list[DataFrame]
     sizes: list[int]
+    splits: list[DataFrame]
 
 
 def labels_of(rows: DataFrame) -> list[str]:
@@ -69,7 +71,7 @@ def tile_layers(*layers: DataFrame, mask: DataFrame | None = None, tiling: Tilin
     shapes = _union(list(tagged))
     pieces = _cut(shapes, outlines.cut(outlines.from_polygons("outline"), size=tiling.size))
 
-    settled, sizes, in_mask = [], [tiling.size], f"_layer = {len(layers)}"
+    settled, splits, sizes, in_mask = [], [], [tiling.size], f"_layer = {len(layers)}"
     while (finer := sizes[-1] // SPLIT_PER_SIDE) >= SMALLEST_TILE:
         if (crowded := as_lookup(_crowded_tiles(pieces, in_mask, finer, tiling.max_edges))) is None:
             break
@@ -78,11 +80,12 @@ def tile_layers(*layers: DataFrame, mask: DataFrame | None = None, tiling: Tilin
         if mask is not None:
             pieces = _union([pieces.where(f"NOT {in_mask}"), _merge_piles(pieces.where(in_mask))])
         pieces = _cut(pieces.drop("_salts"), outlines.cut("outline", size=finer))
+        splits.append(crowded.select("tile"))
         sizes.append(finer)
 
     pieces = _union([*settled, pieces])
     by_layer = [pieces.where(f"_layer = {n}").select(*labels_of(rows), *PIECE_COLUMNS) for n, rows in enumerate(inputs)]
-    return Tiled(by_layer, sizes)
+    return Tiled(by_layer, sizes, splits)
 
 
 def merge_per_tile(mask_pieces: DataFrame) -> DataFrame:
@@ -103,18 +106,19 @@ def _cut(rows: DataFrame, pieces: Column) -> DataFrame:
 def _crowded_tiles(pieces: DataFrame, in_mask: str, finer: int, max_edges: int) -> DataFrame:
     """The tiles to split, each with the number of bounded groups that its mask pieces would fill.
 
-    Splitting does not thin out a pile of shapes that each span the tile; it only multiplies them.
-    Such a tile stays, and joins on it are spread by Spark's skew handling.
+    Splitting does not thin out copies, or a pile of shapes that each span the tile; it only
+    multiplies them. Such a tile stays, and joins on it are spread by Spark's skew handling.
     """
     seams_added = f"4 * ((box.east - box.west) / {finer} + 1) * ((box.north - box.south) / {finer} + 1)"
+    without_copies = "greatest(max(size(outline)), avg(size(outline)) * approx_count_distinct(box, 0.15))"
     return (
         pieces.groupBy("tile")
         .agg(
-            F.expr("sum(size(outline)) AS edges"),
+            F.expr(f"{without_copies} AS edges"),
             F.expr(f"sum(if({in_mask}, size(outline), 0)) AS mask_edges"),
-            F.expr(f"sum({seams_added}) AS seams_added"),
+            F.expr(f"sum({seams_added}) / sum(size(outline)) AS growth"),
         )
-        .where(f"mask_edges > {max_edges} OR (edges > {max_edges} AND seams_added <= 3 * edges)")
+        .where(f"mask_edges > {max_edges} OR (edges > {max_edges} AND growth <= {MAX_GROWTH_BY_SPLITTING})")
         .selectExpr("tile", f"mask_edges DIV {max_edges} + 1 AS _salts")
     )
 

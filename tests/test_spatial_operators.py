@@ -39,17 +39,18 @@ def ponds(count, seed=3):
 def test_crowded_tiles_are_split_and_piles_are_merged(spark):
     pile = {f"copy {n}": [[box(5 + n % 7 / 1e3, 5, 6, 6 + n % 11 / 1e3)]] for n in range(400)}
     mask = layer(spark, "name", ponds(150) | pile).drop("name")
-    (pieces, mask_pieces), sizes = tile_layers(layer(spark, "id", ODD_SHAPES), mask=mask, tiling=CROWDED)
+    (pieces, mask_pieces), sizes, _ = tile_layers(layer(spark, "id", ODD_SHAPES), mask=mask, tiling=CROWDED)
     loads = mask_pieces.groupBy("tile").agg(F.sum(F.size("outline")).alias("edges"))
     assert len(sizes) > 1 and loads.agg(F.max("edges")).first()[0] <= CROWDED.max_edges
     areas = dict(pieces.groupBy("id").sum("area").collect())
     assert areas == pytest.approx({key: brute.area(shape) for key, shape in ODD_SHAPES.items() if shape})
 
 
-def test_a_pile_of_distinct_rows_is_not_multiplied_by_splitting(spark):
-    pile = layer(spark, "id", {str(n): [[box(0.1, 0.1, 4, 4)]] for n in range(200)})
-    (pieces,), _ = tile_layers(pile, tiling=CROWDED)
-    assert pieces.count() == 200
+@pytest.mark.parametrize(("side", "shift"), [(0.01, 0), (4, 0.001)], ids=["copies", "near copies"])
+def test_a_pile_of_distinct_rows_is_not_multiplied_by_splitting(spark, side, shift):
+    pile = layer(spark, "id", {str(n): [[box(0.1 + n * shift, 0.1, 0.1 + side, 0.1 + side)]] for n in range(200)})
+    (pieces,), sizes, _ = tile_layers(pile, tiling=CROWDED)
+    assert (pieces.count(), len(sizes)) == (200, 1)
 
 
 def test_erase_gives_the_same_shapes_for_any_tiling(spark):
