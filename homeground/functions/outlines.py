@@ -102,6 +102,13 @@ def difference(outline: pa.Array, others: pa.Array) -> pa.Array:
     return record(meets=_share_a_point(both, rows), area=segments.areas(rest, rows), outline=rest.to_arrow(rows))
 
 
+@arrow_function("double")
+def covered_area(outline: pa.Array, others: pa.Array) -> pa.Array:
+    """The area of the part of a region that some outline of an array covers."""
+    both = Arrangement.around(Edges.from_arrow(outline), _gathered(others), len(outline))
+    return pa.array(segments.areas(both.outline(_in_both), len(outline)))
+
+
 @arrow_function("struct<meets: boolean, area: double, length: double>")
 def contact(outline: pa.Array, other: pa.Array) -> pa.Array:
     """Whether two pieces of one tile share a point, and how much area and border they share."""

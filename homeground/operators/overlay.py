@@ -90,15 +90,9 @@ def erase(layer: DataFrame, mask: DataFrame, by: Sequence[str] = (), tiling: Til
     """
     labels = labels_of(layer)
     pieces, mask_pieces = tile_layers(layer, mask=mask.select(*by, "geometry"), tiling=tiling).pieces
-    renamed = mask_pieces.withColumnsRenamed({name: f"other_{name}" for name in by})
     remainders = (
-        _nearby(pieces, renamed, *(F.col(name) == F.col(f"other_{name}") for name in by), how="left")
-        .groupBy(*labels, "tile")
-        .agg(
-            F.first("area").alias("area_before"),
-            F.first("outline").alias("outline"),
-            F.collect_list("other_outline").alias("others"),
-        )
+        _with_mask_nearby(pieces, mask_pieces, by, "left")
+        .withColumnRenamed("area", "area_before")
         .select(*labels, "area_before", outlines.difference("outline", "others").alias("rest"))
         .select(*labels, "area_before", "rest.*")
     )
@@ -111,6 +105,41 @@ def erase(layer: DataFrame, mask: DataFrame, by: Sequence[str] = (), tiling: Til
     )
 
 
+def covered_share(
+    layer: DataFrame, mask: DataFrame, by: Sequence[str] = (), tiling: Tiling = DEFAULT_TILING
+) -> DataFrame:
+    """The labels and the `share` that `erase` would remove, for each shape with area.
+
+    It is cheaper: pieces with no mask nearby skip the overlay, and only numbers are added up.
+    """
+    labels = labels_of(layer)
+    pieces, mask_pieces = tile_layers(layer, mask=mask.select(*by, "geometry"), tiling=tiling).pieces
+    covered = outlines.covered_area("outline", "others").alias("covered")
+    return (
+        _with_mask_nearby(pieces, mask_pieces, by, "inner")
+        .select(*labels, covered)
+        .unionByName(pieces.select(*labels, "area"), allowMissingColumns=True)
+        .groupBy(*labels)
+        .agg(F.sum("area").alias("area"), F.sum("covered").alias("covered"))
+        .where(F.col("area") > NEGLIGIBLE)
+        .select(*labels, F.expr("least(1, greatest(0, covered / area)) AS share"))
+    )
+
+
+def _with_mask_nearby(pieces: DataFrame, mask_pieces: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+    """Add to each piece, as `others`, the mask outlines near it. Tiling has bounded their total size."""
+    renamed = mask_pieces.withColumnsRenamed({name: f"other_{name}" for name in by})
+    return (
+        _nearby(pieces, renamed, *(F.col(name) == F.col(f"other_{name}") for name in by), how=how)
+        .groupBy(*labels_of(pieces), "tile")
+        .agg(
+            F.first("area").alias("area"),
+            F.first("outline").alias("outline"),
+            F.collect_list("other_outline").alias("others"),
+        )
+    )
+
+
 def _nearby(pieces: DataFrame, others: DataFrame, *conditions: Column, how: str = "inner") -> DataFrame:
     """Join each piece to the other pieces of its tile whose boxes meet its own."""
     others = others.drop("area").withColumnsRenamed({name: f"other_{name}" for name in ("tile", "box", "outline")})

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeground.functions.geometry import NEGLIGIBLE
 from homeground.functions.ids import NO_PLACE, UNKNOWN_STATE, is_block_id, own_state_and_all, parent_id
+from homeground.operators.overlay import covered_share
 from homeground.plans.home_values import VALUE, match_blocks, valued, with_ids
-from homeground.plans.layers import land_of, read_places, read_water
+from homeground.plans.layers import read_places, read_water
 from homeground.plans.study import Study
 from homeground.sources.tables import read_table
 
@@ -69,13 +69,8 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_water_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen how much of each place is water, from areas per tile and without building any shape."""
-    return (
-        land_of(read_places(spark, data_dir).drop("place_name"), read_water(spark, data_dir))
-        .select("place_2020_id", "state", "area_before", "area", "met")
-        .where(F.col("area_before") > NEGLIGIBLE)
-        .withColumn("water_share", F.expr("if(met, greatest(0, least(1, 1 - area / area_before)), 0)"))
-        .select("place_2020_id", "state", "water_share")
-    )
+    places, water = read_places(spark, data_dir).drop("place_name"), read_water(spark, data_dir).dropna(subset="state")
+    return covered_share(places, water, by=["state"]).withColumnRenamed("share", "water_share")
 
 
 JOBS = (approx_place_medians, approx_value_quantiles, approx_distinct_coverage, approx_water_share)

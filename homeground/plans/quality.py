@@ -74,6 +74,13 @@ def rollup_report(
     return reduce(DataFrame.union, (run_checks(rows, its_checks, "double") for rows, its_checks in parts))
 
 
+def land_report(land: DataFrame, without_land: DataFrame) -> DataFrame:
+    """Checks on the stored land layer and the list of places that are missing from it."""
+    faults = land.select(shapes.fault(polygons_of("geometry")).alias("fault"))
+    validity = run_checks(faults, [checks.no_rows("invalid_land_shapes", F.isnotnull("fault"))])
+    return validity.union(run_checks(without_land, [checks.no_rows("places_without_land", F.lit(True))]))
+
+
 def release_report(layer: DataFrame, expect: Expectations = NATIONAL) -> DataFrame:
     """Checks on the classified places with their shapes."""
     layer = layer.withColumn("fault", shapes.fault(polygons_of("geometry")))

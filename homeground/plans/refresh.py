@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from homeground.functions.geometry import to_wkt
-from homeground.operators.checks import no_rows, require, run_checks
+from homeground.operators.checks import require
 from homeground.plans import boundaries, exports, home_values, survey
 from homeground.plans.affordability import write_raw_ratios
 from homeground.plans.layers import (
@@ -21,7 +20,7 @@ from homeground.plans.layers import (
     read_water,
 )
 from homeground.plans.maps import write_map_layer
-from homeground.plans.quality import NATIONAL, Expectations, release_report, rollup_report
+from homeground.plans.quality import NATIONAL, Expectations, land_report, release_report, rollup_report
 from homeground.plans.ratios import CLASSIFIED_SCHEMA, classify, raw_ratios
 from homeground.session import side_by_side
 from homeground.sinks.geoparquet import write_geoparquet
@@ -60,10 +59,10 @@ class Refresh:
         )
 
     def compute_ratios(self) -> None:
-        land = read_geoparquet(self.output.current("place_land_boundaries"), PLACE_ATTRIBUTES)
-        metros = read_geoparquet(self.output.current("metro_boundaries"), METRO_ATTRIBUTES)
+        land, metros = self._land(), read_geoparquet(self.output.current("metro_boundaries"), METRO_ATTRIBUTES)
         incomes, values = (read_csv(self.output.current(table.dataset), table.schema) for table in survey.SURVEY_TABLES)
-        ratios = write_raw_ratios(self.output, raw_ratios(assign_metros(land, metros), incomes, values, self._places()))
+        ratios = raw_ratios(assign_metros(land, metros), incomes, values, self._place_values())
+        ratios = write_raw_ratios(self.output, ratios)
         layer = classify(ratios).join(land.select("place_2020_id", "geometry"), "place_2020_id")
         self.output.publish("place_affordability", layer, write_geoparquet)
 
@@ -71,13 +70,12 @@ class Refresh:
         tracts = read_csv(self.output.current("tract_home_values"), home_values.TRACT_VALUES_SCHEMA)
         conflicts = read_parquet(self.output.current("place_name_conflicts"), home_values.NAME_CONFLICTS_SCHEMA)
         landless = read_parquet(self.output.current("places_without_land"), boundaries.LANDLESS_SCHEMA)
-        report = (
-            rollup_report(self._places(), tracts, conflicts, self.expect)
-            .selectExpr("'roll-ups' AS stage", "*")
-            .union(run_checks(landless, [no_rows("places_without_land", F.lit(True))]).selectExpr("'boundaries'", "*"))
-            .union(release_report(self.classified(), self.expect).selectExpr("'release'", "*"))
+        reports = (
+            rollup_report(self._place_values(), tracts, conflicts, self.expect).selectExpr("'roll-ups' AS stage", "*"),
+            land_report(self._land(), landless).selectExpr("'boundaries' AS stage", "*"),
+            release_report(self.classified(), self.expect).selectExpr("'release' AS stage", "*"),
         )
-        self.output.publish("stage_checks", report)
+        self.output.publish("stage_checks", reduce(DataFrame.unionByName, reports))
 
     def publish(self) -> None:
         layer = self.classified()
@@ -91,7 +89,10 @@ class Refresh:
     def classified(self) -> DataFrame:
         return read_geoparquet(self.output.current("place_affordability"), CLASSIFIED_SCHEMA)
 
-    def _places(self) -> DataFrame:
+    def _land(self) -> DataFrame:
+        return read_geoparquet(self.output.current("place_land_boundaries"), PLACE_ATTRIBUTES)
+
+    def _place_values(self) -> DataFrame:
         return read_csv(self.output.current("place_home_values"), home_values.PLACE_VALUES_SCHEMA)
 
 

@@ -6,12 +6,13 @@ import pytest
 
 from homeground.folders import Folder
 from homeground.functions.geometry import GEOMETRY
+from homeground.plans.quality import Expectations
 from homeground.plans.refresh import full_refresh
 from homeground.plans.staging import stage_downloads
 from homeground.sinks.shapefiles import write_shapefiles
 from tests import brute_force as brute
+from tests.plain_formats import BLOCK_COLUMNS, zipped
 from tests.support import frame, geometry
-from tests.test_readers import BLOCK_COLUMNS, zipped
 
 LAYERS = {
     "places": ({"GEOID": "0811810", "NAMELSAD": "Example city", "STUSPS": "CO"}, brute.box(0, 0, 0.2, 0.2)),
@@ -19,6 +20,16 @@ LAYERS = {
     "counties": ({"GEOID": "08043", "STATEFP": "08", "COUNTYFP": "043", "STUSPS": "CO"}, brute.box(0, 0, 1, 1)),
     "water": ({"HYDROID": "11", "FULLNAME": "Example Lake"}, brute.box(0.1, 0.1, 0.3, 0.3)),
 }
+ONE_PLACE = Expectations(
+    known_place_id="0811810",
+    known_place_name="Example city",
+    known_metro_name="Example",
+    valued_places_above=0,
+    released_places_above=0,
+    valued_states=1,
+    released_states=1,
+    state_without_values="08",
+)
 FILES = {
     "values/blocks.zip": zipped({"datablock_1.csv": ",".join(BLOCK_COLUMNS) + "\n080430201001000,500000,0.05"}),
     "crosswalk/xwalk2022.csv": b"names\nlabels\n08043,0201.00,1000,08,11810,CO,Example,5,1",
@@ -40,6 +51,6 @@ def test_a_release_from_files_alone(spark, tmp_path):
 
     counts = stage_downloads(spark, str(downloads), str(tmp_path / "tables")).collect()
     assert [row.rows for row in counts] == [1, 1, 2, 1, 1, 1, 1]
-    (place,) = full_refresh(spark, str(tmp_path / "tables")).collect()
+    (place,) = full_refresh(spark, str(tmp_path / "tables"), stop_on_failed_checks=True, expect=ONE_PLACE).collect()
     assert (place.cbsa_name, place.avm_income_ratio, place.census_income_ratio) == ("Example, CO", 10, 8)
     assert brute.area(brute.parse_wkt(place.wkt)) == pytest.approx(0.03)

@@ -10,8 +10,8 @@ import pytest
 from homeground.plans import revisions as batch
 from homeground.sinks.output import Output
 from homeground.streaming import downloads, revisions
+from tests.plain_formats import block_lines
 from tests.support import assert_same_rows, by_key, rows_of, write_tables
-from tests.test_readers import block_lines
 
 
 @pytest.fixture
