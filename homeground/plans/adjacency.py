@@ -65,7 +65,10 @@ def market_regions(places: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def border_value_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each place the cheapest place next door, to show where values jump at a city line."""
+    """Find for each place the cheapest place next door, to show where values jump at a city line.
+
+    Neighbours must share more than a corner. `value_gap` is below 1 for a place cheaper than all of them.
+    """
     study = Study.of(spark, data_dir)
     places, pairs = _with_neighbour_pairs(study, lambda: study.place_values.select("place_2020_id", "avm_2023"))
     return (
@@ -82,7 +85,10 @@ def border_value_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exclusionary_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find contiguous belts of exclusionary places."""
+    """Find contiguous belts of exclusionary places.
+
+    One row per exclusionary place. Touching is enough to link two, and a belt is named by its lowest id.
+    """
     study = Study.of(spark, data_dir)
     places = study.mapped.where(is_exclusionary()).select("place_2020_id", "cbsa_2020_id", "avm_income_ratio")
     clusters = touching_groups(study.with_shapes(places), "place_2020_id", "cluster_id")
@@ -96,7 +102,10 @@ def exclusionary_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def steps_to_inclusive_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many city lines a household must cross from each place to reach an inclusive one."""
+    """Count how many city lines a household must cross from each place to reach an inclusive one.
+
+    Paths may lead through any place, mapped or not. Both results are null where none can be reached.
+    """
     study = Study.of(spark, data_dir)
     targets, pairs = _with_neighbour_pairs(study, lambda: study.mapped.where(F.col("class_rank") < AT_RISK_RANK))
     reached = steps_to_nearest(pairs.select("place_a", "place_b"), targets.select("place_2020_id"))
@@ -106,7 +115,10 @@ def steps_to_inclusive_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contiguous_market_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge adjoining places with similar values and appreciation into contiguous housing markets."""
+    """Merge adjoining places with similar values and appreciation into contiguous housing markets.
+
+    Unlike metros, these follow prices. One row per valued place with its region, named by its lowest id.
+    """
     study = Study.of(spark, data_dir)
     columns = "place_2020_id", "avm_2023", f"{GROWTH} AS hpa_2012_2024", "ln(avm_2023) AS log_value"
     places, pairs = _with_neighbour_pairs(study, lambda: study.place_values.where("avm_2023 > 0").selectExpr(*columns))

@@ -19,12 +19,19 @@ def write_raw_ratios(output: Output, ratios: DataFrame) -> DataFrame:
 
 
 def place_ratios_raw(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each place with its metro, the metro's income, both home values and the unrounded ratios."""
+    """Store each place with its metro, the metro's income, both home values and the unrounded ratios.
+
+    This keeps the places that classification later drops. Writes `place_ratios_raw` (CSV).
+    """
     return write_raw_ratios(Output.at(spark, output_dir), Study.of(spark, data_dir).ratios)
 
 
 def place_affordability(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Class every place by its value-to-income ratio; store the places with shapes and a check report."""
+    """Class every place by its value-to-income ratio; store the places with shapes and a check report.
+
+    One row per place with at least one ratio, from the model's home value or the survey's. Writes
+    `place_affordability` (GeoParquet) and `release_checks`.
+    """
     study, output = Study.of(spark, data_dir), Output.at(spark, output_dir)
     layer = study.with_shapes(study.classified)
     written, _ = side_by_side(

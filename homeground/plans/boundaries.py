@@ -92,7 +92,11 @@ def write_metro_layer(output: Output, metros: DataFrame) -> DataFrame:
 
 
 def place_land_boundaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Prepare the place layer: in EPSG:4326, without its state's water, thinned and valid."""
+    """Prepare the place layer: in EPSG:4326, without its state's water, thinned and valid.
+
+    One row per place with land; `land_area` is measured before thinning. Writes `place_land_boundaries`
+    (GeoParquet, sorted by id) and `places_without_land`.
+    """
     layer = write_land_layer(Output.at(spark, output_dir), read_places(spark, data_dir), read_water(spark, data_dir))
     return layer.select(
         "place_2020_id",
@@ -106,7 +110,11 @@ def place_land_boundaries(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def metro_boundaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the metro layer in EPSG:4326, otherwise unchanged, and describe it as read back."""
+    """Store the metro layer in EPSG:4326, otherwise unchanged, and describe it as read back.
+
+    One row per metro with its counts, area and bounds. Writes `metro_boundaries` (GeoParquet, sorted by
+    id).
+    """
     return write_metro_layer(Output.at(spark, output_dir), read_metros(spark, data_dir)).select(
         "cbsa_2020_id",
         "cbsa_name",
@@ -120,7 +128,11 @@ def metro_boundaries(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stage_state_water(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each state's water once, in a folder per state, and describe it as read back."""
+    """Store each state's water once, in a folder per state, and describe it as read back.
+
+    A feature that several counties of a state list is taken from the lowest of them. Writes `state_water`
+    (GeoParquet) and `water_of_unlisted_counties`.
+    """
     output, water = Output.at(spark, output_dir), read_water(spark, data_dir)
     listed = first_per_key(water.dropna(subset="state").drop("statefp"), ["state", "hydroid"], ["countyfp"])
     written, _ = side_by_side(
@@ -141,7 +153,10 @@ def stage_state_water(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def erase_state_water(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each state's water out of that state's places; places without land stay, as empty shapes."""
+    """Cut each state's water out of that state's places; places without land stay, as empty shapes.
+
+    One row per place with its area before and after, and the unthinned land as text.
+    """
     return land_of(read_places(spark, data_dir).drop("place_name"), read_water(spark, data_dir)).select(
         "place_2020_id",
         "state",
@@ -152,7 +167,10 @@ def erase_state_water(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the invalid shapes of the place, metro and water layers, each with one broken rule."""
+    """Flag the invalid shapes of the place, metro and water layers, each with one broken rule.
+
+    One row per layer and shape id. An empty shape is valid and a missing one is not.
+    """
     layers = (
         read_places(spark, data_dir).selectExpr("'place' AS layer", "place_2020_id AS shape_id", "geometry")
         .union(read_metros(spark, data_dir).selectExpr("'cbsa'", "cbsa_2020_id", "geometry"))
@@ -166,7 +184,11 @@ def validate_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make every invalid place shape valid and leave the valid ones untouched."""
+    """Make every invalid place shape valid and leave the valid ones untouched.
+
+    A repaired shape is the ground inside an odd number of its rings: a bow tie becomes two triangles, and
+    spikes vanish. Places without a shape give no row.
+    """
     return (
         read_places(spark, data_dir)
         .dropna(subset="geometry")
@@ -190,7 +212,11 @@ def _thinning_report(layer: DataFrame) -> DataFrame:
 
 
 def simplify_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin each place's outline on its own, without collapsing or crossing its rings."""
+    """Thin each place's outline on its own, without collapsing or crossing its rings.
+
+    One row per place with its point counts and thinned shape. Neighbours' borders may drift apart;
+    `simplify_shared_borders` prevents that at a higher cost.
+    """
     return _thinning_report(thinned(read_places(spark, data_dir).withColumn("points_before", point_count("geometry"))))
 
 

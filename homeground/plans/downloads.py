@@ -52,17 +52,27 @@ def _shape_counts() -> list[Column]:
 
 
 def read_block_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load block values from zipped CSV downloads, choosing columns by name and keeping ids as text."""
+    """Load block values from zipped CSV downloads, choosing columns by name and keeping ids as text.
+
+    One row per data line, with its archive, member and line number. Writes `block_lines`.
+    """
     return load_block_lines(Output.at(spark, output_dir), read_table(spark, data_dir, "raw_files"))
 
 
 def read_crosswalk_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load and append all crosswalk shards: Latin-1 CSV files with two header lines each."""
+    """Load and append all crosswalk shards: Latin-1 CSV files with two header lines each.
+
+    One row per data line, with its file and line number. Writes `crosswalk_lines`.
+    """
     return load_crosswalk_lines(Output.at(spark, output_dir), read_table(spark, data_dir, "raw_files"))
 
 
 def place_home_values_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compute place and tract medians from the archives and shards in the `raw_files` table."""
+    """Compute place and tract medians from the archives and shards in the `raw_files` table.
+
+    Gives the places. Writes the parsed lines, everything that `place_home_values` and `tract_home_values`
+    write, and `rollup_checks`.
+    """
     return roll_up_files(Output.at(spark, output_dir), read_table(spark, data_dir, "raw_files"))
 
 
@@ -72,14 +82,20 @@ def place_home_values_from_folder(spark: SparkSession, download_dir: str, output
 
 
 def read_survey_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack every survey response into one long table, so that any variable or annotation can be used."""
+    """Unpack every survey response into one long table, so that any variable or annotation can be used.
+
+    One row per response, record and column. Writes `survey_responses_quarantine`.
+    """
     parsed = parse_responses(read_table(spark, data_dir, "survey_responses"))
     Output.at(spark, output_dir).quarantine("survey_responses", rejected_responses(parsed))
     return survey_cells(parsed)
 
 
 def read_shapefile_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load a boundary layer from many zipped shapefiles."""
+    """Load a boundary layer from many zipped shapefiles.
+
+    One row per live record with its names, counts, area and shape. Writes `shapefile_records`.
+    """
     records = parse_shapefiles(read_table(spark, data_dir, "boundary_files"))
     return (
         Output.at(spark, output_dir)
@@ -96,7 +112,10 @@ def read_shapefile_archives(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def read_geojson_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load features from GeoJSON files, whole or line-delimited, into one spatial table."""
+    """Load features from GeoJSON files, whole or line-delimited, into one spatial table.
+
+    One row per feature with its names, counts and area. Writes `geojson_features`.
+    """
     properties = ", ".join(f"{name} string" for name in BOUNDARY_ATTRIBUTES)
     features = parse_geojson(spread(read_table(spark, data_dir, "boundary_files")), properties)
     return (

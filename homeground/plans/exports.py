@@ -77,7 +77,10 @@ def write_dictionary(output: Output, classified: DataFrame) -> None:
 
 
 def export_geojson(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the classified places with their shapes as GeoJSON, and list the features written."""
+    """Publish the classified places with their shapes as GeoJSON, and list the features written.
+
+    Each row is a feature as read back from `places_geojson`, with its area and its JSON text.
+    """
     return write_geojson_export(Output.at(spark, output_dir), releasable_places(Study.of(spark, data_dir))).select(
         "place_2020_id",
         "place_name",
@@ -89,7 +92,11 @@ def export_geojson(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def export_shapefile_zip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the classified places as zipped shapefiles, and list the records written."""
+    """Publish the classified places as zipped shapefiles, and list the records written.
+
+    Each row is a record as read back from `places_shapefile`. The format allows ten-character names only;
+    `column_names.csv` beside the archives says which stands for which.
+    """
     written = write_shapefile_export(Output.at(spark, output_dir), releasable_places(Study.of(spark, data_dir)))
     return read_shapefile_export(written).select(
         "place_2020_id",
@@ -105,7 +112,10 @@ def export_shapefile_zip(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def data_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the description of each released column, and count the places that have it filled."""
+    """Publish the description of each released column, and count the places that have it filled.
+
+    Writes `data_dictionary` (CSV), and raises `ChecksFailed` if a described column does not exist.
+    """
     classified = Study.of(spark, data_dir).classified
     write_dictionary(Output.at(spark, output_dir), classified)
     entries = (

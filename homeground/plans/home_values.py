@@ -102,19 +102,31 @@ def write_tract_values(output: Output, values: DataFrame) -> DataFrame:
 
 
 def clean_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build block and place ids from the crosswalk's pieces and store one row per block."""
+    """Build block and place ids from the crosswalk's pieces and store one row per block.
+
+    The downloads list some blocks more than once, which would count their values twice. Blocks outside
+    every place stay. Writes `clean_crosswalk`.
+    """
     lines = read_table(spark, data_dir, "block_crosswalk")
     return Output.at(spark, output_dir).table("clean_crosswalk", one_line_per_block(lines))
 
 
 def place_home_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compute and store the median home value and appreciation of every place."""
+    """Compute and store the median home value and appreciation of every place.
+
+    One row per place that has a valued block. Writes it as `place_home_values` (CSV), along with
+    `block_values`, `clean_crosswalk` and `place_name_conflicts`.
+    """
     values, lines = (read_table(spark, data_dir, name) for name in ("block_values", "block_crosswalk"))
     return write_place_values(Output.at(spark, output_dir), values, lines)
 
 
 def tract_home_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compute and store the median home value and appreciation of every tract."""
+    """Compute and store the median home value and appreciation of every tract.
+
+    A tract is the start of a block id as written, so malformed ids show up as tracts of their own. Tracts
+    without values stay, with nulls. Writes `tract_home_values` (CSV).
+    """
     return write_tract_values(Output.at(spark, output_dir), read_table(spark, data_dir, "block_values"))
 
 

@@ -27,7 +27,10 @@ def _with_true_ratio(ratios: DataFrame) -> DataFrame:
 
 
 def metro_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each metro: its own ratio, and how many of its residents live in exclusionary places."""
+    """Summarise each metro: its own ratio, and how many of its residents live in exclusionary places.
+
+    Only mapped places count. The metro's home value is the median of their blocks, not of their medians.
+    """
     study = Study.of(spark, data_dir)
     places = study.mapped
     blocks = checkpoint(study.matched.join(places, "place_2020_id").select("cbsa_2020_id", VALUE))
@@ -57,7 +60,10 @@ def metro_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tract_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the ratio and its classes down to tracts, through the metro of each tract's main place."""
+    """Carry the ratio and its classes down to tracts, through the metro of each tract's main place.
+
+    Tracts whose main place has no metro, or whose metro has no income record, give no row.
+    """
     study = Study.of(spark, data_dir)
     assignment, incomes, tracts, main_places = side_by_side(
         spark,
@@ -76,7 +82,10 @@ def tract_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def affordable_block_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what share of each place's blocks a household with the metro's median income could afford."""
+    """Measure what share of each place's blocks a household with the metro's median income could afford.
+
+    Each positive block value is classed like a place's median; affordable means inclusive or better.
+    """
     study = Study.of(spark, data_dir)
     places = study.ratios.where("cbsa_income_2022 > 0")
     rank = F.coalesce(class_rank(rounded(F.col(VALUE) / F.col("cbsa_income_2022"))), F.lit(1))
@@ -133,7 +142,10 @@ def least_affordable_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def national_ratio_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every place by its value-to-income ratio, highest first, in its state and in the nation."""
+    """Rank every place by its value-to-income ratio, highest first, in its state and in the nation.
+
+    Equal ratios share a rank. The percentile is the share of places that are at most as expensive.
+    """
     places = _with_true_ratio(Study.of(spark, data_dir).ratios).select("place_2020_id", "state", "avm_income_ratio")
     scopes = places.selectExpr("*", "stack(2, true, '', false, state) AS (national, scope)")
     keys = ["national", "scope"]
@@ -155,7 +167,10 @@ def national_ratio_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the classes from model values with those from survey values, and show where the cap bites."""
+    """Compare the classes from model values with those from survey values, and show where the cap bites.
+
+    One row per pair of classes. Capped and missing survey values stay out of the median factor.
+    """
     survey_value = F.col("place_home_value_census_2022")
     factor = F.when((F.col("avm_2023") > 0) & survey_value.between(1, TOP_HOME_VALUE), F.col("avm_2023") / survey_value)
     return exact_medians(
@@ -169,7 +184,11 @@ def class_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratio_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the survey's margins of error around each survey-based ratio and flag uncertain classes."""
+    """Put the survey's margins of error around each survey-based ratio and flag uncertain classes.
+
+    The margins of value and income are combined as independent errors. A class is certain if both ends of
+    the range fall into it.
+    """
     study = Study.of(spark, data_dir)
     assignment, estimates = side_by_side(spark, lambda: study.assignment, lambda: study.estimates)
     usable = estimates.where("estimate > 0 AND margin >= 0")

@@ -67,7 +67,11 @@ def write_map_layer(output: Output, exported: DataFrame) -> DataFrame:
 
 
 def map_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the map-ready layer from the GeoJSON export, so that the map shows what was published."""
+    """Build the map-ready layer from the GeoJSON export, so that the map shows what was published.
+
+    One row per place with a class, with its colour and tooltip. Writes `places_geojson` and `map_layer`
+    (GeoParquet).
+    """
     output = Output.at(spark, output_dir)
     return write_map_layer(output, write_geojson_export(output, releasable_places(Study.of(spark, data_dir))))
 
@@ -87,7 +91,10 @@ def map_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metro_outline_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the background layer: the metros that meet a mapped place, with all mapped places cut out."""
+    """Build the background layer: the metros that meet a mapped place, with all mapped places cut out.
+
+    Metros that their places cover completely give no row.
+    """
     study = Study.of(spark, data_dir)
     return (
         erase(study.metros, study.with_shapes(study.mapped))
@@ -98,7 +105,10 @@ def metro_outline_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metro_class_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each metro's places by class into an overview layer, with the share of the metro covered."""
+    """Merge each metro's places by class into an overview layer, with the share of the metro covered.
+
+    One row per metro and class. What a place has outside its own metro is clipped off.
+    """
     study, keys = Study.of(spark, data_dir), ["cbsa_2020_id", "class_rank"]
     places = study.with_shapes(study.mapped).select(*keys, "geometry")
     return (
@@ -110,7 +120,10 @@ def metro_class_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_tile_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the mapped places per web map tile, so that a large map can load by area and zoom."""
+    """Summarise the mapped places per web map tile, so that a large map can load by area and zoom.
+
+    One row per occupied tile at zooms 4 to 12, with its places, exclusionary places and median ratio.
+    """
     study = Study.of(spark, data_dir)
     places = study.with_shapes(study.mapped.select("place_2020_id", "class_rank", "avm_income_ratio"))
     return exact_medians(
@@ -123,7 +136,11 @@ def map_tile_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_vector_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the map layer as a pyramid of clipped, thinned vector tiles, and list the tiles."""
+    """Store the map layer as a pyramid of clipped, thinned vector tiles, and list the tiles.
+
+    A browser then loads only what is in view. Writes `vector_tiles`, a table with the bytes of each tile at
+    zooms 4 to 12. Polygons too small to draw at a zoom are left out there.
+    """
     study = Study.of(spark, data_dir)
     layer = style_places(study.with_shapes(study.classified)).drop("avm_income_ratio_category", *DOLLAR_COLUMNS)
     tiles = cut_vector_tiles(checkpoint(made_valid(layer)), "place_2020_id", "places", ZOOMS)

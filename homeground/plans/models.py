@@ -118,7 +118,11 @@ def segment_tracts(tracts: DataFrame, segments: int = MARKET_SEGMENTS) -> DataFr
 
 
 def predict_place_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn model values from survey values, to estimate them where the valuation model has none."""
+    """Learn model values from survey values, to estimate them where the valuation model has none.
+
+    One row per place with a positive survey value. A fifth of the labelled places is held out. Writes
+    `predicted_place_values` and their `place_prediction_error`.
+    """
     study, output = Study.of(spark, data_dir), Output.at(spark, output_dir)
     labels, surveyed = side_by_side(spark, lambda: study.place_values, lambda: study.survey_values)
     places = (
@@ -132,7 +136,11 @@ def predict_place_values(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def impute_block_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate home values for blocks that have none, from the valued blocks around them."""
+    """Estimate home values for blocks that have none, from the valued blocks around them.
+
+    One row per block of the crosswalk. A fifth of the valued blocks is held out. Writes
+    `imputed_block_values` and their `block_imputation_error`.
+    """
     study, output = Study.of(spark, data_dir), Output.at(spark, output_dir)
     positive = valued(study.table("block_values")).where(F.col(VALUE) > 0)
     crosswalk, labels = side_by_side(
@@ -145,7 +153,10 @@ def impute_block_values(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def tract_market_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Group tracts into eight kinds of housing market by price level and appreciation."""
+    """Group tracts into eight kinds of housing market by price level and appreciation.
+
+    Segments are numbered from cheap to expensive. Writes their sizes and mean scores as `market_segments`.
+    """
     tracts = segment_tracts(tract_medians(read_table(spark, data_dir, "block_values")))
     profiles = tracts.groupBy("segment").agg(
         F.count("*").alias("tracts"), F.avg("value_score").alias("value_score"), F.avg(

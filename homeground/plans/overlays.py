@@ -20,7 +20,10 @@ from homeground.sources.tables import read_table, spread
 
 
 def place_metro_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlay places with metros: the shared shape of each overlapping pair, with both sides' names."""
+    """Overlay places with metros: the shared shape of each overlapping pair, with both sides' names.
+
+    Pairs that only touch give no row. `place_share` is the part of the place that lies in the metro.
+    """
     return intersections(read_places(spark, data_dir), read_metros(spark, data_dir), "place_2020_id").select(
         "place_2020_id",
         "cbsa_2020_id",
@@ -34,7 +37,11 @@ def place_metro_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_metro_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each place to the one metro area that it overlaps most."""
+    """Assign each place to the one metro area that it overlaps most.
+
+    Shapes count as given, water included. Places that overlap no metro give no row, and `candidates` tells
+    how many metros a place had to choose from.
+    """
     return assign_metros(read_places(spark, data_dir), read_metros(spark, data_dir))
 
 
@@ -48,14 +55,20 @@ def metros_meeting_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of places that touch or overlap, with their common border and area."""
+    """Find the pairs of places that touch or overlap, with their common border and area.
+
+    Each pair comes once, with the lower id first. Both measures are 0 where places share only a corner.
+    """
     pairs = neighbours(read_places(spark, data_dir), "place_2020_id", ("place_a", "place_b"))
     measures = (zero_if_negligible(name).alias(name) for name in ("shared_length", "overlap_area"))
     return pairs.select("place_a", "place_b", *measures)
 
 
 def nearest_metro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the closest metro for each place that overlaps none and would drop off the map."""
+    """Find the closest metro for each place that overlaps none and would drop off the map.
+
+    The distance is in degrees between the closest points of the two shapes, and 0 if they touch.
+    """
     metros = read_metros(spark, data_dir)
     return (
         nearest_outside(read_places(spark, data_dir), metros, "place_2020_id", "cbsa_2020_id")
@@ -65,7 +78,11 @@ def nearest_metro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def locate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each block's place from its point and the boundaries, to audit the downloaded crosswalk."""
+    """Find each block's place from its point and the boundaries, to audit the downloaded crosswalk.
+
+    One row per block with the number of places that hold its point and the lowest of them. `agrees` tells
+    whether the listed place is right, and is null without a point or a listed place.
+    """
     blocks = one_line_per_block(read_table(spark, data_dir, "block_crosswalk"), "intptlon", "intptlat").selectExpr(
         "block_2020", "place_2020_id AS listed_place", "intptlon", "intptlat"
     )
@@ -87,7 +104,11 @@ def locate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dissolve_state_water(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge all water of each state into a mask without overlaps or inner borders, and store it."""
+    """Merge all water of each state into a mask without overlaps or inner borders, and store it.
+
+    One row per state with the mask's area, shoreline and polygon count. Writes `state_water_masks`
+    (GeoParquet).
+    """
     water = read_water(spark, data_dir).dropna(subset="state")
     masks = Dissolved(water.select("state", "geometry"))
     Output.at(spark, output_dir).publish("state_water_masks", masks.shapes(), write_geoparquet)
@@ -105,7 +126,11 @@ def dissolve_state_water(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def dissolve_places(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge all places into one outline layer, store it, and describe each connected polygon."""
+    """Merge all places into one outline layer, store it, and describe each connected polygon.
+
+    A row gives the polygon's lowest place id, its places and holes, its area and its perimeter. Writes
+    `merged_places` (GeoParquet).
+    """
     merged = Dissolved(read_places(spark, data_dir).select("place_2020_id", "geometry"), member="place_2020_id")
     members, holes, _ = side_by_side(
         spark,
@@ -128,7 +153,10 @@ def dissolve_places(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def connected_water_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the water pieces that counties list separately into whole river and lake systems."""
+    """Group the water pieces that counties list separately into whole river and lake systems.
+
+    One row per feature. Touching is enough to link two, and a body is named by its lowest feature id.
+    """
     water = read_table(spark, data_dir, "water_shapes")
     features = checkpoint(touching_groups(spread(water), "hydroid", "body_id"))
     bodies = (

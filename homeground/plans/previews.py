@@ -18,7 +18,10 @@ DISTINCT_SKETCH_BITS = 14
 
 
 def approx_place_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview place medians in one pass, even where one place holds a huge share of the blocks."""
+    """Preview place medians in one pass, even where one place holds a huge share of the blocks.
+
+    Each is one of the place's own values, within a tenth of a percent of the middle in rank.
+    """
     study, median = Study.of(spark, data_dir), F.percentile_approx(VALUE, 0.5, QUANTILE_ACCURACY)
     return (
         match_blocks(valued(study.table("block_values")), study.crosswalk)

@@ -145,7 +145,10 @@ def screen_block_values(values: DataFrame) -> DataFrame:
 
 
 def rollup_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate the roll-ups: unique ids, a known place, size, state coverage and a plausible median."""
+    """Validate the roll-ups: unique ids, a known place, size, state coverage and a plausible median.
+
+    One row per check against the `NATIONAL` expectations. Writes `rollup_checks` and `areas_per_state`.
+    """
     study, output = Study.of(spark, data_dir), Output.at(spark, output_dir)
     places, tracts = side_by_side(
         spark, lambda: study.place_values, lambda: checkpoint(tract_medians(study.table("block_values")))
@@ -165,7 +168,11 @@ def rollup_checks(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def boundary_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check per state that erasing water loses no place, and count missing and invalid shapes."""
+    """Check per state that erasing water loses no place, and count missing and invalid shapes.
+
+    A place is lost if it had area and its state's water covers all of it. A state passes only if all its
+    places keep some land. Writes `lost_places`.
+    """
     places = read_places(spark, data_dir).drop("place_name")
     shapeless = F.coalesce("area_before", F.lit(0.0)) <= NEGLIGIBLE
     outcomes = checkpoint(
@@ -193,13 +200,19 @@ def boundary_checks(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def release_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate the classified places before release: size, coverage, ids, ratios, names and shapes."""
+    """Validate the classified places before release: size, coverage, ids, ratios, names and shapes.
+
+    One row per check against the `NATIONAL` expectations. Writes `release_checks`.
+    """
     study = Study.of(spark, data_dir)
     return Output.at(spark, output_dir).table("release_checks", release_report(study.with_shapes(study.classified)))
 
 
 def dropped_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain for every place that is missing from the map at which step it was lost."""
+    """Explain for every place that is missing from the map at which step it was lost.
+
+    Together with `map_layer`, these rows hold every place exactly once.
+    """
     study = Study.of(spark, data_dir)
     classes = study.classified.select("place_2020_id", "avm_income_ratio_category")
     reason = (
@@ -224,7 +237,11 @@ def dropped_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_block_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Screen a block value delivery, quarantine its bad rows and count the outcomes per state."""
+    """Screen a block value delivery, quarantine its bad rows and count the outcomes per state.
+
+    Writes `screened_block_values`, in which equal rows with one outcome are stored once, with their
+    `copies`.
+    """
     screened = screen_block_values(read_table(spark, data_dir, "block_values"))
     reasoned = screened.withColumn("reason", F.nullif("outcome", F.lit("ok"))).drop("outcome")
     Output.at(spark, output_dir).screen("screened_block_values", reasoned)
@@ -233,7 +250,11 @@ def validate_block_values(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def crosswalk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per state how many blocks are lost between the value table and the crosswalk."""
+    """Show per state how many blocks are lost between the value table and the crosswalk.
+
+    It counts distinct block ids as written. `match_share` is the share of the value table's ids that the
+    crosswalk knows.
+    """
     valued_ids = read_table(spark, data_dir, "block_values").select("block_2020").dropna().distinct()
     crosswalk = one_line_per_block(read_table(spark, data_dir, "block_crosswalk"))
     return (
@@ -251,7 +272,10 @@ def crosswalk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crosswalk_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the blocks that lie in several places, and whether their first line names the main one."""
+    """List the blocks that lie in several places, and whether their first line names the main one.
+
+    The main place is the one that holds the largest share of the block.
+    """
     main_first = "if(place_2020_id IS NULL, NULL, struct(afact IS NULL, -afact + 0, src_file, line_no))"
     return (
         with_ids(read_table(spark, data_dir, "block_crosswalk"))
@@ -269,7 +293,10 @@ def crosswalk_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the areas for which saved survey responses disagree, and which estimate was kept."""
+    """List the areas for which saved survey responses disagree, and which estimate was kept.
+
+    `amount_lost` marks the areas whose newest record is missing although an older one had an amount.
+    """
     records = area_records(screen_responses(read_table(spark, data_dir, "survey_responses")))
     amount = F.when(F.col("estimate") >= 0, F.col("estimate"))
     return (

@@ -77,7 +77,11 @@ def screen_changes(changes: DataFrame) -> DataFrame:
 
 
 def merge_block_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the corrections to the stored block table: insert, replace and remove blocks."""
+    """Apply the corrections to the stored block table: insert, replace and remove blocks.
+
+    The correction made last wins, however late it arrived, so the feed can be applied again or in pieces.
+    Gives the whole table. Keeps `revised_block_values` and writes `block_revisions_quarantine`.
+    """
     output, revisions = Output.at(spark, output_dir), read_table(spark, data_dir, "block_revisions")
     table, _ = side_by_side(
         spark,
@@ -91,7 +95,10 @@ def merge_block_revisions(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def refresh_changed_places(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the stored medians of the places with corrected blocks, and list those whose value changed."""
+    """Update the stored medians of the places with corrected blocks, and list those whose value changed.
+
+    Only those places are recomputed, each over all its blocks. Keeps `revised_place_values`.
+    """
     study, place = Study.of(spark, data_dir), "place_2020_id"
     stored = KeyedTable(Output.at(spark, output_dir), "revised_place_values", PLACE_VALUES_SCHEMA, [place])
     revisions = as_block_changes(study.table("block_revisions"))
@@ -120,7 +127,10 @@ def refresh_changed_places(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def block_value_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the history of each revised block as validity intervals; a withdrawal leaves a gap."""
+    """Store the history of each revised block as validity intervals; a withdrawal leaves a gap.
+
+    With it, the figures of any past day can be reproduced. Writes `block_value_history`.
+    """
     changes = as_block_changes(read_table(spark, data_dir, "block_revisions"))
     states = first_per_key(changes, ["block_2020", "revised_at"], [F.desc("revision_id")])
     history = (
@@ -133,7 +143,10 @@ def block_value_history(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def decode_wkb_boundaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decode the boundary feed's well-known binary into shapes, setting aside what cannot be read."""
+    """Decode the boundary feed's well-known binary into shapes, setting aside what cannot be read.
+
+    One row per change with its status, counts and bounds in its own units. Writes `decoded_boundaries`.
+    """
     decoded = checkpoint(
         decode_changes(read_table(spark, data_dir, "place_revisions"))
         .withColumn("reason", F.nullif("status", F.lit(OK)))
@@ -153,7 +166,10 @@ def decode_wkb_boundaries(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def reproject_boundaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring boundaries that arrive in different reference systems to EPSG:4326 and store them."""
+    """Bring boundaries that arrive in different reference systems to EPSG:4326 and store them.
+
+    One row per usable change with its point count, area and bounds. Writes `boundary_changes`.
+    """
     changes = screen_changes(read_table(spark, data_dir, "place_revisions"))
     return (
         Output.at(spark, output_dir)
@@ -170,7 +186,11 @@ def reproject_boundaries(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def merge_place_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Overwrite redrawn boundaries in the stored place layer by id, and add newly founded places."""
+    """Overwrite redrawn boundaries in the stored place layer by id, and add newly founded places.
+
+    The latest usable change wins, and a place keeps its name if the change has none. One row per place with
+    the `action` taken. Keeps `revised_places` and writes `boundary_changes`.
+    """
     output = Output.at(spark, output_dir)
     schema = f"{PLACE_ATTRIBUTES}, geometry {GEOMETRY}, action string, change_id bigint, revised_at timestamp"
     layer = KeyedTable(output, "revised_places", schema, ["place_2020_id"], NEWEST_CHANGE)

@@ -83,12 +83,19 @@ def write_survey_table(output: Output, responses: DataFrame, table: SurveyTable)
 
 
 def metro_incomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the latest estimate of median household income for every metro area."""
+    """Store the latest estimate of median household income for every metro area.
+
+    Writes `metro_incomes` (CSV) and `metro_incomes_quarantine`.
+    """
     return write_survey_table(Output.at(spark, output_dir), read_table(spark, data_dir, "survey_responses"), INCOMES)
 
 
 def place_survey_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the survey's latest estimate of median home value for every place."""
+    """Store the survey's latest estimate of median home value for every place.
+
+    It is the fallback where the valuation model has no value, but is capped at $2 million. Writes
+    `place_survey_values` (CSV) and `place_survey_values_quarantine`.
+    """
     responses = read_table(spark, data_dir, "survey_responses")
     return write_survey_table(Output.at(spark, output_dir), responses, HOME_VALUES)
 

@@ -42,7 +42,10 @@ def allocate_tracts(crosswalk: DataFrame) -> DataFrame:
 
 
 def value_medians_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the medians of block groups, tracts, counties, states and the nation, each over blocks."""
+    """Compute the medians of block groups, tracts, counties, states and the nation, each over blocks.
+
+    A median of medians would weigh small areas like large ones. Malformed block ids are left out.
+    """
     ids = {level: parent_id("block_2020", level) for level in LEVELS} | {"nation": F.lit("all")}
     areas = F.array(*(F.struct(F.lit(level).alias("level"), area.alias("area_id")) for level, area in ids.items()))
     blocks = read_table(spark, data_dir, "block_values").where(is_block_id("block_2020"))
@@ -55,7 +58,11 @@ def value_medians_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_place_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight block values by residents, so that nearly empty blocks do not sway a place's median."""
+    """Weight block values by residents, so that nearly empty blocks do not sway a place's median.
+
+    Half of a place's residents live in blocks worth at most its weighted median. The plain median of the
+    same, inhabited blocks stands beside it.
+    """
     inhabited = valued(Study.of(spark, data_dir).matched).where("pop20 > 0")
     low, high = (f"max(if(rows_below <= (rows_total - {n}) DIV 2, {VALUE}, NULL))" for n in (1, 0))
     return (
@@ -70,7 +77,10 @@ def weighted_place_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_value_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the range of block values behind each place's median, from entry level to high end."""
+    """Show the range of block values behind each place's median, from entry level to high end.
+
+    One row per place with five exact percentiles and the ratio of the highest to the lowest.
+    """
     quantiles = {f"p{percent}": (VALUE, percent / 100) for percent in SPREAD_PERCENTILES}
     blocks = valued(Study.of(spark, data_dir).matched)
     spread = exact_quantiles(blocks, ["place_2020_id"], quantiles, F.count("*").alias("valued_rows"))
@@ -78,7 +88,10 @@ def place_value_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find block values that lie far from the rest of their tract, to look into before a release."""
+    """Find block values that lie far from the rest of their tract, to look into before a release.
+
+    `score` is the signed distance from the tract's median, in median absolute deviations.
+    """
     tract = ["tract_2020_id"]
     blocks = with_tract(valued(read_table(spark, data_dir, "block_values"))).drop(GROWTH)
     centred = join_summary(blocks, exact_medians(blocks, tract, {"tract_median": VALUE}), tract)
@@ -98,7 +111,10 @@ def tract_place_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appreciation_by_value_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare price appreciation between the cheap and the expensive blocks of each state."""
+    """Compare price appreciation between the cheap and the expensive blocks of each state.
+
+    Equal values share a decile, so deciles can differ in size or be absent.
+    """
     blocks = plausible(read_table(spark, data_dir, "block_values"))
     blocks = blocks.select(parent_id("block_2020", "state").alias("state_code"), VALUE, GROWTH)
     deciles = running_totals(blocks, ["state_code"], VALUE, {"rows": F.lit(1)}).selectExpr(
@@ -115,7 +131,10 @@ def appreciation_by_value_decile(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def tract_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the current block values with the earlier downloaded release, tract by tract."""
+    """Compare the current block values with the earlier downloaded release, tract by tract.
+
+    It counts the blocks kept, added and removed; `median_factor` is the typical new value over the old one.
+    """
     old = plausible(parse_block_archives(read_table(spark, data_dir, "raw_files")))
     new = plausible(read_table(spark, data_dir, "block_values"))
     both = checkpoint(old.selectExpr("block_2020", f"{VALUE} AS old")).unionByName(

@@ -41,7 +41,10 @@ def ingested_blocks(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load block archives as they land, each exactly once, and keep a ledger of them."""
+    """Load block archives as they land, each exactly once, and keep a ledger of them.
+
+    Gives the `archive_ledger`. The loaded lines are read with `ingested_blocks`.
+    """
     output = Output.at(spark, output_dir)
     ledger = KeyedTable(output, "archive_ledger", LEDGER_SCHEMA, ["file_path"])
 
@@ -58,7 +61,10 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_survey_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep one table of current survey estimates; a late response never overwrites a newer one."""
+    """Keep one table of current survey estimates; a late response never overwrites a newer one.
+
+    Keeps `survey_estimates` and sets unusable responses aside under `rejected_responses`.
+    """
     output = Output.at(spark, output_dir)
     estimates = KeyedTable(output, "survey_estimates", ESTIMATES_SCHEMA, ["table_code", "area_id"], NEWEST_RECORD)
 

@@ -90,7 +90,11 @@ def reassignments(changes: DataFrame, places: DataFrame, metros: DataFrame) -> D
 
 
 def stream_tract_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep exact tract medians current; each batch of corrections recomputes only its own tracts."""
+    """Keep exact tract medians current; each batch of corrections recomputes only its own tracts.
+
+    A tract whose blocks are all withdrawn disappears. Keeps `revised_block_values` and
+    `revised_tract_values`.
+    """
     output, values, tract = Output.at(spark, output_dir), read_table(spark, data_dir, "block_values"), "tract_2020_id"
     tracts = KeyedTable(output, "revised_tract_values", TRACTS_SCHEMA, [tract])
 
@@ -113,7 +117,10 @@ def stream_tract_values(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_revision_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Monitor the correction feed: daily counts per state of revisions, withdrawals and late arrivals."""
+    """Monitor the correction feed: daily counts per state of revisions, withdrawals and late arrivals.
+
+    A revision is late if it arrives more than a day after it was made. Keeps `revision_activity`.
+    """
     output = Output.at(spark, output_dir)
     counts = KeyedTable(output, "revision_activity", ACTIVITY_SCHEMA, ["day", "state_code"])
     updates = daily_activity(stream_table(spark, data_dir, "block_revisions")).writeStream.outputMode("update")
@@ -122,7 +129,10 @@ def stream_revision_activity(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def stream_value_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Raise an alert, exactly once, when an incoming block value is far from its tract's published median."""
+    """Raise an alert, exactly once, when an incoming block value is far from its tract's published median.
+
+    The medians are fixed on the first run as `alert_baseline`. Alerts are appended to `value_alerts`.
+    """
     output = Output.at(spark, output_dir)
     if not output.has("alert_baseline"):
         tracts = tract_medians(read_table(spark, data_dir, "block_values"))
@@ -135,7 +145,11 @@ def stream_value_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_metro_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reassign places to metros as redrawn boundaries arrive, and tell which of them moved."""
+    """Reassign places to metros as redrawn boundaries arrive, and tell which of them moved.
+
+    One row per place with a usable change. Keeps `metro_reassignments`; the screened feed is under
+    `boundary_feed`.
+    """
     output = Output.at(spark, output_dir)
     assignments = KeyedTable(output, "metro_reassignments", REASSIGNMENT_SCHEMA, ["place_2020_id"], NEWEST_CHANGE)
     places, metros = read_places(spark, data_dir), read_metros(spark, data_dir)

@@ -5,11 +5,12 @@ import pytest
 
 from homeground.plans.study import sharing_first_steps
 from homeground.session import CHECKPOINT_SETTING, build_session
+from tests.odd_world import odd_tables
 from tests.support import Sample, write_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--sample", default="sf0.01", help="folder under TEST_DATA_DIR on which the jobs are tested")
+    parser.addoption("--sample", help="folder under TEST_DATA_DIR on which to test all jobs")
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +27,16 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample(request):
-    return Sample(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--sample", "sf0.01"))
+    """Given tables, for the jobs that are compared with SQL or with another parser."""
+    return Sample(Path(os.environ["TEST_DATA_DIR"]) / (request.config.getoption("--sample", None) or "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def world(request, spark, tmp_path_factory):
+    """Tables for the jobs that are compared with brute force: built here, unless a sample was chosen."""
+    if request.config.getoption("--sample", None):
+        return request.getfixturevalue("sample")
+    return write_tables(tmp_path_factory.mktemp("world"), **odd_tables())
 
 
 @pytest.fixture(scope="session", autouse=True)

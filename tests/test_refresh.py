@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, by_key, polygons
 EXPORTS = ("places_geojson", "places_shapefile", "data_dictionary", "map_layer")
 
 
-def test_a_stopped_and_a_refused_run_resume_to_the_right_rows(spark, sample, tables, tmp_path, monkeypatch):
+def test_a_stopped_and_a_refused_run_resume_to_the_right_rows(spark, world, tables, tmp_path, monkeypatch):
     output_dir = str(tmp_path / "out")
     output = Output.at(spark, output_dir)
 
@@ -23,12 +23,12 @@ def test_a_stopped_and_a_refused_run_resume_to_the_right_rows(spark, sample, tab
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Refresh, "compute_ratios", compute_ratios)
-        full_refresh(spark, sample.path, output_dir)
+        full_refresh(spark, world.path, output_dir)
     with pytest.raises(ChecksFailed, match="place_count"):
-        full_refresh(spark, sample.path, output_dir, stop_on_failed_checks=True)
+        full_refresh(spark, world.path, output_dir, stop_on_failed_checks=True)
     assert output.has("stage_checks") and not any(map(output.has, EXPORTS))
 
-    result = by_key(full_refresh(spark, sample.path, output_dir), "place_2020_id")
+    result = by_key(full_refresh(spark, world.path, output_dir), "place_2020_id")
     for name in ("place_home_values", "metro_incomes", "place_land_boundaries", "place_affordability", *EXPORTS):
         assert len(output.attempts(name)) == len(output.versions(name)) == 1
 
@@ -36,7 +36,7 @@ def test_a_stopped_and_a_refused_run_resume_to_the_right_rows(spark, sample, tab
     land = by_key(land.toDF("geoid", "namelsad", "stusps", "geometry"), "geoid")
     assert all(brute.parse_wkt(row.pop("wkt")) == polygons(land[key]) for key, row in result.items())
     unchanged = {
-        name: sample.table(name) for name in ("block_values", "block_crosswalk", "survey_responses", "cbsa_shapes")
+        name: world.table(name) for name in ("block_values", "block_crosswalk", "survey_responses", "cbsa_shapes")
     }
     assert_same_rows(
         list(result.values()), tables(place_shapes=list(land.values()), **unchanged).expected("place_affordability")

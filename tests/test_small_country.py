@@ -1,13 +1,13 @@
 """The main rules on a country small enough to work out by hand, with one place per special case."""
 
-import json
 import math
 
 import pytest
 
 from homeground.plans import affordability, home_values, maps, overlays, quality
 from tests.brute_force import box
-from tests.support import by_key, geometry, moment, write_tables
+from tests.odd_world import survey_response
+from tests.support import by_key, geometry, write_tables
 
 METROS = {"10000": (0, "50000"), "20000": (1, "0"), "30000": (2, None)}
 # For each place: its western edge, its block values, and its survey value ("absent" for no record).
@@ -25,11 +25,6 @@ PLACES = {
 ID = {name: f"01{number:05}" for number, name in enumerate(PLACES)}
 
 
-def response(number, table_code, estimates):
-    payload = json.dumps([["GEO_ID", f"{table_code}_001E"], *([f"US{key}", value] for key, value in estimates.items())])
-    return {"response_id": number, "table_code": table_code, "fetched_at": moment(1), "payload": payload}
-
-
 @pytest.fixture(scope="module")
 def country(spark, tmp_path_factory):
     blocks = [(name, value) for name, (_, values, _) in PLACES.items() for value in values]
@@ -47,8 +42,10 @@ def country(spark, tmp_path_factory):
         ],
         block_crosswalk=lines + repeated,
         survey_responses=[
-            response(1, "B19013", {key: income for key, (_, income) in METROS.items() if income}),
-            response(2, "B25077", {ID[name]: value for name, (*_, value) in PLACES.items() if value != "absent"}),
+            survey_response(1, "B19013", {key: income for key, (_, income) in METROS.items() if income}),
+            survey_response(
+                2, "B25077", {ID[name]: value for name, (*_, value) in PLACES.items() if value != "absent"}
+            ),
         ],
         place_shapes=[
             {"geoid": ID[name], "stusps": "AA", "geometry": geometry(west and [[box(west, 0.1, west + 0.1, 0.2)]])}

@@ -1,4 +1,4 @@
-"""The spatial jobs on the sample tables, against brute-force geometry."""
+"""The spatial jobs against brute-force geometry."""
 
 from collections import Counter, defaultdict, deque
 from itertools import combinations
@@ -38,25 +38,25 @@ def meeting_pairs(ones, others):
 
 
 @pytest.fixture(scope="module")
-def places(sample):
-    return {row["geoid"]: polygons(row) for row in sample.rows("place_shapes")}
+def places(world):
+    return {row["geoid"]: polygons(row) for row in world.rows("place_shapes")}
 
 
 @pytest.fixture(scope="module")
-def states(sample):
-    return {row["geoid"]: row["stusps"] for row in sample.rows("place_shapes")}
+def states(world):
+    return {row["geoid"]: row["stusps"] for row in world.rows("place_shapes")}
 
 
 @pytest.fixture(scope="module")
-def metros(sample):
-    return {row["geoid"]: polygons(row) for row in sample.rows("cbsa_shapes")}
+def metros(world):
+    return {row["geoid"]: polygons(row) for row in world.rows("cbsa_shapes")}
 
 
 @pytest.fixture(scope="module")
-def water(sample):
+def water(world):
     """The water rows of listed counties, with their state."""
-    state = {row["geoid"]: row["stusps"] for row in sample.rows("county_list")}
-    rows = (row | {"state": state.get(row["statefp"] + row["countyfp"])} for row in sample.rows("water_shapes"))
+    state = {row["geoid"]: row["stusps"] for row in world.rows("county_list")}
+    rows = (row | {"state": state.get(row["statefp"] + row["countyfp"])} for row in world.rows("water_shapes"))
     return [row for row in rows if row["state"]]
 
 
@@ -76,8 +76,8 @@ def land_areas(with_water):
 
 
 @pytest.fixture(scope="module")
-def repaired(spark, sample):
-    return by_key(boundaries.repair_shapes(spark, sample.path), "place_2020_id")
+def repaired(spark, world):
+    return by_key(boundaries.repair_shapes(spark, world.path), "place_2020_id")
 
 
 @pytest.fixture(scope="module")
@@ -87,8 +87,8 @@ def regions(repaired):
 
 
 @pytest.fixture(scope="module")
-def erased(spark, sample):
-    return by_key(boundaries.erase_state_water(spark, sample.path), "place_2020_id")
+def erased(spark, world):
+    return by_key(boundaries.erase_state_water(spark, world.path), "place_2020_id")
 
 
 @pytest.fixture(scope="module")
@@ -106,14 +106,14 @@ def neighbours(regions):
 
 
 @pytest.fixture(scope="module")
-def mapped(sample):
-    return by_key(sample.expected("mapped_places"), "place_2020_id")
+def mapped(world):
+    return by_key(world.expected("mapped_places"), "place_2020_id")
 
 
-def test_validation(spark, sample, places, metros):
-    last_wins = sorted(sample.rows("water_shapes"), key=lambda row: (row["statefp"], row["countyfp"]), reverse=True)
+def test_validation(spark, world, places, metros):
+    last_wins = sorted(world.rows("water_shapes"), key=lambda row: (row["statefp"], row["countyfp"]), reverse=True)
     layers = {"place": places, "cbsa": metros, "water": {str(row["hydroid"]): polygons(row) for row in last_wins}}
-    result = by_key(boundaries.validate_shapes(spark, sample.path), "layer", "shape_id")
+    result = by_key(boundaries.validate_shapes(spark, world.path), "layer", "shape_id")
     expected = {(name, key): brute.is_valid(shape) for name, shapes in layers.items() for key, shape in shapes.items()}
     assert {key: row["is_valid"] for key, row in result.items()} == expected
     assert all(bool(row["reason"]) != row["is_valid"] for row in result.values())
@@ -139,9 +139,9 @@ def test_erasing_water(places, with_water, land_areas, erased):
             assert_is_region(brute.parse_wkt(row["wkt"]), with_water[key], only_first)
 
 
-def test_land_boundaries(spark, sample, erased, tmp_path):
+def test_land_boundaries(spark, world, erased, tmp_path):
     land = {key: brute.parse_wkt(row["wkt"]) for key, row in erased.items() if row["land_area"]}
-    result = by_key(boundaries.place_land_boundaries(spark, sample.path, str(tmp_path)), "place_2020_id")
+    result = by_key(boundaries.place_land_boundaries(spark, world.path, str(tmp_path)), "place_2020_id")
     assert set(result) == set(land)
     for key, row in result.items():
         shape = brute.parse_wkt(row["wkt"])
@@ -154,7 +154,7 @@ def test_land_boundaries(spark, sample, erased, tmp_path):
     assert set(by_key(landless, "place_2020_id")) == set(erased) - set(land)
 
 
-def test_boundary_checks(spark, sample, places, states, land_areas):
+def test_boundary_checks(spark, world, places, states, land_areas):
     expected = []
     for state in set(states.values()):
         own = [key for key in places if states[key] == state]
@@ -164,19 +164,19 @@ def test_boundary_checks(spark, sample, places, states, land_areas):
         counts |= {"invalid": sum(not brute.is_valid(places[key]) for key in own), "lost": len(lost)}
         outcome = {"with_land": len(own) - len(shapeless + lost), "passed": not shapeless + lost}
         expected.append({"state": state, **counts, "first_lost": min(lost, default=None), **outcome})
-    assert_same_rows(quality.boundary_checks(spark, sample.path), expected)
+    assert_same_rows(quality.boundary_checks(spark, world.path), expected)
 
 
-def test_water_share(spark, sample, places, with_water, land_areas):
-    result = by_key(previews.approx_water_share(spark, sample.path), "place_2020_id")
+def test_water_share(spark, world, places, with_water, land_areas):
+    result = by_key(previews.approx_water_share(spark, world.path), "place_2020_id")
     assert set(result) == {key for key, shape in places.items() if brute.area(shape) > TINY}
     for key, row in result.items():
         assert row["water_share"] == pytest.approx(1 - land_areas[key] / brute.area(places[key]), abs=1e-6)
         assert row["water_share"] == 0 or len(with_water[key]) > 1
 
 
-def test_thinning_each_place(spark, sample, places):
-    result = by_key(boundaries.simplify_places(spark, sample.path), "place_2020_id")
+def test_thinning_each_place(spark, world, places):
+    result = by_key(boundaries.simplify_places(spark, world.path), "place_2020_id")
     valid = {key: shape for key, shape in places.items() if brute.is_valid(shape)}
     assert set(result) == set(places)
     for key, row in result.items():
@@ -192,21 +192,21 @@ def test_thinning_each_place(spark, sample, places):
     assert sum(result[key]["points_after"] for key in valid) <= 1.1 * plain
 
 
-def test_thinning_shared_borders(spark, sample, places):
+def test_thinning_shared_borders(spark, world, places):
     valid = {key: shape for key, shape in places.items() if shape and brute.is_valid(shape)}
-    result = by_key(boundaries.simplify_shared_borders(spark, sample.path), "place_2020_id")
+    result = by_key(boundaries.simplify_shared_borders(spark, world.path), "place_2020_id")
     brute.assert_thinned_together({key: brute.parse_wkt(row["wkt"]) for key, row in result.items()}, valid, TOLERANCE)
     plain = sum(brute.douglas_peucker_count(shape, TOLERANCE) for shape in valid.values())
     assert sum(row["points_after"] for row in result.values()) <= 1.25 * plain
 
 
-def test_stored_metro_and_water_layers(spark, sample, metros, water):
+def test_stored_metro_and_water_layers(spark, world, metros, water):
     def assert_described(row, shape):
         measures = [len(brute.rings_of(shape)), len(brute.points_of(shape)), brute.area(shape)]
         assert row["srid"] == 4326
         assert all(map(close, [row["rings"], row["points"], row["area"]], [None] * 3 if shape is None else measures))
 
-    result = by_key(boundaries.metro_boundaries(spark, sample.path), "cbsa_2020_id")
+    result = by_key(boundaries.metro_boundaries(spark, world.path), "cbsa_2020_id")
     assert set(result) == set(metros)
     for key, row in result.items():
         assert_described(row, metros[key])
@@ -215,16 +215,16 @@ def test_stored_metro_and_water_layers(spark, sample, metros, water):
     first = {
         (row["state"], row["hydroid"]): row for row in sorted(water, key=lambda row: row["countyfp"], reverse=True)
     }
-    result = by_key(boundaries.stage_state_water(spark, sample.path), "state", "hydroid")
+    result = by_key(boundaries.stage_state_water(spark, world.path), "state", "hydroid")
     assert set(result) == set(first)
     for key, row in result.items():
         assert (row["countyfp"], row["fullname"]) == (first[key]["countyfp"], first[key]["fullname"])
         assert_described(row, polygons(first[key]))
 
 
-def test_overlaps(spark, sample, places, metros):
-    expected = by_key(sample.expected("place_metro_overlap_areas"), "place", "metro")
-    result = by_key(overlays.place_metro_overlaps(spark, sample.path), "place_2020_id", "cbsa_2020_id")
+def test_overlaps(spark, world, places, metros):
+    expected = by_key(world.expected("place_metro_overlap_areas"), "place", "metro")
+    result = by_key(overlays.place_metro_overlaps(spark, world.path), "place_2020_id", "cbsa_2020_id")
     assert set(result) == set(expected)
     for (place, metro), row in result.items():
         area = expected[place, metro]["area"]
@@ -233,22 +233,22 @@ def test_overlaps(spark, sample, places, metros):
         assert_is_region(brute.parse_wkt(row["wkt"]), [places[place], metros[metro]], {0, 1}.__eq__)
 
 
-def test_metros_meeting_places(spark, sample, regions, metros):
+def test_metros_meeting_places(spark, world, regions, metros):
     met = defaultdict(list)
     for place, metro in meeting_pairs(regions, metros):
         met[metro].append(brute.shared_area(regions[place], metros[metro]) <= TINY)
-    result = by_key(overlays.metros_meeting_places(spark, sample.path), "cbsa_2020_id")
+    result = by_key(overlays.metros_meeting_places(spark, world.path), "cbsa_2020_id")
     expected = {metro: (len(touching), sum(touching)) for metro, touching in met.items()}
     assert {key: (row["places"], row["touching_only"]) for key, row in result.items()} == expected
 
 
-def test_neighbours(spark, sample, neighbours):
-    assert_same_rows(overlays.place_neighbours(spark, sample.path), neighbours)
+def test_neighbours(spark, world, neighbours):
+    assert_same_rows(overlays.place_neighbours(spark, world.path), neighbours)
 
 
-def test_nearest_metro(spark, sample, regions, metros):
-    assigned = by_key(sample.expected("place_metro_assignment"), "place_2020_id")
-    result = by_key(overlays.nearest_metro(spark, sample.path), "place_2020_id")
+def test_nearest_metro(spark, world, regions, metros):
+    assigned = by_key(world.expected("place_metro_assignment"), "place_2020_id")
+    result = by_key(overlays.nearest_metro(spark, world.path), "place_2020_id")
     assert set(result) == {key for key, shape in regions.items() if key not in assigned and brute.area(shape) > TINY}
     for key, row in result.items():
         distances = {metro: brute.distance(regions[key], shape) for metro, shape in metros.items() if shape}
@@ -257,9 +257,9 @@ def test_nearest_metro(spark, sample, regions, metros):
         assert close(row["distance"], least)
 
 
-def test_locating_blocks(spark, sample, regions):
+def test_locating_blocks(spark, world, regions):
     lines = sorted(
-        sample.expected("crosswalk_lines"), key=lambda line: (line["src_file"], line["line_no"]), reverse=True
+        world.expected("crosswalk_lines"), key=lambda line: (line["src_file"], line["line_no"]), reverse=True
     )
     shapes = [(key, brute.extent(shape), brute.edges_of(shape)) for key, shape in sorted(regions.items()) if shape]
     expected = []
@@ -274,11 +274,11 @@ def test_locating_blocks(spark, sample, regions):
         agrees = None if None in (listed, x, y) else listed in holders or (listed.endswith("99999") and not holders)
         located = {"located_place": min(holders, default=None), "holders": len(holders), "agrees": agrees}
         expected.append({"block_2020": block, "listed_place": listed, **located})
-    assert_same_rows(overlays.locate_blocks(spark, sample.path), expected)
+    assert_same_rows(overlays.locate_blocks(spark, world.path), expected)
 
 
-def test_dissolving_water(spark, sample, water, tmp_path):
-    result = by_key(overlays.dissolve_state_water(spark, sample.path, str(tmp_path)), "state")
+def test_dissolving_water(spark, world, water, tmp_path):
+    result = by_key(overlays.dissolve_state_water(spark, world.path, str(tmp_path)), "state")
     stored = rows_of(read_geoparquet(Output.at(spark, str(tmp_path)).current("state_water_masks"), "state string"))
     assert set(result) == {row["state"] for row in water}
     for state, row in result.items():
@@ -290,8 +290,8 @@ def test_dissolving_water(spark, sample, water, tmp_path):
         assert close(row["area"], brute.area(mask)) and close(row["perimeter"], brute.perimeter(mask))
 
 
-def test_dissolving_places(spark, sample, places, tmp_path):
-    result = overlays.dissolve_places(spark, sample.path, str(tmp_path))
+def test_dissolving_places(spark, world, places, tmp_path):
+    result = overlays.dissolve_places(spark, world.path, str(tmp_path))
     stored = read_geoparquet(Output.at(spark, str(tmp_path)).current("merged_places"), "polygon_id bigint")
     merged = {key: polygons(row) for key, row in by_key(stored, "polygon_id").items()}
     assert_is_region([polygon for shape in merged.values() for polygon in shape], list(places.values()), bool)
@@ -305,8 +305,8 @@ def test_dissolving_places(spark, sample, places, tmp_path):
     assert_same_rows(result, [row for row in expected if row["area"] > TINY])
 
 
-def test_water_bodies(spark, sample, tables):
-    rows = sample.rows("water_shapes")
+def test_water_bodies(spark, world, tables):
+    rows = world.rows("water_shapes")
     as_places = tables(place_shapes=[{"geoid": str(n), "geometry": row["geometry"]} for n, row in enumerate(rows)])
     valid = {
         int(r["place_2020_id"]): brute.parse_wkt(r["wkt"])
@@ -320,26 +320,26 @@ def test_water_bodies(spark, sample, tables):
         {"hydroid": key, "body_id": root, "body_features": features[root], "body_states": state_counts[root]}
         for key, root in body.items()
     ]
-    assert_same_rows(overlays.connected_water_bodies(spark, sample.path), expected)
+    assert_same_rows(overlays.connected_water_bodies(spark, world.path), expected)
 
 
-def test_metro_outlines(spark, sample, regions, metros, mapped):
+def test_metro_outlines(spark, world, regions, metros, mapped):
     cut_out = defaultdict(list)
     for place, metro in meeting_pairs({key: regions[key] for key in mapped}, metros):
         cut_out[metro].append(regions[place])
     remaining = {key: brute.area_where([metros[key], *shapes], only_first) for key, shapes in cut_out.items()}
-    result = by_key(maps.metro_outline_layer(spark, sample.path), "cbsa_2020_id")
+    result = by_key(maps.metro_outline_layer(spark, world.path), "cbsa_2020_id")
     assert set(result) == {key for key, area in remaining.items() if area > TINY}
     for key, row in result.items():
         assert close(row["metro_area"], brute.area(metros[key])) and close(row["remaining_area"], remaining[key])
         assert_is_region(brute.parse_wkt(row["wkt"]), [metros[key], *cut_out[key]], only_first)
 
 
-def test_class_footprints(spark, sample, places, metros, mapped):
+def test_class_footprints(spark, world, places, metros, mapped):
     members = defaultdict(list)
     for key, row in mapped.items():
         members[row["cbsa_2020_id"], row["class_rank"]].append(places[key])
-    result = by_key(maps.metro_class_footprints(spark, sample.path), "cbsa_2020_id", "class_rank")
+    result = by_key(maps.metro_class_footprints(spark, world.path), "cbsa_2020_id", "class_rank")
     assert set(result) == set(members)
     for key, row in result.items():
         shape, metro = brute.parse_wkt(row["wkt"]), metros[key[0]]
@@ -348,9 +348,9 @@ def test_class_footprints(spark, sample, places, metros, mapped):
         assert close(row["metro_share"], row["area"] / brute.area(metro))
 
 
-def test_border_value_gaps(spark, sample, neighbours):
+def test_border_value_gaps(spark, world, neighbours):
     value = {
-        row["place_2020_id"]: row["avm_2023"] for row in sample.expected("place_home_values") if row["avm_2023"] > 0
+        row["place_2020_id"]: row["avm_2023"] for row in world.expected("place_home_values") if row["avm_2023"] > 0
     }
     next_door = defaultdict(list)
     for a, b, length, area in map(dict.values, neighbours):
@@ -362,10 +362,10 @@ def test_border_value_gaps(spark, sample, neighbours):
         | {"neighbour_avm": min(others)[0], "value_gap": value[key] / min(others)[0]}
         for key, others in next_door.items()
     ]
-    assert_same_rows(adjacency.border_value_gaps(spark, sample.path), expected)
+    assert_same_rows(adjacency.border_value_gaps(spark, world.path), expected)
 
 
-def test_exclusionary_clusters(spark, sample, neighbours, mapped):
+def test_exclusionary_clusters(spark, world, neighbours, mapped):
     chosen = {key for key, row in mapped.items() if row["class_rank"] >= 4}
     cluster = brute.connected(chosen, [(a, b) for a, b, *_ in map(dict.values, neighbours) if {a, b} <= chosen])
     expected = []
@@ -374,10 +374,10 @@ def test_exclusionary_clusters(spark, sample, neighbours, mapped):
         sizes = {"cluster_places": len(members), "cluster_metros": len({row["cbsa_2020_id"] for row in members})}
         highest = max(row["avm_income_ratio"] for row in members)
         expected.append({"place_2020_id": key, "cluster_id": root, **sizes, "cluster_max_ratio": highest})
-    assert_same_rows(adjacency.exclusionary_clusters(spark, sample.path), expected)
+    assert_same_rows(adjacency.exclusionary_clusters(spark, world.path), expected)
 
 
-def test_steps_to_inclusive_place(spark, sample, places, neighbours, mapped):
+def test_steps_to_inclusive_place(spark, world, places, neighbours, mapped):
     onward = defaultdict(list)
     for a, b, *_ in map(dict.values, neighbours):
         onward[a].append(b)
@@ -390,14 +390,14 @@ def test_steps_to_inclusive_place(spark, sample, places, neighbours, mapped):
             if other not in found:
                 found[other] = (steps + 1, target)
                 queue.append(other)
-    result = by_key(adjacency.steps_to_inclusive_place(spark, sample.path), "place_2020_id")
+    result = by_key(adjacency.steps_to_inclusive_place(spark, world.path), "place_2020_id")
     expected = {key: found.get(key, (None, None)) for key in places}
     assert {key: (row["steps"], row["nearest_inclusive"]) for key, row in result.items()} == expected
 
 
-def test_market_regions_are_contiguous_and_alike(spark, sample, neighbours):
-    result = by_key(adjacency.contiguous_market_regions(spark, sample.path), "place_2020_id")
-    assert set(result) == {row["place_2020_id"] for row in sample.expected("place_home_values") if row["avm_2023"] > 0}
+def test_market_regions_are_contiguous_and_alike(spark, world, neighbours):
+    result = by_key(adjacency.contiguous_market_regions(spark, world.path), "place_2020_id")
+    assert set(result) == {row["place_2020_id"] for row in world.expected("place_home_values") if row["avm_2023"] > 0}
     region = {key: row["region_id"] for key, row in result.items()}
     adjoining = [(a, b) for a, b, length, area in map(dict.values, neighbours) if length or area]
     assert brute.connected(
@@ -411,8 +411,8 @@ def test_market_regions_are_contiguous_and_alike(spark, sample, neighbours):
     assert all(row["region_places"] == sizes[row["region_id"]] for row in result.values())
 
 
-def test_search_pins_lie_in_the_largest_polygon(spark, sample, regions, mapped):
-    result = by_key(maps.map_search_index(spark, sample.path), "place_2020_id")
+def test_search_pins_lie_in_the_largest_polygon(spark, world, regions, mapped):
+    result = by_key(maps.map_search_index(spark, world.path), "place_2020_id")
     assert set(result) == {key for key, row in mapped.items() if row["place_name"] is not None}
     for key, row in result.items():
         (chosen,) = (polygon for polygon in regions[key] if brute.extent([polygon]) == tuple(row.values())[-4:])
@@ -421,8 +421,8 @@ def test_search_pins_lie_in_the_largest_polygon(spark, sample, regions, mapped):
         assert brute.encloses(edges, pin) or min(brute.distance_to_edge(pin, *edge) for edge in edges) <= TINY
 
 
-def test_release_checks(spark, sample, places):
-    rows = sorted(sample.expected("place_affordability"), key=lambda row: row["place_2020_id"])
+def test_release_checks(spark, world, places):
+    rows = sorted(world.expected("place_affordability"), key=lambda row: row["place_2020_id"])
     ids = [row["place_2020_id"] for row in rows]
     known = [row["cbsa_name"] for row in rows if row["place_name"] == "Grand Ulvermere city"]
     must_be_zero = {
@@ -444,5 +444,5 @@ def test_release_checks(spark, sample, places):
     expected = {"place_count": (len(ids), len(ids) > 20_000), "state_codes": (state_codes, state_codes == 52)}
     expected |= {name: (count, count == 0) for name, count in must_be_zero.items()}
     expected |= {name: (count, count > 0) for name, count in must_occur.items()}
-    report = quality.release_checks(spark, sample.path).collect()
+    report = quality.release_checks(spark, world.path).collect()
     assert {row.check_name: (row.observed, row.passed) for row in report} == expected

@@ -69,11 +69,11 @@ def projected(shape, side):
     return [[[point(*each) for each in ring] for ring in polygon] for polygon in shape]
 
 
-def test_the_pyramid_holds_valid_shapes_that_add_up_to_each_place(spark, sample, tmp_path):
-    listed = by_key(map_vector_tiles(spark, sample.path, str(tmp_path)), "zoom", "tile_x", "tile_y", "part")
+def test_the_pyramid_holds_valid_shapes_that_add_up_to_each_place(spark, world, tmp_path):
+    listed = by_key(map_vector_tiles(spark, world.path, str(tmp_path)), "zoom", "tile_x", "tile_y", "part")
     tiles = rows_of(spark.read.parquet(Output.at(spark, str(tmp_path)).current("vector_tiles").path))
-    styled, areas = by_key(sample.expected("map_layer"), "place_2020_id"), Counter()
-    assert {key[:3] for key in listed} <= set(by_key(sample.expected("map_tile_index"), "zoom", "tile_x", "tile_y"))
+    styled, areas = by_key(world.expected("map_layer"), "place_2020_id"), Counter()
+    assert {key[:3] for key in listed} <= set(by_key(world.expected("map_tile_index"), "zoom", "tile_x", "tile_y"))
     for tile in tiles:
         extent, features = decode(tile["tile"])
         assert (len(features), len(tile["tile"])) == (tile["features"], tile["bytes"])
@@ -81,7 +81,7 @@ def test_the_pyramid_holds_valid_shapes_that_add_up_to_each_place(spark, sample,
             assert properties.items() <= styled[properties["place_2020_id"]].items() and brute.is_valid(shape)
             assert -MARGIN <= min(brute.extent(shape)) and max(brute.extent(shape)) <= extent + MARGIN
             areas[properties["place_2020_id"], tile["zoom"]] += brute.shared_area(shape, [[box(0, 0, extent, extent)]])
-    for row in (row for row in sample.rows("place_shapes") if row["geoid"] in styled):
+    for row in (row for row in world.rows("place_shapes") if row["geoid"] in styled):
         assert areas[row["geoid"], ZOOMS[-1]] > 0
         for zoom in ZOOMS:
             shape = projected(polygons(row), extent << zoom)

@@ -102,11 +102,11 @@ def test_short_names_are_distinct():
     assert list(names.values()) == ["avm_income", "avm_inco_1", "AVM_INCO_2", "id"]
 
 
-def test_geojson_export(spark, sample, tmp_path):
-    expected = by_key(sample.expected("place_affordability"), "place_2020_id")
-    shapes = {row["geoid"]: polygons(row) for row in sample.rows("place_shapes")}
-    exports.export_geojson(spark, sample.path, str(tmp_path))
-    result = by_key(exports.export_geojson(spark, sample.path, str(tmp_path)), "place_2020_id")
+def test_geojson_export(spark, world, tmp_path):
+    expected = by_key(world.expected("place_affordability"), "place_2020_id")
+    shapes = {row["geoid"]: polygons(row) for row in world.rows("place_shapes")}
+    exports.export_geojson(spark, world.path, str(tmp_path))
+    result = by_key(exports.export_geojson(spark, world.path, str(tmp_path)), "place_2020_id")
     files = Path(Output.at(spark, str(tmp_path)).current("places_geojson").path).glob("*.geojson")
     features = [feature for file in files for feature in json.loads(file.read_bytes())["features"]]
     assert by_key([feature["properties"] for feature in features], "place_2020_id") == expected
@@ -119,15 +119,15 @@ def test_geojson_export(spark, sample, tmp_path):
         assert close(result[key]["area"], sum(map(brute.signed_area, brute.rings_of(shape))))
 
 
-def test_shapefile_export(spark, sample, tmp_path):
+def test_shapefile_export(spark, world, tmp_path):
     def as_stored(value):
         return value.rstrip(" ") or None if isinstance(value, str) else value
 
     expected = [
-        {name: as_stored(value) for name, value in row.items()} for row in sample.expected("place_affordability")
+        {name: as_stored(value) for name, value in row.items()} for row in world.expected("place_affordability")
     ]
-    areas = {row["geoid"]: brute.area(polygons(row)) for row in sample.rows("place_shapes")}
-    result = by_key(exports.export_shapefile_zip(spark, sample.path, str(tmp_path)), "place_2020_id")
+    areas = {row["geoid"]: brute.area(polygons(row)) for row in world.rows("place_shapes")}
+    result = by_key(exports.export_shapefile_zip(spark, world.path, str(tmp_path)), "place_2020_id")
     assert len(result) == len(expected) and all(close(row["area"], areas[key]) for key, row in result.items())
     written = Output.at(spark, str(tmp_path)).current("places_shapefile")
     assert_same_rows(exports.read_shapefile_export(written).drop("geometry", "archive"), expected)
