@@ -1,4 +1,4 @@
-"""Merge overlapping and adjoining shapes without ever holding a merged polygon in one task.
+"""Merge overlapping and adjoining shapes, however large the merged polygons get.
 
 Shapes are merged within each tile, giving faces. Faces that face each other across a tile border
 are linked, and a connected group of faces is one polygon of the union.

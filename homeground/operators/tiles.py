@@ -7,6 +7,7 @@ group-bys on the tile. Where the ground is crowded, tiles are split further, for
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -64,12 +65,13 @@ def tile_layers(*layers: DataFrame, mask: DataFrame | None = None, tiling: Tilin
     matters, so piles of its pieces may be merged along the way.
     """
     inputs = [*layers, *([] if mask is None else [mask])]
+    if taken := set(PIECE_COLUMNS).intersection(name for rows in inputs for name in rows.columns):
+        raise ValueError(f"Rename or drop these columns, which tiling needs for itself: {sorted(taken)}")
     tagged = (
         rows.select(*labels_of(rows), F.lit(index).alias("_layer"), polygons_of(to_wgs84("geometry")).alias("outline"))
         for index, rows in enumerate(inputs)
     )
-    shapes = _union(list(tagged))
-    pieces = _cut(shapes, outlines.cut(outlines.from_polygons("outline"), size=tiling.size))
+    pieces = _cut(_union(tagged), outlines.cut(outlines.from_polygons("outline"), size=tiling.size))
 
     settled, splits, sizes, in_mask = [], [], [tiling.size], f"_layer = {len(layers)}"
     while (finer := sizes[-1] // SPLIT_PER_SIDE) >= SMALLEST_TILE:
@@ -94,7 +96,7 @@ def merge_per_tile(mask_pieces: DataFrame) -> DataFrame:
     return gathered.withColumn("outline", outlines.union("outline"))
 
 
-def _union(tables: list[DataFrame]) -> DataFrame:
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
 
 

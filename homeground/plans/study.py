@@ -83,7 +83,7 @@ class Study:
 
     @cached_property
     def ratios(self) -> DataFrame:
-        side_by_side(self.spark, lambda: self.place_values, lambda: self.assignment, lambda: self.estimates)
+        side_by_side(self.spark, lambda: self.assignment, lambda: self.place_values, lambda: self.estimates)
         return checkpoint(raw_ratios(self.assignment, self.incomes, self.survey_values, self.place_values))
 
     @cached_property
@@ -95,6 +95,9 @@ class Study:
         return on_the_map(self.classified)
 
     def with_shapes(self, rows: DataFrame) -> DataFrame:
-        """Attach each place's whole shape. That comes last, so that no earlier join has to carry it."""
+        """Attach each place's whole shape. That comes last, so that no earlier join has to carry it.
+
+        A merge join keeps Spark from broadcasting the shapes, whose size it underestimates.
+        """
         shapes = self.places.select("place_2020_id", "geometry")
-        return shapes.join(rows, "place_2020_id").select(*rows.columns, "geometry")
+        return shapes.join(rows.hint("merge"), "place_2020_id").select(*rows.columns, "geometry")

@@ -1,13 +1,15 @@
-"""The command line and the rules about where scratch data may go."""
+"""The command line, the rules about where scratch data may go, and the loss of an executor."""
 
+import threading
 from types import SimpleNamespace
 
 import pytest
 
 from homeground import cli
+from homeground.plans.overlays import place_metro_assignment
 from homeground.session import CHECKPOINT_SETTING, shared_folder, side_by_side
 from homeground.sinks.output import Output
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 def test_the_command_line_runs_jobs_and_publishes_their_results(spark, sample, tmp_path, capsys):
@@ -39,6 +41,18 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_job_survives_the_loss_of_its_shuffle_files(spark, sample):
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    executor = spark.sparkContext.getConf().get("spark.executor.id")
+    losses = [threading.Timer(delay, tracker.removeOutputsOnExecutor, [executor]) for delay in (0.4, 0.8, 1.2)]
+    for loss in losses:
+        loss.start()
+    result = rows_of(place_metro_assignment(spark, sample.path))
+    for loss in losses:
+        loss.join()
+    assert_same_rows(result, sample.expected("place_metro_assignment"))
+
+
 def test_steps_side_by_side_keep_their_order_and_pass_errors_on(spark):
     assert side_by_side(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
     with pytest.raises(ZeroDivisionError):

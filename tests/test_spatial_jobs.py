@@ -134,8 +134,13 @@ def test_erasing_water(places, with_water, land_areas, erased):
     for key, row in erased.items():
         if places[key] is None:
             assert row["area_before"] is row["land_area"] is row["wkt"] is None
+            continue
+        before = brute.area(places[key])
+        assert close(row["area_before"], before if before > TINY else 0)
+        if land_areas[key] <= TINY:
+            assert (row["land_area"], row["wkt"]) == (0, "MULTIPOLYGON EMPTY")
         else:
-            assert close(row["area_before"], brute.area(places[key])) and close(row["land_area"], land_areas[key])
+            assert close(row["land_area"], land_areas[key])
             assert_is_region(brute.parse_wkt(row["wkt"]), with_water[key], only_first)
 
 

@@ -53,6 +53,11 @@ def test_a_pile_of_distinct_rows_is_not_multiplied_by_splitting(spark, side, shi
     assert (pieces.count(), len(sizes)) == (200, 1)
 
 
+def test_labels_that_would_be_lost_are_refused(spark):
+    with pytest.raises(ValueError, match="area"):
+        tile_layers(layer(spark, "area", ODD_SHAPES))
+
+
 def test_erase_gives_the_same_shapes_for_any_tiling(spark):
     water = ponds(150) | {"river": [[box(8, -1, 9, 11)]], "sea": [[box(11, -1, 15, 3)]], "far": [[box(25, 1, 26, 3)]]}
     shapes, mask = layer(spark, "id", ODD_SHAPES), layer(spark, "name", water | {"none": None})
