@@ -75,15 +75,20 @@ def _merge_with_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 
 def steps_to_nearest(links: DataFrame, targets: DataFrame) -> DataFrame:
-    """`(node, steps, target)` for every node that can reach one of the one-column `targets`.
+    """`(node, steps, target)` for every node that can reach one of the `targets`.
 
-    Links are two columns and lead both ways. Of equally near targets the lowest is named.
+    Links are two columns and lead both ways. Targets have their node in the first column and their
+    name, which may be that same column, in the last. Of equally near targets the lowest is named.
     """
     ship_package(links.sparkSession)
     both_ways = "inline(array(struct(a AS node, b AS next), struct(b AS node, a AS next)))"
     arcs = links.toDF("a", "b").selectExpr(both_ways).repartitionByRange("node", "next")
     arcs = checkpoint(arcs.withColumn("part", F.spark_partition_id()))
-    reached = targets.toDF("node").distinct().selectExpr("node", "0 AS steps", "node AS target", "true AS improved")
+    reached = (
+        targets.groupBy(F.col(targets.columns[0]).alias("node"))
+        .agg(F.min(targets.columns[-1]).alias("target"))
+        .selectExpr("node", "0 AS steps", "target", "true AS improved")
+    )
     schema, passes = reached.drop("improved").schema, 0
     while True:
         offers = (

@@ -11,6 +11,35 @@ from homeground.session import checkpoint
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_FILTER_KEYS = 1000
+MAX_ROWS_PER_KEY = 250_000
+# How many rows of a key at that limit are drawn when looking for hot keys.
+ROWS_DRAWN_AT_LIMIT = 200
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY) -> DataFrame | None:
+    """The keys with more than about `max_rows` rows, `as_lookup`.
+
+    They only decide which way rows are sent, never a result, so they are counted in a thin sample
+    that costs next to nothing to shuffle. A key with twice the limit is missed less than once in 10^27.
+    """
+    share = min(1.0, ROWS_DRAWN_AT_LIMIT / max_rows)
+    drawn = rows.select(*keys).dropna().sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_drawn"))
+    return as_lookup(drawn.where(F.col("_drawn") > max_rows * share).drop("_drawn"))
+
+
+def join_unique(rows: DataFrame, lookup: DataFrame, key: str, max_rows: int = MAX_ROWS_PER_KEY) -> DataFrame:
+    """Inner-join rows to a table of any size that has one row per key.
+
+    A table that was just made unique is already partitioned by the key and is not shuffled again.
+    The rows of hot keys are not shuffled at all: their few partners are sent to them. The rows are
+    read more than once, so checkpoint them if they are costly.
+    """
+    if (hot := hot_keys(rows, [key], max_rows)) is None:
+        return rows.join(lookup.hint("merge"), key)
+    lookup = checkpoint(lookup)
+    joined = rows.join(hot, key, "left_anti").join(lookup, key)
+    partners = as_lookup(lookup.join(hot, key, "left_semi"))
+    return joined if partners is None else joined.unionByName(rows.join(partners, key))
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

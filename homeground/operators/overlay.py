@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeground.functions import outlines
-from homeground.functions.geometry import NEGLIGIBLE, make_geometry
+from homeground.functions.geometry import NEGLIGIBLE, make_geometry, zero_if_negligible
 from homeground.operators.ranking import first_per_key
+from homeground.operators.stacks import one_per_stack
 from homeground.operators.tiles import DEFAULT_TILING, Tiling, labels_of, merge_per_tile, tile_layers
 
+_SAME_TILE_AND_SALT = "tile = other_tile AND _salt = _other_salt"
 _BOXES_MEET = """box.west <= other_box.east AND other_box.west <= box.east
     AND box.south <= other_box.north AND other_box.south <= box.north"""
 
@@ -27,11 +29,16 @@ def contacts(layer: DataFrame, other: DataFrame, tiling: Tiling = DEFAULT_TILING
     return piece_contacts(*tile_layers(layer, other, tiling=tiling).pieces)
 
 
-def neighbours(layer: DataFrame, key: str, names: tuple[str, str], tiling: Tiling = DEFAULT_TILING) -> DataFrame:
-    """`contacts` within one layer: each pair once, with its lower and higher key under `names`."""
-    (pieces,) = tile_layers(layer.select(key, "geometry"), tiling=tiling).pieces
-    lower, higher = (pieces.withColumnRenamed(key, name) for name in names)
-    return piece_contacts(lower, higher, F.col(names[0]) < F.col(names[1]))
+def neighbouring_stacks(layer: DataFrame, key: str, tiling: Tiling = DEFAULT_TILING) -> DataFrame:
+    """`contacts` within one layer, once for each `stack_a` and `stack_b` of copies that meet.
+
+    A stack of several rows also meets itself. Negligible measures are given as 0.
+    """
+    (pieces,) = tile_layers(one_per_stack(layer.select(key, "geometry"), key).drop(key), tiling=tiling).pieces
+    ones, others = (pieces.withColumnRenamed("stack", name) for name in ("stack_a", "stack_b"))
+    once = F.expr("stack_a < stack_b OR (stack_a = stack_b AND depth > 1)")
+    measures = (zero_if_negligible(name).alias(name) for name in ("shared_length", "overlap_area"))
+    return piece_contacts(ones, others.drop("depth"), once).select("stack_a", "stack_b", *measures)
 
 
 def piece_contacts(pieces: DataFrame, others: DataFrame, *conditions: Column) -> DataFrame:
@@ -55,12 +62,12 @@ def largest_overlap(
     """
     shape = Window.partitionBy(key)
     overlaps = (
-        contacts(layer, regions, tiling)
+        contacts(layer, one_per_stack(regions, region_key).drop("stack"), tiling)
         .where(F.col("overlap_area") > NEGLIGIBLE)
-        .withColumn("candidates", F.count("*").over(shape).cast("int"))
+        .withColumn("candidates", F.sum("depth").over(shape).cast("int"))
         .withColumn("_behind", F.col("overlap_area") < F.max("overlap_area").over(shape) - NEGLIGIBLE)
     )
-    return first_per_key(overlaps, [key], ["_behind", region_key]).drop("_behind", "shared_length")
+    return first_per_key(overlaps, [key], ["_behind", region_key]).drop("_behind", "depth", "shared_length")
 
 
 def intersections(layer: DataFrame, other: DataFrame, key: str, tiling: Tiling = DEFAULT_TILING) -> DataFrame:
@@ -131,7 +138,7 @@ def _with_mask_nearby(pieces: DataFrame, mask_pieces: DataFrame, by: Sequence[st
     renamed = mask_pieces.withColumnsRenamed({name: f"other_{name}" for name in by})
     return (
         _nearby(pieces, renamed, *(F.col(name) == F.col(f"other_{name}") for name in by), how=how)
-        .groupBy(*labels_of(pieces), "tile")
+        .groupBy(*labels_of(pieces), "tile", "_salt")
         .agg(
             F.first("area").alias("area"),
             F.first("outline").alias("outline"),
@@ -141,9 +148,14 @@ def _with_mask_nearby(pieces: DataFrame, mask_pieces: DataFrame, by: Sequence[st
 
 
 def _nearby(pieces: DataFrame, others: DataFrame, *conditions: Column, how: str = "inner") -> DataFrame:
-    """Join each piece to the other pieces of its tile whose boxes meet its own."""
+    """Join each piece to the other pieces of its tile whose boxes meet its own.
+
+    A pile of pieces is dealt out over its tile's salts, and the others are repeated for each salt.
+    """
+    pieces = pieces.withColumn("_salt", F.pmod(F.xxhash64(*labels_of(pieces)), "tile.salts"))
     others = others.drop("area").withColumnsRenamed({name: f"other_{name}" for name in ("tile", "box", "outline")})
-    return pieces.join(others, [F.expr("tile = other_tile"), F.expr(_BOXES_MEET), *conditions], how)
+    others = others.selectExpr("*", "explode(sequence(0, other_tile.salts - 1)) AS _other_salt")
+    return pieces.join(others, [F.expr(f"{_SAME_TILE_AND_SALT} AND {_BOXES_MEET}"), *conditions], how)
 
 
 def _assemble_intersections(pairs: DataFrame, labels: Sequence[str]) -> DataFrame:

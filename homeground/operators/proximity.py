@@ -13,7 +13,8 @@ from homeground.kernels.batches import MAX_DEGREES, UNITS_PER_DEGREE
 from homeground.kernels.seams import TILE_ORIGIN
 from homeground.operators.overlay import piece_contacts
 from homeground.operators.ranking import first_per_key
-from homeground.operators.tiles import DEFAULT_TILING, Tiling, labels_of, tile_layers
+from homeground.operators.stacks import one_per_stack
+from homeground.operators.tiles import DEFAULT_TILING, Tiled, Tiling, labels_of, tile_layers
 from homeground.session import checkpoint
 
 BANDS_PER_TILE = 32
@@ -48,7 +49,8 @@ def locate(points: DataFrame, layer: DataFrame, lon: str, lat: str, tiling: Tili
         _tile = _shape.tile AND _band = _shape.band AND _shape.west <= _x AND _x <= _shape.east
         AND (size(filter(_shape.edges, e -> {passes_left})) % 2 = 1
              OR exists(_shape.edges, e -> {beside} AND {_distance_to_edge("_x", "_y", "e")} <= {REACH}))"""
-    return probes.join(_bands(*tiled.pieces), F.expr(holds), "left").select(*points.columns, *labels_of(layer))
+    bands = _bands(*tiled.pieces).hint("merge")  # Spark would broadcast them on an estimate that is far too low.
+    return probes.join(bands, F.expr(holds), "left").select(*points.columns, *labels_of(layer))
 
 
 def _with_tile_and_band(points: DataFrame, tiled: Tiled) -> DataFrame:
@@ -78,7 +80,7 @@ def _bands(pieces: DataFrame) -> DataFrame:
         double(least(y1, y2)) AS bottom, double(greatest(y1, y2)) AS top,
         double(least(x1, x2) - {REACH}) AS west, double(greatest(x1, x2) + {REACH}) AS east)"""
     return (
-        pieces.select(*labels, "tile", F.inline("outline"))
+        pieces.select(*labels, F.col("tile").dropFields("salts").alias("tile"), F.inline("outline"))
         .selectExpr(*labels, "tile", f"{edge} AS e")
         .withColumn("band", _cells_in_reach("e.bottom", "e.top", f"tile.size / {BANDS_PER_TILE}"))
         .groupBy(*labels, "tile", "band")
@@ -94,7 +96,8 @@ def nearest_outside(
 
     There is no search radius. Negligibly different distances tie, and the lowest region key wins.
     """
-    tiled = tile_layers(layer.select(key, "geometry"), regions.select(region_key, "geometry"), tiling=tiling)
+    regions = one_per_stack(regions, region_key).select(region_key, "geometry")
+    tiled = tile_layers(layer.select(key, "geometry"), regions, tiling=tiling)
     pieces, region_pieces = tiled.pieces
     met = checkpoint(piece_contacts(pieces, region_pieces))
     outside = checkpoint(

@@ -1,8 +1,8 @@
 """Exact medians and quantiles per group, for groups of any size.
 
-Spark's own `median` holds all of a group's values in one task's memory. Here groups are counted
-first. Small ones are sorted in place. For a large one a sketch narrows down where the quantile
-lies, and only the values in that bracket are ranked, across tasks, by `running_totals`.
+Spark's own `median` holds all of a group's values in one task's memory. Here the large groups are
+looked for first. Small ones are sorted in place. For a large one a sketch narrows down where the
+quantile lies, and only the values in that bracket are ranked, across tasks, by `running_totals`.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeground.functions.numbers import nan_to_null
-from homeground.operators.joins import as_lookup
+from homeground.operators.joins import MAX_ROWS_PER_KEY, as_lookup, hot_keys
 from homeground.operators.ranking import running_totals
 
-MAX_GROUP_ROWS = 250_000
 SKETCH_ACCURACY = 1000
 
 Quantiles = Mapping[str, tuple[str, float]]
@@ -28,7 +27,7 @@ def exact_medians(
     keys: Sequence[str],
     medians: Mapping[str, str],
     *aggregates: Column,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    max_group_rows: int = MAX_ROWS_PER_KEY,
 ) -> DataFrame:
     """`exact_quantiles` for medians, given as {result name: column}."""
     quantiles = {name: (column, 0.5) for name, column in medians.items()}
@@ -40,7 +39,7 @@ def exact_quantiles(
     keys: Sequence[str],
     quantiles: Quantiles,
     *aggregates: Column,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    max_group_rows: int = MAX_ROWS_PER_KEY,
 ) -> DataFrame:
     """A row per key with any plain aggregates and the quantiles {result name: (column, fraction)}.
 
@@ -50,11 +49,10 @@ def exact_quantiles(
     """
     measures = sorted({column for column, _ in quantiles.values()})
     rows = rows.dropna(subset=list(keys)).withColumns({column: nan_to_null(column) for column in measures})
-    sizes = rows.groupBy(*keys).agg((F.count("*") > max_group_rows).alias("_large"))
-    if (large := as_lookup(sizes.where("_large"))) is None:
+    if (large := hot_keys(rows, keys, max_group_rows)) is None:
         return _by_sorting(rows.withColumn("_large", F.lit(False)), keys, measures, quantiles, aggregates)
 
-    rows = rows.join(large, list(keys), "left")
+    rows = rows.join(large.withColumn("_large", F.lit(True)), list(keys), "left")
     ranked = _by_ranking(rows.where("_large"), keys, measures, quantiles)
     return (
         _by_sorting(rows, keys, measures, quantiles, aggregates)

@@ -3,6 +3,7 @@
 A layer is a DataFrame with a `geometry` column; its other columns are its labels. Every shape is
 cut into one piece per tile that it reaches, so that spatial questions become equi-joins and
 group-bys on the tile. Where the ground is crowded, tiles are split further, for all layers alike.
+Where shapes lie in a pile that splitting cannot thin out, the tile is salted instead.
 """
 
 from __future__ import annotations
@@ -62,7 +63,8 @@ def tile_layers(*layers: DataFrame, mask: DataFrame | None = None, tiling: Tilin
     """Cut the layers, and after them the mask, along one common set of tiles.
 
     A layer's labels identify one shape. In the mask only the ground covered under each label
-    matters, so piles of its pieces may be merged along the way.
+    matters, so piles of its pieces may be merged along the way. `tile.salts` tells how many groups
+    of a bounded size the first layer's pieces fill.
     """
     inputs = [*layers, *([] if mask is None else [mask])]
     if taken := set(PIECE_COLUMNS).intersection(name for rows in inputs for name in rows.columns):
@@ -74,18 +76,19 @@ def tile_layers(*layers: DataFrame, mask: DataFrame | None = None, tiling: Tilin
     pieces = _cut(_union(tagged), outlines.cut(outlines.from_polygons("outline"), size=tiling.size))
 
     settled, splits, sizes, in_mask = [], [], [tiling.size], f"_layer = {len(layers)}"
-    while (finer := sizes[-1] // SPLIT_PER_SIDE) >= SMALLEST_TILE:
-        if (crowded := as_lookup(_crowded_tiles(pieces, in_mask, finer, tiling.max_edges))) is None:
+    while (crowded := as_lookup(_crowded_tiles(pieces, in_mask, tiling.max_edges))) is not None:
+        pieces = pieces.join(crowded, "tile", "left")
+        if crowded.where("_split").isEmpty():
             break
-        settled.append(pieces.join(crowded, "tile", "left_anti"))
-        pieces = pieces.join(crowded, "tile")
+        settled.append(pieces.where("_split IS NOT TRUE"))
+        splits.append(crowded.where("_split").select("tile"))
+        sizes.append(sizes[-1] // SPLIT_PER_SIDE)
+        pieces = pieces.where("_split").drop("_split", "_salts")
         if mask is not None:
             pieces = _union([pieces.where(f"NOT {in_mask}"), _merge_piles(pieces.where(in_mask))])
-        pieces = _cut(pieces.drop("_salts"), outlines.cut("outline", size=finer))
-        splits.append(crowded.select("tile"))
-        sizes.append(finer)
+        pieces = _cut(pieces.drop("_mask_salts"), outlines.cut("outline", size=sizes[-1]))
 
-    pieces = _union([*settled, pieces])
+    pieces = _union(map(_with_salts, [*settled, pieces]))
     by_layer = [pieces.where(f"_layer = {n}").select(*labels_of(rows), *PIECE_COLUMNS) for n, rows in enumerate(inputs)]
     return Tiled(by_layer, sizes, splits)
 
@@ -105,27 +108,40 @@ def _cut(rows: DataFrame, pieces: Column) -> DataFrame:
     return checkpoint(rows.select(*labels, pieces.alias("_pieces")).select(*labels, F.inline("_pieces")))
 
 
-def _crowded_tiles(pieces: DataFrame, in_mask: str, finer: int, max_edges: int) -> DataFrame:
-    """The tiles to split, each with the number of bounded groups that its mask pieces would fill.
+def _with_salts(pieces: DataFrame) -> DataFrame:
+    salts = "coalesce(_salts, 1L)" if "_salts" in pieces.columns else "1L"
+    return pieces.withColumn("tile", F.col("tile").withField("salts", F.expr(salts)))
+
+
+def _crowded_tiles(pieces: DataFrame, in_mask: str, max_edges: int) -> DataFrame:
+    """The crowded tiles, whether to `_split` them, and the bounded groups that first layer and mask would fill.
 
     Splitting does not thin out copies, or a pile of shapes that each span the tile; it only
-    multiplies them. Such a tile stays, and joins on it are spread by Spark's skew handling.
+    multiplies them. Such a tile stays.
     """
+    finer = f"(tile.size DIV {SPLIT_PER_SIDE})"
     seams_added = f"4 * ((box.east - box.west) / {finer} + 1) * ((box.north - box.south) / {finer} + 1)"
     without_copies = "greatest(max(size(outline)), avg(size(outline)) * approx_count_distinct(box, 0.15))"
+    helps = f"mask_edges > {max_edges} OR (edges > {max_edges} AND growth <= {MAX_GROWTH_BY_SPLITTING})"
     return (
         pieces.groupBy("tile")
         .agg(
             F.expr(f"{without_copies} AS edges"),
+            F.expr("sum(if(_layer = 0, size(outline), 0)) AS first_edges"),
             F.expr(f"sum(if({in_mask}, size(outline), 0)) AS mask_edges"),
             F.expr(f"sum({seams_added}) / sum(size(outline)) AS growth"),
         )
-        .where(f"mask_edges > {max_edges} OR (edges > {max_edges} AND growth <= {MAX_GROWTH_BY_SPLITTING})")
-        .selectExpr("tile", f"mask_edges DIV {max_edges} + 1 AS _salts")
+        .selectExpr(
+            "tile",
+            f"({helps}) AND {finer} >= {SMALLEST_TILE} AS _split",
+            f"first_edges DIV {max_edges} + 1 AS _salts",
+            f"mask_edges DIV {max_edges} + 1 AS _mask_salts",
+        )
+        .where("_split OR _salts > 1")
     )
 
 
 def _merge_piles(mask_pieces: DataFrame) -> DataFrame:
     """Drop copies, then merge the rest in salted groups, so that a pile shrinks before it is split."""
-    salted = mask_pieces.distinct().withColumn("_salts", F.expr("pmod(xxhash64(outline), _salts)"))
-    return merge_per_tile(salted)
+    salt = F.expr("pmod(xxhash64(outline), _mask_salts)")
+    return merge_per_tile(mask_pieces.distinct().withColumn("_mask_salts", salt))

@@ -1,18 +1,20 @@
-"""Questions about places and their neighbours: gaps at borders, belts, distances and markets."""
+"""Questions about places and their neighbours: gaps at borders, belts, distances and markets.
+
+They work on links between stacks of equal shapes, not on pairs of places; see `operators.stacks`.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeground.operators.dissolve import touching_groups
 from homeground.operators.graph import steps_to_nearest, with_component
-from homeground.operators.joins import with_group_totals
+from homeground.operators.joins import join_summary, with_group_totals
 from homeground.plans.home_values import GROWTH
-from homeground.plans.overlays import place_neighbours
 from homeground.plans.ratios import AT_RISK_RANK, is_exclusionary
 from homeground.plans.study import Study
 from homeground.session import checkpoint, side_by_side
@@ -22,46 +24,86 @@ NEIGHBOUR_LIMITS = {"log_value": math.log(1.25), "hpa_2012_2024": 0.01}
 MARKET_LIMITS = {"log_value": math.log(1.5), "hpa_2012_2024": 0.02}
 
 
-def _with_neighbour_pairs(study: Study, places: Callable[[], DataFrame]) -> list[DataFrame]:
-    """The table that `places()` builds and the pairs of neighbours, computed at the same time."""
-    return side_by_side(study.spark, places, lambda: checkpoint(place_neighbours(study.spark, study.data_dir)))
+def _with_links(study: Study, places: Callable[[], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The rows that `places()` builds, with their `stack` if any, and the links; all computed at once."""
+    rows, stacks, links = side_by_side(study.spark, places, lambda: study.stacks, lambda: study.links)
+    return checkpoint(rows.join(stacks, "place_2020_id", "left")), links
 
 
-def _adjoining(pairs: DataFrame) -> DataFrame:
-    """The pairs that share more than a corner."""
-    return pairs.where("shared_length > 0 OR overlap_area > 0").select("place_a", "place_b")
+def _adjoining(links: DataFrame) -> DataFrame:
+    """The links between stacks that share more than a corner."""
+    return links.where("shared_length > 0 OR overlap_area > 0").select("stack_a", "stack_b")
 
 
-def _between(pairs: DataFrame, places: DataFrame) -> DataFrame:
-    """The pairs with both ends among the places, whose rows they get as structs `a` and `b`."""
-    for end in "ab":
-        pairs = pairs.join(places.selectExpr(f"place_2020_id AS place_{end}", f"struct(*) AS {end}"), f"place_{end}")
-    return pairs
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Each `stack` with every `other` that it meets, which is also itself if it has several places."""
+    ways = "struct(stack_a AS stack, stack_b AS other), struct(stack_b AS stack, stack_a AS other)"
+    return links.selectExpr(f"inline(slice(array({ways}), 1, if(stack_a = stack_b, 1, 2)))")
+
 
+def cheapest_neighbours(places: DataFrame, links: DataFrame) -> DataFrame:
+    """Count the `neighbours` of each place that has any, and add the `cheapest` one's value and id.
+
+    Within a stack the cheapest place is everyone's cheapest neighbour, and the runner-up is its own.
+    """
+    offers = places.withColumn("offer", F.struct("avm_2023", "place_2020_id"))
+    stacks = (
+        with_group_totals(offers, ["stack"], F.min("offer").alias("best"))
+        .groupBy(F.col("stack").alias("other"), "best")
+        .agg(F.count("*").alias("places"), F.expr("min(offer) FILTER (WHERE offer != best) AS runner_up"))
+    )
+    surroundings = (
+        join_summary(_both_ways(links), stacks, ["other"])
+        .groupBy("stack")
+        .agg(
+            F.expr("sum(places) - count_if(stack = other) AS neighbours"),
+            F.expr("min(best) FILTER (WHERE stack != other) AS best_outside"),
+            F.expr("min(best) FILTER (WHERE stack = other) AS best"),
+            F.expr("min(runner_up) FILTER (WHERE stack = other) AS runner_up"),
+        )
+        .where("neighbours > 0")
+    )
+    cheapest = "least(best_outside, if(offer = best, runner_up, best)) AS cheapest"
+    return join_summary(offers, surroundings, ["stack"]).selectExpr(*places.columns, "neighbours", cheapest)
 
-def _grouped(places: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
-    return checkpoint(with_component(places, "place_2020_id", pairs.select("place_a", "place_b"), name))
 
+def _chain_similar(places: DataFrame, links: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add as `name` the lowest id that similar neighbours with equal `within` values lead to.
 
-def market_regions(places: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add a `region_id` to places with a `log_value` and `hpa_2012_2024`, given those that adjoin.
+    The places of a stack whose values fall into one step of the `NEIGHBOUR_LIMITS` are all similar.
+    They are tied to the lowest of them, and only that one is compared with others.
+    """
+    steps = (F.floor(F.col(measure) / limit) for measure, limit in NEIGHBOUR_LIMITS.items())
+    linked = places.dropna(subset=list(NEIGHBOUR_LIMITS)).join(_both_ways(links), "stack", "left_semi")
+    linked = linked.withColumn("kind", F.struct(*steps, *within))
+    linked = checkpoint(with_group_totals(linked, ["stack", "kind"], F.min("place_2020_id").alias("leader")))
+
+    pairs, leaders = links, linked.where("place_2020_id = leader")
+    for end in "ab":
+        pairs = pairs.join(leaders.selectExpr(f"stack AS stack_{end}", f"struct(*) AS {end}"), f"stack_{end}")
+    similar = [f"abs(a.{measure} - b.{measure}) <= {limit}D" for measure, limit in NEIGHBOUR_LIMITS.items()]
+    pairs = pairs.where(" AND ".join([*similar, *(f"a.{column} = b.{column}" for column in within)]))
+    ties = pairs.select("a.leader", "b.leader").union(linked.select("place_2020_id", "leader"))
+    return checkpoint(with_component(places, "place_2020_id", ties, name))
+
+
+def market_regions(places: DataFrame, links: DataFrame) -> DataFrame:
+    """Add a `region_id` to places with a `stack`, `log_value` and `hpa_2012_2024`, given the stacks that adjoin.
 
     Similar neighbours are chained together first. A chain may drift far, so one that exceeds the
     `MARKET_LIMITS` is cut into equal bands, and the connected parts of each band become regions.
     Every region is therefore contiguous and within the limits.
     """
-    similar = " AND ".join(f"abs(a.{name} - b.{name}) <= {limit}D" for name, limit in NEIGHBOUR_LIMITS.items())
-    pairs = _between(pairs, places).where(similar).select("place_a", "place_b")
     extremes = (F.expr(f"{end}({name}) AS {end}_{name}") for name in MARKET_LIMITS for end in ("min", "max"))
-    chained = with_group_totals(_grouped(places, pairs, "chain"), ["chain"], *extremes)
+    chained = with_group_totals(_chain_similar(places, links, "chain"), ["chain"], *extremes)
 
     def band(name: str) -> Column:
         width = F.col(f"max_{name}") - F.col(f"min_{name}")
         bands = F.ceil(width / MARKET_LIMITS[name])
         return F.least(F.floor(F.try_divide(F.col(name) - F.col(f"min_{name}"), width) * bands), bands - 1)
 
-    banded = chained.select("place_2020_id", F.array(*map(band, MARKET_LIMITS)).alias("bands"))
-    return _grouped(places, _between(pairs, banded).where("a.bands = b.bands"), "region_id")
+    banded = checkpoint(chained.select(*places.columns, "chain", F.array(*map(band, MARKET_LIMITS)).alias("bands")))
+    return _chain_similar(banded, links, "region_id", within=["chain", "bands"]).drop("chain", "bands")
 
 
 def border_value_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +112,14 @@ def border_value_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     Neighbours must share more than a corner. `value_gap` is below 1 for a place cheaper than all of them.
     """
     study = Study.of(spark, data_dir)
-    places, pairs = _with_neighbour_pairs(study, lambda: study.place_values.select("place_2020_id", "avm_2023"))
-    return (
-        _between(_adjoining(pairs), places.where("avm_2023 > 0"))
-        .selectExpr("inline(array(struct(a AS own, b AS other), struct(b AS own, a AS other)))")
-        .groupBy("own.place_2020_id", "own.avm_2023")
-        .agg(
-            F.count("*").alias("neighbours"),
-            F.expr("min_by(other.place_2020_id, struct(other.avm_2023, other.place_2020_id)) AS cheapest_neighbour"),
-            F.min("other.avm_2023").alias("neighbour_avm"),
-        )
-        .selectExpr("*", "avm_2023 / neighbour_avm AS value_gap")
+    columns = "place_2020_id", "avm_2023"
+    places, links = _with_links(study, lambda: study.place_values.where("avm_2023 > 0").select(*columns))
+    return cheapest_neighbours(places, _adjoining(links)).selectExpr(
+        *columns,
+        "neighbours",
+        "cheapest.place_2020_id AS cheapest_neighbour",
+        "cheapest.avm_2023 AS neighbour_avm",
+        "avm_2023 / cheapest.avm_2023 AS value_gap",
     )
 
 
@@ -107,10 +146,17 @@ def steps_to_inclusive_place(spark: SparkSession, data_dir: str) -> DataFrame:
     Paths may lead through any place, mapped or not. Both results are null where none can be reached.
     """
     study = Study.of(spark, data_dir)
-    targets, pairs = _with_neighbour_pairs(study, lambda: study.mapped.where(F.col("class_rank") < AT_RISK_RANK))
-    reached = steps_to_nearest(pairs.select("place_a", "place_b"), targets.select("place_2020_id"))
-    return study.places.select("place_2020_id").join(
-        reached.toDF("place_2020_id", "steps", "nearest_inclusive"), "place_2020_id", "left"
+    targets, links = _with_links(study, lambda: study.mapped.where(F.col("class_rank") < AT_RISK_RANK))
+    next_door = _both_ways(links).join(targets.selectExpr("stack AS other", "place_2020_id"), "other")
+    reached = steps_to_nearest(links.select("stack_a", "stack_b"), next_door.select("stack", "place_2020_id"))
+    return (
+        study.stacks.join(reached.withColumnRenamed("node", "stack"), "stack", "left")
+        .join(targets.selectExpr("place_2020_id", "true AS is_target"), "place_2020_id", "left")
+        .selectExpr(
+            "place_2020_id",
+            "if(is_target, 0, steps + 1) AS steps",
+            "if(is_target, place_2020_id, target) AS nearest_inclusive",
+        )
     )
 
 
@@ -121,9 +167,9 @@ def contiguous_market_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     study = Study.of(spark, data_dir)
     columns = "place_2020_id", "avm_2023", f"{GROWTH} AS hpa_2012_2024", "ln(avm_2023) AS log_value"
-    places, pairs = _with_neighbour_pairs(study, lambda: study.place_values.where("avm_2023 > 0").selectExpr(*columns))
+    places, links = _with_links(study, lambda: study.place_values.where("avm_2023 > 0").selectExpr(*columns))
     return with_group_totals(
-        market_regions(places, _adjoining(pairs)).drop("log_value"),
+        market_regions(places, _adjoining(links)).drop("log_value", "stack"),
         ["region_id"],
         F.count("*").alias("region_places"),
         F.min("avm_2023").alias("region_min_avm"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homeground.functions.ids import block_id, parent_id, place_id
 from homeground.functions.numbers import nan_to_null, round_half_even
+from homeground.operators.joins import join_unique
 from homeground.operators.quantiles import exact_medians
 from homeground.operators.ranking import first_per_key
 from homeground.session import checkpoint, side_by_side
@@ -41,7 +42,7 @@ def in_named_place() -> Column:
 
 def match_blocks(values: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The value rows of the blocks in a named place, with that place. Repeated rows all count."""
-    return values.join(crosswalk.where(in_named_place()), "block_2020")
+    return join_unique(values, crosswalk.where(in_named_place()), "block_2020")
 
 
 def valued(blocks: DataFrame) -> DataFrame:

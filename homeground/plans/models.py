@@ -159,9 +159,9 @@ def tract_market_segments(spark: SparkSession, data_dir: str, output_dir: str |
     """
     tracts = segment_tracts(tract_medians(read_table(spark, data_dir, "block_values")))
     profiles = tracts.groupBy("segment").agg(
-        F.count("*").alias("tracts"), F.avg("value_score").alias("value_score"), F.avg(
-            "growth_score"
-        ).alias("growth_score")
+        F.count("*").alias("tracts"),
+        F.avg("value_score").alias("value_score"),
+        F.avg("growth_score").alias("growth_score"),
     )
     Output.at(spark, output_dir).publish("market_segments", profiles)
     return tracts

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from homeground.functions.geometry import NEGLIGIBLE, to_wkt, zero_if_negligible
 from homeground.functions.ids import NO_PLACE
 from homeground.operators.dissolve import Dissolved, touching_groups
-from homeground.operators.joins import join_summary
-from homeground.operators.overlay import contacts, intersections, neighbours
+from homeground.operators.joins import as_lookup, join_summary
+from homeground.operators.overlay import contacts, intersections, neighbouring_stacks
 from homeground.operators.proximity import locate, nearest_outside
+from homeground.operators.stacks import member_pairs, one_per_stack, with_stack
 from homeground.plans.home_values import one_line_per_block
 from homeground.plans.layers import assign_metros, land_of, read_metros, read_places, read_water
 from homeground.session import checkpoint, side_by_side
@@ -19,6 +20,16 @@ from homeground.sinks.output import Output
 from homeground.sources.tables import read_table, spread
 
 
+def _with_listed_holder(blocks: DataFrame, places: DataFrame, stacks: DataFrame) -> DataFrame:
+    """Add the place that stands for each block's listed one: the lowest with the very same shape."""
+    deep = stacks.where("depth > 1").selectExpr("stack", "holder AS listed_holder")
+    copies = as_lookup(with_stack(places).toDF("listed_place", "stack").join(deep, "stack").drop("stack"))
+    if copies is None:
+        return blocks.withColumn("listed_holder", F.col("listed_place"))
+    joined = blocks.join(copies, "listed_place", "left")
+    return joined.withColumn("listed_holder", F.coalesce("listed_holder", "listed_place"))
+
+
 def place_metro_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlay places with metros: the shared shape of each overlapping pair, with both sides' names.
 
@@ -47,11 +58,15 @@ def place_metro_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metros_meeting_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the metros that meet any place, and count the places inside or merely on their border."""
-    return (
-        contacts(read_places(spark, data_dir).select("place_2020_id", "geometry"), read_metros(spark, data_dir))
-        .groupBy("cbsa_2020_id", "cbsa_name")
-        .agg(F.count("*").alias("places"), F.count_if(F.col("overlap_area") <= NEGLIGIBLE).alias("touching_only"))
+    places = one_per_stack(read_places(spark, data_dir), "place_2020_id").select("place_2020_id", "depth", "geometry")
+    metros = read_metros(spark, data_dir)
+    touching = F.when(F.col("overlap_area") <= NEGLIGIBLE, F.col("depth")).otherwise(0)
+    counts = (
+        contacts(places, one_per_stack(metros, "cbsa_2020_id").select("stack", "geometry"))
+        .groupBy("stack")
+        .agg(F.sum("depth").alias("places"), F.sum(touching).alias("touching_only"))
     )
+    return join_summary(with_stack(metros), counts, ["stack"]).drop("stack")
 
 
 def place_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +74,11 @@ def place_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each pair comes once, with the lower id first. Both measures are 0 where places share only a corner.
     """
-    pairs = neighbours(read_places(spark, data_dir), "place_2020_id", ("place_a", "place_b"))
-    measures = (zero_if_negligible(name).alias(name) for name in ("shared_length", "overlap_area"))
-    return pairs.select("place_a", "place_b", *measures)
+    places = read_places(spark, data_dir)
+    links, members = side_by_side(
+        spark, lambda: neighbouring_stacks(places, "place_2020_id"), lambda: checkpoint(with_stack(places))
+    )
+    return member_pairs(links, members, "place_2020_id", ("place_a", "place_b"))
 
 
 def nearest_metro(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,15 +104,19 @@ def locate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
         "block_2020", "place_2020_id AS listed_place", "intptlon", "intptlat"
     )
     places = read_places(spark, data_dir).selectExpr("place_2020_id AS holder", "geometry")
+    stacks = checkpoint(one_per_stack(places, "holder"))
+    blocks = _with_listed_holder(blocks, places, stacks)
     decidable = "listed_place IS NOT NULL AND intptlon IS NOT NULL AND intptlat IS NOT NULL"
     agrees = f"if(holders = 0, endswith(listed_place, '{NO_PLACE}'), holds_listed)"
     return (
-        locate(blocks, places, "intptlon", "intptlat")
+        locate(blocks, stacks.drop("stack"), "intptlon", "intptlat")
+        .repartition("block_2020")
+        .distinct()
         .groupBy(*blocks.columns)
         .agg(
             F.min("holder").alias("located_place"),
-            F.count_distinct("holder").cast("int").alias("holders"),
-            F.expr("bool_or(holder = listed_place) AS holds_listed"),
+            F.expr("int(coalesce(sum(depth), 0)) AS holders"),
+            F.expr("bool_or(holder = listed_holder) AS holds_listed"),
         )
         .selectExpr(
             "block_2020", "listed_place", "located_place", "holders", f"if({decidable}, {agrees}, NULL) AS agrees"

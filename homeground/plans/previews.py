@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from homeground.functions.ids import NO_PLACE, UNKNOWN_STATE, is_block_id, own_state_and_all, parent_id
 from homeground.operators.overlay import covered_share
-from homeground.plans.home_values import VALUE, match_blocks, valued, with_ids
+from homeground.plans.home_values import VALUE, match_blocks, one_line_per_block, valued, with_ids
 from homeground.plans.layers import read_places, read_water
-from homeground.plans.study import Study
 from homeground.sources.tables import read_table
 
 # Quantiles are off by at most 1 / accuracy in rank. Sketches of 2^14 hashes count to about 0.8%.
@@ -22,9 +21,10 @@ def approx_place_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each is one of the place's own values, within a tenth of a percent of the middle in rank.
     """
-    study, median = Study.of(spark, data_dir), F.percentile_approx(VALUE, 0.5, QUANTILE_ACCURACY)
+    values, lines = (read_table(spark, data_dir, name) for name in ("block_values", "block_crosswalk"))
+    median = F.percentile_approx(VALUE, 0.5, QUANTILE_ACCURACY)
     return (
-        match_blocks(valued(study.table("block_values")), study.crosswalk)
+        match_blocks(valued(values), one_line_per_block(lines))
         .groupBy("place_2020_id")
         .agg(F.count("*").alias("valued_rows"), median.alias("approx_median"))
     )

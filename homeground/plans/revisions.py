@@ -111,7 +111,8 @@ def refresh_changed_places(spark: SparkSession, data_dir: str, output_dir: str |
     def recompute_touched() -> DataFrame:
         touched = checkpoint(match_blocks(changes, crosswalk).select(place).distinct())
         blocks = apply_changes(study.table("block_values"), changes, ["block_2020"]).select("block_2020", VALUE, GROWTH)
-        medians = place_medians(checkpoint(match_blocks(blocks, crosswalk.join(touched, place, "left_semi"))))
+        matched = match_blocks(checkpoint(blocks), crosswalk.join(touched, place, "left_semi"))
+        medians = place_medians(checkpoint(matched))
         return touched.join(medians, place, "left").withColumn(DELETED, F.isnull("avm_2023"))
 
     updates, _ = side_by_side(spark, recompute_touched, lambda: stored.initialise(lambda: study.place_values))

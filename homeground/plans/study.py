@@ -9,6 +9,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homeground.operators.overlay import neighbouring_stacks
+from homeground.operators.stacks import with_stack
 from homeground.plans.home_values import match_blocks, one_line_per_block, place_medians
 from homeground.plans.layers import PLACE_NAMES, assign_metros, read_metros, read_places
 from homeground.plans.ratios import classify, on_the_map, raw_ratios
@@ -53,13 +55,14 @@ class Study:
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        """One row per block. Being stored, it joins in a way that Spark can split a hot block id."""
+        """One row per block."""
         return checkpoint(one_line_per_block(self.table("block_crosswalk")))
 
     @cached_property
     def matched(self) -> DataFrame:
-        """Block value rows with their named place."""
-        return checkpoint(match_blocks(self.table("block_values"), self.crosswalk).drop("block_2020"))
+        """Block value rows with their named place. Choosing a block's line and joining it share one shuffle."""
+        crosswalk = one_line_per_block(self.table("block_crosswalk"))
+        return checkpoint(match_blocks(self.table("block_values"), crosswalk).drop("block_2020"))
 
     @cached_property
     def place_values(self) -> DataFrame:
@@ -81,6 +84,16 @@ class Study:
     def assignment(self) -> DataFrame:
         return checkpoint(assign_metros(read_places(self.spark, self.data_dir), self.metros))
 
+    @cached_property
+    def stacks(self) -> DataFrame:
+        """Each place with its `stack`, which it shares with all places of the very same shape."""
+        return checkpoint(with_stack(self.places.select("place_2020_id", "geometry")))
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """The stacks that touch or overlap, with their common border and area."""
+        return checkpoint(neighbouring_stacks(self.places, "place_2020_id"))
+
     @cached_property
     def ratios(self) -> DataFrame:
         side_by_side(self.spark, lambda: self.assignment, lambda: self.place_values, lambda: self.estimates)

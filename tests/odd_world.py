@@ -1,7 +1,8 @@
 """A small, invented set of input tables that is much nastier than real data.
 
 Shapes are drawn at random on a coarse lattice, so most are invalid and many touch at corners or
-in the middle of an edge. Values have nulls, NaN, repeats, bad ids and a place with many blocks.
+in the middle of an edge. Some places and metros are copies of others. Values have nulls, NaN,
+repeats, bad ids and a place with many blocks.
 """
 
 import json
@@ -13,6 +14,7 @@ from tests.support import geometry, moment
 
 STATES = {"01": "AA", "07": "BB", "72": "CC"}
 PLACES, WATER_PIECES, METROS = 240, 300, 6
+STACKED_PLACES = 36
 
 
 def lattice(x, y):
@@ -36,6 +38,12 @@ def random_shape(draw):
     return geometry([[random_ring() for _ in range(draw.choice([1, 1, 2]))] for _ in range(draw.choice([1, 1, 2]))])
 
 
+def stacked_shape(number):
+    """One of four outlines: two that adjoin, one at their corner and one that encloses nothing."""
+    corners = [(0, 0, 9, 9), (0, 0, 9, 9), (9, 0, 12, 4), (-3, -3, 0, 0), (30, 30, 35, 30)][number % 5]
+    return geometry([[box(*lattice(*corners[:2]), *lattice(*corners[2:]))]])
+
+
 def metro_shape(number):
     """Metros adjoin in rows, and each has a hole that touches its western border."""
     x, y = number % 3 * 22, number // 3 * 26
@@ -66,7 +74,8 @@ def blocks(draw, price_levels):
 
 def odd_tables(seed=1):
     draw = random.Random(seed)
-    price_levels = {f"{list(STATES)[n % 3]}{n:05}": draw.lognormvariate(12.9, 0.5) for n in range(PLACES)}
+    shapes = [*(random_shape(draw) for _ in range(PLACES)), *map(stacked_shape, range(STACKED_PLACES))]
+    price_levels = {f"{list(STATES)[n % 3]}{n:05}": draw.lognormvariate(12.9, 0.5) for n in range(len(shapes))}
     values, lines = blocks(draw, price_levels)
     estimates = {
         place: draw.choices([str(round(level * draw.lognormvariate(-0.2, 0.1))), None, "-666666666"], [30, 1, 1])[0]
@@ -77,6 +86,7 @@ def odd_tables(seed=1):
         {"hydroid": n, "statefp": draw.choice(list(STATES)), "countyfp": "001", "geometry": random_shape(draw)}
         for n in range(WATER_PIECES)
     ]
+    unlisted_water = [row | {"countyfp": "999", "geometry": random_shape(draw)} for row in water[:9]]
     return {
         "block_values": values,
         "block_crosswalk": lines + [line | {"src_file": "b", "place": "99999"} for line in lines[::50]],
@@ -85,18 +95,17 @@ def odd_tables(seed=1):
             survey_response(2, "B19013", {f"{n:05}": "50000" if n else "0" for n in range(METROS)}),
         ],
         "place_shapes": [
-            {"geoid": key, "namelsad": draw.choice(names), "stusps": STATES[key[:2]], "geometry": random_shape(draw)}
-            for key in price_levels
+            {"geoid": key, "namelsad": draw.choice(names), "stusps": STATES[key[:2]], "geometry": shape}
+            for key, shape in zip(price_levels, shapes[:-1])  # The last place has values but is not listed.
         ],
         "cbsa_shapes": [
             *({"geoid": f"{n:05}", "name": f"Metro {n}", "geometry": metro_shape(n)} for n in range(METROS)),
+            *({"geoid": f"5000{n}", "name": f"Copy {n}", "geometry": metro_shape(1)} for n in range(2)),
             {"geoid": "99998", "name": "Empty", "geometry": geometry([])},
             {"geoid": "99999", "name": "Missing"},
         ],
         "county_list": [
             {"geoid": f"{code}001", "statefp": code, "countyfp": "001", "stusps": name} for code, name in STATES.items()
         ],
-        "water_shapes": water + water[:5] + [
-            row | {"countyfp": "999", "geometry": random_shape(draw)} for row in water[:9]
-        ],
+        "water_shapes": water + water[:5] + unlisted_water,
     }

@@ -405,9 +405,8 @@ def test_market_regions_are_contiguous_and_alike(spark, world, neighbours):
     assert set(result) == {row["place_2020_id"] for row in world.expected("place_home_values") if row["avm_2023"] > 0}
     region = {key: row["region_id"] for key, row in result.items()}
     adjoining = [(a, b) for a, b, length, area in map(dict.values, neighbours) if length or area]
-    assert brute.connected(
-        region, [(a, b) for a, b in adjoining if a in region and region[a] == region.get(b)]
-    ) == region
+    inner_links = [(a, b) for a, b in adjoining if a in region and region[a] == region.get(b)]
+    assert brute.connected(region, inner_links) == region
     for one, other in combinations(result.values(), 2):
         if one["region_id"] == other["region_id"]:
             assert 1 / 1.5 <= one["avm_2023"] / other["avm_2023"] <= 1.5

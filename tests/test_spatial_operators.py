@@ -2,11 +2,12 @@
 
 import math
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from homeground.operators import overlay
+from homeground.operators import overlay, stacks
 from homeground.operators.borders import thin_shared_borders
 from homeground.operators.dissolve import Dissolved, touching_groups
 from homeground.operators.proximity import locate, nearest_outside
@@ -53,6 +54,16 @@ def test_a_pile_of_distinct_rows_is_not_multiplied_by_splitting(spark, side, shi
     assert (pieces.count(), len(sizes)) == (200, 1)
 
 
+def test_a_pile_is_salted_and_still_meets_the_other_layer_once(spark, many_tasks):
+    pile = layer(spark, "id", {str(n): [[box(0.1 + n / 1e4, 0.1, 4, 4)]] for n in range(200)})
+    other = layer(spark, "other", {"lake": [[box(1, 1, 2, 3)]]})
+    (pieces, _), _, _ = tile_layers(pile, other, tiling=CROWDED)
+    assert pieces.select("tile.salts").distinct().collect() == [(200 * 4 // CROWDED.max_edges + 1,)]
+    assert [row.overlap_area for row in overlay.contacts(pile, other, CROWDED).collect()] == [2] * 200
+    erased = overlay.erase(pile, other, tiling=CROWDED).collect()
+    assert [row.area_before - row.area for row in erased] == pytest.approx([2] * 200)
+
+
 def test_labels_that_would_be_lost_are_refused(spark):
     with pytest.raises(ValueError, match="area"):
         tile_layers(layer(spark, "area", ODD_SHAPES))
@@ -99,6 +110,25 @@ def test_largest_overlap_breaks_ties_by_the_lowest_key(spark):
     assert sorted(result.select("id", "metro", "candidates").collect()) == [("even", "a", 2), ("mostly b", "b", 2)]
 
 
+def test_every_copy_of_a_region_is_a_candidate_and_the_lowest_wins(spark):
+    metros = layer(spark, "metro", dict.fromkeys("dcb", [[box(0, 0, 1, 1)]]) | {"a": [[box(1, 0, 2, 1)]]})
+    result = overlay.largest_overlap(layer(spark, "id", {"x": [[box(0, 0, 1.1, 1)]]}), metros, "id", "metro", CROWDED)
+    assert result.select("id", "metro", "candidates").collect() == [("x", "b", 4)]
+
+
+def test_copies_are_overlaid_once_and_still_give_all_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(stacks, "MEMBERS_PER_SALT", 7)
+    square, line = box(0, 0, 1, 1), box(5, 5, 6, 5)
+    copies = {f"copy {n:02}": [[square]] for n in range(40)}
+    # The same points as the square, but in rings that enclose nothing.
+    apart = {"regrouped": [[square[:2], square[2:4], square[4:]]], "line": [[line]], "same line": [[line]]}
+    shapes = layer(spark, "id", copies | apart | {"beside": [[box(1, 0, 2, 1)]], "none": None, "neither": None})
+    links = overlay.neighbouring_stacks(shapes, "id", CROWDED)
+    assert links.count() == 2
+    expected = [("beside", key, 1, 0) for key in copies] + [(*pair, 4, 1) for pair in combinations(copies, 2)]
+    assert sorted(stacks.member_pairs(links, stacks.with_stack(shapes), "id", ("a", "b")).collect()) == expected
+
+
 def test_dissolve_follows_polygons_and_holes_across_tiles(spark):
     shapes = ponds(120, seed=4) | {
         "west": [[ring((10, 0), (20, 0), (20, 1), (11, 1), (11, 9), (20, 9), (20, 10), (10, 10))]],
@@ -112,9 +142,8 @@ def test_dissolve_follows_polygons_and_holes_across_tiles(spark):
     union = [polygon for (polygon,) in whole.values()]
     assert brute.is_valid(union) and brute.mismatch(union, list(shapes.values()), bool) < 1e-10
 
-    holes, members, parts = rows_of(merged.holes()), by_key(merged.members(), "id"), rows_of(
-        merged.shapes(max_edges=20)
-    )
+    holes, members = rows_of(merged.holes()), by_key(merged.members(), "id")
+    parts = rows_of(merged.shapes(max_edges=20))
     assert members["west"]["polygon_id"] == members["east"]["polygon_id"] != members["corner"]["polygon_id"]
     assert set(members) == shapes.keys() - {"missing"} and not all(part["whole"] for part in parts)
     for key, row in by_key(merged.polygons(), "polygon_id").items():

@@ -54,6 +54,23 @@ def test_quantiles_are_exact_on_every_path(spark, monkeypatch, max_group_rows, m
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize(("max_rows", "max_broadcast_keys"), [(10_000, 100), (50, 100), (50, 0)])
+@pytest.mark.parametrize("listed", [["hot", "key1", "unused", None], ["key1"]], ids=["hot listed", "hot unlisted"])
+def test_a_join_to_unique_keys_is_whole_on_every_path(spark, monkeypatch, listed, max_rows, max_broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_keys)
+    rows = [(key, number) for number, (key, *_) in enumerate(skewed_rows())]
+    lookup = frame(spark, [(key, f"name of {key}") for key in listed], "key string, name string")
+    result = joins.join_unique(frame(spark, rows, "key string, number int"), lookup, "key", max_rows)
+    expected = [(key, number, f"name of {key}") for key, number in rows if key and key in listed]
+    assert sorted(map(tuple, result.collect())) == sorted(expected)
+
+
+def test_hot_keys_are_found_in_a_sample(spark):
+    rows = spark.range(300_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 20 END AS key")
+    assert joins.hot_keys(rows, ["key"], max_rows=40_000).collect() == [(-1,)]
+    assert joins.hot_keys(rows, ["key"], max_rows=400_000) is None
+
+
 def test_running_totals_carry_across_slices(spark):
     rows = [(key, x, n % 5) for n, (key, x, _) in enumerate(skewed_rows()) if key and x is not None and x == x]
     result = running_totals(frame(spark, rows, "key string, x double, w int"), ["key"], "x", {"w": F.col("w")})
