@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from homeground.functions import shapes
 from homeground.functions.geometry import make_geometry, polygons_of, to_wgs84
-from homeground.operators.joins import join_summary
+from homeground.operators.joins import join_summary, never_broadcast
 from homeground.session import checkpoint
 
 # The side of the grid cells in which obstacles are looked up, in tolerances.
@@ -26,12 +26,12 @@ def thin_shared_borders(layer: DataFrame, key: str, tolerance: float) -> DataFra
     routes = arcs.groupBy(ends).agg((F.count("*") > 1).alias("has_twin"))
     thinned = (
         arcs.select("*", ends)
-        .join(routes, "ends")
-        .join(_obstacles(arcs, tolerance), "arc_id", "left")
+        .join(never_broadcast(routes), "ends")
+        .join(never_broadcast(_obstacles(arcs, tolerance)), "arc_id", "left")
         .withColumn("points", F.expr("concat(arc, coalesce(obstacles, array()))"))
         .select("arc_id", shapes.thin_line("points", F.size("arc"), "has_twin", tolerance=tolerance).alias("arc"))
     )
-    return _rebuild(join_summary(uses.drop("arc"), thinned, ["arc_id"]), key)
+    return _rebuild(join_summary(uses.drop("arc"), never_broadcast(thinned), ["arc_id"]), key)
 
 
 def _rings(layer: DataFrame, key: str) -> DataFrame:
@@ -85,8 +85,9 @@ def _obstacles(arcs: DataFrame, tolerance: float) -> DataFrame:
         .selectExpr("owner", "vertex[0] AS x", "vertex[1] AS y")
         .withColumns({f"cell_{axis}": F.floor(F.col(axis) / cell) for axis in "xy"})
     )
+    surroundings = _surroundings(arcs.where("size(arc) > 2"), tolerance, cell)
     return (
-        join_summary(vertices, _surroundings(arcs.where("size(arc) > 2"), tolerance, cell), ["cell_x", "cell_y"])
+        join_summary(vertices, never_broadcast(surroundings), ["cell_x", "cell_y"])
         .where("owner != arc_id AND x BETWEEN low_x AND high_x AND y BETWEEN low_y AND high_y")
         .groupBy("arc_id")
         .agg(F.collect_set(F.array("x", "y")).alias("obstacles"))

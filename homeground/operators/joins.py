@@ -27,19 +27,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_
     return as_lookup(drawn.where(F.col("_drawn") > max_rows * share).drop("_drawn"))
 
 
-def join_unique(rows: DataFrame, lookup: DataFrame, key: str, max_rows: int = MAX_ROWS_PER_KEY) -> DataFrame:
+def join_unique(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY) -> DataFrame:
     """Inner-join rows to a table of any size that has one row per key.
 
     A table that was just made unique is already partitioned by the key and is not shuffled again.
     The rows of hot keys are not shuffled at all: their few partners are sent to them. The rows are
     read more than once, so checkpoint them if they are costly.
     """
-    if (hot := hot_keys(rows, [key], max_rows)) is None:
-        return rows.join(lookup.hint("merge"), key)
+    keys = list(keys)
+    if (hot := hot_keys(rows, keys, max_rows)) is None:
+        return rows.join(lookup, keys)
     lookup = checkpoint(lookup)
-    joined = rows.join(hot, key, "left_anti").join(lookup, key)
-    partners = as_lookup(lookup.join(hot, key, "left_semi"))
-    return joined if partners is None else joined.unionByName(rows.join(partners, key))
+    joined = rows.join(hot, keys, "left_anti").join(lookup, keys)
+    partners = as_lookup(lookup.join(hot, keys, "left_semi"))
+    return joined if partners is None else joined.unionByName(rows.join(partners, keys))
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,6 +52,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a table of shapes, or of their edges or points, for a shuffle join.
+
+    Spark's size estimates take every array for one element, and so can be a hundred times too low.
+    """
+    return rows.hint("merge")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window would, but without sending a group to one task."""
     totals = rows.groupBy(*keys).agg(*aggregates)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from homeground.functions import outlines
 from homeground.functions.geometry import NEGLIGIBLE, make_geometry, zero_if_negligible
+from homeground.operators.joins import never_broadcast
 from homeground.operators.ranking import first_per_key
 from homeground.operators.stacks import one_per_stack
 from homeground.operators.tiles import DEFAULT_TILING, Tiling, labels_of, merge_per_tile, tile_layers
@@ -83,7 +84,8 @@ def clip_union(mask: DataFrame, frames: DataFrame, by: Sequence[str], tiling: Ti
     Gives the mask's labels, `area`, `geometry` and the frame's `whole_area`.
     """
     frame_pieces, mask_pieces = tile_layers(frames, mask=mask, tiling=tiling).pieces
-    framed = merge_per_tile(mask_pieces).join(frame_pieces.withColumnRenamed("outline", "other_outline"), [*by, "tile"])
+    frame_outlines = never_broadcast(frame_pieces.withColumnRenamed("outline", "other_outline"))
+    framed = merge_per_tile(mask_pieces).join(frame_outlines, [*by, "tile"])
     whole = frame_pieces.groupBy(*by).agg(F.sum("area").alias("whole_area"))
     return _assemble_intersections(framed, labels_of(mask)).join(whole, list(by))
 
@@ -133,6 +135,29 @@ def covered_share(
     )
 
 
+def changed_areas(old: DataFrame, new: DataFrame, key: str, tiling: Tiling = DEFAULT_TILING) -> DataFrame:
+    """For each key with a shape in both layers: `old_area`, `new_area`, `gained_area` and `lost_area`.
+
+    A piece only meets the other version of its own shape, however crowded its tile is.
+    """
+    old, new = (layer.select(key, "geometry").dropna() for layer in (old, new))
+    before, after = tile_layers(old, new, tiling=tiling).pieces
+    after = after.selectExpr(key, "tile", "area AS new_area", "outline AS new_outline")
+    totals = (
+        before.join(after, [key, "tile"], "full")
+        .withColumn("kept", outlines.contact("outline", "new_outline"))
+        .groupBy(key)
+        .agg(F.sum("area").alias("old_area"), F.sum("new_area").alias("new_area"), F.sum("kept.area").alias("kept"))
+    )
+    return (
+        old.select(key)
+        .intersect(new.select(key))
+        .join(totals, key, "left")
+        .fillna(0.0)
+        .selectExpr(key, "old_area", "new_area", "new_area - kept AS gained_area", "old_area - kept AS lost_area")
+    )
+
+
 def _with_mask_nearby(pieces: DataFrame, mask_pieces: DataFrame, by: Sequence[str], how: str) -> DataFrame:
     """Add to each piece, as `others`, the mask outlines near it. Tiling has bounded their total size."""
     renamed = mask_pieces.withColumnsRenamed({name: f"other_{name}" for name in by})
@@ -155,7 +180,7 @@ def _nearby(pieces: DataFrame, others: DataFrame, *conditions: Column, how: str
     pieces = pieces.withColumn("_salt", F.pmod(F.xxhash64(*labels_of(pieces)), "tile.salts"))
     others = others.drop("area").withColumnsRenamed({name: f"other_{name}" for name in ("tile", "box", "outline")})
     others = others.selectExpr("*", "explode(sequence(0, other_tile.salts - 1)) AS _other_salt")
-    return pieces.join(others, [F.expr(f"{_SAME_TILE_AND_SALT} AND {_BOXES_MEET}"), *conditions], how)
+    return pieces.join(never_broadcast(others), [F.expr(f"{_SAME_TILE_AND_SALT} AND {_BOXES_MEET}"), *conditions], how)
 
 
 def _assemble_intersections(pairs: DataFrame, labels: Sequence[str]) -> DataFrame:

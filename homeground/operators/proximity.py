@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from homeground.functions.geometry import NEGLIGIBLE
 from homeground.kernels.batches import MAX_DEGREES, UNITS_PER_DEGREE
 from homeground.kernels.seams import TILE_ORIGIN
+from homeground.operators.joins import never_broadcast
 from homeground.operators.overlay import piece_contacts
 from homeground.operators.ranking import first_per_key
 from homeground.operators.stacks import one_per_stack
@@ -49,7 +50,7 @@ def locate(points: DataFrame, layer: DataFrame, lon: str, lat: str, tiling: Tili
         _tile = _shape.tile AND _band = _shape.band AND _shape.west <= _x AND _x <= _shape.east
         AND (size(filter(_shape.edges, e -> {passes_left})) % 2 = 1
              OR exists(_shape.edges, e -> {beside} AND {_distance_to_edge("_x", "_y", "e")} <= {REACH}))"""
-    bands = _bands(*tiled.pieces).hint("merge")  # Spark would broadcast them on an estimate that is far too low.
+    bands = never_broadcast(_bands(*tiled.pieces))
     return probes.join(bands, F.expr(holds), "left").select(*points.columns, *labels_of(layer))
 
 
@@ -139,8 +140,8 @@ def _gaps_to_near_edges(pieces: DataFrame, region_pieces: DataFrame, key: str, s
     ends = [("own.x1", "own.y1", "e"), ("e.x1", "e.y1", "own"), ("e.x2", "e.y2", "own")]
     gap = F.least(*(F.expr(_distance_to_edge(*end)) for end in ends)) / UNITS_PER_DEGREE
     return (
-        _within_bound(searching.join(_edges_by_cell(region_pieces, levels[-1]), "cell"), key)
-        .join(pieces.select(key, "tile", "outline"), [key, "tile"])
+        _within_bound(searching.join(never_broadcast(_edges_by_cell(region_pieces, levels[-1])), "cell"), key)
+        .join(never_broadcast(pieces.select(key, "tile", "outline")), [key, "tile"])
         .withColumn("own", F.explode("outline"))
         .select(key, *labels_of(region_pieces), gap.alias("gap"))
     )

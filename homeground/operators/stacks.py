@@ -57,6 +57,11 @@ def member_pairs(links: DataFrame, members: DataFrame, key: str, names: tuple[st
 
 
 def _stack_id() -> Column:
-    """A 128-bit hash of the shape. Ring sizes are part of it, since Spark hashes nested arrays as flat ones."""
-    ring_sizes = F.transform(F.flatten(polygons_of("geometry")), F.size)
-    return F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(seed), ring_sizes, "geometry")) for seed in (0, 1)))
+    """The whole degrees of the shape's first point, so that neighbours sort together, and a 128-bit hash.
+
+    Ring sizes are hashed too, since Spark hashes nested arrays as if they were flat.
+    """
+    rings = F.flatten(polygons_of("geometry"))
+    degrees = (F.floor(F.get(F.get(rings, 0), 0)[axis]) for axis in (0, 1))
+    hashes = (F.hex(F.xxhash64(F.lit(seed), F.transform(rings, F.size), "geometry")) for seed in (0, 1))
+    return F.concat_ws(" ", *degrees, *hashes)

@@ -11,7 +11,7 @@ from homeground.functions import outlines, shapes, vector_tiles
 from homeground.functions.geometry import bounds, map_points, polygons_of, to_wgs84
 from homeground.functions.vector_tiles import EXTENT
 from homeground.kernels.batches import UNITS_PER_DEGREE
-from homeground.operators.joins import join_summary
+from homeground.operators.joins import join_summary, never_broadcast
 from homeground.operators.tiles import labels_of
 from homeground.session import checkpoint
 
@@ -65,7 +65,7 @@ def cut_vector_tiles(
     """
     tile = ["zoom", "tile_x", "tile_y"]
     features = checkpoint(
-        _thin_per_zoom(layer, zooms)
+        never_broadcast(_thin_per_zoom(layer, zooms))
         .join(covered_tiles(layer.select(key, "geometry"), zooms), [key, "zoom"])
         .transform(_clip_to_tile, zooms[-1])
         .select(*tile, F.struct(*labels_of(layer)).alias("properties"), "polygons")

@@ -31,6 +31,14 @@ def load_crosswalk_lines(output: Output, files: DataFrame) -> DataFrame:
     return output.screen("crosswalk_lines", parse_crosswalk_files(files)).drop("line")
 
 
+def downloaded_boundaries(files: DataFrame) -> DataFrame:
+    """Each readable shapefile record and GeoJSON feature, with its `position` in its file and its place."""
+    records = parse_shapefiles(files).select("reason", "file_path", "record_no", "attributes.GEOID", "geometry")
+    features = parse_geojson(files, "GEOID string").select("reason", "file_path", "feature_no", "GEOID", "geometry")
+    readable = records.union(features).where("reason IS NULL").drop("reason")
+    return readable.toDF("file_path", "position", "place_2020_id", "geometry")
+
+
 def roll_up_files(output: Output, files: DataFrame) -> DataFrame:
     """From a download table to stored place and tract medians and their checks; gives the places."""
     spark = files.sparkSession

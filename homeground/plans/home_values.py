@@ -42,7 +42,7 @@ def in_named_place() -> Column:
 
 def match_blocks(values: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The value rows of the blocks in a named place, with that place. Repeated rows all count."""
-    return join_unique(values, crosswalk.where(in_named_place()), "block_2020")
+    return join_unique(values, crosswalk.where(in_named_place()).hint("merge"), ["block_2020"])
 
 
 def valued(blocks: DataFrame) -> DataFrame:

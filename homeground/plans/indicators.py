@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeground.functions.ids import own_state_and_all, parent_id
+from homeground.functions.ids import NO_PLACE, own_state_and_all, parent_id
 from homeground.functions.numbers import round_half_even
-from homeground.operators.joins import with_group_totals
+from homeground.operators.joins import join_unique, with_group_totals
+from homeground.operators.proximity import locate
 from homeground.operators.quantiles import exact_medians
 from homeground.operators.ranking import running_totals, top_per_key
-from homeground.plans.home_values import VALUE, tract_medians, valued
+from homeground.operators.stacks import one_per_stack
+from homeground.plans.home_values import GROWTH, VALUE, median_values, one_line_per_block, tract_medians, valued
 from homeground.plans.ratios import AT_RISK_RANK, CATEGORIES, category, class_rank, is_exclusionary, rounded
 from homeground.plans.study import Study
 from homeground.plans.survey import HOME_VALUES, INCOMES, TOP_HOME_VALUE
@@ -26,6 +28,12 @@ def _with_true_ratio(ratios: DataFrame) -> DataFrame:
     return ratios.where("avm_2023 > 0 AND cbsa_income_2022 > 0")
 
 
+def _with_ratio_and_class(areas: DataFrame) -> DataFrame:
+    """Rate any areas with an `avm_2023` and a `cbsa_income_2022` the way places are rated."""
+    rated = areas.withColumn("avm_income_ratio", rounded(F.try_divide("avm_2023", "cbsa_income_2022")))
+    return rated.withColumn("avm_income_ratio_category", category("avm_income_ratio"))
+
+
 def metro_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each metro: its own ratio, and how many of its residents live in exclusionary places.
 
@@ -33,7 +41,8 @@ def metro_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     study = Study.of(spark, data_dir)
     places = study.mapped
-    blocks = checkpoint(study.matched.join(places, "place_2020_id").select("cbsa_2020_id", VALUE))
+    metro_of_place = places.select("place_2020_id", "cbsa_2020_id")
+    blocks = checkpoint(join_unique(study.matched, metro_of_place, ["place_2020_id"]).select("cbsa_2020_id", VALUE))
     residents = study.crosswalk.groupBy("place_2020_id").agg(F.expr("coalesce(sum(pop20), 0) AS residents"))
     metro = ["cbsa_2020_id", "cbsa_name", "cbsa_income_2022"]
     return (
@@ -59,6 +68,31 @@ def metro_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unincorporated_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class the homes of each metro that lie outside every place, which the place map leaves blank.
+
+    A block that the crosswalk lists under no place belongs to the lowest metro that holds its point. One
+    row per metro with an income record and such a block with a value.
+    """
+    study = Study.of(spark, data_dir)
+    points = one_line_per_block(study.table("block_crosswalk"), "intptlon", "intptlat")
+    outside = points.where(F.col("place_2020_id").endswith(NO_PLACE)).select("block_2020", "intptlon", "intptlat")
+    metros = one_per_stack(study.metros, "cbsa_2020_id").select("cbsa_2020_id", "geometry")
+    metro_of_block = (
+        locate(outside, metros, "intptlon", "intptlat")
+        .dropna(subset="cbsa_2020_id")
+        .groupBy("block_2020")
+        .agg(F.min("cbsa_2020_id").alias("cbsa_2020_id"))
+    )
+    blocks = checkpoint(join_unique(valued(study.table("block_values")), metro_of_block, ["block_2020"]))
+    return (
+        median_values(blocks, ["cbsa_2020_id"], F.count("*").alias("valued_rows"))
+        .drop(GROWTH)
+        .join(study.incomes, "cbsa_2020_id")
+        .transform(_with_ratio_and_class)
+    )
+
+
 def tract_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the ratio and its classes down to tracts, through the metro of each tract's main place.
 
@@ -76,8 +110,7 @@ def tract_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
         tracts.join(main_places, "tract_2020_id")
         .join(assignment.join(incomes, "cbsa_2020_id"), "place_2020_id")
         .select("tract_2020_id", "place_2020_id", "cbsa_2020_id", "avm_2023", "cbsa_income_2022")
-        .withColumn("avm_income_ratio", rounded(F.try_divide("avm_2023", "cbsa_income_2022")))
-        .withColumn("avm_income_ratio_category", category("avm_income_ratio"))
+        .transform(_with_ratio_and_class)
     )
 
 
@@ -87,21 +120,19 @@ def affordable_block_share(spark: SparkSession, data_dir: str) -> DataFrame:
     Each positive block value is classed like a place's median; affordable means inclusive or better.
     """
     study = Study.of(spark, data_dir)
-    places = study.ratios.where("cbsa_income_2022 > 0")
+    places = study.ratios.where("cbsa_income_2022 > 0").select("place_2020_id", "cbsa_2020_id", "cbsa_income_2022")
     rank = F.coalesce(class_rank(rounded(F.col(VALUE) / F.col("cbsa_income_2022"))), F.lit(1))
     return (
-        valued(study.matched)
-        .where(F.col(VALUE) > 0)
-        .join(places, "place_2020_id")
+        join_unique(valued(study.matched).where(F.col(VALUE) > 0), places, ["place_2020_id"])
         .withColumn("rank", rank)
-        .groupBy(F.struct("place_2020_id", "cbsa_2020_id").alias("place"))  # Not the join key, so the join can split.
+        .groupBy("place_2020_id", "cbsa_2020_id")
         .agg(
             F.count("*").alias("valued_rows"),
             F.count_if(F.col("rank") < AT_RISK_RANK).alias("inclusive_rows"),
             F.count_if(F.col("rank") == AT_RISK_RANK).alias("at_risk_rows"),
             F.count_if(F.col("rank") > AT_RISK_RANK).alias("exclusionary_rows"),
         )
-        .selectExpr("place.*", "* EXCEPT (place)", "inclusive_rows / valued_rows AS inclusive_share")
+        .selectExpr("*", "inclusive_rows / valued_rows AS inclusive_share")
     )
 
 
@@ -238,6 +269,7 @@ def metro_value_sorting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JOBS = (
     metro_affordability,
+    unincorporated_affordability,
     tract_affordability,
     affordable_block_share,
     class_shares_by_state,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from homeground.functions.ids import digit_sum, parent_id
 from homeground.functions.numbers import stable_mean
 from homeground.operators.clustering import k_means
-from homeground.operators.joins import join_summary, with_group_totals
+from homeground.operators.joins import join_summary, join_unique, with_group_totals
 from homeground.operators.quantiles import exact_medians
 from homeground.plans.home_values import GROWTH, VALUE, tract_medians, valued, with_tract
 from homeground.plans.study import Study
@@ -102,7 +102,7 @@ def impute_from_surroundings(blocks: DataFrame) -> DataFrame:
         .select(*keys, _towards(F.col("prior"), F.col("median"), F.col("labels"), BLOCK_PRIOR_WEIGHT).alias("estimate"))
     )
     predicted = F.exp("estimate").alias("predicted_value")
-    return join_summary(rows, estimates, keys).select("block_2020", "known_value", "split", predicted)
+    return join_unique(rows, estimates, keys).select("block_2020", "known_value", "split", predicted)
 
 
 def segment_tracts(tracts: DataFrame, segments: int = MARKET_SEGMENTS) -> DataFrame:

@@ -21,6 +21,7 @@ from homeground.functions.geometry import (
 from homeground.functions.numbers import nan_to_null
 from homeground.functions.wkb import OK, from_wkb
 from homeground.kernels.batches import MAX_DEGREES
+from homeground.operators.joins import join_unique
 from homeground.operators.ranking import first_per_key, latest_per_key, with_next
 from homeground.plans.home_values import GROWTH, PLACE_VALUES_SCHEMA, VALUE, match_blocks, place_medians, with_tract
 from homeground.plans.layers import PLACE_ATTRIBUTES, PLACE_NAMES, read_places
@@ -52,6 +53,24 @@ def open_block_table(output: Output, values: DataFrame) -> KeyedTable:
     return table
 
 
+def revised_place_medians(study: Study) -> DataFrame:
+    """The medians of the places with corrected blocks, after the corrections; null if no value is left."""
+    revisions = as_block_changes(study.table("block_revisions"))
+    crosswalk, changes = side_by_side(
+        study.spark,
+        lambda: study.crosswalk,
+        lambda: checkpoint(latest_per_key(revisions, ["block_2020"], NEWEST_REVISION)),
+    )
+    revised = apply_changes(study.table("block_values"), changes, ["block_2020"]).select("block_2020", VALUE, GROWTH)
+    touched, blocks = side_by_side(
+        study.spark,
+        lambda: checkpoint(match_blocks(changes, crosswalk).select("place_2020_id").distinct()),
+        lambda: checkpoint(revised),
+    )
+    matched = checkpoint(match_blocks(blocks, join_unique(crosswalk, touched, ["place_2020_id"])))
+    return touched.join(place_medians(matched), "place_2020_id", "left")
+
+
 def decode_changes(changes: DataFrame) -> DataFrame:
     """Each boundary change once, with its `status` and its `geometry` in the system it came in."""
     decoded = first_per_key(changes, ["change_id"], ["received_at"]).withColumn("decoded", from_wkb("wkb"))
@@ -101,22 +120,10 @@ def refresh_changed_places(spark: SparkSession, data_dir: str, output_dir: str |
     """
     study, place = Study.of(spark, data_dir), "place_2020_id"
     stored = KeyedTable(Output.at(spark, output_dir), "revised_place_values", PLACE_VALUES_SCHEMA, [place])
-    revisions = as_block_changes(study.table("block_revisions"))
-    crosswalk, changes = side_by_side(
-        spark,
-        lambda: study.crosswalk,
-        lambda: checkpoint(latest_per_key(revisions, ["block_2020"], NEWEST_REVISION)),
+    updates, _ = side_by_side(
+        spark, lambda: revised_place_medians(study), lambda: stored.initialise(lambda: study.place_values)
     )
-
-    def recompute_touched() -> DataFrame:
-        touched = checkpoint(match_blocks(changes, crosswalk).select(place).distinct())
-        blocks = apply_changes(study.table("block_values"), changes, ["block_2020"]).select("block_2020", VALUE, GROWTH)
-        matched = match_blocks(checkpoint(blocks), crosswalk.join(touched, place, "left_semi"))
-        medians = place_medians(checkpoint(matched))
-        return touched.join(medians, place, "left").withColumn(DELETED, F.isnull("avm_2023"))
-
-    updates, _ = side_by_side(spark, recompute_touched, lambda: stored.initialise(lambda: study.place_values))
-    stored.upsert(updates)
+    stored.upsert(updates.withColumn(DELETED, F.isnull("avm_2023")))
     change = F.when(F.isnull("old_avm"), "added").when(F.isnull("new_avm"), "removed").otherwise("updated")
     return (
         stored.changes()

@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homeground.operators.joins import never_broadcast
 from homeground.operators.overlay import neighbouring_stacks
 from homeground.operators.stacks import with_stack
 from homeground.plans.home_values import match_blocks, one_line_per_block, place_medians
@@ -108,9 +109,5 @@ class Study:
         return on_the_map(self.classified)
 
     def with_shapes(self, rows: DataFrame) -> DataFrame:
-        """Attach each place's whole shape. That comes last, so that no earlier join has to carry it.
-
-        A merge join keeps Spark from broadcasting the shapes, whose size it underestimates.
-        """
-        shapes = self.places.select("place_2020_id", "geometry")
-        return shapes.join(rows.hint("merge"), "place_2020_id").select(*rows.columns, "geometry")
+        """Attach each place's whole shape. That comes last, so that no earlier join has to carry it."""
+        return rows.join(never_broadcast(self.places.select("place_2020_id", "geometry")), "place_2020_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeground.functions.ids import is_block_id, parent_id
-from homeground.operators.joins import join_summary, with_group_totals
+from homeground.operators.joins import join_unique, with_group_totals
 from homeground.operators.quantiles import exact_medians, exact_quantiles
 from homeground.operators.ranking import running_totals
 from homeground.plans.home_values import GROWTH, VALUE, median_values, one_line_per_block, valued, with_tract
@@ -94,10 +94,10 @@ def block_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tract = ["tract_2020_id"]
     blocks = with_tract(valued(read_table(spark, data_dir, "block_values"))).drop(GROWTH)
-    centred = join_summary(blocks, exact_medians(blocks, tract, {"tract_median": VALUE}), tract)
+    centred = join_unique(blocks, exact_medians(blocks, tract, {"tract_median": VALUE}), tract)
     centred = checkpoint(centred.selectExpr("*", f"abs({VALUE} - tract_median) AS deviation"))
     return (
-        join_summary(centred, exact_medians(centred, tract, {"tract_mad": "deviation"}), tract)
+        join_unique(centred, exact_medians(centred, tract, {"tract_mad": "deviation"}), tract)
         .where(f"tract_mad > 0 AND deviation > {OUTLIER_DEVIATIONS} * tract_mad")
         .select("block_2020", VALUE, *tract, "tract_median", "tract_mad")
         .distinct()
@@ -121,7 +121,7 @@ def appreciation_by_value_decile(spark: SparkSession, data_dir: str) -> DataFram
         "state_code", VALUE, "int(10 * rows_below DIV rows_total) + 1 AS decile"
     )
     return exact_medians(
-        checkpoint(blocks.join(deciles, ["state_code", VALUE])),
+        checkpoint(join_unique(blocks, deciles, ["state_code", VALUE])),
         ["state_code", "decile"],
         {"median_hpa": GROWTH},
         F.count("*").alias("block_rows"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeground.functions.ids import UNKNOWN_STATE, parent_id
-from homeground.operators.joins import having_keys
+from homeground.operators.joins import having_keys, join_unique
 from homeground.operators.overlay import largest_overlap
 from homeground.operators.ranking import latest_per_key
 from homeground.plans.home_values import GROWTH, VALUE, tract_medians, valued, with_tract
@@ -17,11 +17,12 @@ from homeground.sinks.keyed_table import DELETED, KeyedTable
 from homeground.sinks.output import Output
 from homeground.sources.stored import read_parquet
 from homeground.sources.tables import read_table, stream_table
-from homeground.streaming.runner import batch_dataset, catch_up
+from homeground.streaming.runner import batch_dataset, catch_up, published_batches
 
 TRACTS_SCHEMA = f"tract_2020_id string, block_rows bigint, avm_2023 double, {GROWTH} double"
 ACTIVITY_SCHEMA = """day date, state_code string, revisions bigint, withdrawals bigint, late bigint,
     max_delay_seconds bigint"""
+ALERTS_SCHEMA = f"revision_id bigint, block_2020 string, {VALUE} double, tract_avm double, direction string"
 REASSIGNMENT_SCHEMA = """place_2020_id string, change_id bigint, old_cbsa_id string, new_cbsa_id string,
     intersection_area double, moved boolean, revised_at timestamp"""
 
@@ -61,8 +62,7 @@ def value_alerts(revisions: DataFrame, tracts: DataFrame) -> DataFrame:
     value, median = F.col(VALUE), F.col("tract_avm")
     direction = F.when(value > ALERT_FACTOR * median, "high").when(ALERT_FACTOR * value < median, "low")
     return (
-        with_tract(valued(revisions.where("NOT withdrawn")))
-        .join(tracts.where(median > 0), "tract_2020_id")
+        join_unique(with_tract(valued(revisions.where("NOT withdrawn"))), tracts.where(median > 0), ["tract_2020_id"])
         .select("revision_id", "block_2020", VALUE, "tract_avm", direction.alias("direction"))
         .dropna(subset="direction")
         .dropDuplicates(["revision_id"])
@@ -131,17 +131,25 @@ def stream_revision_activity(spark: SparkSession, data_dir: str, output_dir: str
 def stream_value_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise an alert, exactly once, when an incoming block value is far from its tract's published median.
 
-    The medians are fixed on the first run as `alert_baseline`. Alerts are appended to `value_alerts`.
+    The medians are fixed on the first run as `alert_baseline`. Each batch appends to `value_alerts`
+    the alerts that no earlier one has raised.
     """
     output = Output.at(spark, output_dir)
     if not output.has("alert_baseline"):
         tracts = tract_medians(read_table(spark, data_dir, "block_values"))
         output.publish("alert_baseline", tracts.selectExpr("tract_2020_id", "avm_2023 AS tract_avm"))
     baseline = read_parquet(output.current("alert_baseline"), "tract_2020_id string, tract_avm double")
-    alerts = value_alerts(stream_table(spark, data_dir, "block_revisions"), baseline)
-    folder = output.folder / "value_alerts"
-    catch_up(alerts.writeStream.format("parquet").option("path", folder.path), output, "value_alerts")
-    return read_parquet(folder, alerts.schema)
+
+    def raised(before: int | None = None) -> DataFrame:
+        batches = published_batches(output, "value_alerts", before)
+        return spark.read.schema(ALERTS_SCHEMA).parquet(*(batch.path for batch in batches))
+
+    def append(revisions: DataFrame, batch_id: int) -> None:
+        alerts = value_alerts(revisions, baseline).join(raised(before=batch_id), "revision_id", "left_anti")
+        output.publish(batch_dataset("value_alerts", batch_id), alerts)
+
+    catch_up(stream_table(spark, data_dir, "block_revisions").writeStream.foreachBatch(append), output, "value_alerts")
+    return raised()
 
 
 def stream_metro_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

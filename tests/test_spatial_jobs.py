@@ -1,11 +1,13 @@
 """The spatial jobs against brute-force geometry."""
 
+import json
 from collections import Counter, defaultdict, deque
 from itertools import combinations
+from statistics import median
 
 import pytest
 
-from homeground.plans import adjacency, boundaries, maps, overlays, previews, quality
+from homeground.plans import adjacency, boundaries, comparisons, indicators, maps, overlays, previews, quality
 from homeground.sinks.output import Output
 from homeground.sources.stored import read_geoparquet
 from tests import brute_force as brute
@@ -23,6 +25,10 @@ def assert_is_region(shape, shapes, inside):
     assert brute.mismatch(shape, shapes, inside) < 1e-11
 
 
+def holds(edges, point):
+    return brute.encloses(edges, point) or min(brute.distance_to_edge(point, *edge) for edge in edges) <= TINY
+
+
 def meeting_boxes(ones, others):
     """For each key of the first dict of shapes, the keys of the second whose boxes meet its own."""
     boxes = {key: brute.extent(shape) for key, shape in others.items() if shape}
@@ -110,6 +116,13 @@ def mapped(world):
     return by_key(world.expected("mapped_places"), "place_2020_id")
 
 
+@pytest.fixture(scope="module")
+def first_lines(world):
+    """The crosswalk line that counts for each block."""
+    lines = sorted(world.expected("crosswalk_lines"), key=lambda line: (line["src_file"], line["line_no"]))
+    return {line["block_2020"]: line for line in reversed(lines) if line["block_2020"] is not None}
+
+
 def test_validation(spark, world, places, metros):
     last_wins = sorted(world.rows("water_shapes"), key=lambda row: (row["statefp"], row["countyfp"]), reverse=True)
     layers = {"place": places, "cbsa": metros, "water": {str(row["hydroid"]): polygons(row) for row in last_wins}}
@@ -262,19 +275,16 @@ def test_nearest_metro(spark, world, regions, metros):
         assert close(row["distance"], least)
 
 
-def test_locating_blocks(spark, world, regions):
-    lines = sorted(
-        world.expected("crosswalk_lines"), key=lambda line: (line["src_file"], line["line_no"]), reverse=True
-    )
+def test_locating_blocks(spark, world, regions, first_lines):
     shapes = [(key, brute.extent(shape), brute.edges_of(shape)) for key, shape in sorted(regions.items()) if shape]
     expected = []
-    for block, line in {line["block_2020"]: line for line in lines if line["block_2020"] is not None}.items():
+    for block, line in first_lines.items():
         listed, (x, y) = line["place_2020_id"], (line["intptlon"], line["intptlat"])
         holders = [
             key
             for key, (west, south, east, north), edges in ([] if None in (x, y) else shapes)
             if west - TINY <= x <= east + TINY and south - TINY <= y <= north + TINY
-            if brute.encloses(edges, (x, y)) or min(brute.distance_to_edge((x, y), *edge) for edge in edges) <= TINY
+            if holds(edges, (x, y))
         ]
         agrees = None if None in (listed, x, y) else listed in holders or (listed.endswith("99999") and not holders)
         located = {"located_place": min(holders, default=None), "holders": len(holders), "agrees": agrees}
@@ -282,6 +292,46 @@ def test_locating_blocks(spark, world, regions):
     assert_same_rows(overlays.locate_blocks(spark, world.path), expected)
 
 
+def test_affordability_outside_places(spark, world, tables, metros, first_lines):
+    lines = {key: line | {"place": "99999"} if line["line_no"] % 3 else line for key, line in first_lines.items()}
+    unchanged = {name: world.table(name) for name in ("block_values", "survey_responses", "cbsa_shapes")}
+    edges, values = {key: brute.edges_of(shape) for key, shape in metros.items() if shape}, defaultdict(list)
+    for row in world.expected("block_measures"):
+        line = lines.get(row["block_2020"], {})
+        point = line.get("intptlon"), line.get("intptlat")
+        if line.get("place") == "99999" and None not in (row["price"], line["state"], *point):
+            values[min((key for key in edges if holds(edges[key], point)), default=None)].append(row["price"])
+    data = tables(block_crosswalk=list(lines.values()), **unchanged)
+    result = by_key(indicators.unincorporated_affordability(spark, data.path), "cbsa_2020_id")
+    incomes = dict(map(dict.values, world.expected("metro_incomes")))
+    assert result and set(result) == set(values) & set(incomes)
+    for key, row in result.items():
+        value, income = round(median(values[key])), incomes[key]
+        ratio = round(value / income * 10) / 10 if income else None
+        assert list(row.values())[1:5] == [len(values[key]), value, income, ratio]
+
+
+def test_boundary_changes_between_vintages(spark, world, tables, places):
+    def shifted(shape, step):
+        return [[[[x + step, y] for x, y in ring] for ring in polygon] for polygon in shape]
+
+    def download(path, shapes):
+        geometries = {key: {"type": "MultiPolygon", "coordinates": shape} for key, shape in shapes.items()}
+        features = ({"type": "Feature", "properties": {"GEOID": key}, "geometry": geometries[key]} for key in shapes)
+        return {"file_path": path, "content": "\n".join(map(json.dumps, features)).encode()}
+
+    old = {key: shape and shifted(shape, [0, 1 / 64, 1][n % 3]) for n, (key, shape) in enumerate(places.items())}
+    superseded = {key: [] for key, shape in old.items() if shape} | {"dissolved": [[brute.box(0, 0, 1, 1)]]}
+    files = [download("b.geojsonl", superseded), download("a.geojsonl", old)]
+    data = tables(boundary_files=files, place_shapes=world.table("place_shapes"))
+    result = by_key(comparisons.boundary_vintage_changes(spark, data.path), "place_2020_id")
+    assert set(result) == {key for key, shape in places.items() if shape is not None}
+    for key, row in result.items():
+        both = [old[key], places[key]]
+        areas = [*map(brute.area, both), brute.area_where(both[::-1], only_first), brute.area_where(both, only_first)]
+        assert list(row.values())[1:] == pytest.approx(areas, abs=TINY)
+
+
 def test_dissolving_water(spark, world, water, tmp_path):
     result = by_key(overlays.dissolve_state_water(spark, world.path, str(tmp_path)), "state")
     stored = rows_of(read_geoparquet(Output.at(spark, str(tmp_path)).current("state_water_masks"), "state string"))

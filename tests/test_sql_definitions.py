@@ -4,6 +4,7 @@ import pytest
 
 from homeground.plans import (
     affordability,
+    comparisons,
     downloads,
     exports,
     home_values,
@@ -56,6 +57,7 @@ JOBS = [
     revisions.merge_block_revisions,
     revisions.refresh_changed_places,
     revisions.block_value_history,
+    comparisons.class_changes_after_revisions,
 ]
 
 

@@ -60,7 +60,7 @@ def test_a_join_to_unique_keys_is_whole_on_every_path(spark, monkeypatch, listed
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_keys)
     rows = [(key, number) for number, (key, *_) in enumerate(skewed_rows())]
     lookup = frame(spark, [(key, f"name of {key}") for key in listed], "key string, name string")
-    result = joins.join_unique(frame(spark, rows, "key string, number int"), lookup, "key", max_rows)
+    result = joins.join_unique(frame(spark, rows, "key string, number int"), lookup, ["key"], max_rows)
     expected = [(key, number, f"name of {key}") for key, number in rows if key and key in listed]
     assert sorted(map(tuple, result.collect())) == sorted(expected)
 
