@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import importlib
 import inspect
+import json
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -40,24 +42,36 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("output_dir", help="folder for the job's datasets and, under results/, its result")
         command.add_argument("--also", nargs="+", default=[], choices=jobs, metavar="JOB", help=ALSO_HELP)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.default is False:
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", action="store_true")
+            _add_option(command, f"--{parameter.name.replace('_', '-')}", parameter.default)
     return parser
 
 
-def run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str, **switches: bool) -> Folder:
+def _add_option(command: argparse.ArgumentParser, option: str, default: object) -> None:
+    """Offer a job's switches as flags, and its groups of settings as JSON objects with the fields to change."""
+
+    def settings(text: str) -> object:
+        return dataclasses.replace(default, **json.loads(text))
+
+    if default is False:
+        command.add_argument(option, action="store_true")
+    elif dataclasses.is_dataclass(default):
+        defaults = json.dumps(dataclasses.asdict(default))
+        command.add_argument(option, type=settings, default=default, metavar="JSON", help=f"changes to {defaults}")
+
+
+def run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str, **options: object) -> Folder:
     """Run a job and publish its result as Parquet under `results/`."""
     location = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, data_dir, **location, **switches)
+    result = job(spark, data_dir, **location, **options)
     return Output.at(spark, output_dir).publish(f"results/{job.__name__}", result)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
-    switches = vars(_parser(jobs).parse_args(arguments))
-    first, further, data_dir, output_dir = (switches.pop(key) for key in ("job", "also", "data_dir", "output_dir"))
+    options = vars(_parser(jobs).parse_args(arguments))
+    first, further, data_dir, output_dir = (options.pop(key) for key in ("job", "also", "data_dir", "output_dir"))
     spark = build_session()
     with sharing_first_steps():
-        print(run_job(spark, jobs[first], data_dir, output_dir, **switches).path)
+        print(run_job(spark, jobs[first], data_dir, output_dir, **options).path)
         for name in further:
             print(run_job(spark, jobs[name], data_dir, output_dir).path)

@@ -13,10 +13,11 @@ from homeground.functions import outlines
 from homeground.functions.geometry import NEGLIGIBLE, make_geometry
 from homeground.kernels.seams import TILE_ORIGIN
 from homeground.operators.graph import connected_components, with_component
-from homeground.operators.joins import with_group_totals
+from homeground.operators.joins import join_summary, with_group_totals
 from homeground.operators.overlay import piece_contacts
+from homeground.operators.stacks import one_per_stack, with_stack
 from homeground.operators.tiles import DEFAULT_TILING, Tiling, labels_of, merge_per_tile, tile_layers
-from homeground.session import checkpoint
+from homeground.session import checkpoint, side_by_side
 
 MAX_EDGES_PER_ROW = 500_000
 
@@ -97,12 +98,18 @@ def touching_groups(layer: DataFrame, key: str, name: str, tiling: Tiling = DEFA
     n shapes gives n links and not n squared.
     """
     layer = layer.select(key, "geometry")
-    pieces, mask_pieces = tile_layers(layer, mask=layer.drop(key), tiling=tiling).pieces
-    met = checkpoint(piece_contacts(pieces, _as_pieces(_faces(mask_pieces), "face")).select(key, "face"))
+    shapes = one_per_stack(layer, key).select("stack", "geometry")
+    members, (pieces, mask_pieces) = side_by_side(
+        layer.sparkSession,
+        lambda: checkpoint(with_stack(layer).distinct()),
+        lambda: tile_layers(shapes, mask=shapes.drop("stack"), tiling=tiling).pieces,
+    )
+    stacks_met = piece_contacts(pieces, _as_pieces(_faces(mask_pieces), "face"))
+    met = checkpoint(join_summary(members, stacks_met, ["stack"]).select(key, "face"))
     links = with_group_totals(met, [key], F.min("face").alias("first_face")).drop(key)
     grouped = met.groupBy(key).agg(F.min("face").alias("node")).join(connected_components(links), "node")
     found = with_group_totals(grouped, ["component"], F.min(key).alias(name))
-    return layer.select(key).distinct().join(found, key, "left").select(key, F.coalesce(name, key).alias(name))
+    return members.select(key).distinct().join(found, key, "left").select(key, F.coalesce(name, key).alias(name))
 
 
 def _faces(mask_pieces: DataFrame) -> DataFrame:

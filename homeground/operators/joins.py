@@ -27,7 +27,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_
     return as_lookup(drawn.where(F.col("_drawn") > max_rows * share).drop("_drawn"))
 
 
-def join_unique(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY) -> DataFrame:
+def split_hot(
+    rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys, and those of the `hot_keys` if there are any."""
+    if (hot := hot_keys(rows, keys, max_rows)) is None:
+        return rows, None
+    ordinary, crowded = (rows.join(hot, list(keys), how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return ordinary, crowded
+
+
+def join_unique(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY
+) -> DataFrame:
     """Inner-join rows to a table of any size that has one row per key.
 
     A table that was just made unique is already partitioned by the key and is not shuffled again.

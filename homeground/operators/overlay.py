@@ -99,11 +99,12 @@ def erase(layer: DataFrame, mask: DataFrame, by: Sequence[str] = (), tiling: Til
     """
     labels = labels_of(layer)
     pieces, mask_pieces = tile_layers(layer, mask=mask.select(*by, "geometry"), tiling=tiling).pieces
+    near_mask, untouched = F.size("others") > 0, F.expr("struct(false AS meets, area, outline)")
     remainders = (
         _with_mask_nearby(pieces, mask_pieces, by, "left")
-        .withColumnRenamed("area", "area_before")
-        .select(*labels, "area_before", outlines.difference("outline", "others").alias("rest"))
-        .select(*labels, "area_before", "rest.*")
+        .withColumn("rest", outlines.difference(F.when(near_mask, F.col("outline")), "others"))
+        .withColumn("rest", F.when(near_mask, F.col("rest")).otherwise(untouched))
+        .select(*labels, F.col("area").alias("area_before"), "rest.*")
     )
     nothing = F.when(F.col("geometry.srid").isNotNull(), 0.0)
     every_row = layer.select(*labels, nothing.alias("area_before"), nothing.alias("area"), F.lit(False).alias("meets"))

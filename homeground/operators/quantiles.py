@@ -2,7 +2,7 @@
 
 Spark's own `median` holds all of a group's values in one task's memory. Here the large groups are
 looked for first. Small ones are sorted in place. For a large one a sketch narrows down where the
-quantile lies, and only the values in that bracket are ranked, across tasks, by `running_totals`.
+quantile lies, and only the values in that bracket are ranked, in slices across tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from homeground.functions.numbers import nan_to_null
 from homeground.operators.joins import MAX_ROWS_PER_KEY, as_lookup, hot_keys
-from homeground.operators.ranking import running_totals
+from homeground.operators.ranking import running_totals_in_slices
 
 SKETCH_ACCURACY = 1000
 
@@ -132,7 +132,7 @@ def _by_ranking(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], q
     low, high = (f"max(if(_rows_below <= {side}({position}), _value, NULL))" for side in ("floor", "ceil"))
     missed = F.raise_error("A quantile lies outside the bracket that its sketch gave")
     return (
-        running_totals(values, group, "_value", {"_rows": F.lit(1)})
+        running_totals_in_slices(values, group, "_value", {"_rows": F.lit(1)})
         .groupBy(*group)
         .agg(F.expr(_between(low, high, f"max({position})")).alias("_value"))
         .groupBy(*keys)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeground.functions import ColumnOrName
+from homeground.operators.joins import MAX_ROWS_PER_KEY, split_hot
 from homeground.session import checkpoint
 
 
@@ -32,37 +33,60 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], newest: Sequence[str])
     return first_per_key(rows, keys, [F.desc(column) for column in newest])
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], value: str, weights: Mapping[str, Column]) -> DataFrame:
-    """The distribution of `value` within each key, without sorting any key in one task.
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], value: str, weights: Mapping[str, Column], max_rows: int = MAX_ROWS_PER_KEY
+) -> DataFrame:
+    """The distribution of `value` within each key, without sorting a hot key in one task.
 
     Gives a row per key and distinct value. For each weight, `<name>` is its sum at that value,
     `<name>_below` its sum at lower values and `<name>_total` its sum over the key. Rows with a null
-    key or value are left out.
+    key or value are left out. The input is read more than once, so checkpoint it if it is costly.
+    """
+    ordinary, hot = split_hot(rows.dropna(subset=[*keys, value]), keys, max_rows)
+    totals = _accumulate(_tally(ordinary.repartition(*keys), keys, value, weights), keys, value, weights)
+    return totals if hot is None else totals.unionByName(running_totals_in_slices(hot, keys, value, weights))
+
+
+def running_totals_in_slices(
+    rows: DataFrame, keys: Sequence[str], value: str, weights: Mapping[str, Column]
+) -> DataFrame:
+    """`running_totals` for keys that are known to be hot.
 
-    Equal values are added up first. Range partitioning then deals a large key out over many
-    slices; each slice accumulates on its own and adds the total of the slices before it.
+    Equal values are added up first. Range partitioning then deals a key out over many slices; each
+    slice accumulates on its own and adds the total of the slices before it.
     """
-    sums = (F.sum(weight).alias(name) for name, weight in weights.items())
-    tallies = _sliced(rows.dropna(subset=[*keys, value]).groupBy(*keys, value).agg(*sums), keys, value)
-    whole_key = Window.partitionBy(*keys)
-    up_to_slice = whole_key.orderBy("_slice")
+    tallies = _sliced(_tally(rows.dropna(subset=[*keys, value]), keys, value, weights), keys, value)
+    slice_tallies = _tally(tallies, keys, "_slice", {name: F.col(name) for name in weights})
+    slices = _accumulate(slice_tallies, keys, "_slice", weights).drop(*weights)
     up_to_value = Window.partitionBy(*keys, "_slice").orderBy(value)
-    slices = (
-        tallies.groupBy(*keys, "_slice")
-        .agg(*(F.sum(name).alias(name) for name in weights))
-        .withColumns({f"{name}_below": F.sum(name).over(up_to_slice) - F.col(name) for name in weights})
-        .withColumns({f"{name}_total": F.sum(name).over(whole_key) for name in weights})
-        .drop(*weights)
-    )
     below = {f"{name}_below": F.col(f"{name}_below") + F.sum(name).over(up_to_value) - F.col(name) for name in weights}
     return tallies.join(slices, [*keys, "_slice"]).withColumns(below).drop("_slice")
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add each row's next higher `value` within its key, where no two rows share a value.
+def _tally(rows: DataFrame, keys: Sequence[str], value: str, weights: Mapping[str, Column]) -> DataFrame:
+    return rows.groupBy(*keys, value).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
+
 
-    Like `lead`, but in slices: the last row of a slice takes the first value of the next slice.
+def _accumulate(tallies: DataFrame, keys: Sequence[str], order: str, names: Collection[str]) -> DataFrame:
+    whole_key = Window.partitionBy(*keys)
+    below = {f"{name}_below": F.sum(name).over(whole_key.orderBy(order)) - F.col(name) for name in names}
+    return tallies.withColumns(below | {f"{name}_total": F.sum(name).over(whole_key) for name in names})
+
+
+def with_next(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, max_rows: int = MAX_ROWS_PER_KEY
+) -> DataFrame:
+    """Add each row's next higher `value` within its non-null key, where no two rows share a value.
+
+    The input is read more than once, so checkpoint it if it is costly.
     """
+    ordinary, hot = split_hot(rows, keys, max_rows)
+    result = ordinary.withColumn(name, F.lead(value).over(Window.partitionBy(*keys).orderBy(value)))
+    return result if hot is None else result.unionByName(_with_next_in_slices(hot, keys, value, name))
+
+
+def _with_next_in_slices(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Like `lead`, but the last row of a slice takes the first value of the next slice."""
     sliced = _sliced(rows, keys, value)
     onward = (
         sliced.groupBy(*keys, "_slice")

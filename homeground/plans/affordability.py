@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeground.plans.quality import release_report
+from homeground.plans.quality import NATIONAL, Expectations, release_report
 from homeground.plans.ratios import CLASSIFIED_SCHEMA, RAW_RATIOS_SCHEMA
 from homeground.plans.study import Study
 from homeground.session import side_by_side
@@ -26,7 +26,9 @@ def place_ratios_raw(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_raw_ratios(Output.at(spark, output_dir), Study.of(spark, data_dir).ratios)
 
 
-def place_affordability(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def place_affordability(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, expect: Expectations = NATIONAL
+) -> DataFrame:
     """Class every place by its value-to-income ratio; store the places with shapes and a check report.
 
     One row per place with at least one ratio, from the model's home value or the survey's. Writes
@@ -37,7 +39,7 @@ def place_affordability(spark: SparkSession, data_dir: str, output_dir: str | No
     written, _ = side_by_side(
         spark,
         lambda: output.publish("place_affordability", layer, write_geoparquet),
-        lambda: output.publish("release_checks", release_report(layer)),
+        lambda: output.publish("release_checks", release_report(layer, expect)),
     )
     return read_parquet(written, CLASSIFIED_SCHEMA)
 

@@ -43,7 +43,8 @@ def metro_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
     places = study.mapped
     metro_of_place = places.select("place_2020_id", "cbsa_2020_id")
     blocks = checkpoint(join_unique(study.matched, metro_of_place, ["place_2020_id"]).select("cbsa_2020_id", VALUE))
-    residents = study.crosswalk.groupBy("place_2020_id").agg(F.expr("coalesce(sum(pop20), 0) AS residents"))
+    crosswalk = one_line_per_block(study.table("block_crosswalk"))
+    residents = crosswalk.groupBy("place_2020_id").agg(F.expr("coalesce(sum(pop20), 0) AS residents"))
     metro = ["cbsa_2020_id", "cbsa_name", "cbsa_income_2022"]
     return (
         places.join(residents, "place_2020_id")

@@ -14,7 +14,7 @@ from homeground.functions.numbers import stable_mean
 from homeground.operators.clustering import k_means
 from homeground.operators.joins import join_summary, join_unique, with_group_totals
 from homeground.operators.quantiles import exact_medians
-from homeground.plans.home_values import GROWTH, VALUE, tract_medians, valued, with_tract
+from homeground.plans.home_values import GROWTH, VALUE, one_line_per_block, tract_medians, valued, with_tract
 from homeground.plans.study import Study
 from homeground.plans.survey import TOP_HOME_VALUE
 from homeground.session import checkpoint, side_by_side
@@ -141,12 +141,11 @@ def impute_block_values(spark: SparkSession, data_dir: str, output_dir: str | No
     One row per block of the crosswalk. A fifth of the valued blocks is held out. Writes
     `imputed_block_values` and their `block_imputation_error`.
     """
-    study, output = Study.of(spark, data_dir), Output.at(spark, output_dir)
-    positive = valued(study.table("block_values")).where(F.col(VALUE) > 0)
-    crosswalk, labels = side_by_side(
-        spark, lambda: study.crosswalk, lambda: exact_medians(positive, ["block_2020"], {"known_value": VALUE})
-    )
-    blocks = crosswalk.select("block_2020", "place_2020_id").join(labels, "block_2020", "left")
+    output = Output.at(spark, output_dir)
+    positive = valued(read_table(spark, data_dir, "block_values")).where(F.col(VALUE) > 0)
+    labels = exact_medians(positive, ["block_2020"], {"known_value": VALUE})
+    crosswalk = one_line_per_block(read_table(spark, data_dir, "block_crosswalk"))
+    blocks = crosswalk.select("block_2020", "place_2020_id").join(labels.hint("merge"), "block_2020", "left")
     imputed = output.table("imputed_block_values", impute_from_surroundings(blocks))
     output.publish("block_imputation_error", held_out_error(imputed, "predicted_value", "known_value"))
     return imputed

@@ -17,7 +17,7 @@ from homeground.plans.layers import assign_metros, land_of, read_metros, read_pl
 from homeground.session import checkpoint, side_by_side
 from homeground.sinks.geoparquet import write_geoparquet
 from homeground.sinks.output import Output
-from homeground.sources.tables import read_table, spread
+from homeground.sources.tables import read_table
 
 
 def _with_listed_holder(blocks: DataFrame, places: DataFrame, stacks: DataFrame) -> DataFrame:
@@ -179,9 +179,9 @@ def connected_water_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per feature. Touching is enough to link two, and a body is named by its lowest feature id.
     """
     water = read_table(spark, data_dir, "water_shapes")
-    features = checkpoint(touching_groups(spread(water), "hydroid", "body_id"))
+    features = checkpoint(touching_groups(water, "hydroid", "body_id"))
     bodies = (
-        features.join(water, "hydroid")
+        features.join(water.select("hydroid", "statefp").distinct(), "hydroid")
         .groupBy("body_id")
         .agg(F.count_distinct("hydroid").alias("body_features"), F.count_distinct("statefp").alias("body_states"))
     )

@@ -144,10 +144,12 @@ def screen_block_values(values: DataFrame) -> DataFrame:
     )
 
 
-def rollup_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rollup_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, expect: Expectations = NATIONAL
+) -> DataFrame:
     """Validate the roll-ups: unique ids, a known place, size, state coverage and a plausible median.
 
-    One row per check against the `NATIONAL` expectations. Writes `rollup_checks` and `areas_per_state`.
+    One row per check against the expectations. Writes `rollup_checks` and `areas_per_state`.
     """
     study, output = Study.of(spark, data_dir), Output.at(spark, output_dir)
     places, tracts = side_by_side(
@@ -161,7 +163,7 @@ def rollup_checks(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
     report, _ = side_by_side(
         spark,
-        lambda: output.table("rollup_checks", rollup_report(places, tracts, name_conflicts(study.matched))),
+        lambda: output.table("rollup_checks", rollup_report(places, tracts, name_conflicts(study.matched), expect)),
         lambda: output.publish("areas_per_state", per_state),
     )
     return report
@@ -199,13 +201,16 @@ def boundary_checks(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def release_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def release_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, expect: Expectations = NATIONAL
+) -> DataFrame:
     """Validate the classified places before release: size, coverage, ids, ratios, names and shapes.
 
-    One row per check against the `NATIONAL` expectations. Writes `release_checks`.
+    One row per check against the expectations. Writes `release_checks`.
     """
     study = Study.of(spark, data_dir)
-    return Output.at(spark, output_dir).table("release_checks", release_report(study.with_shapes(study.classified)))
+    report = release_report(study.with_shapes(study.classified), expect)
+    return Output.at(spark, output_dir).table("release_checks", report)
 
 
 def dropped_places(spark: SparkSession, data_dir: str) -> DataFrame:

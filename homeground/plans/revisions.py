@@ -23,7 +23,15 @@ from homeground.functions.wkb import OK, from_wkb
 from homeground.kernels.batches import MAX_DEGREES
 from homeground.operators.joins import join_unique
 from homeground.operators.ranking import first_per_key, latest_per_key, with_next
-from homeground.plans.home_values import GROWTH, PLACE_VALUES_SCHEMA, VALUE, match_blocks, place_medians, with_tract
+from homeground.plans.home_values import (
+    GROWTH,
+    PLACE_VALUES_SCHEMA,
+    VALUE,
+    match_blocks,
+    one_line_per_block,
+    place_medians,
+    with_tract,
+)
 from homeground.plans.layers import PLACE_ATTRIBUTES, PLACE_NAMES, read_places
 from homeground.plans.study import Study
 from homeground.session import checkpoint, side_by_side
@@ -58,7 +66,7 @@ def revised_place_medians(study: Study) -> DataFrame:
     revisions = as_block_changes(study.table("block_revisions"))
     crosswalk, changes = side_by_side(
         study.spark,
-        lambda: study.crosswalk,
+        lambda: checkpoint(one_line_per_block(study.table("block_crosswalk"))),
         lambda: checkpoint(latest_per_key(revisions, ["block_2020"], NEWEST_REVISION)),
     )
     revised = apply_changes(study.table("block_values"), changes, ["block_2020"]).select("block_2020", VALUE, GROWTH)
@@ -140,7 +148,7 @@ def block_value_history(spark: SparkSession, data_dir: str, output_dir: str | No
     With it, the figures of any past day can be reproduced. Writes `block_value_history`.
     """
     changes = as_block_changes(read_table(spark, data_dir, "block_revisions"))
-    states = first_per_key(changes, ["block_2020", "revised_at"], [F.desc("revision_id")])
+    states = checkpoint(first_per_key(changes, ["block_2020", "revised_at"], [F.desc("revision_id")]))
     history = (
         with_next(states, ["block_2020"], "revised_at", "valid_to")
         .where(f"NOT {DELETED}")

@@ -54,11 +54,6 @@ class Study:
     def metros(self) -> DataFrame:
         return read_metros(self.spark, self.data_dir)
 
-    @cached_property
-    def crosswalk(self) -> DataFrame:
-        """One row per block."""
-        return checkpoint(one_line_per_block(self.table("block_crosswalk")))
-
     @cached_property
     def matched(self) -> DataFrame:
         """Block value rows with their named place. Choosing a block's line and joining it share one shuffle."""

@@ -20,14 +20,24 @@ def test_the_command_line_runs_jobs_and_publishes_their_results(spark, sample, t
     assert Output.at(spark, str(tmp_path)).has("tract_home_values")
 
 
-def test_the_help_lists_every_job_and_its_switches(capsys):
-    for arguments, expected in (
-        (["--help"], cli.find_jobs()), (["full_refresh", "--help"], ["--stop-on-failed-checks"])
-    ):
-        with pytest.raises(SystemExit):
-            cli.main(arguments)
-        text = capsys.readouterr().out
-        assert all(name in text for name in expected)
+def test_expectations_can_be_changed_on_the_command_line(spark, sample, tmp_path, capsys):
+    arguments = ["release_checks", sample.path, str(tmp_path), "--expect"]
+    cli.main([*arguments, '{"released_places_above": 1}'])
+    report = spark.read.parquet(capsys.readouterr().out.strip())
+    assert report.where("check_name = 'place_count'").first().passed
+    with pytest.raises(SystemExit):
+        cli.main([*arguments, '{"misspelt": 1}'])
+
+
+@pytest.mark.parametrize(
+    ("arguments", "expected"),
+    [(["--help"], cli.find_jobs()), (["full_refresh", "--help"], ["--stop-on-failed-checks", "--expect"])],
+)
+def test_the_help_lists_every_job_and_its_switches(capsys, arguments, expected):
+    with pytest.raises(SystemExit):
+        cli.main(arguments)
+    text = capsys.readouterr().out
+    assert all(name in text for name in expected)
 
 
 def test_output_without_a_location_goes_to_the_shared_folder(spark):

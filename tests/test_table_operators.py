@@ -71,9 +71,11 @@ def test_hot_keys_are_found_in_a_sample(spark):
     assert joins.hot_keys(rows, ["key"], max_rows=400_000) is None
 
 
-def test_running_totals_carry_across_slices(spark):
+@pytest.mark.parametrize("max_rows", [1, 100, 10_000])
+def test_running_totals_carry_across_slices(spark, max_rows):
     rows = [(key, x, n % 5) for n, (key, x, _) in enumerate(skewed_rows()) if key and x is not None and x == x]
-    result = running_totals(frame(spark, rows, "key string, x double, w int"), ["key"], "x", {"w": F.col("w")})
+    table = frame(spark, rows, "key string, x double, w int")
+    result = running_totals(table, ["key"], "x", {"w": F.col("w")}, max_rows)
     assert len(found := rows_of(result)) == len({row[:2] for row in rows})
     for row in found:
         own = [(x, w) for key, x, w in rows if key == row["key"]]
@@ -81,9 +83,10 @@ def test_running_totals_carry_across_slices(spark):
         assert (row["w_below"], row["w_total"]) == (sum(w for x, w in own if x < row["x"]), sum(w for _, w in own))
 
 
-def test_next_value_carries_across_slices(spark):
+@pytest.mark.parametrize("max_rows", [1, 100, 10_000])
+def test_next_value_carries_across_slices(spark, max_rows):
     rows = [("hot", n) for n in range(500)] + [("other", 3), ("other", 4), ("single", 1)]
-    result = by_key(with_next(frame(spark, rows, "key string, n int"), ["key"], "n", "next"), "key", "n")
+    result = by_key(with_next(frame(spark, rows, "key string, n int"), ["key"], "n", "next", max_rows), "key", "n")
     assert {key: row["next"] for key, row in result.items()} == {
         (k, n): n + 1 if (k, n + 1) in rows else None for k, n in rows
     }
