@@ -139,8 +139,9 @@ def _gaps_to_near_edges(pieces: DataFrame, region_pieces: DataFrame, key: str, s
 
     ends = [("own.x1", "own.y1", "e"), ("e.x1", "e.y1", "own"), ("e.x2", "e.y2", "own")]
     gap = F.least(*(F.expr(_distance_to_edge(*end)) for end in ends)) / UNITS_PER_DEGREE
+    edges = searching.join(never_broadcast(_edges_by_cell(region_pieces, levels[-1])), "cell")
     return (
-        _within_bound(searching.join(never_broadcast(_edges_by_cell(region_pieces, levels[-1])), "cell"), key)
+        _within_bound(edges, key)
         .join(never_broadcast(pieces.select(key, "tile", "outline")), [key, "tile"])
         .withColumn("own", F.explode("outline"))
         .select(key, *labels_of(region_pieces), gap.alias("gap"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeground.plans.quality import NATIONAL, Expectations, release_report
+from homeground.plans.quality import NATIONAL, Expectations, study_report
 from homeground.plans.ratios import CLASSIFIED_SCHEMA, RAW_RATIOS_SCHEMA
 from homeground.plans.study import Study
 from homeground.session import side_by_side
@@ -35,11 +35,12 @@ def place_affordability(
     `place_affordability` (GeoParquet) and `release_checks`.
     """
     study, output = Study.of(spark, data_dir), Output.at(spark, output_dir)
+    report = study_report(study, expect)
     layer = study.with_shapes(study.classified)
     written, _ = side_by_side(
         spark,
         lambda: output.publish("place_affordability", layer, write_geoparquet),
-        lambda: output.publish("release_checks", release_report(layer, expect)),
+        lambda: output.publish("release_checks", report),
     )
     return read_parquet(written, CLASSIFIED_SCHEMA)
 

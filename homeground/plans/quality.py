@@ -74,21 +74,25 @@ def rollup_report(
     return reduce(DataFrame.union, (run_checks(rows, its_checks, "double") for rows, its_checks in parts))
 
 
+def with_validity(layer: DataFrame) -> DataFrame:
+    """The layer's labels, with `has_shape` and the shape's `fault` in place of the shape."""
+    verdict = {"has_shape": F.isnotnull("geometry"), "fault": shapes.fault(polygons_of("geometry"))}
+    return layer.withColumns(verdict).drop("geometry")
+
+
 def land_report(land: DataFrame, without_land: DataFrame) -> DataFrame:
     """Checks on the stored land layer and the list of places that are missing from it."""
-    faults = land.select(shapes.fault(polygons_of("geometry")).alias("fault"))
-    validity = run_checks(faults, [checks.no_rows("invalid_land_shapes", F.isnotnull("fault"))])
+    validity = run_checks(with_validity(land), [checks.no_rows("invalid_land_shapes", F.isnotnull("fault"))])
     return validity.union(run_checks(without_land, [checks.no_rows("places_without_land", F.lit(True))]))
 
 
-def release_report(layer: DataFrame, expect: Expectations = NATIONAL) -> DataFrame:
-    """Checks on the classified places with their shapes."""
-    layer = layer.withColumn("fault", shapes.fault(polygons_of("geometry")))
+def release_report(places: DataFrame, expect: Expectations = NATIONAL) -> DataFrame:
+    """Checks on the classified places, given `with_validity`."""
     return run_checks(
-        layer,
+        places,
         [
             checks.more_rows_than("place_count", expect.released_places_above),
-            checks.has_columns("missing_columns", layer, DESCRIPTIONS),
+            checks.has_columns("missing_columns", places, DESCRIPTIONS),
             checks.some_rows(
                 f"state_{expect.state_without_values}", F.col("place_2020_id").startswith(expect.state_without_values)
             ),
@@ -105,7 +109,7 @@ def release_report(layer: DataFrame, expect: Expectations = NATIONAL) -> DataFra
             checks.not_null("null_ids", "place_2020_id"),
             checks.not_null("null_place_names", "place_name"),
             checks.not_null("null_cbsa_names", "cbsa_name"),
-            checks.some_rows("shapes_present", F.isnotnull("geometry")),
+            checks.some_rows("shapes_present", F.col("has_shape")),
             checks.no_rows("invalid_shapes", F.isnotnull("fault")),
             checks.first_match(
                 "known_metro",
@@ -117,6 +121,13 @@ def release_report(layer: DataFrame, expect: Expectations = NATIONAL) -> DataFra
     )
 
 
+def study_report(study: Study, expect: Expectations = NATIONAL) -> DataFrame:
+    """The `release_report` of a study. Shapes are validated where they are read, and never shuffled."""
+    validity = with_validity(read_places(study.spark, study.data_dir).select("place_2020_id", "geometry"))
+    classified, verdicts = side_by_side(study.spark, lambda: study.classified, lambda: checkpoint(validity))
+    return release_report(classified.join(verdicts, "place_2020_id"), expect)
+
+
 def screen_block_values(values: DataFrame) -> DataFrame:
     """Each distinct row with its `outcome` and how many input rows, `copies`, got that outcome.
 
@@ -186,9 +197,8 @@ def boundary_checks(spark: SparkSession, data_dir: str, output_dir: str | None =
         )
     )
     Output.at(spark, output_dir).publish("lost_places", outcomes.where("lost").select("state", "place_2020_id"))
-    faults = places.select("place_2020_id", shapes.fault(polygons_of("geometry")).alias("fault"))
     return (
-        outcomes.join(faults, "place_2020_id")
+        outcomes.join(with_validity(places.drop("state")), "place_2020_id")
         .groupBy("state")
         .agg(
             F.count("*").alias("places"),
@@ -208,9 +218,7 @@ def release_checks(
 
     One row per check against the expectations. Writes `release_checks`.
     """
-    study = Study.of(spark, data_dir)
-    report = release_report(study.with_shapes(study.classified), expect)
-    return Output.at(spark, output_dir).table("release_checks", report)
+    return Output.at(spark, output_dir).table("release_checks", study_report(Study.of(spark, data_dir), expect))
 
 
 def dropped_places(spark: SparkSession, data_dir: str) -> DataFrame:

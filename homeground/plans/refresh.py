@@ -20,7 +20,7 @@ from homeground.plans.layers import (
     read_water,
 )
 from homeground.plans.maps import write_map_layer
-from homeground.plans.quality import NATIONAL, Expectations, land_report, release_report, rollup_report
+from homeground.plans.quality import NATIONAL, Expectations, land_report, release_report, rollup_report, with_validity
 from homeground.plans.ratios import CLASSIFIED_SCHEMA, classify, raw_ratios
 from homeground.session import side_by_side
 from homeground.sinks.geoparquet import write_geoparquet
@@ -73,7 +73,7 @@ class Refresh:
         reports = (
             rollup_report(self._place_values(), tracts, conflicts, self.expect).selectExpr("'roll-ups' AS stage", "*"),
             land_report(self._land(), landless).selectExpr("'boundaries' AS stage", "*"),
-            release_report(self.classified(), self.expect).selectExpr("'release' AS stage", "*"),
+            release_report(with_validity(self.classified()), self.expect).selectExpr("'release' AS stage", "*"),
         )
         self.output.publish("stage_checks", reduce(DataFrame.unionByName, reports))
 

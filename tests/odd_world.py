@@ -2,7 +2,7 @@
 
 Shapes are drawn at random on a coarse lattice, so most are invalid and many touch at corners or
 in the middle of an edge. Some places and metros are copies of others. Values have nulls, NaN,
-repeats, bad ids and a place with many blocks.
+repeats, bad ids and places with many blocks.
 """
 
 import json
@@ -40,7 +40,7 @@ def random_shape(draw):
 
 def stacked_shape(number):
     """One of four outlines: two that adjoin, one at their corner and one that encloses nothing."""
-    corners = [(0, 0, 9, 9), (0, 0, 9, 9), (9, 0, 12, 4), (-3, -3, 0, 0), (30, 30, 35, 30)][number % 5]
+    corners = [(30, 0, 39, 9), (30, 0, 39, 9), (39, 0, 42, 4), (27, -3, 30, 0), (30, 30, 35, 30)][number % 5]
     return geometry([[box(*lattice(*corners[:2]), *lattice(*corners[2:]))]])
 
 
@@ -56,11 +56,12 @@ def survey_response(number, table_code, estimates):
     return {"response_id": number, "table_code": table_code, "fetched_at": moment(1), "payload": payload}
 
 
-def blocks(draw, price_levels):
+def blocks(draw, price_levels, county="001"):
     values, lines = [], []
     for number, (place, level) in enumerate(price_levels.items()):
         for _ in range(600 if number == 0 else 10):
-            line = {"src_file": "a", "line_no": len(lines), "county": f"{place[:2]}001", "block": f"{len(lines):04}"}
+            line = {"src_file": f"a{county}", "line_no": len(lines)}
+            line |= {"county": place[:2] + county, "block": f"{len(lines):04}"}
             line |= {"tract": f"{number // 9:04}.00", "state": place[:2], "place": place[2:], "stab": "AA"}
             line |= dict(zip(("intptlon", "intptlat"), lattice(draw.randrange(150) / 2, draw.randrange(110) / 2)))
             value = draw.choices([round(level * draw.lognormvariate(0, 0.1)), None, math.nan, 0, -5], [60, 1, 1, 1, 1])
@@ -72,10 +73,8 @@ def blocks(draw, price_levels):
     return values + [{"block_2020": key, "p50_avm_202312": 1.0} for key in (None, "", "1 ")], lines
 
 
-def odd_tables(seed=1):
-    draw = random.Random(seed)
-    shapes = [*(random_shape(draw) for _ in range(PLACES)), *map(stacked_shape, range(STACKED_PLACES))]
-    price_levels = {f"{list(STATES)[n % 3]}{n:05}": draw.lognormvariate(12.9, 0.5) for n in range(len(shapes))}
+def random_tables(draw):
+    price_levels = {f"{list(STATES)[n % 3]}{n:05}": draw.lognormvariate(12.9, 0.5) for n in range(PLACES)}
     values, lines = blocks(draw, price_levels)
     estimates = {
         place: draw.choices([str(round(level * draw.lognormvariate(-0.2, 0.1))), None, "-666666666"], [30, 1, 1])[0]
@@ -86,6 +85,10 @@ def odd_tables(seed=1):
         {"hydroid": n, "statefp": draw.choice(list(STATES)), "countyfp": "001", "geometry": random_shape(draw)}
         for n in range(WATER_PIECES)
     ]
+    places = [
+        {"geoid": key, "namelsad": draw.choice(names), "stusps": STATES[key[:2]], "geometry": random_shape(draw)}
+        for key in price_levels
+    ]
     unlisted_water = [row | {"countyfp": "999", "geometry": random_shape(draw)} for row in water[:9]]
     return {
         "block_values": values,
@@ -94,13 +97,9 @@ def odd_tables(seed=1):
             survey_response(1, "B25077", estimates),
             survey_response(2, "B19013", {f"{n:05}": "50000" if n else "0" for n in range(METROS)}),
         ],
-        "place_shapes": [
-            {"geoid": key, "namelsad": draw.choice(names), "stusps": STATES[key[:2]], "geometry": shape}
-            for key, shape in zip(price_levels, shapes[:-1])  # The last place has values but is not listed.
-        ],
+        "place_shapes": places,
         "cbsa_shapes": [
             *({"geoid": f"{n:05}", "name": f"Metro {n}", "geometry": metro_shape(n)} for n in range(METROS)),
-            *({"geoid": f"5000{n}", "name": f"Copy {n}", "geometry": metro_shape(1)} for n in range(2)),
             {"geoid": "99998", "name": "Empty", "geometry": geometry([])},
             {"geoid": "99999", "name": "Missing"},
         ],
@@ -109,3 +108,26 @@ def odd_tables(seed=1):
         ],
         "water_shapes": water + water[:5] + unlisted_water,
     }
+
+
+def stacked_tables(draw):
+    """Further rows: places and metros that share their outlines, and a valued place that is not listed."""
+    price_levels = {f"019{n:04}": draw.lognormvariate(12.7, 0.5) for n in range(STACKED_PLACES + 1)}
+    values, lines = blocks(draw, price_levels, county="002")
+    estimates = {place: str(round(0.8 * level)) for place, level in price_levels.items()}
+    return {
+        "block_values": values,
+        "block_crosswalk": lines,
+        "survey_responses": [survey_response(3, "B25077", estimates)],
+        "place_shapes": [
+            {"geoid": key, "namelsad": "Copy", "stusps": "AA", "geometry": stacked_shape(number)}
+            for number, key in zip(range(STACKED_PLACES), price_levels)
+        ],
+        "cbsa_shapes": [{"geoid": f"5000{n}", "name": f"Copy {n}", "geometry": metro_shape(1)} for n in range(2)],
+    }
+
+
+def odd_tables(seed=1):
+    draw = random.Random(seed)
+    tables, further = random_tables(draw), stacked_tables(draw)
+    return {name: rows + further.get(name, []) for name, rows in tables.items()}

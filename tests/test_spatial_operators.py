@@ -101,6 +101,15 @@ def test_contacts_count_touching_but_not_boxes_holes_or_spikes(spark):
     }
 
 
+def test_rounded_crossings_move_an_area_by_less_than_a_grid_unit_along_its_outline(spark):
+    sliver = [[ring((-101.65625, 29.40625), (-101.59375, 29.5), (-101.62451171875, 29.45361328125))]]
+    west = [[box(-102.3125, 29.3125, -101.625, 29.875)]]
+    result = overlay.intersections(layer(spark, "id", {"sliver": sliver}), layer(spark, "other", {"west": west}), "id")
+    expected = brute.shared_area(sliver, west), brute.area(sliver)
+    (found,) = result.select("area", "whole_area").collect()
+    assert tuple(found) == pytest.approx(expected, rel=0, abs=1e-12 * brute.perimeter(sliver))
+
+
 def test_largest_overlap_breaks_ties_by_the_lowest_key(spark):
     places = {
         "even": [[box(3, 0, 5, 1)]], "mostly b": [[box(3.9, 1, 5, 2)]], "touching": [[box(0, 4, 8, 5)]], "none": None
