@@ -64,8 +64,22 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Inner- or left-join rows to a table with one row per key, spreading each key over all tasks.
+
+    `spread_by` is any value that differs between the rows of a key. A row of the lookup is copied only to
+    the salts that its key uses, so ordinary keys are not multiplied. The rows are read twice.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    partners = salted.select(*keys, "_salt").distinct().join(never_broadcast(lookup), list(keys))
+    return salted.join(never_broadcast(partners), [*keys, "_salt"], how).drop("_salt")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark a table of shapes, or of their edges or points, for a shuffle join.
+    """Mark a table of shapes or texts, or one exploded from them, for a shuffle join.
 
     Spark's size estimates take every array for one element, and so can be a hundred times too low.
     """
