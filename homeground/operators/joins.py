@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from homeground.session import checkpoint
 
+MAX_BROADCAST_BYTES = 16 << 20
 MAX_BROADCAST_ROWS = 100_000
 MAX_FILTER_KEYS = 1000
 MAX_ROWS_PER_KEY = 250_000
@@ -78,6 +79,24 @@ def join_salted(
     return salted.join(never_broadcast(partners), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_exceptions(
+    rows: DataFrame,
+    exceptions: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column,
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Left-join bulky rows to a table with one row per key that is often small, though it need not be.
+
+    The table is computed once and measured. If it is small it is broadcast and the rows stay where
+    they are; otherwise this is `join_salted`.
+    """
+    exceptions = checkpoint(exceptions)
+    if (exceptions.selectExpr("sum(64L + octet_length(to_json(struct(*))))").first()[0] or 0) <= max_bytes:
+        return rows.join(F.broadcast(exceptions), list(keys), "left")
+    return join_salted(rows, exceptions, keys, spread_by, "left")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a table of shapes or texts, or one exploded from them, for a shuffle join.
 
