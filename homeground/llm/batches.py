@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from homeground.kernels.arrays import offsets, run_starts
@@ -72,6 +73,35 @@ def with_computed(
     return result.toDF(*kept.values(), *added.names)
 
 
+def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Stream each task's rows through `transform` as tuples. They travel as Arrow, a piece at a time."""
+    result = to_arrow_schema(StructType.fromDDL(schema))
+
+    def tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for piece in pieces(sum(map(row_bytes, batch.columns))):
+                yield from zip(*(column.to_pylist() for column in batch[piece].columns))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches(transform(tuples(batches)), result)
+
+    run.__name__ = transform.__name__
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
+def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += sum(map(sys.getsizeof, row))
+        if size >= BYTES_PER_PIECE:
+            yield pa.record_batch(list(zip(*pending)), schema)
+            pending, size = [], 0
+    if pending:
+        yield pa.record_batch(list(zip(*pending)), schema)
+
+
 def _as_arrow(values: Iterable, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 

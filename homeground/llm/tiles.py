@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeground.llm.batches import pieces, row_bytes
+from homeground.llm.batches import in_batches, pieces, row_bytes
 from homeground.operators.graph import with_component
 from homeground.operators.joins import join_salted, never_broadcast
 from homeground.session import checkpoint
@@ -101,15 +101,9 @@ def _compare(tasks: DataFrame, texts: DataFrame, matcher: Matcher, spanning: boo
                 yield from zip(rows["task"].to_pylist(), rows["group"].to_pylist(), matcher.prepare(rows))
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
-        for _, rows in groupby(prepared(batches), itemgetter(0)):
-            _, groups, members = zip(*rows)
-            found += _links(groups, members, matcher, spanning)
-            if len(found) >= 10_000:
-                yield pa.record_batch(list(zip(*found)), ["a", "b", "likeness"])
-                found = []
-        if found:
-            yield pa.record_batch(list(zip(*found)), ["a", "b", "likeness"])
+        tiles = (zip(*rows) for _, rows in groupby(prepared(batches), itemgetter(0)))
+        links = (link for _, groups, members in tiles for link in _links(groups, members, matcher, spanning))
+        return in_batches(links, pa.schema({"a": pa.binary(), "b": pa.binary(), "likeness": pa.float64()}))
 
     return (
         tasks.join(never_broadcast(texts), "node")
