@@ -2,26 +2,153 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeground.llm import jaccard, substring_dedup
+from homeground.folders import Folder
+from homeground.llm import (
+    bpe,
+    decontamination,
+    fingerprints,
+    jaccard,
+    personal_data,
+    quality,
+    site_templates,
+    substring_dedup,
+    urls,
+    warc_reader,
+    warc_writer,
+)
+from homeground.llm.additive_model import AdditiveModel
 from homeground.llm.tables import read_table
+from homeground.session import checkpoint, scratch_folder
+
+VOCABULARY_FILE = "word_bpe_49k.json"
+
+# The crawl policy as (host, path, verdict).
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
+    """The model learnt from the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~quality.is_held_out())
+    return quality.fit_quality_model(_texts(spark, data_dir), labels)
+
+
+def vocabulary(path: str | None = None) -> bpe.Vocabulary:
+    """The vocabulary in a local file; by default `VOCABULARY_FILE` in the folder that TOKENIZER_DIR names."""
+    return bpe.Vocabulary.read(Path(path) if path else Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.8 or more on five-word shingles."""
     return jaccard.similar_groups(_texts(spark, data_dir))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the longest crawl rule that fits its URL; without one it is allowed."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = urls.judge_urls(pages, spark.createDataFrame(URL_RULES, urls.RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages as WARC records in ZIP packages, and report each record as it is read back."""
+    folder = Folder(spark, output_dir) / "packages" if output_dir else scratch_folder(spark, "packages")
+    warc_writer.write_packages(read_table(spark, data_dir, "pages"), folder)
+    records = warc_reader.read_records(warc_reader.read_index(warc_reader.list_packages(spark, folder.path)))
+    measures = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}
+    records = checkpoint(records.withColumns(measures).drop("payload", "stated_digest", "url"))
+    return warc_reader.resolve_revisits(records, *measures).select("page_id", *measures, "record_type", "refers_to")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per document, the words that lie in a run of ten words of a benchmark item, and those items."""
+    found = decontamination.find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, without its site's template and other furniture."""
+    texts = site_templates.extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, and mark those whose labels the model has not seen."""
+    scored = quality.score_quality(_texts(spark, data_dir), quality_model(spark, data_dir))
+    predicted = (F.col("score") >= quality.THRESHOLD).cast("int")
+    return scored.select("doc_id", quality.is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate personal data in every document. The counts and the digest cover what is not disguised."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    plain = F.filter("spans", lambda span: ~span.disguised)
+    return personal_data.find_personal_data(_texts(spark, data_dir)).select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and group those that are a few character edits apart."""
+    return fingerprints.near_copy_groups(_texts(spark, data_dir))
+
+
+def token_digests(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Encode every document into BPE ids and decode them again; report the count and a digest of each."""
+    tokens = vocabulary(vocabulary_path)
+    return bpe.decode(bpe.encode(_texts(spark, data_dir), tokens), tokens).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 20 words that also occurs earlier, and report what is left of each document."""
     cleaned = substring_dedup.remove_repeats(_texts(spark, data_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
-JOBS = (near_duplicate_groups, repeated_passages)
+JOBS = (
+    near_duplicate_groups,
+    url_verdicts,
+    archived_pages,
+    benchmark_overlap,
+    page_texts,
+    quality_scores,
+    personal_data_spans,
+    near_copies,
+    token_digests,
+    repeated_passages,
+)
