@@ -7,21 +7,24 @@ very many links never has to sit in one task.
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeground.kernels.arrays import components, dense_ids
-from homeground.kernels.batches import chunks
-from homeground.operators.joins import join_summary, with_group_totals
+from homeground.kernels.arrays import components, dense_ids, offsets, ragged
+from homeground.kernels.batches import chunks, is_null
+from homeground.operators.joins import having_keys, join_summary, with_group_totals
 from homeground.session import checkpoint, ship_package
 
 LINK_BYTES_PER_STEP = 32 << 20
 
+_UNREACHED = np.iinfo(np.int64).max
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`(node, component)` for every node of a two-column table; a component is named by its lowest node.
@@ -74,28 +77,53 @@ def _merge_with_neighbours(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def cycle_positions(successors: DataFrame) -> DataFrame:
+    """For `(node, next)` rows that form cycles: `node`, the `cycle`'s lowest node and the `steps` to it.
+
+    Each pass doubles how far ahead a node has looked. A cycle is set aside once that shows nothing lower.
+    """
+    looking, settled, reach = successors.selectExpr("node", "next", "node AS cycle", "0L AS steps"), [], 1
+    while not settled or not looking.isEmpty():
+        ahead = looking.select(F.col("node").alias("next"), F.struct("next", "cycle", "steps").alias("ahead"))
+        looked = checkpoint(
+            looking.join(ahead, "next", "left").selectExpr(
+                "node",
+                "ahead.next",
+                "least(cycle, ahead.cycle) AS cycle",
+                f"if(ahead.cycle < cycle, ahead.steps + {reach}, steps) AS steps",
+                "ahead IS NULL OR ahead.cycle = cycle AS done",
+            )
+        )
+        settled.append(looked.where("done").select("node", "cycle", "steps"))
+        looking, reach = looked.where("NOT done").drop("done"), 2 * reach
+    return reduce(DataFrame.union, settled)
+
+
 def steps_to_nearest(links: DataFrame, targets: DataFrame) -> DataFrame:
     """`(node, steps, target)` for every node that can reach one of the `targets`.
 
-    Links are two columns and lead both ways. Targets have their node in the first column and their
-    name, which may be that same column, in the last. Of equally near targets the lowest is named.
+    Links are two columns and lead both ways; a third may make them longer than one step. Targets have their
+    node in the first column and their name, which may be the same, in the last. Of equally near targets the
+    lowest is named.
     """
     ship_package(links.sparkSession)
     both_ways = "inline(array(struct(a AS node, b AS next), struct(b AS node, a AS next)))"
-    arcs = links.toDF("a", "b").selectExpr(both_ways).repartitionByRange("node", "next")
+    links = (links if len(links.columns) > 2 else links.select("*", F.lit(1))).toDF("a", "b", "length")
+    arcs = links.selectExpr(both_ways, "length").repartitionByRange("node", "next")
     arcs = checkpoint(arcs.withColumn("part", F.spark_partition_id()))
-    reached = (
+    reached = checkpoint(
         targets.groupBy(F.col(targets.columns[0]).alias("node"))
         .agg(F.min(targets.columns[-1]).alias("target"))
         .selectExpr("node", "0 AS steps", "target", "true AS improved")
     )
-    schema, passes = reached.drop("improved").schema, 0
+    schema, parts, passes = reached.drop("improved").schema, max(1, arcs.rdd.getNumPartitions()), 0
     while True:
+        stirred = join_summary(arcs, reached.where("improved"), ["node"], "left_semi")
         offers = (
-            join_summary(arcs, reached.where("improved"), ["node"], "left")
-            .repartition("part")
+            join_summary(having_keys(arcs, stirred, "part"), reached.where("improved"), ["node"], "left")
+            .repartitionById(parts, "part")
             .sortWithinPartitions("node")
-            .select("node", "next", "steps", "target")
+            .select("node", "next", "length", "steps", "target")
             .mapInArrow(_walk_within_task, schema)
         )
         reached = checkpoint(
@@ -113,17 +141,26 @@ def steps_to_nearest(links: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _walk_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Carry the improved distances as far as this task's links lead, nearest first."""
+    """Carry the improved distances as far as this task's links lead, a whole frontier at a time."""
     for table in chunks(batches, LINK_BYTES_PER_STEP):
-        onward, queue, best = defaultdict(list), [], {}
-        for node, following, steps, target in zip(*table.to_pydict().values()):
-            onward[node].append(following)
-            if steps is not None:
-                heapq.heappush(queue, (steps + 1, target, following))
-        while queue:
-            steps, target, node = heapq.heappop(queue)
-            if node not in best:
-                best[node] = {"node": node, "steps": steps, "target": target}
-                for following in onward[node]:
-                    heapq.heappush(queue, (steps + 1, target, following))
-        yield pa.RecordBatch.from_pylist(list(best.values()), table.drop_columns("next").schema)
+        node, following, length, steps, target = (column.combine_chunks() for column in table.columns)
+        nodes, targets = pa.concat_arrays([node, following]).dictionary_encode(), target.drop_null().unique().sort()
+        tail, head = nodes.indices.to_numpy().reshape(2, -1)
+        degree = np.bincount(tail, minlength=len(nodes.dictionary))
+        arcs_by_tail, first_arc = np.argsort(tail), offsets(degree)
+
+        # An offer is its steps and its target's rank in one number, so that the lowest is the best.
+        length = length.to_numpy().astype(np.int64) << 32
+        arcs, best = np.flatnonzero(~is_null(steps)), np.full(len(degree), _UNREACHED)
+        rank = pc.index_in(target.take(arcs), targets).to_numpy()
+        offers = steps.take(arcs).to_numpy().astype(np.int64) << 32 | rank
+        while len(arcs):
+            offers += length[arcs]
+            improved = np.unique(head[arcs][offers < best[head[arcs]]])
+            np.minimum.at(best, head[arcs], offers)
+            source, step = ragged(degree[improved])
+            arcs, offers = arcs_by_tail[first_arc[improved[source]] + step], best[improved[source]]
+        found = np.flatnonzero(best < _UNREACHED)
+        steps, rank = np.divmod(best[found], 1 << 32)
+        columns = [nodes.dictionary.take(found), steps.astype(np.int32), targets.take(rank)]
+        yield pa.record_batch(columns, table.drop_columns(["next", "length"]).schema)
