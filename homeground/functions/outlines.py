@@ -12,12 +12,13 @@ import pyarrow as pa
 from homeground.functions.arrow import arrow_function
 from homeground.functions.geometry import POLYGONS
 from homeground.kernels import rings, seams, segments, thinning
-from homeground.kernels.arrays import components, dense_ids, flags
-from homeground.kernels.batches import UNITS_PER_DEGREE, Edges, Shapes, lengths, nest, record, to_grid
+from homeground.kernels.arrays import dense_ids, flags, offsets
+from homeground.kernels.batches import UNITS_PER_DEGREE, Edges, Shapes, lengths, nest, pack, record, same_point, to_grid
 from homeground.kernels.segments import Arrangement
 
 OUTLINE = "array<struct<x1: bigint, y1: bigint, x2: bigint, y2: bigint>>"
 TILE = "struct<size: bigint, x: bigint, y: bigint>"
+JOINT = "struct<point: binary, heading: double>"
 BOX = "struct<west: bigint, south: bigint, east: bigint, north: bigint>"
 
 
@@ -102,13 +103,6 @@ def difference(outline: pa.Array, others: pa.Array) -> pa.Array:
     return record(meets=_share_a_point(both, rows), area=segments.areas(rest, rows), outline=rest.to_arrow(rows))
 
 
-@arrow_function("double")
-def covered_area(outline: pa.Array, others: pa.Array) -> pa.Array:
-    """The area of the part of a region that some outline of an array covers."""
-    both = Arrangement.around(Edges.from_arrow(outline), _gathered(others), len(outline))
-    return pa.array(segments.areas(both.outline(_in_both), len(outline)))
-
-
 @arrow_function("struct<meets: boolean, area: double, length: double>")
 def contact(outline: pa.Array, other: pa.Array) -> pa.Array:
     """Whether two pieces of one tile share a point, and how much area and border they share."""
@@ -138,18 +132,27 @@ def faces(outline: pa.Array) -> pa.Array:
     return nest(fields, source, len(outline))
 
 
-@arrow_function("array<struct<area: double, ends: array<struct<x: bigint, y: bigint>>>>")
+@arrow_function(f"array<struct<area: double, start: {JOINT}, inner: binary, end: {JOINT}, closed: boolean>>")
 def ring_stretches(shore: pa.Array) -> pa.Array:
     """Split one polygon's border within a tile into the stretches of its rings.
 
-    Each comes with the points where it leaves the tile and its term of the ring's signed area.
+    Each comes with its term of the ring's signed area, and its points packed as big-endian doubles.
     """
-    edges = Edges.from_arrow(shore)
-    index, following = np.arange(len(edges.group)), rings.successors(edges, rings.HUG_OUTSIDE)
-    stretch, sample = dense_ids(components(index, following, len(index)))
-    (x1, y1), (x2, y2) = edges.start.T, edges.end.T
-    area = np.bincount(stretch, (x1 - x2) * ((y1 + y2) / 2)) / UNITS_PER_DEGREE**2
-    loose = np.flatnonzero(np.concatenate([~flags(following[following != index], len(index)), following == index]))
-    owner = np.tile(stretch, 2)[loose]
-    x, y = np.concatenate([edges.start, edges.end])[loose[np.argsort(owner)]].T
-    return nest(record(area=area, ends=nest(record(x=x, y=y), owner, len(sample))), edges.group[sample], len(shore))
+    (stretch, start, end), row = rings.stretches(Edges.from_arrow(shore))
+    (x1, y1), (x2, y2), bounds = start.T, end.T, offsets(np.bincount(stretch))
+    first, last, each = bounds[:-1], bounds[1:] - 1, np.arange(len(bounds))
+
+    def packed(points: np.ndarray, limits: np.ndarray) -> pa.Array:
+        return pack((points / UNITS_PER_DEGREE).astype(">f8"), 2 * limits)
+
+    def joint(points: np.ndarray, edge: np.ndarray) -> pa.Array:
+        return record(point=packed(points[edge], each), heading=np.arctan2((y2 - y1)[edge], (x2 - x1)[edge]))
+
+    fields = record(
+        area=np.bincount(stretch, (x1 - x2) * ((y1 + y2) / 2)) / UNITS_PER_DEGREE**2,
+        start=joint(start, first),
+        inner=packed(np.delete(start, first, axis=0), bounds - each),
+        end=joint(end, last),
+        closed=same_point(start[first], end[last]),
+    )
+    return nest(fields, row, len(shore))

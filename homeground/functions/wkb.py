@@ -6,14 +6,19 @@ import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from homeground.functions.arrow import arrow_function
 from homeground.functions.geometry import POLYGONS
-from homeground.kernels.batches import Shapes, is_null, record, with_nulls
+from homeground.kernels.arrays import offsets
+from homeground.kernels.batches import Shapes, is_null, lengths, pack, points_from_arrow, record, with_nulls
 
 # Type codes and byte order marks of the format.
 POLYGON, MULTIPOLYGON = 3, 6
 BYTE_ORDERS = {0: ">", 1: "<"}
+POINT_BYTES = 16
 
 OK = "ok"
 
@@ -25,22 +30,42 @@ def from_wkb(values: pa.Array) -> pa.Array:
     The status is `ok`, `missing`, `unsupported` (another type) or `corrupt`; only `ok` has polygons.
     """
     statuses, shapes = zip(*map(_decode, values.to_pylist())) if len(values) else ((), ())
-    polygons = with_nulls(Shapes.from_lists(shapes).to_arrow(), np.array(statuses, object) != OK)
-    return record(status=pa.array(statuses, pa.string()), polygons=polygons)
+    statuses, shapes = np.array(statuses, object), Shapes.from_lists(shapes)
+    statuses[shapes.row_of_ring[shapes.ring_of_point[np.flatnonzero(~np.isfinite(shapes.points)) // 2]]] = "corrupt"
+    return record(status=pa.array(statuses, pa.string()), polygons=with_nulls(shapes.to_arrow(), statuses != OK))
 
 
-@arrow_function("binary")
-def to_wkb(polygons: pa.Array) -> pa.Array:
-    """Encode shapes as little-endian MultiPolygons."""
+def encode_wkb(polygons: pa.Array) -> pa.Array:
+    """A batch of shapes as little-endian MultiPolygons."""
+    members = polygons.flatten()
+    rings = members.flatten()
 
-    def encode(shape: list[list[np.ndarray]]) -> bytes:
-        parts = [struct.pack("<BII", 1, MULTIPOLYGON, len(shape))]
-        for rings in shape:
-            parts.append(struct.pack("<BII", 1, POLYGON, len(rings)))
-            parts += [struct.pack("<I", len(ring)) + ring.astype("<f8").tobytes() for ring in rings]
-        return b"".join(parts)
+    def headers(lists: pa.Array, *type_code: int) -> pa.Array:
+        opening = np.frombuffer(struct.pack("<BI", 1, *type_code) if type_code else b"", np.uint8)
+        table = np.hstack([np.tile(opening, (len(lists), 1)), lengths(lists).astype("<u4")[:, None].view(np.uint8)])
+        return pack(table, np.arange(len(lists) + 1) * table.shape[1])
 
-    return pa.array(list(map(encode, Shapes.from_arrow(polygons).to_lists())), pa.binary(), mask=is_null(polygons))
+    points = pack(points_from_arrow(rings.flatten()).astype("<f8"), 2 * offsets(lengths(rings)))
+    encoded = pc.binary_join_element_wise(headers(rings), points, b"")
+    for lists, type_code in ((members, POLYGON), (polygons, MULTIPOLYGON)):
+        content = pc.binary_join(pa.ListArray.from_arrays(offsets(lengths(lists)), encoded), b"")
+        encoded = pc.binary_join_element_wise(headers(lists, type_code), content, b"")
+    return with_nulls(encoded, is_null(polygons))
+
+
+def wkb_ring(points: Column) -> Column:
+    """A closed ring from its distinct points, packed as big-endian doubles."""
+    count = _big_endian(F.length(points) / POINT_BYTES + 1)
+    return F.concat(count, points, F.substring(points, 1, POINT_BYTES))
+
+
+def wkb_polygon(ring_count: Column, rings: Column) -> Column:
+    """A big-endian MultiPolygon of one polygon, from its concatenated `wkb_ring` values."""
+    return F.concat(F.lit(struct.pack(">BIIBI", 0, MULTIPOLYGON, 1, 0, POLYGON)), _big_endian(ring_count), rings)
+
+
+def _big_endian(count: Column) -> Column:
+    return F.unhex(F.lpad(F.hex(count.cast("bigint")), 8, "0"))
 
 
 def _decode(data: bytes | None) -> tuple[str, list[list[np.ndarray]]]:
@@ -69,7 +94,7 @@ def _read_polygon(data: bytes, position: int) -> tuple[list[np.ndarray], int]:
     for _ in range(count):
         (points,) = struct.unpack_from(order + "I", data, position)
         rings.append(np.frombuffer(data, order + "f8", 2 * points, position + 4).reshape(-1, 2))
-        position += 4 + 16 * points
-    if kind != POLYGON or not all(np.isfinite(ring).all() for ring in rings):
-        raise ValueError("not a polygon with finite coordinates")
+        position += 4 + POINT_BYTES * points
+    if kind != POLYGON:
+        raise ValueError("not a polygon")
     return rings, position

@@ -58,6 +58,12 @@ def nest(values: pa.Array, owner: np.ndarray, size: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets(np.bincount(owner, minlength=size)), values)
 
 
+def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The runs between consecutive `bounds` as binary values, the cheapest form in which to shuffle numbers."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def record(**fields: np.ndarray | pa.Array) -> pa.Array:
     """A struct array with the given fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
@@ -158,6 +164,13 @@ class Shapes(NamedTuple):
     def keep_points(self, mask: np.ndarray) -> Shapes:
         return self._replace(points=self.points[mask], ring_of_point=self.ring_of_point[mask])
 
+    def shrunk(self) -> tuple[Shapes, np.ndarray]:
+        """The shapes halved, which is exact, as often as each needs to fit the grid; also give each one's divisor."""
+        reach = np.full(self.rows, MAX_DEGREES / 2)
+        np.maximum.at(reach, self.row_of_point, np.maximum(*np.abs(self.points).T))
+        divisor = np.ldexp(1.0, np.frexp(reach / MAX_DEGREES)[1])
+        return self._replace(points=self.points / divisor[self.row_of_point, None]), divisor
+
     def ring_ends(self) -> tuple[np.ndarray, np.ndarray]:
         """Index of the first and of the last point of every ring that has points."""
         bounds = np.unique(offsets(np.bincount(self.ring_of_point)))

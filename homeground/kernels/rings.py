@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from homeground.kernels.arrays import dense_ids, offsets, ragged, run_starts, sort_order
+from homeground.kernels.arrays import components, dense_ids, flags, offsets, ragged, run_starts, sort_order
 from homeground.kernels.batches import UNITS_PER_DEGREE, Edges, Shapes
 from homeground.kernels.segments import areas, passing_below
 
@@ -33,6 +33,19 @@ def _cycles(successor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return lowest, steps
 
 
+def stretches(edges: Edges) -> tuple[Edges, np.ndarray]:
+    """Order part of a polygon's border into closed rings and open stretches of rings; also give each one's group."""
+    index, following = np.arange(len(edges.group)), successors(edges, HUG_OUTSIDE)
+    stretch, first = dense_ids(components(index, following, len(index)))
+    is_last, sizes = following == index, np.bincount(stretch)
+    openings = np.flatnonzero(~flags(following[~is_last], len(index)))
+    first[stretch[openings]] = openings
+    _, steps = _cycles(np.where(is_last, first[stretch], following))
+    order = np.empty_like(index)
+    order[offsets(sizes)[stretch] + (steps[first[stretch]] - steps) % sizes[stretch]] = index
+    return edges.regroup(stretch).take(order), edges.group[first]
+
+
 def _shell_of_ring(edges: Edges, row_of_ring: np.ndarray, area: np.ndarray) -> np.ndarray:
     """For a hole (negative area) the smallest shell around it; any other ring is its own shell."""
     ring, by_row = edges.group, edges.regroup(row_of_ring[edges.group]).flip(edges.backward())

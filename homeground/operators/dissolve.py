@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeground.functions import outlines
-from homeground.functions.geometry import NEGLIGIBLE, make_geometry
+from homeground.functions.geometry import NEGLIGIBLE
+from homeground.functions.wkb import POINT_BYTES, wkb_polygon, wkb_ring
 from homeground.kernels.seams import TILE_ORIGIN
-from homeground.operators.graph import connected_components, with_component
+from homeground.operators.graph import connected_components, cycle_positions, with_component
 from homeground.operators.joins import join_summary, with_group_totals
 from homeground.operators.overlay import piece_contacts
 from homeground.operators.stacks import one_per_stack, with_stack
 from homeground.operators.tiles import DEFAULT_TILING, Tiling, labels_of, merge_per_tile, tile_layers
 from homeground.session import checkpoint, side_by_side
 
-MAX_EDGES_PER_ROW = 500_000
+MAX_VALUE_BYTES = (1 << 31) - 1024
+# A ring that turns by less than this many radians on a tile line only has a point there because it was cut.
+STRAIGHT = 1e-6
 
 
 class Dissolved:
@@ -38,6 +41,7 @@ class Dissolved:
         faces = _faces(mask_pieces)
         links = _links_across_seams(faces, self._labels, tiling)
         self._faces = checkpoint(with_component(faces, "face", links, "polygon_id"))
+        self._stretches = _stretches_in_order(self._faces, [*self._labels, "polygon_id"])
 
     def polygons(self) -> DataFrame:
         """Labels, `polygon_id`, `area` and `perimeter`."""
@@ -46,27 +50,9 @@ class Dissolved:
         )
 
     def holes(self) -> DataFrame:
-        """`polygon_id` and `area` of every hole. Rings are followed from tile to tile as a graph."""
-        stretches = checkpoint(
-            self._faces.groupBy("polygon_id", "tile")
-            .agg(F.flatten(F.collect_list("shore")).alias("shore"))
-            .select("polygon_id", outlines.ring_stretches("shore").alias("stretches"))
-            .select("polygon_id", F.inline("stretches"))
-            .withColumn("stretch", F.monotonically_increasing_id())
-        )
-        links = (
-            stretches.select("polygon_id", "stretch", F.explode("ends").alias("end"))
-            .groupBy("polygon_id", "end")
-            .agg(F.min("stretch").alias("one"), F.max("stretch").alias("other"))
-            .select("one", "other")
-        )
-        return (
-            with_component(stretches, "stretch", links, "ring")
-            .groupBy("polygon_id", "ring")
-            .agg((-F.sum("area")).alias("area"))
-            .where("area > 0")
-            .drop("ring")
-        )
+        """`polygon_id` and `area` of every hole."""
+        rings = self._stretches.groupBy("polygon_id", "ring").agg((-F.sum("area")).alias("area"))
+        return rings.where("area > 0").drop("ring")
 
     def members(self) -> DataFrame:
         """The member id and `polygon_id` of each original shape and polygon that overlap."""
@@ -74,20 +60,24 @@ class Dissolved:
         found = piece_contacts(originals, _as_pieces(self._faces, "polygon_id"))
         return found.where(F.col("overlap_area") > NEGLIGIBLE).drop("overlap_area", "shared_length")
 
-    def shapes(self, max_edges: int = MAX_EDGES_PER_ROW) -> DataFrame:
-        """Labels, `polygon_id` and a valid `geometry`.
+    def shapes(self) -> DataFrame:
+        """Labels, `polygon_id` and, as `geometry`, one whole and valid polygon in well-known binary.
 
-        A polygon with more than `max_edges` edges would not fit a row. It comes as one row per
-        face instead, marked by `whole` being false; those rows cover it exactly.
+        Spark concatenates the packed stretches, so no Python call has to order all edges of a polygon.
+        Only a polygon that no Parquet value could hold is an error.
         """
-        edges = F.sum(F.size("shore") + F.size("seams"))
-        outline = F.flatten(F.collect_list(F.concat("shore", "seams")))
+        polygon = [*self._labels, "polygon_id"]
+        sizes = self._stretches.groupBy(*polygon).agg(F.sum(F.length("points") + 4 + POINT_BYTES).alias("bytes"))
+        if too_large := sizes.where(F.col("bytes") > MAX_VALUE_BYTES).first():
+            raise ValueError(f"A merged polygon exceeds the size of one value: {too_large.asDict()}")
+        rings = self._stretches.groupBy(*polygon, "ring").agg(
+            F.sum("area").alias("area"), F.expr("listagg(points) WITHIN GROUP (ORDER BY steps DESC) AS points")
+        )
         return (
-            with_group_totals(self._faces, ["polygon_id"], (edges <= max_edges).alias("whole"))
-            .groupBy(*self._labels, "whole", F.expr("if(whole, polygon_id, face) AS row_id"))
-            .agg(F.first("polygon_id").alias("polygon_id"), outline.alias("outline"))
-            .select(*self._labels, "polygon_id", "whole", outlines.to_polygons("outline").alias("geometry"))
-            .withColumn("geometry", make_geometry("geometry"))
+            rings.withColumn("points", wkb_ring(F.col("points")))
+            .groupBy(*polygon)
+            .agg(F.count("*").alias("count"), F.expr("listagg(points) WITHIN GROUP (ORDER BY area DESC) AS rings"))
+            .select(*polygon, wkb_polygon(F.col("count"), F.col("rings")).alias("geometry"))
         )
 
 
@@ -122,6 +112,31 @@ def _faces(mask_pieces: DataFrame) -> DataFrame:
     )
 
 
+def _stretches_in_order(faces: DataFrame, polygon: list[str]) -> DataFrame:
+    """The stretches of all rings with their `area`, their `points` but the first, their `ring` and its `steps` left."""
+    stretches = checkpoint(
+        faces.groupBy(*polygon, "tile")
+        .agg(F.flatten(F.collect_list("shore")).alias("shore"))
+        .select(*polygon, outlines.ring_stretches("shore").alias("stretches"))
+        .select(*polygon, F.inline("stretches"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+    def ends(side: str) -> DataFrame:
+        turn = F.row_number().over(Window.partitionBy("polygon_id", "point").orderBy("heading", "node"))
+        return stretches.where("NOT closed").select("polygon_id", "node", f"{side}.*").withColumn("turn", turn)
+
+    onward = ends("start").withColumnsRenamed({"node": "next", "heading": "next_heading"})
+    joints = checkpoint(ends("end").join(onward, ["polygon_id", "point", "turn"]))
+    is_cut = F.abs(F.sin((F.col("heading") - F.col("next_heading")) / 2)) < STRAIGHT / 2
+    return checkpoint(
+        stretches.join(joints.select("node", is_cut.alias("is_cut")), "node", "left")
+        .join(cycle_positions(joints.select("node", "next")), "node", "left")
+        .withColumn("points", F.expr("if(is_cut, inner, inner || end.point)"))
+        .select(*polygon, "area", "points", F.coalesce("cycle", "node").alias("ring"), "steps")
+    )
+
+
 def _as_pieces(faces: DataFrame, label: str) -> DataFrame:
     return faces.select(label, "tile", "box", F.concat("shore", "seams").alias("outline"))
 

@@ -153,16 +153,15 @@ def dissolve_places(spark: SparkSession, data_dir: str, output_dir: str | None =
     `merged_places` (GeoParquet).
     """
     merged = Dissolved(read_places(spark, data_dir).select("place_2020_id", "geometry"), member="place_2020_id")
-    members, holes, _ = side_by_side(
+    members, _ = side_by_side(
         spark,
         lambda: checkpoint(merged.members()),
-        merged.holes,
         lambda: Output.at(spark, output_dir).publish("merged_places", merged.shapes(), write_geoparquet),
     )
     members = members.groupBy("polygon_id").agg(
         F.min("place_2020_id").alias("first_place"), F.count("*").alias("places")
     )
-    holes = holes.groupBy("polygon_id").agg(F.count_if(F.col("area") > NEGLIGIBLE).alias("holes"))
+    holes = merged.holes().groupBy("polygon_id").agg(F.count_if(F.col("area") > NEGLIGIBLE).alias("holes"))
     return (
         merged.polygons()
         .where(F.col("area") > NEGLIGIBLE)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from homeground.folders import Folder
 from homeground.functions.geometry import WGS84, polygons_of, to_wgs84
-from homeground.functions.wkb import to_wkb
+from homeground.functions.wkb import encode_wkb
 from homeground.sinks.files import write_files
 
 # EPSG:4326 in PROJJSON, the notation that GeoParquet uses.
@@ -47,10 +47,15 @@ def write_geoparquet(
 ) -> None:
     """Write a layer in EPSG:4326, optionally sorted across all files and in a folder per value.
 
+    A binary `geometry` is taken to be well-known binary in that system already, and is written as it is.
     Sorting reads the layer twice, so checkpoint it if it is costly.
     """
+    is_encoded = dict(layer.dtypes)["geometry"] == "binary"
 
     def encode(table: pa.Table, stem: str) -> Iterator[tuple[str, bytes]]:
+        if not is_encoded:
+            geometry = pa.chunked_array(map(encode_wkb, table["geometry"].chunks))
+            table = table.set_column(table.column_names.index("geometry"), "geometry", geometry)
         for prefix, part in _partitions(table, partition_by):
             content = pa.BufferOutputStream()
             pq.write_table(part.replace_schema_metadata({"geo": json.dumps(GEO_METADATA)}), content)
@@ -58,7 +63,9 @@ def write_geoparquet(
 
     if order := [*filter(None, [partition_by]), *order]:
         layer = layer.orderBy(*order)
-    write_files(layer.withColumn("geometry", to_wkb(polygons_of(to_wgs84("geometry")))), folder, encode)
+    if not is_encoded:
+        layer = layer.withColumn("geometry", polygons_of(to_wgs84("geometry")))
+    write_files(layer, folder, encode)
 
 
 def _partitions(table: pa.Table, column: str | None) -> Iterator[tuple[str, pa.Table]]:
