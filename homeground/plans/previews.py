@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeground.functions.ids import NO_PLACE, UNKNOWN_STATE, is_block_id, own_state_and_all, parent_id
-from homeground.operators.overlay import covered_share
+from homeground.operators.coverage import estimated_share
 from homeground.plans.home_values import VALUE, match_blocks, one_line_per_block, valued, with_ids
 from homeground.plans.layers import read_places, read_water
 from homeground.sources.tables import read_table
@@ -71,9 +71,9 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_water_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen how much of each place is water, from areas per tile and without building any shape."""
+    """Screen how much of each place is water, from 8,192 sample points in it and without any overlay."""
     places, water = read_places(spark, data_dir).drop("place_name"), read_water(spark, data_dir).dropna(subset="state")
-    return covered_share(places, water, by=["state"]).withColumnRenamed("share", "water_share")
+    return estimated_share(places, water, by=["state"]).withColumnRenamed("share", "water_share")
 
 
 JOBS = (approx_place_medians, approx_value_quantiles, approx_distinct_coverage, approx_water_share)

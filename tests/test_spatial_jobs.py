@@ -189,7 +189,7 @@ def test_water_share(spark, world, places, with_water, land_areas):
     result = by_key(previews.approx_water_share(spark, world.path), "place_2020_id")
     assert set(result) == {key for key, shape in places.items() if brute.area(shape) > TINY}
     for key, row in result.items():
-        assert row["water_share"] == pytest.approx(1 - land_areas[key] / brute.area(places[key]), abs=1e-6)
+        assert row["water_share"] == pytest.approx(1 - land_areas[key] / brute.area(places[key]), abs=0.01)
         assert row["water_share"] == 0 or len(with_water[key]) > 1
 
 
