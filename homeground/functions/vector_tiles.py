@@ -1,75 +1,125 @@
-"""The protocol-buffer encoding of vector tiles, version 2."""
+"""Vector tiles, version 2: cutting shapes into their tiles, and the protocol-buffer encoding."""
 
 from __future__ import annotations
 
-import struct
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from homeground.functions.arrow import arrow_function
-from homeground.kernels.arrays import offsets
-from homeground.kernels.batches import Shapes, lengths, to_grid
+from homeground.functions.outlines import region_edges
+from homeground.kernels import rings, seams, segments
+from homeground.kernels.arrays import dense_ids, flags, offsets, owners, ragged, run_starts
+from homeground.kernels.batches import Edges, Shapes, is_null, lengths, nest, pack, record, to_grid
 
 EXTENT = 8192
+# In tile coordinates, of which a screen pixel spans 16: an overlap of 4 pixels.
+MARGIN = 64
 
 # Drawing commands and the geometry type, as numbered by the format.
 MOVE_TO, LINE_TO, CLOSE_PATH = 1, 2, 7
 POLYGON = 3
 
+_SMALLEST_SQUARE = np.array([[0, 0], [1, 0], [1, 1], [0, 1]]) * seams.VERTEX_STEP
 
-@arrow_function("binary")
-def encode_tile(features: pa.Array, *, name: str) -> pa.Array:
-    """A tile from an array of `struct<properties, polygons>`, with one grid unit per tile coordinate."""
-    properties, polygons = features.flatten().flatten()
-    shapes = Shapes.from_arrow(polygons)
-    drawings = map(_drawing, shapes._replace(points=to_grid(shapes.points)).to_lists())
-    rows, starts = list(zip(properties.to_pylist(), drawings)), offsets(lengths(features))
-    return pa.array([_field(3, _layer(name, rows[start:stop])) for start, stop in zip(starts, starts[1:])], pa.binary())
-
-
-def _layer(name: str, features: list[tuple[dict[str, object], bytes]]) -> bytes:
-    keys, values, body = {}, {}, []
-    for properties, drawing in features:
-        tags = []
-        for key, value in properties.items():
-            if value is not None:
-                tags += [keys.setdefault(key.encode(), len(keys)), values.setdefault(_value(value), len(values))]
-        body.append(_field(2, _field(2, _varints(tags)) + _field(3, POLYGON) + _field(4, drawing)))
-    body += [*(_field(3, key) for key in keys), *(_field(4, value) for value in values)]
-    return b"".join([_field(15, 2), _field(1, name.encode()), *body, _field(5, EXTENT)])
-
-
-def _drawing(shape: list[list[np.ndarray]]) -> bytes:
-    commands, pen = [], np.zeros((1, 2), np.int64)
-    for ring in (ring for polygon in shape for ring in polygon):
-        moves, pen = np.diff(ring[:-1], axis=0, prepend=pen).ravel(), ring[-2:-1]
-        x, y, *rest = _zigzag(moves).tolist()
-        commands += [MOVE_TO | 1 << 3, x, y, LINE_TO | len(rest) // 2 << 3, *rest, CLOSE_PATH | 1 << 3]
-    return _varints(commands)
 
+@arrow_function("array<struct<tile_x: int, tile_y: int, points: int, drawing: binary>>")
+def draw_in_tiles(polygons: pa.Array) -> pa.Array:
+    """A shape's drawing for each tile that it reaches, margins included; one grid unit is one tile coordinate.
 
-def _value(value: object) -> bytes:
-    if isinstance(value, float):
-        return struct.pack("<Bd", 3 << 3 | 1, value)
-    return _field(6, _zigzag(value)) if isinstance(value, int) else _field(1, str(value).encode())
-
-
-def _zigzag(number: int | np.ndarray) -> int | np.ndarray:
-    return (number << 1) ^ (number >> 63)
-
-
-def _field(number: int, value: int | bytes) -> bytes:
-    if isinstance(value, int):
-        return _varints([number << 3, value])
-    return _varints([number << 3 | 2, len(value)]) + value
+    A shape that rounds to nothing is drawn as the smallest square, so that it can still be found on the map.
+    """
+    drawn, source = _drawn(region_edges(polygons))
+    shapes = Shapes.from_arrow(polygons)
+    first = np.flatnonzero(run_starts(shapes.row_of_point) & ~flags(source, len(polygons))[shapes.row_of_point])
+    corners = to_grid(shapes.points[first], seams.VERTEX_STEP)[:, None] + _SMALLEST_SQUARE
+    sides = (points.reshape(-1, 2) for points in (corners, np.roll(corners, -1, axis=1)))
+    dots, dot_source = _drawn(Edges(np.repeat(shapes.row_of_point[first], 4), *sides))
+    source = np.concatenate([source, dot_source])
+    return nest(pa.concat_arrays([drawn, dots]).take(np.argsort(source)), source, len(polygons))
+
+
+def _drawn(outlines: Edges) -> tuple[pa.Array, np.ndarray]:
+    pieces, source, tile = seams.cut_with_margins(outlines, EXTENT, MARGIN)
+    was_cut = flags(pieces.group[np.isin(pieces.start, [-MARGIN, EXTENT + MARGIN]).any(axis=1)], len(source))
+    pieces = segments.union(pieces.take(was_cut[pieces.group])).plus(pieces.take(~was_cut[pieces.group]))
+    shapes = rings.assemble(pieces, len(source))
+    (x, y), points = tile.T.astype(np.int32), np.bincount(shapes.row_of_point, minlength=len(source)).astype(np.int32)
+    return record(tile_x=x, tile_y=y, points=points, drawing=_drawings(shapes)).filter(points > 0), source[points > 0]
+
+
+def _drawings(shapes: Shapes) -> pa.Array:
+    """Per ring: move to its first point, draw lines to the others, and close. Each point is relative to the last."""
+    shapes = shapes.keep_points(~flags(shapes.ring_ends()[1], len(shapes.points)))
+    points, sizes = to_grid(shapes.points), np.bincount(shapes.ring_of_point)
+    moves = _zigzag(points - np.roll(points, 1, axis=0) * ~run_starts(shapes.row_of_point)[:, None])
+    (ring, position), starts = ragged(sizes), offsets(2 * sizes + 3)
+    commands, at = np.empty(starts[-1], np.int64), starts[ring] + 2 * position + 1 + (position > 0)
+    commands[at], commands[at + 1] = moves.T
+    commands[starts[:-1]], commands[starts[:-1] + 3] = MOVE_TO | 1 << 3, LINE_TO | (sizes - 1) << 3
+    commands[starts[1:] - 1] = CLOSE_PATH | 1 << 3
+    return _varints(commands, starts[offsets(np.bincount(shapes.row_of_ring, minlength=shapes.rows))])
 
 
-def _varints(numbers: list[int]) -> bytes:
-    encoded = bytearray()
-    for number in numbers:
-        while number > 0x7F:
-            encoded.append(number & 0x7F | 0x80)
-            number >>= 7
-        encoded.append(number)
-    return bytes(encoded)
+@arrow_function("binary")
+def encode_tile(features: pa.Array, *, name: str) -> pa.Array:
+    """A tile with one layer, from an array of `struct<properties, drawing>`."""
+    (properties, drawings), tile = features.flatten().flatten(), owners(lengths(features))
+    keys, count = [field.name for field in properties.type], len(features)
+
+    # A tile lists each distinct value once, and a feature's tags are pairs of positions among keys and values.
+    feature, key = np.divmod(np.arange(len(tile) * len(keys)), len(keys))
+    values = pa.concat_arrays(map(_values, properties.flatten())).take(key * len(tile) + feature)
+    feature, key, values = feature[~is_null(values)], key[~is_null(values)], values.drop_null()
+    number, first = dense_ids(tile[feature], values.dictionary_encode().indices.to_numpy())
+    number -= offsets(np.bincount(tile[feature[first]], minlength=count))[tile[feature]]
+    tags = _varints(np.column_stack([key, number]).ravel(), 2 * offsets(np.bincount(feature, minlength=len(tile))))
+
+    encoded = _field(2, _joined(_field(2, tags), _number(3, POLYGON), _field(4, drawings)))
+    layer = _joined(
+        _number(15, 2),
+        *_field(1, pa.array([name.encode()])),
+        pc.binary_join(nest(encoded, tile, count), b""),
+        *_field(3, pa.array([key.encode() for key in keys])),
+        pc.binary_join(nest(_field(4, values.take(first)), tile[feature[first]], count), b""),
+        _number(5, EXTENT),
+    )
+    return _field(3, layer)
+
+
+def _values(column: pa.Array) -> pa.Array:
+    """Each value as the format's message for a double, a signed integer or text; null stays null."""
+    each = np.arange(len(column) + 1)
+    if pa.types.is_floating(column.type):
+        encoded = _joined(bytes([3 << 3 | 1]), pack(column.fill_null(0).to_numpy().astype("<f8"), each))
+    elif pa.types.is_integer(column.type):
+        encoded = _joined(bytes([6 << 3]), _varints(_zigzag(column.fill_null(0).to_numpy().astype(np.int64)), each))
+    else:
+        encoded = _field(1, column.cast(pa.string()).cast(pa.binary()).fill_null(b""))
+    return pc.if_else(column.is_valid(), encoded, None)
+
+
+def _zigzag(numbers: np.ndarray) -> np.ndarray:
+    return (numbers << 1) ^ (numbers >> 63)
+
+
+def _joined(*parts: pa.Array | pa.Scalar | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")
+
+
+def _number(field: int, value: int) -> pa.Scalar:
+    return _varints(np.array([field << 3, value]), np.array([0, 2]))[0]
+
+
+def _field(field: int, contents: pa.Array) -> pa.Array:
+    sizes = _varints(pc.binary_length(contents).to_numpy(), np.arange(len(contents) + 1))
+    return _joined(bytes([field << 3 | 2]), sizes, contents)
+
+
+def _varints(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The numbers between consecutive `bounds`, seven bits to a byte."""
+    numbers = numbers.astype(np.uint64)
+    sizes = 1 + np.searchsorted(np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64), numbers, "right")
+    number, position = ragged(sizes)
+    seven_bits = (numbers[number] >> (7 * position).astype(np.uint64)).astype(np.uint8) & 0x7F
+    return pack(seven_bits | (position + 1 < sizes[number]).astype(np.uint8) << 7, offsets(sizes)[bounds])

@@ -60,6 +60,32 @@ def cut(edges: Edges, size: int) -> tuple[Edges, np.ndarray, np.ndarray, np.ndar
     return Edges(piece, start + TILE_ORIGIN, end + TILE_ORIGIN), source[strip], column[strip], row
 
 
+def cut_with_margins(edges: Edges, size: int, margin: int) -> tuple[Edges, np.ndarray, np.ndarray]:
+    """Cut outlines into tiles that overlap; gives pieces in their tile's coordinates, their source and their tile.
+
+    Every other column, or row, can be cut out in one go, as those do not overlap.
+    """
+    source, tile = np.arange(edges.group.max(initial=-1) + 1), np.zeros((edges.group.max(initial=-1) + 1, 2), np.int64)
+    for axis, unit in enumerate(np.eye(2, dtype=np.int64)):
+        halves = []
+        for parity in (0, 1):
+            strips, parent, number = _slice(_moved(edges, (margin - parity * size) * unit), axis, 2 * size)
+            # Each strip starts with its tile. Put that tile's far side on 0, and keep what lies before it.
+            strips = _moved(strips, -(number[strips.group, None] * 2 * size + size + 2 * margin) * unit)
+            pieces, strip, side = _slice(strips, axis, 4 * size)
+            pieces = _moved(pieces.take(side[pieces.group] < 0), (size + margin) * unit)
+            halves.append((pieces, parent[strip], 2 * number[strip] + parity))
+        (even, *_), (odd, *_) = halves
+        parent, number = (np.concatenate([half[part] for half in halves]) for part in (1, 2))
+        edges = even.plus(odd.regroup(odd.group + len(halves[0][1])))
+        source, tile = source[parent], tile[parent] + number[:, None] * unit
+    return edges, source, tile
+
+
+def _moved(edges: Edges, by: np.ndarray) -> Edges:
+    return Edges(edges.group, edges.start + by, edges.end + by)
+
+
 def stitch(edges: Edges) -> Edges:
     """Remove the seams that adjoining pieces of one group have in common."""
     loose = (on_tile_line(edges.start) | on_tile_line(edges.end)).any(axis=1)

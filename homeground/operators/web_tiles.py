@@ -7,17 +7,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homeground.functions import outlines, shapes, vector_tiles
+from homeground.functions import shapes, vector_tiles
 from homeground.functions.geometry import bounds, map_points, polygons_of, to_wgs84
 from homeground.functions.vector_tiles import EXTENT
 from homeground.kernels.batches import UNITS_PER_DEGREE
-from homeground.operators.joins import join_summary, never_broadcast
 from homeground.operators.tiles import labels_of
-from homeground.session import checkpoint
 
-# In tile coordinates, of which a screen pixel spans 16: half a pixel, and an overlap of 4 pixels.
-THINNING, MARGIN = 8, 64
-MAX_POINTS_PER_PART = 200_000
+# In tile coordinates, of which a screen pixel spans 16: half a pixel.
+THINNING = 8
 
 
 def _across(lon: Column) -> Column:
@@ -54,33 +51,26 @@ def covered_tiles(layer: DataFrame, zooms: range) -> DataFrame:
     )
 
 
-def cut_vector_tiles(
-    layer: DataFrame, key: str, name: str, zooms: range, max_points: int = MAX_POINTS_PER_PART
-) -> DataFrame:
+def cut_vector_tiles(layer: DataFrame, name: str, zooms: range) -> DataFrame:
     """Encode a layer of valid shapes as vector tiles with one layer `name`; labels become properties.
 
-    Gives `zoom`, `tile_x`, `tile_y`, `part`, the number of `features` and `points`, and the `tile`.
-    Shapes are thinned for each zoom and clipped to each tile. A tile with more than `max_points`
-    is split into parts that are drawn together, so no feature is dropped to keep a tile small.
+    Gives one row per `zoom`, `tile_x` and `tile_y`, with the number of `features` and `points` and the `tile`.
+    Every shape is thinned and cut along the tile grid once per zoom, and appears at every zoom.
     """
-    tile = ["zoom", "tile_x", "tile_y"]
-    features = checkpoint(
-        never_broadcast(_thin_per_zoom(layer, zooms))
-        .join(covered_tiles(layer.select(key, "geometry"), zooms), [key, "zoom"])
-        .transform(_clip_to_tile, zooms[-1])
-        .select(*tile, F.struct(*labels_of(layer)).alias("properties"), "polygons")
-        .withColumn("points", F.size(F.flatten(F.flatten("polygons"))))
-        .where("points > 0")
-    )
-    crowded = features.groupBy(*tile).agg(F.ceil(F.sum("points") / max_points).alias("parts")).where("parts > 1")
-    part = F.coalesce(F.pmod(F.xxhash64(f"properties.{key}"), "parts"), F.lit(0)).cast("int")
+
+    def in_tile_coordinates(point: Column) -> Column:
+        return F.array(*(point[axis] * ((EXTENT << zooms[-1]) / UNITS_PER_DEGREE) for axis in (0, 1)))
+
     return (
-        join_summary(features, crowded, tile, "left")
-        .groupBy(*tile, part.alias("part"))
+        _thin_per_zoom(layer, zooms)
+        .withColumn("drawn", vector_tiles.draw_in_tiles(map_points("polygons", in_tile_coordinates)))
+        .select("zoom", F.struct(*labels_of(layer)).alias("properties"), F.inline("drawn"))
+        .where("least(tile_x, tile_y) >= 0 AND greatest(tile_x, tile_y) < 1 << zoom")
+        .groupBy("zoom", "tile_x", "tile_y")
         .agg(
             F.count("*").alias("features"),
             F.sum("points").alias("points"),
-            F.sort_array(F.collect_list(F.struct("properties", "polygons"))).alias("tile"),
+            F.sort_array(F.collect_list(F.struct("properties", "drawing"))).alias("tile"),
         )
         .withColumn("tile", vector_tiles.encode_tile("tile", name=name))
     )
@@ -106,21 +96,3 @@ def _thin_per_zoom(layer: DataFrame, zooms: range) -> DataFrame:
         .select(*labels_of(layer), "zoom", map_points("polygons", shrunk).alias("polygons"))
         .withColumn("polygons", shapes.thin("polygons", tolerance=THINNING / (EXTENT << zooms[-1]), known_valid=True))
     )
-
-
-def _clip_to_tile(rows: DataFrame, max_zoom: int) -> DataFrame:
-    """Clip with one tile coordinate as the grid unit, which gives valid polygons in whole numbers."""
-
-    def in_tile(point: Column) -> Column:
-        offsets = (point[axis] * (1 << max_zoom) - F.col(origin) for axis, origin in enumerate(["tile_x", "tile_y"]))
-        return F.array(*(offset * (EXTENT / UNITS_PER_DEGREE) for offset in offsets))
-
-    low, high = -MARGIN, EXTENT + MARGIN
-    sides = [(low, low, high, low), (high, low, high, high), (high, high, low, high), (low, high, low, low)]
-    frame = F.array(*(F.struct(*map(F.lit, side)) for side in sides)).cast(outlines.OUTLINE)
-    return (
-        rows.withColumn("polygons", map_points("polygons", in_tile))
-        .withColumn("polygons", outlines.from_polygons("polygons"))
-        .withColumn("polygons", outlines.intersection(frame, "polygons"))
-        .withColumn("polygons", outlines.to_polygons("polygons.outline"))
-    )

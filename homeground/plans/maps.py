@@ -15,6 +15,7 @@ from homeground.functions.geometry import (
     to_wkt,
 )
 from homeground.functions.text import dollars, fill_template, plain_number, search_key
+from homeground.operators.columns import columns_matching, transform_matching
 from homeground.operators.overlay import clip_union, erase
 from homeground.operators.quantiles import exact_medians
 from homeground.operators.web_tiles import covered_tiles, cut_vector_tiles
@@ -27,7 +28,8 @@ from homeground.sinks.geoparquet import write_geoparquet
 from homeground.sinks.output import Output
 from homeground.sources.stored import read_parquet
 
-DOLLAR_COLUMNS = ("avm_2023", "cbsa_income_2022", "place_home_value_census_2022")
+# Amounts of dollars are named after the one year that they hold for.
+DOLLAR_COLUMNS = r"[a-z]_\d{4}$"
 # The lines of a place's tooltip, spaces and all.
 TOOLTIP_LINES = (
     "Price to Income Ratio: {avm_income_ratio}",
@@ -45,7 +47,7 @@ def style_places(classified: DataFrame) -> DataFrame:
     tooltip = fill_template("<br>".join(TOOLTIP_LINES), avm_income_ratio=plain_number("avm_income_ratio", 1))
     return (
         on_the_map(classified)
-        .withColumns({name: dollars(name) for name in DOLLAR_COLUMNS})
+        .transform(transform_matching, DOLLAR_COLUMNS, dollars)
         .select(
             "place_2020_id",
             "place_name",
@@ -53,7 +55,7 @@ def style_places(classified: DataFrame) -> DataFrame:
             "avm_income_ratio_category",
             "class_rank",
             fill_color("class_rank").alias("fill_color"),
-            *DOLLAR_COLUMNS,
+            *columns_matching(classified, DOLLAR_COLUMNS),
             tooltip.alias("tooltip"),
             "geometry",
         )
@@ -139,11 +141,12 @@ def map_vector_tiles(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the map layer as a pyramid of clipped, thinned vector tiles, and list the tiles.
 
     A browser then loads only what is in view. Writes `vector_tiles`, a table with the bytes of each tile at
-    zooms 4 to 12. Polygons too small to draw at a zoom are left out there.
+    zooms 4 to 12. A place too small to draw at a zoom is a dot there.
     """
     study = Study.of(spark, data_dir)
-    layer = style_places(study.with_shapes(study.classified)).drop("avm_income_ratio_category", *DOLLAR_COLUMNS)
-    tiles = cut_vector_tiles(checkpoint(made_valid(layer)), "place_2020_id", "places", ZOOMS)
+    layer = style_places(study.with_shapes(study.classified))
+    layer = layer.drop("avm_income_ratio_category", *columns_matching(layer, DOLLAR_COLUMNS))
+    tiles = cut_vector_tiles(made_valid(layer), "places", ZOOMS)
     stored = Output.at(spark, output_dir).table("vector_tiles", tiles.withColumn("bytes", F.length("tile")))
     return stored.drop("tile")
 

@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from homeground.operators.web_tiles import MARGIN, THINNING, cut_vector_tiles
+from homeground.functions.vector_tiles import EXTENT, MARGIN
+from homeground.operators.web_tiles import THINNING, cut_vector_tiles
 from homeground.plans.maps import ZOOMS, map_vector_tiles
 from homeground.sinks.output import Output
 from tests import brute_force as brute
@@ -70,10 +71,11 @@ def projected(shape, side):
 
 
 def test_the_pyramid_holds_valid_shapes_that_add_up_to_each_place(spark, world, tmp_path):
-    listed = by_key(map_vector_tiles(spark, world.path, str(tmp_path)), "zoom", "tile_x", "tile_y", "part")
+    listed = by_key(map_vector_tiles(spark, world.path, str(tmp_path)), "zoom", "tile_x", "tile_y")
     tiles = rows_of(spark.read.parquet(Output.at(spark, str(tmp_path)).current("vector_tiles").path))
     styled, areas = by_key(world.expected("map_layer"), "place_2020_id"), Counter()
-    assert {key[:3] for key in listed} <= set(by_key(world.expected("map_tile_index"), "zoom", "tile_x", "tile_y"))
+    indexed = by_key(world.expected("map_tile_index"), "zoom", "tile_x", "tile_y")
+    assert set(listed) <= {(zoom, x + dx, y + dy) for zoom, x, y in indexed for dx in (-1, 0, 1) for dy in (-1, 0, 1)}
     for tile in tiles:
         extent, features = decode(tile["tile"])
         assert (len(features), len(tile["tile"])) == (tile["features"], tile["bytes"])
@@ -84,12 +86,21 @@ def test_the_pyramid_holds_valid_shapes_that_add_up_to_each_place(spark, world,
     for row in (row for row in world.rows("place_shapes") if row["geoid"] in styled):
         assert areas[row["geoid"], ZOOMS[-1]] > 0
         for zoom in ZOOMS:
+            assert (row["geoid"], zoom) in areas
             shape = projected(polygons(row), extent << zoom)
             assert areas[row["geoid"], zoom] == pytest.approx(brute.area(shape), abs=THINNING * brute.perimeter(shape))
 
 
-def test_a_crowded_tile_is_split_into_parts_without_losing_features(spark):
-    shapes = {f"{x} {y}": [[box(x, y, x + 0.5, y + 0.5)]] for x in range(1, 11) for y in range(1, 11)}
-    parts = rows_of(cut_vector_tiles(layer(spark, "id", shapes), "id", "places", range(1, 2), max_points=100))
-    assert len(parts) == 5 and {(part["tile_x"], part["tile_y"]) for part in parts} == {(1, 0)}
-    assert sorted(properties["id"] for part in parts for properties, _ in decode(part["tile"])[1]) == sorted(shapes)
+def test_a_crowded_tile_is_one_tile_and_shows_even_the_smallest_shape(spark):
+    shapes = {f"{x} {y}": [[box(x, y, x + 0.5, y + 0.5)]] for x in range(3, 13) for y in range(3, 13)}
+    shapes["speck"] = [[box(20, 20, 20.00001, 20.00001)]]
+    (tile,) = rows_of(cut_vector_tiles(layer(spark, "id", shapes | {"none": None}), "places", range(1, 2)))
+    assert sorted(properties["id"] for properties, _ in decode(tile["tile"])[1]) == sorted(shapes)
+
+
+def test_a_shape_also_reaches_the_margins_of_the_tiles_around_it(spark):
+    shapes = layer(spark, "id", {"a": [[box(0.5, 0.5, 9, 9)]]})
+    tiles = by_key(cut_vector_tiles(shapes, "places", range(1, 2)), "tile_x", "tile_y")
+    assert set(tiles) == {(0, 0), (0, 1), (1, 0), (1, 1)}
+    ((_, corner),) = decode(tiles[0, 1]["tile"])[1]
+    assert list(brute.extent(corner)) == [EXTENT + 22, -MARGIN, EXTENT + MARGIN, -22]
