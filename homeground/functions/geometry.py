@@ -153,3 +153,18 @@ def to_wgs84(geometry: ColumnOrName) -> Column:
         .otherwise(F.raise_error(F.format_string("Cannot reproject from EPSG:%s", srid)))
     )
     return F.when(geometry.isNotNull(), F.struct(F.lit(WGS84), converted).cast(GEOMETRY))
+
+
+def reproject(geometry: ColumnOrName, srid: int) -> Column:
+    """The shape in any of the `KNOWN_SRIDS`."""
+
+    def to_mercator(point: Column) -> Column:
+        x, y = F.radians(point[0]), F.asinh(F.tan(F.radians(point[1])))
+        return F.array(x * EARTH_RADIUS_METRES, y * EARTH_RADIUS_METRES)
+
+    if srid not in KNOWN_SRIDS:
+        raise ValueError(f"Cannot reproject to EPSG:{srid}")
+    if srid == WGS84:
+        return to_wgs84(geometry)
+    degrees = polygons_of(to_wgs84(geometry))
+    return make_geometry(map_points(degrees, to_mercator) if srid == WEB_MERCATOR else degrees, srid)

@@ -45,9 +45,28 @@ def _grid_tolerance(tolerance: float) -> float:
 
 @arrow_function("double")
 def region_area(polygons: pa.Array) -> pa.Array:
-    """Planar area of the even-odd region; null for a null shape."""
-    areas = segments.areas(region_edges(polygons), len(polygons))
-    return pa.array(areas, mask=is_null(polygons))
+    """Planar area of the even-odd region, whatever the size of the coordinates; null for a null shape."""
+    shapes, divisor = Shapes.from_arrow(polygons).shrunk()
+    areas = segments.areas(region_edges(shapes.to_arrow()), len(polygons))
+    return pa.array(areas * divisor * divisor, mask=is_null(polygons))
+
+
+@arrow_function(POLYGONS)
+def pressed_into(polygons: pa.Array, *, box: tuple[float, float, float, float]) -> pa.Array:
+    """Flatten what lies outside `(west, south, east, north)` onto its sides. The region inside stays as it is."""
+    shapes = Shapes.from_arrow(polygons)
+    for axis, limit, inwards in zip((0, 1, 0, 1), box, (np.maximum, np.maximum, np.minimum, np.minimum)):
+        (first, last), following = shapes.ring_ends(), np.arange(1, len(shapes.points) + 1)
+        following[last] = first
+        side = np.sign(shapes.points[:, axis] - limit)
+        crossing = np.flatnonzero(side * side[following] < 0)
+        start, end = shapes.points[crossing], shapes.points[following[crossing]]
+        on_side = start + (end - start) * ((limit - start[:, axis]) / (end - start)[:, axis])[:, None]
+        points = np.insert(shapes.points, crossing + 1, on_side, axis=0)
+        points[:, axis] = inwards(points[:, axis], limit)
+        rings_of_points = np.insert(shapes.ring_of_point, crossing + 1, shapes.ring_of_point[crossing])
+        shapes = shapes._replace(points=points, ring_of_point=rings_of_points)
+    return with_nulls(shapes.to_arrow(), is_null(polygons))
 
 
 @arrow_function("string")

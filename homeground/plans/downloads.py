@@ -27,8 +27,8 @@ def load_block_lines(output: Output, files: DataFrame) -> DataFrame:
     return output.screen("block_lines", block_archives.parse_block_archives(files)).drop("line")
 
 
-def load_crosswalk_lines(output: Output, files: DataFrame) -> DataFrame:
-    return output.screen("crosswalk_lines", parse_crosswalk_files(files)).drop("line")
+def load_crosswalk_lines(output: Output, files: DataFrame, by_header: bool = False) -> DataFrame:
+    return output.screen("crosswalk_lines", parse_crosswalk_files(files, by_header=by_header)).drop("line")
 
 
 def downloaded_boundaries(files: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 The folder is laid out as
 
     values/*.zip              block values
-    crosswalk/xwalk2022*      crosswalk shards
+    crosswalk/xwalk2022*      crosswalk shards, read by the names in their first line
     survey/B19013*.json       saved responses, each name starting with its table code
     places/, metros/, counties/, water/    zipped shapefiles; water names hold their county, as `_08043_`
 """
@@ -58,7 +58,7 @@ def _responses(files: DataFrame) -> DataFrame:
 
 
 def _crosswalk(output: Output, files: DataFrame) -> DataFrame:
-    return load_crosswalk_lines(output, files).withColumnRenamed("file_path", "src_file")
+    return load_crosswalk_lines(output, files, by_header=True).withColumnRenamed("file_path", "src_file")
 
 
 def _layer(output: Output, table: str, columns: Mapping[str, str], files: DataFrame) -> DataFrame:

@@ -2,42 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeground.functions import computed_once
 from homeground.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, parse_number
-from homeground.functions.text import lines_of
+from homeground.functions.text import csv_fields, csv_value, lines_of
 
 # Layout of a shard: a line of names and a line of labels, then these fields in Latin-1.
 FILE_PREFIX = "xwalk2022"
 HEADER_LINES = 2
 COLUMNS = ("county", "tract", "block", "state", "place", "stab", "placename", "pop20", "afact")
+POINT_COLUMNS = ("intptlon", "intptlat")
 
 
-def parse_crosswalk_files(files: DataFrame, prefix: str = FILE_PREFIX) -> DataFrame:
+def parse_crosswalk_files(files: DataFrame, prefix: str = FILE_PREFIX, by_header: bool = False) -> DataFrame:
     """A row per non-empty data line of the shards in a download table, with `file_path` and `line_no`.
 
-    A rejected line has its `reason` and the `line` as written. Spark's CSV reader cannot number
-    lines, and the number decides which of a block's lines counts.
+    With `by_header`, a shard whose first line names a `block` column is read by its own names: it may have more
+    or fewer columns in any order, and the `POINT_COLUMNS` are given too. A rejected line has its `reason` and the
+    `line` as written. Spark's CSV reader cannot number lines, and the number decides which of a block's lines counts.
     """
+    shards = files.where(F.substring_index("file_path", "/", -1).startswith(prefix))
+    shards = shards.select("file_path", computed_once(lines_of(F.decode("content", "ISO-8859-1"))).alias("lines"))
+    names = F.transform(csv_fields(F.lower(F.col("lines")[0])), lambda field: F.regexp_extract(field, r"\w+", 0))
+    header = F.when(F.array_contains(names, "block"), names).otherwise(F.lit(list(COLUMNS)))
     schema = ", ".join(f"{name} string" for name in (*COLUMNS, "misfit"))
     options = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
     lines = (
-        files.where(F.substring_index("file_path", "/", -1).startswith(prefix))
-        .select("file_path", F.posexplode(lines_of(F.decode("content", "ISO-8859-1"))).alias("index", "line"))
+        shards.withColumn("header", header)
+        .select("file_path", "header", F.posexplode("lines").alias("index", "line"))
         .where((F.col("index") >= HEADER_LINES) & (F.col("line") != ""))
         .hint("rebalance")
-        .withColumn("fields", computed_once(F.from_csv("line", schema, options)))
+        .withColumn("fields", computed_once(csv_fields("line") if by_header else F.from_csv("line", schema, options)))
     )
-    fits = F.isnull("fields.misfit")
-    cells = {name: F.when(fits, F.col("fields")[name]) for name in COLUMNS}
+
+    def by_name(name: str) -> Column:
+        return csv_value(F.get("fields", F.array_position("header", name).cast("int") - 1))
+
+    if by_header:
+        fits, cells = F.size("fields") == F.size("header"), {name: by_name(name) for name in COLUMNS + POINT_COLUMNS}
+    else:
+        fits, cells = F.isnull("fields.misfit"), {name: F.col("fields")[name] for name in COLUMNS}
     cells["pop20"] = parse_number(cells["pop20"], INTEGER_TEXT, "int")
-    cells["afact"] = parse_number(cells["afact"], DECIMAL_TEXT, "double")
+    for name in cells.keys() & {"afact", *POINT_COLUMNS}:
+        cells[name] = parse_number(cells[name], DECIMAL_TEXT, "double")
     return lines.select(
         "file_path",
         (F.col("index").cast("bigint") + 1).alias("line_no"),
-        *(cell.alias(name) for name, cell in cells.items()),
+        *(F.when(fits, cell).alias(name) for name, cell in cells.items()),
         F.when(~fits, F.col("line")).alias("line"),
         F.when(~fits, "wrong number of fields").alias("reason"),
     )
