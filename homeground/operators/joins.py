@@ -17,15 +17,18 @@ MAX_ROWS_PER_KEY = 250_000
 ROWS_DRAWN_AT_LIMIT = 200
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY) -> DataFrame | None:
-    """The keys with more than about `max_rows` rows, `as_lookup`.
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY, parts: str | None = None
+) -> DataFrame | None:
+    """The keys with more than about `max_rows` rows, `as_lookup`; as column `parts`, how many times more.
 
     They only decide which way rows are sent, never a result, so they are counted in a thin sample
     that costs next to nothing to shuffle. A key with twice the limit is missed less than once in 10^27.
     """
     share = min(1.0, ROWS_DRAWN_AT_LIMIT / max_rows)
-    drawn = rows.select(*keys).dropna().sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("_drawn"))
-    return as_lookup(drawn.where(F.col("_drawn") > max_rows * share).drop("_drawn"))
+    times = F.ceil(F.count("*") / (max_rows * share)).alias("_parts")
+    hot = rows.select(*keys).dropna().sample(share, seed=0).groupBy(*keys).agg(times).where("_parts > 1")
+    return as_lookup(hot.withColumnRenamed("_parts", parts) if parts else hot.drop("_parts"))
 
 
 def split_hot(

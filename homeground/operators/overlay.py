@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from homeground.functions import outlines
 from homeground.functions.geometry import NEGLIGIBLE, make_geometry, zero_if_negligible
-from homeground.operators.joins import never_broadcast
+from homeground.operators.joins import join_summary, never_broadcast
 from homeground.operators.ranking import first_per_key
 from homeground.operators.stacks import one_per_stack
 from homeground.operators.tiles import DEFAULT_TILING, Tiling, labels_of, merge_per_tile, tile_layers
@@ -35,11 +35,22 @@ def neighbouring_stacks(layer: DataFrame, key: str, tiling: Tiling = DEFAULT_TIL
 
     A stack of several rows also meets itself. Negligible measures are given as 0.
     """
-    (pieces,) = tile_layers(one_per_stack(layer.select(key, "geometry"), key).drop(key), tiling=tiling).pieces
+    return contacts_between_stacks(one_per_stack(layer.select(key, "geometry"), key).drop(key), tiling)
+
+
+def contacts_between_stacks(stacks: DataFrame, tiling: Tiling = DEFAULT_TILING) -> DataFrame:
+    """`neighbouring_stacks` from one row per stack. Stacks with the same `pile`, if they have one, are not paired."""
+    (pieces,) = tile_layers(stacks, tiling=tiling).pieces
     ones, others = (pieces.withColumnRenamed("stack", name) for name in ("stack_a", "stack_b"))
-    once = F.expr("stack_a < stack_b OR (stack_a = stack_b AND depth > 1)")
+    conditions = [F.expr("stack_a < stack_b OR (stack_a = stack_b AND depth > 1)")]
+    if "pile" in stacks.columns:
+        # A piece names each other pile of its tile, so the join never lines up the pairs within a pile.
+        others = others.withColumn("other_pile", F.coalesce("pile", F.lit(""))).drop("pile")
+        present = others.selectExpr("tile", "other_pile AS wanted").distinct()
+        ones = join_summary(never_broadcast(ones), present, ["tile"]).where("wanted IS DISTINCT FROM pile")
+        conditions.append(F.expr("wanted = other_pile"))
     measures = (zero_if_negligible(name).alias(name) for name in ("shared_length", "overlap_area"))
-    return piece_contacts(ones, others.drop("depth"), once).select("stack_a", "stack_b", *measures)
+    return piece_contacts(ones, others.drop("depth"), *conditions).select("stack_a", "stack_b", *measures)
 
 
 def piece_contacts(pieces: DataFrame, others: DataFrame, *conditions: Column) -> DataFrame:
@@ -61,10 +72,14 @@ def largest_overlap(
     Shapes that overlap no region drop out. Overlaps that differ negligibly tie, and the lowest
     region key wins, so the choice does not depend on the order in which areas were added up.
     """
+    return largest_contact(contacts(layer, one_per_stack(regions, region_key).drop("stack"), tiling), key, region_key)
+
+
+def largest_contact(found: DataFrame, key: str, region_key: str) -> DataFrame:
+    """`largest_overlap` from the `contacts` with one region per stack."""
     shape = Window.partitionBy(key)
     overlaps = (
-        contacts(layer, one_per_stack(regions, region_key).drop("stack"), tiling)
-        .where(F.col("overlap_area") > NEGLIGIBLE)
+        found.where(F.col("overlap_area") > NEGLIGIBLE)
         .withColumn("candidates", F.sum("depth").over(shape).cast("int"))
         .withColumn("_behind", F.col("overlap_area") < F.max("overlap_area").over(shape) - NEGLIGIBLE)
     )
@@ -75,7 +90,7 @@ def intersections(layer: DataFrame, other: DataFrame, key: str, tiling: Tiling =
     """For each overlapping pair: both layers' labels, `area`, `geometry` and the first one's `whole_area`."""
     pieces, others = tile_layers(layer, other, tiling=tiling).pieces
     shared = _assemble_intersections(_nearby(pieces, others), [*labels_of(layer), *labels_of(other)])
-    return shared.join(pieces.groupBy(key).agg(F.sum("area").alias("whole_area")), key)
+    return never_broadcast(shared).join(pieces.groupBy(key).agg(F.sum("area").alias("whole_area")), key)
 
 
 def clip_union(mask: DataFrame, frames: DataFrame, by: Sequence[str], tiling: Tiling = DEFAULT_TILING) -> DataFrame:
@@ -87,7 +102,7 @@ def clip_union(mask: DataFrame, frames: DataFrame, by: Sequence[str], tiling: Ti
     frame_outlines = never_broadcast(frame_pieces.withColumnRenamed("outline", "other_outline"))
     framed = merge_per_tile(mask_pieces).join(frame_outlines, [*by, "tile"])
     whole = frame_pieces.groupBy(*by).agg(F.sum("area").alias("whole_area"))
-    return _assemble_intersections(framed, labels_of(mask)).join(whole, list(by))
+    return never_broadcast(_assemble_intersections(framed, labels_of(mask))).join(whole, list(by))
 
 
 def erase(layer: DataFrame, mask: DataFrame, by: Sequence[str] = (), tiling: Tiling = DEFAULT_TILING) -> DataFrame:
@@ -101,7 +116,7 @@ def erase(layer: DataFrame, mask: DataFrame, by: Sequence[str] = (), tiling: Til
     pieces, mask_pieces = tile_layers(layer, mask=mask.select(*by, "geometry"), tiling=tiling).pieces
     near_mask, untouched = F.size("others") > 0, F.expr("struct(false AS meets, area, outline)")
     remainders = (
-        _with_mask_nearby(pieces, mask_pieces, by, "left")
+        _with_mask_nearby(pieces, mask_pieces, by)
         .withColumn("rest", outlines.difference(F.when(near_mask, F.col("outline")), "others"))
         .withColumn("rest", F.when(near_mask, F.col("rest")).otherwise(untouched))
         .select(*labels, F.col("area").alias("area_before"), "rest.*")
@@ -115,27 +130,6 @@ def erase(layer: DataFrame, mask: DataFrame, by: Sequence[str] = (), tiling: Til
     )
 
 
-def covered_share(
-    layer: DataFrame, mask: DataFrame, by: Sequence[str] = (), tiling: Tiling = DEFAULT_TILING
-) -> DataFrame:
-    """The labels and the `share` that `erase` would remove, for each shape with area.
-
-    It is cheaper: pieces with no mask nearby skip the overlay, and only numbers are added up.
-    """
-    labels = labels_of(layer)
-    pieces, mask_pieces = tile_layers(layer, mask=mask.select(*by, "geometry"), tiling=tiling).pieces
-    covered = outlines.covered_area("outline", "others").alias("covered")
-    return (
-        _with_mask_nearby(pieces, mask_pieces, by, "inner")
-        .select(*labels, covered)
-        .unionByName(pieces.select(*labels, "area"), allowMissingColumns=True)
-        .groupBy(*labels)
-        .agg(F.sum("area").alias("area"), F.sum("covered").alias("covered"))
-        .where(F.col("area") > NEGLIGIBLE)
-        .select(*labels, F.expr("least(1, greatest(0, covered / area)) AS share"))
-    )
-
-
 def changed_areas(old: DataFrame, new: DataFrame, key: str, tiling: Tiling = DEFAULT_TILING) -> DataFrame:
     """For each key with a shape in both layers: `old_area`, `new_area`, `gained_area` and `lost_area`.
 
@@ -159,11 +153,11 @@ def changed_areas(old: DataFrame, new: DataFrame, key: str, tiling: Tiling = DEF
     )
 
 
-def _with_mask_nearby(pieces: DataFrame, mask_pieces: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+def _with_mask_nearby(pieces: DataFrame, mask_pieces: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add to each piece, as `others`, the mask outlines near it. Tiling has bounded their total size."""
     renamed = mask_pieces.withColumnsRenamed({name: f"other_{name}" for name in by})
     return (
-        _nearby(pieces, renamed, *(F.col(name) == F.col(f"other_{name}") for name in by), how=how)
+        _nearby(pieces, renamed, *(F.col(name) == F.col(f"other_{name}") for name in by), how="left")
         .groupBy(*labels_of(pieces), "tile", "_salt")
         .agg(
             F.first("area").alias("area"),

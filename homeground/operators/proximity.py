@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 from homeground.functions.geometry import NEGLIGIBLE
 from homeground.kernels.batches import MAX_DEGREES, UNITS_PER_DEGREE
 from homeground.kernels.seams import TILE_ORIGIN
-from homeground.operators.joins import never_broadcast
+from homeground.operators.joins import MAX_ROWS_PER_KEY, hot_keys, never_broadcast
 from homeground.operators.overlay import piece_contacts
 from homeground.operators.ranking import first_per_key
 from homeground.operators.stacks import one_per_stack
 from homeground.operators.tiles import DEFAULT_TILING, Tiled, Tiling, labels_of, tile_layers
-from homeground.session import checkpoint
+from homeground.session import checkpoint, side_by_side
 
 BANDS_PER_TILE = 32
 # A negligible distance, in grid units.
@@ -33,25 +34,47 @@ def _distance_to_edge(x: str, y: str, edge: str) -> str:
     return f"sqrt(pow({px} - {along} * {dx}, 2) + pow({py} - {along} * {dy}, 2))"
 
 
-def locate(points: DataFrame, layer: DataFrame, lon: str, lat: str, tiling: Tiling = DEFAULT_TILING) -> DataFrame:
+def locate(
+    points: DataFrame,
+    layer: DataFrame,
+    lon: str,
+    lat: str,
+    tiling: Tiling = DEFAULT_TILING,
+    max_points: int = MAX_ROWS_PER_KEY,
+) -> DataFrame:
     """Left-join points to the labels of the shapes that hold them or come negligibly close.
 
     Tiles are divided into horizontal bands. A point only meets the few edges that each shape has
     in its band, and is inside if an odd number of them pass on its left. A point can come back
     more than once per shape, and with null labels besides, so aggregate the result per point.
+
+    A band with more than about `max_points` points is salted, and points without coordinates bypass the join.
     """
-    tiled = tile_layers(layer, tiling=tiling)
+    steps = partial(tile_layers, layer, tiling=tiling), partial(checkpoint, points)
+    tiled, points = side_by_side(layer.sparkSession, *steps)
     on_grid = (F.abs(lon) <= MAX_DEGREES) & (F.abs(lat) <= MAX_DEGREES)
-    x, y = (F.when(on_grid, F.col(degrees) * UNITS_PER_DEGREE) for degrees in (lon, lat))
-    probes = _with_tile_and_band(points.withColumns({"_x": x, "_y": y}), tiled)
+    x, y = (F.col(degrees) * UNITS_PER_DEGREE for degrees in (lon, lat))
+    probes = _with_tile_and_band(points.where(on_grid).withColumns({"_x": x, "_y": y}), tiled)
+    probes, bands = _salted(probes, _bands(*tiled.pieces), F.xxhash64(*points.columns), max_points)
     passes_left = "e.bottom <= _y AND _y < e.top AND e.x1 + (_y - e.y1) * e.slope < _x"
     beside = f"e.bottom - {REACH} <= _y AND _y <= e.top + {REACH} AND e.west <= _x AND _x <= e.east"
     holds = f"""
-        _tile = _shape.tile AND _band = _shape.band AND _shape.west <= _x AND _x <= _shape.east
+        _tile = _shape.tile AND _band = _shape.band AND _salt = _band_salt
+        AND _shape.west <= _x AND _x <= _shape.east
         AND (size(filter(_shape.edges, e -> {passes_left})) % 2 = 1
              OR exists(_shape.edges, e -> {beside} AND {_distance_to_edge("_x", "_y", "e")} <= {REACH}))"""
-    bands = never_broadcast(_bands(*tiled.pieces))
-    return probes.join(bands, F.expr(holds), "left").select(*points.columns, *labels_of(layer))
+    located = probes.join(never_broadcast(bands), F.expr(holds), "left").select(*points.columns, *labels_of(layer))
+    return located.unionByName(points.where(~on_grid.eqNullSafe(True)), allowMissingColumns=True)
+
+
+def _salted(probes: DataFrame, bands: DataFrame, identity: Column, max_points: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the points of each crowded band out over salts, and repeat its edges for each salt."""
+    if (crowded := hot_keys(probes, ["_tile", "_band"], max_points, parts="_salts")) is None:
+        return probes.withColumn("_salt", F.lit(0)), bands.withColumn("_band_salt", F.lit(0))
+    salts = F.coalesce("_salts", F.lit(1))
+    probes = probes.join(crowded, ["_tile", "_band"], "left").withColumn("_salt", F.pmod(identity, salts))
+    repeated = bands.join(crowded, F.expr("_tile = _shape.tile AND _band = _shape.band"), "left")
+    return probes, repeated.select(*bands.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_band_salt"))
 
 
 def _with_tile_and_band(points: DataFrame, tiled: Tiled) -> DataFrame:

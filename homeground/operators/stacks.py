@@ -59,9 +59,13 @@ def member_pairs(links: DataFrame, members: DataFrame, key: str, names: tuple[st
 def _stack_id() -> Column:
     """The whole degrees of the shape's first point, so that neighbours sort together, and a 128-bit hash.
 
-    Ring sizes are hashed too, since Spark hashes nested arrays as if they were flat.
+    Each ring is hashed on its own and in both directions, so that its direction does not matter.
     """
     rings = F.flatten(polygons_of("geometry"))
     degrees = (F.floor(F.get(F.get(rings, 0), 0)[axis]) for axis in (0, 1))
-    hashes = (F.hex(F.xxhash64(F.lit(seed), F.transform(rings, F.size), "geometry")) for seed in (0, 1))
-    return F.concat_ws(" ", *degrees, *hashes)
+
+    def hashed(seed: Column) -> Column:
+        each = F.transform(rings, lambda ring: F.least(F.xxhash64(seed, ring), F.xxhash64(seed, F.reverse(ring))))
+        return F.hex(F.xxhash64("geometry.srid", each))
+
+    return F.concat_ws(" ", *degrees, hashed(F.lit(0)), hashed(F.lit(1)))

@@ -59,6 +59,13 @@ def labels_of(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in ("geometry", *PIECE_COLUMNS)]
 
 
+def cut_layer(layer: DataFrame, tiling: Tiling = DEFAULT_TILING) -> DataFrame:
+    """The layer cut along the largest tiles. It can be stored, and stands in for the layer in `tile_layers`."""
+    if taken := set(PIECE_COLUMNS).intersection(layer.columns):
+        raise ValueError(f"Rename or drop these columns, which tiling needs for itself: {sorted(taken)}")
+    return _cut(layer, outlines.cut(outlines.from_polygons(polygons_of(to_wgs84("geometry"))), size=tiling.size))
+
+
 def tile_layers(*layers: DataFrame, mask: DataFrame | None = None, tiling: Tiling = DEFAULT_TILING) -> Tiled:
     """Cut the layers, and after them the mask, along one common set of tiles.
 
@@ -67,13 +74,10 @@ def tile_layers(*layers: DataFrame, mask: DataFrame | None = None, tiling: Tilin
     of a bounded size the first layer's pieces fill.
     """
     inputs = [*layers, *([] if mask is None else [mask])]
-    if taken := set(PIECE_COLUMNS).intersection(name for rows in inputs for name in rows.columns):
-        raise ValueError(f"Rename or drop these columns, which tiling needs for itself: {sorted(taken)}")
-    tagged = (
-        rows.select(*labels_of(rows), F.lit(index).alias("_layer"), polygons_of(to_wgs84("geometry")).alias("outline"))
-        for index, rows in enumerate(inputs)
-    )
-    pieces = _cut(_union(tagged), outlines.cut(outlines.from_polygons("outline"), size=tiling.size))
+    tagged = [rows.withColumn("_layer", F.lit(index)) for index, rows in enumerate(inputs)]
+    if whole := [rows for rows in tagged if "geometry" in rows.columns]:
+        tagged = [cut_layer(_union(whole), tiling), *(rows for rows in tagged if "geometry" not in rows.columns)]
+    pieces = _union(tagged)
 
     settled, splits, sizes, in_mask = [], [], [tiling.size], f"_layer = {len(layers)}"
     while (crowded := as_lookup(_crowded_tiles(pieces, in_mask, tiling.max_edges))) is not None:

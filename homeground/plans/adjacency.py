@@ -1,65 +1,55 @@
 """Questions about places and their neighbours: gaps at borders, belts, distances and markets.
 
-They work on links between stacks of equal shapes, not on pairs of places; see `operators.stacks`.
+They work on groups of equal or piled shapes, not on pairs of places; see `operators.neighbourhoods`.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeground.operators.dissolve import touching_groups
-from homeground.operators.graph import steps_to_nearest, with_component
+from homeground.operators.graph import steps_to_nearest
 from homeground.operators.joins import join_summary, with_group_totals
+from homeground.operators.neighbourhoods import Neighbourhoods
+from homeground.operators.regions import Limits, grow_regions
 from homeground.plans.home_values import GROWTH
 from homeground.plans.ratios import AT_RISK_RANK, is_exclusionary
 from homeground.plans.study import Study
 from homeground.session import checkpoint, side_by_side
 
 # For log value and yearly appreciation: how far two neighbours, and any two places of one market, may differ.
-NEIGHBOUR_LIMITS = {"log_value": math.log(1.25), "hpa_2012_2024": 0.01}
-MARKET_LIMITS = {"log_value": math.log(1.5), "hpa_2012_2024": 0.02}
+MARKET_LIMITS = {"log_value": Limits(math.log(1.25), math.log(1.5)), "hpa_2012_2024": Limits(0.01, 0.02)}
 
 
-def _with_links(study: Study, places: Callable[[], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The rows that `places()` builds, with their `stack` if any, and the links; all computed at once."""
-    rows, stacks, links = side_by_side(study.spark, places, lambda: study.stacks, lambda: study.links)
-    return checkpoint(rows.join(stacks, "place_2020_id", "left")), links
+def _with_neighbourhoods(study: Study, places: Callable[[], DataFrame]) -> tuple[DataFrame, Neighbourhoods]:
+    """The rows that `places()` builds, with their `stack` if any, and which stacks meet; all computed at once."""
+    rows, stacks, around = side_by_side(study.spark, places, lambda: study.stacks, lambda: study.neighbourhoods)
+    return checkpoint(rows.join(stacks, "place_2020_id", "left")), around
 
 
-def _adjoining(links: DataFrame) -> DataFrame:
-    """The links between stacks that share more than a corner."""
-    return links.where("shared_length > 0 OR overlap_area > 0").select("stack_a", "stack_b")
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    """Each `stack` with every `other` that it meets, which is also itself if it has several places."""
-    ways = "struct(stack_a AS stack, stack_b AS other), struct(stack_b AS stack, stack_a AS other)"
-    return links.selectExpr(f"inline(slice(array({ways}), 1, if(stack_a = stack_b, 1, 2)))")
-
-
-def cheapest_neighbours(places: DataFrame, links: DataFrame) -> DataFrame:
+def cheapest_neighbours(places: DataFrame, around: Neighbourhoods) -> DataFrame:
     """Count the `neighbours` of each place that has any, and add the `cheapest` one's value and id.
 
-    Within a stack the cheapest place is everyone's cheapest neighbour, and the runner-up is its own.
+    Within a group the cheapest place is everyone's cheapest neighbour, and the runner-up is its own.
     """
     offers = places.withColumn("offer", F.struct("avm_2023", "place_2020_id"))
-    stacks = (
-        with_group_totals(offers, ["stack"], F.min("offer").alias("best"))
-        .groupBy(F.col("stack").alias("other"), "best")
+    groups = (
+        with_group_totals(around.in_groups(offers), ["other"], F.min("offer").alias("best"))
+        .groupBy("other", "best")
         .agg(F.count("*").alias("places"), F.expr("min(offer) FILTER (WHERE offer != best) AS runner_up"))
     )
     surroundings = (
-        join_summary(_both_ways(links), stacks, ["other"])
+        join_summary(around.groups_met(), groups, ["other"])
         .groupBy("stack")
         .agg(
-            F.expr("sum(places) - count_if(stack = other) AS neighbours"),
-            F.expr("min(best) FILTER (WHERE stack != other) AS best_outside"),
-            F.expr("min(best) FILTER (WHERE stack = other) AS best"),
-            F.expr("min(runner_up) FILTER (WHERE stack = other) AS runner_up"),
+            F.expr("sum(places) - count_if(is_own) AS neighbours"),
+            F.expr("min(best) FILTER (WHERE NOT is_own) AS best_outside"),
+            F.expr("min(best) FILTER (WHERE is_own) AS best"),
+            F.expr("min(runner_up) FILTER (WHERE is_own) AS runner_up"),
         )
         .where("neighbours > 0")
     )
@@ -67,45 +57,6 @@ def cheapest_neighbours(places: DataFrame, links: DataFrame) -> DataFrame:
     return join_summary(offers, surroundings, ["stack"]).selectExpr(*places.columns, "neighbours", cheapest)
 
 
-def _chain_similar(places: DataFrame, links: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add as `name` the lowest id that similar neighbours with equal `within` values lead to.
-
-    The places of a stack whose values fall into one step of the `NEIGHBOUR_LIMITS` are all similar.
-    They are tied to the lowest of them, and only that one is compared with others.
-    """
-    steps = (F.floor(F.col(measure) / limit) for measure, limit in NEIGHBOUR_LIMITS.items())
-    linked = places.dropna(subset=list(NEIGHBOUR_LIMITS)).join(_both_ways(links), "stack", "left_semi")
-    linked = linked.withColumn("kind", F.struct(*steps, *within))
-    linked = checkpoint(with_group_totals(linked, ["stack", "kind"], F.min("place_2020_id").alias("leader")))
-
-    pairs, leaders = links, linked.where("place_2020_id = leader")
-    for end in "ab":
-        pairs = pairs.join(leaders.selectExpr(f"stack AS stack_{end}", f"struct(*) AS {end}"), f"stack_{end}")
-    similar = [f"abs(a.{measure} - b.{measure}) <= {limit}D" for measure, limit in NEIGHBOUR_LIMITS.items()]
-    pairs = pairs.where(" AND ".join([*similar, *(f"a.{column} = b.{column}" for column in within)]))
-    ties = pairs.select("a.leader", "b.leader").union(linked.select("place_2020_id", "leader"))
-    return checkpoint(with_component(places, "place_2020_id", ties, name))
-
-
-def market_regions(places: DataFrame, links: DataFrame) -> DataFrame:
-    """Add a `region_id` to places with a `stack`, `log_value` and `hpa_2012_2024`, given the stacks that adjoin.
-
-    Similar neighbours are chained together first. A chain may drift far, so one that exceeds the
-    `MARKET_LIMITS` is cut into equal bands, and the connected parts of each band become regions.
-    Every region is therefore contiguous and within the limits.
-    """
-    extremes = (F.expr(f"{end}({name}) AS {end}_{name}") for name in MARKET_LIMITS for end in ("min", "max"))
-    chained = with_group_totals(_chain_similar(places, links, "chain"), ["chain"], *extremes)
-
-    def band(name: str) -> Column:
-        width = F.col(f"max_{name}") - F.col(f"min_{name}")
-        bands = F.ceil(width / MARKET_LIMITS[name])
-        return F.least(F.floor(F.try_divide(F.col(name) - F.col(f"min_{name}"), width) * bands), bands - 1)
-
-    banded = checkpoint(chained.select(*places.columns, "chain", F.array(*map(band, MARKET_LIMITS)).alias("bands")))
-    return _chain_similar(banded, links, "region_id", within=["chain", "bands"]).drop("chain", "bands")
-
-
 def border_value_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each place the cheapest place next door, to show where values jump at a city line.
 
@@ -113,8 +64,8 @@ def border_value_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     study = Study.of(spark, data_dir)
     columns = "place_2020_id", "avm_2023"
-    places, links = _with_links(study, lambda: study.place_values.where("avm_2023 > 0").select(*columns))
-    return cheapest_neighbours(places, _adjoining(links)).selectExpr(
+    places, around = _with_neighbourhoods(study, lambda: study.place_values.where("avm_2023 > 0").select(*columns))
+    return cheapest_neighbours(places, around.adjoining()).selectExpr(
         *columns,
         "neighbours",
         "cheapest.place_2020_id AS cheapest_neighbour",
@@ -146,15 +97,18 @@ def steps_to_inclusive_place(spark: SparkSession, data_dir: str) -> DataFrame:
     Paths may lead through any place, mapped or not. Both results are null where none can be reached.
     """
     study = Study.of(spark, data_dir)
-    targets, links = _with_links(study, lambda: study.mapped.where(F.col("class_rank") < AT_RISK_RANK))
-    next_door = _both_ways(links).join(targets.selectExpr("stack AS other", "place_2020_id"), "other")
-    reached = steps_to_nearest(links.select("stack_a", "stack_b"), next_door.select("stack", "place_2020_id"))
+    targets, around = _with_neighbourhoods(study, lambda: study.mapped.where(F.col("class_rank") < AT_RISK_RANK))
+    lowest = around.in_groups(targets).groupBy("other").agg(F.min("place_2020_id").alias("target"))
+    next_door = join_summary(around.groups_met(), lowest, ["other"]).select("stack", "target")
+    # In half steps, so that a step within a pile can lead through the pile as a node.
+    links = around.links.selectExpr("stack_a", "stack_b", "2").union(around.piles.selectExpr("*", "1"))
+    reached = steps_to_nearest(links, next_door)
     return (
         study.stacks.join(reached.withColumnRenamed("node", "stack"), "stack", "left")
         .join(targets.selectExpr("place_2020_id", "true AS is_target"), "place_2020_id", "left")
         .selectExpr(
             "place_2020_id",
-            "if(is_target, 0, steps + 1) AS steps",
+            "if(is_target, 0, int(steps / 2) + 1) AS steps",
             "if(is_target, place_2020_id, target) AS nearest_inclusive",
         )
     )
@@ -167,9 +121,10 @@ def contiguous_market_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     study = Study.of(spark, data_dir)
     columns = "place_2020_id", "avm_2023", f"{GROWTH} AS hpa_2012_2024", "ln(avm_2023) AS log_value"
-    places, links = _with_links(study, lambda: study.place_values.where("avm_2023 > 0").selectExpr(*columns))
+    places, around = _with_neighbourhoods(study, lambda: study.place_values.where("avm_2023 > 0").selectExpr(*columns))
+    regions = grow_regions(places, "place_2020_id", around.adjoining(), MARKET_LIMITS, "region_id")
     return with_group_totals(
-        market_regions(places, _adjoining(links)).drop("log_value", "stack"),
+        regions.drop("log_value", "stack"),
         ["region_id"],
         F.count("*").alias("region_places"),
         F.min("avm_2023").alias("region_min_avm"),

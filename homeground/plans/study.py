@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from homeground.operators.joins import never_broadcast
-from homeground.operators.overlay import neighbouring_stacks
+from homeground.operators.neighbourhoods import Neighbourhoods
 from homeground.operators.stacks import with_stack
 from homeground.plans.home_values import match_blocks, one_line_per_block, place_medians
 from homeground.plans.layers import PLACE_NAMES, assign_metros, read_metros, read_places
@@ -86,9 +86,8 @@ class Study:
         return checkpoint(with_stack(self.places.select("place_2020_id", "geometry")))
 
     @cached_property
-    def links(self) -> DataFrame:
-        """The stacks that touch or overlap, with their common border and area."""
-        return checkpoint(neighbouring_stacks(self.places, "place_2020_id"))
+    def neighbourhoods(self) -> Neighbourhoods:
+        return Neighbourhoods.of(self.places, "place_2020_id")
 
     @cached_property
     def ratios(self) -> DataFrame:

@@ -2,14 +2,19 @@
 
 import math
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from homeground.operators import overlay, stacks
+from homeground.functions.geometry import make_geometry
+from homeground.functions.wkb import from_wkb
+from homeground.operators import dissolve, overlay, stacks
 from homeground.operators.borders import thin_shared_borders
+from homeground.operators.coverage import estimated_share
 from homeground.operators.dissolve import Dissolved, touching_groups
+from homeground.operators.neighbourhoods import Neighbourhoods
 from homeground.operators.proximity import locate, nearest_outside
 from homeground.operators.tiles import Tiling, tile_layers
 from tests import brute_force as brute
@@ -147,19 +152,60 @@ def test_dissolve_follows_polygons_and_holes_across_tiles(spark):
         "missing": None,
     }
     merged = Dissolved(layer(spark, "id", shapes), member="id", tiling=CROWDED)
-    whole = {key: polygons(row) for key, row in by_key(merged.shapes(), "polygon_id").items()}
+    whole = dict(merged.shapes().select("polygon_id", from_wkb("geometry")["polygons"]).collect())
     union = [polygon for (polygon,) in whole.values()]
     assert brute.is_valid(union) and brute.mismatch(union, list(shapes.values()), bool) < 1e-10
 
     holes, members = rows_of(merged.holes()), by_key(merged.members(), "id")
-    parts = rows_of(merged.shapes(max_edges=20))
     assert members["west"]["polygon_id"] == members["east"]["polygon_id"] != members["corner"]["polygon_id"]
-    assert set(members) == shapes.keys() - {"missing"} and not all(part["whole"] for part in parts)
+    assert set(members) == shapes.keys() - {"missing"}
     for key, row in by_key(merged.polygons(), "polygon_id").items():
         assert close(row["area"], brute.area(whole[key])) and close(row["perimeter"], brute.perimeter(whole[key]))
         expected = sorted(brute.area([[hole]]) for hole in whole[key][0][1:])
         assert sorted(hole["area"] for hole in holes if hole["polygon_id"] == key) == pytest.approx(expected, abs=1e-10)
-        assert brute.mismatch(whole[key], [polygons(part) for part in parts if part["polygon_id"] == key], bool) < 1e-10
+    assert [len(each) for each in whole[members["west"]["polygon_id"]][0]] == [8, 4, 5]
+
+
+def test_a_polygon_with_over_half_a_million_edges_stays_whole(spark, monkeypatch):
+    teeth, strips = 4000, 130
+    top = f"transform(sequence({teeth}, 0), n -> array(id / 4 + n / {4 * teeth}, 0.01D + n % 2 / 1000))"
+    ring_points = f"array(array(id / 4, 0D), array((id + 1) / 4, 0D)) || {top}"
+    shape = make_geometry(F.expr(f"array(array({ring_points}))"))
+    merged = Dissolved(spark.range(strips).select(shape.alias("geometry")))
+    (((shell,),),) = merged.shapes().select(from_wkb("geometry")["polygons"]).toArrow().column(0).to_pylist()
+    assert len(shell) - 1 == len(set(map(tuple, shell))) == teeth * strips + strips + 2
+    assert brute.signed_area(shell) == pytest.approx(strips / 4 * 0.0105)
+    assert sum(after[0] > before[0] for before, after in pairwise(shell)) == strips
+
+    monkeypatch.setattr(dissolve, "MAX_VALUE_BYTES", 1 << 20)
+    with pytest.raises(ValueError, match="exceeds the size"):
+        merged.shapes()
+
+
+def test_near_copies_form_a_pile_and_are_not_paired(spark):
+    pile = {f"{n:03}": [[box(n / 1e4, 0, 1, 1 + n / 1e4)]] for n in range(150)}
+    around = Neighbourhoods.of(layer(spark, "id", pile | {"beside": [[box(1, 0, 2, 1)]]}), "id", Tiling(1 << 42))
+    assert [count for _, count in around.piles.groupBy("pile").count().collect()] == [150]
+    assert around.links.count() == 150
+
+
+def test_crowded_and_missing_points_are_spread_over_tasks(spark, many_tasks, settings):
+    settings({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    place = "element_at(array(0.5D, NULL, id / 1000), int(id % 3) + 1)"
+    points = spark.range(9000, numPartitions=8).selectExpr("id AS point", f"{place} AS x", f"{place} AS y")
+    located = locate(points, layer(spark, "id", {"a": [[box(0, 0, 4, 4)]]}), "x", "y", Tiling(1 << 42), max_points=100)
+    found = by_key(located.withColumn("task", F.spark_partition_id()), "point")
+    assert all(found[n]["id"] == ["a", None, "a" if n <= 4000 else None][n % 3] for n in range(9000))
+    assert max(Counter(row["task"] for row in found.values()).values()) < 1500
+
+
+def test_the_covered_share_is_estimated_on_awkward_shapes(spark):
+    mast = [[ring((40, 0), (50, 0), (50, 0.001), (40.001, 0.001), (40.001, 10), (40, 10))]]
+    water = [(0, 0, 5, 10), (0, 0, 5, 5), (23, 1, 29, 3), (179, 49, 180, 52), (41, -1, 51, 1), (9, 12, 13, 13)]
+    mask = layer(spark, "name", {str(n): [[box(*sides)]] for n, sides in enumerate(water * 2)})
+    shares = dict(estimated_share(layer(spark, "id", ODD_SHAPES | {"mast": mast}), mask).collect())
+    assert [shares.pop(key) for key in ("bow tie", "open", "spiked")] == [0, 0, 0]
+    assert shares == pytest.approx({"holed": 0.5, "islands": 0.5, "mast": 0.45}, abs=0.01)
 
 
 def test_touching_groups(spark):
