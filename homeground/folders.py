@@ -10,6 +10,9 @@ from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# On an object store a rename is a copy, which mostly means waiting.
+RENAMES_AT_ONCE = 64
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -47,6 +50,14 @@ class Folder:
         if not self._files.rename(self._locate((self / name).path), self._locate((self / new_name).path)):
             raise OSError(f"Could not rename {name} in {self.path}")
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._locate((self / name).path))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write(self, name: str, content: bytes = b"") -> str:
         """Create a small file, failing if it exists, and give its path."""
         path = (self / name).path

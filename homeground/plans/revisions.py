@@ -20,7 +20,6 @@ from homeground.functions.geometry import (
 )
 from homeground.functions.numbers import nan_to_null
 from homeground.functions.wkb import OK, from_wkb
-from homeground.kernels.batches import MAX_DEGREES
 from homeground.operators.joins import join_unique
 from homeground.operators.ranking import first_per_key, latest_per_key, with_next
 from homeground.plans.home_values import (
@@ -41,6 +40,7 @@ from homeground.sources.tables import SCHEMAS, read_table
 
 NEWEST_REVISION = ("revised_at", "revision_id")
 NEWEST_CHANGE = ("revised_at", "change_id")
+BLOCKS_PER_PARTITION = 1_000_000
 
 
 def _as_stored(blocks: DataFrame) -> DataFrame:
@@ -53,11 +53,17 @@ def as_block_changes(revisions: DataFrame) -> DataFrame:
     return _as_stored(revisions.dropna(subset="block_2020")).withColumnRenamed("withdrawn", DELETED).drop("received_at")
 
 
+def by_county(values: DataFrame, id_column: str) -> str:
+    """A partitioning of blocks or tracts that keeps counties together, in as many groups as the values need."""
+    return f"pmod(xxhash64(left({id_column}, 5)), {values.count() // BLOCKS_PER_PARTITION + 1})"
+
+
 def open_block_table(output: Output, values: DataFrame) -> KeyedTable:
     """The stored block table; if there is none yet, it starts from the given values."""
     schema = f"{SCHEMAS['block_values']}, revision_id bigint, revised_at timestamp, tract_2020_id string"
-    table = KeyedTable(output, "revised_block_values", schema, ["block_2020"], NEWEST_REVISION)
-    table.initialise(lambda: _as_stored(values).sortWithinPartitions("block_2020"))
+    partition = by_county(values, "block_2020")
+    table = KeyedTable(output, "revised_block_values", schema, ["block_2020"], NEWEST_REVISION, partition)
+    table.initialise(lambda: _as_stored(values))
     return table
 
 
@@ -88,12 +94,8 @@ def decode_changes(changes: DataFrame) -> DataFrame:
 
 def screen_changes(changes: DataFrame) -> DataFrame:
     """Each boundary change once: in EPSG:4326 if it is usable, else with a `reason` and its bytes."""
-    off_the_globe = F.exists(F.flatten(points_of(to_wgs84("geometry"))), lambda degrees: F.abs(degrees) > MAX_DEGREES)
-    reason = (
-        F.when(F.col("status") != OK, F.concat("status", F.lit(" shape")))
-        .when(F.isnull("srid") | ~F.col("srid").isin(*KNOWN_SRIDS), "unknown reference system")
-        .when(off_the_globe, "coordinates do not fit the reference system")
-    )
+    unreadable = F.when(F.col("status") != OK, F.concat("status", F.lit(" shape")))
+    reason = unreadable.when(F.isnull("srid") | ~F.col("srid").isin(*KNOWN_SRIDS), "unknown reference system")
     usable = F.isnull("reason")
     return (
         decode_changes(changes)

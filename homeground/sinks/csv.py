@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import fnmatch
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StructField
 
-from homeground.folders import Folder
+from homeground.folders import RENAMES_AT_ONCE, Folder
 from homeground.functions.text import plain_number
 from homeground.sources.stored import CSV_DIALECT
 
@@ -37,8 +38,9 @@ def write_quoted_csv(rows: DataFrame, folder: Folder) -> None:
     opening = F.when(F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0, header).otherwise("")
     lines = rows.select(F.concat(opening, F.concat_ws(",", *map(cell, rows.schema))))
     lines.write.option("maxRecordsPerFile", 0).text(folder.path)
-    for shard in fnmatch.filter(folder.names(), "*.txt"):
-        folder.rename(shard, shard.removesuffix(".txt") + ".csv")
+    shards = fnmatch.filter(folder.names(), "*.txt")
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(folder.rename, shards, (shard.removesuffix(".txt") + ".csv" for shard in shards)))
 
 
 def _as_text(field: StructField) -> Column:

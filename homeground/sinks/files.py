@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from homeground.folders import Folder, arrow_file_system
+from homeground.folders import RENAMES_AT_ONCE, Folder, arrow_file_system
 from homeground.kernels.batches import chunks
 from homeground.session import ship_package
 
@@ -44,5 +44,5 @@ def write_files(rows: DataFrame, folder: Folder, encode: Encoder) -> None:
     written = rows.mapInArrow(write, "pending string, final string").collect()
     for parent in {posixpath.dirname(file.final) for file in written}:
         files.create_dir(parent)
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
         list(pool.map(lambda file: files.move(file.pending, file.final), written))

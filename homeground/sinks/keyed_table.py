@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import json
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from homeground.operators.joins import join_summary
+from homeground.folders import Folder
+from homeground.operators.joins import join_summary, never_broadcast
 from homeground.operators.ranking import latest_per_key
 from homeground.session import checkpoint
-from homeground.sinks.output import Output
-from homeground.sources.stored import read_parquet
+from homeground.sinks.output import PUBLISHED, Output, write_parquet
 
 DELETED = "deleted"
-CHANGE_SETS_PER_SUMMARY = 16
+PARTITION, LOCATIONS = "partition", "_locations.json"
+# Partition numbers wrap around here, which bounds the lists of them that the driver handles.
+MAX_PARTITIONS = 4096
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,11 +32,12 @@ def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> D
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """An optional base table plus published sets of changes, which are laid over it on reading.
+    """An optional base table plus the changes to it, which are laid over it on reading.
 
-    An upsert costs as much as its changes, not as much as the table, and is atomic like any
-    publication. Of several changes to a key the one with the greatest `newest` columns wins,
-    whenever it came; without such columns the last one wins. Deletions are kept as changes, so a
+    Both are stored in partitions, by an integer SQL expression on the keys. An upsert reads and rewrites
+    the changes of only the partitions that it touches, and publishes, atomically, a list of where each
+    partition's changes now lie. Of several changes to a key the one with the greatest `newest` columns
+    wins, whenever it came; without such columns the last one wins. Deletions are kept as changes, so a
     late, older change cannot bring a row back.
     """
 
@@ -41,35 +46,45 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     newest: Sequence[str] = ()
+    partition: str = "0"
 
     @property
     def _changes_name(self) -> str:
         return f"{self.name}_changes"
 
     @property
-    def _changes_schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.schema}, {DELETED} boolean")
+    def _changes_schema(self) -> str:
+        return f"{self.schema}, {DELETED} boolean"
+
+    @cached_property
+    def _partition(self) -> Column:
+        """A table keeps the partitioning that it was first given."""
+        if not self.output.has(layout := f"{self.name}_layout"):
+            (version := self.output.next_version(layout)).write("partition", self.partition.encode())
+            version.write(PUBLISHED)
+        stored = self.output.current(layout).read("partition").decode()
+        return F.expr(f"pmod(coalesce({stored}, 0), {MAX_PARTITIONS})").alias(PARTITION)
 
     def initialise(self, build: Callable[[], DataFrame]) -> None:
         """Store the base table, unless an earlier run has. It may lack columns and repeat keys."""
         if not self.output.has(self.name):
-            self.output.publish(self.name, build())
+            self.output.publish(self.name, build(), self._write, {})
 
     def base(self) -> DataFrame:
         """The table as it was before any change."""
-        if self.output.has(self.name):
-            return read_parquet(self.output.current(self.name), self.schema)
-        return self._nothing().drop(DELETED)
-
-    def read(self) -> DataFrame:
-        return apply_changes(self.base(), self.changes(), self.keys)
+        return self._read(self.name, self.schema)
 
     def changes(self) -> DataFrame:
         """The winning change of every changed key, with its `deleted` flag."""
-        versions = self.output.versions(self._changes_name)
-        last_summary = max(len(versions) - 1, 0) // CHANGE_SETS_PER_SUMMARY * CHANGE_SETS_PER_SUMMARY
-        sets = [read_parquet(version, self._changes_schema) for version in versions[last_summary:]]
-        return self._latest(sets) if sets else self._nothing()
+        return self._read(self._changes_name, self._changes_schema)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those of the partitions in which the rows `near` belong."""
+        wanted = None if near is None else self._partitions_of(near)
+        changes = self._read(self._changes_name, self._changes_schema, wanted)
+        if not self.output.has(self.name):
+            return changes.where(f"NOT {DELETED}").drop(DELETED)
+        return apply_changes(self._read(self.name, self.schema, wanted), changes, self.keys)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace all rows of the given keys, or delete them where a `deleted` column is true.
@@ -78,17 +93,17 @@ class KeyedTable:
         """
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        rows = rows.to(self._changes_schema)
+        rows = rows.to(StructType.fromDDL(self._changes_schema))
         if self.newest:
             rows = latest_per_key(rows, self.keys, self.newest)
-        if stored_sets := len(self.output.versions(self._changes_name)):
-            stored = self.changes()
+        if locations := self._locations(self._changes_name):
+            rows = checkpoint(rows)
+            stored = self._read(self._changes_name, self._changes_schema, self._partitions_of(rows))
             rows = checkpoint(self._unseen(rows, stored))
             if rows.isEmpty():
                 return
-            if stored_sets % CHANGE_SETS_PER_SUMMARY == 0:  # Repeat all earlier changes, so reads can start here.
-                rows = self._latest([stored, rows])
-        self.output.publish(self._changes_name, rows)
+            rows = rows.unionByName(never_broadcast(stored).join(rows, list(self.keys), "left_anti"))
+        self.output.publish(self._changes_name, rows, self._write, locations)
 
     def _unseen(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         compared = F.struct(*(self.newest or rows.columns))
@@ -96,12 +111,20 @@ class KeyedTable:
         joined = rows.join(stored.select(*self.keys, compared.alias("_stored")), list(self.keys), "left")
         return joined.where(F.isnull("_stored") | is_news).drop("_stored")
 
-    def _latest(self, sets: list[DataFrame]) -> DataFrame:
-        if len(sets) == 1:
-            return sets[0]
-        numbered = (rows.withColumn("_set", F.lit(number)) for number, rows in enumerate(sets))
-        return latest_per_key(reduce(DataFrame.unionByName, numbered), self.keys, ["_set"]).drop("_set")
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return {f"{PARTITION}={number}" for (number,) in rows.select(self._partition).distinct().collect()}
+
+    def _locations(self, dataset: str) -> dict[str, str]:
+        """For each partition's folder, the version of the dataset that holds it."""
+        return json.loads(self.output.current(dataset).read(LOCATIONS)) if self.output.has(dataset) else {}
+
+    def _write(self, rows: DataFrame, version: Folder, earlier: dict[str, str]) -> None:
+        rows = rows.select("*", self._partition).hint("rebalance", PARTITION)
+        write_parquet(rows.sortWithinPartitions(PARTITION, *self.keys), version, PARTITION)
+        written = {name: posixpath.basename(version.path) for name in version.names() if name.startswith(PARTITION)}
+        version.write(LOCATIONS, json.dumps(earlier | written).encode())
 
-    def _nothing(self) -> DataFrame:
-        empty = self.output.folder.spark.range(0).limit(0)
-        return empty.select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in self._changes_schema))
+    def _read(self, dataset: str, schema: str, wanted: set[str] | None = None) -> DataFrame:
+        folder, locations = self.output.folder / dataset, self._locations(dataset)
+        paths = [(folder / locations[name] / name).path for name in locations if wanted is None or name in wanted]
+        return folder.spark.read.schema(schema).parquet(*paths)

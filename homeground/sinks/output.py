@@ -45,7 +45,7 @@ class Output:
         return [version for version in self.attempts(name) if version.has(PUBLISHED)]
 
     def has(self, name: str) -> bool:
-        return any(version.has(PUBLISHED) for version in self.attempts(name))
+        return any(version.has(PUBLISHED) for version in reversed(self.attempts(name)))
 
     def current(self, name: str) -> Folder:
         for version in reversed(self.attempts(name)):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import struct
 import zipfile
@@ -10,6 +11,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from homeground.folders import Folder
@@ -41,7 +43,10 @@ def short_names(columns: Sequence[str]) -> dict[str, str]:
 
 
 def write_shapefiles(layer: DataFrame, folder: Folder) -> None:
-    """Write a layer of valid shapes under its `short_names`, which `column_names.csv` lists."""
+    """Write a layer of valid shapes under its `short_names`, which `column_names.csv` lists.
+
+    The format cuts text at 254 bytes. Where it does, `<archive>.cut_cells.csv` holds the whole texts.
+    """
     names = short_names(layer.drop("geometry").columns)
 
     def encode(table: pa.Table, stem: str) -> Iterator[tuple[str, bytes]]:
@@ -52,6 +57,9 @@ def write_shapefiles(layer: DataFrame, folder: Folder) -> None:
             for suffix, member in {"shp": shp, "shx": shx, "dbf": dbf, "prj": WGS84_DEFINITION, "cpg": "UTF-8"}.items():
                 archive.writestr(f"{stem}.{suffix}", member)
         yield f"{stem}.zip", content.getvalue()
+        if cut_cells := list(_cut_cells(table.select(list(names)))):
+            csv.writer(report := io.StringIO()).writerows([("record_no", "column_name", "text"), *cut_cells])
+            yield f"{stem}.cut_cells.csv", report.getvalue().encode()
 
     clockwise = shapes.orient(polygons_of(to_wgs84("geometry")), clockwise=True)
     write_files(layer.withColumn("geometry", clockwise), folder, encode)
@@ -64,6 +72,13 @@ def _cut(text: str, max_bytes: int) -> bytes:
     return text.encode()[:max_bytes].decode(errors="ignore").encode()
 
 
+def _cut_cells(table: pa.Table) -> Iterator[tuple[int, str, str]]:
+    for name, column in zip(table.column_names, table.columns):
+        if pa.types.is_string(column.type):
+            for row in pc.indices_nonzero(pc.greater(pc.binary_length(column), MAX_TEXT_BYTES)).to_pylist():
+                yield row + 1, name, column[row].as_py()
+
+
 def _box(points: np.ndarray) -> list[float]:
     return [*points.min(axis=0), *points.max(axis=0)] if len(points) else [0.0] * 4
 

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeground.functions import shapes
+from homeground.functions.geometry import polygons_of
 from homeground.functions.ids import UNKNOWN_STATE, parent_id
+from homeground.kernels.batches import UNITS_PER_DEGREE
 from homeground.operators.joins import having_keys, join_unique
-from homeground.operators.overlay import largest_overlap
+from homeground.operators.overlay import contacts, largest_contact
 from homeground.operators.ranking import latest_per_key
+from homeground.operators.stacks import one_per_stack
+from homeground.operators.tiles import cut_layer
 from homeground.plans.home_values import GROWTH, VALUE, tract_medians, valued, with_tract
-from homeground.plans.layers import PLACE_NAMES, read_metros, read_places
-from homeground.plans.revisions import NEWEST_CHANGE, as_block_changes, open_block_table, screen_changes
+from homeground.plans.layers import PLACE_NAMES, read_metros, read_places, with_polygons
+from homeground.plans.revisions import NEWEST_CHANGE, as_block_changes, by_county, open_block_table, screen_changes
 from homeground.session import checkpoint, side_by_side
 from homeground.sinks.keyed_table import DELETED, KeyedTable
 from homeground.sinks.output import Output
@@ -31,62 +36,67 @@ LATE_AFTER_SECONDS = SECONDS_PER_DAY
 # A value raises an alert beyond this multiple, or this fraction, of its tract's median.
 ALERT_FACTOR = 3
 
+_DAY = f"int(floor(unix_seconds(revised_at) / {SECONDS_PER_DAY}))"
 
-def daily_activity(revisions: DataFrame) -> DataFrame:
-    """Revisions, withdrawals and late arrivals per state and UTC day on which they were made.
 
-    A repeat may come at any time, so every revision id stays in the state store.
+def first_deliveries(output: Output, name: str, revisions: DataFrame, batch_id: int) -> DataFrame:
+    """One row for each revision that no earlier batch has brought; a replayed batch gets the same rows again.
+
+    A repeat may come at any time, so no id is ever forgotten. But copies share the day on which they were
+    made, so ids are stored by that day, and a batch only looks at the days that it has revisions of.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("revised_at") / SECONDS_PER_DAY).cast("int"))
-    return (
-        revisions.select(
-            "revision_id",
-            "withdrawn",
-            day.alias("day"),
-            F.coalesce(parent_id("block_2020", "state"), F.lit(UNKNOWN_STATE)).alias("state_code"),
-            ((F.unix_micros("received_at") - F.unix_micros("revised_at")) / 1e6).alias("delay"),
-        )
-        .dropDuplicates(["revision_id"])
-        .groupBy("day", "state_code")
-        .agg(
-            F.count("*").alias("revisions"),
-            F.count_if("withdrawn").alias("withdrawals"),
-            F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late"),
-            F.floor(F.max("delay")).alias("max_delay_seconds"),
-        )
+    schema = "revision_id bigint, revised_at timestamp, earliness bigint"
+    seen = KeyedTable(output, f"{name}_ids", schema, ["revision_id"], ["earliness"], _DAY)
+    revisions = checkpoint(revisions.dropDuplicates(["revision_id"]))
+    earlier = seen.read(near=revisions).where(F.col("earliness") > -batch_id)
+    seen.upsert(revisions.withColumn("earliness", F.lit(-batch_id)))
+    return revisions.join(earlier, "revision_id", "left_anti")
+
+
+def daily_activity(revisions: DataFrame) -> DataFrame:
+    """Distinct revisions, withdrawals and late arrivals, counted per state and UTC day on which they were made."""
+    delay = (F.unix_micros("received_at") - F.unix_micros("revised_at")) / 1e6
+    state = F.coalesce(parent_id("block_2020", "state"), F.lit(UNKNOWN_STATE))
+    return revisions.groupBy(F.expr(f"date_from_unix_date({_DAY}) AS day"), state.alias("state_code")).agg(
+        F.count("*").alias("revisions"),
+        F.count_if("withdrawn").alias("withdrawals"),
+        F.count_if(delay > LATE_AFTER_SECONDS).alias("late"),
+        F.floor(F.max(delay)).alias("max_delay_seconds"),
     )
 
 
 def value_alerts(revisions: DataFrame, tracts: DataFrame) -> DataFrame:
-    """One row per revision whose value is far from the `tract_avm` of its tract."""
+    """The revisions whose value is far from the `tract_avm` of their tract."""
     value, median = F.col(VALUE), F.col("tract_avm")
     direction = F.when(value > ALERT_FACTOR * median, "high").when(ALERT_FACTOR * value < median, "low")
     return (
         join_unique(with_tract(valued(revisions.where("NOT withdrawn"))), tracts.where(median > 0), ["tract_2020_id"])
-        .select("revision_id", "block_2020", VALUE, "tract_avm", direction.alias("direction"))
+        .select("revision_id", "block_2020", VALUE, "tract_avm", direction.alias("direction"), "revised_at")
         .dropna(subset="direction")
-        .dropDuplicates(["revision_id"])
     )
 
 
-def reassignments(changes: DataFrame, places: DataFrame, metros: DataFrame) -> DataFrame:
-    """Add the metro of the old and of the new shape to one change per place, in a single overlay."""
-    place = "place_2020_id"
+def _with_tile_key(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("tile_key", F.expr("shiftleft(tile.x, 32) + tile.y"))
 
-    def version(shapes: DataFrame, is_new: bool) -> DataFrame:
-        return shapes.select(F.struct(place, F.lit(is_new).alias("is_new")).alias("version"), "geometry")
 
-    versions = version(having_keys(places, changes, place), False).union(version(changes, True))
-    found = (
-        largest_overlap(versions, metros.drop("cbsa_name"), "version", "cbsa_2020_id")
-        .groupBy(f"version.{place}")
-        .agg(
-            F.expr("max(cbsa_2020_id) FILTER (WHERE NOT version.is_new) AS old_cbsa_id"),
-            F.expr("max(cbsa_2020_id) FILTER (WHERE version.is_new) AS new_cbsa_id"),
-            F.expr("max(overlap_area) FILTER (WHERE version.is_new) AS intersection_area"),
-        )
-    )
-    return changes.join(found, place, "left").selectExpr("*", "old_cbsa_id IS DISTINCT FROM new_cbsa_id AS moved")
+class TiledMetros:
+    """The metros, cut into tiles once and stored in tile order, so that a few shapes need only a few pieces."""
+
+    def __init__(self, output: Output, metros: DataFrame) -> None:
+        if not output.has("metro_pieces"):
+            distinct = one_per_stack(metros, "cbsa_2020_id").select("cbsa_2020_id", "depth", "geometry")
+            output.publish("metro_pieces", _with_tile_key(cut_layer(distinct)).orderBy("tile_key"))
+        self._pieces = metros.sparkSession.read.parquet(output.current("metro_pieces").path)
+        sides = self._pieces.selectExpr("min(box.west)", "min(box.south)", "max(box.east)", "max(box.north)").first()
+        self._surroundings = tuple((side or 0) / UNITS_PER_DEGREE + room for side, room in zip(sides, (-1, -1, 1, 1)))
+
+    def assign(self, places: DataFrame) -> DataFrame:
+        """Each place with the `cbsa_2020_id` that it overlaps most and the `overlap_area`, even beyond the globe."""
+        places = places.select("place_2020_id", "geometry")
+        pieces = cut_layer(with_polygons(places, shapes.pressed_into(polygons_of("geometry"), box=self._surroundings)))
+        nearby = having_keys(self._pieces, _with_tile_key(pieces), "tile_key").drop("tile_key")
+        return largest_contact(contacts(pieces, nearby), "place_2020_id", "cbsa_2020_id").drop("candidates")
 
 
 def stream_tract_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,7 +106,7 @@ def stream_tract_values(spark: SparkSession, data_dir: str, output_dir: str | No
     `revised_tract_values`.
     """
     output, values, tract = Output.at(spark, output_dir), read_table(spark, data_dir, "block_values"), "tract_2020_id"
-    tracts = KeyedTable(output, "revised_tract_values", TRACTS_SCHEMA, [tract])
+    tracts = KeyedTable(output, "revised_tract_values", TRACTS_SCHEMA, [tract], partition=by_county(values, tract))
 
     def summarise(rows: DataFrame) -> DataFrame:
         return tract_medians(rows, F.count("*").alias("block_rows"))
@@ -109,7 +119,7 @@ def stream_tract_values(spark: SparkSession, data_dir: str, output_dir: str | No
         changes = as_block_changes(revisions)
         blocks.upsert(changes)
         touched = changes.select(tract).distinct()
-        medians = summarise(checkpoint(having_keys(blocks.read(), changes, tract)))
+        medians = summarise(checkpoint(having_keys(blocks.read(near=changes), changes, tract)))
         tracts.upsert(medians.join(touched, tract, "right").withColumn(DELETED, F.isnull("block_rows")))
 
     catch_up(stream_table(spark, data_dir, "block_revisions").writeStream.foreachBatch(update), output, tracts.name)
@@ -122,10 +132,19 @@ def stream_revision_activity(spark: SparkSession, data_dir: str, output_dir: str
     A revision is late if it arrives more than a day after it was made. Keeps `revision_activity`.
     """
     output = Output.at(spark, output_dir)
-    counts = KeyedTable(output, "revision_activity", ACTIVITY_SCHEMA, ["day", "state_code"])
-    updates = daily_activity(stream_table(spark, data_dir, "block_revisions")).writeStream.outputMode("update")
-    catch_up(updates.foreachBatch(lambda changed, _batch_id: counts.upsert(changed)), output, counts.name)
-    return counts.read()
+    keys, schema = ["day", "state_code"], f"{ACTIVITY_SCHEMA}, batch_id bigint"
+    counts = KeyedTable(output, "revision_activity", schema, keys, ["batch_id"], "unix_date(day)")
+
+    def add(revisions: DataFrame, batch_id: int) -> None:
+        """Counts that a replayed batch adds a second time are not newer than the stored ones, and are dropped."""
+        added = checkpoint(daily_activity(first_deliveries(output, counts.name, revisions, batch_id)))
+        both = counts.read(near=added).drop("batch_id").join(added, keys, "left_semi").unionByName(added)
+        sums = (F.sum(name).alias(name) for name in ("revisions", "withdrawals", "late"))
+        totals = both.groupBy(*keys).agg(*sums, F.max("max_delay_seconds").alias("max_delay_seconds"))
+        counts.upsert(totals.withColumn("batch_id", F.lit(batch_id)))
+
+    catch_up(stream_table(spark, data_dir, "block_revisions").writeStream.foreachBatch(add), output, counts.name)
+    return counts.read().drop("batch_id")
 
 
 def stream_value_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -140,32 +159,36 @@ def stream_value_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
         output.publish("alert_baseline", tracts.selectExpr("tract_2020_id", "avm_2023 AS tract_avm"))
     baseline = read_parquet(output.current("alert_baseline"), "tract_2020_id string, tract_avm double")
 
-    def raised(before: int | None = None) -> DataFrame:
-        batches = published_batches(output, "value_alerts", before)
-        return spark.read.schema(ALERTS_SCHEMA).parquet(*(batch.path for batch in batches))
-
     def append(revisions: DataFrame, batch_id: int) -> None:
-        alerts = value_alerts(revisions, baseline).join(raised(before=batch_id), "revision_id", "left_anti")
-        output.publish(batch_dataset("value_alerts", batch_id), alerts)
+        alerts = first_deliveries(output, "value_alerts", value_alerts(revisions, baseline), batch_id)
+        output.publish(batch_dataset("value_alerts", batch_id), alerts.drop("revised_at"))
 
     catch_up(stream_table(spark, data_dir, "block_revisions").writeStream.foreachBatch(append), output, "value_alerts")
-    return raised()
+    batches = published_batches(output, "value_alerts")
+    return spark.read.schema(ALERTS_SCHEMA).parquet(*(batch.path for batch in batches))
 
 
 def stream_metro_assignment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reassign places to metros as redrawn boundaries arrive, and tell which of them moved.
 
     One row per place with a usable change. Keeps `metro_reassignments`; the screened feed is under
-    `boundary_feed`.
+    `boundary_feed`. The first run fixes the metros as `metro_pieces` and the old assignment as `original_metros`.
     """
     output = Output.at(spark, output_dir)
-    assignments = KeyedTable(output, "metro_reassignments", REASSIGNMENT_SCHEMA, ["place_2020_id"], NEWEST_CHANGE)
-    places, metros = read_places(spark, data_dir), read_metros(spark, data_dir)
+    place, by_state = "place_2020_id", "try_cast(left(place_2020_id, 2) AS int)"
+    assignments = KeyedTable(output, "metro_reassignments", REASSIGNMENT_SCHEMA, [place], NEWEST_CHANGE, by_state)
+    metros = TiledMetros(output, read_metros(spark, data_dir))
+    if not output.has("original_metros"):
+        output.publish("original_metros", checkpoint(metros.assign(read_places(spark, data_dir))).orderBy(place))
+    original = read_parquet(output.current("original_metros"), "place_2020_id string, cbsa_2020_id string")
 
     def update(feed: DataFrame, batch_id: int) -> None:
         usable = output.screen(batch_dataset("boundary_feed", batch_id), screen_changes(feed))
-        latest = latest_per_key(usable, ["geoid"], NEWEST_CHANGE)
-        assignments.upsert(reassignments(checkpoint(latest).withColumnsRenamed(PLACE_NAMES), places, metros))
+        latest = checkpoint(latest_per_key(usable, ["geoid"], NEWEST_CHANGE)).withColumnsRenamed(PLACE_NAMES)
+        old = having_keys(original, latest, place).toDF(place, "old_cbsa_id")
+        new = metros.assign(latest).toDF(place, "new_cbsa_id", "intersection_area")
+        compared = latest.drop("geometry").join(old, place, "left").join(new, place, "left")
+        assignments.upsert(compared.selectExpr("*", "old_cbsa_id IS DISTINCT FROM new_cbsa_id AS moved"))
 
     changes = stream_table(spark, data_dir, "place_revisions")
     catch_up(changes.writeStream.foreachBatch(update), output, assignments.name)

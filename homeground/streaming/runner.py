@@ -19,9 +19,7 @@ def batch_dataset(name: str, batch_id: int) -> str:
     return f"{name}/batch-{batch_id:08d}"
 
 
-def published_batches(output: Output, name: str, before: int | None = None) -> list[Folder]:
-    """The folders that together hold each row of an append-only dataset once, or those `before` a batch."""
+def published_batches(output: Output, name: str) -> list[Folder]:
+    """The folders that together hold each row of an append-only dataset once."""
     shares = [f"{name}/{entry}" for entry in (output.folder / name).names()]
-    if before is not None:
-        shares = [share for share in shares if share < batch_dataset(name, before)]
     return [output.current(share) for share in shares if output.has(share)]

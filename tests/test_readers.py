@@ -11,8 +11,11 @@ from collections import defaultdict
 
 import pytest
 
+from homeground.functions.geometry import WEB_MERCATOR, polygon_area
 from homeground.plans import downloads, revisions, survey, value_statistics
 from homeground.sinks.output import Output
+from homeground.sources.crosswalk_files import parse_crosswalk_files
+from homeground.sources.shapefiles import parse_shapefiles
 from tests import brute_force as brute
 from tests.brute_force import box, ring
 from tests.plain_formats import (
@@ -25,7 +28,9 @@ from tests.plain_formats import (
     wkb,
     zipped,
 )
-from tests.support import assert_same_rows, by_key, moment, polygons, rows_of
+from tests.support import assert_same_rows, by_key, frame, moment, polygons, rows_of
+
+FILES = "file_path string, content binary"
 
 
 def as_files(contents):
@@ -182,6 +187,37 @@ def test_odd_shapefiles(spark, tables, tmp_path):
     assert quarantined(spark, tmp_path, "shapefile_records", "file_path") == {(path,) for path in broken}
 
 
+def test_every_layer_of_an_archive_is_read_in_its_own_reference_system(spark):
+    def layer(name, definition, *rings):
+        members = shapefile([(False, name, [each[::-1]]) for each in rings], "latin-1") | {"layer.prj": definition}
+        return {path.replace("layer", name): content for path, content in members.items()}
+
+    metres = box(0, 0, 111319.49079327357, 111325.14286638486)
+    both = layer("a", 'GEOGCS["NAD83"]', box(0, 0, 2, 2), box(2500, 0, 2503, 1))
+    both |= layer("b", 'PROJCS["WGS_1984_Web_Mercator_Auxiliary_Sphere",GEOGCS["GCS_WGS_1984"]]', metres)
+    unknown = {"old.zip": 'GEOGCS["GCS_North_American_1927"]', "utm.zip": 'PROJCS["NAD_1983_UTM_Zone_10N"]'}
+    archives = {"both.zip": both} | {name: layer("a", definition, metres) for name, definition in unknown.items()}
+    files = frame(spark, [(name, zipped(members)) for name, members in archives.items()], FILES)
+
+    found = parse_shapefiles(files).select("file_path", "record_no", "layer", polygon_area("geometry"), "reason")
+    found = sorted(found.collect())
+    assert [row[1:4] for row in found[:3]] == [(1, "a", 4), (2, "a", 3), (3, "b", pytest.approx(1))]
+    assert [row.file_path for row in found[3:] if "unknown reference" in row.reason] == list(unknown)
+    projected = parse_shapefiles(files, WEB_MERCATOR).where("layer = 'b'").first().geometry
+    assert (projected.srid, *brute.extent(projected.polygons)) == pytest.approx((3857, *brute.extent([[metres]])))
+
+
+def test_crosswalk_columns_can_be_found_by_their_names(spark):
+    shards = [
+        ("xwalk2022_a.csv", b'"Block",extra,IntPtLon,county\nlabels\n1000,"x,y",-105.5,08043\ncut,off'),
+        ("xwalk2022_b.csv", b"names\nlabels\n08044,0201.00,2000,08,11810,CO,Example,5,1"),
+    ]
+    lines = parse_crosswalk_files(frame(spark, shards, FILES), by_header=True).orderBy("file_path", "line_no")
+    assert lines.select("county", "block", "intptlon", "pop20", "reason").collect() == [
+        ("08043", "1000", -105.5, None, None), (*[None] * 4, "wrong number of fields"), ("08044", "2000", None, 5, None)
+    ]
+
+
 def test_shapefiles_of_the_sample_keep_every_live_record_and_its_coordinates(spark, sample):
     result = by_key(downloads.read_shapefile_archives(spark, sample.path), "file_path", "record_no")
     for path, archive in sound_archives(sample.rows("boundary_files")):
@@ -236,7 +272,7 @@ def test_reprojecting_and_merging_boundary_changes(spark, tables, tmp_path):
         change(4, "kept", wkb(metres)[:20], day=9),
         change(5, "new", wkb([[box(0, 0, 3, 3)]]), 4326, name="first"),
         change(6, "new", wkb([]), name="second"),
-        change(7, "kept", wkb(metres), 4326),
+        change(7, "vast", wkb([[box(2500, 0, 9000, 2)]]), 4326),
     ]
     old = [
         {"geoid": "redrawn", "namelsad": "Old", "stusps": "AA", "geometry": {"srid": 4269, "polygons": []}},
@@ -244,7 +280,8 @@ def test_reprojecting_and_merging_boundary_changes(spark, tables, tmp_path):
     ]
     data = tables(place_shapes=old, place_revisions=changes * 2)
     converted = by_key(revisions.reproject_boundaries(spark, data.path), "change_id")
-    assert set(converted) == {1, 2, 5, 6} and list(converted[1].values())[2:] == pytest.approx([3857, 5, 1, 0, 0, 1, 1])
+    assert set(converted) == {1, 2, 5, 6, 7}
+    assert list(converted[1].values())[2:] == pytest.approx([3857, 5, 1, 0, 0, 1, 1])
 
     for _ in range(2):
         merged = rows_of(revisions.merge_place_revisions(spark, data.path, str(tmp_path)))
@@ -252,9 +289,10 @@ def test_reprojecting_and_merging_boundary_changes(spark, tables, tmp_path):
             ("kept", None, "AA", "kept", None, None, None),
             ("new", "second", "BB", "inserted", 6, 0, 0),
             ("redrawn", "Old", "BB", "updated", 1, 5, pytest.approx(1)),
+            ("vast", None, "BB", "inserted", 7, 5, 13_000),
         ]
         assert len(Output.at(spark, str(tmp_path)).attempts("revised_places_changes")) == 1
-    assert quarantined(spark, tmp_path, "boundary_changes", "change_id") == {(3,), (4,), (7,)}
+    assert quarantined(spark, tmp_path, "boundary_changes", "change_id") == {(3,), (4,)}
 
 
 def test_decoded_sample_shapes_encode_back_to_the_same_bytes(spark, sample, tmp_path):

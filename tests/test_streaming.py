@@ -1,17 +1,23 @@
 """Each stream gets its feed shuffled, in several deliveries, and is made to repeat a batch."""
 
+import datetime
 import io
 import random
 import zipfile
 from collections import Counter
+from fractions import Fraction
 
+import pyarrow.parquet as pq
 import pytest
 
 from homeground.plans import revisions as batch
+from homeground.sinks.keyed_table import KeyedTable
 from homeground.sinks.output import Output
 from homeground.streaming import downloads, revisions
-from tests.plain_formats import block_lines
-from tests.support import assert_same_rows, by_key, rows_of, write_tables
+from tests.brute_force import box, ring
+from tests.plain_formats import block_lines, wkb
+from tests.support import assert_same_rows, by_key, geometry, moment, rows_of, write_tables
+from tests.test_readers import change
 
 
 @pytest.fixture
@@ -111,3 +117,50 @@ def test_metro_reassignment(spark, sample, deliver, tmp_path):
     assert_same_rows(
         deliver(revisions.stream_metro_assignment, "place_revisions", "place_shapes", "cbsa_shapes"), expected
     )
+
+
+def test_a_shape_that_reaches_beyond_the_globe_still_gets_its_metro(spark, tables):
+    metros = [{"geoid": key, "name": key, "geometry": geometry([[box(x, 0, x + 1, 1)]])} for x, key in enumerate("ab")]
+    wedge = ring((0.5, 0), (5000.5, 0), (5000.5, 2500))
+    data = tables(cbsa_shapes=metros, place_revisions=[change(1, "far", wkb([[wedge]]), 4326)])
+    (found,) = revisions.stream_metro_assignment(spark, data.path).collect()
+    assert found == ("far", 1, None, "b", pytest.approx(0.5), True)
+
+
+@pytest.mark.parametrize(
+    ("job", "last_rows"),
+    [
+        (revisions.stream_revision_activity, [(datetime.date(2024, 6, 5), "05", 2, 1, 1, 90_000)]),
+        (revisions.stream_value_alerts, [(10, "050010001000001", 301.0, 100.0, "high")]),
+        (revisions.stream_tract_values, [("05001000100", 2, 200.0, None)]),
+    ],
+    ids=["activity", "alerts", "tracts"],
+)
+def test_a_batch_reads_no_more_as_history_grows(spark, tables, tmp_path, monkeypatch, job, last_rows):
+    """Each day brings corrections for another county, and repeats those of the day before."""
+
+    def corrections(day):
+        made = {"revised_at": moment(day), "received_at": moment(day + 1), "withdrawn": False}
+        late = {"received_at": moment(day + 1, hour=1), "withdrawn": True}
+        return [
+            made | {"revision_id": 2 * day, "block_2020": f"{day:02}0010001000001", "p50_avm_202312": 301.0},
+            made | late | {"revision_id": 2 * day + 1, "block_2020": f"{day:02}0010001000002"},
+        ]
+
+    def counting_read(table, dataset, schema, wanted=None):
+        rows = read(table, dataset, schema, wanted)
+        if wanted is not None:
+            stored_rows_read[-1] += sum(pq.read_metadata(path).num_rows for path in rows.inputFiles())
+        return rows
+
+    read, stored_rows_read, days = KeyedTable._read, [], range(1, 6)
+    monkeypatch.setattr(KeyedTable, "_read", counting_read)
+    monkeypatch.setattr(batch, "BLOCKS_PER_PARTITION", Fraction(1, 100))
+    blocks = [f"{day:02}001000100000{n}" for day in days for n in (1, 2, 3)]
+    tables(block_values=[{"block_2020": block, "p50_avm_202312": 100.0} for block in blocks])
+    for day in days:
+        stored_rows_read.append(0)
+        data = tables(block_revisions=corrections(day) + corrections(max(day - 1, 1)))
+        result = job(spark, data.path, str(tmp_path / "out"))
+    assert len(set(stored_rows_read[1:])) == 1 and stored_rows_read[-1] > 0
+    assert sorted(result.collect())[len(days) - 1 :] == last_rows

@@ -13,7 +13,6 @@ from pyspark import TaskContext
 from homeground.folders import Folder
 from homeground.functions.geometry import GEOMETRY
 from homeground.plans import exports
-from homeground.sinks import keyed_table
 from homeground.sinks.csv import write_csv, write_quoted_csv
 from homeground.sinks.files import write_files
 from homeground.sinks.geoparquet import write_geoparquet
@@ -25,7 +24,7 @@ from homeground.sources.stored import read_csv, read_geoparquet
 from homeground.sources.tables import read_downloads
 from tests import brute_force as brute
 from tests.brute_force import box
-from tests.support import assert_same_rows, by_key, close, frame, geometry, polygons, rows_of
+from tests.support import assert_same_rows, by_key, close, frame, geometry, layer, polygons, rows_of
 
 AWKWARD_SCHEMA = "id string, name string, amount double, count bigint"
 AWKWARD_ROWS = [
@@ -161,9 +160,8 @@ def test_a_stopped_publication_leaves_the_previous_version_current(spark, folder
         output.current("letters")
 
 
-def test_keyed_table_keeps_the_newest_change_through_summaries(spark, folder, monkeypatch):
-    monkeypatch.setattr(keyed_table, "CHANGE_SETS_PER_SUMMARY", 2)
-    table = KeyedTable(Output(folder), "things", "key string, version int", ["key"], ["version"])
+def test_keyed_table_keeps_the_newest_change_in_every_partition(spark, folder):
+    table = KeyedTable(Output(folder), "things", "key string, version int", ["key"], ["version"], "ascii(key) % 2")
     table.initialise(lambda: frame(spark, [("a",), ("a",), ("b",), ("c",), ("c",), (None,)], "key string"))
     batches = [
         [("a", 2, False), ("a", 1, True)], [("b", 5, True)], [("d", 1, False)], [("b", 4, False), ("a", 3, False)]
@@ -172,3 +170,11 @@ def test_keyed_table_keeps_the_newest_change_through_summaries(spark, folder, mo
         table.upsert(frame(spark, batch, "key string, version int, deleted boolean"))
     assert sorted(table.read().collect(), key=str) == [("a", 3), ("c", None), ("c", None), ("d", 1), (None, None)]
     assert len(table.output.attempts("things_changes")) == len(batches)
+    reopened = KeyedTable(Output(folder), "things", "key string, version int", ["key"], ["version"])
+    assert reopened.read(near=frame(spark, [("e",)], "key string")).select("key").distinct().count() == 2
+
+
+def test_text_that_a_shapefile_cuts_is_reported_whole(spark, folder):
+    write_shapefiles(layer(spark, "name", {"short": None, "é" * 200: None}).coalesce(1), folder)
+    (report,) = (name for name in folder.names() if name.endswith(".cut_cells.csv"))
+    assert folder.read(report).decode().split() == ["record_no,column_name,text", "2,name," + "é" * 200]
