@@ -23,6 +23,7 @@ from homeground.functions.geometry import (
 )
 from homeground.operators.borders import thin_shared_borders
 from homeground.operators.checks import no_rows, require, run_checks
+from homeground.operators.joins import never_broadcast
 from homeground.operators.ranking import first_per_key
 from homeground.plans.layers import (
     METRO_ATTRIBUTES,
@@ -65,17 +66,17 @@ def without_land(land: DataFrame) -> DataFrame:
 
 
 def _proven_valid(layer: DataFrame) -> DataFrame:
-    """Checkpoint a layer that should be valid already. If it is not, repair it and insist that this helped."""
+    """Checkpoint a layer that should be valid, with each shape's `fault`. If any has one, repair it and insist."""
     broken = F.isnotnull("fault") & F.isnotnull("geometry")
     layer = checkpoint(layer.withColumn("fault", _fault()))
     if layer.where(broken).count():
         layer = checkpoint(made_valid(layer).withColumn("fault", _fault()))
         require(run_checks(layer, [no_rows("invalid_shapes", broken)]))
-    return layer.drop("fault")
+    return layer
 
 
 def write_land_layer(output: Output, places: DataFrame, water: DataFrame) -> DataFrame:
-    """Store the places' thinned, valid land and list the places with none."""
+    """Store the places' thinned, valid land, with the `fault` that validation found, and list the places with none."""
     land = _proven_valid(thinned(land_of(places, water).fillna(0.0, ["area_before", "area"]), known_valid=True))
     layer = land.where(F.col("area") > NEGLIGIBLE).withColumnRenamed("area", "land_area").drop("area_before", "met")
     written, _ = side_by_side(
@@ -226,7 +227,7 @@ def simplify_shared_borders(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = places.withColumn("fault", _fault()).where("fault IS NULL")
     before = places.select("place_2020_id", point_count("geometry").alias("points_before"))
     after = thin_shared_borders(valid, "place_2020_id", THINNING_TOLERANCE)
-    return _thinning_report(after.join(before, "place_2020_id"))
+    return _thinning_report(never_broadcast(after).join(before, "place_2020_id"))
 
 
 JOBS = (

@@ -81,8 +81,8 @@ def with_validity(layer: DataFrame) -> DataFrame:
 
 
 def land_report(land: DataFrame, without_land: DataFrame) -> DataFrame:
-    """Checks on the stored land layer and the list of places that are missing from it."""
-    validity = run_checks(with_validity(land), [checks.no_rows("invalid_land_shapes", F.isnotnull("fault"))])
+    """Checks on the stored land layer, given with each shape's `fault`, and the places that are missing from it."""
+    validity = run_checks(land, [checks.no_rows("invalid_land_shapes", F.isnotnull("fault"))])
     return validity.union(run_checks(without_land, [checks.no_rows("places_without_land", F.lit(True))]))
 
 

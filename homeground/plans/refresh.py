@@ -6,9 +6,11 @@ from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homeground.functions.geometry import to_wkt
 from homeground.operators.checks import require
+from homeground.operators.joins import never_broadcast
 from homeground.plans import boundaries, exports, home_values, survey
 from homeground.plans.affordability import write_raw_ratios
 from homeground.plans.layers import (
@@ -20,13 +22,13 @@ from homeground.plans.layers import (
     read_water,
 )
 from homeground.plans.maps import write_map_layer
-from homeground.plans.quality import NATIONAL, Expectations, land_report, release_report, rollup_report, with_validity
+from homeground.plans.quality import NATIONAL, Expectations, land_report, release_report, rollup_report
 from homeground.plans.ratios import CLASSIFIED_SCHEMA, classify, raw_ratios
 from homeground.session import side_by_side
 from homeground.sinks.geoparquet import write_geoparquet
 from homeground.sinks.output import PUBLISHED, Output
 from homeground.sources.stored import read_csv, read_geoparquet, read_parquet
-from homeground.sources.tables import read_table
+from homeground.sources.tables import files_digest, read_table
 
 RUNS = "refresh_runs"
 REPORT_SCHEMA = "stage string, check_name string, observed double, passed boolean"
@@ -47,8 +49,8 @@ class Refresh:
         )
 
     def tidy_survey(self) -> None:
-        for table in survey.SURVEY_TABLES:
-            survey.write_survey_table(self.output, read_table(self.spark, self.data_dir, "survey_responses"), table)
+        responses = read_table(self.spark, self.data_dir, "survey_responses")
+        survey.write_survey_tables(self.output, responses, *survey.SURVEY_TABLES)
 
     def prepare_boundaries(self) -> None:
         places, metros, water = (read(self.spark, self.data_dir) for read in (read_places, read_metros, read_water))
@@ -59,21 +61,25 @@ class Refresh:
         )
 
     def compute_ratios(self) -> None:
-        land, metros = self._land(), read_geoparquet(self.output.current("metro_boundaries"), METRO_ATTRIBUTES)
+        land = read_geoparquet(self.output.current("place_land_boundaries"), PLACE_ATTRIBUTES)
+        metros = read_geoparquet(self.output.current("metro_boundaries"), METRO_ATTRIBUTES)
         incomes, values = (read_csv(self.output.current(table.dataset), table.schema) for table in survey.SURVEY_TABLES)
         ratios = raw_ratios(assign_metros(land, metros), incomes, values, self._place_values())
         ratios = write_raw_ratios(self.output, ratios)
-        layer = classify(ratios).join(land.select("place_2020_id", "geometry"), "place_2020_id")
+        layer = classify(ratios).join(never_broadcast(self._stored_land("geometry binary")), "place_2020_id")
         self.output.publish("place_affordability", layer, write_geoparquet)
 
     def check(self) -> None:
         tracts = read_csv(self.output.current("tract_home_values"), home_values.TRACT_VALUES_SCHEMA)
         conflicts = read_parquet(self.output.current("place_name_conflicts"), home_values.NAME_CONFLICTS_SCHEMA)
         landless = read_parquet(self.output.current("places_without_land"), boundaries.LANDLESS_SCHEMA)
+        faults = self._stored_land("fault string").withColumn("has_shape", F.lit(True))
+        released = read_parquet(self.output.current("place_affordability"), CLASSIFIED_SCHEMA)
+        released = released.join(faults, "place_2020_id", "left")
         reports = (
             rollup_report(self._place_values(), tracts, conflicts, self.expect).selectExpr("'roll-ups' AS stage", "*"),
-            land_report(self._land(), landless).selectExpr("'boundaries' AS stage", "*"),
-            release_report(with_validity(self.classified()), self.expect).selectExpr("'release' AS stage", "*"),
+            land_report(faults, landless).selectExpr("'boundaries' AS stage", "*"),
+            release_report(released, self.expect).selectExpr("'release' AS stage", "*"),
         )
         self.output.publish("stage_checks", reduce(DataFrame.unionByName, reports))
 
@@ -89,8 +95,9 @@ class Refresh:
     def classified(self) -> DataFrame:
         return read_geoparquet(self.output.current("place_affordability"), CLASSIFIED_SCHEMA)
 
-    def _land(self) -> DataFrame:
-        return read_geoparquet(self.output.current("place_land_boundaries"), PLACE_ATTRIBUTES)
+    def _stored_land(self, column: str) -> DataFrame:
+        """One column of the land layer as it is stored. Its shapes were validated when it was written."""
+        return read_parquet(self.output.current("place_land_boundaries"), f"place_2020_id string, {column}")
 
     def _place_values(self) -> DataFrame:
         return read_csv(self.output.current("place_home_values"), home_values.PLACE_VALUES_SCHEMA)
@@ -107,8 +114,8 @@ def full_refresh(
 ) -> DataFrame:
     """Run every stage from the raw inputs to the published files, on the places' thinned land.
 
-    If the last run in `output_dir` did not finish, its finished stages are skipped, unless
-    `start_over` is set, as it should be after correcting the inputs. With `stop_on_failed_checks`
+    If the last run in `output_dir` did not finish, those of its finished stages are skipped whose input
+    files and earlier stages are still the same, unless `start_over` is set. With `stop_on_failed_checks`
     a failed check raises `ChecksFailed` before anything is exported.
     """
     output = Output.at(spark, output_dir)
@@ -118,20 +125,33 @@ def full_refresh(
     if not resume:
         run.write("started")
 
-    def once(stage: Callable[[], None]) -> None:
-        if not run.has(stage.__name__):
-            stage()
-            run.write(stage.__name__)
-
-    independent = (refresh.prepare_boundaries, refresh.roll_up_values, refresh.tidy_survey)
-    side_by_side(spark, *(partial(once, stage) for stage in independent))
-    once(refresh.compute_ratios)
+    def once(stage: Callable[[], None], *inputs: str) -> str:
+        """Run a stage unless its last attempt finished on these inputs; give the name of the attempt that counts."""
+        record, attempts = "\n".join(inputs).encode(), Output(run).attempts(stage.__name__)
+        if attempts and attempts[-1].has(PUBLISHED) and attempts[-1].read("inputs") == record:
+            return attempts[-1].uri
+        attempt = Output(run).next_version(stage.__name__)
+        attempt.write("inputs", record)
+        stage()
+        attempt.write(PUBLISHED)
+        return attempt.uri
+
+    def once_on_tables(stage: Callable[[], None], *tables: str) -> str:
+        return once(stage, files_digest(spark, data_dir, tables))
+
+    independent = {
+        refresh.prepare_boundaries: ["place_shapes", "cbsa_shapes", "water_shapes", "county_list"],
+        refresh.roll_up_values: ["block_values", "block_crosswalk"],
+        refresh.tidy_survey: ["survey_responses"],
+    }
+    prepared = side_by_side(spark, *(partial(once_on_tables, stage, *tables) for stage, tables in independent.items()))
+    ratios = once(refresh.compute_ratios, *prepared)
     if stop_on_failed_checks:
         refresh.check()
         require(read_parquet(output.current("stage_checks"), REPORT_SCHEMA))
-        once(refresh.publish)
+        once(refresh.publish, ratios)
     else:
-        side_by_side(spark, partial(once, refresh.publish), partial(once, refresh.check))
+        side_by_side(spark, partial(once, refresh.publish, ratios), refresh.check)
     run.write(PUBLISHED)
     return refresh.classified().withColumn("wkt", to_wkt("geometry")).drop("geometry")
 

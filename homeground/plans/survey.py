@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from homeground.functions.ids import METRO_ID_WIDTH, PLACE_ID_WIDTH
 from homeground.operators.ranking import latest_per_key
-from homeground.session import side_by_side
+from homeground.session import checkpoint, side_by_side
 from homeground.sinks.csv import write_csv
 from homeground.sinks.output import Output
 from homeground.sources.stored import read_csv
@@ -71,15 +72,22 @@ def latest_estimates(screened: DataFrame) -> DataFrame:
     return latest_per_key(area_records(screened), ["table_code", "area_id"], NEWEST_RECORD)
 
 
-def write_survey_table(output: Output, responses: DataFrame, table: SurveyTable) -> DataFrame:
-    """Store one table's estimates as CSV and set its unusable responses aside."""
-    screened = screen_responses(responses, (table,))
-    written, _ = side_by_side(
-        responses.sparkSession,
-        lambda: output.publish(table.dataset, table.pick(latest_estimates(screened)), write_csv),
-        lambda: output.quarantine(table.dataset, rejected_responses(screened)),
-    )
-    return read_csv(written, table.schema)
+def write_survey_tables(output: Output, responses: DataFrame, *tables: SurveyTable) -> list[DataFrame]:
+    """Store each table's estimates as CSV and set its unusable responses aside."""
+    screened = screen_responses(responses, tables)
+    if len(tables) > 1:
+        screened = checkpoint(screened)
+
+    def write(table: SurveyTable) -> DataFrame:
+        own = screened.where(F.col("table_code") == table.code)
+        written, _ = side_by_side(
+            responses.sparkSession,
+            lambda: output.publish(table.dataset, table.pick(latest_estimates(own)), write_csv),
+            lambda: output.quarantine(table.dataset, rejected_responses(own)),
+        )
+        return read_csv(written, table.schema)
+
+    return side_by_side(responses.sparkSession, *(partial(write, table) for table in tables))
 
 
 def metro_incomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,7 +95,8 @@ def metro_incomes(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Writes `metro_incomes` (CSV) and `metro_incomes_quarantine`.
     """
-    return write_survey_table(Output.at(spark, output_dir), read_table(spark, data_dir, "survey_responses"), INCOMES)
+    responses = read_table(spark, data_dir, "survey_responses")
+    return write_survey_tables(Output.at(spark, output_dir), responses, INCOMES)[0]
 
 
 def place_survey_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,7 +106,7 @@ def place_survey_values(spark: SparkSession, data_dir: str, output_dir: str | No
     `place_survey_values` (CSV) and `place_survey_values_quarantine`.
     """
     responses = read_table(spark, data_dir, "survey_responses")
-    return write_survey_table(Output.at(spark, output_dir), responses, HOME_VALUES)
+    return write_survey_tables(Output.at(spark, output_dir), responses, HOME_VALUES)[0]
 
 
 JOBS = (metro_incomes, place_survey_values)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def files_digest(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A value that changes if any file of the tables is added, removed, moved or rewritten. No content is read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([f"{data_dir}/{name}.parquet" for name in names]).coalesce(1)
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan with too few splits, ahead of work that is heavy per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

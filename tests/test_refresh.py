@@ -8,7 +8,8 @@ from homeground.plans.refresh import Refresh, full_refresh
 from homeground.sinks.output import Output
 from homeground.sources.stored import read_geoparquet
 from tests import brute_force as brute
-from tests.support import assert_same_rows, by_key, polygons
+from tests.odd_world import survey_response
+from tests.support import assert_same_rows, by_key, geometry, polygons
 
 EXPORTS = ("places_geojson", "places_shapefile", "data_dictionary", "map_layer")
 
@@ -41,3 +42,20 @@ def test_a_stopped_and_a_refused_run_resume_to_the_right_rows(spark, world, tabl
     assert_same_rows(
         list(result.values()), tables(place_shapes=list(land.values()), **unchanged).expected("place_affordability")
     )
+
+
+def test_only_the_stages_behind_a_changed_input_are_redone(spark, tables, tmp_path):
+    shape, output_dir = geometry([[brute.box(0, 0, 0.1, 0.1)]]), str(tmp_path / "out")
+    data = tables(
+        place_shapes=[{"geoid": "0100001", "stusps": "AA", "geometry": shape}],
+        cbsa_shapes=[{"geoid": "10000", "name": "A", "geometry": shape}],
+        survey_responses=[
+            survey_response(1, "B19013", {"10000": "100"}), survey_response(2, "B25077", {"0100001": "300"})
+        ],
+    )
+    with pytest.raises(ChecksFailed):
+        full_refresh(spark, data.path, output_dir, stop_on_failed_checks=True)
+    tables(survey_responses=[survey_response(3, "B19013", {"10000": "50"})])
+    assert [row.census_income_ratio for row in full_refresh(spark, data.path, output_dir).collect()] == [6]
+    datasets = ("place_home_values", "place_land_boundaries", "metro_incomes", "place_affordability")
+    assert [len(Output.at(spark, output_dir).versions(name)) for name in datasets] == [1, 1, 2, 2]
