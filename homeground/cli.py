@@ -34,7 +34,7 @@ def find_jobs() -> dict[str, Job]:
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="homeground", description="Run housing analytics jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="homeground", description="Run analytics jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
@@ -66,8 +66,8 @@ def run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str, **opt
     return Output.at(spark, output_dir).publish(f"results/{job.__name__}", result)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    jobs = jobs or find_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     first, further, data_dir, output_dir = (options.pop(key) for key in ("job", "also", "data_dir", "output_dir"))
     spark = build_session()

@@ -23,7 +23,8 @@ def k_means(rows: DataFrame, features: Sequence[str], clusters: int, name: str)
     """Add the cluster of each row, numbered from 1 by rising mean of the first feature.
 
     Lloyd passes run over the whole table until nearly all rows are nearest to their own cluster's
-    mean. There are fewer clusters only if there are fewer distinct rows. Checkpoint the input.
+    mean, and it is an error if that does not happen. There are fewer clusters only if there are fewer
+    distinct rows. Checkpoint the input.
     """
     steps = (f"rint(asinh({feature}) * {CELLS_PER_UNIT})" for feature in features)
     cells = (F.expr(f"greatest(-{CELLS_PER_SIDE}, least({CELLS_PER_SIDE}, {step}))") for step in steps)
@@ -41,6 +42,8 @@ def k_means(rows: DataFrame, features: Sequence[str], clusters: int, name: str)
             earlier, centres = None, np.vstack([means, farthest])[:clusters]
         else:
             earlier, centres = (centres if len(centres) == len(means) else None), means
+    else:
+        raise RuntimeError(f"The clusters have not settled after {MAX_PASSES} passes")
 
     numbers = np.argsort(np.lexsort(centres.T[::-1])) + 1
     nearest = _nearest(features, centres if earlier is None else earlier)
