@@ -74,12 +74,13 @@ class Marks(NamedTuple):
 
 @dataclass(slots=True)
 class Block:
-    """An element. `slot` hashes the names on the way to it, and `digest` the slot with all text and blocks inside."""
+    """An element. `slot` hashes the names and table columns on the way to it, and `digest` that with all inside."""
 
     tag: str
     marks: Marks
     parent: int
     slot: int
+    children: int = 0
     digest: int = 0
     parts: list[str] = field(default_factory=list)
 
@@ -158,9 +159,11 @@ class Page:
             return
         self._end_run()
         parent = self._open[-1]
+        self.blocks[parent].children += 1
+        name = f"{marks.name} {self.blocks[parent].children}" if tag == "td" else marks.name
         self._open.append(len(self.blocks))
         self._open_tags[tag] += 1
-        self.blocks.append(Block(tag, marks, parent, _hash(marks.name, self.blocks[parent].slot)))
+        self.blocks.append(Block(tag, marks, parent, _hash(name, self.blocks[parent].slot)))
 
     def _end(self, tag: str) -> None:
         self._in_link &= tag != "a"

@@ -25,7 +25,10 @@ from homeground.operators.joins import MAX_BROADCAST_BYTES, join_exceptions, joi
 from homeground.session import checkpoint
 
 LINK_LIST_SHARE = 0.7
-_PROSE_TAGS = HEADINGS | {"p", "li", "td", "th", "dd", "dt", "blockquote", "pre"}
+
+_NO_SLOT = 0
+_PARAGRAPHS = HEADINGS | {"p"}
+_PROSE_TAGS = _PARAGRAPHS | {"li", "td", "th", "dd", "dt", "blockquote", "pre"}
 
 
 @dataclass(frozen=True)
@@ -34,12 +37,13 @@ class Recurrence:
 
     It must be on `min_pages` pages, and then either on more than `fixed_share` of the host's pages, or
     on `rotating_share` of them in a slot that mostly holds such subtrees, as adverts that take turns do.
-    So a sentence that some articles share stays in them. The shares also bound the size of a template:
-    to the subtrees of an average page divided by `rotating_share`, however many pages the host has.
+    The latter never applies to single paragraphs and headings, so a sentence that some articles share stays
+    in them. The shares also bound the size of a template: to the subtrees of an average page divided by
+    `rotating_share`, however many pages the host has.
     """
 
     min_pages: int = 3
-    fixed_share: float = 0.5
+    fixed_share: float = 0.75
     rotating_share: float = 0.01
 
 
@@ -49,7 +53,8 @@ def host_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFra
     def hash_subtrees(markup: pa.Array) -> tuple:
         articles, slots, digests = [], [], []
         for page in map(Page, markup.to_pylist()):
-            slot_of = {block.digest: block.slot for block in page.blocks if block.digest}
+            filled = (block for block in page.blocks if block.digest)
+            slot_of = {block.digest: _NO_SLOT if block.tag in _PARAGRAPHS else block.slot for block in filled}
             articles.append(xxh3_64_intdigest(main_text(page).encode()) >> 1)
             slots.append(list(slot_of.values()))
             digests.append(list(slot_of))
@@ -74,7 +79,8 @@ def host_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFra
         F.collect_list(F.when(is_fixed, F.col("digest"))).alias("fixed"),
     )
     slots = slots.join(subtrees.groupBy("host", "slot").agg(F.count("*").alias("filled")), ["host", "slot"])
-    chosen = slots.select("host", F.explode(F.expr("if(2 * recurring > filled, all, fixed)")).alias("digest"))
+    rotates = f"slot != {_NO_SLOT} AND 2 * recurring > filled"
+    chosen = slots.selectExpr("host", f"explode(if({rotates}, all, fixed)) AS digest")
     return chosen.groupBy("host").agg(F.collect_list("digest").alias("template"))
 
 
@@ -149,11 +155,17 @@ def _marked_article(page: Page, prose: list[int]) -> int:
 
 
 def _unmarked_article(page: Page, runs: list[Run]) -> int:
-    """The smallest block around the headline and all paragraphs of the slot that holds the most prose."""
-    blocks, by_slot = page.blocks, Counter()
+    """The smallest block around the headline and all paragraphs in the slot of the longest run of siblings.
+
+    Comments and teasers may add up to more text, but each sits in a wrapper of its own.
+    """
+    blocks, siblings = page.blocks, Counter()
     for run in runs:
-        by_slot[blocks[run.block].slot] += len(run.text) - run.link_chars
-    densest = max(by_slot, key=by_slot.get, default=None)
-    anchors = [blocks[run.block] for run in runs if blocks[run.block].slot == densest or blocks[run.block].tag == "h1"]
-    held = _subtree_sums(page, ((block.parent, 1) for block in anchors))
-    return max(index for index, count in enumerate(held) if count == held[0]) if anchors else 0
+        siblings[blocks[run.block].slot, blocks[run.block].parent] += len(run.text) - run.link_chars
+    slot, _ = max(siblings, key=siblings.get, default=(None, 0))
+    anchors = [run.block for run in runs if blocks[run.block].slot == slot or blocks[run.block].tag == "h1"]
+    held = _subtree_sums(page, ((blocks[one].parent if blocks[one].tag in _PARAGRAPHS else one, 1) for one in anchors))
+    root = max(index for index, count in enumerate(held) if count == held[0]) if anchors else 0
+    while root and blocks[root].tag not in ("div", "section", "form", "center", "td"):
+        root = blocks[root].parent
+    return root

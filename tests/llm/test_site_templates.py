@@ -17,13 +17,15 @@ def sentence(seed, words=12):
     [
         ("", ""),
         ("plain  text\n1 < 2 &amp; 3 &#x3E; 2", "plain text 1 < 2 & 3 > 2"),
-        ("<title>T</title><script>var t='</p>';</script><style>p{}</style><!-- <p>c --><p>a<b>b</b>c<br>d<p>e", "abc d e"),
+        ("<title>T</title><script>t='</p>'</script><style>p{}</style><!-- <p>c --><p>a<b>b</b>c<br>d<p>e", "abc d e"),
         ("<p title='a>b'>kept<svg><text>no</text></svg> <span hidden>no</span><button>no</button> too", "kept too"),
         ("<header>Site</header><article><header><h1>H</h1></header><p>a<footer>by</footer></article>after", "H a"),
         (f"<main><article><h1>H</h1>{BODY}<div id=comments><article>c</article></div></article>x</main>", f"H {BODY}"),
         (f"<div class='cookieNotice'>n</div><div class='has-sidebar'><p>{BODY}<aside>s</aside></div>", BODY),
-        (f"<form><div><a href=1>Home</a> | <a href=2>News</a></div><div><h1>H</h1><p>{BODY}</div>x</form>", f"H {BODY}"),
-        ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><p><a href=x>f</a></article>", "a b c d e f"),
+        (f"<form><div><a href=1>Home</a> <a href=2>Us</a></div><div><h1>H</h1><p>{BODY}</div>x</form>", f"H {BODY}"),
+        ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><p><a href=x>f</a>", "a b c d e f"),
+        (f"<div><h1>H</h1><p>{BODY}<p>more</div><div>" + f"<div><b>Reader</b><p>{BODY}</div>" * 5, f"H {BODY} more"),
+        (f"<table><tr><td>Teaser<td>{BODY}<br>more<td>Offer</table>", f"{BODY} more"),
         ("<p>cut off <a href='x", "cut off"),
         pytest.param("<div>" * 20_000 + "deep" + "</p>" * 20_000 + "<a '" * 20_000, "deep", id="deep and broken"),
     ],
@@ -42,7 +44,7 @@ def test_unmarked_templates_go_by_their_counts_and_shared_prose_stays(spark, max
             </center><p>{blocks[2]}</p><p>Printed by our site.</p></div>"""
         rows.append((n, f"https://Big.example/{n}", html))
         expected.append(" ".join(blocks))
-    others = [(100, "https://small.example/", f"<div><div>{slogan}</div></div>"), (None, None, "<p>x"), (101, "y", None)]
+    others = [(100, "https://small.example/", f"<div><div>{slogan}"), (None, None, "<p>x"), (101, "y", None)]
     rows, expected = [*rows, *others, rows[0]], [*expected, slogan, "x", "", expected[0]]
 
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES), "host", "template", "text", "row")
