@@ -106,12 +106,6 @@ def _as_arrow(values: Iterable, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
-def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The runs between consecutive `bounds` as binary values, the cheapest form in which to shuffle numbers."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values.tobytes())]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
-
-
 def unpack(packed: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The content of a binary or text column as one array, and the bounds of its rows. Null is empty."""
     packed = packed.cast(pa.large_binary()).fill_null(b"")

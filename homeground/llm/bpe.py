@@ -29,7 +29,11 @@ BYTES_PER_INDEX = 12 << 20
 MAX_FILE_BYTES = 64 << 20
 
 # The text preparation that the vocabulary must ask for.
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _PIECE_PATTERN}, "behavior": "Removed", "invert": True},
@@ -48,7 +52,8 @@ class Vocabulary:
     """The tokens, merges and special tokens of a tokenizer file."""
 
     def __init__(self, definition: dict) -> None:
-        model, self._definition = definition["model"], definition | {"model": {"type": "BPE", "vocab": {}, "merges": []}}
+        model = definition["model"]
+        self._preparation = definition | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         if (
             (definition["normalizer"] or {}).get("normalizers") != _NORMALIZERS
             or (definition["pre_tokenizer"] or {}).get("pretokenizers") != _PRE_TOKENIZERS
@@ -60,7 +65,8 @@ class Vocabulary:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
         letters = sorted(_BYTE_OF, key=_BYTE_OF.get)
-        self._inner, self._final = (np.array([ids[one + end] for one in letters], np.int32) for end in ("", self.word_end))
+        self._inner = np.array([ids[letter] for letter in letters], np.int32)
+        self._final = np.array([ids[letter + self.word_end] for letter in letters], np.int32)
         by_id = {number: token for token, number in (ids | self._special).items()}
         self._tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 2)])
 
@@ -101,9 +107,9 @@ class Vocabulary:
         found = pa.array(_PIECE_OR_LINE_END.findall(lines.lower()), pa.string())
         is_end = pc.equal(found, "\n").to_numpy(zero_copy_only=False)
         latin = pa.ListArray.from_arrays(np.append(0, np.cumsum(~is_end)[is_end]), found.filter(~is_end))
-        others = pa.array([list(self._split_any_script(word)) for word in words.filter(is_other).to_pylist()], latin.type)
+        others = [list(self._split_any_script(word)) for word in words.filter(is_other).to_pylist()]
         places = np.where(is_other, len(latin) + np.cumsum(is_other), np.cumsum(~is_other)) - 1
-        return pa.concat_arrays([latin, others]).take(places)
+        return pa.concat_arrays([latin, pa.array(others, latin.type)]).take(places)
 
     def _split_any_script(self, word: str) -> Iterator[str]:
         """Unicode versions differ beyond Latin, so these are prepared with the `tokenizers` library's tables."""
@@ -120,7 +126,7 @@ class Vocabulary:
 
     @cached_property
     def _library(self) -> Tokenizer:
-        return Tokenizer.from_str(json.dumps(self._definition | {"added_tokens": []}))
+        return Tokenizer.from_str(json.dumps(self._preparation))
 
     def decode(self, ids: pa.Array, as_text: bool) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()

@@ -122,7 +122,7 @@ def near_copy_groups(docs: DataFrame, rule: FewEdits = FewEdits()) -> DataFrame:
     texts = rows.groupBy("node").agg(F.min("doc_id").alias("first"), F.first("text").alias("text"))
     texts = stored(fingerprint_texts(texts, {"text": "fingerprint"}, keep_texts=True), "fingerprints")
     bands = texts.select("node", F.posexplode(_parts("fingerprint", SAMPLES_PER_BAND)).alias("band", "samples"))
-    members = bands.select(F.xxhash64("band", "samples").alias("tile"), F.lit(rule.block_texts).alias("capacity"), "node")
+    members = bands.selectExpr("xxhash64(band, samples) AS tile", f"{rule.block_texts} AS capacity", "node")
 
     groups = linked_groups(members, texts.select("node", "text", "fingerprint"), rule)
     nodes = texts.drop("text").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))

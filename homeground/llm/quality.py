@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeground.kernels.arrays import owners, run_starts
+from homeground.kernels.batches import pack
 from homeground.llm.additive_model import AdditiveModel
-from homeground.llm.batches import pack, text_or_empty, unpack, with_computed
+from homeground.llm.batches import text_or_empty, unpack, with_computed
 from homeground.llm.words import Words, byte_class
 
 MAX_TRAINING_ROWS = 50_000
@@ -49,7 +50,8 @@ def text_features(texts: pa.Array) -> dict[str, np.ndarray]:
         text, first, end = words.windows(length)
         features[f"repeated_{length}_grams"] = _repetition(text, words.run_hashes(first, end), size)[0]
 
-    places = {"characters": (owners(np.diff(words.text_starts)), data), "endings": (text_of_word, data[words.stops - 1])}
+    text_of_byte = owners(np.diff(words.text_starts))
+    places = {"characters": (text_of_byte, data), "endings": (text_of_word, data[words.stops - 1])}
     for place, (text, found) in places.items():
         counts = np.bincount((_KIND_OF_BYTE * size)[found] + text, minlength=(len(_CHARACTERS) + 1) * size)
         counts = counts.reshape(len(_CHARACTERS) + 1, size)

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from homeground.kernels.arrays import ragged, run_starts
-from homeground.llm.batches import pack, text_or_empty, unpack
+from homeground.kernels.batches import pack
+from homeground.llm.batches import text_or_empty, unpack
 from homeground.session import ship_package
 
 BYTES_PER_SHARD = 4 << 20

@@ -56,6 +56,7 @@ class RuleTrie:
 
     children: dict[str, RuleTrie] = field(default_factory=dict)
     rules: dict[str, Match] = field(default_factory=dict)
+    longest_rest: int = 0
 
     @classmethod
     def of(cls, rules: Iterable[tuple[str, str, str]]) -> RuleTrie:
@@ -67,6 +68,7 @@ class RuleTrie:
                 node = node.children.setdefault(edge, cls())
             match = Match(len(host + path), len(host), verdict, host + path)
             node.rules[rest] = max(match, node.rules.get(rest, match))
+            node.longest_rest = max(node.longest_rest, len(rest))
         return root
 
     def matches(self, host: str, path: str) -> Iterator[Match]:
@@ -76,10 +78,8 @@ class RuleTrie:
                 return
             folder = site
             for segment in segments:
-                if folder.rules:
-                    starts = (segment[:length] for length in range(len(segment) + 1))
-                    tried = folder.rules if len(folder.rules) <= len(segment) else starts
-                    yield from (folder.rules[rest] for rest in tried if rest in folder.rules and segment.startswith(rest))
+                starts = (segment[:length] for length in range(min(len(segment), folder.longest_rest) + 1))
+                yield from filter(None, map(folder.rules.get, starts))
                 if (folder := folder.children.get(f"{segment}/")) is None:
                     break
 
@@ -109,7 +109,8 @@ def judge_urls(
     pages = pages.drop("rule", "verdict").withColumns({"host": url_host("url"), "path": url_path("url")})
     if (size or 0) > max_trie_bytes:
         return _judge_by_join(pages, rules, default)
-    trie, unmatched = pages.sparkSession.sparkContext.broadcast(RuleTrie.of(rules.collect())), Match(0, 0, default, None)
+    trie = pages.sparkSession.sparkContext.broadcast(RuleTrie.of(rules.collect()))
+    unmatched = Match(0, 0, default, None)
 
     def judge(hosts: pa.Array, paths: pa.Array) -> tuple:
         fitting = map(trie.value.matches, hosts.to_pylist(), paths.to_pylist())

@@ -66,8 +66,8 @@ def write_packages(
                 stream.write(content)
             yield name, count
 
-    written = map_rows(pages.select("page_id", "url", "payload", "digest", "original"), write, "file string, records int")
-    written.write.parquet((folder / MANIFEST).path)
+    pages = pages.select("page_id", "url", "payload", "digest", "original")
+    map_rows(pages, write, "file string, records int").write.parquet((folder / MANIFEST).path)
 
 
 def _package(rows: Iterator[tuple], now: datetime, max_bytes: int) -> tuple[memoryview, int]:
@@ -83,10 +83,7 @@ def _package(rows: Iterator[tuple], now: datetime, max_bytes: int) -> tuple[memo
         if len(archive) >= max_bytes:
             break
     members = {_ARCHIVE: archive, _INDEX: "".join(sorted(index)).encode()}
-    resources = [
-        {"name": path.split("/")[-1], "path": path, "bytes": len(data), "hash": f"sha256:{hashlib.sha256(data).hexdigest()}"}
-        for path, data in members.items()
-    ]
+    resources = [_resource(path, data) for path, data in members.items()]
     members["datapackage.json"] = json.dumps({"profile": "data-package", "resources": resources}).encode()
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as package:
@@ -95,6 +92,11 @@ def _package(rows: Iterator[tuple], now: datetime, max_bytes: int) -> tuple[memo
     return content.getbuffer(), len(index)
 
 
+def _resource(path: str, data: bytes) -> dict[str, object]:
+    digest = hashlib.sha256(data).hexdigest()
+    return {"name": path.split("/")[-1], "path": path, "bytes": len(data), "hash": f"sha256:{digest}"}
+
+
 def _sort_key(url: str | None) -> str:
     """The form in which an index sorts a URL: `org,example)/path`."""
     host, _, path = (url or "").lower().split("://", 1)[-1].partition("#")[0].partition("/")
@@ -105,7 +107,9 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {digest}').urn}>"
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, revisits: int | None, date: str) -> bytes:
+def _record(
+    page_id: int | None, url: str | None, payload: bytes, digest: str, revisits: int | None, date: str
+) -> bytes:
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     fields = {
         "WARC-Type": "response",
@@ -118,7 +122,8 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, r
     if revisits is None:
         block += payload
     else:
-        fields |= {"WARC-Type": "revisit", "WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": _record_id(revisits, digest)}
+        fields |= {"WARC-Type": "revisit", "WARC-Profile": _SAME_PAYLOAD}
+        fields["WARC-Refers-To"] = _record_id(revisits, digest)
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block)

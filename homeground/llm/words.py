@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 
 from homeground.kernels.arrays import offsets, ragged
-from homeground.kernels.batches import nest, record
-from homeground.llm.batches import pack, unpack
+from homeground.kernels.batches import nest, pack, record
+from homeground.llm.batches import unpack
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 

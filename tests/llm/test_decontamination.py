@@ -32,11 +32,11 @@ def brute_force(text, items):
 @pytest.mark.parametrize("options", [{}, {"shard_bytes": 3000, "max_broadcast_bytes": 0}], ids=["broadcast", "stored"])
 def test_matches_brute_force(spark, options):
     rng, passages = random.Random(0), [prose("common", 12) + prose(n, 5 + n) for n in range(12)]
-    items = [*enumerate(map(" ".join, passages)), (20, "CÔDE"), (21, "côde, 😀"), (22, None), (23, "?!"), (24, "a " * 11)]
-    items += [(None, "One"), (3, "w4"), items[0]]
+    items = [*enumerate(map(" ".join, passages)), (20, "CÔDE"), (21, "côde, 😀"), (22, None), (23, "?!")]
+    items += [(24, "a " * 11), (None, "One"), (3, "w4"), items[0]]
     quoting = (prose(-n, 20) + rng.choice(passages)[rng.randrange(14) :] + prose(n + 99, n % 9) for n in range(80))
     texts = [rng.choice([" ", ", ", "\n"]).join(words).replace("w", rng.choice("wW")) for words in quoting]
-    texts += [*ODD_TEXTS, " ".join(passages[0][:5]), " ".join(passages[0][5:12]), " ".join(prose(1, 20_000) + passages[5])]
+    texts += [*ODD_TEXTS, *map(" ".join, [passages[0][:5], passages[0][5:12], prose(1, 20_000) + passages[5]])]
     rows = [*enumerate(texts), (None, texts[0]), (1, texts[1])]
 
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCS).coalesce(2), "n_hit")
@@ -64,7 +64,8 @@ def test_empty_tables(spark):
 @given(st.lists(st.integers(1, 3), max_size=90), st.lists(st.integers(0, 3), min_size=1, max_size=5))
 def test_the_index_locates_every_occurrence(symbols, phrase):
     symbols = [*symbols, 1, 2, 3]
-    assert suffix_array(np.array([*symbols, 0])).tolist() == sorted(range(len(symbols) + 1), key=lambda at: symbols[at:])
+    by_suffix = sorted(range(len(symbols) + 1), key=lambda at: symbols[at:])
+    assert suffix_array(np.array([*symbols, 0])).tolist() == by_suffix
     index = FMIndex(np.array(symbols))
     (low,), (high,) = index.search(np.array(phrase), np.array([0]), np.array([len(phrase)]))
     expected = [at for at in range(len(symbols)) if symbols[at : at + len(phrase)] == phrase]

@@ -35,7 +35,7 @@ def test_the_linear_patterns_match_like_the_plain_ones(parts):
 
 
 @hypothesis_settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"  .-[](a7é＠@", "at", "AT", "Dot", "one", "ZÉRO", "fünf", "plus", "point"]), max_size=9))
+@given(st.lists(st.sampled_from([*"  .-[](a7é＠@", *"at AT Dot one ZÉRO fünf plus point".split()]), max_size=9))
 def test_the_quick_scan_passes_every_text_that_is_rewritten(parts):
     text = "".join(parts)
     assert Revealed(text).text == text or pc.match_substring_regex(pa.scalar(text), MAY_BE_DISGUISED).as_py()
@@ -64,7 +64,7 @@ def test_spans_cover_exactly_the_source_characters(kind, identifier):
 
 @pytest.mark.parametrize(
     "text",
-    ["look at example.com", "we met at noon. One or two came", "1.2.3.256", "4111 1111 1111 1112", "+1 555 01", "a dot b"],
+    ["look at example.com", "met at noon. One or two came", "1.2.3.256", "4111 1111 1111 1112", "+1 555 01", "a dot b"],
 )
 def test_prose_and_failing_matches_are_left_alone(text):
     assert found_in(text) == []
@@ -85,7 +85,8 @@ def test_masking_changes_nothing_but_identifiers(spark):
     docs = with_clashing_columns(spark.createDataFrame(rows + clean, DOCS), "spans")
     masked = mask_personal_data(docs)
     assert masked.columns == docs.columns
-    assert in_order(row[:2] for row in masked.collect()) == in_order([(1, "😀 [EMAIL] or [IP]."), (1, "[PHONE]")] * 2 + clean)
+    expected = [(1, "😀 [EMAIL] or [IP]."), (1, "[PHONE]")] * 2 + clean
+    assert in_order(row[:2] for row in masked.collect()) == in_order(expected)
     spans = find_personal_data(docs).first().spans
     assert list(map(tuple, spans)) == [("email", 2, 18, True), ("email", 4, 18, False), ("ip", 22, 30, False)]
     assert find_personal_data(docs.limit(0)).collect() == []

@@ -14,7 +14,8 @@ def labelled_texts():
     """Sentences of random words; every fourth text is spoilt on purpose, in one of three ways."""
     spoil = [lambda words: [f"{word.upper()}!!" for word in words], lambda words: words[:2] * 40, " | ".join]
     for n in range(600):
-        words = [f"{word}." if at % 9 == 8 else word for at, word in enumerate(prose(n, random.Random(n).randint(20, 200)))]
+        words = prose(n, random.Random(n).randint(20, 200))
+        words[8::9] = [f"{word}." for word in words[8::9]]
         yield n, " ".join(words if n % 4 else spoil[n % 3](words)), int(n % 4 > 0)
 
 
@@ -22,7 +23,7 @@ def test_held_out_documents_are_told_apart(spark):
     rows = list(labelled_texts())
     odd = [(None, text) for text in ODD_TEXTS] + [rows[1][:2], (900, " ".join(prose(0, 100_000)))]
     docs = with_clashing_columns(spark.createDataFrame([row[:2] for row in rows] + odd, DOCS), "score", "row", "label")
-    labels = spark.createDataFrame([(n, label) for n, _, label in rows] + [(None, 0), (1, None), (1, 1), (999, 0)], LABELS)
+    labels = spark.createDataFrame([row[::2] for row in rows] + [(None, 0), (1, None), (1, 1), (999, 0)], LABELS)
     model = fit_quality_model(docs, labels.where(~is_held_out()), max_rows=300)
 
     scored = score_quality(docs, model).select("doc_id", "score", is_held_out().alias("held_out")).collect()
@@ -42,8 +43,8 @@ def test_without_labels_nothing_is_rejected(spark):
 
 def test_features_of_a_known_text_do_not_depend_on_its_batch():
     features = {name: values[1] for name, values in text_features(pa.array(["go go", "go go go\nSTOP!", ""])).items()}
-    expected = {"words": 4, "words_per_line": 2, "top_word": 0.75, "repeated_2_grams": 1 / 3, "exclamation_endings": 0.25}
-    assert features.items() >= (expected | {"upper_case_characters": 4 / 14}).items()
+    expected = {"words": 4, "words_per_line": 2, "top_word": 0.75, "repeated_2_grams": 1 / 3}
+    assert features.items() >= (expected | {"upper_case_characters": 4 / 14, "exclamation_endings": 0.25}).items()
 
 
 def test_a_pair_learns_what_no_single_feature_shows():

@@ -35,9 +35,10 @@ def brute_force(url):
 
 @pytest.mark.parametrize("max_trie_bytes", [MAX_TRIE_BYTES, 0], ids=["broadcast", "joined"])
 def test_matches_brute_force(spark, max_trie_bytes):
-    hosts = "net x.NET planet example.net notexample.net a.example.org b.example.org tie.com any.com É.net net:80".split()
+    hosts = ["", "net", "x.NET", "É.net", "net:80", "planet", "example.net", "notexample.net", "www.example.com"]
+    hosts += ["a.example.org", "b.example.org", "tie.com", "any.com"]
     paths = ["", "/", "/en", "/en/", "/EN/1", "/en/a?b/c", "?/en/", "/ads/1", "/fr/a/long/path2#x", "//", "/de/\n"]
-    urls = [f"https://{host}{path}" for host, path in itertools.product([*hosts, "www.example.com", ""], paths)]
+    urls = [f"https://{host}{path}" for host, path in itertools.product(hosts, paths)]
     urls += [None, "", "example.net/en/", "a://b://net/", "http://a.net/" + "x/" * 500]
     rows = [*enumerate(urls), (None, urls[1]), (1, urls[1])]
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES), "Host", "rule", "site")
