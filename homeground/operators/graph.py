@@ -7,6 +7,7 @@ very many links never has to sit in one task.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import reduce
 
@@ -21,6 +22,7 @@ from homeground.kernels.batches import chunks, is_null
 from homeground.operators.joins import having_keys, join_summary, with_group_totals
 from homeground.session import checkpoint, ship_package
 
+LINKS_PER_TASK = 250_000
 LINK_BYTES_PER_STEP = 32 << 20
 
 _UNREACHED = np.iinfo(np.int64).max
@@ -31,11 +33,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each pass merges nodes into a neighbour of lower random priority, which shrinks the graph by a
     constant factor. The number of passes is therefore logarithmic, however long the chains are.
+    Tasks get about `LINKS_PER_TASK` links each, so the last pass is the one that needs only one.
     """
     ship_package(links.sparkSession)
     links, merges = checkpoint(links.toDF("a", "b").dropna().hint("rebalance")), []
-    while not merges or not links.isEmpty():
-        merged = checkpoint(_merge_with_neighbours(links, seed=len(merges)))
+    while (tasks := -(-links.count() // LINKS_PER_TASK)) > 1:
+        merged = checkpoint(_merge_with_neighbours(links.coalesce(tasks), seed=len(merges)))
         merges.append(merged)
         links = checkpoint(
             links.join(merged.toDF("a", "a_into"), "a")
@@ -45,7 +48,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    groups = merges.pop()
+    groups = checkpoint(_merge_completely(links.coalesce(1)))
+    if not merges:
+        return groups.withColumnRenamed("group", "component")
     for merged in reversed(merges):
         groups = merged.join(groups.toDF("group", "later"), "group", "left")
         groups = groups.select("node", F.coalesce("later", "group").alias("group"))
@@ -77,6 +82,18 @@ def _merge_with_neighbours(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _merge_completely(few_links: DataFrame) -> DataFrame:
+    def merge_remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in chunks(batches, sys.maxsize):
+            ends = pa.chunked_array([*table["a"].chunks, *table["b"].chunks])
+            nodes = ends.unique().sort()
+            lowest = components(*pc.index_in(ends, nodes).to_numpy().reshape(2, -1), len(nodes))
+            yield pa.record_batch({"node": nodes, "group": nodes.take(lowest)})
+
+    node_type = few_links.schema["a"].dataType.simpleString()
+    return few_links.mapInArrow(merge_remaining, f"node {node_type}, group {node_type}")
+
+
 def cycle_positions(successors: DataFrame) -> DataFrame:
     """For `(node, next)` rows that form cycles: `node`, the `cycle`'s lowest node and the `steps` to it.
 

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from homeground.operators import checks, joins, quantiles
+from homeground.operators import checks, clustering, graph, joins, quantiles
 from homeground.operators.clustering import k_means
+from homeground.operators.columns import transform_matching
 from homeground.operators.graph import connected_components, steps_to_nearest
 from homeground.operators.ranking import running_totals, top_per_key, with_next
 from tests import brute_force as brute
@@ -106,8 +107,11 @@ def tangled_links():
     return [*chain, *chain[:5], *[(300, spoke) for spoke in range(200, 300)], *scattered, (999, 999)]
 
 
-@pytest.mark.parametrize("links", [tangled_links(), []], ids=["tangled", "empty"])
-def test_connected_components(spark, links):
+@pytest.mark.parametrize(
+    ("links", "per_task"), [(tangled_links(), 40), (tangled_links(), 1000), ([], 1)], ids=["passes", "single", "empty"]
+)
+def test_connected_components(spark, monkeypatch, links, per_task):
+    monkeypatch.setattr(graph, "LINKS_PER_TASK", per_task)
     result = connected_components(frame(spark, [*links, (None, 1)], "a bigint, b bigint"))
     assert dict(result.collect()) == brute.connected({node for link in links for node in link}, links)
 
@@ -163,3 +167,23 @@ def test_k_means_uses_every_cluster_that_it_can(spark, distinct):
     numbers = [cluster for _, cluster in sorted({(row["x"], row["cluster"]) for row in result})]
     assert len(numbers) == distinct and numbers == sorted(numbers)
     assert set(numbers) == set(range(1, min(distinct, 8) + 1))
+
+
+def test_k_means_does_not_return_unsettled_clusters(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        k_means(frame(spark, [(n / 7,) for n in range(20)], "x double"), ["x"], 3, "cluster")
+
+
+def test_columns_are_chosen_by_pattern(spark):
+    rows = frame(spark, [(1, 2, 3)], "rent_2024 int, place_2020_id int, value_2031 int")
+    assert tuple(transform_matching(rows, r"_\d{4}$", F.negative).first()) == (-1, 2, -3)
+
+
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
+    rows = spark.range(3000, numPartitions=2).selectExpr("id", "element_at(array(0, NULL, id), int(id % 3) + 1) AS key")
+    lookup = spark.range(100, numPartitions=1).selectExpr("id AS key", "-id AS value")
+    joined = joins.join_salted(rows, lookup, ["key"], F.col("id"), "left").withColumn("task", F.spark_partition_id())
+    found = by_key(joined, "id")
+    assert [found[n]["value"] for n in range(3000)] == [[0, None, -n if n < 100 else None][n % 3] for n in range(3000)]
+    assert len({row["task"] for row in found.values() if row["key"] == 0}) > 3
