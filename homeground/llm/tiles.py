@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeground.llm.batches import in_batches, pieces, row_bytes
-from homeground.operators.graph import with_component
+from homeground.operators.graph import connected_components
 from homeground.operators.joins import join_salted, never_broadcast
 from homeground.session import checkpoint
 
@@ -37,7 +37,7 @@ class Matcher(Protocol):
 
 
 def linked_groups(members: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
-    """`(node, group)` for every member: the nodes that chains of links connect share a group.
+    """`(node, group)` for every member with a link: the nodes that chains of links connect share a group.
 
     `members` has distinct `(tile, capacity, node)` rows, `capacity` being how many members of that tile
     make a block. `texts` has one row per `node`, with its `text` and whatever else the matcher needs.
@@ -46,9 +46,9 @@ def linked_groups(members: DataFrame, texts: DataFrame, matcher: Matcher) -> Dat
     splits = members.withColumn("split", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
     tasks = splits.select(F.xxhash64("tile", "split", _block("blocks", "split")).alias("task"), "node")
     links = _compare(tasks.withColumn("group", F.col("node")), texts, matcher, spanning=True)
-    groups = checkpoint(with_component(members.select("node").distinct(), "node", links.select("a", "b"), "group"))
+    groups = checkpoint(connected_components(links.select("a", "b")).toDF("node", "group"))
 
-    crowded = members.where("blocks > 1").join(groups, "node")
+    crowded = members.where("blocks > 1").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     sizes = crowded.groupBy("tile", "group").agg(F.count("*").alias("size"))
     unsettled = checkpoint(
         sizes.groupBy("tile")
@@ -59,10 +59,8 @@ def linked_groups(members: DataFrame, texts: DataFrame, matcher: Matcher) -> Dat
         return groups
     crowded = join_salted(crowded, unsettled, ["tile"], F.col("node"))
     tasks = _block_pairs(crowded, F.col("rest"), F.col("group") != F.col("largest"))
-    links = checkpoint(_compare(tasks, texts, matcher, spanning=True).select("a", "b"))
-    if links.isEmpty():
-        return groups
-    return checkpoint(with_component(groups, "group", links, "merged").selectExpr("node", "merged AS group"))
+    links = _compare(tasks, texts, matcher, spanning=True).select("a", "b")
+    return connected_components(links.union(groups)).toDF("node", "group")
 
 
 def linked_pairs(members: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
