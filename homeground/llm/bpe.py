@@ -25,7 +25,7 @@ from homeground.llm.batches import pieces, row_bytes, text_or_empty, unpack, wit
 from homeground.llm.pair_merging import Merges, merge_pairs
 from homeground.llm.words import Words
 
-BYTES_PER_INDEX = 12 << 20
+BYTES_PER_INDEX = 8 << 20
 MAX_FILE_BYTES = 64 << 20
 
 # The text preparation that the vocabulary must ask for.
@@ -128,7 +128,7 @@ class Vocabulary:
     def _library(self) -> Tokenizer:
         return Tokenizer.from_str(json.dumps(self._preparation))
 
-    def decode(self, ids: pa.Array, as_text: bool) -> pa.Array:
+    def decode(self, ids: pa.Array, as_text: bool = False) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()
         tokens = self._tokens.take(np.where((flat < 0) | (flat >= len(self._tokens)), len(self._tokens) - 1, flat))
         bounds = offsets(ids.value_lengths().fill_null(0).to_numpy())
@@ -148,19 +148,23 @@ def _joined(lists: pa.Array, choice: pa.Array, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(taken.offsets.take(offsets(counts)), taken.values)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, keep_text: bool = False) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, keep_text: bool = False, round_trip: bool = False) -> DataFrame:
     """Turn `text` into `ids`, without truncation, padding or added special tokens. Nothing is shuffled.
 
-    A null, empty or blank text has no ids, and a special token written in a text becomes its id.
-    Repeated rows and other columns are kept; a column `ids` is replaced.
+    With `round_trip` the ids are also `decoded` again, in the same Python worker, which takes less memory
+    than a `decode` afterwards. A null, empty or blank text has no ids, and a special token written in a text
+    becomes its id. Repeated rows and other columns are kept; those with the names of results are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode_texts(texts: pa.Array) -> tuple:
-        return (shared.value.encode(texts),)
+    def encode_texts(texts: pa.Array) -> Iterator[pa.Array]:
+        yield (ids := shared.value.encode(texts))
+        if round_trip:
+            yield pa.concat_arrays([shared.value.decode(ids[piece]) for piece in pieces(row_bytes(ids))])
 
+    schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
     dropped = () if keep_text else ["text"]
-    return with_computed(docs, [text_or_empty("text")], encode_texts, "ids array<int>", dropped, BYTES_PER_INDEX)
+    return with_computed(docs, [text_or_empty("text")], encode_texts, schema, dropped, BYTES_PER_INDEX)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, as_text: bool = False) -> DataFrame:

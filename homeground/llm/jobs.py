@@ -125,8 +125,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Encode every document into BPE ids and decode them again; report the count and a digest of each."""
-    tokens = vocabulary(vocabulary_path)
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), tokens), tokens).select(
+    return bpe.encode(_texts(spark, data_dir), vocabulary(vocabulary_path), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
