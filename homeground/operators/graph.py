@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from homeground.kernels.arrays import components, dense_ids, offsets, ragged
 from homeground.kernels.batches import chunks, is_null
 from homeground.operators.joins import having_keys, join_summary, with_group_totals
-from homeground.session import checkpoint, ship_package
+from homeground.session import checkpoint, checkpoint_pass, ship_package
 
 LINKS_PER_TASK = 250_000
 LINK_BYTES_PER_STEP = 32 << 20
@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (tasks := -(-links.count() // LINKS_PER_TASK)) > 1:
         merged = checkpoint(_merge_with_neighbours(links.coalesce(tasks), seed=len(merges)))
         merges.append(merged)
-        links = checkpoint(
+        links = checkpoint_pass(
             links.join(merged.toDF("a", "a_into"), "a")
             .join(merged.toDF("b", "b_into"), "b")
             .where("a_into != b_into")
@@ -102,7 +102,7 @@ def cycle_positions(successors: DataFrame) -> DataFrame:
     looking, settled, reach = successors.selectExpr("node", "next", "node AS cycle", "0L AS steps"), [], 1
     while not settled or not looking.isEmpty():
         ahead = looking.select(F.col("node").alias("next"), F.struct("next", "cycle", "steps").alias("ahead"))
-        looked = checkpoint(
+        looked = checkpoint_pass(
             looking.join(ahead, "next", "left").selectExpr(
                 "node",
                 "ahead.next",
@@ -143,7 +143,7 @@ def steps_to_nearest(links: DataFrame, targets: DataFrame) -> DataFrame:
             .select("node", "next", "length", "steps", "target")
             .mapInArrow(_walk_within_task, schema)
         )
-        reached = checkpoint(
+        reached = checkpoint_pass(
             reached.withColumn("improved", F.lit(False))
             .unionByName(offers.withColumn("improved", F.lit(True)))
             .groupBy("node")
@@ -154,7 +154,7 @@ def steps_to_nearest(links: DataFrame, targets: DataFrame) -> DataFrame:
         if reached.where("improved").isEmpty():
             return reached.drop("improved")
         final = reached.where(F.col("steps") <= passes).select(F.col("node").alias("next"))
-        arcs = checkpoint(arcs.join(final, "next", "left_anti"))
+        arcs = checkpoint_pass(arcs.join(final, "next", "left_anti"))
 
 
 def _walk_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

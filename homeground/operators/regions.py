@@ -12,7 +12,7 @@ from homeground.operators.graph import with_component
 from homeground.operators.joins import join_summary, with_group_totals
 from homeground.operators.neighbourhoods import Neighbourhoods
 from homeground.operators.ranking import first_per_key
-from homeground.session import checkpoint
+from homeground.session import checkpoint, checkpoint_pass
 
 STEPS_PER_GAP = 4
 
@@ -52,8 +52,8 @@ def grow_regions(
     merges = linked.select(key, "region")
     while True:
         regions = regions.groupBy("region").agg(*(F.expr(f"{end}({column}) AS {column}") for end, column in ends))
-        regions = checkpoint(regions)
-        links = checkpoint(_possible(links.where("a != b").select("a", "b").distinct(), regions, limits))
+        regions = checkpoint_pass(regions)
+        links = checkpoint_pass(_possible(links.where("a != b").select("a", "b").distinct(), regions, limits))
         if links.where("near").isEmpty():
             return with_component(rows, key, merges, name)
         merged = checkpoint(_accepted(links, limits))

@@ -76,6 +76,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_pass(rows: DataFrame) -> DataFrame:
+    """`checkpoint` for a table that the next pass of a loop builds on.
+
+    A checkpoint keeps Spark's size estimate, and a join multiplies estimates. Their number of digits would
+    grow exponentially with the passes, until planning takes longer than the work, so they are dropped here.
+    """
+    spark, saved = rows.sparkSession, checkpoint(rows)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(saved.javaRDD(), saved.schema()), spark)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -7,7 +7,7 @@ import pytest
 
 from homeground import cli
 from homeground.plans.overlays import place_metro_assignment
-from homeground.session import CHECKPOINT_SETTING, shared_folder, side_by_side
+from homeground.session import CHECKPOINT_SETTING, checkpoint_pass, shared_folder, side_by_side
 from homeground.sinks.output import Output
 from tests.support import assert_same_rows, rows_of
 
@@ -67,3 +67,10 @@ def test_steps_side_by_side_keep_their_order_and_pass_errors_on(spark):
     assert side_by_side(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_size_estimates_do_not_pile_up_over_the_passes_of_a_loop(spark):
+    rows = spark.range(3, numPartitions=1)
+    for _ in range(6):
+        rows = checkpoint_pass(rows.join(rows, "id"))
+    assert rows.count() == 3 and int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1 << 63
