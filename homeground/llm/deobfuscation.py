@@ -95,6 +95,9 @@ TRANSDUCERS = (
     ),
 )
 
+# Plain digits that merely stand beside a word such as "one" or "un" are not disguised.
+NUMBER_IN_PROSE = regex.compile(rf"(?i:{_DIGIT_NAME})?[0-9 ().+-]++(?i:{_DIGIT_NAME})?")
+
 # For RE2. Whatever a transducer changes matches this, so all other texts can skip them.
 MAY_BE_DISGUISED = (
     rf"{_NOT_PLAIN}|[a-z0-9] (?:AT|@) [a-z0-9]|(?i:[\[({{<] ?(?:{AT_NAMES}|{DOT_NAMES}|[@.]) ?[\])}}>]"

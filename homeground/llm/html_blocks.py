@@ -57,6 +57,8 @@ _TOKEN = re.compile(
     | <[!?/][^>]*+>?""",
     re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
 )
+# Python refuses to convert thousands of digits, and eight already lie beyond every code point.
+_PADDED_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKED = re.compile("class|id|role|hidden|style|itemprop", re.IGNORECASE)
@@ -137,7 +139,7 @@ class Page:
             self._close()
 
     def _add_text(self, text: str) -> None:
-        self._text.append(text := unescape(text))
+        self._text.append(text := unescape(_PADDED_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
         self._link_chars += len(text.strip()) if self._in_link else 0
 
     def _end_run(self) -> None:

@@ -8,7 +8,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeground.folders import Folder
 from homeground.llm import (
     bpe,
     decontamination,
@@ -24,7 +23,8 @@ from homeground.llm import (
 )
 from homeground.llm.additive_model import AdditiveModel
 from homeground.llm.tables import read_table
-from homeground.session import checkpoint, scratch_folder
+from homeground.session import checkpoint
+from homeground.sinks.output import Output
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -65,9 +65,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all pages as WARC records in ZIP packages, and report each record as it is read back."""
-    folder = Folder(spark, output_dir) / "packages" if output_dir else scratch_folder(spark, "packages")
-    warc_writer.write_packages(read_table(spark, data_dir, "pages"), folder)
+    """Archive all pages as WARC records in ZIP packages, and report each record as it is read back.
+
+    Writes `page_archives`. A revisit is reported with the size and digest of the payload that it refers to.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    folder = Output.at(spark, output_dir).publish("page_archives", pages, warc_writer.write_packages)
     records = warc_reader.read_records(warc_reader.read_index(warc_reader.list_packages(spark, folder.path)))
     measures = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha1("payload")}
     records = checkpoint(records.withColumns(measures).drop("payload", "stated_digest", "url"))

@@ -6,7 +6,6 @@ Identifiers are detected twice: in the text as it is, and in the text with homog
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeground.llm.batches import with_computed
-from homeground.llm.deobfuscation import DIGITS, MAY_BE_DISGUISED, Revealed
+from homeground.llm.deobfuscation import MAY_BE_DISGUISED, NUMBER_IN_PROSE, Revealed
 
 PERSONAL_SPANS = "array<struct<kind: string, start: bigint, end: bigint, disguised: boolean>>"
 
@@ -64,15 +63,11 @@ def detect(text: str) -> list[Span]:
 
 def with_disguised(text: str, plain: list[Span]) -> list[Span]:
     """The plain spans and those that only the normalised text shows, by kind and then position."""
-    revealed, known, added = Revealed(text), sorted(plain), set()
+    revealed, known, added = Revealed(text), set(plain), set()
     for kind, *place, _ in detect(revealed.text) if revealed.text != text else ():
         start, end = revealed.source_span(*place)
-        inner = known[(at := bisect_left(known, (kind, start))) : at + 1]
-        if inner and inner[0].kind == kind and inner[0].end <= end:
-            surplus = (text[start : inner[0].start] + text[inner[0].end : end]).strip(" .-").casefold()
-            if not surplus or surplus in DIGITS:  # The same identifier, or one followed by a word like "one".
-                continue
-        added.add(Span(kind, start, end, True))
+        if Span(kind, start, end) not in known and not NUMBER_IN_PROSE.fullmatch(text[start:end]):
+            added.add(Span(kind, start, end, True))
     return sorted([*plain, *added], key=lambda span: (KINDS.index(span.kind), span))
 
 

@@ -72,7 +72,11 @@ def test_prose_and_failing_matches_are_left_alone(text):
 
 def test_plain_spans_stay_beside_added_ones():
     assert found_in("jоhn@example.com") == [("email", "jоhn@example.com"), ("email", "hn@example.com")]
+
+
+def test_a_word_beside_a_plain_number_is_not_one_of_its_digits():
     assert found_in("+1 555 010 0199 un jour") == [("phone", "+1 555 010 0199")]
+    assert found_in("order 411111111111111 one day late") == []
 
 
 def test_long_runs_take_linear_time():

@@ -26,6 +26,7 @@ def sentence(seed, words=12):
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><p><a href=x>f</a>", "a b c d e f"),
         (f"<div><h1>H</h1><p>{BODY}<p>more</div><div>" + f"<div><b>Reader</b><p>{BODY}</div>" * 5, f"H {BODY} more"),
         (f"<table><tr><td>Teaser<td>{BODY}<br>more<td>Offer</table>", f"{BODY} more"),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd", id="endless references"),
         ("<p>cut off <a href='x", "cut off"),
         pytest.param("<div>" * 20_000 + "deep" + "</p>" * 20_000 + "<a '" * 20_000, "deep", id="deep and broken"),
     ],
