@@ -103,16 +103,27 @@ def difference(outline: pa.Array, others: pa.Array) -> pa.Array:
     return record(meets=_share_a_point(both, rows), area=segments.areas(rest, rows), outline=rest.to_arrow(rows))
 
 
-@arrow_function("struct<meets: boolean, area: double, length: double>")
-def contact(outline: pa.Array, other: pa.Array) -> pa.Array:
-    """Whether two pieces of one tile share a point, and how much area and border they share."""
+def _overlaid(outline: pa.Array, other: pa.Array) -> tuple[Arrangement, np.ndarray, np.ndarray]:
+    """The arrangement of the pairs that need one, which pieces the other surrounds instead, and the shared areas."""
     rows, subject, others = len(outline), Edges.from_arrow(outline), Edges.from_arrow(other)
     clear, surrounded = segments.clear_cases(subject, others, rows)
     both = Arrangement.around(subject.take(~clear[subject.group]), others, rows)
+    return both, surrounded, segments.areas(both.outline(_in_both).plus(subject.take(surrounded[subject.group])), rows)
+
+
+@arrow_function("double")
+def shared_area(outline: pa.Array, other: pa.Array) -> pa.Array:
+    return pa.array(_overlaid(outline, other)[2])
+
+
+@arrow_function("struct<meets: boolean, area: double, length: double>")
+def contact(outline: pa.Array, other: pa.Array) -> pa.Array:
+    """Whether two pieces of one tile share a point, and how much area and border they share."""
+    rows, (both, surrounded, area) = len(outline), _overlaid(outline, other)
     common_border = _in_both(*(both.left != both.right)) & ~seams.is_seam(both.edges)
     return record(
         meets=surrounded | _share_a_point(both, rows),
-        area=segments.areas(both.outline(_in_both).plus(subject.take(surrounded[subject.group])), rows),
+        area=area,
         length=segments.perimeters(both.edges.take(common_border), rows),
     )
 

@@ -72,18 +72,24 @@ def largest_overlap(
     Shapes that overlap no region drop out. Overlaps that differ negligibly tie, and the lowest
     region key wins, so the choice does not depend on the order in which areas were added up.
     """
-    return largest_contact(contacts(layer, one_per_stack(regions, region_key).drop("stack"), tiling), key, region_key)
+    return largest_overlap_with_stacks(layer, one_per_stack(regions, region_key).drop("stack"), key, region_key, tiling)
 
 
-def largest_contact(found: DataFrame, key: str, region_key: str) -> DataFrame:
-    """`largest_overlap` from the `contacts` with one region per stack."""
-    shape = Window.partitionBy(key)
+def largest_overlap_with_stacks(
+    layer: DataFrame, regions: DataFrame, key: str, region_key: str, tiling: Tiling = DEFAULT_TILING
+) -> DataFrame:
+    """`largest_overlap` with regions that are already one per stack, with its `depth`."""
+    shape, (pieces, others) = Window.partitionBy(key), tile_layers(layer, regions, tiling=tiling).pieces
     overlaps = (
-        found.where(F.col("overlap_area") > NEGLIGIBLE)
+        _nearby(pieces, others)
+        .withColumn("shared", outlines.shared_area("outline", "other_outline"))
+        .groupBy(*labels_of(pieces), *labels_of(others))
+        .agg(F.sum("shared").alias("overlap_area"))
+        .where(F.col("overlap_area") > NEGLIGIBLE)
         .withColumn("candidates", F.sum("depth").over(shape).cast("int"))
         .withColumn("_behind", F.col("overlap_area") < F.max("overlap_area").over(shape) - NEGLIGIBLE)
     )
-    return first_per_key(overlaps, [key], ["_behind", region_key]).drop("_behind", "depth", "shared_length")
+    return first_per_key(overlaps, [key], ["_behind", region_key]).drop("_behind", "depth")
 
 
 def intersections(layer: DataFrame, other: DataFrame, key: str, tiling: Tiling = DEFAULT_TILING) -> DataFrame:

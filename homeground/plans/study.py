@@ -58,7 +58,7 @@ class Study:
     def matched(self) -> DataFrame:
         """Block value rows with their named place. Choosing a block's line and joining it share one shuffle."""
         crosswalk = one_line_per_block(self.table("block_crosswalk"))
-        return checkpoint(match_blocks(self.table("block_values"), crosswalk).drop("block_2020"))
+        return checkpoint(match_blocks(self.table("block_values"), crosswalk).drop("block_2020", "pop20"))
 
     @cached_property
     def place_values(self) -> DataFrame:

@@ -9,7 +9,15 @@ from homeground.functions.ids import is_block_id, parent_id
 from homeground.operators.joins import join_unique, with_group_totals
 from homeground.operators.quantiles import exact_medians, exact_quantiles
 from homeground.operators.ranking import running_totals
-from homeground.plans.home_values import GROWTH, VALUE, median_values, one_line_per_block, valued, with_tract
+from homeground.plans.home_values import (
+    GROWTH,
+    VALUE,
+    match_blocks,
+    median_values,
+    one_line_per_block,
+    valued,
+    with_tract,
+)
 from homeground.plans.study import Study
 from homeground.session import checkpoint
 from homeground.sources.block_archives import parse_block_archives
@@ -63,7 +71,9 @@ def weighted_place_values(spark: SparkSession, data_dir: str) -> DataFrame:
     Half of a place's residents live in blocks worth at most its weighted median. The plain median of the
     same, inhabited blocks stands beside it.
     """
-    inhabited = valued(Study.of(spark, data_dir).matched).where("pop20 > 0")
+    values, lines = (read_table(spark, data_dir, name) for name in ("block_values", "block_crosswalk"))
+    inhabited = match_blocks(valued(values), one_line_per_block(lines).where("pop20 > 0"))
+    inhabited = checkpoint(inhabited.select("place_2020_id", VALUE, "pop20"))
     low, high = (f"max(if(rows_below <= (rows_total - {n}) DIV 2, {VALUE}, NULL))" for n in (1, 0))
     return (
         running_totals(inhabited, ["place_2020_id"], VALUE, {"residents": F.col("pop20"), "rows": F.lit(1)})

@@ -10,7 +10,7 @@ from homeground.functions.geometry import polygons_of
 from homeground.functions.ids import UNKNOWN_STATE, parent_id
 from homeground.kernels.batches import UNITS_PER_DEGREE
 from homeground.operators.joins import having_keys, join_unique
-from homeground.operators.overlay import contacts, largest_contact
+from homeground.operators.overlay import largest_overlap_with_stacks
 from homeground.operators.ranking import latest_per_key
 from homeground.operators.stacks import one_per_stack
 from homeground.operators.tiles import cut_layer
@@ -96,7 +96,7 @@ class TiledMetros:
         places = places.select("place_2020_id", "geometry")
         pieces = cut_layer(with_polygons(places, shapes.pressed_into(polygons_of("geometry"), box=self._surroundings)))
         nearby = having_keys(self._pieces, _with_tile_key(pieces), "tile_key").drop("tile_key")
-        return largest_contact(contacts(pieces, nearby), "place_2020_id", "cbsa_2020_id").drop("candidates")
+        return largest_overlap_with_stacks(pieces, nearby, "place_2020_id", "cbsa_2020_id").drop("candidates")
 
 
 def stream_tract_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -289,7 +289,7 @@ def test_reprojecting_and_merging_boundary_changes(spark, tables, tmp_path):
             ("kept", None, "AA", "kept", None, None, None),
             ("new", "second", "BB", "inserted", 6, 0, 0),
             ("redrawn", "Old", "BB", "updated", 1, 5, pytest.approx(1)),
-            ("vast", None, "BB", "inserted", 7, 5, 13_000),
+            ("vast", None, "BB", "inserted", 7, 5, pytest.approx(13_000)),
         ]
         assert len(Output.at(spark, str(tmp_path)).attempts("revised_places_changes")) == 1
     assert quarantined(spark, tmp_path, "boundary_changes", "change_id") == {(3,), (4,)}
