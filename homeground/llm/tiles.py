@@ -1,8 +1,9 @@
 """Compare the texts that share a tile, in tasks of bounded size and without a row per candidate pair.
 
 A tile too large for one task is split into blocks. Such a tile is usually one big family of near copies,
-so `linked_groups` first joins what it can within two random splits, at linear cost. Only the members that
-this leaves outside their tile's largest group are then compared with every block. No link is lost.
+so `linked_groups` first joins what it can within two random splits, at linear cost. If that leaves many
+outside their tile's largest group, as when copies are only near their common original, they meet that group
+next. Only those still outside are compared with every block. No link is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 from homeground.llm.batches import in_batches, pieces, row_bytes
 from homeground.operators.graph import connected_components
 from homeground.operators.joins import join_salted, never_broadcast
-from homeground.session import checkpoint
+from homeground.session import checkpoint, checkpoint_pass
+
+# Pairing up to this many blocks with each other costs less than a further step would.
+FEW_BLOCKS = 4
 
 
 class Matcher(Protocol):
@@ -46,21 +50,32 @@ def linked_groups(members: DataFrame, texts: DataFrame, matcher: Matcher) -> Dat
     splits = members.withColumn("split", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
     tasks = splits.select(F.xxhash64("tile", "split", _block("blocks", "split")).alias("task"), "node")
     links = _compare(tasks.withColumn("group", F.col("node")), texts, matcher, spanning=True)
-    groups = checkpoint(connected_components(links.select("a", "b")).toDF("node", "group"))
-
-    crowded = members.where("blocks > 1").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    sizes = crowded.groupBy("tile", "group").agg(F.count("*").alias("size"))
-    unsettled = checkpoint(
-        sizes.groupBy("tile")
-        .agg(F.max(F.struct("size", "group"))["group"].alias("largest"), (F.sum("size") - F.max("size")).alias("rest"))
-        .where("rest > 0")
-    )
-    if unsettled.isEmpty():
-        return groups
-    crowded = join_salted(crowded, unsettled, ["tile"], F.col("node"))
-    tasks = _block_pairs(crowded, F.col("rest"), F.col("group") != F.col("largest"))
-    links = _compare(tasks, texts, matcher, spanning=True).select("a", "b")
-    return connected_components(links.union(groups)).toDF("node", "group")
+    groups = checkpoint_pass(connected_components(links.select("a", "b")).toDF("node", "group"))
+
+    def regrouped(tiles: DataFrame, with_each_other: bool) -> DataFrame:
+        rows = join_salted(_grouped(crowded, groups), tiles, ["tile"], F.col("node"))
+        tasks = _block_pairs(rows, F.col("rest"), F.col("group") != F.col("largest"), with_each_other)
+        found = _compare(tasks, texts, matcher, spanning=True).select("a", "b")
+        return checkpoint_pass(connected_components(found.union(groups)).toDF("node", "group"))
+
+    crowded = members.where("blocks > 1")
+    unsettled = _unsettled(crowded, groups)
+    if not (far_from_settled := unsettled.where(f"rest > {FEW_BLOCKS} * block_size")).isEmpty():
+        groups = regrouped(far_from_settled, with_each_other=False)
+        unsettled = _unsettled(crowded, groups)
+    return groups if unsettled.isEmpty() else regrouped(unsettled, with_each_other=True)
+
+
+def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The tiles whose members are in several groups, with the `largest` group and the number of the `rest`."""
+    sizes = _grouped(members, groups).groupBy("tile", F.col("capacity").alias("block_size"), "group").count()
+    largest, rest = F.max(F.struct("count", "group"))["group"], F.sum("count") - F.max("count")
+    tiles = sizes.groupBy("tile", "block_size").agg(largest.alias("largest"), rest.alias("rest"))
+    return checkpoint(tiles.where("rest > 0"))
 
 
 def linked_pairs(members: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
@@ -81,11 +96,12 @@ def _block(blocks: Column | str, *seed: str) -> Column:
     return F.pmod(F.xxhash64("node", "tile", *seed), blocks)
 
 
-def _block_pairs(members: DataFrame, open_count: Column, is_open: Column) -> DataFrame:
-    """Tasks in which each open member meets all members of its tile; two that are not open need not meet."""
+def _block_pairs(members: DataFrame, open_count: Column, is_open: Column, with_each_other: bool = True) -> DataFrame:
+    """Tasks in which the open members of a tile meet all that are not open and, if asked for, each other."""
     open_blocks, other_blocks = (F.ceil(n / F.col("capacity")) for n in (open_count, F.col("size") - open_count))
     own = F.when(is_open, _block(open_blocks)).otherwise(open_blocks + _block(other_blocks))
-    partners = F.sequence(F.lit(0), open_blocks + F.when(is_open, other_blocks).otherwise(0) - 1)
+    of_open = F.sequence(F.lit(0) if with_each_other else open_blocks, open_blocks + other_blocks - 1)
+    partners = F.when(is_open, of_open).otherwise(F.sequence(F.lit(0), open_blocks - 1))
     paired = members.select("tile", "node", "group", own.alias("own"), F.explode(partners).alias("partner"))
     return paired.selectExpr("xxhash64(tile, least(own, partner), greatest(own, partner)) AS task", "node", "group")
 

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from homeground.llm import tiles
 from homeground.llm.jaccard import Jaccard, drop_near_duplicates, similar_groups, similar_pairs
 from tests.llm.corpora import DOCS, ODD_TEXTS, edited, in_order, lower, prose, split, with_clashing_columns
 
@@ -48,6 +49,22 @@ def test_groups_match_brute_force(spark, rule):
     assert in_order(similar_groups(docs, rule).collect()) == brute_force(rows)
 
 
+def test_copies_that_are_only_near_their_original_are_not_compared_all_with_all(spark, monkeypatch):
+    def counting_compare(tasks, *others, **options):
+        placements.append(tasks.count())
+        return compare(tasks, *others, **options)
+
+    def copy(number):
+        changed = random.Random(number).sample(range(5, 100, 5), 2)
+        return [f"own{number}" if at in changed else word for at, word in enumerate(original)]
+
+    original, placements, compare = prose("original", 104), [], tiles._compare
+    monkeypatch.setattr(tiles, "_compare", counting_compare)
+    docs = spark.createDataFrame(enumerate(map(" ".join, [original, *map(copy, range(3000))])), DOCS).coalesce(2)
+    assert similar_groups(docs, Jaccard(block_sets=8)).select("component_id").distinct().collect() == [(0,)]
+    assert sum(placements) < 25 * placements[0]
+
+
 def test_pairs_and_membership_hold_every_link(spark):
     rows = corpus()
     pairs, membership = similar_pairs(spark.createDataFrame(rows, DOCS), Jaccard(block_sets=5))
