@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from homeground.kernels.arrays import ragged, run_starts
 from homeground.kernels.batches import pack
 from homeground.llm.batches import text_or_empty, unpack
+from homeground.operators.joins import split_hot
 from homeground.session import ship_package
 
 BYTES_PER_SHARD = 4 << 20
 # A hash takes a slice far less memory than its word takes a shard.
 SHARDS_PER_SLICE = 3
+COPIES_PER_ROW = 200
 
 REQUEST = "shard int, slice int, position int"
 REPLY = "shard int, position int, answers binary"
@@ -32,7 +34,7 @@ REPLY = "shard int, position int, answers binary"
 
 @dataclass(frozen=True)
 class Shards:
-    """`(shard, doc_id, text)` rows, and the number of slices that suits their size."""
+    """`(shard, doc_id, text)` rows that each stand for some `copies`, and the number of slices that suits them."""
 
     rows: DataFrame
     slices: int
@@ -45,8 +47,8 @@ class Shards:
         docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty("text").alias("text"))
         size = docs.agg(F.sum(F.octet_length("text") + F.lit(16).cast("bigint"))).first()[0] or 0
         slices = max(-(-size // (shard_bytes * SHARDS_PER_SLICE)), spark.sparkContext.defaultParallelism)
-        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices * SHARDS_PER_SLICE)).cast("int")
-        return cls(docs.select(shard.alias("shard"), "doc_id", "text"), slices)
+        shard = F.pmod(F.xxhash64("doc_id", "text", "part"), F.lit(slices * SHARDS_PER_SLICE)).cast("int")
+        return cls(_without_floods(docs).select(shard.alias("shard"), "doc_id", "text", "copies"), slices)
 
     def map(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         return _dealt(self.rows, "shard").applyInArrow(work, schema)
@@ -55,6 +57,17 @@ class Shards:
         return _dealt(self.rows, "shard").cogroup(_dealt(replies, "shard")).applyInArrow(work, schema)
 
 
+def _without_floods(docs: DataFrame) -> DataFrame:
+    """Equal rows fall into one shard, so those of an id with very many rows are counted and dealt out in parts."""
+    ordinary, flood = split_hot(docs.withColumn("id_hash", F.xxhash64("doc_id")), ["id_hash"], COPIES_PER_ROW)
+    rows = ordinary.selectExpr("doc_id", "text", "0L AS part", "1L AS copies")
+    if flood is None:
+        return rows
+    counted = flood.groupBy("doc_id", "text").count()
+    parts = counted.withColumn("part", F.expr(f"explode(sequence(0, count - 1, {COPIES_PER_ROW}))"))
+    return rows.union(parts.selectExpr("doc_id", "text", "part", f"least(count - part, {COPIES_PER_ROW})"))
+
+
 def _dealt(rows: DataFrame, key: str) -> GroupedData:
     """Group without letting Spark merge small partitions, as the work here is heavy for its bytes."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key).groupBy(key)

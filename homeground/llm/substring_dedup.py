@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from homeground.kernels.arrays import offsets, run_starts
 from homeground.llm.count_min import estimate_counts, magnitudes
@@ -61,7 +62,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, shard_bytes: int
     offers = shards.map_with(estimates, offer_first_starts, f"{REQUEST}, offers binary")
     verdicts = reply(offers, _start_later, offers=_OFFER)
     replies = estimates.selectExpr("*", "false AS exact").union(verdicts.selectExpr("*", "true AS exact"))
-    return shards.map_with(replies, cut_repeats, _RESULT)
+    cleaned = shards.map_with(replies, cut_repeats, f"{_RESULT}, copies bigint")
+    return cleaned.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
 
 
 class _Suspects(NamedTuple):
@@ -122,5 +124,6 @@ def _without(shard: pa.Table, words: Words, removed: np.ndarray) -> pa.Table:
             "n_words": words.counts,
             "n_removed": n_removed,
             "removed_spans": words.spans(removed),
+            "copies": shard["copies"],
         }
     )

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from homeground.llm.count_min import merged_estimates
+from homeground.llm.shards import Shards
 from homeground.llm.substring_dedup import remove_repeats
 from tests.llm.corpora import DOCS, ODD_TEXTS, edited, in_order, prose, split, with_clashing_columns
 
@@ -50,6 +51,13 @@ def test_the_first_occurrence_stays_and_spans_point_into_the_original(spark):
     assert [tuple(span) for span in found[2].removed_spans] == [(3, 8), (11, 16)]
 
 
+def test_a_flood_of_equal_rows_fills_no_shard(spark):
+    rows = [(None, "a b c d")] * 1001 + [(7, "b c d e")] * 300 + [(8, "c d e")]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert Shards.of(docs).rows.count() == 6 + 2 + 1
+    assert in_order(remove_repeats(docs, window=3).drop("removed_spans").collect()) == brute_force(rows, 3)
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert remove_repeats(spark.createDataFrame([], DOCS)).collect() == []
 
