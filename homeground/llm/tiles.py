@@ -23,6 +23,8 @@ from homeground.operators.graph import connected_components
 from homeground.operators.joins import join_salted, never_broadcast
 from homeground.session import checkpoint, checkpoint_pass
 
+# The random splits copy no text more often if their blocks are small, and small blocks load tasks evenly.
+FIRST_BLOCK = 64
 # Pairing up to this many blocks with each other costs less than a further step would.
 FEW_BLOCKS = 4
 
@@ -89,7 +91,7 @@ def _with_blocks(members: DataFrame) -> DataFrame:
     members = checkpoint(members)
     sizes = members.groupBy("tile").agg(F.count("*").alias("size")).where("size > 1")
     sized = join_salted(members, sizes, ["tile"], F.col("node"))
-    return checkpoint(sized.withColumn("blocks", F.ceil(F.col("size") / F.col("capacity"))))
+    return checkpoint(sized.withColumn("blocks", F.expr(f"ceil(size / least(capacity, {FIRST_BLOCK}))")))
 
 
 def _block(blocks: Column | str, *seed: str) -> Column:
