@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,8 +17,11 @@ from pyspark.sql.types import StructType
 from homeground.kernels.arrays import offsets, run_starts
 from homeground.session import ship_package
 
+BYTES_PER_BATCH = 15 << 20
 BYTES_PER_PIECE = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -43,7 +46,7 @@ def pieces(sizes: np.ndarray, max_bytes: int = BYTES_PER_PIECE) -> Iterator[slic
 
 def with_computed(
     rows: DataFrame,
-    inputs: Sequence[Column],
+    inputs: Sequence[str],
     compute: Callable[..., Iterable],
     schema: str,
     drop: Sequence[str] = (),
@@ -55,22 +58,42 @@ def with_computed(
     """
     added = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in added]
+    # Columns travel under their positions, as their names may be anything.
+    names = {f"_{position}": name for position, name in enumerate(rows.columns)}
+    position_of = {name.lower(): position for position, name in names.items()}
     gone = {name.lower() for name in [*added.names, *drop]}
-    kept = {f"_{position}": name for position, name in enumerate(rows.columns) if name.lower() not in gone}
-    numbered = [f"_{position}" for position in range(len(rows.columns) + len(inputs))]
-    source = rows.select("*", *inputs).toDF(*numbered).select(*kept, *numbered[len(rows.columns) :])
+    kept = [position for position, name in names.items() if name.lower() not in gone]
+    read = [position_of[name.lower()] for name in inputs]
+    source = rows.toDF(*names).select(*dict.fromkeys(kept + read))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(sum(map(row_bytes, batch.columns[len(kept) :])), max_bytes):
-                columns = batch[piece].columns
-                results = map(_as_arrow, compute(*columns[len(kept) :]), types)
-                yield pa.record_batch([*columns[: len(kept)], *results], [*kept, *added.names])
+            arrays = [batch[one].cast(pa.string()) if pa.types.is_null(batch[one].type) else batch[one] for one in read]
+            for piece in pieces(sum(map(row_bytes, arrays)), max_bytes):
+                results = map(_as_arrow, compute(*(array[piece] for array in arrays)), types)
+                yield pa.record_batch([*batch[piece].select(kept).columns, *results], [*kept, *added.names])
 
-    run.__name__ = getattr(compute, "__name__", "compute").lstrip("_")
-    ship_package(rows.sparkSession)
+    run.__name__ = compute.__name__
+    _prepare(rows.sparkSession)
     result = source.mapInArrow(run, StructType([*source.schema.fields[: len(kept)], *added]))
-    return result.toDF(*kept.values(), *added.names)
+    return result.toDF(*map(names.get, kept), *added.names)
+
+
+def text_and_others(docs: DataFrame) -> DataFrame:
+    """`text`, and all other columns in one struct, where no result of an operator can replace them."""
+    return docs.select("text", F.struct("*").dropFields("text").alias("others"))
+
+
+def original_columns(docs: DataFrame) -> list[Column]:
+    """What to select from `text_and_others(docs)` to get the columns of `docs` back."""
+    return [F.col(name) if name == "text" else F.col("others")[name].alias(name) for name in docs.columns]
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, keep Arrow batches small: the JVM and Python each hold several copies."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BYTES_PER_BATCH)
 
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -86,7 +109,7 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tu
         return in_batches(transform(tuples(batches)), result)
 
     run.__name__ = transform.__name__
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

@@ -17,11 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from homeground.kernels.arrays import offsets
-from homeground.llm.batches import pieces, row_bytes, text_or_empty, unpack, with_computed
+from homeground.llm.batches import pieces, row_bytes, unpack, with_computed
 from homeground.llm.pair_merging import Merges, merge_pairs
 from homeground.llm.words import Words
 
@@ -164,7 +163,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep_text: bool = False, rou
 
     schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
     dropped = () if keep_text else ["text"]
-    return with_computed(docs, [text_or_empty("text")], encode_texts, schema, dropped, BYTES_PER_INDEX)
+    return with_computed(docs, ["text"], encode_texts, schema, dropped, BYTES_PER_INDEX)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, as_text: bool = False) -> DataFrame:
@@ -178,4 +177,4 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, as_text: bool = False) -> Da
     def decode_ids(ids: pa.Array) -> tuple:
         return (shared.value.decode(ids, as_text),)
 
-    return with_computed(rows, [F.col("ids")], decode_ids, "decoded string")
+    return with_computed(rows, ["ids"], decode_ids, "decoded string")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from homeground.folders import arrow_file_system
 from homeground.kernels.arrays import offsets, owners, ragged
-from homeground.llm.batches import pieces, row_bytes, text_or_empty, with_computed
+from homeground.llm.batches import original_columns, pieces, row_bytes, text_and_others, text_or_empty, with_computed
 from homeground.llm.fm_index import FMIndex
 from homeground.llm.words import LETTER_OR_DIGIT, SPANS, Words
 from homeground.session import scratch_folder
@@ -64,7 +64,7 @@ def find_contamination(
         return words.counts, words.totals(is_hit), [sorted(ids - {None}) for ids in item_ids], words.spans(is_hit)
 
     schema = f"n_words bigint, n_hit bigint, item_ids array<string>, hit_spans {SPANS}"
-    return with_computed(docs, [text_or_empty("text")], search_shard, schema, max_bytes=shard_bytes)
+    return with_computed(docs, ["text"], search_shard, schema, max_bytes=shard_bytes)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, cut: bool = False) -> DataFrame:
@@ -72,13 +72,13 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
 
     With `cut`, contaminated documents stay too, and each hit span in them is replaced by a line break.
     """
-    rows = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, window)
+    rows = find_contamination(text_and_others(docs), benchmark, window)
     if not cut:
-        return rows.where("n_hit = 0").select("row.*")
+        return rows.where("n_hit = 0").select(original_columns(docs))
     kept_parts = """zip_with(array(0L) || hit_spans.end, hit_spans.start || array(bigint(length(text))),
         (start, stop) -> substring(text, start + 1, stop - start))"""
     text = F.when(F.col("n_hit") > 0, F.array_join(F.expr(kept_parts), "\n")).otherwise(F.col("text"))
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return rows.withColumn("text", text).select(original_columns(docs))
 
 
 def _share(benchmark: DataFrame, max_bytes: int) -> Callable[[], Iterable[pa.RecordBatch]]:

@@ -34,13 +34,14 @@ def fingerprint_texts(rows: DataFrame, names: Mapping[str, str], keep_texts: boo
 
     def fingerprint(*columns: pa.Array) -> list[pa.Array]:
         distinct: dict[bytes, int] = {}
-        places = [[distinct.setdefault(symbols_of(text.as_py()), len(distinct)) for text in one] for one in columns]
+        texts = ((symbols_of(text.as_py() or "") for text in column) for column in columns)
+        places = [[distinct.setdefault(symbols, len(distinct)) for symbols in column] for column in texts]
         fingerprints = pa.array([samples.tobytes().hex() for samples in sample_walks(list(distinct))])
         return [fingerprints.take(own) for own in places]
 
     schema = ", ".join(f"`{name}` string" for name in names.values())
     dropped = () if keep_texts else list(names)
-    return with_computed(rows, [*map(text_or_empty, names)], fingerprint, schema, dropped, BYTES_PER_WALK)
+    return with_computed(rows, list(names), fingerprint, schema, dropped, BYTES_PER_WALK)
 
 
 def likeness(left: str, right: str) -> Column:

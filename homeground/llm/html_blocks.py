@@ -120,11 +120,11 @@ def _marks(tag: str, attribute_text: str) -> Marks:
 class Page:
     """`blocks` in the order of their start tags, the first being the page itself, and `runs` in reading order."""
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str | None) -> None:
         self.blocks, self.runs = [Block("", Marks(""), 0, 0)], []
         self._open, self._open_tags = [0], Counter()
         self._text, self._link_chars, self._in_link = [], 0, False
-        at = 0
+        html, at = html or "", 0
         for token in _TOKEN.finditer(html):
             if token.start() > at:
                 self._add_text(html[at : token.start()])

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeground.kernels.arrays import offsets, owners, run_starts
-from homeground.llm.batches import text_or_empty, with_computed
+from homeground.llm.batches import with_computed
 from homeground.llm.count_min import estimate_counts, magnitudes
 from homeground.llm.shards import BYTES_PER_SHARD, Shards
 from homeground.llm.tables import stored
@@ -145,7 +145,7 @@ def _sets(docs: DataFrame, rule: Jaccard) -> DataFrame:
         return [_set_id(own) for own in np.split(shingles, bounds[1:-1])], np.diff(bounds)
 
     rows = docs.selectExpr(f"{_ROW} AS row", "text")
-    return with_computed(rows, [text_or_empty("text")], name_sets, "node binary, n_shingles bigint", drop=["text"])
+    return with_computed(rows, ["text"], name_sets, "node binary, n_shingles bigint", drop=["text"])
 
 
 def _with_leaders(docs: DataFrame, rule: Jaccard) -> DataFrame:

@@ -12,9 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from homeground.llm.batches import with_computed
+from homeground.llm.batches import original_columns, text_and_others, with_computed
 from homeground.llm.deobfuscation import MAY_BE_DISGUISED, NUMBER_IN_PROSE, Revealed
 
 PERSONAL_SPANS = "array<struct<kind: string, start: bigint, end: bigint, disguised: boolean>>"
@@ -90,7 +89,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     def find_spans(texts: pa.Array) -> tuple:
         return (_spans(texts),)
 
-    return with_computed(docs, [F.col("text").cast("string")], find_spans, f"spans {PERSONAL_SPANS}")
+    return with_computed(docs, ["text"], find_spans, f"spans {PERSONAL_SPANS}")
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -102,8 +101,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     def mask(texts: pa.Array) -> tuple:
         return ([_masked(text, spans) if spans else text for text, spans in zip(texts.to_pylist(), _spans(texts))],)
 
-    masked = with_computed(docs, [F.col("text").cast("string")], mask, "text string")
-    return masked.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+    return with_computed(text_and_others(docs), ["text"], mask, "text string").select(original_columns(docs))
 
 
 def _masked(text: str, spans: list[Span]) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from homeground.kernels.arrays import owners, run_starts
 from homeground.kernels.batches import pack
 from homeground.llm.additive_model import AdditiveModel
-from homeground.llm.batches import text_or_empty, unpack, with_computed
+from homeground.llm.batches import original_columns, text_and_others, unpack, with_computed
 from homeground.llm.words import Words, byte_class
 
 MAX_TRAINING_ROWS = 50_000
@@ -93,7 +93,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TR
         return (pack(matrix.T, np.arange(len(texts) + 1) * len(matrix)),)
 
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    examples = with_computed(examples, [text_or_empty("text")], measure, "features binary", ["text"], BYTES_PER_PIECE)
+    examples = with_computed(examples, ["text"], measure, "features binary", ["text"], BYTES_PER_PIECE)
     examples = examples.distinct().orderBy(F.xxhash64("doc_id", "features")).limit(max_rows).toArrow()
     features = unpack(examples["features"], np.float64)[0].reshape(-1, len(text_features(pa.array([""]))))
     return AdditiveModel.fit(features.T, examples["label"].to_numpy())
@@ -105,11 +105,9 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     def score(texts: pa.Array) -> tuple:
         return (model.probability(_matrix(texts)),)
 
-    return with_computed(docs, [text_or_empty("text")], score, "score double", max_bytes=BYTES_PER_PIECE)
+    return with_computed(docs, ["text"], score, "score double", max_bytes=BYTES_PER_PIECE)
 
 
 def drop_low_quality(docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score `threshold` or more, with their columns unchanged; repeated rows stay repeated."""
-    scored = score_quality(docs.select(F.struct("*").dropFields("text").alias("row"), "text"), model)
-    columns = (name if name == "text" else F.col("row")[name].alias(name) for name in docs.columns)
-    return scored.where(F.col("score") >= threshold).select(*columns)
+    return score_quality(text_and_others(docs), model).where(F.col("score") >= threshold).select(original_columns(docs))

@@ -62,7 +62,7 @@ def host_templates(pages: DataFrame, rule: Recurrence = Recurrence()) -> DataFra
 
     pages = pages.select(url_host("url").alias("host"), "html").where("host != ''")
     schema = "article bigint, slot array<bigint>, digest array<bigint>"
-    hashed = with_computed(pages, [text_or_empty("html")], hash_subtrees, schema, drop=["html"])
+    hashed = with_computed(pages, ["html"], hash_subtrees, schema, drop=["html"])
     distinct = hashed.groupBy("host", "article").agg(F.max(F.arrays_zip("slot", "digest")).alias("subtrees"))
     distinct = stored(distinct.drop("article"), "subtrees")
 
@@ -101,7 +101,7 @@ def extract_text(
     rows = pages.select(url_host("url").alias("host"), text_or_empty("html").alias("html"), others)
     rows = join_exceptions(rows, host_templates(pages, rule), ["host"], F.to_json("row"), max_broadcast_bytes)
     inputs = ["html", "template"]
-    return with_computed(rows, [*map(F.col, inputs)], strip_templates, "text string", inputs).select("row.*", "text")
+    return with_computed(rows, inputs, strip_templates, "text string", inputs).select("row.*", "text")
 
 
 def main_text(page: Page, template: Container[int] = ()) -> str:

@@ -117,7 +117,7 @@ def judge_urls(
         winners = [max(matches, default=unmatched) for matches in fitting]
         return [winner.rule for winner in winners], [winner.verdict for winner in winners]
 
-    return with_computed(pages, [F.col("host"), F.col("path")], judge, "rule string, verdict string")
+    return with_computed(pages, ["host", "path"], judge, "rule string, verdict string")
 
 
 def _judge_by_join(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
