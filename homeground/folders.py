@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,11 @@ from pyspark.sql import SparkSession
 RENAMES_AT_ONCE = 64
 
 
+@cache
+def _path_class(jvm: JVMView) -> JavaClass:
+    return getattr(jvm, "org.apache.hadoop.fs.Path")
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder, seen through the session's Hadoop file system."""
@@ -25,7 +30,7 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _locate(self, path: str) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        return _path_class(self.spark._jvm)(path)
 
     @cached_property
     def _files(self) -> JavaObject:

@@ -83,6 +83,8 @@ def largest_overlap_with_stacks(
     overlaps = (
         _nearby(pieces, others)
         .withColumn("shared", outlines.shared_area("outline", "other_outline"))
+        .select(*labels_of(pieces), *labels_of(others), "shared")
+        .repartition(key)
         .groupBy(*labels_of(pieces), *labels_of(others))
         .agg(F.sum("shared").alias("overlap_area"))
         .where(F.col("overlap_area") > NEGLIGIBLE)
