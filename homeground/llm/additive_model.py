@@ -15,7 +15,7 @@ import numpy as np
 BINS = 128
 BINS_PER_GRID_CELL = 4
 PAIRS = 6
-ROUNDS = 60
+CYCLES = 60
 LEARNING_RATE = 0.05
 # Added to the weight of a leaf, which keeps leaves with few examples near zero.
 LEAF_DAMPING = 2.0
@@ -97,7 +97,7 @@ def _boost(
 ) -> np.ndarray:
     """Fill the tables of the terms in turns, and give the log-odds with them added."""
     cells = [term.cells(bins) for term in terms]
-    for _ in range(ROUNDS):
+    for _ in range(CYCLES):
         for term, own in zip(terms, cells):
             step = LEARNING_RATE * grow(_histograms(term, own, _slopes(labels, log_odds)))
             term.table[...] += step

@@ -71,7 +71,7 @@ class Vocabulary:
 
     @classmethod
     def read(cls, path: Path) -> Vocabulary:
-        """Load a file on the driver's machine. It is broadcast later, so its size is checked."""
+        """Load a local file. It is broadcast later, so its size is checked."""
         if path.stat().st_size > MAX_FILE_BYTES:
             raise ValueError(f"{path} is larger than {MAX_FILE_BYTES} bytes")
         return cls(json.loads(path.read_bytes()))

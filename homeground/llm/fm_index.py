@@ -62,7 +62,7 @@ class WaveletTree:
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of the suffixes in sorted order; the last symbol must be the only 0.
 
-    Prefixes are doubled in length, and each round sorts only the suffixes that are still tied.
+    Prefixes are doubled in length, and each pass sorts only the suffixes that are still tied.
     """
     size, bits = len(symbols), max(1, int(symbols.max()).bit_length())
     keys, known = np.zeros(size, np.int64), min(62 // bits, 4)

@@ -81,7 +81,7 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> AdditiveModel:
     """Learn `quality` (0 or 1) from at most `max_rows` labelled documents, drawn by a hash of their ids.
 
-    Only their features reach the driver, about 200 bytes each. Labels with a null id or value, or without
+    Only their features are collected, about 200 bytes each. Labels with a null id or value, or without
     a document, are ignored, and several labels of one document are averaged. Row order changes nothing.
     """
     labelled = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
