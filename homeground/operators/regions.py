@@ -29,7 +29,7 @@ def grow_regions(
 ) -> DataFrame:
     """Add as `name` the lowest key of each row's region. Rows need their `stack`; one with a null measure stays alone.
 
-    In each round every region picks the neighbour with which it would spread least. Two that pick each other
+    In each pass every region picks the neighbour with which it would spread least. Two that pick each other
     merge, and take in those that picked either, as far as the limits allow. It ends when no neighbours can merge.
     Shapes that lie on one another and differ by a small step at most start as one region, so however many they
     are, they give a bounded number of links.
@@ -75,7 +75,7 @@ def _possible(links: DataFrame, regions: DataFrame, limits: Mapping[str, Limits]
 
 
 def _accepted(links: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
-    """The regions that merge in this round, each with the `target` that it becomes part of."""
+    """The regions that merge in this pass, each with the `target` that it becomes part of."""
     by_lot = F.expr("xxhash64(least(a, b), greatest(a, b))")
     picks = checkpoint(first_per_key(links.where("near"), ["a"], ["cost", by_lot]))
     mutual = picks.join(picks.selectExpr("b AS a", "a AS b"), ["a", "b"])

@@ -20,7 +20,7 @@ from homeground.sinks.output import PUBLISHED, Output, write_parquet
 
 DELETED = "deleted"
 PARTITION, LOCATIONS = "partition", "_locations.json"
-# Partition numbers wrap around here, which bounds the lists of them that the driver handles.
+# Partition numbers wrap around here, which bounds the lists of them that are collected.
 MAX_PARTITIONS = 4096
 
 
