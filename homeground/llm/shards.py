@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeground.kernels.arrays import ragged, run_starts
@@ -51,10 +51,11 @@ class Shards:
         return cls(_without_floods(docs).select(shard.alias("shard"), "doc_id", "text", "copies"), slices)
 
     def map(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        return _dealt(self.rows, "shard").applyInArrow(work, schema)
+        return _dealt(self.rows, "shard").groupBy("shard").applyInArrow(work, schema)
 
     def map_with(self, replies: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        return _dealt(self.rows, "shard").cogroup(_dealt(replies, "shard")).applyInArrow(work, schema)
+        docs, replies = (_dealt(rows, "shard").groupBy("shard") for rows in (self.rows, replies))
+        return docs.cogroup(replies).applyInArrow(work, schema)
 
 
 def _without_floods(docs: DataFrame) -> DataFrame:
@@ -68,9 +69,9 @@ def _without_floods(docs: DataFrame) -> DataFrame:
     return rows.union(parts.selectExpr("doc_id", "text", "part", f"least(count - part, {COPIES_PER_ROW})"))
 
 
-def _dealt(rows: DataFrame, key: str) -> GroupedData:
-    """Group without letting Spark merge small partitions, as the work here is heavy for its bytes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key).groupBy(key)
+def _dealt(rows: DataFrame, key: str) -> DataFrame:
+    """Partition without letting Spark merge small partitions, as the work here is heavy for its bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def requests(shard: pa.Table, slices: int, sorted_hashes: np.ndarray, **fields: np.ndarray) -> pa.Table:
@@ -95,7 +96,8 @@ def reply(asked: DataFrame, answer: Callable[..., np.ndarray], **dtypes: np.typi
         replies = pa.table({"shard": table["shard"], "position": table["position"], "answers": pack(answers, bounds)})
         return replies.filter(np.maximum.reduceat(answers, bounds[:-1]) > 0)
 
-    return _dealt(asked, "slice").applyInArrow(answer_slice, REPLY)
+    # Ending on a shuffle lets Spark reuse the replies in every pass that needs them.
+    return _dealt(_dealt(asked, "slice").groupBy("slice").applyInArrow(answer_slice, REPLY), "shard")
 
 
 def answers(replies: pa.Table, count: int) -> np.ndarray:
