@@ -1,4 +1,4 @@
-"""Answer a question about every hash in a corpus without a row, or a driver-side table, per hash.
+"""Answer a question about every hash in a corpus without a row per hash, and without collecting them.
 
 Documents are dealt into shards by their content, and the range of hashes is cut into slices. Both grow
 in number with the corpus, not in size. A shard sends each slice one packed request that names each of its
