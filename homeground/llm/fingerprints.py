@@ -22,6 +22,7 @@ from homeground.operators.joins import join_salted
 
 SAMPLES = WALKS * SAMPLES_PER_WALK
 SAMPLES_PER_BAND = 8
+MAX_EDITS = 16
 # Texts walk side by side for as many steps as the longest needs, so many at a time cost least.
 BYTES_PER_WALK = 32 << 20
 
@@ -32,25 +33,57 @@ def fingerprint_texts(rows: DataFrame, names: Mapping[str, str], keep_texts: boo
     Equal texts have equal fingerprints, and are walked once per batch. Other columns and repeated rows are kept.
     """
 
-    def fingerprint(*columns: pa.Array) -> list[pa.Array]:
-        distinct: dict[bytes, int] = {}
-        texts = ((symbols_of(text.as_py() or "") for text in column) for column in columns)
-        places = [[distinct.setdefault(symbols, len(distinct)) for symbols in column] for column in texts]
-        fingerprints = pa.array([samples.tobytes().hex() for samples in sample_walks(list(distinct))])
-        return [fingerprints.take(own) for own in places]
+    def fingerprint(*columns: pa.Array) -> Iterator[list[str]]:
+        return map(_in_hex, _samples_of(columns))
 
     schema = ", ".join(f"`{name}` string" for name in names.values())
     dropped = () if keep_texts else list(names)
     return with_computed(rows, list(names), fingerprint, schema, dropped, BYTES_PER_WALK)
 
 
+def compare_texts(rows: DataFrame, text: str, others: Sequence[str], max_edits: int = MAX_EDITS) -> DataFrame:
+    """Compare the column `text` with each of the `others` in its row: fingerprint, band and verify, without a shuffle.
+
+    Each of these columns is replaced by `<name>_fingerprint`. The others also get `<name>_edits`, their exact edit
+    distance from `text`; it is null unless the two share a band and prove to be at most `max_edits` apart.
+    Repeated rows and further columns are kept, and those with the names of results are replaced.
+    """
+
+    def compare(*columns: pa.Array) -> Iterator[list]:
+        samples = _samples_of(columns)
+        yield from map(_in_hex, samples)
+        for column, own in zip(columns[1:], samples[1:]):
+            edits = [None] * len(column)
+            equal_bands = (own == samples[0]).reshape(len(column), -1, SAMPLES_PER_BAND).all(axis=2)
+            for row in np.flatnonzero(equal_bands.any(axis=1)).tolist():
+                edits[row] = edit_distance(columns[0][row].as_py() or "", column[row].as_py() or "", max_edits)
+            yield edits
+
+    names = [text, *others]
+    fields = [*(f"`{name}_fingerprint` string" for name in names), *(f"`{name}_edits` int" for name in others)]
+    return with_computed(rows, names, compare, ", ".join(fields), names, BYTES_PER_WALK)
+
+
+def _samples_of(columns: Sequence[pa.Array]) -> list[np.ndarray]:
+    """For each column, a row of samples per text."""
+    distinct: dict[bytes, int] = {}
+    texts = ((symbols_of(text.as_py() or "") for text in column) for column in columns)
+    places = [[distinct.setdefault(symbols, len(distinct)) for symbols in column] for column in texts]
+    samples = sample_walks(list(distinct))
+    return [samples[own] for own in places]
+
+
+def _in_hex(samples: np.ndarray) -> list[str]:
+    return [row.tobytes().hex() for row in samples]
+
+
 def likeness(left: str, right: str) -> Column:
     """The share of equal samples of two fingerprint columns: 1 for equal texts, and near 0 for unrelated ones."""
     return _equal_parts(left, right, 1) / SAMPLES
 
 
 def shared_bands(left: str, right: str) -> Column:
-    """In how many bands two fingerprints agree. One is enough for `near_copy_groups` to verify the pair."""
+    """In how many bands two fingerprints agree. One is enough for the pair to be verified."""
     return _equal_parts(left, right, SAMPLES_PER_BAND)
 
 
@@ -65,7 +98,7 @@ def _equal_parts(left: str, right: str, samples: int) -> Column:
 
 def edit_distance(left: str, right: str, limit: int) -> int | None:
     """The Levenshtein distance if it is at most `limit`, by following diagonals (Ukkonen, 1985)."""
-    if abs(goal := len(right) - len(left)) > limit:
+    if abs(goal := len(right) - len(left)) > limit or _unmatched_characters(left, right) > limit:
         return None
     reach = {0: -1}
     for edits in range(limit + 1):
@@ -78,6 +111,12 @@ def edit_distance(left: str, right: str, limit: int) -> int | None:
     return None
 
 
+def _unmatched_characters(left: str, right: str) -> int:
+    """A quick lower bound on the edit distance: each character that one text has in surplus takes an edit."""
+    ones, others = (np.bincount(np.frombuffer(symbols_of(text), np.uint8), minlength=256) for text in (left, right))
+    return max(len(left), len(right)) - int(np.minimum(ones, others).sum())
+
+
 def _end_of_match(left: str, right: str, at: int, shift: int) -> int:
     step, end = 1, min(len(left), len(right) - shift)
     while step:
@@ -95,7 +134,7 @@ class FewEdits:
     Only pairs whose fingerprints agree in `min_likeness` of the samples of some walk are measured exactly.
     """
 
-    max_edits: int = 16
+    max_edits: int = MAX_EDITS
     min_likeness: float = 0.5
     block_texts: int = 64
 
