@@ -81,12 +81,22 @@ def with_computed(
 
 def text_and_others(docs: DataFrame) -> DataFrame:
     """`text`, and all other columns in one struct, where no result of an operator can replace them."""
-    return docs.select("text", F.struct("*").dropFields("text").alias("others"))
+    positions = [f"_{position}" for position in range(len(docs.columns))]
+    text = positions[_text_position(docs)]
+    others = [position for position in positions if position != text] or [F.lit(0)]
+    return docs.toDF(*positions).select(F.col(text).alias("text"), F.struct(*others).alias("others"))
 
 
 def original_columns(docs: DataFrame) -> list[Column]:
     """What to select from `text_and_others(docs)` to get the columns of `docs` back."""
-    return [F.col(name) if name == "text" else F.col("others")[name].alias(name) for name in docs.columns]
+    text = _text_position(docs)
+    return [F.col("text" if at == text else f"others._{at}").alias(name) for at, name in enumerate(docs.columns)]
+
+
+def _text_position(docs: DataFrame) -> int:
+    """Names are matched in any case, as Spark does; among several, the one spelt `text` counts."""
+    names = docs.columns
+    return (names if "text" in names else [name.lower() for name in names]).index("text")
 
 
 def _prepare(spark: SparkSession) -> None:
