@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 # Cyrillic and Greek letters and other signs, each above the ASCII character that it looks like.
@@ -15,6 +19,7 @@ LOOKALIKES = str.maketrans(
     "аеорсухіјѕԁһԛԝАВЕКМНОРСТХІЈЅαικνορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ‐‒–−。",
     "aeopcyxijsdhqwABEKMHOPCTXIJSaikvopuABEZHIKMNOPTYX----.",
 )
+DIGIT_LOOKALIKES = str.maketrans("OoIl", "0011")
 # The digits 0 to 9, and the words for "@" and ".", in English, German, French and Spanish.
 DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -24,6 +29,9 @@ DIGIT_NAMES = (
 )
 AT_NAMES = "at|ät|arobase|arroba"
 DOT_NAMES = "dot|punkt|point|punto"
+REPEATS = {"double": 2, "triple": 3}
+# Common and reserved top-level domains, beside the two-letter ones of countries.
+DOMAIN_ENDINGS = "app|biz|com|dev|edu|email|example|gov|info|int|invalid|mil|name|net|online|org|test|xyz"
 
 DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
 _DIGIT_NAME = "|".join(sorted(DIGITS, key=len, reverse=True))
@@ -39,10 +47,14 @@ class Rewrite(NamedTuple):
 
 
 class Transducer(NamedTuple):
-    """Copies its input, except that it writes `output(match)` for each match of the pattern."""
+    """Copies its input, except that it writes `output(match)` for each match of the pattern.
+
+    `cue` is a simpler pattern for RE2, which occurs in every text that the transducer changes.
+    """
 
     pattern: regex.Pattern
     output: Callable[[regex.Match], str]
+    cue: str
 
     def apply(self, text: str) -> tuple[str, list[Rewrite]]:
         rewrites = [Rewrite(0, 0, 0, 0)]
@@ -66,54 +78,97 @@ def _plain(character: str) -> str:
 
 
 def _bracketed(names: str) -> str:
-    return rf" ?[\[({{<] ?(?i:{names}) ?[\])}}>] ?"
+    return rf" {{0,3}}[\[({{<] ?(?i:{names}) ?[\])}}>] {{0,3}}"
+
+
+def _between_words(names: str) -> str:
+    """One of the names, parted from a word on either side by spaces, underscores or hyphens."""
+    return rf"(?<=[A-Za-z0-9])(?: (?i:{names}) | ?_(?i:{names})_ ?| ?-(?i:{names})- ?)(?=[A-Za-z0-9])"
+
+
+def _repeated_digit(match: regex.Match) -> str:
+    return " ".join([match["digit"]] * REPEATS.get(match["times"].casefold(), 1))
 
 
 # A lone word such as "one" is prose. It is a digit only next to another digit, or to a dot between digits.
-_DIGIT = rf"(?:[0-9]|\b(?i:{_DIGIT_NAME})\b)"
-_DOT = rf"(?:{_bracketed(DOT_NAMES + '|[.]')}|(?<=[A-Za-z0-9]) (?i:dot|punkt|punto) (?=[A-Za-z0-9]))"
+_SPELLED = rf"\b(?i:{_DIGIT_NAME})\b"
+_DIGIT = rf"(?:[0-9]|{_SPELLED})"
+_DOT = rf"(?:{_bracketed(DOT_NAMES + '|[.]')}|{_between_words('dot|punkt|punto')})"
+_LABEL = rf"(?:[A-Za-z0-9]|(?!{_DOT})-)++"
+_ENDING = rf"(?i:{DOMAIN_ENDINGS}|[a-z]{{2}})\b"
+_DISGUISED_DOMAIN = rf"{_LABEL}(?:\.{_LABEL})*+{_DOT}(?:{_LABEL}(?:\.|{_DOT})){{0,8}}{_ENDING}"
+_ESCAPE = r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|commat|period|plus);|%40"
 _NOT_PLAIN = r"[^\x00-\x7F\xC0-\xFF]"
 
-TRANSDUCERS = (
-    Transducer(regex.compile(_NOT_PLAIN), lambda match: _plain(match[0])),
+_CHARACTERS = (
+    Transducer(regex.compile(_ESCAPE), lambda match: unescape(unquote(match[0])), _ESCAPE),
+    Transducer(regex.compile(_NOT_PLAIN), lambda match: _plain(match[0]), _NOT_PLAIN),
+)
+_SEPARATORS = (
+    # An address with a space after every character.
+    Transducer(
+        regex.compile(r"(?<!\S)[A-Za-z0-9](?: [A-Za-z0-9._@+-](?![A-Za-z0-9])){5,}+"),
+        lambda match: match[0].replace(" ", "") if " @ " in match[0] else match[0],
+        " @ ",
+    ),
     # A bare "at" is prose too, unless it is in capitals among small letters, or the domain's dot is disguised.
     Transducer(
         regex.compile(
-            rf"{_bracketed(AT_NAMES + '|@')}|(?<=[a-z0-9]) (?:AT|@) (?=[a-z0-9])"
-            rf"|(?<=[A-Za-z0-9]) (?i:{AT_NAMES}) (?=[A-Za-z0-9.-]++{_DOT})"
+            rf"{_bracketed(AT_NAMES + '|@')}|(?<=[a-z0-9])(?: AT | @ |_AT_|-AT-)(?=[a-z0-9])"
+            rf"|{_between_words(AT_NAMES)}(?={_DISGUISED_DOMAIN})"
         ),
         lambda _: "@",
+        rf"[\[({{<] ?(?i:{AT_NAMES}|{DOT_NAMES}|[@.]) ?[\])}}>]|[ _-](?:AT|@|(?i:{DOT_NAMES}))[ _-]",
     ),
-    Transducer(regex.compile(_DOT), lambda _: "."),
-    Transducer(regex.compile(rf"\b(?i:plus) (?={_DIGIT})"), lambda _: "+"),
+    Transducer(
+        regex.compile(rf"{_DOT}|(?<=[0-9]) \. (?=[0-9])|(?<=[A-Za-z0-9]) \. (?=(?:{DOMAIN_ENDINGS})\b)"),
+        lambda _: ".",
+        rf"[ _\[({{<-](?i:{DOT_NAMES}|[.])[ _\])}}>-]",
+    ),
+)
+_NUMBERS = (
+    # Letters that stand in for digits within a number.
+    Transducer(
+        regex.compile(r"\b(?=[OoIl]*+[0-9])[0-9OoIl]{3,}+\b"),
+        lambda match: match[0].translate(DIGIT_LOOKALIKES),
+        "[0-9][OoIl]|[OoIl][0-9]",
+    ),
+    Transducer(
+        regex.compile(rf"\b(?P<times>(?i:{'|'.join(REPEATS)})) (?P<digit>{_SPELLED}|(?i:oh)\b)"),
+        _repeated_digit,
+        rf"(?i:{'|'.join(REPEATS)}) ",
+    ),
+    Transducer(regex.compile(rf"\b(?i:oh)\b(?<={_SPELLED}(?i: oh){{1,3}})"), lambda _: "zero", r"(?i: oh)\b"),
+    Transducer(regex.compile(rf",(?<={_SPELLED},)(?= {_SPELLED})"), lambda _: "", rf"{_SPELLED}, {_SPELLED}"),
+    Transducer(regex.compile(rf"\b(?i:plus) (?={_DIGIT})"), lambda _: "+", rf"(?i:\bplus (?:[0-9]|{_DIGIT_NAME}))"),
     Transducer(
         regex.compile(
-            rf"(?:(?<=[0-9]) )?\b(?P<name>(?i:{_DIGIT_NAME}))\b"
-            rf"(?: (?={_DIGIT})|(?=[.-]{_DIGIT})|(?<={_DIGIT}[ .-]\w+))"
+            rf"(?:(?<=[0-9]) )?(?P<name>{_SPELLED})(?: (?={_DIGIT})|(?=[.-]{_DIGIT})|(?<={_DIGIT}[ .-]\w+))"
         ),
         lambda match: DIGITS.get(match["name"].casefold(), match[0]),
+        rf"{_SPELLED}[ .-]{_DIGIT}|[0-9][ .-]{_SPELLED}",
     ),
 )
+TRANSDUCERS = (*_CHARACTERS, *_SEPARATORS, *_NUMBERS)
 
-# Plain digits that merely stand beside a word such as "one" or "un" are not disguised.
-NUMBER_IN_PROSE = regex.compile(rf"(?i:{_DIGIT_NAME})?[0-9 ().+-]++(?i:{_DIGIT_NAME})?")
+# Plain digits that merely stand beside a word such as "one" or "un" are not disguised; spaced dots are.
+NUMBER_IN_PROSE = regex.compile(rf"(?!.* \. )(?i:{_DIGIT_NAME})?[0-9 ().+-]++(?i:{_DIGIT_NAME})?")
 
-# For RE2. Whatever a transducer changes matches this, so all other texts can skip them.
-MAY_BE_DISGUISED = (
-    rf"{_NOT_PLAIN}|[a-z0-9] (?:AT|@) [a-z0-9]|(?i:[\[({{<] ?(?:{AT_NAMES}|{DOT_NAMES}|[@.]) ?[\])}}>]"
-    rf"| (?:{DOT_NAMES}) |\bplus (?:[0-9]|{_DIGIT_NAME})"
-    rf"|\b(?:{_DIGIT_NAME})[ .-](?:[0-9]|(?:{_DIGIT_NAME})\b)|[0-9][ .-](?:{_DIGIT_NAME})\b)"
-)
+# Whatever a transducer changes matches this, so all other texts can skip them.
+MAY_BE_DISGUISED = "|".join(transducer.cue for transducer in TRANSDUCERS)
 
 
 class Revealed:
-    """A text after all transducers, with the way back to the original."""
+    """A text after some transducers, by default all, with the way back to the original."""
 
-    def __init__(self, text: str) -> None:
+    def __init__(self, text: str, transducers: Iterable[Transducer] = TRANSDUCERS) -> None:
         self.text, self._rewrites = text, []
-        for transducer in TRANSDUCERS:
-            self.text, rewrites = transducer.apply(self.text)
-            self._rewrites.append(rewrites)
+        for transducer in transducers:
+            self.rewrite(transducer)
+
+    def rewrite(self, transducer: Transducer) -> None:
+        self.text, rewrites = transducer.apply(self.text)
+        self._rewrites.append(rewrites)
 
     def source_span(self, start: int, end: int) -> tuple[int, int]:
         """The code points of the original from which a non-empty span of the revealed text was made."""
@@ -122,6 +177,20 @@ class Revealed:
         return start, end
 
 
+def reveal_batch(texts: pa.Array) -> dict[int, Revealed]:
+    """By row, the texts that may hold a disguise, revealed. A transducer reads only those that show its cue."""
+    rows = rows_matching(texts, MAY_BE_DISGUISED)
+    found = [Revealed(texts[row].as_py(), ()) for row in rows]
+    for transducer in TRANSDUCERS if found else ():
+        for one in rows_matching(pa.array([revealed.text for revealed in found]), transducer.cue):
+            found[one].rewrite(transducer)
+    return dict(zip(rows, found))
+
+
+def rows_matching(texts: pa.Array, pattern: str) -> list[int]:
+    return pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist()
+
+
 def _source(rewrites: list[Rewrite], position: int) -> tuple[int, int]:
     last = rewrites[bisect_right(rewrites, position, key=lambda rewrite: rewrite.start) - 1]
     if position < last.end:

@@ -1,7 +1,7 @@
 """Find and mask e-mail addresses, IPv4 addresses, card numbers and phone numbers, also when disguised.
 
-Identifiers are detected twice: in the text as it is, and in the text with homoglyphs, spelled digits and
-"at" and "dot" disguises normalised. Spans of the second kind are mapped back to the source characters.
+Identifiers are detected twice: in the text as it is, and in the text with escapes, homoglyphs, spelled digits
+and "at" and "dot" disguises normalised. Spans of the second kind are mapped back to the source characters.
 """
 
 from __future__ import annotations
@@ -9,12 +9,11 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 from homeground.llm.batches import original_columns, text_and_others, with_computed
-from homeground.llm.deobfuscation import MAY_BE_DISGUISED, NUMBER_IN_PROSE, Revealed
+from homeground.llm.deobfuscation import NUMBER_IN_PROSE, Revealed, reveal_batch, rows_matching
 
 PERSONAL_SPANS = "array<struct<kind: string, start: bigint, end: bigint, disguised: boolean>>"
 
@@ -60,9 +59,9 @@ def detect(text: str) -> list[Span]:
     ]
 
 
-def with_disguised(text: str, plain: list[Span]) -> list[Span]:
+def with_disguised(text: str, plain: list[Span], revealed: Revealed | None = None) -> list[Span]:
     """The plain spans and those that only the normalised text shows, by kind and then position."""
-    revealed, known, added = Revealed(text), set(plain), set()
+    revealed, known, added = revealed or Revealed(text), set(plain), set()
     for kind, *place, _ in detect(revealed.text) if revealed.text != text else ():
         start, end = revealed.source_span(*place)
         if Span(kind, start, end) not in known and not NUMBER_IN_PROSE.fullmatch(text[start:end]):
@@ -73,10 +72,10 @@ def with_disguised(text: str, plain: list[Span]) -> list[Span]:
 def _spans(texts: pa.Array) -> list[list[Span]]:
     """Python sees only the texts in which a linear scan finds a digit, an "@" or a possible disguise."""
     found: list[list[Span]] = [[] for _ in range(len(texts))]
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist():
+    for row in rows_matching(texts, "[0-9@]"):
         found[row] = detect(texts[row].as_py())
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, MAY_BE_DISGUISED)).to_pylist():
-        found[row] = with_disguised(texts[row].as_py(), found[row])
+    for row, revealed in reveal_batch(texts).items():
+        found[row] = with_disguised(texts[row].as_py(), found[row], revealed)
     return found
 
 

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from homeground.llm.deobfuscation import MAY_BE_DISGUISED, Revealed
+from homeground.llm.deobfuscation import MAY_BE_DISGUISED, Revealed, reveal_batch
 from homeground.llm.personal_data import DETECTORS, detect, find_personal_data, mask_personal_data, with_disguised
 from tests.llm.corpora import DOCS, ODD_TEXTS, in_order, with_clashing_columns
 
@@ -19,6 +19,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+DISGUISE_PARTS = [*"at AT Dot one ZÉRO fünf plus point &#64; %40".split(), " oh", "double ", " one", " @ ", " . "]
 
 
 def found_in(text):
@@ -35,10 +36,11 @@ def test_the_linear_patterns_match_like_the_plain_ones(parts):
 
 
 @hypothesis_settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"  .-[](a7é＠@", *"at AT Dot one ZÉRO fünf plus point".split()]), max_size=9))
+@given(st.lists(st.sampled_from([*"  .-[](a7é＠@_,l", *DISGUISE_PARTS]), max_size=9))
 def test_the_quick_scan_passes_every_text_that_is_rewritten(parts):
     text = "".join(parts)
     assert Revealed(text).text == text or pc.match_substring_regex(pa.scalar(text), MAY_BE_DISGUISED).as_py()
+    assert all(one.text == Revealed(text).text for one in reveal_batch(pa.array([None, text])).values())
 
 
 @pytest.mark.parametrize(
@@ -49,17 +51,30 @@ def test_the_quick_scan_passes_every_text_that_is_rewritten(parts):
         ("email", "ann dot lee at mail dot example DOT org"),
         ("email", "ann AT example.com"),
         ("email", "аnn＠exa\u200bmple．cоm"),
+        ("email", "ann_at_example_dot_com"),
+        ("email", "ann -at- my-example -dot- de"),
+        ("email", "ann  [at]  example [dot] com"),
+        ("email", "ann @ example . com"),
+        ("email", "a n n @ e x a m p l e . c o m"),
+        ("email", "ann%40example.com"),
+        ("email", "&#97;nn&#x40;example&period;co&#109;"),
         ("ip", "010.0.0.255"),
+        ("ip", "192 . 0 . 2 . 1"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("card", "4111-1111 1111 1111"),
         ("card", "Four one one one 1111 1111 １１١𝟏"),
+        ("card", "four one one one, one one one one, one triple one, double one double one"),
         ("phone", "+1 (555) 010-0199"),
+        ("phone", "+1 (555) 0l0-O199"),
+        ("phone", "plus four four two oh seven nine four six double oh one"),
         ("phone", "plus vier neun 30 null eins zwei drei fünf"),
     ],
 )
 def test_spans_cover_exactly_the_source_characters(kind, identifier):
     assert found_in(f"ﬁrst 😀\u200b, one two: {identifier}; then more") == [(kind, identifier)]
+    by_cues = reveal_batch(pa.array([identifier])).get(0, Revealed(identifier, ()))
+    assert by_cues.text == Revealed(identifier).text
 
 
 @pytest.mark.parametrize(
@@ -70,6 +85,16 @@ def test_prose_and_failing_matches_are_left_alone(text):
     assert found_in(text) == []
 
 
+@pytest.mark.parametrize("text", ["look at polka dot dresses", "stay-at-home.org", "he was at home . It rained"])
+def test_words_that_only_resemble_a_disguise_are_left_alone(text):
+    assert found_in(text) == []
+
+
+@pytest.mark.parametrize("unit", ["a ", "- ", "l", "a at b dot ", "a-dot-", "one oh ", "one, ", " ", "&#1"])
+def test_endless_disguises_take_linear_time(unit):
+    assert found_in(unit * 30_000 + "; b [at] example.org") == [("email", "b [at] example.org")]
+
+
 def test_plain_spans_stay_beside_added_ones():
     assert found_in("jоhn@example.com") == [("email", "jоhn@example.com"), ("email", "hn@example.com")]
 
