@@ -12,6 +12,7 @@ sample hashes the character with the next few, as single letters of unrelated te
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -22,8 +23,11 @@ WALKS = 4
 SAMPLES_PER_WALK = 32
 STEPS_PER_BLOCK = 256
 CONTEXT = 4
+# One NumPy step costs about as much as moving this many texts in a plain loop.
+FEW_TEXTS = 24
 
 _END = 255
+_WALK_BITS = (1 << np.arange(WALKS, dtype=np.uint8))[:, None]
 
 
 def symbols_of(text: str) -> bytes:
@@ -43,18 +47,16 @@ def sample_walks(texts: Sequence[bytes]) -> np.ndarray:
     starts = offsets([len(text) + CONTEXT for text in texts])[:-1]
     result = np.zeros((len(texts), WALKS * SAMPLES_PER_WALK), np.uint8)
     walking, positions, held = np.arange(len(texts)), np.tile(starts, (WALKS, 1)), result.T.copy()
-    walk_bit, due = (1 << np.arange(WALKS, dtype=np.uint8))[:, None], np.zeros(len(held), np.int64)
-    first_step = 0
+    first_step, due = 0, np.zeros(len(held), np.int64)
     while len(walking):
-        refills = _refills(due, first_step + STEPS_PER_BLOCK)
-        for step, moves in enumerate(_random_bits(first_step), first_step):
-            read = tape.take(positions)
+        bits, refills = _random_bits(first_step), _refills(due, first_step + STEPS_PER_BLOCK)
+        for step, stop in pairwise(sorted({first_step, *refills, first_step + STEPS_PER_BLOCK})):
             if step in refills:
                 samples, salts = refills[step]
-                walks = samples // SAMPLES_PER_WALK
-                drawn = mix(contexts[positions[walks]] + salts[:, None]).astype(np.uint8)
-                held[samples] = np.where(read[walks] == _END, held[samples], drawn)
-            positions += (moves.take(read) & walk_bit) > 0
+                places = positions[samples // SAMPLES_PER_WALK]
+                drawn = mix(contexts[places] + salts[:, None]).astype(np.uint8)
+                held[samples] = np.where(tape.take(places) == _END, held[samples], drawn)
+            _advance(positions, tape, bits[step - first_step : stop - first_step])
         first_step += STEPS_PER_BLOCK
         if (ended := (tape.take(positions) == _END).all(axis=0)).any():
             result[walking[ended]] = held[:, ended].T
@@ -62,6 +64,21 @@ def sample_walks(texts: Sequence[bytes]) -> np.ndarray:
     return result
 
 
+def _advance(positions: np.ndarray, tape: np.ndarray, bits: np.ndarray) -> None:
+    """Take a step for each row of `bits`, in place. The few long texts that outlast their batch go one by one."""
+    if positions.shape[1] > FEW_TEXTS:
+        for moves in bits:
+            positions += (moves.take(tape.take(positions)) & _WALK_BITS) > 0
+        return
+    symbols = tape.data
+    for walk, places in enumerate(positions):
+        steps = (bits >> walk & 1).view("V256").ravel().tolist()
+        for text, place in enumerate(places.tolist()):
+            for moves in steps:
+                place += moves[symbols[place]]
+            places[text] = place
+
+
 def _random_bits(first_step: int) -> np.ndarray:
     """For each step of a block and each symbol, a byte whose bit w says whether walk w moves on."""
     counters = np.arange(first_step * 32, (first_step + STEPS_PER_BLOCK) * 32, dtype=np.uint64)

@@ -4,8 +4,8 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from homeground.llm.edit_embedding import sample_walks, symbols_of
-from homeground.llm.fingerprints import edit_distance, fingerprint_texts, likeness, near_copy_groups
+from homeground.llm.edit_embedding import FEW_TEXTS, sample_walks, symbols_of
+from homeground.llm.fingerprints import compare_texts, edit_distance, fingerprint_texts, likeness, near_copy_groups
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose, with_clashing_columns
 
 
@@ -36,6 +36,11 @@ def test_a_fingerprint_covers_the_whole_text_and_ignores_its_batch():
     assert 0.8 < (together[2] == together[3]).mean() < 1
 
 
+def test_texts_walk_the_same_way_in_a_crowd_as_alone():
+    texts = [symbols_of(text_of(n)) for n in range(2 * FEW_TEXTS)]
+    assert (sample_walks(texts) == np.vstack([sample_walks([text]) for text in texts])).all()
+
+
 @given(st.text("ab", max_size=12), st.text("ab", max_size=12), st.integers(0, 8))
 def test_edit_distance_matches_the_full_table(left, right, limit):
     row = list(range(len(right) + 1))
@@ -54,6 +59,17 @@ def test_odd_rows_get_fingerprints(spark):
     assert fingerprint_texts(docs.limit(0), {"text": "fingerprint"}).collect() == []
 
 
+def test_pairs_that_share_a_band_are_verified(spark):
+    text = text_of(1)
+    pairs = [(text, text), (text, f"{text[:-1]}é😀"), (text, text[:-40] + "#" * 40), (text, text_of(2)), (None, "")]
+    rows = with_clashing_columns(spark.createDataFrame(pairs * 2, "text string, other string"), "other_edits")
+    found = compare_texts(rows, "text", ["other"]).collect()
+    assert [row.other_edits for row in found] == [0, 2, None, None, 0] * 2
+    assert found[0].text_fingerprint == fingerprint_texts(rows, {"text": "fingerprint"}).first().fingerprint
+    assert compare_texts(rows, "text", ["other"], max_edits=40).collect()[2].other_edits == 40
+    assert compare_texts(rows.limit(0), "text", ["other"]).collect() == []
+
+
 def test_near_copies_are_found_and_nothing_else(spark):
     rows = [(n, text_of(n)) for n in range(50)] + [(100 + n, mistyped(text_of(n), n % 13, n)) for n in range(50)]
     rows += [(200 + n, text_of(n)[:-40]) for n in range(50)] + [(300, None), (301, ""), (None, "")]
