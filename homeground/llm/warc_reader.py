@@ -26,12 +26,15 @@ from homeground.llm.warc_writer import MANIFEST
 from homeground.operators.joins import join_salted
 
 BYTES_PER_RANGE = 1 << 20
+BYTES_PER_HEAD = 1 << 16
 PACKAGE_PATTERN = "*.{wacz,zip}"
 
 INDEX = "package string, member string, offset bigint, length bigint, url string"
 RECORDS = """package string, offset bigint, record_type string, record_id string, refers_to_record string,
     page_id bigint, url string, date string, stated_digest string, status int, payload binary"""
 
+_GZIP, _BLANK_LINE = b"\x1f\x8b", b"\r\n\r\n"
+
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
     """The `package` locations in a folder: those that its manifest lists, or else all `.wacz` and `.zip` files."""
@@ -46,7 +49,8 @@ def list_packages(spark: SparkSession, folder: str) -> DataFrame:
 def read_index(packages: DataFrame) -> DataFrame:
     """The `INDEX` of the packages: where in its package each record lies.
 
-    A package that is damaged, has WARC members but no index, or deflates them, fails the job by name.
+    A WARC member that no index names is walked record by record instead. A package that is damaged, or
+    deflates its WARC members, fails the job by name; `screen_packages` finds those beforehand.
     """
 
     def locate_records(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -54,8 +58,26 @@ def read_index(packages: DataFrame) -> DataFrame:
             with _opened(package) as file:
                 yield from ((package, *entry) for entry in _index_entries(file))
 
+    return map_rows(_dealt(packages), locate_records, INDEX)
+
+
+def screen_packages(packages: DataFrame) -> DataFrame:
+    """Each distinct `package` with its number of `records`, or else the `reason` why they cannot be located."""
+
+    def count_records(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (package,) in rows:
+            try:
+                with _opened(package) as file:
+                    yield package, sum(1 for _ in _index_entries(file)), None
+            except ValueError as error:
+                yield package, None, str(error)
+
+    return map_rows(_dealt(packages), count_records, "package string, records bigint, reason string")
+
+
+def _dealt(packages: DataFrame) -> DataFrame:
     tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return map_rows(packages.select("package").dropna().repartition(tasks, "package").distinct(), locate_records, INDEX)
+    return packages.select("package").dropna().repartition(tasks, "package").distinct()
 
 
 def read_records(index: DataFrame, range_bytes: int = BYTES_PER_RANGE) -> DataFrame:
@@ -103,37 +125,73 @@ def _opened(package: str) -> Iterator[pa.NativeFile]:
 
 def _index_entries(file: pa.NativeFile) -> Iterator[tuple[str, int, int, str | None]]:
     listed = list(zip_ranges.members(file))
-    archives = {posixpath.basename(one.name): one for one in listed if one.name.endswith((".warc", ".warc.gz"))}
+    members = [one for one in listed if one.name.endswith((".warc", ".warc.gz"))]
     indexes = [one for one in listed if one.name.removesuffix(".gz").endswith((".cdx", ".cdxj"))]
-    if archives and not indexes:
-        raise ValueError("It has no index")
-    if any(archive.method != zip_ranges.STORED for archive in archives.values()):
+    by_name = {posixpath.basename(member.name): member for member in members}
+    if indexes and len(by_name) < len(members):
+        raise ValueError("Its index cannot tell apart WARC members of one name")
+    if any(member.method != zip_ranges.STORED for member in members):
         raise ValueError("WARC members must be stored, not deflated, to be read by ranges")
-    starts = {name: zip_ranges.content_offset(file, archive) for name, archive in archives.items()}
+    starts, indexed = {member: zip_ranges.content_offset(file, member) for member in members}, set()
     for line in (line for index in indexes for line in zip_ranges.lines(file, index)):
         if line.strip() and not line.startswith(b"!"):
             entry = json.loads(line.split(b" ", 2)[-1])
-            name, offset, length = posixpath.basename(entry["filename"]), int(entry["offset"]), int(entry["length"])
-            if not 0 <= offset <= offset + length <= archives[name].stored_size:
-                raise ValueError(f"Its index points outside {name}")
-            yield archives[name].name, starts[name] + offset, length, entry.get("url")
+            member = by_name[posixpath.basename(entry["filename"])]
+            offset, length = int(entry["offset"]), int(entry["length"])
+            if not 0 <= offset <= offset + length <= member.stored_size:
+                raise ValueError(f"Its index points outside {member.name}")
+            indexed.add(member)
+            yield member.name, starts[member] + offset, length, entry.get("url")
+    for member in (member for member in members if member not in indexed):
+        at, stop = starts[member], starts[member] + member.stored_size
+        while at < stop:
+            length, fields = _measure_record(file, at, stop)
+            yield member.name, at, length, fields.get("warc-target-uri")
+            at += length
+
+
+def _measure_record(file: pa.NativeFile, at: int, stop: int) -> tuple[int, dict[str, str]]:
+    """The stored length and the fields of a record. A plain one states its length; a gzipped one is read to its end."""
+    piece = file.read_at(min(BYTES_PER_HEAD, stop - at), at)
+    if not piece.startswith(_GZIP):
+        fields, _, end = _parse_head(piece)
+        if at + end > stop:
+            raise ValueError("A record is cut off")
+        return min(end + len(_BLANK_LINE), stop - at), fields
+    stream, head, size, length = zlib.decompressobj(16 + zlib.MAX_WBITS), b"", 0, 0
+    while piece:
+        content = stream.decompress(piece)
+        head, size = (head + content)[:BYTES_PER_HEAD], size + len(content)
+        length += len(piece) - len(stream.unused_data)
+        piece = b"" if stream.eof else file.read_at(min(BYTES_PER_HEAD, stop - at - length), at + length)
+    fields, _, end = _parse_head(head)
+    if not stream.eof or not end <= size <= end + len(_BLANK_LINE):
+        raise ValueError("Each gzip member must hold one whole record")
+    return length, fields
 
 
 def _fields(lines: Iterable[str]) -> dict[str, str]:
     return {name.strip().lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
 
 
+def _parse_head(data: bytes) -> tuple[dict[str, str], int, int]:
+    """The fields of the record that the bytes begin with, and where its block starts and ends."""
+    start = data.find(_BLANK_LINE) + len(_BLANK_LINE)
+    fields = _fields(data[:start].decode("utf-8", "replace").split("\r\n")[1:])
+    if not data.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
+        raise ValueError("A record is damaged")
+    return fields, start, start + int(fields["content-length"])
+
+
 def _parse_record(data: bytes) -> tuple:
-    if data.startswith(b"\x1f\x8b"):
+    if data.startswith(_GZIP):
         data = zlib.decompress(data, 16 + zlib.MAX_WBITS)
-    head, _, rest = data.partition(b"\r\n\r\n")
-    version, *lines = head.decode("utf-8", "replace").split("\r\n")
-    fields = _fields(lines)
-    if not version.startswith("WARC/") or len(rest) < (length := int(fields["content-length"])):
-        raise ValueError("A record is damaged")
-    payload, status = rest[:length], None
+    fields, start, end = _parse_head(data)
+    if len(data) < end:
+        raise ValueError("A record is cut off")
+    payload, status = data[start:end], None
     if fields.get("content-type", "").startswith("application/http"):
-        http_head, _, payload = payload.partition(b"\r\n\r\n")
+        http_head, _, payload = payload.partition(_BLANK_LINE)
         status = int(http_head.split(None, 2)[1]) if http_head.startswith(b"HTTP/") else None
     return (
         fields.get("warc-type"),
