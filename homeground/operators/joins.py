@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,17 @@ def hot_keys(
     return as_lookup(hot.withColumnRenamed("_parts", parts) if parts else hot.drop("_parts"))
 
 
+@dataclass(frozen=True)
+class Skew:
+    """The `hot_keys` of some rows. Steps that group or join them on the same keys can share one search."""
+
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY) -> Skew:
+        return cls(hot_keys(rows, keys, max_rows))
+
+
 def split_hot(
     rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -42,7 +54,7 @@ def split_hot(
 
 
 def join_unique(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY, skew: Skew | None = None
 ) -> DataFrame:
     """Inner-join rows to a table of any size that has one row per key.
 
@@ -51,7 +63,7 @@ def join_unique(
     read more than once, so checkpoint them if they are costly.
     """
     keys = list(keys)
-    if (hot := hot_keys(rows, keys, max_rows)) is None:
+    if (hot := (skew or Skew.of(rows, keys, max_rows)).hot) is None:
         return rows.join(lookup, keys)
     lookup = checkpoint(lookup)
     joined = rows.join(hot, keys, "left_anti").join(lookup, keys)

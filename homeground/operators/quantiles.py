@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homeground.functions.numbers import nan_to_null
-from homeground.operators.joins import MAX_ROWS_PER_KEY, as_lookup, hot_keys
+from homeground.operators.joins import MAX_ROWS_PER_KEY, Skew, as_lookup, join_unique
 from homeground.operators.ranking import running_totals_in_slices
 
 SKETCH_ACCURACY = 1000
@@ -34,12 +34,18 @@ def exact_medians(
     return exact_quantiles(rows, keys, quantiles, *aggregates, max_group_rows=max_group_rows)
 
 
+def with_group_median(rows: DataFrame, keys: Sequence[str], name: str, column: str, skew: Skew) -> DataFrame:
+    """Add the exact median of each row's group as `name`. Rows with a null key are left out."""
+    return join_unique(rows, exact_quantiles(rows, keys, {name: (column, 0.5)}, skew=skew), keys, skew=skew)
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     quantiles: Quantiles,
     *aggregates: Column,
     max_group_rows: int = MAX_ROWS_PER_KEY,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """A row per key with any plain aggregates and the quantiles {result name: (column, fraction)}.
 
@@ -49,7 +55,7 @@ def exact_quantiles(
     """
     measures = sorted({column for column, _ in quantiles.values()})
     rows = rows.dropna(subset=list(keys)).withColumns({column: nan_to_null(column) for column in measures})
-    if (large := hot_keys(rows, keys, max_group_rows)) is None:
+    if (large := (skew or Skew.of(rows, keys, max_group_rows)).hot) is None:
         return _by_sorting(rows.withColumn("_large", F.lit(False)), keys, measures, quantiles, aggregates)
 
     rows = rows.join(large.withColumn("_large", F.lit(True)), list(keys), "left")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeground.functions.ids import is_block_id, parent_id
-from homeground.operators.joins import join_unique, with_group_totals
-from homeground.operators.quantiles import exact_medians, exact_quantiles
+from homeground.operators.joins import Skew, join_unique, with_group_totals
+from homeground.operators.quantiles import exact_medians, exact_quantiles, with_group_median
 from homeground.operators.ranking import running_totals
 from homeground.plans.home_values import (
     GROWTH,
@@ -104,10 +104,11 @@ def block_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tract = ["tract_2020_id"]
     blocks = with_tract(valued(read_table(spark, data_dir, "block_values"))).drop(GROWTH)
-    centred = join_unique(blocks, exact_medians(blocks, tract, {"tract_median": VALUE}), tract)
+    skew = Skew.of(blocks, tract)
+    centred = with_group_median(blocks, tract, "tract_median", VALUE, skew)
     centred = checkpoint(centred.selectExpr("*", f"abs({VALUE} - tract_median) AS deviation"))
     return (
-        join_unique(centred, exact_medians(centred, tract, {"tract_mad": "deviation"}), tract)
+        with_group_median(centred, tract, "tract_mad", "deviation", skew)
         .where(f"tract_mad > 0 AND deviation > {OUTLIER_DEVIATIONS} * tract_mad")
         .select("block_2020", VALUE, *tract, "tract_median", "tract_mad")
         .distinct()

@@ -66,6 +66,16 @@ def test_a_join_to_unique_keys_is_whole_on_every_path(spark, monkeypatch, listed
     assert sorted(map(tuple, result.collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("max_rows", [3, 100])
+def test_a_group_median_reuses_the_hot_keys_that_it_is_given(spark, monkeypatch, max_rows):
+    values = [*(("hot", x) for x in (1.0, 2.0, 4.0, 9.0)), ("small", 5.0), (None, 6.0)]
+    rows = frame(spark, values, "key string, x double")
+    skew = joins.Skew.of(rows, ["key"], max_rows)
+    monkeypatch.delattr(joins, "hot_keys")
+    found = quantiles.with_group_median(rows, ["key"], "median", "x", skew)
+    assert sorted(found.collect()) == [*((*row, 3.0) for row in values[:4]), ("small", 5.0, 5.0)]
+
+
 def test_hot_keys_are_found_in_a_sample(spark):
     rows = spark.range(300_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id % 20 END AS key")
     assert joins.hot_keys(rows, ["key"], max_rows=40_000).collect() == [(-1,)]
