@@ -2,6 +2,8 @@
 
 import datetime
 import io
+import json
+import math
 import random
 import zipfile
 from collections import Counter
@@ -57,6 +59,52 @@ def test_final_table_matches_its_sql_definition(sample, settings, deliver, job,
     assert_same_rows(deliver(job, *inputs), sample.expected(definition))
 
 
+def test_the_newest_survey_estimate_wins_whenever_it_arrives(spark, tables, tmp_path):
+    def response(number, day, *records, code="B19013"):
+        lines = [[f"310M700US{metro}", "Metro", estimate, "1"] for metro, estimate in records]
+        payload = json.dumps([["GEO_ID", "NAME", f"{code}_001E", f"{code}_001M"], *lines])
+        return {"response_id": number, "table_code": code, "fetched_at": moment(day), "payload": payload}
+
+    first = [response(5, 2, ("10000", "1"), ("20000", "2"), ("30000", "3"), ("40000", "4"), ("40000", "-666666666"))]
+    second = [
+        response(9, 1, ("10000", "99")),
+        response(6, 2, ("20000", "22")),
+        response(1, 3, ("30000", None)),
+        response(7, 4, ("10000", "98"), code="B01003"),
+        response(8, 4) | {"payload": "<html>"},
+    ]
+    for delivery in (first, second):
+        result = downloads.stream_survey_estimates(spark, tables(survey_responses=delivery).path, str(tmp_path / "out"))
+    assert sorted(result.collect()) == [
+        ("B19013", "10000", 1, 5),
+        ("B19013", "20000", 22, 6),
+        ("B19013", "30000", None, 1),
+        ("B19013", "40000", -666666666, 5),
+    ]
+
+
+def test_a_late_correction_undoes_neither_a_newer_one_nor_a_withdrawal(spark, tables, tmp_path):
+    def values(block, value):
+        return {"block_2020": block, "p50_avm_202312": value, "avg_annual_hpa_2012_2024": 0.5}
+
+    def correction(number, day, block, value, withdrawn=False):
+        times = {"revised_at": moment(day), "received_at": moment(9)}
+        return values(block, value) | times | {"revision_id": number, "withdrawn": withdrawn}
+
+    stored = [("twice", 1.0), ("twice", 2.0), ("gone", 3.0), ("same", 4.0), ("same", 4.0), (None, math.nan)]
+    tables(block_values=[values(*row) for row in stored])
+    first = [correction(1, 2, "twice", 10.0), correction(2, 2, "twice", None), correction(3, 2, "gone", 1.0, True)]
+    second = [correction(4, 1, "twice", 40.0), correction(5, 1, "gone", 50.0), correction(6, 1, "same ", 60.0)]
+    for delivery in (first, [*second, first[0], correction(7, 3, None, 70.0)]):
+        result = batch.merge_block_revisions(spark, tables(block_revisions=delivery).path, str(tmp_path / "out"))
+    assert Counter(map(tuple, result.collect())) == {
+        ("twice", None, 0.5, 2): 1,
+        ("same", 4.0, 0.5, None): 2,
+        ("same ", 60.0, 0.5, 6): 1,
+        (None, None, 0.5, None): 1,
+    }
+
+
 def test_a_missing_feed_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="block_revisions"):
         revisions.stream_revision_activity(spark, str(tmp_path))
