@@ -53,6 +53,16 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Tab
         yield pa.Table.from_batches(pending)
 
 
+def slices(columns: Sequence[pa.Array], max_bytes: int) -> Iterator[Sequence[pa.Array]]:
+    """A batch's columns in runs of rows of the given size at most. A larger row comes whole and alone."""
+    middle = len(columns[0]) // 2
+    if not middle or sum(column.nbytes for column in columns) <= max_bytes:
+        yield columns
+        return
+    yield from slices([column[:middle] for column in columns], max_bytes)
+    yield from slices([column[middle:] for column in columns], max_bytes)
+
+
 def nest(values: pa.Array, owner: np.ndarray, size: int) -> pa.Array:
     """Gather values that are sorted by owner into `size` lists."""
     return pa.ListArray.from_arrays(offsets(np.bincount(owner, minlength=size)), values)

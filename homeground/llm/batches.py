@@ -15,13 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from homeground.kernels.arrays import offsets, run_starts
-from homeground.session import ship_package
+from homeground.session import limit_arrow_batches, ship_package
 
 BYTES_PER_BATCH = 15 << 20
 BYTES_PER_PIECE = 2 << 20
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -102,8 +100,7 @@ def _text_position(docs: DataFrame) -> int:
 def _prepare(spark: SparkSession) -> None:
     """Unless the session says otherwise, keep Arrow batches small: the JVM and Python each hold several copies."""
     ship_package(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BYTES_PER_BATCH)
+    limit_arrow_batches(spark, BYTES_PER_BATCH)
 
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:

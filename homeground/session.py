@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from homeground.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_OWN_ARROW_BATCH_SETTING = "spark.homeground.arrowBytesPerBatch"
 
 # Jobs give the same results without these; they make them faster or sturdier.
 RECOMMENDED_SETTINGS = {
@@ -50,6 +52,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def limit_arrow_batches(spark: SparkSession, max_bytes: int) -> None:
+    """Have Spark send Python batches of about this size at most, unless the session's owner has chosen one."""
+    with _setup_lock:
+        if spark.conf.get(ARROW_BATCH_SETTING, None) in (None, spark.conf.get(_OWN_ARROW_BATCH_SETTING, None)):
+            spark.conf.set(_OWN_ARROW_BATCH_SETTING, max_bytes)
+            spark.conf.set(ARROW_BATCH_SETTING, max_bytes)
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

@@ -6,23 +6,31 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
+from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from homeground.folders import RENAMES_AT_ONCE, Folder, arrow_file_system
+from homeground.functions.arrow import BYTES_PER_BATCH
 from homeground.kernels.batches import chunks
-from homeground.session import ship_package
+from homeground.session import limit_arrow_batches, ship_package
 
 ROW_BYTES_PER_FILE = 128 << 20
+BYTES_PER_STEP = 2 << 20
 PENDING = "_pending"
 
-Encoder = Callable[[pa.Table, str], Iterator[tuple[str, bytes]]]
+Encoder = Callable[[Iterator[pa.Table], str], Iterator[tuple[str, bytes]]]
 
 
 def write_files(rows: DataFrame, folder: Folder, encode: Encoder) -> None:
-    """Write the `(relative path, content)` pairs that `encode(table, unique stem)` gives per shard.
+    """Write the `(relative path, content)` pairs that `encode(tables, unique stem)` gives per shard.
+
+    A shard is never in memory as a whole: its rows come as small tables, and consecutive pairs with
+    the same path make up one file.
 
     Tasks write under hidden, unique names. Only the files of the attempts that Spark reports as
     successful are renamed into view, so lost or repeated tasks cannot add or spoil rows.
@@ -31,14 +39,18 @@ def write_files(rows: DataFrame, folder: Folder, encode: Encoder) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = arrow_file_system(uri)
-        for shard, table in enumerate(chunks(batches, ROW_BYTES_PER_FILE)):
-            for name, content in encode(table, f"part-{TaskContext.get().partitionId():06d}-{shard:04d}"):
+        tables = chunks(batches, BYTES_PER_STEP)
+        for shard, first in enumerate(tables):
+            stem = f"part-{TaskContext.get().partitionId():06d}-{shard:04d}"
+            for name, parts in groupby(encode(_shard(first, tables), stem), itemgetter(0)):
                 pending = f"{root}/{PENDING}/_{uuid.uuid4().hex}"
                 with files.open_output_stream(pending) as stream:
-                    stream.write(content)
+                    for _, content in parts:
+                        stream.write(content)
                 yield pa.record_batch({"pending": [pending], "final": [f"{root}/{name}"]})
 
     ship_package(rows.sparkSession)
+    limit_arrow_batches(rows.sparkSession, BYTES_PER_BATCH)
     files, root = arrow_file_system(uri)
     files.create_dir(f"{root}/{PENDING}")
     written = rows.mapInArrow(write, "pending string, final string").collect()
@@ -46,3 +58,19 @@ def write_files(rows: DataFrame, folder: Folder, encode: Encoder) -> None:
         files.create_dir(parent)
     with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
         list(pool.map(lambda file: files.move(file.pending, file.final), written))
+
+
+def in_parts(name: str, file: BinaryIO) -> Iterator[tuple[str, bytes]]:
+    """The pairs for `write_files` that copy a local file, from its start."""
+    file.seek(0)
+    while content := file.read(BYTES_PER_STEP):
+        yield name, content
+
+
+def _shard(first: pa.Table, following: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """A table, and as many of the following as fill one file."""
+    yield first
+    size = first.nbytes
+    while size < ROW_BYTES_PER_FILE and (table := next(following, None)) is not None:
+        yield table
+        size += table.nbytes

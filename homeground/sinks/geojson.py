@@ -27,6 +27,10 @@ def write_geojson(layer: DataFrame, folder: Folder) -> None:
     write_files(features.select(F.to_json(feature, {"ignoreNullFields": "false"})), folder, _collection)
 
 
-def _collection(features: pa.Table, stem: str) -> Iterator[tuple[str, bytes]]:
-    body = ",\n".join(features.column(0).to_pylist())
-    yield f"{stem}.geojson", f'{{"type": "FeatureCollection", "features": [\n{body}\n]}}\n'.encode()
+def _collection(features: Iterator[pa.Table], stem: str) -> Iterator[tuple[str, bytes]]:
+    name, separator = f"{stem}.geojson", "\n"
+    yield name, b'{"type": "FeatureCollection", "features": ['
+    for table in features:
+        yield name, (separator + ",\n".join(table.column(0).to_pylist())).encode()
+        separator = ",\n"
+    yield name, b"\n]}\n"

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
+from tempfile import TemporaryFile
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 from homeground.folders import Folder
 from homeground.functions.geometry import WGS84, polygons_of, to_wgs84
 from homeground.functions.wkb import encode_wkb
-from homeground.sinks.files import write_files
+from homeground.sinks.files import in_parts, write_files
 
 # EPSG:4326 in PROJJSON, the notation that GeoParquet uses.
 WGS84_DEFINITION = {
@@ -52,14 +55,11 @@ def write_geoparquet(
     """
     is_encoded = dict(layer.dtypes)["geometry"] == "binary"
 
-    def encode(table: pa.Table, stem: str) -> Iterator[tuple[str, bytes]]:
-        if not is_encoded:
-            geometry = pa.chunked_array(map(encode_wkb, table["geometry"].chunks))
-            table = table.set_column(table.column_names.index("geometry"), "geometry", geometry)
-        for prefix, part in _partitions(table, partition_by):
-            content = pa.BufferOutputStream()
-            pq.write_table(part.replace_schema_metadata({"geo": json.dumps(GEO_METADATA)}), content)
-            yield f"{prefix}{stem}.parquet", content.getvalue()
+    def encode(tables: Iterator[pa.Table], stem: str) -> Iterator[tuple[str, bytes]]:
+        encoded = tables if is_encoded else map(_with_wkb, tables)
+        parts = (part for table in encoded for part in _partitions(table, partition_by))
+        for prefix, run in groupby(parts, itemgetter(0)):
+            yield from _parquet_file(f"{prefix}{stem}.parquet", map(itemgetter(1), run))
 
     if order := [*filter(None, [partition_by]), *order]:
         layer = layer.orderBy(*order)
@@ -68,6 +68,20 @@ def write_geoparquet(
     write_files(layer, folder, encode)
 
 
+def _with_wkb(table: pa.Table) -> pa.Table:
+    geometry = pa.chunked_array(map(encode_wkb, table["geometry"].chunks))
+    return table.set_column(table.column_names.index("geometry"), "geometry", geometry)
+
+
+def _parquet_file(name: str, row_groups: Iterator[pa.Table]) -> Iterator[tuple[str, bytes]]:
+    first = next(row_groups)
+    with TemporaryFile() as content:
+        with pq.ParquetWriter(content, first.schema.with_metadata({"geo": json.dumps(GEO_METADATA)})) as writer:
+            for table in chain([first], row_groups):
+                writer.write_table(table)
+        yield from in_parts(name, content)
+
+
 def _partitions(table: pa.Table, column: str | None) -> Iterator[tuple[str, pa.Table]]:
     if column is None:
         yield "", table

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import csv
 import io
+import pickle
+import shutil
 import struct
+import time
 import zipfile
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from itertools import count
+from tempfile import TemporaryFile
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +25,7 @@ from homeground.functions import shapes
 from homeground.functions.geometry import polygons_of, to_wgs84
 from homeground.kernels.arrays import offsets
 from homeground.kernels.batches import Shapes
-from homeground.sinks.files import write_files
+from homeground.sinks.files import in_parts, write_files
 from homeground.sources.shapefiles import FILE_HEADER_BYTES, NULL_SHAPE, POLYGON_HEADER, POLYGON_TYPES
 
 # Limits and fixed values of the format, and EPSG:4326 in its notation.
@@ -49,17 +55,24 @@ def write_shapefiles(layer: DataFrame, folder: Folder) -> None:
     """
     names = short_names(layer.drop("geometry").columns)
 
-    def encode(table: pa.Table, stem: str) -> Iterator[tuple[str, bytes]]:
-        shp, shx = _shapes_and_index(Shapes.from_arrow(table["geometry"].combine_chunks()))
-        dbf = _attributes(table.select(list(names)).rename_columns(list(names.values())))
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for suffix, member in {"shp": shp, "shx": shx, "dbf": dbf, "prj": WGS84_DEFINITION, "cpg": "UTF-8"}.items():
-                archive.writestr(f"{stem}.{suffix}", member)
-        yield f"{stem}.zip", content.getvalue()
-        if cut_cells := list(_cut_cells(table.select(list(names)))):
-            csv.writer(report := io.StringIO()).writerows([("record_no", "column_name", "text"), *cut_cells])
-            yield f"{stem}.cut_cells.csv", report.getvalue().encode()
+    def encode(tables: Iterator[pa.Table], stem: str) -> Iterator[tuple[str, bytes]]:
+        with ExitStack() as scratch:
+            shp, shx, dbf, cells, archive = (scratch.enter_context(TemporaryFile()) for _ in range(5))
+            report = scratch.enter_context(TemporaryFile("w+", encoding="utf-8", newline=""))
+            records, attributes = _ShapeRecords(shp, shx), _Attributes(dbf, cells)
+            for table in tables:
+                for row, name, text in _cut_cells(table.select(list(names))):
+                    header = [] if report.tell() else [("record_no", "column_name", "text")]
+                    csv.writer(report).writerows([*header, (records.count + row, name, text)])
+                records.add(Shapes.from_arrow(table["geometry"].combine_chunks()))
+                attributes.add(table.select(list(names)).rename_columns(list(names.values())))
+            records.finish()
+            attributes.finish()
+            prj, cpg = io.BytesIO(WGS84_DEFINITION.encode()), io.BytesIO(b"UTF-8")
+            _zip(archive, stem, shp=shp, shx=shx, dbf=dbf, prj=prj, cpg=cpg)
+            yield from in_parts(f"{stem}.zip", archive)
+            report.flush()
+            yield from in_parts(f"{stem}.cut_cells.csv", report.buffer)
 
     clockwise = shapes.orient(polygons_of(to_wgs84("geometry")), clockwise=True)
     write_files(layer.withColumn("geometry", clockwise), folder, encode)
@@ -83,37 +96,80 @@ def _box(points: np.ndarray) -> list[float]:
     return [*points.min(axis=0), *points.max(axis=0)] if len(points) else [0.0] * 4
 
 
-def _shapes_and_index(layer: Shapes) -> tuple[bytes, bytes]:
-    records, index, position = [], [], FILE_HEADER_BYTES
-    for number, shape in enumerate(layer.to_lists(), start=1):
-        content = struct.pack("<i", NULL_SHAPE)
-        if rings := [ring for polygon in shape for ring in polygon]:
-            points, starts = np.concatenate(rings), offsets([len(ring) for ring in rings])[:-1]
-            content = POLYGON_HEADER.pack(POLYGON_TYPES[0], *_box(points), len(rings), len(points))
-            content += starts.astype("<i4").tobytes() + points.astype("<f8").tobytes()
-        records.append(struct.pack(">ii", number, len(content) // 2) + content)
-        index.append(struct.pack(">ii", position // 2, len(content) // 2))
-        position += len(records[-1])
-
-    def with_header(body: bytes) -> bytes:
-        size = struct.pack(">i20xi", FILE_CODE, (FILE_HEADER_BYTES + len(body)) // 2)
-        return size + struct.pack("<ii4d32x", FILE_VERSION, POLYGON_TYPES[0], *_box(layer.points)) + body
-
-    return with_header(b"".join(records)), with_header(b"".join(index))
-
+def _zip(target: BinaryIO, stem: str, **members: BinaryIO) -> None:
+    with zipfile.ZipFile(target, "w") as archive:
+        for suffix, member in members.items():
+            entry = zipfile.ZipInfo(f"{stem}.{suffix}", time.localtime()[:6])
+            entry.compress_type, entry.file_size = zipfile.ZIP_DEFLATED, member.seek(0, io.SEEK_END)
+            member.seek(0)
+            with archive.open(entry, "w") as stream:
+                shutil.copyfileobj(member, stream)
+
+
+class _ShapeRecords:
+    """Writes shapes and their index. The headers come last, as they hold the files' sizes and the common box."""
+
+    def __init__(self, shp: BinaryIO, shx: BinaryIO) -> None:
+        self._shp, self._shx, self._corners, self.count = shp, shx, np.empty((0, 2)), 0
+        for file in (shp, shx):
+            file.seek(FILE_HEADER_BYTES)
+
+    def add(self, layer: Shapes) -> None:
+        for shape in layer.to_lists():
+            content = struct.pack("<i", NULL_SHAPE)
+            if rings := [ring for polygon in shape for ring in polygon]:
+                points, starts = np.concatenate(rings), offsets([len(ring) for ring in rings])[:-1]
+                content = POLYGON_HEADER.pack(POLYGON_TYPES[0], *_box(points), len(rings), len(points))
+                content += starts.astype("<i4").tobytes() + points.astype("<f8").tobytes()
+            self.count += 1
+            self._shx.write(struct.pack(">ii", self._shp.tell() // 2, len(content) // 2))
+            self._shp.write(struct.pack(">ii", self.count, len(content) // 2) + content)
+        if len(layer.points):
+            self._corners = np.reshape(_box(np.concatenate([self._corners, layer.points])), (2, 2))
+
+    def finish(self) -> None:
+        for file in (self._shp, self._shx):
+            size = struct.pack(">i20xi", FILE_CODE, file.tell() // 2)
+            file.seek(0)
+            file.write(size + struct.pack("<ii4d32x", FILE_VERSION, POLYGON_TYPES[0], *_box(self._corners)))
+
+
+class _Attributes:
+    """Writes a dBase III table. Nulls are blank, and doubles keep every digit that they need.
+
+    A column is as wide as its longest cell, so the cells wait in a scratch file until all have been seen.
+    """
 
-def _attributes(table: pa.Table) -> bytes:
-    """A dBase III table. Nulls are blank, and doubles keep every digit that they need."""
-    descriptors, columns, record_bytes = [], [[b" "] * table.num_rows], 1
-    for name, column in zip(table.column_names, table.columns):
-        cells = [b"" if value is None else _cut(str(value), MAX_TEXT_BYTES) for value in column.to_pylist()]
-        kind, width, decimals, pad = b"C", max(1, *map(len, cells)), 0, bytes.ljust
-        if pa.types.is_integer(column.type):
-            kind, width, pad = b"N", max(18, width), bytes.rjust
-        elif pa.types.is_floating(column.type):
-            kind, width, decimals, pad = b"N", 24, 15, bytes.rjust
-        descriptors.append(struct.pack("<11sc4xBB14x", name.encode(), kind, width, decimals))
-        columns.append([pad(cell, width) for cell in cells])
-        record_bytes += width
-    header = struct.pack("<4BIHH20x", 3, 70, 1, 1, table.num_rows, 33 + 32 * len(descriptors), record_bytes)
-    return b"".join([header, *descriptors, b"\r", *map(b"".join, zip(*columns)), b"\x1a"])
+    def __init__(self, dbf: BinaryIO, scratch: BinaryIO) -> None:
+        self._dbf, self._scratch, self._tables, self._rows = dbf, scratch, 0, 0
+        self._widths: dict[pa.Field, int] = {}
+
+    def add(self, table: pa.Table) -> None:
+        columns = [[b" "] * table.num_rows]
+        for field, column in zip(table.schema, table.columns):
+            cells = [b"" if value is None else _cut(str(value), MAX_TEXT_BYTES) for value in column.to_pylist()]
+            self._widths[field] = max(self._widths.get(field, 1), *map(len, cells))
+            columns.append(cells)
+        pickle.dump(columns, self._scratch)
+        self._tables += 1
+        self._rows += table.num_rows
+
+    def finish(self) -> None:
+        descriptors, pads, widths = [], [bytes.ljust], [1]
+        for field, width in self._widths.items():
+            kind, decimals, pad = b"C", 0, bytes.ljust
+            if pa.types.is_integer(field.type):
+                kind, width, pad = b"N", max(18, width), bytes.rjust
+            elif pa.types.is_floating(field.type):
+                kind, width, decimals, pad = b"N", 24, 15, bytes.rjust
+            descriptors.append(struct.pack("<11sc4xBB14x", field.name.encode(), kind, width, decimals))
+            pads.append(pad)
+            widths.append(width)
+        header = struct.pack("<4BIHH20x", 3, 70, 1, 1, self._rows, 33 + 32 * len(descriptors), sum(widths))
+        self._dbf.writelines([header, *descriptors, b"\r"])
+        self._scratch.seek(0)
+        for _ in range(self._tables):
+            columns = zip(pickle.load(self._scratch), pads, widths)
+            padded = [[pad(cell, width) for cell in cells] for cells, pad, width in columns]
+            self._dbf.writelines(map(b"".join, zip(*padded)))
+        self._dbf.write(b"\x1a")

@@ -15,6 +15,7 @@ from homeground.functions.geometry import GEOMETRY
 from homeground.plans import exports
 from homeground.sinks.csv import write_csv, write_quoted_csv
 from homeground.sinks.files import write_files
+from homeground.sinks.geojson import write_geojson
 from homeground.sinks.geoparquet import write_geoparquet
 from homeground.sinks.keyed_table import KeyedTable
 from homeground.sinks.output import Output
@@ -178,3 +179,61 @@ def test_text_that_a_shapefile_cuts_is_reported_whole(spark, folder):
     write_shapefiles(layer(spark, "name", {"short": None, "é" * 200: None}).coalesce(1), folder)
     (report,) = (name for name in folder.names() if name.endswith(".cut_cells.csv"))
     assert folder.read(report).decode().split() == ["record_no,column_name,text", "2,name," + "é" * 200]
+
+
+def test_an_encoder_gets_a_large_shard_in_small_tables(spark, folder):
+    def encode(tables, stem):
+        for table in tables:
+            yield f"{stem}.txt", f"{len(table)} {table.nbytes}\n".encode()
+
+    write_files(spark.range(15_000, numPartitions=1).selectExpr("rpad(id, 10000, 'x')"), folder, encode)
+    files = sorted(Path(folder.path).glob("*.txt"))
+    rows, sizes = zip(*(map(int, line.split()) for file in files for line in file.read_text().splitlines()))
+    assert [file.name for file in files] == ["part-000000-0000.txt", "part-000000-0001.txt"]
+    assert sum(rows) == 15_000 and max(sizes) < 4 << 20
+
+
+@pytest.fixture
+def long_layer(spark):
+    """Several megabytes in one task, with the longest name in the last row."""
+    ring = "transform(sequence(0, 400), k -> array(id + cos(k % 400 * pi() / 200), sin(k % 400 * pi() / 200)))"
+    return spark.range(900, numPartitions=1).selectExpr(
+        "id",
+        "string(id DIV 600) AS state",
+        "repeat('x', if(id = 899, 300, 1)) AS name",
+        f"struct(4326 AS srid, array(array({ring})) AS polygons) AS geometry",
+    )
+
+
+def test_geoparquet_is_written_one_row_group_at_a_time(folder, long_layer):
+    write_geoparquet(long_layer, folder)
+    (file,) = map(pq.ParquetFile, Path(folder.path).glob("*.parquet"))
+    assert file.num_row_groups > 1 and file.read()["id"].to_pylist() == list(range(900))
+    assert_same_rows(read_geoparquet(folder, "id bigint, state string, name string"), rows_of(long_layer))
+
+
+def test_geoparquet_folders_lose_no_rows_between_row_groups(folder, long_layer, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    write_geoparquet(long_layer, folder, ["id"], "state")
+    files = map(pq.ParquetFile, sorted(Path(folder.path).glob("state=*/*.parquet")))
+    assert [file.read()["id"].to_pylist() for file in files] == [list(range(600)), list(range(600, 900))]
+
+
+def test_geojson_written_in_parts_is_one_collection(folder, long_layer):
+    write_geojson(long_layer, folder)
+    (file,) = Path(folder.path).glob("*.geojson")
+    assert [feature["properties"]["id"] for feature in json.loads(file.read_bytes())["features"]] == list(range(900))
+
+
+def test_a_shapefile_written_in_parts_has_headers_for_all_of_them(folder, long_layer):
+    write_shapefiles(long_layer, folder)
+    with zipfile.ZipFile(*Path(folder.path).glob("*.zip")) as archive:
+        shp, shx, dbf = (archive.read(f"part-000000-0000.{suffix}") for suffix in ("shp", "shx", "dbf"))
+    assert struct.unpack_from("<4d", shp, 36) == (-1, -1, 900, 1)
+    numbers = [struct.unpack_from(">i", shp, 2 * offset)[0] for offset, _ in struct.iter_unpack(">ii", shx[100:])]
+    assert numbers == list(range(1, 901))
+    assert struct.unpack_from("<IHH", dbf, 4) == (900, 129, 274)
+    records = (f" {n:18}{n // 600}{'x' * (254 if n == 899 else 1):254}" for n in range(900))
+    assert dbf[129:] == "".join(records).encode() + b"\x1a"
+    report = folder.read("part-000000-0000.cut_cells.csv")
+    assert report.decode().split() == ["record_no,column_name,text", "900,name," + "x" * 300]
