@@ -92,3 +92,12 @@ def test_a_huge_shape_stays_whole_among_missing_ones(spark):
 def test_outlines_are_built_in_little_memory(in_little_memory, polygons):
     edges = in_little_memory(outlines.from_polygons, polygons).value_lengths().to_pylist()
     assert edges == [200 if n % 50 else 0 for n in range(1000)]
+
+
+@pytest.fixture(scope="module")
+def regions(polygons):
+    return outlines.from_polygons.__wrapped__(polygons)
+
+
+def test_remainders_become_polygons_in_little_memory(in_little_memory, regions):
+    assert len(in_little_memory(outlines.to_polygons, regions).flatten()) == 980
