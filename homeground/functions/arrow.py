@@ -21,10 +21,12 @@ BYTES_PER_BATCH = 1 << 20
 BYTES_PER_CALL = 384 << 10
 
 
-def arrow_function(return_type: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
+def arrow_function(
+    return_type: str, bytes_per_call: int = BYTES_PER_CALL
+) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
     """Decorator: positional arguments become columns and keyword arguments stay plain values.
 
-    The function gets a batch in slices of `BYTES_PER_CALL`, so it must treat each row on its own.
+    The function gets a batch in slices of `bytes_per_call`, so it must treat each row on its own.
 
     The UDF is declared nondeterministic although it is not. Otherwise Spark copies the call into
     every filter on its result, and runs it once for each copy.
@@ -34,13 +36,13 @@ def arrow_function(return_type: str) -> Callable[[Callable[..., pa.Array]], Call
         @wraps(function)
         def column_function(*columns: ColumnOrName, **options: object) -> Column:
             def run(*arrays: pa.Array) -> pa.Array:
-                results = (function(*part, **options) for part in slices(arrays, BYTES_PER_CALL))
+                results = (function(*part, **options) for part in slices(arrays, bytes_per_call))
                 return pa.concat_arrays([result.cast(arrow_type) for result in results])
 
             run.__name__ = function.__name__.lstrip("_")
             spark, arrow_type = SparkSession.active(), to_arrow_type(DataType.fromDDL(return_type))
             ship_package(spark)
-            limit_arrow_batches(spark, BYTES_PER_BATCH)
+            limit_arrow_batches(spark, max(BYTES_PER_BATCH, bytes_per_call))
             return F.arrow_udf(run, return_type).asNondeterministic()(*columns)
 
         return column_function

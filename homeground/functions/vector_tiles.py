@@ -15,6 +15,8 @@ from homeground.kernels.batches import Edges, Shapes, is_null, lengths, nest, pa
 EXTENT = 8192
 # In tile coordinates, of which a screen pixel spans 16: an overlap of 4 pixels.
 MARGIN = 64
+# Encoding only copies its input a few times, and one tile of a low zoom may hold megabytes.
+BYTES_ENCODED_AT_ONCE = 6 << 20
 
 # Drawing commands and the geometry type, as numbered by the format.
 MOVE_TO, LINE_TO, CLOSE_PATH = 1, 2, 7
@@ -36,7 +38,7 @@ def draw_in_tiles(polygons: pa.Array) -> pa.Array:
     sides = (points.reshape(-1, 2) for points in (corners, np.roll(corners, -1, axis=1)))
     dots, dot_source = _drawn(Edges(np.repeat(shapes.row_of_point[first], 4), *sides))
     source = np.concatenate([source, dot_source])
-    return nest(pa.concat_arrays([drawn, dots]).take(np.argsort(source)), source, len(polygons))
+    return nest(pa.concat_arrays([drawn, dots]).take(np.argsort(source, kind="stable")), source, len(polygons))
 
 
 def _drawn(outlines: Edges) -> tuple[pa.Array, np.ndarray]:
@@ -61,7 +63,7 @@ def _drawings(shapes: Shapes) -> pa.Array:
     return _varints(commands, starts[offsets(np.bincount(shapes.row_of_ring, minlength=shapes.rows))])
 
 
-@arrow_function("binary")
+@arrow_function("binary", BYTES_ENCODED_AT_ONCE)
 def encode_tile(features: pa.Array, *, name: str) -> pa.Array:
     """A tile with one layer, from an array of `struct<properties, drawing>`."""
     (properties, drawings), tile = features.flatten().flatten(), owners(lengths(features))

@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from homeground.functions import outlines, shapes
+from homeground.functions import outlines, shapes, vector_tiles
 from homeground.functions.arrow import arrow_function
+from homeground.kernels.batches import Shapes
 from homeground.session import ARROW_BATCH_SETTING, limit_arrow_batches
 from tests.support import frame
 
@@ -101,3 +102,9 @@ def regions(polygons):
 
 def test_remainders_become_polygons_in_little_memory(in_little_memory, regions):
     assert len(in_little_memory(outlines.to_polygons, regions).flatten()) == 980
+
+
+def test_map_tiles_are_drawn_in_little_memory(in_little_memory, polygons):
+    layer = Shapes.from_arrow(polygons)
+    drawn = in_little_memory(vector_tiles.draw_in_tiles, layer._replace(points=layer.points * 4e-8).to_arrow())
+    assert [bool(tiles) for tiles in drawn.value_lengths().to_pylist()] == polygons.is_valid().to_pylist()
