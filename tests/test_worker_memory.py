@@ -108,3 +108,13 @@ def test_map_tiles_are_drawn_in_little_memory(in_little_memory, polygons):
     layer = Shapes.from_arrow(polygons)
     drawn = in_little_memory(vector_tiles.draw_in_tiles, layer._replace(points=layer.points * 4e-8).to_arrow())
     assert [bool(tiles) for tiles in drawn.value_lengths().to_pylist()] == polygons.is_valid().to_pylist()
+
+
+@pytest.fixture(scope="module")
+def overlapping():
+    return outlines.from_polygons.__wrapped__(towns(1000, corners=40, shift=0.03))
+
+
+def test_water_is_erased_in_little_memory(in_little_memory, regions, overlapping):
+    rest = in_little_memory(outlines.difference, regions, pa.ListArray.from_arrays(list(range(1001)), overlapping))
+    assert rest.field("meets").true_count == 980
