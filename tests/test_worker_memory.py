@@ -118,3 +118,9 @@ def overlapping():
 def test_water_is_erased_in_little_memory(in_little_memory, regions, overlapping):
     rest = in_little_memory(outlines.difference, regions, pa.ListArray.from_arrays(list(range(1001)), overlapping))
     assert rest.field("meets").true_count == 980
+
+
+def test_land_is_thinned_and_validated_in_little_memory(in_little_memory, polygons):
+    thinned = in_little_memory(shapes.thin, polygons, tolerance=0.001, known_valid=True)
+    assert thinned.nbytes < polygons.nbytes
+    assert in_little_memory(shapes.fault, thinned).is_null().equals(polygons.is_valid())
