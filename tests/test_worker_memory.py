@@ -124,3 +124,8 @@ def test_land_is_thinned_and_validated_in_little_memory(in_little_memory, polygo
     thinned = in_little_memory(shapes.thin, polygons, tolerance=0.001, known_valid=True)
     assert thinned.nbytes < polygons.nbytes
     assert in_little_memory(shapes.fault, thinned).is_null().equals(polygons.is_valid())
+
+
+def test_overlaps_with_metros_are_measured_in_little_memory(in_little_memory, regions, overlapping):
+    assert len(in_little_memory(outlines.cut, regions, size=1 << 38).flatten()) > 980
+    assert sum(area > 0 for area in in_little_memory(outlines.shared_area, regions, overlapping).to_pylist()) == 980
