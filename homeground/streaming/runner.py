@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql.streaming import DataStreamWriter
 
 from homeground.folders import Folder
+from homeground.functions.arrow import BYTES_PER_BATCH
+from homeground.session import limit_arrow_batches
 from homeground.sinks.output import Output
 
 
 def catch_up(writer: DataStreamWriter, output: Output, name: str) -> None:
     """Process all that has arrived. Progress is kept beside the output, so the two stay in step."""
+    # A stream copies the session when it starts, and does not see what its batches set later.
+    limit_arrow_batches(output.folder.spark, BYTES_PER_BATCH)
     progress = output.folder / "stream_progress" / name
     writer.option("checkpointLocation", progress.path).trigger(availableNow=True).start().awaitTermination()
 

@@ -11,6 +11,8 @@ from homeground.functions import outlines, shapes, vector_tiles
 from homeground.functions.arrow import arrow_function
 from homeground.kernels.batches import Shapes
 from homeground.session import ARROW_BATCH_SETTING, limit_arrow_batches
+from homeground.sinks.output import Output
+from homeground.streaming.runner import catch_up
 from tests.support import frame
 
 MB = 1 << 20
@@ -129,3 +131,19 @@ def test_land_is_thinned_and_validated_in_little_memory(in_little_memory, polygo
 def test_overlaps_with_metros_are_measured_in_little_memory(in_little_memory, regions, overlapping):
     assert len(in_little_memory(outlines.cut, regions, size=1 << 38).flatten()) > 980
     assert sum(area > 0 for area in in_little_memory(outlines.shared_area, regions, overlapping).to_pylist()) == 980
+
+
+def test_a_stream_sends_small_batches_too(spark, tmp_path):
+    @arrow_function("bigint")
+    def batch_bytes(texts):
+        return pa.array([texts.get_total_buffer_size()] * len(texts))
+
+    def measure(texts, _batch_id):
+        sizes.extend(size for (size,) in texts.select(batch_bytes("text")).collect())
+
+    sizes, feed = [], str(tmp_path / "feed")
+    spark.conf.unset(ARROW_BATCH_SETTING)
+    spark.range(3000, numPartitions=1).select(F.rpad("id", 4000, "x").alias("text")).write.parquet(feed)
+    stream = spark.readStream.schema("text string").parquet(feed).writeStream.foreachBatch(measure)
+    catch_up(stream, Output.at(spark, str(tmp_path / "output")), "sizes")
+    assert len(sizes) == 3000 and max(sizes) < 2 * MB
