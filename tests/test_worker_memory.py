@@ -147,3 +147,9 @@ def test_a_stream_sends_small_batches_too(spark, tmp_path):
     stream = spark.readStream.schema("text string").parquet(feed).writeStream.foreachBatch(measure)
     catch_up(stream, Output.at(spark, str(tmp_path / "output")), "sizes")
     assert len(sizes) == 3000 and max(sizes) < 2 * MB
+
+
+def test_shapes_are_repaired_in_little_memory(in_little_memory, polygons):
+    bow_tie = pa.array([[[[[0, 0], [1, 1], [1, 0], [0, 1], [0, 0]]]]], polygons.type)
+    result = in_little_memory(shapes.repair, pa.concat_arrays([polygons, bow_tie]))
+    assert result.field("repaired").to_pylist() == [False] * 1000 + [True]
