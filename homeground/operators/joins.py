@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeground.session import checkpoint
@@ -53,6 +53,14 @@ def split_hot(
     return ordinary, crowded
 
 
+def tasks_for(spark: SparkSession, rows: int, max_rows: int = MAX_ROWS_PER_KEY) -> int:
+    """How many partitions give every core one, and each of them about `max_rows` rows at most.
+
+    Spark sizes partitions by their compressed bytes, and never makes more than the session's fixed number.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // max_rows))
+
+
 def join_unique(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY, skew: Skew | None = None
 ) -> DataFrame:

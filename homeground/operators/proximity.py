@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from homeground.functions.geometry import NEGLIGIBLE
 from homeground.kernels.batches import MAX_DEGREES, UNITS_PER_DEGREE
 from homeground.kernels.seams import TILE_ORIGIN
-from homeground.operators.joins import MAX_ROWS_PER_KEY, hot_keys, never_broadcast
+from homeground.operators.joins import MAX_ROWS_PER_KEY, hot_keys, never_broadcast, tasks_for
 from homeground.operators.overlay import piece_contacts
 from homeground.operators.ranking import first_per_key
 from homeground.operators.stacks import one_per_stack
@@ -49,13 +49,22 @@ def locate(
     more than once per shape, and with null labels besides, so aggregate the result per point.
 
     A band with more than about `max_points` points is salted, and points without coordinates bypass the join.
+    The join gets a task for every `max_points` points and edges, so what a task sorts does not grow with them.
     """
     steps = partial(tile_layers, layer, tiling=tiling), partial(checkpoint, points)
     tiled, points = side_by_side(layer.sparkSession, *steps)
     on_grid = (F.abs(lon) <= MAX_DEGREES) & (F.abs(lat) <= MAX_DEGREES)
     x, y = (F.col(degrees) * UNITS_PER_DEGREE for degrees in (lon, lat))
     probes = _with_tile_and_band(points.where(on_grid).withColumns({"_x": x, "_y": y}), tiled)
-    probes, bands = _salted(probes, _bands(*tiled.pieces), F.xxhash64(*points.columns), max_points)
+    (pieces,) = tiled.pieces
+    crowded, point_count, (edge_count,) = side_by_side(
+        layer.sparkSession,
+        partial(hot_keys, probes, ["_tile", "_band"], max_points, parts="_salts"),
+        points.count,
+        pieces.selectExpr("coalesce(sum(size(outline)), 0)").first,
+    )
+    tasks = tasks_for(layer.sparkSession, point_count + edge_count, max_points)
+    probes, bands = _dealt_out(probes, _bands(pieces), crowded, F.xxhash64(*points.columns), tasks)
     passes_left = "e.bottom <= _y AND _y < e.top AND e.x1 + (_y - e.y1) * e.slope < _x"
     beside = f"e.bottom - {REACH} <= _y AND _y <= e.top + {REACH} AND e.west <= _x AND _x <= e.east"
     holds = f"""
@@ -67,14 +76,19 @@ def locate(
     return located.unionByName(points.where(~on_grid.eqNullSafe(True)), allowMissingColumns=True)
 
 
-def _salted(probes: DataFrame, bands: DataFrame, identity: Column, max_points: int) -> tuple[DataFrame, DataFrame]:
-    """Deal the points of each crowded band out over salts, and repeat its edges for each salt."""
-    if (crowded := hot_keys(probes, ["_tile", "_band"], max_points, parts="_salts")) is None:
+def _dealt_out(
+    probes: DataFrame, bands: DataFrame, crowded: DataFrame | None, identity: Column, tasks: int
+) -> tuple[DataFrame, DataFrame]:
+    """Partition both sides alike. A crowded band's points are dealt out over salts, and its edges repeated for each."""
+    probe_keys, band_keys = ["_tile", "_band"], ["_shape.tile", "_shape.band"]
+    if crowded is None:
+        probes, bands = probes.repartition(tasks, *probe_keys), bands.repartition(tasks, *band_keys)
         return probes.withColumn("_salt", F.lit(0)), bands.withColumn("_band_salt", F.lit(0))
     salts = F.coalesce("_salts", F.lit(1))
     probes = probes.join(crowded, ["_tile", "_band"], "left").withColumn("_salt", F.pmod(identity, salts))
     repeated = bands.join(crowded, F.expr("_tile = _shape.tile AND _band = _shape.band"), "left")
-    return probes, repeated.select(*bands.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_band_salt"))
+    bands = repeated.select(*bands.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_band_salt"))
+    return probes.repartition(tasks, *probe_keys, "_salt"), bands.repartition(tasks, *band_keys, "_band_salt")
 
 
 def _with_tile_and_band(points: DataFrame, tiled: Tiled) -> DataFrame:

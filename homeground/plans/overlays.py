@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homeground.functions.geometry import NEGLIGIBLE, to_wkt, zero_if_negligible
 from homeground.functions.ids import NO_PLACE
 from homeground.operators.dissolve import Dissolved, touching_groups
-from homeground.operators.joins import as_lookup, join_summary
+from homeground.operators.joins import as_lookup, join_summary, tasks_for
 from homeground.operators.overlay import contacts, intersections, neighbouring_stacks
 from homeground.operators.proximity import locate, nearest_outside
 from homeground.operators.stacks import member_pairs, one_per_stack, with_stack
@@ -100,7 +100,8 @@ def locate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per block with the number of places that hold its point and the lowest of them. `agrees` tells
     whether the listed place is right, and is null without a point or a listed place.
     """
-    blocks = one_line_per_block(read_table(spark, data_dir, "block_crosswalk"), "intptlon", "intptlat").selectExpr(
+    lines = read_table(spark, data_dir, "block_crosswalk")
+    blocks = one_line_per_block(lines, "intptlon", "intptlat").selectExpr(
         "block_2020", "place_2020_id AS listed_place", "intptlon", "intptlat"
     )
     places = read_places(spark, data_dir).selectExpr("place_2020_id AS holder", "geometry")
@@ -110,7 +111,7 @@ def locate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     agrees = f"if(holders = 0, endswith(listed_place, '{NO_PLACE}'), holds_listed)"
     return (
         locate(blocks, stacks.drop("stack"), "intptlon", "intptlat")
-        .repartition("block_2020")
+        .repartition(tasks_for(spark, lines.count()), "block_2020")
         .distinct()
         .groupBy(*blocks.columns)
         .agg(
