@@ -153,3 +153,9 @@ def test_shapes_are_repaired_in_little_memory(in_little_memory, polygons):
     bow_tie = pa.array([[[[[0, 0], [1, 1], [1, 0], [0, 1], [0, 0]]]]], polygons.type)
     result = in_little_memory(shapes.repair, pa.concat_arrays([polygons, bow_tie]))
     assert result.field("repaired").to_pylist() == [False] * 1000 + [True]
+
+
+def test_places_are_merged_in_little_memory(in_little_memory, regions):
+    merged = in_little_memory(outlines.union, pa.ListArray.from_arrays(list(range(0, 1001, 2)), regions))
+    faces = in_little_memory(outlines.faces, merged).flatten()
+    assert in_little_memory(outlines.ring_stretches, faces.field("shore")).flatten().field("closed").true_count == 980
