@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from homeground.functions import outlines, shapes, vector_tiles
+from homeground.functions import outlines, shapes, vector_tiles, wkb
 from homeground.functions.arrow import arrow_function
 from homeground.kernels.batches import Shapes
 from homeground.session import ARROW_BATCH_SETTING, limit_arrow_batches
@@ -159,3 +159,9 @@ def test_places_are_merged_in_little_memory(in_little_memory, regions):
     merged = in_little_memory(outlines.union, pa.ListArray.from_arrays(list(range(0, 1001, 2)), regions))
     faces = in_little_memory(outlines.faces, merged).flatten()
     assert in_little_memory(outlines.ring_stretches, faces.field("shore")).flatten().field("closed").true_count == 980
+
+
+def test_stored_shapes_are_decoded_and_measured_in_little_memory(in_little_memory, polygons):
+    decoded = in_little_memory(wkb.from_wkb, wkb.encode_wkb(polygons)).field("polygons")
+    assert decoded.equals(polygons)
+    assert in_little_memory(shapes.region_area, decoded).null_count == 20
