@@ -47,16 +47,21 @@ def stretches(edges: Edges) -> tuple[Edges, np.ndarray]:
 
 
 def _shell_of_ring(edges: Edges, row_of_ring: np.ndarray, area: np.ndarray) -> np.ndarray:
-    """For a hole (negative area) the smallest shell around it; any other ring is its own shell."""
+    """For a hole (negative area) the smallest shell around it; any other ring is its own shell.
+
+    A shell is around a hole if it passes below it an odd number of times. Crossings cancel as they
+    are found, since a large shape has far more of them than it has edges.
+    """
     ring, by_row = edges.group, edges.regroup(row_of_ring[edges.group]).flip(edges.backward())
     walls, probes = np.flatnonzero(area[ring] > 0), np.flatnonzero((area[ring] <= 0) & run_starts(ring))
-    hits = [np.empty((2, 0), np.int64)]
+    around = np.empty(0, np.int64)
     for wall, probe in passing_below(by_row.take(walls), by_row.take(probes)):
-        hits.append(np.stack([ring[probes[probe]], ring[walls[wall]]]))
-    hole, shell = np.concatenate(hits, axis=1)
-    pair, sample = dense_ids(hole, area[shell], shell)
-    around = sample[np.bincount(pair) % 2 == 1]
-    smallest = around[run_starts(hole[around])]
+        hits = ring[probes[probe]] * len(area) + ring[walls[wall]]
+        pairs, crossings = np.unique(np.concatenate([around, hits]), return_counts=True)
+        around = pairs[crossings % 2 == 1]
+    hole, shell = np.divmod(around, len(area))
+    order = sort_order(hole, area[shell], shell)
+    smallest = order[run_starts(hole[order])]
     result = np.arange(len(area))
     result[hole[smallest]] = shell[smallest]
     return result

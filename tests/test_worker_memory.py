@@ -13,6 +13,7 @@ from homeground.kernels.batches import Shapes
 from homeground.session import ARROW_BATCH_SETTING, limit_arrow_batches
 from homeground.sinks.output import Output
 from homeground.streaming.runner import catch_up
+from tests.brute_force import box
 from tests.support import frame
 
 MB = 1 << 20
@@ -165,3 +166,24 @@ def test_stored_shapes_are_decoded_and_measured_in_little_memory(in_little_memor
     decoded = in_little_memory(wkb.from_wkb, wkb.encode_wkb(polygons)).field("polygons")
     assert decoded.equals(polygons)
     assert in_little_memory(shapes.region_area, decoded).null_count == 20
+
+
+def with_peak(function, *arrays, **options):
+    """A column function's result for one batch, and the most memory that NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return function.__wrapped__(*arrays, **options), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_holes_of_one_large_remainder_find_their_shells_in_little_memory():
+    levels = [[(4 * n + step) / 256 for step in range(4)] for n in range(1500)]
+    islands = [[box(0, south, 1, north), box(0.25, low, 0.5, high)] for south, low, high, north in levels]
+    result, peak = with_peak(outlines.to_polygons, outlines.from_polygons.__wrapped__(pa.array([islands])))
+
+    def corners(shape):
+        return [[set(map(tuple, ring)) for ring in polygon] for polygon in shape]
+
+    assert corners(result[0].as_py()) == corners(islands)
+    assert peak < 48 * MB
