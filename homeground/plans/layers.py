@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from homeground.functions import shapes
 from homeground.functions.geometry import polygons_of
 from homeground.operators.overlay import erase, largest_overlap
+from homeground.session import checkpoint
 from homeground.sources.tables import read_table, spread
 
 PLACE_NAMES = {"geoid": "place_2020_id", "namelsad": "place_name", "stusps": "state"}
@@ -41,6 +42,11 @@ def land_of(places: DataFrame, water: DataFrame) -> DataFrame:
     return erase(places, water.dropna(subset="state"), by=["state"])
 
 
+def saved_land_of(places: DataFrame, water: DataFrame) -> DataFrame:
+    """`land_of` as a checkpoint, so that further Python steps reuse its workers instead of running beside them."""
+    return checkpoint(land_of(places, water))
+
+
 def with_polygons(layer: DataFrame, polygons: Column) -> DataFrame:
     """The layer with new polygons in place of its old ones."""
     changed = layer.withColumn("_polygons", polygons)

@@ -13,7 +13,7 @@ from homeground.operators.overlay import contacts, intersections, neighbouring_s
 from homeground.operators.proximity import locate, nearest_outside
 from homeground.operators.stacks import member_pairs, one_per_stack, with_stack
 from homeground.plans.home_values import one_line_per_block
-from homeground.plans.layers import assign_metros, land_of, read_metros, read_places, read_water
+from homeground.plans.layers import assign_metros, read_metros, read_places, read_water, saved_land_of
 from homeground.session import checkpoint, side_by_side
 from homeground.sinks.geoparquet import write_geoparquet
 from homeground.sinks.output import Output
@@ -199,7 +199,7 @@ def metro_changes_without_water(spark: SparkSession, data_dir: str) -> DataFrame
     by_shape, by_land = side_by_side(
         spark,
         lambda: metro_of(places, "shape_cbsa_id"),
-        lambda: metro_of(land_of(places, read_water(spark, data_dir)), "land_cbsa_id"),
+        lambda: metro_of(saved_land_of(places, read_water(spark, data_dir)), "land_cbsa_id"),
     )
     return by_shape.join(by_land, "place_2020_id", "left").where("shape_cbsa_id IS DISTINCT FROM land_cbsa_id")
 
