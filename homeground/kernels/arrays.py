@@ -33,6 +33,15 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def ragged_chunks(counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """`ragged` in chunks of whole runs, which hold about `PAIRS_PER_CHUNK` elements."""
+    chunk_starts = np.flatnonzero(run_starts(offsets(counts)[:-1] // PAIRS_PER_CHUNK))
+    for start, stop in zip(chunk_starts, [*chunk_starts[1:], len(counts)]):
+        owner, position = ragged(counts[start:stop])
+        owner += start
+        yield owner, position
+
+
 def _sort(first: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorting order and, along it, where new key tuples start. Keys must be exact as doubles.
 
@@ -85,10 +94,8 @@ def stabs(
     order = np.argsort(keys)
     first = np.searchsorted(keys[order], key(group, low), "left")
     counts = np.searchsorted(keys[order], key(group, high), "right") - first
-    chunk_starts = np.flatnonzero(run_starts(offsets(counts)[:-1] // PAIRS_PER_CHUNK))
-    for start, stop in zip(chunk_starts, [*chunk_starts[1:], len(counts)]):
-        interval, step = ragged(counts[start:stop])
-        yield interval + start, order[first[interval + start] + step]
+    for interval, step in ragged_chunks(counts):
+        yield interval, order[first[interval] + step]
 
 
 def _strips(group: np.ndarray, bottom: np.ndarray, top: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

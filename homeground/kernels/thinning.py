@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from homeground.kernels.arrays import box_pairs, dense_ids, flags, offsets, ragged, run_starts
+from homeground.kernels.arrays import box_pairs, dense_ids, flags, offsets, ragged, ragged_chunks, run_starts
 from homeground.kernels.batches import Edges, same_point
 from homeground.kernels.segments import SNAP, cross
 
@@ -98,16 +98,17 @@ def _sweeps_a_point(
         span, point = span[foreign], points[other[foreign]]
         near = _distance(start[span], end[span], point) <= reach[span]
         near &= ~same_point(point, start[span]) & ~same_point(point, end[span])
-        span, point = span[near], point[near]
+        span, nearby = span[near], point[near]
 
+        # On a detailed outline, both the points near a loop and its sides are many.
         sides = (last - first + 1)[span]
-        test, step = ragged(sides)
-        origin, point = first[span[test]], point[test]
-        one, two = points[origin + step], points[origin + (step + 1) % sides[test]]
-        passes = (one[:, 0] <= point[:, 0]) != (two[:, 0] <= point[:, 0])
-        passes &= (cross(one, two, point) > 0) == (one[:, 0] < two[:, 0])
-        swept[span[np.bincount(test[passes], minlength=len(span)) % 2 == 1]] = True
-        swept[span[test[_distance(one, two, point) <= CLEARANCE]]] = True
+        for test, step in ragged_chunks(sides):
+            origin, point = first[span[test]], nearby[test]
+            one, two = points[origin + step], points[origin + (step + 1) % sides[test]]
+            passes = (one[:, 0] <= point[:, 0]) != (two[:, 0] <= point[:, 0])
+            passes &= (cross(one, two, point) > 0) == (one[:, 0] < two[:, 0])
+            swept[span[np.bincount(test[passes], minlength=len(span)) % 2 == 1]] = True
+            swept[span[test[_distance(one, two, point) <= CLEARANCE]]] = True
     return swept
 
 

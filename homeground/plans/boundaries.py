@@ -33,6 +33,7 @@ from homeground.plans.layers import (
     read_metros,
     read_places,
     read_water,
+    saved_land_of,
     with_polygons,
 )
 from homeground.session import checkpoint, side_by_side
@@ -77,7 +78,9 @@ def _proven_valid(layer: DataFrame) -> DataFrame:
 
 def write_land_layer(output: Output, places: DataFrame, water: DataFrame) -> DataFrame:
     """Store the places' thinned, valid land, with the `fault` that validation found, and list the places with none."""
-    land = _proven_valid(thinned(land_of(places, water).fillna(0.0, ["area_before", "area"]), known_valid=True))
+    land = saved_land_of(places, water).fillna(0.0, ["area_before", "area"])
+    # Within one stage, thinning and validation would each keep a Python worker on every core.
+    land = _proven_valid(checkpoint(thinned(land, known_valid=True)))
     layer = land.where(F.col("area") > NEGLIGIBLE).withColumnRenamed("area", "land_area").drop("area_before", "met")
     written, _ = side_by_side(
         places.sparkSession,

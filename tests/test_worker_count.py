@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from homeground.plans import overlays
+from homeground.plans import boundaries, overlays
 from tests.brute_force import box
 from tests.support import geometry
 
@@ -57,3 +57,8 @@ def with_one_worker_per_core(spark, lakeside, monkeypatch):
 def test_land_is_built_and_assigned_by_the_same_workers(with_one_worker_per_core):
     columns = "place_2020_id", "shape_cbsa_id", "land_cbsa_id"
     assert with_one_worker_per_core(overlays.metro_changes_without_water, *columns) == [("0100001", "10000", "20000")]
+
+
+def test_land_is_built_thinned_and_validated_by_the_same_workers(with_one_worker_per_core):
+    rows = with_one_worker_per_core(boundaries.place_land_boundaries, "place_2020_id", "land_area", "points")
+    assert rows == [("0100001", pytest.approx(0.25), 5), ("0100002", pytest.approx(0.5), 5)]

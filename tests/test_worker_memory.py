@@ -187,3 +187,14 @@ def test_the_holes_of_one_large_remainder_find_their_shells_in_little_memory():
 
     assert corners(result[0].as_py()) == corners(islands)
     assert peak < 48 * MB
+
+
+def test_one_detailed_shore_is_thinned_in_little_memory():
+    corners = 20_000
+    spokes = ((0.05 + 0.0004 * (n * n % 97) / 97, math.tau * n / corners) for n in [*range(corners), 0])
+    shore = [[radius * math.cos(angle), radius * math.sin(angle)] for radius, angle in spokes]
+    thinned, peak = with_peak(shapes.thin, pa.array([[[shore]]]), tolerance=0.001, known_valid=True)
+    ((kept,),) = thinned[0].as_py()
+    assert set(map(tuple, kept)) < set(map(tuple, shore))
+    assert shapes.fault.__wrapped__(thinned).to_pylist() == [None]
+    assert peak < 64 * MB
