@@ -105,9 +105,8 @@ def touching_groups(layer: DataFrame, key: str, name: str, tiling: Tiling = DEFA
 def _faces(mask_pieces: DataFrame) -> DataFrame:
     labels = labels_of(mask_pieces)
     return checkpoint(
-        merge_per_tile(mask_pieces)
-        .select(*labels, "tile", outlines.faces("outline").alias("faces"))
-        .select(*labels, "tile", F.inline("faces"))
+        merge_per_tile(mask_pieces, then=outlines.faces)
+        .select(*labels, "tile", F.inline("outline"))
         .withColumn("face", F.monotonically_increasing_id())
     )
 

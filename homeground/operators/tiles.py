@@ -8,7 +8,7 @@ Where shapes lie in a pile that splitting cannot thin out, the tile is salted in
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -97,10 +97,13 @@ def tile_layers(*layers: DataFrame, mask: DataFrame | None = None, tiling: Tilin
     return Tiled(by_layer, sizes, splits)
 
 
-def merge_per_tile(mask_pieces: DataFrame) -> DataFrame:
-    """One outline per tile and label. Tiling has bounded how much each of them gathers."""
+def merge_per_tile(mask_pieces: DataFrame, then: Callable[[Column], Column] = lambda merged: merged) -> DataFrame:
+    """One outline per tile and label. Tiling has bounded how much each of them gathers.
+
+    An outline function given as `then` runs in the Python worker that merges, and its result replaces the outline.
+    """
     gathered = mask_pieces.groupBy(*labels_of(mask_pieces), "tile").agg(F.collect_list("outline").alias("outline"))
-    return gathered.withColumn("outline", outlines.union("outline"))
+    return gathered.withColumn("outline", then(outlines.union("outline")))
 
 
 def _union(tables: Iterable[DataFrame]) -> DataFrame:

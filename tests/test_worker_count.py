@@ -62,3 +62,8 @@ def test_land_is_built_and_assigned_by_the_same_workers(with_one_worker_per_core
 def test_land_is_built_thinned_and_validated_by_the_same_workers(with_one_worker_per_core):
     rows = with_one_worker_per_core(boundaries.place_land_boundaries, "place_2020_id", "land_area", "points")
     assert rows == [("0100001", pytest.approx(0.25), 5), ("0100002", pytest.approx(0.5), 5)]
+
+
+def test_places_are_merged_and_split_into_faces_by_the_same_workers(with_one_worker_per_core):
+    rows = with_one_worker_per_core(overlays.dissolve_places, "first_place", "places", "holes", "area", "perimeter")
+    assert rows == [("0100001", 2, 0, pytest.approx(1.5), pytest.approx(5))]
