@@ -52,8 +52,9 @@ def _fault() -> Column:
     return shapes.fault(polygons_of("geometry"))
 
 
-def _region_area() -> Column:
-    return shapes.region_area(polygons_of("geometry")).alias("area")
+def _with_region_area(stored: DataFrame) -> DataFrame:
+    """Add `area` to a stored layer. It is decoded first, so that the same Python workers can measure it."""
+    return checkpoint(stored).withColumn("area", shapes.region_area(polygons_of("geometry")))
 
 
 def thinned(layer: DataFrame, known_valid: bool = False) -> DataFrame:
@@ -119,14 +120,14 @@ def metro_boundaries(spark: SparkSession, data_dir: str, output_dir: str | None
     One row per metro with its counts, area and bounds. Writes `metro_boundaries` (GeoParquet, sorted by
     id).
     """
-    return write_metro_layer(Output.at(spark, output_dir), read_metros(spark, data_dir)).select(
+    return _with_region_area(write_metro_layer(Output.at(spark, output_dir), read_metros(spark, data_dir))).select(
         "cbsa_2020_id",
         "cbsa_name",
         F.lit(WGS84).alias("srid"),
         polygon_count("geometry").alias("polygons"),
         ring_count("geometry").alias("rings"),
         point_count("geometry").alias("points"),
-        _region_area(),
+        "area",
         *bounds(points_of("geometry")),
     )
 
@@ -144,7 +145,8 @@ def stage_state_water(spark: SparkSession, data_dir: str, output_dir: str | None
         lambda: output.publish("state_water", listed, write_geoparquet, ["hydroid"], "state"),
         lambda: output.publish("water_of_unlisted_counties", water.where("state IS NULL").drop("state")),
     )
-    return read_geoparquet(written, "state string, hydroid bigint, countyfp string, fullname string").select(
+    stored = read_geoparquet(written, "state string, hydroid bigint, countyfp string, fullname string")
+    return _with_region_area(stored).select(
         "state",
         "hydroid",
         "countyfp",
@@ -152,7 +154,7 @@ def stage_state_water(spark: SparkSession, data_dir: str, output_dir: str | None
         F.lit(WGS84).alias("srid"),
         ring_count("geometry").alias("rings"),
         point_count("geometry").alias("points"),
-        _region_area(),
+        "area",
     )
 
 

@@ -67,3 +67,12 @@ def test_land_is_built_thinned_and_validated_by_the_same_workers(with_one_worker
 def test_places_are_merged_and_split_into_faces_by_the_same_workers(with_one_worker_per_core):
     rows = with_one_worker_per_core(overlays.dissolve_places, "first_place", "places", "holes", "area", "perimeter")
     assert rows == [("0100001", 2, 0, pytest.approx(1.5), pytest.approx(5))]
+
+
+def test_stored_metros_are_decoded_and_measured_by_the_same_workers(with_one_worker_per_core):
+    rows = with_one_worker_per_core(boundaries.metro_boundaries, "cbsa_2020_id", "area")
+    assert rows == [("10000", pytest.approx(1)), ("20000", pytest.approx(2))]
+
+
+def test_stored_water_is_decoded_and_measured_by_the_same_workers(with_one_worker_per_core):
+    assert with_one_worker_per_core(boundaries.stage_state_water, "hydroid", "area") == [(1, pytest.approx(1))]
