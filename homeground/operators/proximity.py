Shuffle the points and edges of locate_blocks only once

Symptom: locate_blocks wrote 622 MB of shuffle data and read 621 MB for 0.06 GB of input.
Evidence: Points went through two shuffles of 116 MB, because an implicit cast of the tile key discarded their partitioning. Edges went through two of 108 and 116 MB, with five derived numbers each. The last grouping by block (72 MB) still carried the coordinates.
Fix: locate partitions bare points and edges once by two plain numbers, then builds the bands and joins in those partitions. locate_blocks drops the coordinates before it groups by block. Nothing new is broadcast, and crowded bands are still salted. unincorporated_affordability shares the operator.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1036 -> 955 s, shuffle 6.91 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4136 -> 3963 s, shuffle 44.37 -> 18.04 GB, spill 2.73 -> 0.00 GB, read 4.56 -> 4.56 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 570 -> 671 MB; with hot keys, at 1 GB of input CPU 961 -> 899 s, shuffle 6.25 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -20,6 +20,8 @@ from homeground.operators.tiles import DEFAULT_TILING, Tiled, Tiling, labels_of,
 from homeground.session import checkpoint, side_by_side
 
 BANDS_PER_TILE = 32
+# The columns that tell a band of a tile from all others. Bands are numbered on from one tile to the one above.
+_BAND = ("_tile_middle", "_band")
 # A negligible distance, in grid units.
 REACH = round(NEGLIGIBLE * UNITS_PER_DEGREE)
 # The search pyramid starts at cells of 70 degrees, and each level divides a side by 16.
@@ -50,45 +52,48 @@ def locate(
 
     A band with more than about `max_points` points is salted, and points without coordinates bypass the join.
     The join gets a task for every `max_points` points and edges, so what a task sorts does not grow with them.
+    Points and edges are each shuffled once, and whatever follows from their coordinates is worked out after that.
     """
     steps = partial(tile_layers, layer, tiling=tiling), partial(checkpoint, points)
     tiled, points = side_by_side(layer.sparkSession, *steps)
     on_grid = (F.abs(lon) <= MAX_DEGREES) & (F.abs(lat) <= MAX_DEGREES)
-    x, y = (F.col(degrees) * UNITS_PER_DEGREE for degrees in (lon, lat))
-    probes = _with_tile_and_band(points.where(on_grid).withColumns({"_x": x, "_y": y}), tiled)
+    position = {"_x": F.col(lon) * UNITS_PER_DEGREE, "_y": F.col(lat) * UNITS_PER_DEGREE}
+    probes = _with_tile_and_band(points.where(on_grid).withColumns(position), tiled).select(*points.columns, *_BAND)
     (pieces,) = tiled.pieces
     crowded, point_count, (edge_count,) = side_by_side(
         layer.sparkSession,
-        partial(hot_keys, probes, ["_tile", "_band"], max_points, parts="_salts"),
+        partial(hot_keys, probes, _BAND, max_points, parts="_salts"),
         points.count,
         pieces.selectExpr("coalesce(sum(size(outline)), 0)").first,
     )
     tasks = tasks_for(layer.sparkSession, point_count + edge_count, max_points)
-    probes, bands = _dealt_out(probes, _bands(pieces), crowded, F.xxhash64(*points.columns), tasks)
+    probes, edges, keys = _dealt_out(probes, _edges_by_band(pieces), crowded, F.xxhash64(*points.columns), tasks)
+    probes, bands = probes.withColumns(position), _bands(edges, [*keys, *labels_of(layer)])
     passes_left = "e.bottom <= _y AND _y < e.top AND e.x1 + (_y - e.y1) * e.slope < _x"
     beside = f"e.bottom - {REACH} <= _y AND _y <= e.top + {REACH} AND e.west <= _x AND _x <= e.east"
     holds = f"""
-        _tile = _shape.tile AND _band = _shape.band AND _salt = _band_salt
-        AND _shape.west <= _x AND _x <= _shape.east
+        _shape.west <= _x AND _x <= _shape.east
         AND (size(filter(_shape.edges, e -> {passes_left})) % 2 = 1
              OR exists(_shape.edges, e -> {beside} AND {_distance_to_edge("_x", "_y", "e")} <= {REACH}))"""
-    located = probes.join(never_broadcast(bands), F.expr(holds), "left").select(*points.columns, *labels_of(layer))
+    pairs = probes.join(never_broadcast(bands), [*(probes[key] == bands[key] for key in keys), F.expr(holds)], "left")
+    located = pairs.select(*points.columns, *labels_of(layer))
     return located.unionByName(points.where(~on_grid.eqNullSafe(True)), allowMissingColumns=True)
 
 
 def _dealt_out(
-    probes: DataFrame, bands: DataFrame, crowded: DataFrame | None, identity: Column, tasks: int
-) -> tuple[DataFrame, DataFrame]:
-    """Partition both sides alike. A crowded band's points are dealt out over salts, and its edges repeated for each."""
-    probe_keys, band_keys = ["_tile", "_band"], ["_shape.tile", "_shape.band"]
-    if crowded is None:
-        probes, bands = probes.repartition(tasks, *probe_keys), bands.repartition(tasks, *band_keys)
-        return probes.withColumn("_salt", F.lit(0)), bands.withColumn("_band_salt", F.lit(0))
-    salts = F.coalesce("_salts", F.lit(1))
-    probes = probes.join(crowded, ["_tile", "_band"], "left").withColumn("_salt", F.pmod(identity, salts))
-    repeated = bands.join(crowded, F.expr("_tile = _shape.tile AND _band = _shape.band"), "left")
-    bands = repeated.select(*bands.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_band_salt"))
-    return probes.repartition(tasks, *probe_keys, "_salt"), bands.repartition(tasks, *band_keys, "_band_salt")
+    probes: DataFrame, edges: DataFrame, crowded: DataFrame | None, identity: Column, tasks: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Partition both sides alike, and name the columns by which.
+
+    A crowded band's points are dealt out over salts, and its edges repeated for each.
+    """
+    keys = list(_BAND)
+    if crowded is not None:
+        salts = F.coalesce("_salts", F.lit(1))
+        probes = probes.join(crowded, keys, "left").withColumn("_salt", F.pmod(identity, salts))
+        edges = edges.join(crowded, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys.append("_salt")
+    return probes.repartition(tasks, *keys), edges.repartition(tasks, *keys), keys
 
 
 def _with_tile_and_band(points: DataFrame, tiled: Tiled) -> DataFrame:
@@ -101,7 +106,12 @@ def _with_tile_and_band(points: DataFrame, tiled: Tiled) -> DataFrame:
     for split, finer in zip(tiled.splits, tiled.sizes[1:]):
         points = points.join(split.toDF("_split"), tile == F.col("_split"), "left")
         points = points.withColumn("_size", F.expr(f"if(_split IS NULL, _size, {finer})")).drop("_split")
-    return points.withColumns({"_tile": tile, "_band": F.expr(band)})
+    return points.withColumns({"_tile_middle": _middle_of(tile), "_band": F.expr(band)})
+
+
+def _middle_of(tile: Column) -> Column:
+    """The x halfway across a tile, counted from the tiles' origin. Tiles of different sizes never share it."""
+    return tile["x"] * tile["size"] + F.shiftright(tile["size"], 1)
 
 
 def _cells_in_reach(low: str, high: str, size: str) -> Column:
@@ -110,20 +120,28 @@ def _cells_in_reach(low: str, high: str, size: str) -> Column:
     return F.expr(f"explode_outer(sequence(floor({first} / ({size})), floor({last} / ({size}))))")
 
 
-def _bands(pieces: DataFrame) -> DataFrame:
-    """The labels and, as `_shape`, the edges that a piece has in one band."""
-    labels = labels_of(pieces)
+def _edges_by_band(pieces: DataFrame) -> DataFrame:
+    """The labels and the ends of each edge, once for every band of its own tile that it reaches."""
+    band = _cells_in_reach("double(least(y1, y2))", "double(greatest(y1, y2))", f"tile.size / {BANDS_PER_TILE}")
+    return (
+        pieces.select(*labels_of(pieces), "tile", F.inline("outline"))
+        .withColumns({"_tile_middle": _middle_of(F.col("tile")), "_band": band})
+        .where(f"floor(_band / {BANDS_PER_TILE}) = tile.y")
+        .drop("tile")
+    )
+
+
+def _bands(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys and, as `_shape`, the edges that a shape has in one band."""
     edge = f"""struct(
         x1, y1, x2, y2, try_divide(x2 - x1, y2 - y1) AS slope,
         double(least(y1, y2)) AS bottom, double(greatest(y1, y2)) AS top,
         double(least(x1, x2) - {REACH}) AS west, double(greatest(x1, x2) + {REACH}) AS east)"""
     return (
-        pieces.select(*labels, F.col("tile").dropFields("salts").alias("tile"), F.inline("outline"))
-        .selectExpr(*labels, "tile", f"{edge} AS e")
-        .withColumn("band", _cells_in_reach("e.bottom", "e.top", f"tile.size / {BANDS_PER_TILE}"))
-        .groupBy(*labels, "tile", "band")
+        edges.withColumn("e", F.expr(edge))
+        .groupBy(*keys)
         .agg(F.collect_list("e").alias("edges"), F.min("e.west").alias("west"), F.max("e.east").alias("east"))
-        .select(*labels, F.struct("tile", "band", "edges", "west", "east").alias("_shape"))
+        .select(*keys, F.struct("edges", "west", "east").alias("_shape"))
     )
 
 

@@ -106,21 +106,23 @@ def locate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     places = read_places(spark, data_dir).selectExpr("place_2020_id AS holder", "geometry")
     stacks = checkpoint(one_per_stack(places, "holder"))
-    blocks = _with_listed_holder(blocks, places, stacks)
+    located = _with_listed_holder(locate(blocks, stacks.drop("stack"), "intptlon", "intptlat"), places, stacks)
     decidable = "listed_place IS NOT NULL AND intptlon IS NOT NULL AND intptlat IS NOT NULL"
     agrees = f"if(holders = 0, endswith(listed_place, '{NO_PLACE}'), holds_listed)"
+    block = ["block_2020", "listed_place", "listed_holder", "decidable"]
     return (
-        locate(blocks, stacks.drop("stack"), "intptlon", "intptlat")
+        located.withColumn("decidable", F.expr(decidable))
+        .select(*block, "holder", "depth")
         .repartition(tasks_for(spark, lines.count()), "block_2020")
         .distinct()
-        .groupBy(*blocks.columns)
+        .groupBy(*block)
         .agg(
             F.min("holder").alias("located_place"),
             F.expr("int(coalesce(sum(depth), 0)) AS holders"),
             F.expr("bool_or(holder = listed_holder) AS holds_listed"),
         )
         .selectExpr(
-            "block_2020", "listed_place", "located_place", "holders", f"if({decidable}, {agrees}, NULL) AS agrees"
+            "block_2020", "listed_place", "located_place", "holders", f"if(decidable, {agrees}, NULL) AS agrees"
         )
     )
 
