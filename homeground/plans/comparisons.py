@@ -21,7 +21,7 @@ def class_changes_after_revisions(spark: SparkSession, data_dir: str) -> DataFra
     """List the places that get another affordability class once the block corrections are applied.
 
     It shows what a feed would do to the published map before it is merged. Nothing is stored, and only
-    the places with corrected blocks are recomputed.
+    the places with corrected blocks are classed anew.
     """
     study = Study.of(spark, data_dir)
     ratios, revised = side_by_side(spark, lambda: study.ratios, lambda: checkpoint(revised_place_medians(study)))

Match corrections and values in one pass in refresh_changed_places

Symptom: refresh_changed_places wrote and read 363 MB of shuffle data for 0.06 GB of input.
Evidence: Every checkpoint on the way to the new medians lost its partitioning. The crosswalk was shuffled four times for them (58, 18, 39 and 32 MB, three times with an unused column) and the block values twice (34 MB each).
Fix: Values and corrections meet the crosswalk in one join that also marks the revised blocks, and the changes are applied to those rows alone. Up to 1,000 touched places are picked out before the medians by a broadcast of that bounded size; more are picked out after them, which needs no further shuffle. class_changes_after_revisions shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1075 -> 925 s, shuffle 4.36 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.52 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 369 -> 109 MB; at 6 GB of input CPU 4601 -> 3259 s, shuffle 32.79 -> 11.45 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.13 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 1082 -> 1093 s, shuffle 4.38 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.08 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 369 -> 109 MB.

@@ -20,7 +20,7 @@ from homeground.functions.geometry import (
 )
 from homeground.functions.numbers import nan_to_null
 from homeground.functions.wkb import OK, from_wkb
-from homeground.operators.joins import join_unique
+from homeground.operators.joins import MAX_FILTER_KEYS, join_unique
 from homeground.operators.ranking import first_per_key, latest_per_key, with_next
 from homeground.plans.home_values import (
     GROWTH,
@@ -67,22 +67,38 @@ def open_block_table(output: Output, values: DataFrame) -> KeyedTable:
     return table
 
 
-def revised_place_medians(study: Study) -> DataFrame:
-    """The medians of the places with corrected blocks, after the corrections; null if no value is left."""
-    revisions = as_block_changes(study.table("block_revisions"))
-    crosswalk, changes = side_by_side(
-        study.spark,
-        lambda: checkpoint(one_line_per_block(study.table("block_crosswalk"))),
-        lambda: checkpoint(latest_per_key(revisions, ["block_2020"], NEWEST_REVISION)),
+def _match_with_changes(study: Study, changes: DataFrame) -> DataFrame:
+    """`match_blocks` for the block values and the changes to them, in one shuffle of each table.
+
+    The changes are marked `is_change`, and all rows of their blocks `revised`. Other rows have nulls there.
+    """
+    rows = changes.withColumn("is_change", F.lit(True)).unionByName(
+        study.table("block_values"), allowMissingColumns=True
     )
-    revised = apply_changes(study.table("block_values"), changes, ["block_2020"]).select("block_2020", VALUE, GROWTH)
-    touched, blocks = side_by_side(
+    revised = changes.selectExpr("block_2020", "true AS revised")
+    crosswalk = one_line_per_block(study.table("block_crosswalk")).join(revised, "block_2020", "left")
+    return match_blocks(rows, crosswalk).drop("pop20")
+
+
+def revised_place_medians(study: Study) -> DataFrame:
+    """The medians of the places with corrected blocks, after the corrections; null if no value is left.
+
+    A few such places are picked out before the medians are taken. Picking out many would shuffle the blocks
+    once more, which costs more than the medians that it saves, so they are picked out afterwards.
+    """
+    latest = latest_per_key(as_block_changes(study.table("block_revisions")), ["block_2020"], NEWEST_REVISION)
+    matched = checkpoint(_match_with_changes(study, checkpoint(latest.select("block_2020", VALUE, GROWTH, DELETED))))
+    revised = checkpoint(matched.where("revised"))
+    old_rows, changes = revised.where("is_change IS NULL"), revised.where("is_change")
+    touched, corrected = side_by_side(
         study.spark,
-        lambda: checkpoint(match_blocks(changes, crosswalk).select("place_2020_id").distinct()),
-        lambda: checkpoint(revised),
+        lambda: checkpoint(changes.select("place_2020_id").distinct()),
+        lambda: checkpoint(apply_changes(old_rows, changes, ["block_2020"])),
     )
-    matched = checkpoint(match_blocks(blocks, join_unique(crosswalk, touched, ["place_2020_id"])))
-    return touched.join(place_medians(matched), "place_2020_id", "left")
+    blocks = matched.where("revised IS NULL").unionByName(corrected)
+    if touched.count() <= MAX_FILTER_KEYS:
+        blocks = join_unique(blocks, F.broadcast(touched), ["place_2020_id"])
+    return touched.join(place_medians(blocks), "place_2020_id", "left")
 
 
 def decode_changes(changes: DataFrame) -> DataFrame:
@@ -126,7 +142,7 @@ def merge_block_revisions(spark: SparkSession, data_dir: str, output_dir: str |
 def refresh_changed_places(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored medians of the places with corrected blocks, and list those whose value changed.
 
-    Only those places are recomputed, each over all its blocks. Keeps `revised_place_values`.
+    Only those places are rewritten, each with the medians of all its blocks. Keeps `revised_place_values`.
     """
     study, place = Study.of(spark, data_dir), "place_2020_id"
     stored = KeyedTable(Output.at(spark, output_dir), "revised_place_values", PLACE_VALUES_SCHEMA, [place])

@@ -1,13 +1,16 @@
 """What the heaviest jobs send through their shuffles, and that odd rows come through them unharmed."""
 
+import math
 import re
 
 import pytest
 
 from homeground.operators.proximity import locate
-from homeground.plans import overlays
+from homeground.plans import overlays, revisions
+from homeground.plans.home_values import GROWTH, VALUE
+from homeground.plans.study import Study
 from tests.brute_force import box
-from tests.support import geometry, layer
+from tests.support import geometry, layer, moment
 
 
 def shuffles_of(rows):
@@ -17,6 +20,19 @@ def shuffles_of(rows):
     return [(re.findall(r"(\w+)#", keys), set(re.findall(r"(\w+)#", columns))) for columns, keys in exchanges]
 
 
+@pytest.fixture
+def checkpointed_shuffles(spark, monkeypatch):
+    """A list that gathers the `shuffles_of` everything that is checkpointed."""
+
+    def recording_checkpoint(rows):
+        shuffles.extend(shuffles_of(rows))
+        return checkpoint(rows)
+
+    shuffles, checkpoint = [], type(spark.range(0)).checkpoint
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", recording_checkpoint)
+    return shuffles
+
+
 def times_shuffled(shuffles, column):
     return sum(column in columns for _, columns in shuffles)
 
@@ -28,7 +44,11 @@ def crosswalk_lines(*lines):
 
 
 def block(number):
-    return f"01001000100{number}"
+    return number and f"01001000100{number}"
+
+
+def block_values(*rows):
+    return [{"block_2020": block(number), VALUE: value, GROWTH: 0.5} for number, value in rows]
 
 
 @pytest.mark.parametrize("on_one_spot", [0, 3000])
@@ -53,7 +73,7 @@ def test_locating_blocks_with_missing_and_repeated_rows(spark, tables):
         ("1002", "00002", 1.0, 1.0),
         ("1003", "00001", None, 0.5),
         ("1004", None, 0.5, 0.5),
-        ("1005", "99999", float("nan"), 0.5),
+        ("1005", "99999", math.nan, 0.5),
         ("1006", "00003", 2.1, 0.5),
         ("1007", "00003", 2.7, 0.5),
         (None, "00001", 0.5, 0.5),
@@ -74,3 +94,54 @@ def test_locating_blocks_with_missing_and_repeated_rows(spark, tables):
         (block(1006), "0100003", "0100003", 1, True),
         (block(1007), "0100003", None, 0, False),
     ]
+
+
+def test_corrections_shuffle_the_large_tables_once(spark, sample, many_tasks, checkpointed_shuffles):
+    revisions.revised_place_medians(Study(spark, sample.path))
+    assert times_shuffled(checkpointed_shuffles, "line_no") == 1
+    assert times_shuffled(checkpointed_shuffles, "pop20") == 0
+    assert not [keys for keys, columns in checkpointed_shuffles if "place_2020_id" in keys and "block_2020" in columns]
+    whole_tables = [shuffle for shuffle in checkpointed_shuffles if not shuffle[1] & {"revision_id", "revised"}]
+    assert times_shuffled(whole_tables, VALUE) == 1
+
+
+@pytest.mark.parametrize("few_places", [0, 1000])
+def test_corrections_with_missing_and_repeated_rows(spark, tables, monkeypatch, few_places):
+    monkeypatch.setattr(revisions, "MAX_FILTER_KEYS", few_places)
+    places = [(1001, 1), (1001, 2), (1002, 1), (1003, 1), (2001, 2), (3001, 3), (4001, 4), (5001, 5), (6001, 6)]
+    lines = [{"block": "7001", "place": "00007", "placename": None}, {"block": "7001", "place": "00001"}, {}]
+    lines += [{"block": str(number), "place": f"{place:05}"} for number, place in places]
+    values = [(1001, 10), (1001, 10), (1002, 20), (1002, 20), (1003, None), (2001, 30), (4001, 40), (5001, 50)]
+    # Corrections as (block, day made, value, withdrawn); each is delivered twice.
+    feed = [(1001, 2, 100, False), (1001, 1, 5, True), (1003, 1, 60, False), (2001, 1, 7, True), (3001, 1, 70, False)]
+    feed += [(4001, 1, 8, None), (6001, 1, math.nan, False), (7001, 1, 9, False), (8001, 1, 9, False)]
+    feed += [(None, 1, 9, False)]
+    corrections = [
+        {"revision_id": n, "block_2020": block(number), "revised_at": moment(day), VALUE: value, "withdrawn": withdrawn}
+        for n, (number, day, value, withdrawn) in enumerate(feed)
+    ]
+    data = tables(
+        block_crosswalk=crosswalk_lines(*lines),
+        block_values=block_values(*values, (7001, 1), (None, 1)),
+        block_revisions=corrections * 2,
+    )
+    medians = revisions.revised_place_medians(Study(spark, data.path)).select("place_2020_id", "avm_2023", GROWTH)
+    assert sorted(map(tuple, medians.collect())) == [
+        ("0100001", 40, 0.5),
+        ("0100002", None, None),
+        ("0100003", 70, None),
+        ("0100004", None, None),
+        ("0100006", None, None),
+    ]
+    assert sorted(map(tuple, revisions.refresh_changed_places(spark, data.path).collect())) == [
+        ("0100001", 15, 40, "updated"),
+        ("0100002", 30, None, "removed"),
+        ("0100003", None, 70, "added"),
+        ("0100004", 40, None, "removed"),
+    ]
+
+
+def test_an_empty_feed_changes_no_place(spark, tables):
+    lines = crosswalk_lines({"block": "1001", "place": "00001"})
+    data = tables(block_crosswalk=lines, block_values=block_values((1001, 10)))
+    assert revisions.refresh_changed_places(spark, data.path).isEmpty()
