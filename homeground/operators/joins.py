@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ MAX_FILTER_KEYS = 1000
 MAX_ROWS_PER_KEY = 250_000
 # How many rows of a key at that limit are drawn when looking for hot keys.
 ROWS_DRAWN_AT_LIMIT = 200
+# The column in which `Colocation` numbers the partitions.
+TASK = "_task"
 
 
 def hot_keys(
@@ -61,6 +64,51 @@ def tasks_for(spark: SparkSession, rows: int, max_rows: int = MAX_ROWS_PER_KEY)
     return max(spark.sparkContext.defaultParallelism, -(-rows // max_rows))
 
 
+@dataclass(frozen=True)
+class Colocation:
+    """Partitions tables alike by a `group` that follows from their key, such as the tract of a block.
+
+    Hashing the key itself scatters related rows, and the more so the more partitions there are. Kept
+    together they compress better, and a later aggregate adds most of them up before its own shuffle.
+    """
+
+    group: Column
+    tasks: int
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, group: Column, *tables: DataFrame, max_rows: int = MAX_ROWS_PER_KEY) -> Colocation:
+        """Find the hot groups, and a task for about every `max_rows` rows, in one thin sample of the tables."""
+        group, share = F.hash(group), min(1.0, ROWS_DRAWN_AT_LIMIT / max_rows)
+        samples = (rows.sample(share, seed=0).select(group.alias("_group")) for rows in tables)
+        drawn, limit = checkpoint(reduce(DataFrame.union, samples)), round(max_rows * share)
+        return cls(group, tasks_for(drawn.sparkSession, drawn.count(), limit), hot_keys(drawn, ["_group"], limit))
+
+    def run(self, step: Callable[..., DataFrame], *tables: DataFrame) -> DataFrame:
+        """Give the tables to a step that works key by key. On `colocated_keys` it needs no further shuffle.
+
+        The rows of hot groups take the step apart from the rest, unpartitioned, and are left to its skew handling.
+        """
+        if self.hot is None:
+            return step(*map(self._partitioned, tables)).drop(TASK)
+        ordinary, crowded = (
+            [rows.join(self.hot, self.group == F.col("_group"), how) for rows in tables]
+            for how in ("left_anti", "left_semi")
+        )
+        return step(*map(self._partitioned, ordinary)).drop(TASK).unionByName(step(*crowded))
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        """By number, because a join shuffles its sides anew if they were hashed on only some of its keys."""
+        # Were the number nullable, every join on it would work it out once more just to filter out nulls.
+        task = F.coalesce(F.pmod(self.group, self.tasks), F.lit(0))
+        return rows.withColumn(TASK, task).repartitionById(self.tasks, TASK)
+
+
+def colocated_keys(rows: DataFrame, *keys: str) -> list[str]:
+    """The keys on which to rank or join rows, so that those of a `Colocation` stay in their partitions."""
+    return [TASK, *keys] if TASK in rows.columns else list(keys)
+
+
 def join_unique(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY, skew: Skew | None = None
 ) -> DataFrame:
@@ -68,10 +116,10 @@ def join_unique(
 
     A table that was just made unique is already partitioned by the key and is not shuffled again.
     The rows of hot keys are not shuffled at all: their few partners are sent to them. The rows are
-    read more than once, so checkpoint them if they are costly.
+    read more than once, so checkpoint them if they are costly. Those of a `Colocation` have no hot keys.
     """
     keys = list(keys)
-    if (hot := (skew or Skew.of(rows, keys, max_rows)).hot) is None:
+    if TASK in keys or (hot := (skew or Skew.of(rows, keys, max_rows)).hot) is None:
         return rows.join(lookup, keys)
     lookup = checkpoint(lookup)
     joined = rows.join(hot, keys, "left_anti").join(lookup, keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from homeground.functions.ids import block_id, parent_id, place_id
 from homeground.functions.numbers import nan_to_null, round_half_even
-from homeground.operators.joins import join_unique
+from homeground.operators.joins import TASK, colocated_keys, join_unique
 from homeground.operators.quantiles import exact_medians
 from homeground.operators.ranking import first_per_key
 from homeground.session import checkpoint, side_by_side
@@ -31,9 +31,14 @@ def with_ids(lines: DataFrame) -> DataFrame:
 
 
 def one_line_per_block(lines: DataFrame, *extra_columns: str) -> DataFrame:
-    """Each block with the place of its first line, by file name and then line number."""
-    first = first_per_key(with_ids(lines).dropna(subset="block_2020"), ["block_2020"], ["src_file", "line_no"])
-    return first.select("block_2020", "place_2020_id", "placename", "stab", "pop20", *extra_columns)
+    """Each block with the place of its first line, by file name and then line number.
+
+    Lines from a `Colocation` come `with_ids` already, and stay in their partitions.
+    """
+    keys = colocated_keys(lines, "block_2020")
+    lines = lines if TASK in keys else with_ids(lines)
+    first = first_per_key(lines.where("block_2020 IS NOT NULL"), keys, ["src_file", "line_no"])
+    return first.select(*keys, "place_2020_id", "placename", "stab", "pop20", *extra_columns)
 
 
 def in_named_place() -> Column:
@@ -42,7 +47,7 @@ def in_named_place() -> Column:
 
 def match_blocks(values: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The value rows of the blocks in a named place, with that place. Repeated rows all count."""
-    return join_unique(values, crosswalk.where(in_named_place()).hint("merge"), ["block_2020"])
+    return join_unique(values, crosswalk.where(in_named_place()).hint("merge"), colocated_keys(values, "block_2020"))
 
 
 def valued(blocks: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeground.operators.joins import never_broadcast
+from homeground.functions.ids import parent_id
+from homeground.operators.joins import Colocation, never_broadcast
 from homeground.operators.neighbourhoods import Neighbourhoods
 from homeground.operators.stacks import with_stack
-from homeground.plans.home_values import match_blocks, one_line_per_block, place_medians
+from homeground.plans.home_values import match_blocks, one_line_per_block, place_medians, with_ids
 from homeground.plans.layers import PLACE_NAMES, assign_metros, read_metros, read_places
 from homeground.plans.ratios import classify, on_the_map, raw_ratios
 from homeground.plans.survey import HOME_VALUES, INCOMES, latest_estimates, screen_responses
@@ -54,11 +55,20 @@ class Study:
     def metros(self) -> DataFrame:
         return read_metros(self.spark, self.data_dir)
 
+    @cached_property
+    def by_tract(self) -> Colocation:
+        """Keeps the values and crosswalk lines of a tract together, so that a place's blocks lie in few tasks."""
+        values, lines = self.table("block_values"), with_ids(self.table("block_crosswalk"))
+        return Colocation.of(parent_id("block_2020", "tract"), values, lines)
+
     @cached_property
     def matched(self) -> DataFrame:
         """Block value rows with their named place. Choosing a block's line and joining it share one shuffle."""
-        crosswalk = one_line_per_block(self.table("block_crosswalk"))
-        return checkpoint(match_blocks(self.table("block_values"), crosswalk).drop("block_2020", "pop20"))
+
+        def match(values: DataFrame, lines: DataFrame) -> DataFrame:
+            return match_blocks(values, one_line_per_block(lines)).drop("block_2020", "pop20")
+
+        return checkpoint(self.by_tract.run(match, self.table("block_values"), with_ids(self.table("block_crosswalk"))))
 
     @cached_property
     def place_values(self) -> DataFrame:

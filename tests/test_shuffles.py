@@ -2,15 +2,19 @@
 
 import math
 import re
+from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from homeground.operators.joins import Colocation
 from homeground.operators.proximity import locate
 from homeground.plans import overlays, revisions
 from homeground.plans.home_values import GROWTH, VALUE
 from homeground.plans.study import Study
 from tests.brute_force import box
-from tests.support import geometry, layer, moment
+from tests.support import assert_same_rows, geometry, layer, moment
 
 
 def shuffles_of(rows):
@@ -145,3 +149,65 @@ def test_an_empty_feed_changes_no_place(spark, tables):
     lines = crosswalk_lines({"block": "1001", "place": "00001"})
     data = tables(block_crosswalk=lines, block_values=block_values((1001, 10)))
     assert revisions.refresh_changed_places(spark, data.path).isEmpty()
+
+
+def one_place_per_tract(tracts, blocks):
+    """Crosswalk lines and block values for tracts that are each a place of their own."""
+    ids = [(tract, 1000 + number) for tract in tracts for number in range(blocks)]
+    lines = [{"tract": f"{tract:04}.00", "block": str(number), "place": f"{tract:05}"} for tract, number in ids]
+    return lines, [{"block_2020": f"01001{tract:04}00{number}", VALUE: tract + number} for tract, number in ids]
+
+
+@pytest.fixture
+def small_tasks(monkeypatch, many_tasks):
+    monkeypatch.setattr(Colocation, "of", partial(Colocation.of, max_rows=200))
+
+
+def rows_per_task(rows):
+    return Counter(rows.select(F.spark_partition_id()).collect())
+
+
+def test_the_blocks_of_a_tract_are_matched_in_one_task(spark, tables, many_tasks, checkpointed_shuffles):
+    lines, values = one_place_per_tract(range(40), 50)
+    matched = Study(spark, tables(block_crosswalk=crosswalk_lines(*lines), block_values=values).path).matched
+    assert matched.count() == 2000
+    assert matched.select("place_2020_id", F.spark_partition_id()).distinct().count() == 40
+    assert len(checkpointed_shuffles) == 2
+
+
+def test_more_blocks_are_matched_in_more_tasks(spark, tables, small_tasks):
+    lines, values = one_place_per_tract(range(1000), 5)
+    matched = Study(spark, tables(block_crosswalk=crosswalk_lines(*lines), block_values=values).path).matched
+    assert max(rows_per_task(matched).values()) < 250
+
+
+def test_a_huge_tract_is_matched_in_many_tasks(spark, tables, small_tasks):
+    (lines, values), (hot_lines, hot_values) = one_place_per_tract(range(100), 5), one_place_per_tract([100], 2000)
+    data = tables(block_crosswalk=crosswalk_lines(*lines, *hot_lines), block_values=values + hot_values)
+    study = Study(spark, data.path)
+    assert max(rows_per_task(study.matched).values()) < 500
+    assert_same_rows(study.place_values, data.expected("place_home_values"))
+
+
+@pytest.mark.parametrize("copies", [2, 300])
+def test_matching_with_missing_malformed_and_repeated_ids(spark, tables, small_tasks, copies):
+    lines = [
+        {"block": "1001", "place": "00001"},
+        {"county": "0100", "tract": "1000.1", "block": "001001", "place": "00002"},
+        {"block": "1002", "place": None},
+        {"block": "1002", "place": "00001"},
+        {"county": "7", "tract": "", "block": "", "place": "00003"},
+        {"county": "", "tract": ".", "block": "", "place": "00004"},
+        {"block": None, "place": "00005"},
+    ]
+    values = block_values((1001, 10), (1001, None), (1002, 20), (1003, 30), (None, 40))
+    values += [{"block_2020": "7", VALUE: 50}, {"block_2020": "", VALUE: 60}]
+    data = tables(block_crosswalk=crosswalk_lines(*lines * copies), block_values=values * copies)
+    matched = Study(spark, data.path).matched
+    assert matched.columns == [VALUE, GROWTH, "place_2020_id", "placename", "stab"]
+    expected = [("0100001", 10), ("0100001", None), ("0100003", 50), ("0100004", 60)]
+    assert Counter(map(tuple, matched.select("place_2020_id", VALUE).collect())) == dict.fromkeys(expected, copies)
+
+
+def test_empty_tables_match_nothing(spark, tables):
+    assert Study(spark, tables().path).matched.isEmpty()
