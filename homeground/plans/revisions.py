Match the corrections of refresh_changed_places tract by tract

Symptom: refresh_changed_places wrote and read 235 MB of shuffle data for 0.06 GB of input while both of its roll-ups hashed blocks by id.
Evidence: The pass for the new medians scattered every place over all partitions. It shuffled 40 MB of crosswalk lines, and 358,770 partial rows (36 MB) for the medians.
Fix: Corrections, values and crosswalk lines are partitioned by tract, like the first roll-up, and both passes share one search for oversized tracts. class_changes_after_revisions shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1075 -> 925 s, shuffle 4.36 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.52 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 369 -> 109 MB; at 6 GB of input CPU 4601 -> 3259 s, shuffle 32.79 -> 11.45 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.13 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 1082 -> 1093 s, shuffle 4.38 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.08 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 369 -> 109 MB.

@@ -20,7 +20,7 @@ from homeground.functions.geometry import (
 )
 from homeground.functions.numbers import nan_to_null
 from homeground.functions.wkb import OK, from_wkb
-from homeground.operators.joins import MAX_FILTER_KEYS, join_unique
+from homeground.operators.joins import MAX_FILTER_KEYS, colocated_keys, join_unique
 from homeground.operators.ranking import first_per_key, latest_per_key, with_next
 from homeground.plans.home_values import (
     GROWTH,
@@ -29,6 +29,7 @@ from homeground.plans.home_values import (
     match_blocks,
     one_line_per_block,
     place_medians,
+    with_ids,
     with_tract,
 )
 from homeground.plans.layers import PLACE_ATTRIBUTES, PLACE_NAMES, read_places
@@ -72,12 +73,14 @@ def _match_with_changes(study: Study, changes: DataFrame) -> DataFrame:
 
     The changes are marked `is_change`, and all rows of their blocks `revised`. Other rows have nulls there.
     """
-    rows = changes.withColumn("is_change", F.lit(True)).unionByName(
-        study.table("block_values"), allowMissingColumns=True
-    )
-    revised = changes.selectExpr("block_2020", "true AS revised")
-    crosswalk = one_line_per_block(study.table("block_crosswalk")).join(revised, "block_2020", "left")
-    return match_blocks(rows, crosswalk).drop("pop20")
+
+    def match(rows: DataFrame, revised: DataFrame, lines: DataFrame) -> DataFrame:
+        crosswalk = one_line_per_block(lines).join(revised, colocated_keys(revised, "block_2020"), "left")
+        return match_blocks(rows, crosswalk).drop("pop20")
+
+    values, lines = study.table("block_values"), with_ids(study.table("block_crosswalk"))
+    rows = changes.withColumn("is_change", F.lit(True)).unionByName(values, allowMissingColumns=True)
+    return study.by_tract.run(match, rows, changes.selectExpr("block_2020", "true AS revised"), lines)
 
 
 def revised_place_medians(study: Study) -> DataFrame:

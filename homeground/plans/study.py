@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -38,6 +39,7 @@ class Study:
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark, self.data_dir = spark, data_dir
+        self._by_tract_lock = threading.Lock()
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> Study:
@@ -55,9 +57,14 @@ class Study:
     def metros(self) -> DataFrame:
         return read_metros(self.spark, self.data_dir)
 
-    @cached_property
+    @property
     def by_tract(self) -> Colocation:
         """Keeps the values and crosswalk lines of a tract together, so that a place's blocks lie in few tasks."""
+        with self._by_tract_lock:  # Steps that run side by side ask for it at the same time.
+            return self._by_tract
+
+    @cached_property
+    def _by_tract(self) -> Colocation:
         values, lines = self.table("block_values"), with_ids(self.table("block_crosswalk"))
         return Colocation.of(parent_id("block_2020", "tract"), values, lines)
 

@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from homeground.operators.joins import Colocation
+from homeground.operators.joins import TASK, Colocation
 from homeground.operators.proximity import locate
 from homeground.plans import overlays, revisions
 from homeground.plans.home_values import GROWTH, VALUE
@@ -211,3 +211,21 @@ def test_matching_with_missing_malformed_and_repeated_ids(spark, tables, small_t
 
 def test_empty_tables_match_nothing(spark, tables):
     assert Study(spark, tables().path).matched.isEmpty()
+
+
+@pytest.mark.parametrize("huge_tract", [0, 1000])
+def test_corrected_blocks_are_matched_tract_by_tract(spark, tables, small_tasks, checkpointed_shuffles, huge_tract):
+    lines, values = one_place_per_tract(range(50), 5)
+    hot_lines, hot_values = one_place_per_tract([50], huge_tract)
+    corrections = [
+        row | {"revision_id": n, "revised_at": moment(1), VALUE: 5000 + n, "withdrawn": n % 3 == 0}
+        for n, row in enumerate((values + hot_values)[::7])
+    ]
+    data = tables(
+        block_crosswalk=crosswalk_lines(*lines, *hot_lines),
+        block_values=values + hot_values,
+        block_revisions=corrections,
+    )
+    assert_same_rows(revisions.refresh_changed_places(spark, data.path), data.expected("refresh_changed_places"))
+    routes = Counter(keys[0] for keys, columns in checkpointed_shuffles if "line_no" in columns)
+    assert routes == Counter({TASK: 2, "block_2020": 2 if huge_tract else 0})
